@@ -1,0 +1,45 @@
+"""What a stream has delivered so far, kept as a table.
+
+A move may be rescored or completed at any later time, so nothing about a game can ever be forgotten. Such state would
+grow without bound in the executors; in Parquet it costs only storage, and a batch reads back only what it touches.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plyscope.operators.skew import lookup, stretch
+from plyscope.schemas import SILVER_GAME_KEY
+from plyscope.sources.table import Table
+
+# The most ranges that are worth pushing into a scan.
+_MAX_RANGES = 128
+
+
+def with_history(
+    spark: SparkSession, batch: DataFrame, batch_id: int, path: str, group: Sequence[str], position: str, unit: float
+) -> DataFrame:
+    """Record a batch, and return all rows so far of the groups that it touches, each with its ``batch_id``.
+
+    ``position`` is a whole-number column of the group by which a batch's rows cluster. Files are sorted by it, and the
+    ranges that the batch covers, at a grain of ``unit``, let the scan skip the other row groups.
+    """
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    history = Table(dict(rows.dtypes))
+    touched = history.append(rows.sortWithinPartitions(position), path, batch_id).select(*group)
+    nearby = history.read(spark, path).where(_covered_ranges(touched, position, unit))
+    return lookup(nearby, touched.distinct(), group, "left_semi")
+
+
+def touched_games(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """:func:`with_history` for silver rows by game. A batch file holds games that lie together in an archive."""
+    return with_history(spark, batch, batch_id, path, SILVER_GAME_KEY, "game_offset", unit=2**20)
+
+
+def _covered_ranges(rows: DataFrame, position: str, unit: float) -> Column:
+    bounds = F.min(position).alias("low"), F.max(position).alias("high")
+    ranges = rows.groupBy(stretch(F.col(position), unit)).agg(*bounds).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        ranges = [rows.agg(*bounds).first()]
+    return F.expr(" OR ".join(f"{position} BETWEEN {span.low} AND {span.high}" for span in ranges) or "false")
