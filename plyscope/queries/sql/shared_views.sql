@@ -56,11 +56,23 @@ sequenced AS (
     LEFT JOIN latest AS earlier
         ON this.game_id = earlier.game_id AND this.game_offset = earlier.game_offset AND this.ply = earlier.ply + 1
 ),
--- The four histograms, with their empty bins.
+-- The four histograms, with their empty bins. Those of the clock see nothing but the bullet rows.
+bullet_moves AS (
+    SELECT judgement, start_clock + increment - clock AS clock_delta,
+        if(clock_delta IS NULL, 0, clock_delta / nullif(start_clock + increment, 0)) AS time_ratio
+    FROM labelled JOIN (
+        SELECT game_id, game_offset, turn, fullmove_number,
+            lag(max(clock)) OVER (PARTITION BY game_id, game_offset, turn ORDER BY fullmove_number) AS start_clock
+        FROM silver_moves
+        WHERE time_control = 5
+        GROUP BY game_id, game_offset, turn, fullmove_number
+    ) USING (game_id, game_offset, turn, fullmove_number)
+    WHERE time_control = 5
+),
 histogram_values AS (
-    SELECT 'error_rate_by_think_time' AS report, clock_delta AS x, judgement FROM timed WHERE time_control = 5
-    UNION ALL SELECT 'error_rate_by_time_ratio', time_ratio, judgement FROM timed WHERE time_control = 5
-    UNION ALL SELECT 'severity_by_time_ratio', time_ratio, judgement FROM timed WHERE time_control = 5
+    SELECT 'error_rate_by_think_time' AS report, clock_delta AS x, judgement FROM bullet_moves
+    UNION ALL SELECT 'error_rate_by_time_ratio', time_ratio, judgement FROM bullet_moves
+    UNION ALL SELECT 'severity_by_time_ratio', time_ratio, judgement FROM bullet_moves
     UNION ALL SELECT 'severity_by_sharpness', total_chance, judgement FROM labelled
 ),
 histogram_bins AS (

@@ -2,8 +2,10 @@ SELECT measure, count(x) AS moves,
     avg(x) FILTER (is_error) AS mean_on_errors,
     avg(x) FILTER (NOT is_error) AS mean_on_others,
     nullif(corr(x, is_error::INT), 'NaN'::DOUBLE) AS correlation
-FROM (
-    SELECT is_error, measure, if(isfinite(raw), raw, NULL) AS x
-    FROM sharpness UNPIVOT (raw FOR measure IN (total_chance, sharp_logit, sharp_harmonic, sharp_entropy, sharp_gaussian))
-)
+FROM unnest(['total_chance', 'sharp_logit', 'sharp_harmonic', 'sharp_entropy', 'sharp_gaussian']) AS measures(measure)
+LEFT JOIN (
+    SELECT is_error, measure, x
+    FROM sharpness UNPIVOT (x FOR measure IN (total_chance, sharp_logit, sharp_harmonic, sharp_entropy, sharp_gaussian))
+    WHERE isfinite(x)
+) USING (measure)
 GROUP BY measure
