@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, ByteType
 
 from plyscope.functions.labels import ply
 
@@ -57,7 +58,7 @@ def squares(board_fen: Column) -> Column:
 
 def board_tensor(board_fen: Column) -> Column:
     """The tensor of a board, as an array of small integers."""
-    return F.arrow_udf(_tensor_lists, "array<tinyint>")(squares(board_fen))
+    return F.arrow_udf(_tensor_lists, ArrayType(ByteType(), containsNull=False))(squares(board_fen))
 
 
 def tensor_ones(tensor: Column) -> Column:

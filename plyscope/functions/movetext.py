@@ -6,29 +6,29 @@ Each function is a pass over the text in the JVM. Give a result its own column b
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plyscope.functions.tags import HEADER
+from plyscope.functions.tags import header
 
 # A move in standard algebraic notation.
 SAN = r"(?:O-O(?:-O)?|[NBRQK][a-h]?[1-8]?x?[a-h][1-8]|(?:[a-h]x)?[a-h][1-8](?:=[NBRQ])?)[+#]?"
 
 # What may stand between two moves: space, marks, comments, move numbers, glyphs and results.
-_FILLER = r"(?:[\s?!*]++|\{[^}]*+\}|\d++\.++|\$\d++|1-0|0-1|1/2-1/2)*+"
+_FILLER = r"[\s?!*]*+(?:(?:\{[^}]*\}|\d+\.+|\$\d+|1-0|0-1|1/2-1/2)[\s?!*]*)*+"
 
-# The next word and the filler after it. A stray brace counts as a word, and so fails the test for SAN.
-_WORD_AND_NOTES = r"\G" + _FILLER + r"([^\s{}$?!]++|\S)(" + _FILLER + ")"
+# A stray brace counts as a word, and so fails the test for SAN.
+_NEXT_WORD = r"\G" + _FILLER + r"([^\s{}$?!]+|\S)"
 
 # A bracket outside comments, with the text up to the next one.
-_BRACKETED_STRETCH = r"[()}](?:[^(){}]++|\{[^}]*+\}?)*+"
+_BRACKETED_STRETCH = r"[()}](?:[^(){}]+|\{[^}]*\}?)*+"
 
-_COMMENT_OR_REMARK = r"(\{[^}]*+\}?)|;[^\n]*+"
+_COMMENT_OR_REMARK = r"(\{[^}]*\}?)|;[^\n]*"
 _CLOCK = r"\[%clk\s*(\d+:\d+:\d+(?:\.\d+)?)\]"
 _EVALUATION = r"\[%eval\s*(#[+-]?0*[1-9]\d*|[+-]?(?:\d+(?:\.\d*)?|\.\d+))(?:,\d+)?\]"
 
 
 def movetext(pgn: Column) -> Column:
     """What follows the tags, without the remarks that run from a semicolon to the end of the line."""
-    without_remarks = F.regexp_replace(F.regexp_replace(pgn, HEADER, ""), _COMMENT_OR_REMARK, "$1")
-    return F.when(pgn.contains(";"), without_remarks).otherwise(F.regexp_replace(pgn, HEADER, ""))
+    text = F.substr(pgn.cast("binary"), F.octet_length(header(pgn)) + 1).cast("string")
+    return F.when(pgn.contains(";"), F.regexp_replace(text, _COMMENT_OR_REMARK, "$1")).otherwise(text)
 
 
 def main_line(text: Column) -> Column:
@@ -49,12 +49,12 @@ def main_line(text: Column) -> Column:
 
 def words(line: Column) -> Column:
     """The moves of a main line as written, whether or not they are SAN."""
-    return F.regexp_extract_all(line, F.lit(_WORD_AND_NOTES), 1)
+    return F.regexp_extract_all(line, F.lit(_NEXT_WORD), 1)
 
 
 def notes(line: Column) -> Column:
     """For each of the :func:`words`, the text up to the next one, which holds the comments on it."""
-    return F.regexp_extract_all(line, F.lit(_WORD_AND_NOTES), 2)
+    return F.regexp_extract_all(line, F.lit(f"{_NEXT_WORD}({_FILLER})"), 2)
 
 
 def all_san(moves: Column) -> Column:
@@ -73,11 +73,16 @@ def gives_check(move: Column) -> Column:
     return move.endswith("+") | move.endswith("#")
 
 
-def clock_seconds(note: Column) -> Column:
-    """The seconds in the first ``[%clk h:mm:ss]`` of a move's comments, null if there is none."""
-    fields = F.split(F.regexp_extract(note, _CLOCK, 1), ":")
-    hours, minutes, seconds = (F.try_element_at(fields, F.lit(place)).cast("double") for place in (-3, 2, 3))
-    return 3600 * hours + 60 * minutes + seconds
+def clock_reading(note: Column) -> Column:
+    """The ``h:mm:ss`` of the first ``[%clk ...]`` of a move's comments; empty if there is none."""
+    return F.regexp_extract(note, _CLOCK, 1)
+
+
+def clock_seconds(reading: Column) -> Column:
+    """A :func:`clock_reading` in seconds, with any fraction; null if it is empty."""
+    hours = F.substring_index(reading, ":", 1).try_cast("int")
+    minutes = F.substring_index(F.substring_index(reading, ":", 2), ":", -1).try_cast("int")
+    return F.when(reading != "", 3600.0 * hours + 60.0 * minutes + F.substring_index(reading, ":", -1).cast("double"))
 
 
 def evaluation(note: Column) -> Column:

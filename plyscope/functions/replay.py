@@ -1,17 +1,19 @@
 """The positions that a game passes through.
 
 SAN names only the target square, so finding the piece that moves takes a board. This is the one step of an ingest
-that Spark's built-in functions cannot express. It finds and makes the named move, and generates no others.
+that Spark's built-in functions cannot express. All games of an Arrow batch advance together, one ply per NumPy step.
+Only the named move is looked for; no others are generated.
 """
 
 import re
-from collections.abc import Iterator
+from itertools import groupby, product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plyscope.functions.boards import STANDARD_START
+from plyscope.functions.boards import PLANES, STANDARD_START
 
 
 def position_keys(fen: Column, moves: Column) -> Column:
@@ -20,174 +22,179 @@ def position_keys(fen: Column, moves: Column) -> Column:
     A key is the first four FEN fields. It names an en passant square only if an enemy pawn stands beside the pawn
     that advanced. A null ``fen`` stands for the standard start; null ``moves`` give null.
     """
-    return F.split(F.arrow_udf(_replay_batches, "string")(fen, F.array_join(moves, " ")), ",")
+    start = F.coalesce(F.when(moves.isNotNull(), fen), F.lit(STANDARD_START))
+    return F.arrow_udf(_replay, "array<string>")(start, moves)
 
 
-# A board is the FEN placement as bytes with a dot per empty square, so a copy of it is nearly a key already.
-_EMPTY = ord(".")
-_SQUARES = {(file, rank): 9 * (7 - rank) + file for file in range(8) for rank in range(8)}
-_NAMED = {"abcdefgh"[file] + str(rank + 1): square for (file, rank), square in _SQUARES.items()}
-_NAMES = {square: name for name, square in _NAMED.items()}
+# Squares count from a1, and a set of them is the bits of one integer. Side 0 is White. An empty square holds 0.
+_NAMES = [file + rank for rank in "12345678" for file in "abcdefgh"]
+_NOWHERE = 64
+_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_LETTERS = np.frombuffer(PLANES.encode(), np.uint8).reshape(2, 6)
+_PAWN, _ROOK, _KING = 0, 3, 5
 
-_STRAIGHT = [(0, 1), (1, 0), (0, -1), (-1, 0)]
-_DIAGONAL = [(1, 1), (1, -1), (-1, -1), (-1, 1)]
-_LEAPS = [(1, 2), (2, 1), (2, -1), (1, -2), (-1, -2), (-2, -1), (-2, 1), (-1, 2)]
+# Per castling right: the king's square, its target, and the rook's square.
+_CASTLINGS = {"K": (4, 6, 7), "Q": (4, 2, 0), "k": (60, 62, 63), "q": (60, 58, 56)}
 
-# Per castling right: the king's square, the square that it crosses, its target, and the rook's square.
-_CASTLINGS = {
-    right: [_NAMED[file + rank] for file in files]
-    for right, files, rank in [("K", "efgh", "1"), ("Q", "edca", "1"), ("k", "efgh", "8"), ("q", "edca", "8")]
-}
-_CASTLING_HOMES = {square for squares in _CASTLINGS.values() for square in (squares[0], squares[3])}
-
-_SAN_PARTS = re.compile(r"([NBRQK]?)([a-h]?)([1-8]?)x?([a-h][1-8])=?([NBRQ]?)")
+# ``homes`` holds the kings and rooks that may still castle, ``passing`` the en passant square.
+_POSITION = np.dtype([("board", "u1", 64), ("homes", "u8"), ("side", "i4"), ("passing", "i4")])
 
+# A move needs its piece on one of the ``sources``, nothing on the squares of ``clear``, and all of ``homes``.
+_MOVE = np.dtype(
+    {"names": ["sources", "clear", "homes", "piece", "placed", "target"], "formats": 3 * ["u8"] + 3 * ["i8"]}
+)
 
-def _sight_lines(file: int, rank: int, white: bool) -> Iterator[tuple]:
-    """The lines out from a square. Each step is a square and the pieces of one side that attack from it."""
-    for across, up in _STRAIGHT + _DIAGONAL + _LEAPS:
-        if (across, up) in _LEAPS:
-            reach = ["N"]
-        elif (across, up) in _STRAIGHT:
-            reach = ["RQK"] + 6 * ["RQ"]
-        else:
-            reach = ["BQKP" if (up < 0) == white else "BQK"] + 6 * ["BQ"]
-        steps = (((file + across * n, rank + up * n), pieces) for n, pieces in enumerate(reach, 1))
-        if line := tuple((_SQUARES[at], _of_side(pieces, white)) for at, pieces in steps if at in _SQUARES):
-            yield line
+_SAN_PARTS = re.compile(r"([NBRQK]?)([a-h]?)([1-8]?)x?([a-h][1-8])=?([NBRQ]?)")
 
 
-def _of_side(letters: str, white: bool) -> bytes:
-    return (letters if white else letters.lower()).encode()
+def _as_set(flags: np.ndarray) -> np.ndarray:
+    return np.packbits(flags, bitorder="little").view("<u8").reshape(flags.shape[:-1])
 
 
-# Both are indexed by whether White attacks, then by the square attacked.
-_LINES = [{square: tuple(_sight_lines(*at, white)) for at, square in _SQUARES.items()} for white in (False, True)]
-_LINE_THROUGH = [
-    {square: {step: line for line in lines for step, _ in line} for square, lines in side.items()} for side in _LINES
-]
+def _geometry() -> tuple[np.ndarray, np.ndarray]:
+    """By side, piece and target, the squares that attack it on an empty board; and the squares between any two."""
+    rank, file = np.divmod(np.arange(64), 8)
+    across, up = file[:, None] - file, rank[:, None] - rank
+    distance = np.maximum(abs(across), abs(up))
+    straight, diagonal = (across == 0) != (up == 0), (abs(across) == abs(up)) & (distance > 0)
+    officers = [abs(across * up) == 2, diagonal, straight, diagonal | straight, distance == 1]
+    attackers = np.array([[diagonal & (up == forward), *officers] for forward in (1, -1)])
+    direction = np.where(diagonal | straight, 3 * np.sign(across) + np.sign(up), np.nan)
+    between = (direction[:, None] == direction[..., None]) & (distance[:, None] < distance[..., None])
+    return _as_set(attackers), _as_set(between)
 
 
-def _attacked(board: bytearray, lines: tuple) -> bool:
-    for line in lines:
-        for square, attackers in line:
-            if board[square] != _EMPTY:
-                if board[square] in attackers:
-                    return True
-                break
-    return False
+_ATTACKERS, _BETWEEN = _geometry()
+_MATCHING = {hint: _as_set(np.array([hint in name for name in _NAMES])).item() for hint in ["", *"abcdefgh12345678"]}
 
 
-def _read_san(san: str, white: bool) -> tuple[int, int, int, dict]:
-    """The piece, what it becomes, its target, and the squares it may come from with those it has to cross."""
-    letter, file, rank, name, promotion = _SAN_PARTS.match(san).groups()
-    piece, placed = _of_side((letter or "P") + (promotion or letter or "P"), white)
-    target, back = _NAMED[name], 9 if white else -9
-    if not letter and bool(promotion) != (name[1] == "18"[white]):
-        sources = {}
-    elif not letter and file in ("", name[0]):
-        sources = {target + back: ()} | ({target + 2 * back: (target + back,)} if name[1] == "54"[white] else {})
-    else:
-        sources = {
-            square: tuple(crossed for crossed, _ in line[:distance])
-            for line in _LINES[white][target]
-            for distance, (square, attackers) in enumerate(line)
-            if piece in attackers and file in _NAMES[square] and rank in _NAMES[square]
-        }
-    return piece, placed, target, {square: path for square, path in sources.items() if square in _NAMES}
-
-
-def _after_castling(board: bytearray, right: str, white: bool) -> bytearray | None:
-    king, crossed, target, rook = _CASTLINGS[right]
-    blocked = board[min(king, rook) + 1 : max(king, rook)].strip(b".")
-    if blocked or any(_attacked(board, _LINES[not white][square]) for square in (king, crossed, target)):
-        return None
-    board[target], board[crossed], board[king], board[rook] = board[king], board[rook], _EMPTY, _EMPTY
-    return board
-
-
-def _standing_rights(board: bytearray, rights: str) -> str:
-    return "".join(
-        right
-        for right, (king, _, _, rook) in _CASTLINGS.items()
-        if right in rights and bytes([board[king], board[rook]]) == _of_side("KR", right.isupper())
-    )
-
-
-def _capturable(board: bytearray, skipped: int, white: bool) -> bool:
-    """Whether a pawn of the side to move stands beside an enemy pawn that has just skipped this square."""
-    own, enemy = b"Pp" if white else b"pP"
-    pawn = skipped + (9 if white else -9)
-    return board[pawn] == enemy and own in (board[pawn - 1], board[pawn + 1])
-
-
-def _replay(fen: str, moves: list[str], known: list[dict]) -> Iterator[bytes]:
+def _read_fen(fen: str) -> tuple:
     placement, side, rights, skipped = fen.split()[:4]
-    board = bytearray(re.sub(r"\d", lambda run: "." * int(run[0]), placement), "ascii")
-    white, rights = side == "w", _standing_rights(board, rights)
-    passing = _NAMED[skipped] if skipped != "-" and _capturable(board, _NAMED[skipped], white) else None
-
-    # A king that was safe a move ago can be attacked only through a square that has changed since. These are the
-    # opponent's last two; after a move that changes more, or at the start, all lines have to be looked at.
-    changed = None
-    for san in [*moves, None]:
-        yield board + f" {'bw'[white]} {rights or '-'} {_NAMES.get(passing, '-')}".encode()
-        if san is None:
-            return
-        if san[0] == "O":
-            right = ("qQ" if san.startswith("O-O-O") else "kK")[white]
-            if right not in rights or not _after_castling(board, right, white):
-                return
-            white, rights, passing, changed = not white, _standing_rights(board, rights), None, None
-            continue
-
-        if san not in known[white]:
-            known[white][san] = _read_san(san, white)
-        piece, placed, target, sources = known[white][san]
-        if board[target] in (b"PNBRQK" if white else b"pnbrqk"):
-            return
-        in_passing = target == passing and piece in b"Pp"
-        played = None
-        for source, path in sources.items():
-            if board[source] != piece or (path and any(board[square] != _EMPTY for square in path)):
-                continue
-            after = board.copy()
-            after[source], after[target] = _EMPTY, placed
-            if in_passing:
-                after[target + (9 if white else -9)] = _EMPTY
-            king = after.find(b"kK"[white])
-            if king < 0:
-                lines = ()
-            elif changed is None or in_passing or king == target:
-                lines = _LINES[not white][king]
-            else:
-                through = _LINE_THROUGH[not white][king]
-                lines = through.get(source, ()), through.get(changed[0], ()), through.get(changed[1], ())
-            if not _attacked(after, lines):
-                if played:
-                    return
-                played = after, source
-        if not played:
-            return
-
-        board, source = played
-        white, changed, passing = not white, None if in_passing else (source, target), None
-        if piece in b"Pp" and abs(target - source) == 18 and _capturable(board, (source + target) // 2, white):
-            passing = (source + target) // 2
-        if rights and (source in _CASTLING_HOMES or target in _CASTLING_HOMES):
-            rights = _standing_rights(board, rights)
-
-
-def _replay_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    known = [{}, {}]
-
-    def keys(fen: str | None, moves: str | None) -> str | None:
-        if moves is None:
-            return None
-        joined = b",".join(_replay(fen or STANDARD_START, moves.split(), known))
-        for run in range(8, 0, -1):
-            joined = joined.replace(b"." * run, b"%d" % run)
-        return joined.decode()
-
-    for fens, move_lists in batches:
-        yield pa.array(map(keys, fens.to_pylist(), move_lists.to_pylist()), pa.string())
+    board = "".join(reversed(re.sub(r"\d", lambda run: "\0" * int(run[0]), placement).split("/")))
+    homes = 0
+    for right, (king, _, rook) in _CASTLINGS.items():
+        if right in rights and board[king] + board[rook] == ("KR" if right.isupper() else "kr"):
+            homes |= 1 << king | 1 << rook
+    return list(board.encode()), homes, "wb".index(side), _NOWHERE if skipped == "-" else _NAMES.index(skipped)
+
+
+def _read_san(san: str, side: int) -> tuple:
+    if san.startswith("O"):
+        king, target, rook = _CASTLINGS[("Qq" if san.startswith("O-O-O") else "Kk")[side]]
+        return 1 << king, _BETWEEN[king, rook], 1 << king | 1 << rook, _KING, _KING, target
+    letter, file, rank, name, promotion = _SAN_PARTS.match(san).groups()
+    piece, placed, target = PLANES.index(letter or "P"), PLANES.index(promotion or letter or "P"), _NAMES.index(name)
+    sources, clear = _ATTACKERS.item(side, piece, target) & _MATCHING[file] & _MATCHING[rank], 0
+    if piece == _PAWN and bool(promotion) != (name[1] == "81"[side]):
+        sources = 0
+    elif piece == _PAWN and file in ("", name[0]):
+        behind = [target + (-8, 8)[side] * steps for steps in ((1, 2) if name[1] == "45"[side] else (1,))]
+        sources, clear = sum(1 << square for square in behind if 0 <= square < 64), 1 << target
+    return sources, clear, 0, piece, placed, target
+
+
+def _in_sight(boards: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and square of every source that has nothing between it and its row's target."""
+    row, square = np.divmod(np.flatnonzero(np.unpackbits(sources.view("u1"), bitorder="little").view(bool)), 64)
+    clear = _BETWEEN[targets[row], square] & _as_set(boards != 0)[row] == 0
+    return row[clear], square[clear]
+
+
+def _attacked(boards: np.ndarray, squares: np.ndarray, by_side: np.ndarray) -> np.ndarray:
+    aiming = _as_set(boards[:, None] == _LETTERS[by_side, :, None]) & _ATTACKERS[by_side, :, squares]
+    row, _ = _in_sight(boards, np.bitwise_or.reduce(aiming, axis=1), squares)
+    return np.bincount(row, minlength=len(boards)) > 0
+
+
+def _candidates(now: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and square of every piece that could make its row's move, but for the safety of its king."""
+    boards, side, target = now["board"], now["side"], move["target"]
+    victim = boards[np.arange(len(now)), target]
+    takes_nothing = (move["piece"] == _PAWN) & (move["clear"] == 0) & (victim == 0) & (target != now["passing"])
+    takes_own = (victim != 0) & ((victim >= ord("a")) == side)
+    hindered = (_as_set(boards != 0) & move["clear"] | move["homes"] & ~now["homes"]) != 0
+    sources = _as_set(boards == _LETTERS[side, move["piece"], None]) & move["sources"]
+    return _in_sight(boards, sources * ~(takes_nothing | takes_own | hindered), target)
+
+
+def _make(now: np.ndarray, move: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """Make each move in place, and return which of them leave the mover's king safe."""
+    row, boards, side, target = np.arange(len(now)), now["board"], now["side"].copy(), move["target"]
+    by_pawn, halfway = move["piece"] == _PAWN, (source + target) // 2
+    safe = np.ones(len(now), bool)
+    if len(at := np.flatnonzero(move["homes"])):
+        safe[at] = ~(_attacked(boards[at], source[at], 1 - side[at]) | _attacked(boards[at], halfway[at], 1 - side[at]))
+        boards[at, np.where(target > source, source + 3, source - 4)[at]] = 0
+        boards[at, halfway[at]] = _LETTERS[side[at], _ROOK]
+    if len(at := np.flatnonzero(by_pawn & (target == now["passing"]))):
+        boards[at, source[at] // 8 * 8 + target[at] % 8] = 0
+    boards[row, source], boards[row, target] = 0, _LETTERS[side, move["placed"]]
+    now["homes"] &= ~(_BIT[source] | _BIT[target])
+    now["side"], now["passing"] = 1 - side, np.where(by_pawn & (abs(target - source) == 16), halfway, _NOWHERE)
+    is_king = boards == _LETTERS[side, _KING, None]
+    king = is_king.argmax(axis=1)
+    return safe & ~(is_king[row, king] & _attacked(boards, king, 1 - side))
+
+
+def _drop_idle_passing(now: np.ndarray) -> None:
+    """Keep an en passant square only if a pawn of the side to move stands beside an enemy pawn that skipped it."""
+    at = np.flatnonzero(now["passing"] != _NOWHERE)
+    boards, side, skipped = now["board"][at], now["side"][at], now["passing"][at]
+    takers = _as_set(boards == _LETTERS[side, _PAWN, None]) & _ATTACKERS[side, _PAWN, skipped]
+    advanced = now["board"][at, skipped - 8 + 16 * side] == _LETTERS[1 - side, _PAWN]
+    now["passing"][at[(takers == 0) | ~advanced]] = _NOWHERE
+
+
+def _gap_digits(filled: int) -> str:
+    """For the rank with these squares filled, the length of each run of empty squares, on the run's first square."""
+    runs = ((is_filled, len(list(run))) for is_filled, run in groupby(filled >> file & 1 for file in range(8)))
+    return "".join(("" if is_filled else str(length)).ljust(length, "\0") for is_filled, length in runs)
+
+
+_GAP_DIGITS = np.array([_gap_digits(filled) for filled in range(256)], "S8").view("<u8")
+_RIGHTS = np.array(["".join(held) or "-" for held in product(*(("", right) for right in _CASTLINGS))], "S4")
+_KEY = np.dtype(
+    [("ranks", [("squares", "<u8"), ("end", "S1")], 8), ("side", "S2"), ("rights", "S4"), ("passing", "S3")]
+)
+
+
+def _as_keys(positions: np.ndarray) -> pa.Array:
+    """Lay every key out at a fixed width, with zero bytes where it is shorter, and then squeeze those out."""
+    boards, keys = np.ascontiguousarray(positions["board"]), np.zeros(len(positions), _KEY)
+    ranks = boards.view("<u8") | _GAP_DIGITS[np.packbits(boards != 0, axis=1, bitorder="little")]
+    needs = np.array([_BIT[king] | _BIT[rook] for king, _, rook in _CASTLINGS.values()])
+    keys["ranks"]["squares"], keys["ranks"]["end"] = ranks[:, ::-1], np.array(list("/////// "), "S1")
+    keys["side"] = np.array(["w ", "b "], "S2")[positions["side"]]
+    keys["rights"] = _RIGHTS[(positions["homes"][:, None] & needs == needs) @ [8, 4, 2, 1]]
+    keys["passing"] = np.array([f" {name}" for name in [*_NAMES, "-"]], "S3")[positions["passing"]]
+    lengths = (keys.view("u1").reshape(-1, _KEY.itemsize) != 0).sum(axis=1, dtype="u1")
+    offsets, text = np.append(0, lengths).cumsum(dtype="i4"), keys.tobytes().translate(None, b"\0")
+    return pa.StringArray.from_buffers(len(keys), pa.py_buffer(offsets), pa.py_buffer(text))
+
+
+def _replay(fens: pa.Array, move_lists: pa.Array) -> pa.Array:
+    """Each distinct FEN and move text is read once. A game leaves the loop at its end or at an unplayable move."""
+    starts, sans = fens.dictionary_encode(), move_lists.flatten().dictionary_encode()
+    now = np.array(list(map(_read_fen, starts.dictionary.to_pylist())), _POSITION).take(starts.indices.to_numpy())
+    moves = np.array([_read_san(san, side) for san in sans.dictionary.to_pylist() for side in (0, 1)], _MOVE)
+    codes, lengths = sans.indices.to_numpy(), move_lists.value_lengths().fill_null(0).to_numpy()
+    firsts = lengths.cumsum() - lengths
+
+    games, steps = np.arange(len(now)), []
+    while not steps or len(games):
+        _drop_idle_passing(now)
+        played = len(steps)
+        steps.append((games, now))
+        going_on = np.flatnonzero(lengths[games] > played)
+        games, now = games[going_on], now.take(going_on)
+        move = moves.take(2 * codes[firsts[games] + played] + now["side"])
+        row, source = _candidates(now, move)
+        now = now.take(row)
+        legal = np.flatnonzero(_make(now, move.take(row), source))
+        only_legal = legal[np.bincount(row[legal])[row[legal]] == 1]
+        games, now = games[row[only_legal]], now.take(only_legal)
+
+    game_of, positions = map(np.concatenate, zip(*steps))
+    offsets = np.append(0, np.bincount(game_of)).cumsum(dtype="i4")
+    keys = _as_keys(positions.take(np.argsort(game_of, kind="stable")))
+    return pa.ListArray.from_arrays(offsets, keys, mask=move_lists.is_null())

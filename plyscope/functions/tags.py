@@ -3,15 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any blank lines, then the lines that start with a bracket. Possessive quantifiers keep Java's matcher off the stack.
-HEADER = r"\A(?:[ \t\r]*+\n)*+(?:\[[^\n]*+\n?)*+"
+# Any blank lines, then the lines that start with a bracket. Possessive groups keep Java's matcher off the stack.
+_HEADER = r"\A(?:[ \t\r]*\n)*+(?:\[[^\n]*\n?)*+"
 
 _TAG_LINE = r'(?md)^\[({name}) "(.*)"\][ \t\r]*$'
 
 
 def header(pgn: Column) -> Column:
     """The tag lines of a game. A later line that starts with a bracket is movetext and no part of them."""
-    return F.regexp_extract(pgn, HEADER, 0)
+    return F.regexp_extract(pgn, _HEADER, 0)
 
 
 def tag(header_text: Column, name: str, default: str | None = None) -> Column:
@@ -21,11 +21,10 @@ def tag(header_text: Column, name: str, default: str | None = None) -> Column:
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
-def tag_map(header_text: Column) -> Column:
-    """All tags as a map from name to value. Lines of another shape are skipped; of a repeated name the last counts."""
-    pattern = F.lit(_TAG_LINE.format(name=r"\w+") + r'(?![\s\S]*^\[\1 ".*"\][ \t\r]*$)')
-    names, values = (F.regexp_extract_all(header_text, pattern, group) for group in (1, 2))
-    return F.map_from_arrays(names, values)
+def tag_lines(header_text: Column) -> tuple[Column, Column]:
+    """The names of all tags and their values, as two arrays in the order written. Other lines are skipped."""
+    pattern = F.lit(_TAG_LINE.format(name=r"\w+"))
+    return F.regexp_extract_all(header_text, pattern, 1), F.regexp_extract_all(header_text, pattern, 2)
 
 
 def game_id(site: Column) -> Column:

@@ -12,103 +12,115 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyscope.functions import boards
-from plyscope.models.features import FEATURES, as_doubles, encoded
-from plyscope.models.moments import Moments, dense, leading_eigenpairs, moments_of, project
-from plyscope.models.pca import variance_shares
-from plyscope.operators.positions import tensor_sums
-from plyscope.schemas import MOVE_KEY
+from plyscope.functions.boards import PLANES, TENSOR_SIZE, squares, tensor_matrix
+from plyscope.models import matrices
+from plyscope.models.features import FEATURES, encoded
+from plyscope.models.matrices import feature_matrix
+from plyscope.models.moments import Moments, merged_moments
+from plyscope.schemas import MOVE_KEY, SILVER
 
 MOVE_FEATURES = (*FEATURES, "clock", "total_chance")
-BOARD_FEATURES = tuple(f"fen_{piece}_{square:02d}" for piece in boards.PLANES for square in range(64))
+BOARD_FEATURES = tuple(f"fen_{piece}_{square:02d}" for piece in PLANES for square in range(64))
 WIDE_FEATURES = MOVE_FEATURES + BOARD_FEATURES
 
 DEFAULT_DIMENSIONS = 20
 
 
 def wide_rows(gold: DataFrame) -> DataFrame:
-    """The move key, ``MOVE_FEATURES`` and ``board_fen`` of the gold rows that have a clock and a piece."""
-    return encoded(gold.dropna(subset=["clock", "piece_type"])).select(*MOVE_KEY, *as_doubles(MOVE_FEATURES), "board_fen")
-
-
-def column_scales(wide: DataFrame) -> pa.Table:
-    """For each of the ``WIDE_FEATURES`` in order: ``nonzeros``, ``scale`` and ``scaled_mean``.
-
-    The scale is the population standard deviation, 1 for a constant. For a board column it follows from the count.
-    """
-    figures = ", ".join(
-        f"struct(count_if({name} != 0) AS nonzeros, nvl(avg({name}), 0) AS mean,"
-        f" if(min({name}) < max({name}), stddev_pop({name}), 0) AS std)"
-        for name in MOVE_FEATURES
-    )
-    of_moves = wide.selectExpr(f"array({figures})").first()[0]
-    of_board = tensor_sums(wide, ones=F.lit(1)).toArrow().sort_by("tensor_index")
-    share = of_board["ones"].to_numpy() / np.maximum(of_board["boards"].to_numpy(), 1)
-    nonzeros, mean, std = map(np.append, zip(*of_moves), (of_board["ones"], share, np.sqrt(share * (1 - share))))
-    scale = _scale(std)
-    return pa.table({"feature": WIDE_FEATURES, "nonzeros": nonzeros, "scale": scale, "scaled_mean": mean / scale})
-
-
-def sparse_rows(wide: DataFrame, scale: np.ndarray) -> DataFrame:
-    """The move key of each row with the ``indices`` and scaled ``values`` of its non-zero features."""
-    key = list(MOVE_KEY)
-
-    def sparsify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            moves = dense(batch.select(MOVE_FEATURES))
-            filled = np.hstack([moves != 0, boards.tensor_matrix(batch["squares"])])
-            places = np.flatnonzero(filled)
-            starts = np.searchsorted(places, np.arange(len(filled) + 1) * len(scale)).astype(np.int32)
-            indices = (places % len(scale)).astype(np.int32)
-            values = np.ones(len(indices))
-            values[indices < len(MOVE_FEATURES)] = moves[moves != 0]
-            lists = [pa.ListArray.from_arrays(starts, entries) for entries in (indices, values / scale[indices])]
-            yield pa.record_batch([*batch.select(key).columns, *lists], names=[*key, "indices", "values"])
-
-    key_columns = ", ".join(f"{name} {data_type}" for name, data_type in wide.select(*key).dtypes)
-    return _with_squares(wide).mapInArrow(sparsify, f"{key_columns}, indices array<int>, values array<double>")
+    """The move key, ``features`` and ``squares`` of the rows that have a clock and a piece. Needs ``board_fen``."""
+    complete = encoded(gold.dropna(subset=["clock", "piece_type"]))
+    return complete.select(*MOVE_KEY, matrices.packed(MOVE_FEATURES), squares(F.col("board_fen")).alias("squares"))
 
 
 @dataclass(frozen=True)
-class BoardEmbedding:
-    """The leading right singular vectors of the scaled wide matrix, one per column of ``vectors``."""
+class WideScaler:
+    """Divides each of the ``WIDE_FEATURES`` by its population standard deviation, a constant one by 1."""
 
     moments: Moments
-    singular_values: np.ndarray
-    vectors: np.ndarray
 
     @classmethod
-    def fit(cls, wide: DataFrame, dimensions: int = DEFAULT_DIMENSIONS) -> "BoardEmbedding":
-        """Decompose the Gram matrix of all :func:`wide_rows`, which takes one pass."""
-        moments = moments_of(_with_squares(wide).drop(*MOVE_KEY), _wide_matrix, len(WIDE_FEATURES))
-        scale = _scale(moments.std(ddof=0))
-        gram = (moments.scatter + moments.count * np.outer(moments.mean, moments.mean)) / np.outer(scale, scale)
-        squares, vectors = leading_eigenpairs(gram, dimensions)
-        return cls(moments, np.sqrt(squares), vectors)
+    def fit(cls, wide: DataFrame) -> "WideScaler":
+        """Measure all :func:`wide_rows`, in one pass."""
+        return cls(merged_moments(wide.select("features", "squares"), _wide_moments, len(WIDE_FEATURES)))
 
-    def variance_profile(self, spark: SparkSession) -> DataFrame:
-        """Singular values and shares of variance. As nothing is centred, the shares need not fall."""
-        explained = (self._weights * (self.moments.scatter @ self._weights)).sum(axis=0)
-        shares = variance_shares(explained, self.moments.count * self.moments.varies.sum())
-        numbers = np.arange(1, len(explained) + 1, dtype=np.int32)
-        return spark.createDataFrame(pa.table({"component": numbers, "singular_value": self.singular_values} | shares))
+    @property
+    def scale(self) -> np.ndarray:
+        """The divisor of each feature."""
+        return np.where(self.moments.varies, self.moments.std(ddof=0), 1.0)
+
+    def profile(self, spark: SparkSession) -> DataFrame:
+        """Per feature: the rows in which it is not 0, its scale, and its mean after scaling."""
+        figures = {
+            "feature": WIDE_FEATURES,
+            "nonzeros": self.moments.nonzeros.astype(np.int64),
+            "scale": self.scale,
+            "scaled_mean": self.moments.mean / self.scale,
+        }
+        return spark.createDataFrame(pa.table(figures))
 
     def transform(self, wide: DataFrame) -> DataFrame:
-        """The move key and the coordinates ``svd_1``, ``svd_2``, ... of each of the :func:`wide_rows`."""
-        return project(_with_squares(wide), MOVE_KEY, self._weights, np.zeros_like(self.singular_values), "svd", _wide_matrix)
+        """The move key of each row with the ``indices`` and scaled ``values`` of its non-zero features."""
+        scale = self.scale
 
-    @property
-    def _weights(self) -> np.ndarray:
-        return self.vectors / _scale(self.moments.std(ddof=0))[:, None]
+        def sparsify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                moves = feature_matrix(batch)
+                places = np.flatnonzero(np.hstack([moves != 0, tensor_matrix(batch["squares"])]))
+                starts = np.searchsorted(places, np.arange(len(batch) + 1) * len(scale)).astype(np.int32)
+                indices = (places % len(scale)).astype(np.int32)
+                values = np.ones(len(indices))
+                values[indices < len(MOVE_FEATURES)] = moves[moves != 0]
+                lists = [pa.ListArray.from_arrays(starts, entries) for entries in (indices, values / scale[indices])]
+                yield pa.record_batch([*batch.select(MOVE_KEY).columns, *lists], names=[*MOVE_KEY, "indices", "values"])
 
+        key_columns = ", ".join(f"{name} {SILVER[name]}" for name in MOVE_KEY)
+        return wide.mapInArrow(sparsify, f"{key_columns}, indices array<int>, values array<double>")
 
-def _scale(std: np.ndarray) -> np.ndarray:
-    return np.where(std > 0, std, 1.0)
 
+@dataclass(frozen=True)
+class BoardEmbedding:
+    """The leading singular values of the scaled wide matrix. ``weights`` takes unscaled rows to their coordinates."""
 
-def _with_squares(wide: DataFrame) -> DataFrame:
-    return wide.withColumn("squares", boards.squares(F.col("board_fen"))).drop("board_fen")
+    moments: Moments
+    singular_values: np.ndarray
+    weights: np.ndarray
 
+    @classmethod
+    def fit(cls, wide: DataFrame, dimensions: int = DEFAULT_DIMENSIONS) -> "BoardEmbedding":
+        """Decompose the Gram matrix of all :func:`wide_rows`, which the pass that finds the scales also yields."""
+        scaler = WideScaler.fit(wide)
+        moments, scale = scaler.moments, scaler.scale
+        gram = (moments.scatter + moments.rows * np.outer(moments.mean, moments.mean)) / np.outer(scale, scale)
+        eigenvalues, vectors = matrices.leading_eigenpairs(gram, dimensions)
+        return cls(moments, np.sqrt(eigenvalues), vectors / scale[:, None])
 
-def _wide_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.hstack([dense(batch.select(MOVE_FEATURES)), boards.tensor_matrix(batch["squares"])])
+    def variance_profile(self, spark: SparkSession) -> DataFrame:
+        """Singular values and shares of variance. As nothing is centred, the shares need not fall."""
+        explained = (self.weights * (self.moments.scatter @ self.weights)).sum(axis=0)
+        total = self.moments.rows * self.moments.varies.sum()
+        return spark.createDataFrame(matrices.variance_profile(explained, total, singular_value=self.singular_values))
+
+    def transform(self, wide: DataFrame) -> DataFrame:
+        """The move key and the coordinates ``svd_1``, ``svd_2``, ... of each of the :func:`wide_rows`."""
+        of_moves, of_board = np.split(self.weights, [len(MOVE_FEATURES)])
+
+        def coordinates(batch: pa.RecordBatch) -> np.ndarray:
+            return feature_matrix(batch) @ of_moves + tensor_matrix(batch["squares"]).astype(float) @ of_board
+
+        names = [f"svd_{number + 1}" for number in range(len(self.singular_values))]
+        return matrices.project(wide, MOVE_KEY, names, coordinates)
+
+
+def _wide_moments(batch: pa.RecordBatch) -> Moments:
+    """Each board column is summed over the few rows in which it is one, so the work follows the number of pieces."""
+    moves, tensors = feature_matrix(batch), tensor_matrix(batch["squares"])
+    of_moves = Moments.of(moves)
+    centred = moves - of_moves.mean
+    rows, columns = np.divmod(np.flatnonzero(tensors), TENSOR_SIZE)
+    ones = np.bincount(columns, minlength=TENSOR_SIZE)
+    rows_with = np.split(rows[np.argsort(columns.astype(np.int16), kind="stable")], ones.cumsum()[:-1])
+    with_moves = np.array([centred[chosen].sum(axis=0) for chosen in rows_with])
+    with_board = np.array([tensors[chosen].sum(axis=0, dtype=np.min_scalar_type(len(chosen))) for chosen in rows_with])
+    share = ones / len(batch)
+    scatter = np.block([[of_moves.scatter, with_moves.T], [with_moves, with_board - np.outer(ones, share)]])
+    return Moments(len(batch), *map(np.append, of_moves[1:5], (ones, share == 1, share > 0, share)), scatter)

@@ -3,9 +3,11 @@
 Games are split into folds by a hash of their key, so that no model is ever judged on a game it has seen.
 """
 
-from functools import partial, reduce
+from collections.abc import Callable
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,13 +16,17 @@ from plyscope.functions import clocks
 from plyscope.functions.labels import PIECES, TIMED_CONTROLS
 from plyscope.functions.scores import win_chance
 from plyscope.models.features import one_hot
+from plyscope.models.logistic import fit_logistic
+from plyscope.models.matrices import feature_matrix, project
 from plyscope.operators.moves import latest_copies, with_labels
-from plyscope.plans.concurrency import together
 from plyscope.schemas import MOVE_KEY, SILVER_GAME_KEY
 
 # The first plies of a game are mostly played from memory.
 OPENING_PLIES = 8
 
+# What is assumed of an unrated player.
+TYPICAL_RATING = 1500
+
 # The customary worth of the pieces, in pawns.
 PIECE_VALUES = {"P": 1, "N": 3, "B": 3, "R": 5, "Q": 9}
 
@@ -64,20 +70,16 @@ def move_situations(moves: DataFrame, folds: int) -> DataFrame:
 
 def cross_predict(situations: DataFrame, folds: int) -> DataFrame:
     """Add each move's ``probability`` of being an error, from a logistic model of the games in the other folds."""
-    counts = situations.groupBy("fold").agg(F.count("*"), F.sum("is_error")).take(folds)
-    examples = situations.withColumn("features", array_to_vector(F.col("features")))
+    (width,) = situations.select(F.size("features")).first() or (0,)
+    fits = fit_logistic(situations, width, penalty=0.001, tolerance=1e-3, folds=folds)
+    weights = np.array([fit.weights for fit in fits])
 
-    def predict(fold: int) -> DataFrame:
-        held_out, training = examples.where(F.col("fold") == fold), examples.where(F.col("fold") != fold)
-        moves, errors = (sum(row[place] for row in counts if row.fold != fold) for place in (1, 2))
-        if errors in (0, moves):
-            # One kind of move teaches nothing but a base rate, which Laplace's rule keeps off 0 and 1.
-            return held_out.withColumn("probability", F.lit((errors + 1) / (moves + 2)))
-        model = LogisticRegression(labelCol="is_error", regParam=0.003, tol=1e-4).fit(training)
-        return model.transform(held_out).select(*held_out.columns, vector_to_array(F.col("probability"))[1])
+    def probability(batch: pa.RecordBatch) -> np.ndarray:
+        own = weights[batch["fold"].to_numpy()]
+        log_odds = own[:, :1] + (own[:, 1:] * feature_matrix(batch)).sum(axis=1, keepdims=True)
+        return np.exp(-np.logaddexp(0, -log_odds))
 
-    parts = together(situations.sparkSession, *(partial(predict, fold) for fold in range(folds)))
-    return reduce(DataFrame.union, parts).toDF(*examples.columns, "probability").drop("features")
+    return project(situations, situations.drop("features").columns, ["probability"], probability)
 
 
 def areas_under_roc(scored: DataFrame, *scores: str) -> DataFrame:
@@ -85,7 +87,9 @@ def areas_under_roc(scored: DataFrame, *scores: str) -> DataFrame:
     steps = (
         scored.unpivot("is_error", list(scores), "score", "value")
         .groupBy("score", F.floor(F.col("value") * _SCORE_STEPS).alias("step"))
-        .agg(F.sum(F.col("is_error").cast("double")).alias("errors"), F.count_if(F.col("is_error") == 0).alias("others"))
+        .agg(
+            F.sum(F.col("is_error").cast("double")).alias("errors"), F.count_if(F.col("is_error") == 0).alias("others")
+        )
     )
     outranked = F.sum("others").over(Window.partitionBy("score").orderBy("step")) - F.col("others") / 2
     area = F.try_divide(F.sum(F.col("errors") * F.col("outranked")), F.sum("errors") * F.sum("others"))
@@ -104,8 +108,15 @@ def move_sequences(moves: DataFrame, folds: int, length: int = 4) -> DataFrame:
         "lead": _for_mover(win_chance(F.col("cp_score"))),
     }
     per_ply = [*state, "total_chance", "swing", "time_spent", "time_left", "player_elo"]
-    recent = [F.lag(name, back).over(_in_order()) if back else F.col(name) for back in range(length) for name in per_ply]
-    features = _feature_array(F.col("ply"), F.col("time_control"), F.col("is_check"), *recent)
+    recent = [
+        F.lag(name, back).over(_in_order()) if back else F.col(name) for back in range(length) for name in per_ply
+    ]
+    so_far = _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    strength = sum(
+        F.when(F.col(side) > 0, F.col(side)).otherwise(TYPICAL_RATING) for side in ("white_elo", "black_elo")
+    )
+    of_game = F.col("ply"), F.col("time_control"), strength, F.abs("lead"), F.avg("swing").over(so_far)
+    features = _feature_array(*of_game, *recent)
 
     # Looking back along the reversed game is a running minimum; looking ahead would rescan the game for each move.
     later = Window.partitionBy(*SILVER_GAME_KEY).orderBy(F.desc("ply")).rowsBetween(Window.unboundedPreceding, -1)
@@ -117,8 +128,11 @@ def move_sequences(moves: DataFrame, folds: int, length: int = 4) -> DataFrame:
 
 def fit_forecaster(sequences: DataFrame, seed: int = 0) -> RandomForestClassificationModel:
     """A random forest from :func:`move_sequences` to the horizon of the next error."""
-    label = F.col("horizon").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(FORECASTS)}})
-    forest = RandomForestClassifier(numTrees=12, maxDepth=7, minInstancesPerNode=100, featureSubsetStrategy="onethird", seed=seed)
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(FORECASTS)}}
+    label = F.col("horizon").cast("double").alias("label", metadata=classes)
+    forest = RandomForestClassifier(
+        numTrees=12, maxDepth=7, minInstancesPerNode=100, featureSubsetStrategy="onethird", seed=seed
+    )
     return forest.fit(sequences.select(label, array_to_vector(F.col("features")).alias("features")))
 
 
@@ -166,7 +180,7 @@ def _for_mover(for_white: Column) -> Column:
     return for_white * F.when(F.col("turn"), 1).otherwise(-1)
 
 
-def _material(board: Column, case) -> Column:
+def _material(board: Column, case: Callable[[str], str]) -> Column:
     return sum(
         value * (F.octet_length(board) - F.octet_length(F.replace(board, F.lit(case(piece)))))
         for piece, value in PIECE_VALUES.items()

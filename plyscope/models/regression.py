@@ -1,18 +1,15 @@
 """Logistic fits that explain: the odds of an error, and the curve from centipawns to results."""
 
-import math
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyscope.functions.scores import MATE_SCORE
 from plyscope.models.features import FEATURES, REVEALING_FEATURES
-from plyscope.models.moments import moments_of
+from plyscope.models.logistic import fit_logistic
+from plyscope.models.matrices import packed
 from plyscope.operators.moves import latest_copies, with_labels
 from plyscope.sources.scratch import staged
 
@@ -20,8 +17,6 @@ PREDICTORS = tuple(name for name in FEATURES if name not in REVEALING_FEATURES)
 
 MAX_SLOPE = 0.1
 
-_ODDS = pa.schema({"feature": pa.string(), "odds_ratio": pa.float64()})
-
 
 def error_odds(matrix: DataFrame, penalty: float = 0.005) -> DataFrame:
     """The factor by which one standard deviation of each predictor changes the odds of an error, all else equal.
@@ -30,16 +25,12 @@ def error_odds(matrix: DataFrame, penalty: float = 0.005) -> DataFrame:
     The row ``intercept`` gives the odds at the mean of all of them. If all labels are equal, there are no rows.
     """
     spark = matrix.sparkSession
-    with staged(spark, matrix.select(*PREDICTORS, "is_error"), "predictors") as rows:
-        moments = moments_of(rows)
-        if not moments.varies[-1]:
-            return spark.createDataFrame(_ODDS.empty_table())
-        # MLlib standardises by the sample deviation itself, halves its penalty, and reports weights per raw unit.
-        regression = LogisticRegression(labelCol="is_error", regParam=2 * penalty, tol=1e-14, maxIter=500)
-        model = regression.fit(rows.select("is_error", array_to_vector(F.array(*PREDICTORS)).alias("features")))
-    per_unit = model.coefficients.toArray()
-    weights = [*(per_unit * moments.std(ddof=1)[:-1]), model.intercept + per_unit @ moments.mean[:-1]]
-    return spark.createDataFrame(pa.table([[*PREDICTORS, "intercept"], list(map(math.exp, weights))], _ODDS))
+    with staged(spark, matrix.select(packed(PREDICTORS), "is_error"), "predictors") as examples:
+        (fit,) = fit_logistic(examples, len(PREDICTORS), penalty, tolerance=1e-12)
+    intercept, per_unit = fit.weights[0], fit.weights[1:]
+    weights = np.append(per_unit * fit.std, intercept + per_unit @ fit.mean)
+    odds = pa.table({"feature": [*PREDICTORS, "intercept"], "odds_ratio": np.exp(weights)})
+    return spark.createDataFrame(odds if 0 < fit.errors < fit.rows else odds.schema.empty_table())
 
 
 def win_curve(moves: DataFrame) -> DataFrame:

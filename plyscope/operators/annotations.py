@@ -19,7 +19,9 @@ def with_evaluations(games: DataFrame) -> DataFrame:
     A move without an evaluation would pass for a faultless one, so such a game is set aside whole. A mating move
     needs none and is given ``#0``.
     """
-    noted = F.zip_with("moves", "notes", lambda move, note: F.when(move.endswith("#"), "#0").otherwise(movetext.evaluation(note)))
+    noted = F.zip_with(
+        "moves", "notes", lambda move, note: F.when(move.endswith("#"), "#0").otherwise(movetext.evaluation(note))
+    )
     reason = (
         F.when(F.col("moves").isNull(), "malformed")
         .when(F.array_size("moves") == 0, "no_moves")
@@ -75,7 +77,9 @@ def _with_annotated_scores(plies: DataFrame, move_index: Column) -> DataFrame:
     after, before, white_moved = F.col("_after"), F.col("_before"), labels.turn_of(F.col("ply"))
     scored = (
         plies.withColumns({"_after": F.get("evaluations", move_index), "_before": F.get("evaluations", move_index - 1)})
-        .withColumns({"cp_score": cp(after, white_moved), "mate_in": scores.mate_distance(movetext.evaluation_mate(after))})
+        .withColumns(
+            {"cp_score": cp(after, white_moved), "mate_in": scores.mate_distance(movetext.evaluation_mate(after))}
+        )
         .withColumn("eval_delta", F.col("cp_score") - F.coalesce(cp(before, ~white_moved), F.lit(0)))
     )
     return with_judgement(scored).drop("_after", "_before")

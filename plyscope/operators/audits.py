@@ -16,7 +16,8 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 def totals(moves: DataFrame) -> DataFrame:
     """One row with the exact numbers of rows, game ids, games and errors."""
-    games = with_judgement(moves).groupBy(*SILVER_GAME_KEY).agg(F.count("*").alias("moves"), F.count_if("is_error").alias("errors"))
+    by_game = with_judgement(moves).groupBy(*SILVER_GAME_KEY)
+    games = by_game.agg(F.count("*").alias("moves"), F.count_if("is_error").alias("errors"))
     return games.agg(
         _sum_or_zero("moves").alias("total_moves"),
         F.count_distinct("game_id").alias("total_game_ids"),
@@ -108,7 +109,10 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.sum(exact * count).alias("sum"),
         F.try_sum(F.try_multiply(exact * exact, count)).alias("squares"),
         F.min(value).alias("min_value"),
-        *(value_at_rank("value", "count", F.floor((F.col("total") - 1) * q + 0.5)).alias(n) for n, q in QUARTILES.items()),
+        *(
+            value_at_rank("value", "count", F.floor((F.col("total") - 1) * q + 0.5)).alias(n)
+            for n, q in QUARTILES.items()
+        ),
         F.max(value).alias("max_value"),
     )
     n, median = F.col("value_count"), F.col("q50").cast("decimal(19,0)")

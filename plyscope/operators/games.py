@@ -51,9 +51,14 @@ def tags_per_game(games: DataFrame, *columns: str) -> DataFrame:
 
 
 def game_tags(games: DataFrame) -> DataFrame:
-    """One row per distinct game and tag."""
-    headers = games.select(*GAME_KEY, tags.header(F.col("pgn")).alias("header")).distinct()
-    return headers.select(*GAME_KEY, F.explode(tags.tag_map(F.col("header"))).alias("tag_name", "tag_value"))
+    """One row per distinct game and tag. Of a repeated name the last counts."""
+    names, values = tags.tag_lines(tags.header(F.col("pgn")))
+    listed = distinct_games(games.select(*GAME_KEY, names.alias("names"), values.alias("values")))
+    lines = listed.withColumn("names", F.reverse("names")).select(
+        "*", F.posexplode_outer("names").alias("back", "tag_name")
+    )
+    last_of_name = lines.where(F.array_position("names", F.col("tag_name")) == F.col("back") + 1)
+    return last_of_name.select(*GAME_KEY, "tag_name", F.element_at("values", -1 - F.col("back")).alias("tag_value"))
 
 
 def with_time_control(rows: DataFrame) -> DataFrame:
@@ -122,14 +127,17 @@ def with_move_traits(plies: DataFrame) -> DataFrame:
 def mainline_moves(games: DataFrame) -> DataFrame:
     """One row per main-line move of each well-formed game. Legality is not checked."""
     plies = explode_plies(with_main_line(games), F.col("moves"), "move", F.col("first_ply"))
-    return with_move_traits(plies).select(*GAME_KEY, "ply", "turn", "fullmove_number", "move", "piece_moved", "is_check")
+    return with_move_traits(plies).select(
+        *GAME_KEY, "ply", "turn", "fullmove_number", "move", "piece_moved", "is_check"
+    )
 
 
 def move_clocks(games: DataFrame) -> DataFrame:
     """The mover's seconds left after each main-line move of each well-formed game, null where none is noted."""
     notes = F.when(F.col("moves").isNotNull(), F.col("notes"))
     plies = explode_plies(with_main_line(games), notes, "note", F.col("first_ply"))
-    return plies.select(*GAME_KEY, "ply", movetext.clock_seconds(F.col("note")).alias("clock"))
+    readings = plies.withColumn("reading", movetext.clock_reading(F.col("note")))
+    return readings.select(*GAME_KEY, "ply", movetext.clock_seconds(F.col("reading")).alias("clock"))
 
 
 def game_summaries(games: DataFrame) -> DataFrame:

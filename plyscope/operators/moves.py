@@ -47,10 +47,11 @@ def with_clock_use(moves: DataFrame, game: Sequence[str] = SILVER_GAME_KEY, uniq
     """
     side = [*game, "turn"]
     if unique:
-        timed = moves.withColumn("start_clock", F.lag("clock").over(Window.partitionBy(side).orderBy("fullmove_number")))
+        in_order = Window.partitionBy(side).orderBy("fullmove_number")
+        timed = moves.withColumn("start_clock", F.lag("clock").over(in_order))
     else:
         timed = (
-            lookup(moves, _start_clocks(moves, side), side)
+            lookup(moves, _start_clocks(moves, side).hint("shuffle_hash"), side)
             .withColumn("start_clock", F.try_element_at("start_clocks", "fullmove_number"))
             .drop("start_clocks")
         )
@@ -66,7 +67,9 @@ def _start_clocks(moves: DataFrame, side: Sequence[str]) -> DataFrame:
     readings = F.col("readings")
     per_move = F.filter(readings, lambda this, i: ~this["number"].eqNullSafe(F.get(readings, i + 1)["number"]))
     later_moves = F.size(readings) - 1
-    start_clocks = F.map_from_arrays(F.slice(readings["number"], 2, later_moves), F.slice(readings["clock"], 1, later_moves))
+    start_clocks = F.map_from_arrays(
+        F.slice(readings["number"], 2, later_moves), F.slice(readings["clock"], 1, later_moves)
+    )
     return (
         moves.groupBy(*side)
         .agg(F.sort_array(F.collect_set(F.struct(F.col("fullmove_number").alias("number"), "clock"))).alias("readings"))

@@ -9,38 +9,31 @@ from plyscope.functions.sharpness import MEASURES
 from plyscope.operators.moves import with_judgement, with_sharpness
 
 
-def tensor_sums(boards: DataFrame, **weights: Column) -> DataFrame:
-    """The weighted sums of the board tensors: one row per ``tensor_index``, with the number of ``boards`` on each.
+def square_occupancy(moves: DataFrame) -> DataFrame:
+    """The sum of the board tensors: how often each piece stands on each square after a move, and after an error.
 
     No tensor is built. Whole boards seldom repeat but their ranks do, so ranks are counted first and only the
     distinct ones are spelled out square by square.
     """
-    sums = [F.sum(name).alias(name) for name in (*weights, "boards")]
-    weighted = boards.select(
-        "board_fen", *(weight.alias(name) for name, weight in weights.items()), F.lit(1).alias("boards")
+    ranks = (
+        with_judgement(moves)
+        .select("is_error", F.posexplode(F.split("board_fen", "/")).alias("row", "rank"))
+        .groupBy("row", "rank")
+        .agg(F.count("*").alias("moves"), F.count_if("is_error").alias("errors"))
     )
-    ranks = weighted.select("*", F.posexplode(F.split("board_fen", "/")).alias("row", "rank")).groupBy("row", "rank").agg(*sums)
     letters = ranks.select("*", F.posexplode(F.split(spelled_out(F.col("rank")), "")).alias("file", "letter"))
 
     # Empty squares form one more plane, so the planes of any square add up to the number of boards.
-    plane = F.position("letter", F.lit(PLANES + "1")) - 1
-    index = (64 * plane + 8 * (7 - F.col("row")) + F.col("file")).alias("tensor_index")
-    zeros = boards.sparkSession.range(0, TENSOR_SIZE, 1, 1).select(F.col("id").cast("int"), *(F.lit(0) for _ in sums))
-    return (
-        letters.select(index, *weights, "boards")
+    plane, index = F.position("letter", F.lit(PLANES + "1")) - 1, F.col("tensor_index")
+    zeros = moves.sparkSession.range(0, TENSOR_SIZE, 1, 1).select(F.col("id").cast("int"), F.lit(0), F.lit(0))
+    sums = (
+        letters.select((64 * plane + 8 * (7 - F.col("row")) + F.col("file")).alias("tensor_index"), "moves", "errors")
         .union(zeros)
-        .groupBy("tensor_index")
-        .agg(*sums)
-        .withColumn("boards", F.sum("boards").over(Window.partitionBy(F.col("tensor_index") % 64)))
-        .where(F.col("tensor_index") < TENSOR_SIZE)
+        .groupBy(index)
+        .agg(F.sum("moves").alias("moves"), F.sum("errors").alias("errors"))
+        .withColumn("boards", F.sum("moves").over(Window.partitionBy(index % 64)))
     )
-
-
-def square_occupancy(moves: DataFrame) -> DataFrame:
-    """For each piece and square, how often the piece stands there after a move and how often that move was an error."""
-    index = F.col("tensor_index")
-    sums = tensor_sums(with_judgement(moves), moves=F.lit(1), errors=F.col("is_error").cast("int"))
-    return sums.select(
+    return sums.where(index < TENSOR_SIZE).select(
         index,
         _letter(PLANES, index / 64).alias("piece"),
         F.concat(_letter("abcdefgh", index % 8), _letter("12345678", index % 64 / 8)).alias("square"),

@@ -25,7 +25,9 @@ _LABEL_ORDERS = {"time_control_type": TIME_CONTROLS, "piece_type": PIECES, "judg
 
 def sort_report(report: DataFrame, *keys: str) -> DataFrame:
     """Sort ascending, with labels in their declared order and nulls first."""
-    return report.orderBy(*(label_rank(F.col(key), _LABEL_ORDERS[key]) if key in _LABEL_ORDERS else key for key in keys))
+    return report.orderBy(
+        *(label_rank(F.col(key), _LABEL_ORDERS[key]) if key in _LABEL_ORDERS else key for key in keys)
+    )
 
 
 def share_within(count: str, *group: str) -> Column:

@@ -1,7 +1,7 @@
 """Giving positions their scores, and making silver rows of scored games.
 
 The standard start occurs in every game and common openings in many, so scores are attached by a join whose hot keys
-Spark can split. Nothing is assumed to be small enough to broadcast.
+Spark can split.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,9 @@ from plyscope.schemas import GAME_KEY
 
 CHANCES = ("winning_chance", "drawing_chance", "losing_chance")
 
+# The most position hashes, of 8 bytes each, that are sent to every executor.
+MAX_BROADCAST_POSITIONS = 4_000_000
+
 
 def search_scores(log: DataFrame) -> DataFrame:
     """The searches of the engine's log that did not fail, with their scores as silver has them."""
@@ -28,9 +31,14 @@ def search_scores(log: DataFrame) -> DataFrame:
     return log.where(_succeeded()).withColumns(columns | chances).select(*schemas.POSITION_SCORES)
 
 
-def best_scores(log: DataFrame) -> DataFrame:
-    """One score per position from the engine's log: the deepest search that did not fail, then the last."""
-    return best_rows(search_scores(log), ["position_key"], schemas.SEARCH_PRECEDENCE)
+def best_scores(known: DataFrame) -> DataFrame:
+    """One score per position from the engine's log: the deepest search that did not fail, then the last.
+
+    A score table, which has that form already, is returned as it is.
+    """
+    if "cp_score" in known.columns:
+        return known
+    return best_rows(search_scores(known), ["position_key"], schemas.SEARCH_PRECEDENCE)
 
 
 def unscored_positions(positions: DataFrame, log: DataFrame) -> DataFrame:
@@ -68,7 +76,11 @@ def silver_rows(checked: DataFrame, position_scores: DataFrame) -> DataFrame:
     """
     move_index = F.col("index") - 1
     positions = explode_positions(checked).select(
-        *GAME_KEY, "ply", "position_key", F.get("moves", move_index).alias("move"), F.get("clocks", move_index).alias("clock")
+        *GAME_KEY,
+        "ply",
+        "position_key",
+        F.get("moves", move_index).alias("move"),
+        F.get("clocks", move_index).alias("clock"),
     )
     moves = with_move_traits(scored_moves(positions, position_scores))
     return (
@@ -78,12 +90,27 @@ def silver_rows(checked: DataFrame, position_scores: DataFrame) -> DataFrame:
     )
 
 
+def scores_in_reach(checked: DataFrame, known: DataFrame) -> DataFrame:
+    """Narrow the engine's log or a score table to what a small batch of stored, checked games can need.
+
+    Without this every micro-batch would shuffle all scores. It runs a count, and leaves them whole for a large batch.
+    """
+    (positions,) = checked.agg(F.sum(F.array_size("moves") + 1)).first()
+    if (positions or 0) > MAX_BROADCAST_POSITIONS:
+        return known
+    needed = explode_positions(checked).select(F.xxhash64("position_key").alias("needed"))
+    return known.join(F.broadcast(needed), F.xxhash64("position_key") == F.col("needed"), "left_semi")
+
+
 def rejected_games(checked: DataFrame, log: DataFrame) -> DataFrame:
     """The checked games that an ingest turns down, with their text, final ``status`` and ``bad_ply``."""
     scored = log.where(_succeeded()).select("position_key").distinct()
-    unscored = lookup(explode_positions(checked).select(*GAME_KEY, "ply", "position_key"), scored, ["position_key"], "left_anti")
+    positions = explode_positions(checked).select(*GAME_KEY, "ply", "position_key")
+    unscored = lookup(positions, scored, ["position_key"], "left_anti")
     gaps = unscored.groupBy(*GAME_KEY).agg(F.min("ply").alias("first_gap"))
-    rejected = checked.join(gaps, list(GAME_KEY), "left").where((F.col("status") != OK) | F.col("first_gap").isNotNull())
+    rejected = checked.join(gaps, list(GAME_KEY), "left").where(
+        (F.col("status") != OK) | F.col("first_gap").isNotNull()
+    )
     return _as_rejected(rejected.withColumn("bad_ply", F.coalesce("first_gap", "bad_ply")))
 
 

@@ -1,5 +1,6 @@
 """One-pass estimates over silver, for sizing work without shuffling the table."""
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,7 +28,9 @@ def distinct_counts(moves: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("board_fen"), _HLL_PRECISION).alias("boards"),
         )
     )
-    overall = moves.sparkSession.range(0, 1, 1, 1).select(F.lit("ALL").alias("time_control_type"), F.lit(0).alias("moves"))
+    overall = moves.sparkSession.range(0, 1, 1, 1).select(
+        F.lit("ALL").alias("time_control_type"), F.lit(0).alias("moves")
+    )
     return (
         sketches.withColumn("time_control_type", F.explode(F.array("time_control_type", F.lit("ALL"))))
         .unionByName(overall, allowMissingColumns=True)
@@ -41,11 +44,12 @@ def distinct_counts(moves: DataFrame) -> DataFrame:
 
 def move_quantiles(moves: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Quartiles and the 99th percentile of scores, ratings and clocks per time control, within ``rank_error``."""
+    shares, accuracy = list(QUANTILES.values()), math.ceil(1 / rank_error)
     summaries = (
         F.struct(
             F.lit(name).alias("measure"),
             F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), list(QUANTILES.values()), round(1 / rank_error)).alias("at"),
+            F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias("at"),
         )
         for name in QUANTILE_MEASURES
     )

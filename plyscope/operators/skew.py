@@ -70,9 +70,9 @@ def value_at_rank(value: str, count: str, rank: Column) -> Column:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that come from fewer files than there are cores.
+    """Give every core a share of rows that come from no more files than there are cores.
 
     Spark sizes tasks by bytes, which leaves cores idle where the work per byte is high. Larger inputs pass unchanged.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) <= cores else rows

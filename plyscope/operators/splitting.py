@@ -30,8 +30,8 @@ _TAGS, _TEXT, _COMPLETE = 1, 2, 3
 _BLANK = b" \t\r\n"
 _BLANK_LINES = re.compile(rb"\n(?:[ \t\r]*+\n)++")
 
-# An archive of fewer blocks than this is a single run.
-_FIRST_RUN_BLOCKS = 16
+# Runs are cut only at multiples of this block number, so a small archive is a single run.
+_RUN_GRAIN = 16
 _ROWS_PER_BATCH = 1_000
 
 
@@ -42,7 +42,8 @@ def split_games(blocks: DataFrame) -> DataFrame:
     U+FFFD for invalid UTF-8 and no trailing space. Damaged and cut-off games are included.
     """
     run = ["archive_id", "run"]
-    runs = blocks.select("archive_id", stretch(F.col("block_no"), _FIRST_RUN_BLOCKS).alias("run"), "block_no", "content")
+    run_no = stretch(F.floor(F.col("block_no") / _RUN_GRAIN), unit=1 / _RUN_GRAIN)
+    runs = blocks.select("archive_id", run_no.alias("run"), "block_no", "content")
     outlines = _map_ordered_groups(
         runs,
         run,

@@ -1,4 +1,4 @@
-"""Studies of where and when errors happen. Each takes delivered silver rows and counts a move once, by its latest copy."""
+"""Studies of where and when errors happen. Each takes delivered silver and counts a move by its latest copy."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def error_rates_by_opening(moves: DataFrame) -> DataFrame:
 
 
 def first_error_survival(moves: DataFrame) -> DataFrame:
-    """The Kaplan-Meier curve of play without an error, by move number. A faultless side is censored at its last move."""
+    """The Kaplan-Meier curve of play without an error, by move number. A faultless side is censored at its end."""
     sides = (
         with_labels(latest_copies(moves))
         .groupBy("time_control_type", *SILVER_GAME_KEY, "turn")
@@ -104,7 +104,9 @@ def error_rate_cube(moves: DataFrame) -> DataFrame:
     Moves are added up per game first, so the cube multiplies a few rows per game and not every move.
     """
     dimensions = ["time_control_type", "category", "piece_type"]
-    per_game = add_up(move_tallies(latest_copies(moves)), "time_control_type", "breakpoint", "piece_type", *SILVER_GAME_KEY)
+    per_game = add_up(
+        move_tallies(latest_copies(moves)), "time_control_type", "breakpoint", "piece_type", *SILVER_GAME_KEY
+    )
     cube = (
         per_game.fillna("NONE", ["piece_type"])
         .cube("time_control_type", "breakpoint", "piece_type")
@@ -118,11 +120,12 @@ def rating_trend(moves: DataFrame) -> DataFrame:
     """The least-squares change in the error rate per 100 rating points, for rated movers in each time control."""
     rated = with_labels(latest_copies(moves)).where(F.col("player_elo") > 0)
     error = F.col("is_error").cast("double")
+    slope = F.when(F.min("player_elo") < F.max("player_elo"), F.regr_slope(error, "player_elo"))
     return rated.groupBy("time_control_type").agg(
         F.count("*").alias("moves"),
         F.avg("player_elo").alias("mean_elo"),
         F.avg(error).alias("error_rate"),
-        F.when(F.min("player_elo") < F.max("player_elo"), 100 * F.regr_slope(error, "player_elo")).alias("slope_per_100"),
+        (100 * slope).alias("slope_per_100"),
     )
 
 
@@ -160,7 +163,9 @@ def error_transitions(moves: DataFrame) -> DataFrame:
 def trap_positions(moves: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` recurring positions by number of errors made in them, each with its most common error."""
     played = with_previous_ply(with_labels(latest_copies(moves)), "board_fen").select(
-        F.col("previous_board_fen").alias("board_before"), "turn", F.when(F.col("is_error"), F.col("move")).alias("error")
+        F.col("previous_board_fen").alias("board_before"),
+        "turn",
+        F.when(F.col("is_error"), F.col("move")).alias("error"),
     )
     per_error = (
         played.where(F.col("board_before").isNotNull())

@@ -31,13 +31,13 @@ def check_games(games: DataFrame) -> DataFrame:
         with_metadata(with_positions(with_main_line(games)))
         .withColumn("status", F.when(bad_rating, "bad_rating").otherwise(F.col("status")))
         .withColumn("bad_ply", F.when(~bad_rating, F.col("bad_ply")))
-        .withColumn("clocks", F.transform("notes", movetext.clock_seconds))
+        .withColumn("clocks", F.transform(F.transform("notes", movetext.clock_reading), movetext.clock_seconds))
         .select(*REJECTED_GAMES, *METADATA, "first_ply", "moves", "clocks", "positions")
     )
 
 
 def explode_positions(replayed: DataFrame) -> DataFrame:
-    """One row per position of each game that is ``ok``. The start position has ``index`` 0, one ply before the first move."""
+    """One row per position of each game that is ``ok``. The start has ``index`` 0, one ply before the first move."""
     positions = F.when(F.col("status") == OK, F.col("positions"))
     return explode_plies(replayed, positions, "position_key", F.col("first_ply") - 1)
 
@@ -45,4 +45,6 @@ def explode_positions(replayed: DataFrame) -> DataFrame:
 def game_positions(games: DataFrame) -> DataFrame:
     """The position before play and after every move of each playable game, whatever its tags."""
     positions = explode_positions(with_positions(with_main_line(games)))
-    return positions.select(*GAME_KEY, "ply", boards.placement(F.col("position_key")).alias("board_fen"), "position_key")
+    return positions.select(
+        *GAME_KEY, "ply", boards.placement(F.col("position_key")).alias("board_fen"), "position_key"
+    )

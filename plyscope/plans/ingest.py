@@ -1,8 +1,8 @@
 """Games to silver.
 
 An ingest writes the tables ``silver`` and ``quarantine`` below its output folder. Every game ends up in exactly one of
-them; a bad game never stops a run. ``position_scores`` has one row per position: the table that
-:func:`~plyscope.plans.upkeep.merge_scores` keeps, or :func:`~plyscope.operators.scoring.best_scores` of a log.
+them; a bad game never stops a run. ``scores`` is the engine's log or, which saves a shuffle, the score table that
+:func:`~plyscope.plans.upkeep.merge_scores` keeps.
 """
 
 from collections.abc import Callable
@@ -26,7 +26,7 @@ from plyscope.sources.table import Table, is_stored
 def ingest_archives(
     spark: SparkSession,
     archives_path: str,
-    position_scores: DataFrame,
+    scores: DataFrame,
     output: str,
     max_games: int | None = None,
     index_path: str | None = None,
@@ -42,31 +42,34 @@ def ingest_archives(
         if not is_stored(spark, index_path):
             OFFSET_INDEX.replace(index_entries(games), index_path)
         if max_games is not None:
-            games = games.join(first_games(OFFSET_INDEX.read(spark, index_path), max_games), list(GAME_KEY), "left_semi")
-        silver, _ = ingest_games(spark, games, position_scores, output, Table.replace, batch_id)
+            chosen = first_games(OFFSET_INDEX.read(spark, index_path), max_games)
+            games = games.join(chosen, list(GAME_KEY), "left_semi")
+        silver, _ = ingest_games(spark, games, scores, output, Table.replace, batch_id)
     return silver
 
 
 def ingest_games(
     spark: SparkSession,
     games: DataFrame,
-    position_scores: DataFrame,
+    scores: DataFrame,
     output: str,
     write: Callable[..., DataFrame] = Table.append,
     batch_id: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse and replay distinct games once, ``write`` silver and then the quarantine, and return the rows of both."""
     with staged(spark, check_games(spread(games)), "checked") as checked:
-        silver = write(INGESTED_SILVER, scoring.silver_rows(checked, position_scores), f"{output}/silver", batch_id)
+        rows = scoring.silver_rows(checked, scoring.best_scores(scoring.scores_in_reach(checked, scores)))
+        silver = write(INGESTED_SILVER, rows, f"{output}/silver", batch_id)
         rejected = write(QUARANTINE, scoring.games_left_out(checked, silver), f"{output}/quarantine", batch_id)
     return silver, rejected
 
 
 def validate_games(spark: SparkSession, games: DataFrame, log: DataFrame, output: str) -> DataFrame:
     """A dry run: sort the games into the tables ``accepted`` and ``quarantine``, and return the verdict on each."""
-    checks = check_games(spread(distinct_games(games))).select(*QUARANTINE.columns, "first_ply", "positions")
+    checks = check_games(spread(distinct_games(games))).select(*QUARANTINE.columns, "first_ply", "moves", "positions")
     with staged(spark, checks, "checked") as checked:
-        rejected = QUARANTINE.replace(scoring.rejected_games(checked, log), f"{output}/quarantine")
+        turned_down = scoring.rejected_games(checked, scoring.scores_in_reach(checked, log))
+        rejected = QUARANTINE.replace(turned_down, f"{output}/quarantine")
         accepted = GAMES.replace(checked.join(rejected, list(GAME_KEY), "left_anti"), f"{output}/accepted")
     return rejected.unionByName(accepted.withColumn("status", F.lit(OK)), allowMissingColumns=True).drop("pgn")
 
@@ -74,7 +77,7 @@ def validate_games(spark: SparkSession, games: DataFrame, log: DataFrame, output
 def resume_ingest(
     spark: SparkSession,
     games: DataFrame,
-    position_scores: DataFrame,
+    scores: DataFrame,
     output: str,
     checkpoint_path: str,
     resume: bool = True,
@@ -97,10 +100,8 @@ def resume_ingest(
         .join(QUARANTINE.read_or_empty(spark, f"{output}/quarantine"), list(GAME_KEY), "left_anti")
         .join(in_silver.distinct(), list(GAME_KEY), "left")
     )
-    with (
-        staged(spark, _in_batches(pending, batches).select(*GAMES.columns, "stored", "batch"), "pending", ["batch"]) as planned,
-        staged(spark, position_scores, "scores") as scores,
-    ):
+    numbered = _in_batches(pending, batches).select(*GAMES.columns, "stored", "batch")
+    with staged(spark, numbered, "pending", partition_by=["batch"]) as planned:
         for (number,) in sorted(planned.select("batch").distinct().take(batches)):
             batch = planned.where(F.col("batch") == number)
             _, rejected = ingest_games(spark, batch.where(F.col("stored").isNull()), scores, output)

@@ -33,9 +33,9 @@ def build_design_matrix(silver: DataFrame, output: str) -> DataFrame:
     """Store the scaled sparse ``matrix`` of moves and boards, and the returned profile of its ``columns``."""
     spark = silver.sparkSession
     with staged(spark, embedding.wide_rows(gold_features(silver)), "wide") as wide:
-        columns = embedding.column_scales(wide)
-        publish(embedding.sparse_rows(wide, columns["scale"].to_numpy()), f"{output}/matrix")
-    return publish(spark.createDataFrame(columns).coalesce(1), f"{output}/columns")
+        scaler = embedding.WideScaler.fit(wide)
+        publish(scaler.transform(wide), f"{output}/matrix")
+    return publish(scaler.profile(spark).coalesce(1), f"{output}/columns")
 
 
 def embed_boards(silver: DataFrame, output: str, dimensions: int = embedding.DEFAULT_DIMENSIONS) -> DataFrame:

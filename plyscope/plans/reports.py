@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from plyscope.operators import audits, reports
 from plyscope.operators.tallies import CLOCK_DIMENSIONS, MOVE_DIMENSIONS, add_up, clock_tallies, move_tallies
 from plyscope.plans.concurrency import together
-from plyscope.sources.catalog import DELIVERED_SILVER
+from plyscope.sources.catalog import read_delivered
 from plyscope.sources.table import publish
 
 
-def publish_reports(spark: SparkSession, silver_path: str, reports_path: str, clock_control: str = "BULLET") -> DataFrame:
+def publish_reports(
+    spark: SparkSession, silver_path: str, reports_path: str, clock_control: str = "BULLET"
+) -> DataFrame:
     """Write two audits and the seven error reports as tables below ``reports_path``, replacing those of earlier runs.
 
     The reports share two pre-aggregates, so silver is not scanned once for each. The clock reports cover the time
     control ``clock_control``. Returns the counts behind all reports, which are stored as ``report_counts``.
     """
-    silver = DELIVERED_SILVER.read(spark, silver_path)
+    silver = read_delivered(spark, silver_path)
     by_move = add_up(move_tallies(silver), *MOVE_DIMENSIONS).persist()
     by_clock = add_up(clock_tallies(silver, clock_control), *CLOCK_DIMENSIONS).persist()
     tables = {

@@ -54,7 +54,8 @@ def score_positions(
             tasks = max(spark.sparkContext.defaultParallelism, math.ceil(positions / batches / POSITIONS_PER_TASK))
             answers = search_positions(batch.repartition(tasks, "position_key"), scorer, depth)
             # Positions go to tasks by hash, so a repeated task hands out the same range of ids.
-            log = SCORE_LOG.append(answers.withColumn("score_id", F.monotonically_increasing_id() + last_id + 1), log_path)
+            numbered = answers.withColumn("score_id", F.monotonically_increasing_id() + last_id + 1)
+            log = SCORE_LOG.append(numbered, log_path)
     return SCORE_LOG.read_or_empty(spark, log_path)
 
 
@@ -63,7 +64,9 @@ def search_positions(positions: DataFrame, scorer: Scorer, depth: int = DEFAULT_
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, asked = tee(key for batch in batches for key in batch["position_key"].to_pylist())
-        answers = ({"position_key": key} | found._asdict() for key, found in zip(keys, scorer(asked, depth), strict=True))
+        answers = (
+            {"position_key": key} | found._asdict() for key, found in zip(keys, scorer(asked, depth), strict=True)
+        )
         while chunk := list(islice(answers, 1_000)):
             yield pa.RecordBatch.from_pylist(chunk, _ANSWER)
 

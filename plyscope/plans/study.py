@@ -15,13 +15,13 @@ from plyscope.sources.table import holds_batch, publish
 _STUDY_GOLD = replace(GOLD, columns={"archive_id": "bigint"} | GOLD.columns)
 
 
-def run_study(spark: SparkSession, archives_path: str, position_scores: DataFrame, output: str, edition: int = 1) -> DataFrame:
+def run_study(spark: SparkSession, archives_path: str, scores: DataFrame, output: str, edition: int = 1) -> DataFrame:
     """Write ``silver``, ``quarantine``, ``gold`` and ``rating_report`` below ``output``, and return the report.
 
     Running the same ``edition`` again reuses every stage that was finished. Raise it when the inputs have changed.
     """
     if not holds_batch(spark, f"{output}/quarantine", edition):
-        ingest_archives(spark, archives_path, position_scores, output, batch_id=edition)
+        ingest_archives(spark, archives_path, scores, output, batch_id=edition)
     silver = INGESTED_SILVER.read(spark, f"{output}/silver")
     gold = _STUDY_GOLD.replace(gold_features(silver, GAME_KEY, unique=True), f"{output}/gold", edition)
     silver_rows, gold_rows = silver.count(), gold.count()

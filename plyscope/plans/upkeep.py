@@ -33,7 +33,8 @@ def merge_silver(delivered: DataFrame, path: str, loads: int = 1, fold: bool = F
 
 def merge_scores(log: DataFrame, path: str, loads: int = 1, fold: bool = False) -> DataFrame:
     """Like :func:`merge_silver`, from the engine's log into a table with the best search of each position."""
-    return _merge(POSITION_SCORES, [search_scores(part) for part in _loads_by_time(log, "scored_at", loads)], path, fold)
+    parts = [search_scores(part) for part in _loads_by_time(log, "scored_at", loads)]
+    return _merge(POSITION_SCORES, parts, path, fold)
 
 
 def _merge(table: Table, loads: list[DataFrame], path: str, fold: bool) -> DataFrame:

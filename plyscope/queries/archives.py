@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from plyscope.operators import checkpoints, offsets
 from plyscope.operators.games import with_tags
-from plyscope.operators.scoring import best_scores
 from plyscope.plans import archives, ingest, study
 from plyscope.schemas import GAME_KEY
 from plyscope.sources.catalog import load, location
@@ -30,13 +29,13 @@ def archive_game_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the archives into the stored silver table, one scored row per move."""
-    scores = best_scores(load(spark, data_dir, "engine_scores"))
+    scores = load(spark, data_dir, "engine_scores")
     return ingest.ingest_archives(spark, location(data_dir, "archive_blocks"), scores, scratch_path(spark, "ingest"))
 
 
 def archive_to_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study: from archives through silver and gold to error counts by time control and rating."""
-    scores = best_scores(load(spark, data_dir, "engine_scores"))
+    scores = load(spark, data_dir, "engine_scores")
     return study.run_study(spark, location(data_dir, "archive_blocks"), scores, scratch_path(spark, "study"))
 
 
@@ -46,7 +45,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.resume_ingest(
         spark,
         load(spark, data_dir, "pgn_games"),
-        best_scores(load(spark, data_dir, "engine_scores")),
+        load(spark, data_dir, "engine_scores"),
         output,
         f"{output}/checkpoints",
         inherited=load(spark, data_dir, "ingest_checkpoints"),

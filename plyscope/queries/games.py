@@ -78,7 +78,8 @@ def unscored_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the engine's log, load by load, into a table with the best score of each position."""
-    return upkeep.merge_scores(load(spark, data_dir, "engine_scores"), scratch_path(spark, "scores"), loads=2, fold=True)
+    log = load(spark, data_dir, "engine_scores")
+    return upkeep.merge_scores(log, scratch_path(spark, "scores"), loads=2, fold=True)
 
 
 def _distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:

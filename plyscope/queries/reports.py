@@ -18,7 +18,9 @@ def error_rates_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judgement_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating report in long form, one row per judgement that occurs in a time control and rating bin."""
-    shares = reports.judgement_shares(move_tallies(load(spark, data_dir, "silver_moves")), "time_control_type", "breakpoint")
+    shares = reports.judgement_shares(
+        move_tallies(load(spark, data_dir, "silver_moves")), "time_control_type", "breakpoint"
+    )
     return shares.select("time_control_type", rating_category(), "judgement", "moves", "total_in_bin", "share")
 
 

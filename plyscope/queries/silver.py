@@ -72,7 +72,8 @@ def silver_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batch files, load by load, into a table that holds each move once."""
-    merged = upkeep.merge_silver(load(spark, data_dir, "silver_moves"), scratch_path(spark, "silver"), loads=2, fold=True)
+    delivered = load(spark, data_dir, "silver_moves")
+    merged = upkeep.merge_silver(delivered, scratch_path(spark, "silver"), loads=2, fold=True)
     return merged.select(*MOVE_KEY, "move", "cp_score", "eval_delta", "winning_chance", "clock", "batch_file")
 
 

@@ -1,5 +1,6 @@
 SELECT
-    CASE WHEN top IS NULL THEN '(2200, inf]' WHEN top = -2000 THEN '(-inf, -2000]' ELSE format('({}, {}]', top - 200, top)
+    CASE WHEN top IS NULL THEN '(2200, inf]' WHEN top = -2000 THEN '(-inf, -2000]'
+        ELSE format('({}, {}]', top - 200, top)
     END AS category,
     coalesce(top, 'Infinity'::DOUBLE) AS breakpoint,
     count(*) AS moves

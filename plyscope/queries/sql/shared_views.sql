@@ -135,14 +135,17 @@ features AS (
     WHERE isfinite(time_ratio)
 ),
 standardized AS (
-    SELECT game_id, game_offset, turn, fullmove_number, is_error,
+    SELECT unnest(label),
         coalesce(
-            (COLUMNS(* EXCLUDE (game_id, game_offset, turn, fullmove_number, is_error))
-                - avg(COLUMNS(* EXCLUDE (game_id, game_offset, turn, fullmove_number, is_error))) OVER ())
-            / nullif(stddev_samp(COLUMNS(* EXCLUDE (game_id, game_offset, turn, fullmove_number, is_error))) OVER (), 0),
+            (COLUMNS(* EXCLUDE label) - avg(COLUMNS(* EXCLUDE label)) OVER ())
+                / nullif(stddev_samp(COLUMNS(* EXCLUDE label)) OVER (), 0),
             0
         ) AS "\0"
-    FROM features
+    FROM (
+        SELECT struct_pack(game_id, game_offset, turn, fullmove_number, is_error) AS label,
+            * EXCLUDE (game_id, game_offset, turn, fullmove_number, is_error)
+        FROM features
+    )
 ),
 -- Every distinct game with its tags.
 games AS (SELECT DISTINCT * FROM pgn_games),

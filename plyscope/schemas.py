@@ -77,7 +77,7 @@ SILVER = {
     "eval_delta": "bigint",
 }
 
-# When and in which file a silver row was written. Of several copies of a move, the greatest in this order is the latest.
+# When and in which file a silver row was written. The greatest copy of a move in this order is its latest.
 DELIVERY = {"written_at": "timestamp_ntz", "batch_file": "string"}
 
 GOLD = {

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from plyscope import schemas
-from plyscope.sources.table import Table
+from plyscope.sources.table import Table, stored_columns
 
 ARCHIVE_BLOCKS = Table(schemas.ARCHIVE_BLOCKS)
 GAMES = Table(schemas.GAMES)
@@ -26,8 +26,21 @@ DELIVERED_SILVER = replace(
     SILVER, columns=schemas.SILVER | schemas.DELIVERY, key=schemas.MOVE_KEY, precedence=list(schemas.DELIVERY)
 )
 
+# Silver of any origin. Older files call the game's offset just "offset", and most do not say how they were delivered.
+_ANY_SILVER = replace(
+    DELIVERED_SILVER,
+    columns=DELIVERED_SILVER.columns | {"offset": "bigint"},
+    fallbacks={
+        "game_offset": "`offset`",
+        "batch_file": "_metadata.file_name",
+        "written_at": "convert_timezone('UTC', _metadata.file_modification_time)",
+    },
+)
+
 # Row groups are small because each row carries a board tensor. Other readers know LZ4 only in its raw form.
-GOLD = Table(schemas.GOLD, partition_by=["time_control_type"], compression="lz4_raw", row_group_rows=5_000)
+GOLD = Table(
+    schemas.GOLD, partition_by=["time_control_type"], compression="lz4_raw", row_group_rows=5_000, flat_lists=True
+)
 
 # Gold as a stream maintains it: a game is rebuilt whenever a batch touches it, and its last revision counts.
 REVISED_GOLD = replace(
@@ -54,12 +67,22 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _DATA_FOLDER[name].read(spark, location(data_dir, name))
 
 
-def read_silver(spark: SparkSession, *paths: str) -> DataFrame:
-    """The 26 silver columns of one or more tables, repeats included, whichever job wrote them.
+def read_delivered(spark: SparkSession, *paths: str) -> DataFrame:
+    """The silver and delivery columns of one or more tables, repeats included, whatever wrote them.
 
     A column that a file lacks or stores without a type reads as null.
     """
-    return reduce(DataFrame.union, (DELIVERED_SILVER.read(spark, path).select(*schemas.SILVER) for path in paths))
+    return reduce(DataFrame.union, (_ANY_SILVER.read(spark, path).drop("offset") for path in paths))
+
+
+def read_silver(spark: SparkSession, *paths: str) -> DataFrame:
+    """Like :func:`read_delivered`, with only the 26 silver columns."""
+    return read_delivered(spark, *paths).drop(*schemas.DELIVERY)
+
+
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The score table or the engine's log, whichever is at ``path``."""
+    return (POSITION_SCORES if "cp_score" in stored_columns(spark, path) else SCORE_LOG).read(spark, path)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:

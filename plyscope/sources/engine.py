@@ -53,7 +53,9 @@ class UciEngine:
             _stop(process)
 
     def _start(self) -> subprocess.Popen:
-        process = subprocess.Popen(self.command, stdin=subprocess.PIPE, stdout=subprocess.PIPE, text=True, errors="replace")
+        process = subprocess.Popen(
+            self.command, stdin=subprocess.PIPE, stdout=subprocess.PIPE, text=True, errors="replace"
+        )
         options = {"Threads": self.threads, "Hash": self.hash_mb, "UCI_ShowWDL": str(self.show_wdl).lower()}
         setup = "".join(f"setoption name {name} value {value}\n" for name, value in options.items())
         if self._ask(process, "uci", "uciok") is None or self._ask(process, setup + "isready", "readyok") is None:

@@ -15,10 +15,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that match a pattern, without fetching their names."""
+    filesystem, location = resolve(spark, pattern)
+    return len(filesystem.globStatus(location) or ())
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or pattern."""
+    return count(spark, pattern) > 0
+
+
+def is_file(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or the first match of a pattern, is a file."""
     filesystem, location = resolve(spark, pattern)
-    return bool(filesystem.globStatus(location))
+    matches = filesystem.globStatus(location)
+    return bool(matches) and matches[0].isFile()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

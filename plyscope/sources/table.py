@@ -12,8 +12,9 @@ Parquet file or folder reads as a table too.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,8 @@ class Table:
     """The columns and file layout of a kind of table. Its location is an argument of each call.
 
     ``key`` and ``precedence`` are for :meth:`merge`: of rows with one key, the greatest by ``precedence`` counts.
+    ``flat_lists`` stores lists in Parquet's two-level form, which Spark writes in less than half the time.
+    ``fallbacks`` gives an SQL expression for each column that some files lack.
     All writing methods take the ``batch_id`` of a stream, and skip a batch that the table already holds.
     """
 
@@ -50,8 +53,10 @@ class Table:
     partition_by: Sequence[str] = ()
     compression: str = "zstd"
     row_group_rows: int | None = None
+    flat_lists: bool = False
     key: Sequence[str] = ()
     precedence: Sequence[str] = ()
+    fallbacks: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> str:
@@ -60,11 +65,13 @@ class Table:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The current rows. A path that does not exist is an error."""
-        return self._resolve(spark, *_current_folders(spark, path))
+        if not filesystem.exists(spark, path):
+            raise FileNotFoundError(f"There is no table at {path}.")
+        return self.read_or_empty(spark, path)
 
     def read_or_empty(self, spark: SparkSession, path: str) -> DataFrame:
         """The current rows, or none if nothing has been written yet."""
-        return self.read(spark, path) if filesystem.exists(spark, path) else self._scan(spark, [])
+        return self._resolve(spark, *_current_folders(spark, path))
 
     def replace(self, rows: DataFrame, path: str, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -74,18 +81,23 @@ class Table:
         """Add ``rows`` to the table, and return them as stored."""
         return self._write(rows, path, "rows", batch_id)
 
-    def merge(self, rows: DataFrame, path: str, batch_id: int | None = None, fold: bool = False) -> None:
+    def merge(
+        self, rows: DataFrame, path: str, batch_id: int | None = None, fold: bool = False, unique: bool = False
+    ) -> None:
         """Insert the rows with new keys and update those that take precedence.
 
         The rows are stored beside the table and applied when it is read, so a merge costs what its load costs. They
         are folded into a new snapshot, which any Parquet reader can use, when they have piled up or on ``fold``.
+        Pass ``unique`` if ``rows`` holds each key once, which saves a shuffle.
         """
         spark = rows.sparkSession
         settled, changes = _current_folders(spark, path)
-        folding = fold or not settled or _worth_folding(spark, settled, changes)
+        folding = bool(settled) and (fold or _worth_folding(spark, settled, changes))
         if folding:
             rows = rows.select(*self.columns).union(self._scan(spark, settled + changes))
-        self._write(best_rows(rows, self.key, self.precedence), path, "snapshot" if folding else "changes", batch_id)
+        if folding or not unique:
+            rows = best_rows(rows, self.key, self.precedence)
+        self._write(rows, path, "changes" if settled and not folding else "snapshot", batch_id)
 
     def _write(self, rows: DataFrame, path: str, kind: str, batch_id: int | None) -> DataFrame:
         spark = rows.sparkSession
@@ -94,11 +106,13 @@ class Table:
         if repeated:
             return self._scan(spark, repeated)
         number = earlier[-1].number + 1 if earlier else 1
-        folder = f"{path}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}" + ("" if batch_id is None else f"-batch{batch_id}")
+        label = "" if batch_id is None else f"-batch{batch_id}"
+        folder = f"{path}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}{label}"
         writer = rows.select(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         if self.row_group_rows:
             writer = writer.option("parquet.block.row.count.limit", self.row_group_rows)
-        writer.partitionBy(*self.partition_by).parquet(folder, compression=self.compression)
+        with _setting(spark, "spark.sql.parquet.writeLegacyFormat", "true") if self.flat_lists else nullcontext():
+            writer.partitionBy(*self.partition_by).parquet(folder, compression=self.compression)
         return self._scan(spark, [folder])
 
     def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -106,7 +120,8 @@ class Table:
             return spark.createDataFrame([], self.schema).where(F.lit(False))
         # The option lets one scan discover partitions below several roots.
         reader = spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", len(folders) > 1)
-        return reader.parquet(*folders).select(*self.columns)
+        filled = {name: f"coalesce({name}, {fallback}) AS {name}" for name, fallback in self.fallbacks.items()}
+        return reader.parquet(*folders).selectExpr(*(filled.get(name, f"`{name}`") for name in self.columns))
 
     def _resolve(self, spark: SparkSession, settled: list[str], changes: list[str]) -> DataFrame:
         rows = self._scan(spark, settled)
@@ -124,9 +139,17 @@ def publish(rows: DataFrame, path: str, batch_id: int | None = None) -> DataFram
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that :func:`publish` wrote, with the columns found in its files."""
+    """Read a table with the columns found in its files, such as one that :func:`publish` wrote."""
+    settled, changes = _current_folders(spark, path)
+    if changes:
+        raise ValueError(f"{path} has merged changes, which only its Table can apply.")
+    return spark.read.parquet(*settled or [path])
+
+
+def stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns found in a table's files."""
     settled, _ = _current_folders(spark, path)
-    return spark.read.parquet(*settled)
+    return spark.read.parquet(settled[0] if settled else path).columns
 
 
 def writes(spark: SparkSession, path: str) -> list[Write]:
@@ -152,6 +175,18 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
     return [write.folder for write in history[: _last_snapshot(history)]]
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """For settings that Spark takes only from the session and not as an option of the write."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
+
+
 def _last_snapshot(history: list[Write]) -> int:
     return max((place for place, write in enumerate(history) if write.kind == "snapshot"), default=0)
 
@@ -169,7 +204,7 @@ def _current_folders(spark: SparkSession, path: str) -> tuple[list[str], list[st
 def _holds_plain_files(spark: SparkSession, path: str) -> bool:
     if filesystem.exists(spark, f"{path}/[0-9]*-{{snapshot,rows,changes}}-*"):
         return filesystem.exists(spark, f"{path}/*.parquet")
-    return filesystem.exists(spark, path)
+    return filesystem.is_file(spark, path) or filesystem.exists(spark, f"{path}/[!_.]*")
 
 
 def _worth_folding(spark: SparkSession, settled: list[str], changes: list[str]) -> bool:

@@ -1,17 +1,18 @@
 """Principal components that follow a stream without ever reading its history again."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plyscope.models.features import FEATURES
-from plyscope.models.moments import MOMENTS_COLUMNS, Moments
-from plyscope.models.pca import DEFAULT_COMPONENTS, PrincipalComponents, feature_moments
+from plyscope.models.moments import Moments, column_moments
+from plyscope.models.pca import DEFAULT_COMPONENTS, PrincipalComponents
 from plyscope.sources.table import Table
 from plyscope.streaming import feeds
 
-# The saved model is a single row: the moments of all rows so far, from which the components follow exactly.
-_MODEL = Table(MOMENTS_COLUMNS)
+# The saved model is the moments of all rows so far, a row per feature. The components follow from them exactly.
+_MODEL = Table({"feature": "string", "moments": "array<double>"})
 
 
 def start_pca(matrix: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -19,8 +20,9 @@ def start_pca(matrix: DataFrame, output: str, interval: str | None = None) -> St
     spark = matrix.sparkSession
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merged = _saved_moments(spark, output).merge(feature_moments(batch))
-        _MODEL.replace(spark.createDataFrame(pa.table(merged.to_arrow())), f"{output}/model", batch_id)
+        merged = _saved_moments(spark, output).merge(column_moments(batch, FEATURES))
+        model = pa.table({"feature": FEATURES, "moments": merged.to_array().T.tolist()})
+        _MODEL.replace(spark.createDataFrame(model).coalesce(1), f"{output}/model", batch_id)
 
     return feeds.start(matrix.select(*FEATURES), output, update, interval)
 
@@ -31,4 +33,7 @@ def read_pca(spark: SparkSession, output: str, components: int = DEFAULT_COMPONE
 
 
 def _saved_moments(spark: SparkSession, output: str) -> Moments:
-    return Moments.from_arrow(_MODEL.read_or_empty(spark, f"{output}/model").toArrow().to_batches(), len(FEATURES))
+    saved = dict(_MODEL.read_or_empty(spark, f"{output}/model").take(len(FEATURES)))
+    if not saved:
+        return Moments.empty(len(FEATURES))
+    return Moments.from_array(np.transpose([saved[name] for name in FEATURES]))

@@ -1,4 +1,4 @@
-"""Reports that stay current as silver batch files arrive. Each is published as ``<output>/report`` after every batch."""
+"""Reports that stay current as silver batch files arrive. Every batch publishes ``<output>/report`` anew."""
 
 from collections.abc import Callable
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plyscope.functions.bins import EqualBins
+from plyscope.functions.bins import RATING_BINS, EqualBins
+from plyscope.functions.labels import player_elo, time_control_type
+from plyscope.functions.sharpness import total_chance
 from plyscope.operators import tallies
 from plyscope.operators.moves import only_time_controls, with_clock_use, with_judgement
 from plyscope.operators.reports import SHARPNESS_BINS, THINK_TIME_BINS
@@ -27,7 +29,8 @@ HOURLY_PROGRESS = Table(
 
 def start_sharpness_counts(moves: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the counts of each judgement by sharpness. Rows are independent, so the state is one row per bin."""
-    binned = add_up(tallies.move_tallies(moves), SHARPNESS_BINS.index(F.col("total_chance")).alias("bin"))
+    sharpness = total_chance(F.col("winning_chance"), F.col("losing_chance"))
+    binned = add_up(tallies.with_counts(with_judgement(moves)), SHARPNESS_BINS.index(sharpness).alias("bin"))
 
     def publish(counts: DataFrame, _: int) -> None:
         BIN_COUNTS.replace(tallies.with_empty_bins(counts, SHARPNESS_BINS).coalesce(1), f"{output}/report")
@@ -39,7 +42,9 @@ def start_think_time_counts(
     moves: DataFrame, output: str, interval: str | None = None, time_control: str = "BULLET"
 ) -> StreamingQuery:
     """Keep the counts of each judgement by seconds spent. A late move also corrects the move after it."""
-    judged = with_judgement(only_time_controls(moves, time_control)).select(*MOVE_KEY, "clock", "increment", "judgement")
+    judged = with_judgement(only_time_controls(moves, time_control)).select(
+        *MOVE_KEY, "clock", "increment", "judgement"
+    )
 
     def binned(games: DataFrame) -> DataFrame:
         timed = with_clock_use(games, game=[*SILVER_GAME_KEY, "sign"])
@@ -53,7 +58,13 @@ def start_think_time_counts(
 
 def start_rating_counts(moves: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the counts of each judgement by time control and rating. A rescored move replaces its earlier copy."""
-    judged = tallies.move_tallies(moves).select(*MOVE_KEY, *DELIVERY, "time_control_type", "breakpoint", "judgement")
+    judged = with_judgement(moves).select(
+        *MOVE_KEY,
+        *DELIVERY,
+        time_control_type(F.col("time_control")).alias("time_control_type"),
+        RATING_BINS.breakpoint(player_elo(F.col("turn"), F.col("white_elo"), F.col("black_elo"))).alias("breakpoint"),
+        "judgement",
+    )
 
     def latest(games: DataFrame) -> DataFrame:
         return best_rows(games, [*MOVE_KEY, "sign"], list(DELIVERY)).withColumn("category", tallies.rating_category())
@@ -112,7 +123,9 @@ def _start_corrected_counts(
     def update(batch: DataFrame, batch_id: int) -> None:
         signs = F.when(F.col("batch_id") < batch_id, F.lit([-1, 1])).otherwise(F.lit([1]))
         games = touched_games(spark, batch, batch_id, f"{output}/history").withColumn("sign", F.explode(signs))
-        change = tallies.with_counts(place(games)).withColumns({count: F.col(count) * F.col("sign") for count in COUNTS})
+        change = tallies.with_counts(place(games)).withColumns(
+            {count: F.col(count) * F.col("sign") for count in COUNTS}
+        )
         counts = report.read_or_empty(spark, f"{output}/report").union(change.select(*report.columns))
         report.replace(total(counts), f"{output}/report", batch_id)
 

@@ -77,7 +77,9 @@ class Position(NamedTuple):
         for source, piece in self.pieces.items():
             if piece.isupper() != self.white:
                 continue
-            targets = [at for at in self._covered(source) if at not in self.pieces or self.pieces[at].isupper() != self.white]
+            targets = [
+                at for at in self._covered(source) if at not in self.pieces or self.pieces[at].isupper() != self.white
+            ]
             if piece not in "Pp":
                 yield from (Move(piece.upper(), source, target) for target in targets)
                 continue
@@ -91,7 +93,8 @@ class Position(NamedTuple):
                 yield from (Move("P", source, target, new) for new in ("QRBN" if target[1] in (0, 7) else [""]))
         home = 0 if self.white else 7
         for right, text, between, to_file in (("K", "O-O", (5, 6), 6), ("Q", "O-O-O", (1, 2, 3), 2)):
-            if (right if self.white else right.lower()) in self.rights and all((x, home) not in self.pieces for x in between):
+            held = (right if self.white else right.lower()) in self.rights
+            if held and all((x, home) not in self.pieces for x in between):
                 yield Move("K", (4, home), (to_file, home), castling=text)
 
     def _covered(self, source: Square) -> Iterator[Square]:
@@ -135,6 +138,7 @@ def shortest_san(position: Position, move: Move) -> str:
     if move.castling:
         return move.castling
     if move.piece == "P":
-        return (f"{source[0]}x" if source[0] != target[0] else "") + target + (f"={move.promotion}" * bool(move.promotion))
+        origin = f"{source[0]}x" if source[0] != target[0] else ""
+        return f"{origin}{target}={move.promotion}".rstrip("=")
     texts = [move.piece + hint + "x" * (move.target in position.pieces) + target for hint in ("", *source, source)]
     return next((text for text in texts if position.moves_named(text) == [move]), texts[-1])

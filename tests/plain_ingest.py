@@ -106,13 +106,17 @@ class Game:
             "eco": self.tags.get("ECO", ""),
             "termination": self.tags.get("Termination", ""),
             "result": {"1-0": 1, "0-1": -1}.get(self.tags.get("Result"), 0),
-            **{column: int(text) if re.fullmatch(r"[+-]?[0-9]{1,18}", text) else None for column, text in texts.items()},
+            **{
+                column: int(text) if re.fullmatch(r"[+-]?[0-9]{1,18}", text) else None for column, text in texts.items()
+            },
             **_time_control(self.tags.get("TimeControl", "")),
         }
 
     def plies(self) -> list[dict]:
+        if not self.well_formed:
+            return []
         rows = []
-        for ply, (move, comment) in enumerate(zip(self.moves, self.comments) if self.well_formed else [], self.first_ply or 0):
+        for ply, (move, comment) in enumerate(zip(self.moves, self.comments), self.first_ply):
             clock = re.search(r"\[%clk\s*(\d+):(\d+):([\d.]+)\]", comment)
             letter = "K" if move[0] == "O" else (re.findall("[NBRQK]", move) or ["P"])[-1]
             traits = {
@@ -196,7 +200,9 @@ def archive_bytes(data_dir: str) -> dict[int, bytes]:
 
 @cache
 def archived_games(data_dir: str) -> list[Game]:
-    return [Game(archive, *game) for archive, content in archive_bytes(data_dir).items() for game in split_archive(content)]
+    return [
+        Game(archive, *game) for archive, content in archive_bytes(data_dir).items() for game in split_archive(content)
+    ]
 
 
 @cache

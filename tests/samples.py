@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from plyscope import schemas
+from plyscope.sources.table import Table
 from tests.plain_chess import START, Position, shortest_san
 from tests.plain_ingest import Game
 
@@ -50,6 +52,10 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema({column: _ARROW_TYPES[kind] for column, kind in COLUMNS[name].items()}))
 
 
+def frame_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), Table(COLUMNS[name]).schema)
+
+
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -120,14 +126,20 @@ def awkward_tables() -> dict[str, list[dict]]:
     dice = random.Random(7)
     texts = [_awkward_game(dice) for _ in range(150)]
     games = [
-        {"archive_id": max(number % 12 - 5, 0), "game_offset": 500 * number if number > 11 or number < 6 else 0, "pgn": text}
+        {
+            "archive_id": max(number % 12 - 5, 0),
+            "game_offset": 500 * number if number > 11 or number < 6 else 0,
+            "pgn": text,
+        }
         for number, text in enumerate(texts + texts[:9])
     ]
     archives = {archive: "\n\n".join(texts[archive::3]).encode() for archive in range(3)} | {3: b"", 4: b"\n \r\n"}
     archives[5] = archives[0][:700].replace(b"example", b"ex\xff\xc3")
     return {
         "pgn_games": games + games[::7],
-        "archive_blocks": [block for archive, raw in archives.items() for block in cut_into_blocks(dice, archive, raw, 400)],
+        "archive_blocks": [
+            block for archive, raw in archives.items() for block in cut_into_blocks(dice, archive, raw, 400)
+        ],
         "engine_scores": _awkward_searches(dice, texts),
         "offset_index": _awkward_index(games),
         "ingest_checkpoints": [
@@ -159,7 +171,9 @@ def _awkward_game(dice: random.Random) -> str:
         "TimeControl": ["60+0", " 240 + 2 ", "40/7200", "600+", "-", "G/25 d5", "-5+-1", "1" * 16, "3 " + "1" * 16],
         "ECO": ["A00", ""],
     }
-    lines = [f'[{name} "{dice.choice(values)}"]' for name, values in tags.items() for _ in range(dice.choice([0, 1, 1, 2]))]
+    lines = [
+        f'[{name} "{dice.choice(values)}"]' for name, values in tags.items() for _ in range(dice.choice([0, 1, 1, 2]))
+    ]
     lines += [dice.choice(["[Board 3]", '[Annotator "torn', '[whiteelo "x"]'])]
     if fen != START:
         lines.append(f'[FEN "{dice.choice([fen] * 15 + [fen.rsplit(" ", 1)[0], fen.replace("8", "7", 1)])}"]')
@@ -167,8 +181,12 @@ def _awkward_game(dice: random.Random) -> str:
 
     annotated, words = dice.random() < 0.7, [dice.choice(["", "{ [%clk 9:00:00] before play }"])]
     for number, move in enumerate(random_moves(dice, fen, dice.randint(0, 12), slips=0.02)):
-        words.append(dice.choice(["", f"{number}.", f"{number}... "]) + move + dice.choice([*[""] * 9, "+", "#", "?!", "$4"]))
-        words.append(dice.choice([*[""] * 5, "(junk { :) [%clk 0:00:01] } (e4; )\n) d5)", "; { ( [%eval 9]\n", "{ (a; ♞ }"]))
+        words.append(
+            dice.choice(["", f"{number}.", f"{number}... "]) + move + dice.choice([*[""] * 9, "+", "#", "?!", "$4"])
+        )
+        words.append(
+            dice.choice([*[""] * 5, "(junk { :) [%clk 0:00:01] } (e4; )\n) d5)", "; { ( [%eval 9]\n", "{ (a; ♞ }"])
+        )
         value = dice.choice(["0.29", "-0.005", "1.125,20", "+3", "-12.5", "#3", "#-1,9"])
         clock = dice.choice(["[%clk 0:02:59]", "\n[%clk\n1:00:07.4] [%clk 0:00:02]", ""])
         words.append("{" + (f"[%eval {value}]" if annotated else dice.choice(["", "[%eval #0]"])) + clock + "}")
@@ -184,8 +202,13 @@ def _awkward_searches(dice: random.Random, texts: list[str]) -> list[dict]:
     for key in keys:
         for _ in range(0 if dice.random() < 0.02 else dice.choice([2, 3])):
             score = dice.choice([*[{"cp": dice.randint(-300, 300)}] * 9, {"mate": dice.randint(-2, 2)}, {}])
-            chances = dice.choice([{"wins": 120, "draws": 800, "losses": 80}, {"wins": 0, "draws": 0, "losses": 1000}, {}])
-            when = {"search_depth": dice.choice([10, 14, 14]), "scored_at": MOMENT + timedelta(hours=dice.randint(0, 2))}
+            chances = dice.choice(
+                [{"wins": 120, "draws": 800, "losses": 80}, {"wins": 0, "draws": 0, "losses": 1000}, {}]
+            )
+            when = {
+                "search_depth": dice.choice([10, 14, 14]),
+                "scored_at": MOMENT + timedelta(hours=dice.randint(0, 2)),
+            }
             searches.append(search_row(len(searches), key, **score, **chances, **when))
     return searches
 

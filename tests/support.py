@@ -1,12 +1,17 @@
 """Comparing results with what DuckDB or plain Python expects."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from plyscope.sources.table import Table
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
@@ -27,7 +32,7 @@ def run_sql(data_dir: str, statement: str):
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str, ordered: bool = False) -> None:
     actual, expected = frame.toArrow(), run_sql(data_dir, statement)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), ordered=ordered)
 
 
@@ -47,6 +52,42 @@ def assert_same_rows(
         assert all(map(_same, found, wanted)), f"{dict(zip(names, found))}\n!=\n{dict(zip(names, wanted))}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change ``spark.sql.*`` settings for a block."""
+    before = {name: spark.conf.get(f"spark.sql.{name}") for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+
+
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stop_before_write(table_name: str, occurrence: int = 1) -> Iterator[None]:
+    """Kill the job in the block when it is about to make its n-th write to the table of this name."""
+    write, seen = Table._write, []
+
+    def write_or_stop(table, rows, path, *rest):
+        seen.append(Path(path).name)
+        if seen[-1] == table_name and seen.count(table_name) == occurrence:
+            raise Stopped("stopped for the test")
+        return write(table, rows, path, *rest)
+
+    with patch.object(Table, "_write", write_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
+def files_below(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running the query."""
     frame.collect()

@@ -1,10 +1,12 @@
 """The queries that parse and replay games, against the same work done in plain Python."""
 
+import json
 from collections import Counter, defaultdict
+from contextlib import suppress
 
 from plyscope.queries import archives, games, streams
 from tests.plain_ingest import archived_games, delivered_games, judge, position_scores
-from tests.support import assert_same_rows, run_sql, table_rows
+from tests.support import assert_same_rows, table_rows
 
 
 def judgement_counts(judgements: list) -> dict:
@@ -119,17 +121,19 @@ def test_archive_to_rating_report(spark, data):
             judgements[names[row["time_control"]], category].append(judge(row["cp_score"], row["eval_delta"]))
             played[names[row["time_control"]], category].add((game.archive_id, game.game_offset))
     expected = [
-        {"time_control_type": cell[0], "category": cell[1], "games": len(played[cell])} | judgement_counts(judgements[cell])
+        {"time_control_type": cell[0], "category": cell[1], "games": len(played[cell])}
+        | judgement_counts(judgements[cell])
         for cell in played
     ]
     assert_same_rows(archives.archive_to_rating_report(spark, data), expected)
 
 
 def test_ingest_resume(spark, data):
-    saved = """
-        SELECT archive_id, regexp_extract(payload, '"max_offset" *: *([0-9]+)\\s*}', 1) AS digits FROM ingest_checkpoints
-    """
-    checkpoints = {row["archive_id"]: int(row["digits"]) for row in run_sql(data, saved).to_pylist() if row["digits"]}
+    checkpoints = {}
+    for row in table_rows(data, "ingest_checkpoints"):
+        with suppress(ValueError):
+            if type(offset := json.loads(row["payload"] or "").get("max_offset")) is int:
+                checkpoints[row["archive_id"]] = offset
     counts, reached = defaultdict(Counter), dict(checkpoints)
     for game in delivered_games(data):
         if game.game_offset <= checkpoints.get(game.archive_id, -1):
@@ -140,7 +144,9 @@ def test_ingest_resume(spark, data):
         else:
             counts[game.archive_id]["rejected_games"] += 1
     zeros = dict.fromkeys(["skipped_games", "written_games", "rejected_games", "written_moves"], 0)
-    expected = [zeros | dict(n) | {"archive_id": archive, "max_offset": reached.get(archive)} for archive, n in counts.items()]
+    expected = [
+        zeros | dict(n) | {"archive_id": archive, "max_offset": reached.get(archive)} for archive, n in counts.items()
+    ]
     assert_same_rows(archives.ingest_resume(spark, data), expected)
 
 
