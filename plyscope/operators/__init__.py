@@ -1 +1,4 @@
-"""Table operators: lazy ``DataFrame -> DataFrame`` functions that compose with ``DataFrame.transform``."""
+"""Table operators: ``DataFrame -> DataFrame`` functions that compose with ``DataFrame.transform``.
+
+They write nothing. Those that bring a game's rows together first run a small count, to find games too large for that.
+"""

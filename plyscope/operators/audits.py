@@ -3,12 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscope import schemas
-from plyscope.operators.moves import latest_copies, with_clock_use, with_judgement, with_labels, with_previous_ply
-from plyscope.operators.skew import lookup, running_total, value_at_rank
+from plyscope.operators.moves import latest_copies, with_clock_use, with_judgement, with_ply, with_previous_ply
+from plyscope.operators.skew import route_hot_keys, running_total, value_at_rank
 from plyscope.schemas import MOVE_KEY, SILVER_GAME_KEY
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -34,44 +34,50 @@ def repeated_move_keys(moves: DataFrame) -> DataFrame:
 def duplicate_moves(moves: DataFrame) -> DataFrame:
     """The repeated move keys, with the numbers of batch files and of different scores among their copies.
 
-    Few keys are repeated, so they are found first and only their rows pay for the distinct counts.
+    Few keys are repeated, so only their rows pay for the distinct counts. Hot games go to those counts directly.
     """
-    return (
-        lookup(moves, repeated_move_keys(moves), MOVE_KEY, "left_semi")
-        .groupBy(*MOVE_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("batch_file").alias("batch_files"),
-            F.count_distinct("cp_score", "eval_delta").alias("score_versions"),
-        )
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        counted = rows.withColumn("copies", F.count("*").over(Window.partitionBy(*MOVE_KEY)))
+        return counted.where("copies > 1").drop("copies")
+
+    candidates = route_hot_keys(moves, SILVER_GAME_KEY, ordinary=repeated)
+    counts = candidates.groupBy(*MOVE_KEY).agg(
+        F.count("*").alias("copies"),
+        F.count_distinct("batch_file").alias("batch_files"),
+        F.count_distinct("cp_score", "eval_delta").alias("score_versions"),
     )
+    return counts.where("copies > 1")
 
 
 def batch_summary(moves: DataFrame) -> DataFrame:
     """Rows, games and the range of offsets in each batch file. A file delivered twice has ``repeated_rows``."""
-    per_move = moves.groupBy("batch_file", *MOVE_KEY).agg(F.count("*").alias("copies"))
-    return per_move.groupBy("batch_file").agg(
-        F.sum("copies").alias("moves"),
-        F.count_distinct("game_offset").alias("games"),
-        F.min("game_offset").alias("min_offset"),
-        F.max("game_offset").alias("max_offset"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+    return (
+        _by_ply_block(moves, "batch_file")
+        .groupBy("batch_file")
+        .agg(
+            F.sum("moves").alias("moves"),
+            F.count_distinct("game_offset").alias("games"),
+            F.min("game_offset").alias("min_offset"),
+            F.max("game_offset").alias("max_offset"),
+            F.sum(F.col("moves") - F.col("move_keys")).alias("repeated_rows"),
+        )
     )
 
 
 def control_totals(moves: DataFrame) -> DataFrame:
     """Figures per time control that a faithful copy of a silver table must reproduce."""
-    per_move = moves.groupBy("time_control", *MOVE_KEY).agg(
-        F.count("*").alias("moves"),
+    blocks = _by_ply_block(
+        moves,
+        "time_control",
         F.count_if(F.col("clock").isNull()).alias("null_clocks"),
         F.count_if(F.abs("mate_in") == math.inf).alias("infinite_mates"),
         F.sum("cp_score").alias("cp_sum"),
     )
-    return per_move.groupBy("time_control").agg(
+    return blocks.groupBy("time_control").agg(
         F.sum("moves").alias("moves"),
         F.count_distinct(*SILVER_GAME_KEY).alias("games"),
-        F.count("*").alias("move_keys"),
-        *(F.sum(name).alias(name) for name in ("null_clocks", "infinite_mates", "cp_sum")),
+        *(F.sum(name).alias(name) for name in ("move_keys", "null_clocks", "infinite_mates", "cp_sum")),
     )
 
 
@@ -140,7 +146,7 @@ def one_row_per_game_id(moves: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ``game_id``, the first move of its first game, and how many games and rows share the id."""
     earliest_then_latest = F.struct(-F.col("ply"), *schemas.DELIVERY)
     games = (
-        with_labels(moves)
+        with_ply(moves)
         .groupBy(*SILVER_GAME_KEY)
         .agg(F.max_by(F.struct(*columns), earliest_then_latest).alias("first"), F.count("*").alias("moves"))
     )
@@ -155,7 +161,7 @@ def one_row_per_game_id(moves: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def game_continuity(moves: DataFrame) -> DataFrame:
     """The games that start late, lack plies, or hold a move whose score does not follow from the move before."""
-    chained = with_previous_ply(with_labels(latest_copies(moves)), "cp_score")
+    chained = with_previous_ply(with_ply(latest_copies(moves)), "cp_score")
     games = chained.groupBy(*SILVER_GAME_KEY).agg(
         F.min("ply").alias("first_ply"),
         F.max("ply").alias("last_ply"),
@@ -168,7 +174,7 @@ def game_continuity(moves: DataFrame) -> DataFrame:
 def ingested_games(silver: DataFrame) -> DataFrame:
     """One row per game of an ingest's silver: its length, where it ends, and the sum of its changes in score."""
     return (
-        with_labels(silver)
+        with_ply(silver)
         .groupBy(*schemas.GAME_KEY, "game_id", "time_control")
         .agg(
             F.count("*").alias("moves"),
@@ -179,5 +185,12 @@ def ingested_games(silver: DataFrame) -> DataFrame:
     )
 
 
+def _by_ply_block(moves: DataFrame, group: str, *figures: Column) -> DataFrame:
+    """Rows and distinct ``move_keys`` per game and 64 plies. The plies are bits, so no move key is shuffled."""
+    move_keys = F.expr("bit_count(bit_or(shiftleft(1L, int(ply & 63))))").alias("move_keys")
+    blocks = with_ply(moves).groupBy(group, *SILVER_GAME_KEY, F.shiftright("ply", 6))
+    return blocks.agg(F.count("*").alias("moves"), move_keys, *figures)
+
+
 def _sum_or_zero(values: str | Column) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))

@@ -1,6 +1,8 @@
 """Labels and features of silver moves, and the filters that reports apply to them."""
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,13 +10,30 @@ from pyspark.sql import functions as F
 from plyscope import schemas
 from plyscope.functions import boards, clocks, labels, scores, sharpness
 from plyscope.functions.bins import is_finite
-from plyscope.operators.skew import best_rows, lookup
+from plyscope.operators.skew import best_rows, lookup, route_hot_keys
 from plyscope.schemas import MOVE_KEY, SILVER_GAME_KEY
 
 
-def latest_copies(moves: DataFrame) -> DataFrame:
-    """One row per move: the copy written last. After this step a game has no more rows than moves."""
-    return best_rows(moves, MOVE_KEY, list(schemas.DELIVERY))
+def latest_copies(moves: DataFrame, game: Sequence[str] = SILVER_GAME_KEY) -> DataFrame:
+    """One row per move, the copy written last, with its ``ply``.
+
+    The result is partitioned by game and sorted by ply, so windows and aggregates over games need no further shuffle.
+    The copies of a hot game are thinned out first, as they would all meet in one task.
+    """
+    move_key = [*game, "turn", "fullmove_number"]
+    thinned = route_hot_keys(moves, game, hot=partial(best_rows, key=move_key, precedence=list(schemas.DELIVERY)))
+    latest_first = Window.partitionBy(*game).orderBy("ply", *map(F.desc, schemas.DELIVERY))
+    return (
+        with_ply(thinned)
+        .withColumn("_superseded", F.lag("ply").over(latest_first).eqNullSafe(F.col("ply")))
+        .where(~F.col("_superseded"))
+        .drop("_superseded")
+    )
+
+
+def with_ply(moves: DataFrame) -> DataFrame:
+    """Add ``ply``, the half-move number."""
+    return moves.withColumn("ply", labels.ply(F.col("turn"), F.col("fullmove_number")))
 
 
 def with_judgement(moves: DataFrame) -> DataFrame:
@@ -26,14 +45,12 @@ def with_judgement(moves: DataFrame) -> DataFrame:
 
 
 def with_labels(moves: DataFrame) -> DataFrame:
-    """Add everything that follows from a silver row alone. Spark drops what a query does not use."""
-    turn = F.col("turn")
+    """Add the judgement, the names of the codes, the mover's rating and sharpness."""
     return with_judgement(moves).withColumns(
         {
-            "ply": labels.ply(turn, F.col("fullmove_number")),
             "time_control_type": labels.time_control_type(F.col("time_control")),
             "piece_type": labels.piece_type(F.col("piece_moved")),
-            "player_elo": labels.player_elo(turn, F.col("white_elo"), F.col("black_elo")),
+            "player_elo": labels.player_elo(F.col("turn"), F.col("white_elo"), F.col("black_elo")),
             "total_chance": sharpness.total_chance(F.col("winning_chance"), F.col("losing_chance")),
         }
     )
@@ -43,39 +60,38 @@ def with_clock_use(moves: DataFrame, game: Sequence[str] = SILVER_GAME_KEY, uniq
     """Add ``start_clock``, ``clock_delta`` and ``time_ratio``.
 
     ``start_clock`` is the same side's clock at the nearest lower move number, the largest if that move is repeated.
-    Pass ``unique`` if every move has a single row, which saves a join.
+    Pass ``unique`` if every move has a single row, which saves looking for games with very many copies.
     """
     side = [*game, "turn"]
     if unique:
-        in_order = Window.partitionBy(side).orderBy("fullmove_number")
-        timed = moves.withColumn("start_clock", F.lag("clock").over(in_order))
+        timed = _with_previous_clock(moves, side)
     else:
-        timed = (
-            lookup(moves, _start_clocks(moves, side).hint("shuffle_hash"), side)
-            .withColumn("start_clock", F.try_element_at("start_clocks", "fullmove_number"))
-            .drop("start_clocks")
-        )
+        by_window, by_join = partial(_start_clock_by_window, side=side), partial(_start_clock_by_join, side=side)
+        timed = route_hot_keys(moves, game, ordinary=by_window, hot=by_join)
     readings = F.col("start_clock"), F.col("increment"), F.col("clock")
     return timed.withColumns({"clock_delta": clocks.clock_delta(*readings), "time_ratio": clocks.time_ratio(*readings)})
 
 
-def _start_clocks(moves: DataFrame, side: Sequence[str]) -> DataFrame:
-    """One row per side of a game, with a map from move number to the clock before that move.
+def _with_previous_clock(unique_moves: DataFrame, side: list[str]) -> DataFrame:
+    in_order = Window.partitionBy(side).orderBy("fullmove_number")
+    return unique_moves.withColumn("start_clock", F.lag("clock").over(in_order))
 
-    A window over the raw rows would bring all copies of a game to one task. Here they collapse before the shuffle.
-    """
-    readings = F.col("readings")
-    per_move = F.filter(readings, lambda this, i: ~this["number"].eqNullSafe(F.get(readings, i + 1)["number"]))
-    later_moves = F.size(readings) - 1
-    start_clocks = F.map_from_arrays(
-        F.slice(readings["number"], 2, later_moves), F.slice(readings["clock"], 1, later_moves)
-    )
-    return (
-        moves.groupBy(*side)
-        .agg(F.sort_array(F.collect_set(F.struct(F.col("fullmove_number").alias("number"), "clock"))).alias("readings"))
-        .select(*side, per_move.alias("readings"))
-        .select(*side, start_clocks.alias("start_clocks"))
-    )
+
+def _start_clock_by_window(moves: DataFrame, side: list[str]) -> DataFrame:
+    """The first copy of a move follows the largest clock of the move before, and hands that on to the other copies."""
+    in_order = Window.partitionBy(side).orderBy("fullmove_number", "clock")
+    is_first_copy = F.lag("fullmove_number").over(in_order) < F.col("fullmove_number")
+    # NaN stands for a missing clock on the way, because only a null is passed over.
+    at_first_copy = F.when(is_first_copy, F.coalesce(F.lag("clock").over(in_order), F.lit(math.nan)))
+    handed_on = F.last("start_clock", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return moves.withColumn("start_clock", at_first_copy).withColumn("start_clock", F.nanvl(handed_on, F.lit(None)))
+
+
+def _start_clock_by_join(moves: DataFrame, side: list[str]) -> DataFrame:
+    """Copies collapse before the window and are joined back to its few rows, so they never gather in one task."""
+    key = [*side, "fullmove_number"]
+    per_move = moves.groupBy(key).agg(F.max("clock").alias("clock"))
+    return lookup(moves, _with_previous_clock(per_move, side).drop("clock"), key)
 
 
 def with_previous_ply(moves: DataFrame, *columns: str) -> DataFrame:

@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 from plyscope import schemas
 from plyscope.functions import boards, scores
 from plyscope.operators.games import METADATA, with_move_traits
-from plyscope.operators.skew import best_rows, lookup
+from plyscope.operators.skew import best_rows, can_broadcast, lookup, narrow_to
 from plyscope.operators.validation import OK, explode_positions
 from plyscope.schemas import GAME_KEY
 
 CHANCES = ("winning_chance", "drawing_chance", "losing_chance")
 
-# The most position hashes, of 8 bytes each, that are sent to every executor.
-MAX_BROADCAST_POSITIONS = 4_000_000
-
 
 def search_scores(log: DataFrame) -> DataFrame:
     """The searches of the engine's log that did not fail, with their scores as silver has them."""
@@ -95,11 +92,10 @@ def scores_in_reach(checked: DataFrame, known: DataFrame) -> DataFrame:
 
     Without this every micro-batch would shuffle all scores. It runs a count, and leaves them whole for a large batch.
     """
-    (positions,) = checked.agg(F.sum(F.array_size("moves") + 1)).first()
-    if (positions or 0) > MAX_BROADCAST_POSITIONS:
+    positions = checked.agg(F.sum(F.array_size("moves") + 1)).first()[0] or 0
+    if not can_broadcast(positions):
         return known
-    needed = explode_positions(checked).select(F.xxhash64("position_key").alias("needed"))
-    return known.join(F.broadcast(needed), F.xxhash64("position_key") == F.col("needed"), "left_semi")
+    return narrow_to(known, explode_positions(checked), ["position_key"], positions)
 
 
 def rejected_games(checked: DataFrame, log: DataFrame) -> DataFrame:

@@ -4,11 +4,20 @@ One archive may hold half of all games, the standard start occurs in every game,
 number of times. None of these groups may end up in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key is hot if it has more rows than this. Only so many of the hottest are singled out, which bounds their list.
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 10_000
+
+# The most key hashes, of 8 bytes each, that are sent to every executor.
+MAX_BROADCAST_HASHES = 4_000_000
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def best_rows(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the ``precedence`` columns.
@@ -19,6 +28,40 @@ def best_rows(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) ->
     return rows.withColumn("_rank", F.row_number().over(ranking)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def route_hot_keys(
+    rows: DataFrame, key: Sequence[str], ordinary: Transform | None = None, hot: Transform | None = None
+) -> DataFrame:
+    """Send the rows of hot keys through ``hot`` and all others through ``ordinary``, which may shuffle by ``key``.
+
+    Copies of a row compress so well that Spark's own test for skew, which goes by bytes, can overlook them. This runs
+    a count over the key columns instead. A transform that is left out passes its rows on as they are.
+    """
+    sizes = rows.groupBy(*key).count().where(f"count > {HOT_KEY_ROWS}")
+    hottest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count")
+    found = hottest.collect()
+    if not found:
+        return ordinary(rows) if ordinary else rows
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema))
+    most, rest = (rows.join(hot_keys, list(key), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return (ordinary(most) if ordinary else most).unionByName(hot(rest) if hot else rest)
+
+
+def can_broadcast(keys: int) -> bool:
+    """Whether the hashes of so many keys may be sent to every executor."""
+    return keys <= MAX_BROADCAST_HASHES
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_rows: int) -> DataFrame:
+    """The rows whose key is in ``wanted``, and perhaps all rows of a few other keys.
+
+    ``wanted_rows`` is the caller's count of ``wanted``. If that is small enough, ``rows`` is not shuffled.
+    """
+    if not can_broadcast(wanted_rows):
+        return lookup(rows, wanted, key, "left_semi")
+    hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that was aggregated by ``key``, such that adaptive execution can split a hot key.
 

@@ -6,10 +6,10 @@ grow without bound in the executors; in Parquet it costs only storage, and a bat
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from plyscope.operators.skew import lookup, stretch
+from plyscope.operators.skew import narrow_to, stretch
 from plyscope.schemas import SILVER_GAME_KEY
 from plyscope.sources.table import Table
 
@@ -27,9 +27,11 @@ def with_history(
     """
     rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     history = Table(dict(rows.dtypes))
-    touched = history.append(rows.sortWithinPartitions(position), path, batch_id).select(*group)
-    nearby = history.read(spark, path).where(_covered_ranges(touched, position, unit))
-    return lookup(nearby, touched.distinct(), group, "left_semi")
+    touched = history.append(rows.sortWithinPartitions(position), path, batch_id).select(*group).distinct()
+    ranges = _covered_ranges(touched, position, unit)
+    in_range = " OR ".join(f"{position} BETWEEN {span.low} AND {span.high}" for span in ranges)
+    nearby = history.read(spark, path).where(in_range or "false")
+    return narrow_to(nearby, touched, group, sum(span.groups for span in ranges))
 
 
 def touched_games(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
@@ -37,9 +39,7 @@ def touched_games(spark: SparkSession, batch: DataFrame, batch_id: int, path: st
     return with_history(spark, batch, batch_id, path, SILVER_GAME_KEY, "game_offset", unit=2**20)
 
 
-def _covered_ranges(rows: DataFrame, position: str, unit: float) -> Column:
-    bounds = F.min(position).alias("low"), F.max(position).alias("high")
-    ranges = rows.groupBy(stretch(F.col(position), unit)).agg(*bounds).take(_MAX_RANGES + 1)
-    if len(ranges) > _MAX_RANGES:
-        ranges = [rows.agg(*bounds).first()]
-    return F.expr(" OR ".join(f"{position} BETWEEN {span.low} AND {span.high}" for span in ranges) or "false")
+def _covered_ranges(groups: DataFrame, position: str, unit: float) -> list[Row]:
+    figures = F.min(position).alias("low"), F.max(position).alias("high"), F.count("*").alias("groups")
+    ranges = groups.groupBy(stretch(F.col(position), unit)).agg(*figures).take(_MAX_RANGES + 1)
+    return ranges if len(ranges) <= _MAX_RANGES else groups.agg(*figures).take(1)

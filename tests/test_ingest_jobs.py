@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from plyscope.operators import offsets, scoring
+from plyscope.operators import offsets, skew
 from plyscope.plans import archives, ingest, study
 from plyscope.queries import archives as queries
 from plyscope.sources.catalog import CHECKPOINTS, GAMES, INGESTED_SILVER, OFFSET_INDEX, QUARANTINE, load, location
@@ -71,7 +71,7 @@ def test_a_trial_ingest_is_replaced_by_the_full_one_and_its_index_is_kept(spark,
     )
     index = files_below(tmp_path / "index")
 
-    monkeypatch.setattr(scoring, "MAX_BROADCAST_POSITIONS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 0)
     ingest.ingest_archives(spark, blocks, log, str(tmp_path))
     assert_ingested(spark, tmp_path, archived_games(awkward_data), position_scores(awkward_data))
     assert files_below(tmp_path / "index") == index

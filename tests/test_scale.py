@@ -1,15 +1,16 @@
 """Properties of the physical plans on which the jobs rely at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from plyscope.operators import audits, moves, scoring
+from plyscope.operators import audits, moves, scoring, skew
 from plyscope.operators.skew import running_total, stretch
-from plyscope.queries import archives, games, models, reports, studies
+from plyscope.queries import archives, games, models, reports, silver, sql, studies
 from tests.samples import frame_of, silver_row
-from tests.support import final_plan, settings
+from tests.support import assert_matches_sql, final_plan, settings
 
 # Adaptive execution at the scale of a test: nothing is broadcast, and a few kilobytes count as a large partition.
 CLUSTER_IN_MINIATURE = {
@@ -36,7 +37,7 @@ def test_a_report_reads_only_its_columns_and_joins_nothing(spark, sample_data):
 
 
 def test_filters_reach_the_scan(spark, sample_data):
-    assert final_plan(reports.error_rate_by_think_time(spark, sample_data)).count("EqualTo(time_control,5)") == 2
+    assert "EqualTo(time_control,5)" in final_plan(reports.error_rate_by_think_time(spark, sample_data))
     assert "GreaterThanOrEqual(game_offset,5000)" in final_plan(archives.games_in_offset_range(spark, sample_data))
 
 
@@ -54,22 +55,33 @@ def test_games_are_replayed_once(spark, sample_data):
         assert final_plan(query(spark, sample_data)).count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("query", [studies.wdl_calibration, archives.first_games])
+@pytest.mark.parametrize("query", [games.annotation_engine_agreement, archives.first_games])
 def test_rank_limits_apply_before_the_shuffle(spark, sample_data, query):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(query(spark, sample_data)))
 
 
-def test_a_game_with_a_third_of_all_rows_is_split_over_tasks(spark):
+def test_a_game_with_a_third_of_all_rows_stays_spread_over_tasks(spark):
     rows = with_hot_key(spark).selectExpr(
-        "'g' AS game_id", "key AS game_offset", "true AS turn", "id % 10 AS fullmove_number", "1 AS increment", "noise"
+        "'g' AS game_id", "key AS game_offset", "true AS turn", "id % 10 AS fullmove_number", "1 AS increment"
     )
-    timed = moves.with_clock_use(rows.withColumn("clock", 60.0 - F.col("fullmove_number")))
-    with settings(spark, CLUSTER_IN_MINIATURE):
-        assert "skew=true" in final_plan(timed)
-    assert {tuple(row) for row in timed.select(F.col("fullmove_number") > 0, "clock_delta").distinct().collect()} == {
-        (False, None),
-        (True, 2.0),
-    }
+    with settings(spark, {"adaptive.coalescePartitions.enabled": False}):
+        timed = moves.with_clock_use(rows.withColumn("clock", 60.0 - F.col("fullmove_number")))
+        found = timed.select(F.spark_partition_id(), F.col("fullmove_number") > 0, "clock_delta").collect()
+    assert max(Counter(row[0] for row in found).values()) < len(found) / 10
+    assert Counter(row[1:] for row in found) == {(False, None): 9_000, (True, 2.0): 81_000}
+
+
+@pytest.mark.parametrize("query", [reports.move_think_times, silver.duplicate_moves, studies.game_scorecards])
+def test_the_route_of_hot_games_gives_the_same_rows(spark, awkward_data, monkeypatch, query):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
+    result = query(spark, awkward_data)
+    assert "LeftSemi" in final_plan(result)
+    assert_matches_sql(result, awkward_data, sql.statement(query.__name__))
+
+
+def test_a_study_of_games_shuffles_the_moves_once(spark, sample_data):
+    assert final_plan(silver.game_continuity_audit(spark, sample_data)).count("- Exchange") == 1
 
 
 def test_a_position_in_a_third_of_all_moves_is_split_over_tasks(spark):

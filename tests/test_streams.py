@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from plyscope.models.pca import PrincipalComponents
-from plyscope.operators import tallies
+from plyscope.operators import skew, tallies
 from plyscope.operators.moves import gold_features, latest_copies
 from plyscope.queries import models, sql
 from plyscope.sources.catalog import DELIVERED_SILVER, load, read_gold
@@ -114,9 +114,10 @@ def test_a_backfill_reads_a_folder_of_many_files_in_place(spark, tmp_path):
     assert folder in query.lastProgress["sources"][0]["description"]
 
 
-@pytest.mark.parametrize("ranges", [1, 128])
-def test_history_is_searched_only_around_the_offsets_of_a_batch(spark, tmp_path, monkeypatch, ranges):
-    monkeypatch.setattr(history, "_MAX_RANGES", ranges)
+@pytest.mark.parametrize("limit", [1, 128])
+def test_history_is_searched_only_around_the_offsets_of_a_batch(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(history, "_MAX_RANGES", limit)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", limit)
     for batch_id, offsets in enumerate([(0, 5, 10**10, 10**12), (5, 10**12)]):
         batch = spark.createDataFrame([("g", offset) for offset in offsets], "game_id string, game_offset bigint")
         touched = history.touched_games(spark, batch, batch_id, str(tmp_path))
