@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from plyscope.models.pca import DEFAULT_COMPONENTS
+from plyscope.operators.offsets import first_games
 from plyscope.plans import archives, gold, ingest, models, reports, scoring, study, upkeep
 from plyscope.sources import catalog
 from plyscope.sources.checkpoints import read_checkpoint_files
@@ -98,7 +99,7 @@ def _summarise(spark: SparkSession, options: Options) -> None:
     archives.summarise_archives(spark, options.archives, options.output)
 
 
-@_job("games", "log", "--engine", "--depth", "--threads", "--hash-mb", "--wdl")
+@_job("games", "log", "--max-games", "--engine", "--depth", "--threads", "--hash-mb", "--wdl")
 def _score(spark: SparkSession, options: Options) -> None:
     """Have an engine search the positions that the log lacks."""
     engine = UciEngine(options.engine, options.threads, options.hash_mb, options.wdl)
@@ -111,7 +112,7 @@ def _merge_scores(spark: SparkSession, options: Options) -> None:
     upkeep.merge_scores(catalog.SCORE_LOG.read(spark, options.log), options.output, options.loads, options.fold)
 
 
-@_job("games", "log", "output")
+@_job("games", "log", "output", "--max-games")
 def _validate(spark: SparkSession, options: Options) -> None:
     """Sort games into accepted and rejected ones, without writing silver."""
     log = catalog.SCORE_LOG.read(spark, options.log)
@@ -125,7 +126,13 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     ingest.ingest_archives(spark, options.archives, scores, options.output, options.max_games, options.index)
 
 
-@_job("games", "scores", "output", "--checkpoints", "--inherit", "--resume", "--batches")
+@_job("games", "output", "--max-games")
+def _ingest_annotated(spark: SparkSession, options: Options) -> None:
+    """Turn games into silver by their own evaluations, without an engine."""
+    ingest.ingest_annotated(spark, _games(spark, options), options.output)
+
+
+@_job("games", "scores", "output", "--max-games", "--checkpoints", "--inherit", "--resume", "--batches")
 def _resume(spark: SparkSession, options: Options) -> None:
     """Append the games that are not finished yet to silver, saving progress on the way."""
     ingest.resume_ingest(
@@ -220,7 +227,8 @@ def _superseded(spark: SparkSession, options: Options) -> None:
 
 
 def _games(spark: SparkSession, options: Options) -> DataFrame:
-    return catalog.GAMES.read(spark, options.games)
+    games = catalog.GAMES.read(spark, options.games)
+    return games if options.max_games is None else first_games(games, options.max_games).drop("game_no")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -27,7 +27,7 @@ _EVALUATION = r"\[%eval\s*(#[+-]?0*[1-9]\d*|[+-]?(?:\d+(?:\.\d*)?|\.\d+))(?:,\d+
 
 def movetext(pgn: Column) -> Column:
     """What follows the tags, without the remarks that run from a semicolon to the end of the line."""
-    text = F.substr(pgn.cast("binary"), F.octet_length(header(pgn)) + 1).cast("string")
+    text = F.substr(F.make_valid_utf8(pgn).cast("binary"), F.octet_length(header(pgn)) + 1).cast("string")
     return F.when(pgn.contains(";"), F.regexp_replace(text, _COMMENT_OR_REMARK, "$1")).otherwise(text)
 
 

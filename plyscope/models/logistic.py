@@ -35,9 +35,11 @@ def fit_logistic(
     """
     examples = examples.select("features", "is_error", *(["fold"] if folds else []))
     sums = _derivatives(examples, np.zeros((folds or 1, width + 1)))
-    descents = [_Descent(first, penalty) for first in sums]
+    descents = [_Descent(first, penalty, tolerance) for first in sums]
     for _ in range(_MAX_PASSES):
-        if max([descent.step(latest) for descent, latest in zip(descents, sums)]) < tolerance:
+        for descent, latest in zip(descents, sums):
+            descent.step(latest)
+        if all(descent.finished for descent in descents):
             return [descent.fit for descent in descents]
         sums = _derivatives(examples, np.array([descent.fit.weights for descent in descents]))
     raise RuntimeError(f"The logistic regression did not converge in {_MAX_PASSES} passes.")
@@ -67,7 +69,7 @@ def _derivatives(examples: DataFrame, models: np.ndarray) -> np.ndarray:
 class _Descent:
     """Newton steps for one model, taken in standardised coordinates and halved when they overshoot."""
 
-    def __init__(self, at_zero: np.ndarray, penalty: float):
+    def __init__(self, at_zero: np.ndarray, penalty: float, tolerance: float):
         # With all weights 0 every chance is a half, so the Hessian is a quarter of the features' sums of products.
         products = 4 * at_zero[:-2]
         rows = round(products[0, 0])
@@ -80,22 +82,23 @@ class _Descent:
         self._to_raw[0, 1:] = -mean * self._to_raw.diagonal()[1:]
         self._penalties = np.append(0, np.full_like(mean, penalty))
         self._point = self._best_point = np.zeros(len(products))
-        self._best_loss = np.inf
-
-    def step(self, sums: np.ndarray) -> float:
-        """Move on from the point at which ``sums`` were taken, and return the gain in loss that the move promises."""
-        if not 0 < self.fit.errors < self.fit.rows:
+        self._best_loss, self._tolerance = np.inf, tolerance
+        self.finished = not 0 < self.fit.errors < rows
+        if self.finished:
             # One kind of move teaches nothing but a base rate, which Laplace's rule keeps off 0 and 1.
-            self.fit.weights[0] = np.log((self.fit.errors + 1) / (self.fit.rows - self.fit.errors + 1))
-            return 0.0
+            self.fit.weights[0] = np.log((self.fit.errors + 1) / (rows - self.fit.errors + 1))
+
+    def step(self, sums: np.ndarray) -> None:
+        """Move on from the point at which ``sums`` were taken. A finished model stays, whatever the others need."""
+        if self.finished:
+            return
         means = sums / self.fit.rows
         loss = means[-1, 0] + self._penalties @ self._point**2
         if loss > self._best_loss + 1e-12:
-            self._point, gain = (self._point + self._best_point) / 2, np.inf
+            self._point = (self._point + self._best_point) / 2
         else:
             gradient = means[-2] @ self._to_raw + 2 * self._penalties * self._point
             move = np.linalg.solve(self._to_raw.T @ means[:-2] @ self._to_raw + np.diag(2 * self._penalties), gradient)
             self._best_point, self._best_loss = self._point, loss
-            self._point, gain = self._point - move, gradient @ move / 2
+            self._point, self.finished = self._point - move, gradient @ move / 2 < self._tolerance
         self.fit = self.fit._replace(weights=self._to_raw @ self._point)
-        return gain

@@ -8,8 +8,15 @@ from plyscope.operators import tallies
 from plyscope.operators.games import explode_plies, with_main_line, with_tags
 from plyscope.operators.moves import with_judgement
 from plyscope.operators.reports import share_within
-from plyscope.operators.scoring import scored_moves
-from plyscope.operators.validation import explode_positions, with_positions
+from plyscope.operators.scoring import as_silver, scored_moves
+from plyscope.operators.validation import (
+    CHECKED_COLUMNS,
+    OK,
+    explode_positions,
+    with_checks,
+    with_last_move,
+    with_positions,
+)
 from plyscope.schemas import GAME_KEY
 
 
@@ -36,6 +43,19 @@ def annotated_moves(evaluated: DataFrame) -> DataFrame:
     return _with_annotated_scores(plies, F.col("index"))
 
 
+def check_annotated_games(games: DataFrame) -> DataFrame:
+    """Check distinct games for an ingest without an engine. ``missing_annotation`` replaces ``missing_score``."""
+    status = F.coalesce(F.when(F.col("status") == OK, F.col("set_aside")), "status")
+    return with_checks(with_evaluations(games)).withColumn("status", status).select(*CHECKED_COLUMNS, "evaluations")
+
+
+def annotated_silver(checked: DataFrame) -> DataFrame:
+    """The silver rows of the accepted games. Annotations give no chances, so sharpness is 0 throughout."""
+    positions = with_last_move(explode_positions(checked)).where(F.col("index") > 0)
+    no_chances = scores.wdl_chances(*[F.lit(None)] * 3)
+    return as_silver(_with_annotated_scores(positions, F.col("index") - 1).withColumns(no_chances))
+
+
 def player_profiles(games: DataFrame) -> DataFrame:
     """Each player's games, moves and errors over their annotated games, with either colour."""
     moves = annotated_moves(with_evaluations(with_tags(games, "white", "black")))

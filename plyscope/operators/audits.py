@@ -96,44 +96,25 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact summary statistics of whole-number columns, one row each. Quartiles are by nearest rank.
+    """Exact summary statistics of whole-number columns, one row each.
 
-    Everything is read off the counts of each distinct value, so the table is scanned once and never sorted.
+    Quartiles are by nearest rank. They are read off the counts of each distinct value, so the table is never sorted.
     """
-    value, count = F.col("value"), F.col("count")
-    counts = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
-    counts = counts.withColumns({"is_null": value.isNull(), "value": F.coalesce(value, F.lit(0))})
-    ranked = running_total(counts, ["column_name", "is_null"], "value", count)
-    ranked = ranked.withColumn("value", F.when(~F.col("is_null"), value))
-    every_column = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-
-    # Sums in decimals are exact, so the variance survives a mean that is far larger than the spread.
-    exact = value.cast("decimal(19,0)")
-    sums = ranked.unionByName(every_column, allowMissingColumns=True).groupBy("column_name").agg(
-        _sum_or_zero(F.when(~F.col("is_null"), count)).alias("value_count"),
-        _sum_or_zero(F.when(F.col("is_null"), count)).alias("null_count"),
-        F.sum(exact * count).alias("sum"),
-        F.try_sum(F.try_multiply(exact * exact, count)).alias("squares"),
-        F.min(value).alias("min_value"),
-        *(
-            value_at_rank("value", "count", F.floor((F.col("total") - 1) * q + 0.5)).alias(n)
-            for n, q in QUARTILES.items()
-        ),
-        F.max(value).alias("max_value"),
+    figures = (
+        f"struct('{name}' AS column_name, count({name}) AS value_count, count_if({name} IS NULL) AS null_count,"
+        f" avg({name}) AS mean, stddev_samp({name}) AS std, min({name}) AS min_value, max({name}) AS max_value)"
+        for name in columns
     )
-    n, median = F.col("value_count"), F.col("q50").cast("decimal(19,0)")
-    offset = F.col("sum") - median * n
-    about_median = F.try_subtract("squares", F.try_multiply(median, F.col("sum") + offset)).cast("double")
-    return sums.select(
-        "column_name",
-        "value_count",
-        "null_count",
-        F.try_divide(F.col("sum").cast("double"), n).alias("mean"),
-        F.when(n > 1, F.sqrt((about_median - F.pow(offset, 2) / n) / (n - 1))).alias("std"),
-        "min_value",
-        *QUARTILES,
-        "max_value",
+    summaries = rows.selectExpr(f"array({', '.join(figures)}) AS figures").select(F.inline("figures"))
+
+    counts = rows.unpivot([], list(columns), "column_name", "value").dropna().groupBy("column_name", "value").count()
+    ranks = {name: F.floor((F.col("total") - 1) * share + 0.5) for name, share in QUARTILES.items()}
+    quartiles = (
+        running_total(counts, ["column_name"], "value", F.col("count"))
+        .groupBy("column_name")
+        .agg(*(value_at_rank("value", "count", rank).alias(name) for name, rank in ranks.items()))
     )
+    return summaries.join(quartiles, "column_name", "left").select(*summaries.columns[:-1], *QUARTILES, "max_value")
 
 
 def infinite_time_ratios(moves: DataFrame) -> DataFrame:

@@ -105,9 +105,14 @@ def with_previous_ply(moves: DataFrame, *columns: str) -> DataFrame:
 
 
 def gold_features(silver: DataFrame, game: Sequence[str] = SILVER_GAME_KEY, unique: bool = False) -> DataFrame:
-    """Add the gold columns to every silver row. ``game`` and ``unique`` are as in :func:`with_clock_use`."""
-    featured = with_labels(with_clock_use(silver, game, unique))
-    return featured.withColumn("fen_tensor", boards.board_tensor(F.col("board_fen")))
+    """Add the gold columns, but for the tensor. ``game`` and ``unique`` are as in :func:`with_clock_use`."""
+    return with_labels(with_clock_use(silver, game, unique))
+
+
+def gold_rows(silver: DataFrame, game: Sequence[str] = SILVER_GAME_KEY, unique: bool = False) -> DataFrame:
+    """Add all gold columns. Rows are put in the order of gold's folders before their tensors make them heavy."""
+    ordered = gold_features(silver, game, unique).sortWithinPartitions("time_control_type")
+    return ordered.withColumn("fen_tensor", boards.board_tensor(F.col("board_fen")))
 
 
 def only_time_controls(moves: DataFrame, *names: str) -> DataFrame:

@@ -11,7 +11,7 @@ from plyscope import schemas
 from plyscope.functions import boards, scores
 from plyscope.operators.games import METADATA, with_move_traits
 from plyscope.operators.skew import best_rows, can_broadcast, lookup, narrow_to
-from plyscope.operators.validation import OK, explode_positions
+from plyscope.operators.validation import OK, explode_positions, with_last_move
 from plyscope.schemas import GAME_KEY
 
 CHANCES = ("winning_chance", "drawing_chance", "losing_chance")
@@ -71,20 +71,15 @@ def silver_rows(checked: DataFrame, position_scores: DataFrame) -> DataFrame:
     ``checked`` comes from :func:`~plyscope.operators.validation.check_games` and is read twice, so store it first.
     The game-level columns are joined last, which keeps them out of both shuffles of the moves.
     """
-    move_index = F.col("index") - 1
-    positions = explode_positions(checked).select(
-        *GAME_KEY,
-        "ply",
-        "position_key",
-        F.get("moves", move_index).alias("move"),
-        F.get("clocks", move_index).alias("clock"),
-    )
-    moves = with_move_traits(scored_moves(positions, position_scores))
-    return (
-        moves.join(checked.select(*GAME_KEY, *METADATA), list(GAME_KEY), "left")
-        .withColumn("board_fen", boards.placement(F.col("position_key")))
-        .select("archive_id", *schemas.SILVER)
-    )
+    positions = with_last_move(explode_positions(checked)).select(*GAME_KEY, "ply", "position_key", "move", "clock")
+    moves = scored_moves(positions, position_scores)
+    return as_silver(moves.join(checked.select(*GAME_KEY, *METADATA), list(GAME_KEY), "left"))
+
+
+def as_silver(moves: DataFrame) -> DataFrame:
+    """Complete scored moves by what follows from their ``ply``, ``move`` and ``position_key``."""
+    complete = with_move_traits(moves).withColumn("board_fen", boards.placement(F.col("position_key")))
+    return complete.select("archive_id", *schemas.SILVER)
 
 
 def scores_in_reach(checked: DataFrame, known: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from plyscope.schemas import GAME_KEY, REJECTED_GAMES
 
 OK = "ok"
 
+CHECKED_COLUMNS = (*REJECTED_GAMES, *METADATA, "first_ply", "moves", "clocks", "positions")
+
 
 def with_positions(games: DataFrame) -> DataFrame:
     """Add ``positions``, ``status`` and ``bad_ply`` to games with a main line. Only the moves are judged."""
@@ -24,24 +26,35 @@ def with_positions(games: DataFrame) -> DataFrame:
     )
 
 
-def check_games(games: DataFrame) -> DataFrame:
-    """All that an ingest needs of each distinct game, and its status short of looking for scores. No shuffle."""
+def with_checks(parsed: DataFrame) -> DataFrame:
+    """Add positions, ``clocks``, the game-level silver columns and the status, short of looking for scores."""
     bad_rating = F.greatest(*(F.col(column).isNull() for column in RATING_TAGS))
-    return (
-        with_metadata(with_positions(with_main_line(games)))
-        .withColumn("status", F.when(bad_rating, "bad_rating").otherwise(F.col("status")))
-        .withColumn("bad_ply", F.when(~bad_rating, F.col("bad_ply")))
-        .withColumn("clocks", F.transform(F.transform("notes", movetext.clock_reading), movetext.clock_seconds))
-        .select(*REJECTED_GAMES, *METADATA, "first_ply", "moves", "clocks", "positions")
+    return with_metadata(with_positions(parsed)).withColumns(
+        {
+            "status": F.when(bad_rating, "bad_rating").otherwise(F.col("status")),
+            "bad_ply": F.when(~bad_rating, F.col("bad_ply")),
+            "clocks": F.transform(F.transform("notes", movetext.clock_reading), movetext.clock_seconds),
+        }
     )
 
 
+def check_games(games: DataFrame) -> DataFrame:
+    """The ``CHECKED_COLUMNS`` of each distinct game, which are all that an ingest needs of it. No shuffle."""
+    return with_checks(with_main_line(games)).select(*CHECKED_COLUMNS)
+
+
 def explode_positions(replayed: DataFrame) -> DataFrame:
     """One row per position of each game that is ``ok``. The start has ``index`` 0, one ply before the first move."""
     positions = F.when(F.col("status") == OK, F.col("positions"))
     return explode_plies(replayed, positions, "position_key", F.col("first_ply") - 1)
 
 
+def with_last_move(positions: DataFrame) -> DataFrame:
+    """Add the ``move`` that led to each position of checked games, and its ``clock``."""
+    move_index = F.col("index") - 1
+    return positions.withColumns({"move": F.get("moves", move_index), "clock": F.get("clocks", move_index)})
+
+
 def game_positions(games: DataFrame) -> DataFrame:
     """The position before play and after every move of each playable game, whatever its tags."""
     positions = explode_positions(with_positions(with_main_line(games)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plyscope.operators.audits import repeated_move_keys
-from plyscope.operators.moves import gold_features
+from plyscope.operators.moves import gold_rows
 from plyscope.plans.concurrency import together
 from plyscope.sources.catalog import GOLD, read_silver
 from plyscope.sources.table import publish
@@ -17,7 +17,7 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> DataFra
     silver = read_silver(spark, silver_path)
     gold, _ = together(
         spark,
-        lambda: GOLD.replace(gold_features(silver), gold_path),
+        lambda: GOLD.replace(gold_rows(silver), gold_path),
         lambda: publish(repeated_move_keys(silver), f"{gold_path}/repeated_moves"),
     )
     return gold

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyscope.operators import checkpoints, scoring
+from plyscope.operators import annotations, checkpoints, scoring
 from plyscope.operators.games import distinct_games
 from plyscope.operators.offsets import first_games
 from plyscope.operators.skew import lookup, spread
@@ -64,6 +64,13 @@ def ingest_games(
     return silver, rejected
 
 
+def ingest_annotated(spark: SparkSession, games: DataFrame, output: str) -> DataFrame:
+    """Replace silver and the quarantine, scoring moves by their games' ``[%eval]`` notes, and return silver."""
+    with staged(spark, annotations.check_annotated_games(spread(distinct_games(games))), "checked") as checked:
+        QUARANTINE.replace(checked.where(F.col("status") != OK), f"{output}/quarantine")
+        return INGESTED_SILVER.replace(annotations.annotated_silver(checked), f"{output}/silver")
+
+
 def validate_games(spark: SparkSession, games: DataFrame, log: DataFrame, output: str) -> DataFrame:
     """A dry run: sort the games into the tables ``accepted`` and ``quarantine``, and return the verdict on each."""
     checks = check_games(spread(distinct_games(games))).select(*QUARANTINE.columns, "first_ply", "moves", "positions")

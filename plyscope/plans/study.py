@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plyscope.operators.moves import gold_features
+from plyscope.operators.moves import gold_rows
 from plyscope.operators.reports import rating_report_with_games
 from plyscope.plans.ingest import ingest_archives
 from plyscope.schemas import GAME_KEY
@@ -23,7 +23,7 @@ def run_study(spark: SparkSession, archives_path: str, scores: DataFrame, output
     if not holds_batch(spark, f"{output}/quarantine", edition):
         ingest_archives(spark, archives_path, scores, output, batch_id=edition)
     silver = INGESTED_SILVER.read(spark, f"{output}/silver")
-    gold = _STUDY_GOLD.replace(gold_features(silver, GAME_KEY, unique=True), f"{output}/gold", edition)
+    gold = _STUDY_GOLD.replace(gold_rows(silver, GAME_KEY, unique=True), f"{output}/gold", edition)
     silver_rows, gold_rows = silver.count(), gold.count()
     if silver_rows != gold_rows:
         raise RuntimeError(f"Silver has {silver_rows} rows but gold has {gold_rows}; run a new edition.")

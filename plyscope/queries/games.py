@@ -60,6 +60,11 @@ def annotated_move_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.score_annotations(load(spark, data_dir, "pgn_games"), scratch_path(spark, "annotations"))
 
 
+def annotations_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a full silver table scored by the games' own evaluations, so that all reports run without an engine."""
+    return ingest.ingest_annotated(spark, load(spark, data_dir, "pgn_games"), scratch_path(spark, "ingest"))
+
+
 def player_error_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's errors over all their annotated games."""
     return annotations.player_profiles(_distinct_games(spark, data_dir))

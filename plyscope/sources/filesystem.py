@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for a location, with the session's credentials."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

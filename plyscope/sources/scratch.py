@@ -27,12 +27,19 @@ def staged(
     spark: SparkSession, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
     """Compute ``rows`` once into a new scratch table, lend it to the block, and remove that table afterwards."""
-    path = scratch_path(spark, purpose)
-    try:
+    with temporary_path(spark, purpose) as path:
         rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
         yield spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new :func:`scratch_path` for the block. What the block wrote there is removed afterwards."""
+    own_path = scratch_path(spark, purpose)
+    try:
+        yield own_path
     finally:
-        store, own_folder = filesystem.resolve(spark, path)
+        store, own_folder = filesystem.resolve(spark, own_path)
         store.delete(own_folder, True)
 
 

@@ -65,6 +65,18 @@ def test_annotated_move_scores(spark, data):
     assert_same_rows(games.annotated_move_scores(spark, data), expected)
 
 
+def test_annotations_to_silver(spark, data):
+    no_chances = {"winning_chance": 0.0, "drawing_chance": 1.0, "losing_chance": 0.0}
+    expected = [
+        row | game.metadata() | no_chances | {"board_fen": key.split()[0]}
+        for game in delivered_games(data)
+        if game.verdict(scores={})["status"] == "missing_score"
+        for row, key in zip(game.annotated(), game.positions[1:])
+    ]
+    assert expected
+    assert_same_rows(games.annotations_to_silver(spark, data), expected)
+
+
 def test_player_error_profiles(spark, data):
     judgements, played = defaultdict(list), defaultdict(set)
     for game in delivered_games(data):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from plyscope.models.pca import PrincipalComponents
 from plyscope.operators import skew, tallies
-from plyscope.operators.moves import gold_features, latest_copies
+from plyscope.operators.moves import gold_rows, latest_copies
 from plyscope.queries import models, sql
 from plyscope.sources.catalog import DELIVERED_SILVER, load, read_gold
 from plyscope.sources.table import read_published, writes
@@ -69,7 +69,7 @@ def test_reports(spark, awkward_data, tmp_path, start, query):
 def test_gold_refresh(spark, awkward_data, tmp_path):
     moves = load(spark, awkward_data, "silver_moves")
     output = deliver_roughly(moves, tables.start_gold_refresh, tmp_path, "gold")
-    assert_same_rows(read_gold(spark, f"{output}/gold"), rows_of(gold_features(latest_copies(moves))))
+    assert_same_rows(read_gold(spark, f"{output}/gold"), rows_of(gold_rows(latest_copies(moves))))
     assert all(path.parent.name.startswith("time_control_type=") for path in files_below(f"{output}/gold"))
 
 
@@ -104,12 +104,15 @@ def test_principal_components(spark, awkward_data, tmp_path):
 def test_a_backfill_reads_a_folder_of_many_files_in_place(spark, tmp_path):
     folder = str(tmp_path / "table")
     spark.range(0, 60, 1, 6).write.parquet(folder)
-    stream = feeds.backfill(spark.read.parquet(folder), "id", stored_at=folder)
     batches = []
-    query = feeds.start(
-        stream, str(tmp_path), lambda batch, _: batches.append([row.id for row in batch.collect()]), None
-    )
-    query.awaitTermination()
+
+    def note(batch: DataFrame, _: int) -> None:
+        batches.append([row.id for row in batch.collect()])
+
+    with feeds.backfill(spark.read.parquet(folder), "id", stored_at=folder) as stream:
+        query = feeds.start(stream, str(tmp_path), note, None)
+        query.awaitTermination()
+    assert len(files_below(folder)) == 6
     assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(60))
     assert folder in query.lastProgress["sources"][0]["description"]
 
