@@ -38,9 +38,9 @@ def with_checks(parsed: DataFrame) -> DataFrame:
     )
 
 
-def check_games(games: DataFrame) -> DataFrame:
-    """The ``CHECKED_COLUMNS`` of each distinct game, which are all that an ingest needs of it. No shuffle."""
-    return with_checks(with_main_line(games)).select(*CHECKED_COLUMNS)
+def check_games(games: DataFrame, *keep: str) -> DataFrame:
+    """The ``CHECKED_COLUMNS`` of each distinct game, which are all that an ingest needs, and ``keep``."""
+    return with_checks(with_main_line(games)).select(*CHECKED_COLUMNS, *keep)
 
 
 def explode_positions(replayed: DataFrame) -> DataFrame:

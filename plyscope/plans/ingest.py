@@ -1,7 +1,9 @@
 """Games to silver.
 
 An ingest writes the tables ``silver`` and ``quarantine`` below its output folder. Every game ends up in exactly one of
-them; a bad game never stops a run. ``scores`` is the engine's log or, which saves a shuffle, the score table that
+them; a bad game never stops a run. Games are parsed and replayed once, into a scratch table.
+
+``scores`` is the engine's log or, which saves a shuffle, the score table that
 :func:`~plyscope.plans.upkeep.merge_scores` keeps.
 """
 
@@ -38,30 +40,24 @@ def ingest_archives(
     takes the first games of each archive by that index, before any is validated.
     """
     index_path = index_path or f"{output}/index"
-    with staged(spark, read_games(spark, archives_path), "games") as games:
+    games = read_games(spark, archives_path)
+    if max_games is not None:
         if not is_stored(spark, index_path):
             OFFSET_INDEX.replace(index_entries(games), index_path)
-        if max_games is not None:
-            chosen = first_games(OFFSET_INDEX.read(spark, index_path), max_games)
-            games = games.join(chosen, list(GAME_KEY), "left_semi")
-        silver, _ = ingest_games(spark, games, scores, output, Table.replace, batch_id)
+        games = games.join(first_games(OFFSET_INDEX.read(spark, index_path), max_games), list(GAME_KEY), "left_semi")
+    with staged(spark, check_games(spread(games), "game_no"), "checked") as checked:
+        if not is_stored(spark, index_path):
+            OFFSET_INDEX.replace(index_entries(checked), index_path)
+        silver, _ = _store(checked, scores, output, Table.replace, batch_id)
     return silver
 
 
-def ingest_games(
-    spark: SparkSession,
-    games: DataFrame,
-    scores: DataFrame,
-    output: str,
-    write: Callable[..., DataFrame] = Table.append,
-    batch_id: int | None = None,
+def append_games(
+    spark: SparkSession, games: DataFrame, scores: DataFrame, output: str, batch_id: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse and replay distinct games once, ``write`` silver and then the quarantine, and return the rows of both."""
+    """Append distinct, new games to silver and to the quarantine, and return the rows added to each."""
     with staged(spark, check_games(spread(games)), "checked") as checked:
-        rows = scoring.silver_rows(checked, scoring.best_scores(scoring.scores_in_reach(checked, scores)))
-        silver = write(INGESTED_SILVER, rows, f"{output}/silver", batch_id)
-        rejected = write(QUARANTINE, scoring.games_left_out(checked, silver), f"{output}/quarantine", batch_id)
-    return silver, rejected
+        return _store(checked, scores, output, Table.append, batch_id)
 
 
 def ingest_annotated(spark: SparkSession, games: DataFrame, output: str) -> DataFrame:
@@ -98,6 +94,8 @@ def resume_ingest(
     ``inherited`` holds the checkpoints of an earlier ingest that wrote elsewhere. Without ``resume`` the checkpoints
     skip nothing, which fills in the games below them.
     """
+    if batches < 1:
+        raise ValueError(f"An ingest needs at least one batch, not {batches}.")
     saved = CHECKPOINTS.read_or_empty(spark, checkpoint_path)
     saved = saved if inherited is None else saved.unionByName(inherited)
     in_silver = INGESTED_SILVER.read_or_empty(spark, f"{output}/silver").select(*GAME_KEY, F.lit(True).alias("stored"))
@@ -111,7 +109,7 @@ def resume_ingest(
     with staged(spark, numbered, "pending", partition_by=["batch"]) as planned:
         for (number,) in sorted(planned.select("batch").distinct().take(batches)):
             batch = planned.where(F.col("batch") == number)
-            _, rejected = ingest_games(spark, batch.where(F.col("stored").isNull()), scores, output)
+            _, rejected = append_games(spark, batch.where(F.col("stored").isNull()), scores, output)
             written = batch.join(rejected, list(GAME_KEY), "left_anti")
             saved = CHECKPOINTS.replace(checkpoints.advanced(saved, written), checkpoint_path)
     return ingest_state(spark, games, output, saved)
@@ -139,6 +137,15 @@ def ingest_state(spark: SparkSession, games: DataFrame, output: str, saved: Data
     return state.where(F.col("games") > 0).drop("games")
 
 
+def _store(
+    checked: DataFrame, scores: DataFrame, output: str, write: Callable[..., DataFrame], batch_id: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The quarantine is written last, from the games that silver lacks, so its write marks the end of the step."""
+    rows = scoring.silver_rows(checked, scoring.best_scores(scoring.scores_in_reach(checked, scores)))
+    silver = write(INGESTED_SILVER, rows, f"{output}/silver", batch_id)
+    return silver, write(QUARANTINE, scoring.games_left_out(checked, silver), f"{output}/quarantine", batch_id)
+
+
 def _in_batches(pending: DataFrame, batches: int) -> DataFrame:
     """Number the games by which of ``batches`` equal byte ranges of their archive's pending part they start in."""
     offset, low, high = F.col("game_offset"), F.col("low"), F.col("high")

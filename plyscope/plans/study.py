@@ -24,7 +24,7 @@ def run_study(spark: SparkSession, archives_path: str, scores: DataFrame, output
         ingest_archives(spark, archives_path, scores, output, batch_id=edition)
     silver = INGESTED_SILVER.read(spark, f"{output}/silver")
     gold = _STUDY_GOLD.replace(gold_rows(silver, GAME_KEY, unique=True), f"{output}/gold", edition)
-    silver_rows, gold_rows = silver.count(), gold.count()
-    if silver_rows != gold_rows:
-        raise RuntimeError(f"Silver has {silver_rows} rows but gold has {gold_rows}; run a new edition.")
+    in_silver, in_gold = silver.count(), gold.count()
+    if in_silver != in_gold:
+        raise RuntimeError(f"Silver has {in_silver} rows but gold has {in_gold}; run a new edition.")
     return publish(rating_report_with_games(gold, GAME_KEY), f"{output}/rating_report", edition)

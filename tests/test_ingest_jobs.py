@@ -126,6 +126,12 @@ def test_an_ingest_stopped_at_every_kind_of_write_loses_and_repeats_nothing(spar
     assert saved_offsets(spark, tmp_path / "checkpoints") == reached
 
 
+def test_an_ingest_in_no_batches_is_refused(spark, awkward_data, tmp_path):
+    games, log = load(spark, awkward_data, "pgn_games"), load(spark, awkward_data, "engine_scores")
+    with pytest.raises(ValueError, match="at least one batch"):
+        ingest.resume_ingest(spark, games, log, str(tmp_path), f"{tmp_path}/checkpoints", batches=0)
+
+
 def test_a_restarted_study_reuses_its_finished_stages(spark, awkward_data, tmp_path):
     blocks, log = location(awkward_data, "archive_blocks"), load(spark, awkward_data, "engine_scores")
     with stop_before_write("rating_report"):

@@ -16,6 +16,7 @@ from plyscope.models.moments import Moments
 from plyscope.models.pca import PrincipalComponents
 from plyscope.models.regression import PREDICTORS, win_curve
 from plyscope.plans import models as jobs
+from plyscope.plans.concurrency import together
 from plyscope.queries import models, sql, streams
 from plyscope.schemas import MOVE_KEY
 from plyscope.sources.catalog import load
@@ -254,10 +255,12 @@ def test_models_of_next_to_nothing(spark, tmp_path, moves):
         models.board_svd: 20,
         models.error_odds_fit: 0,
         models.win_curve_fit: 0,
-    } | dict.fromkeys(
-        [models.gold_to_pca, models.move_clusters, models.error_classifier, models.error_sequence_model], moves
-    )
-    for query, size in sizes.items():
-        rows = rows_of(query(spark, data))
-        assert len(rows) == size
-        assert not any(isinstance(value, float) and math.isnan(value) for row in rows for value in row.values())
+        models.gold_to_pca: moves,
+        models.move_clusters: moves,
+        models.error_classifier: moves,
+        models.error_sequence_model: moves,
+    }
+    results = together(spark, *(lambda query=query: rows_of(query(spark, data)) for query in sizes))
+    assert dict(zip(sizes, map(len, results))) == sizes
+    values = [value for rows in results for row in rows for value in row.values()]
+    assert not any(isinstance(value, float) and math.isnan(value) for value in values)
