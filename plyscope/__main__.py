@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from plyscope.models.pca import DEFAULT_COMPONENTS
 from plyscope.operators.offsets import first_games
 from plyscope.plans import archives, gold, ingest, models, reports, scoring, study, upkeep
+from plyscope.queries import by_name
 from plyscope.sources import catalog
 from plyscope.sources.checkpoints import read_checkpoint_files
 from plyscope.sources.engine import UciEngine
-from plyscope.sources.table import read_published, superseded
+from plyscope.sources.table import publish, read_published, superseded
 from plyscope.streaming import reports as streaming_reports
 from plyscope.streaming import tables as streaming_tables
 from plyscope.streaming.feeds import arrivals
 
 Options = argparse.Namespace
 
+_QUERIES = by_name()
+
 _SILVER_STREAMS = {
     "gold": streaming_tables.start_gold_refresh,
     "sharpness": streaming_reports.start_sharpness_counts,
@@ -40,6 +43,9 @@ _ARGUMENTS = {
     "output": {"help": "the folder to write to"},
     "table": {"help": "any table that a job wrote"},
     "target": {"choices": _SILVER_STREAMS, "help": "what to keep current"},
+    "name": {"choices": _QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "a folder with the input tables"},
+    "--save": {"metavar": "TABLE", "help": "store the whole result there"},
     "--max-games": {"type": int, "help": "take only the first games of each archive"},
     "--index": {"help": "where the offset index is or is to be stored (default: OUTPUT/index)"},
     "--checkpoints": {"help": "where progress is saved (default: OUTPUT/checkpoints)"},
@@ -219,6 +225,13 @@ def _stream_silver(spark: SparkSession, options: Options) -> None:
     _SILVER_STREAMS[options.target](moves, options.output, options.interval).awaitTermination()
 
 
+@_job("name", "data_dir", "--save")
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a named query on a data folder."""
+    result = _QUERIES[options.name](spark, options.data_dir)
+    (publish(result, options.save) if options.save else result).show(100)
+
+
 @_job("table")
 def _superseded(spark: SparkSession, options: Options) -> None:
     """List the folders of a table that are no longer read and may be expired."""

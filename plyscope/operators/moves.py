@@ -13,6 +13,9 @@ from plyscope.functions.bins import is_finite
 from plyscope.operators.skew import best_rows, lookup, route_hot_keys
 from plyscope.schemas import MOVE_KEY, SILVER_GAME_KEY
 
+# The most distinct moves of hot games whose clocks are sent to every executor.
+_MAX_BROADCAST_MOVES = 500_000
+
 
 def latest_copies(moves: DataFrame, game: Sequence[str] = SILVER_GAME_KEY) -> DataFrame:
     """One row per move, the copy written last, with its ``ply``.
@@ -91,7 +94,8 @@ def _start_clock_by_join(moves: DataFrame, side: list[str]) -> DataFrame:
     """Copies collapse before the window and are joined back to its few rows, so they never gather in one task."""
     key = [*side, "fullmove_number"]
     per_move = moves.groupBy(key).agg(F.max("clock").alias("clock"))
-    return lookup(moves, _with_previous_clock(per_move, side).drop("clock"), key)
+    start_clocks = _with_previous_clock(per_move, side).drop("clock")
+    return lookup(moves, F.broadcast(start_clocks) if per_move.count() <= _MAX_BROADCAST_MOVES else start_clocks, key)
 
 
 def with_previous_ply(moves: DataFrame, *columns: str) -> DataFrame:

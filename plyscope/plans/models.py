@@ -62,7 +62,7 @@ def forecast_errors(delivered: DataFrame, output: str, folds: int = 5) -> DataFr
     """After every move, forecast how soon the game's next error comes.
 
     One of the ``folds`` of games is ``held_out`` of training. Stores the returned ``forecasts``, their ``quality`` on
-    those games, and the forest below ``models``.
+    those games, and below ``models`` the forest that ``quality`` names.
     """
     spark = delivered.sparkSession
     split = prediction.move_sequences(delivered, folds).withColumn("held_out", F.col("fold") == 0).drop("fold")
@@ -77,5 +77,6 @@ def forecast_errors(delivered: DataFrame, output: str, folds: int = 5) -> DataFr
             lambda: publish(prediction.forecast(model, sequences), f"{output}/forecasts"),
             lambda: model.save(f"{output}/models/{model.uid}"),
         )
-    publish(prediction.forecast_quality(forecasts.where("held_out")), f"{output}/quality")
+    quality = prediction.forecast_quality(forecasts.where("held_out"))
+    publish(quality.withColumn("model", F.lit(model.uid)), f"{output}/quality")
     return forecasts

@@ -20,8 +20,9 @@ def publish_reports(
     control ``clock_control``. Returns the counts behind all reports, which are stored as ``report_counts``.
     """
     silver = read_delivered(spark, silver_path)
-    by_move = add_up(move_tallies(silver), *MOVE_DIMENSIONS).persist()
-    by_clock = add_up(clock_tallies(silver, clock_control), *CLOCK_DIMENSIONS).persist()
+    cores = spark.sparkContext.defaultParallelism
+    by_move = add_up(move_tallies(silver), *MOVE_DIMENSIONS).coalesce(cores).persist()
+    by_clock = add_up(clock_tallies(silver, clock_control), *CLOCK_DIMENSIONS).coalesce(cores).persist()
     tables = {
         "report_counts": reports.report_counts(by_move, by_clock),
         "silver_totals": audits.totals(silver),

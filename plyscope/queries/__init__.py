@@ -4,3 +4,21 @@ A data folder holds the input tables listed in :mod:`plyscope.sources.catalog`.
 tables in a new folder below ``spark.checkpoint.dir`` and return rows read back from there; call the job in
 :mod:`plyscope.plans` or :mod:`plyscope.streaming` to choose the location yourself.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("archives", "games", "silver", "reports", "studies", "models", "streams")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of all topics."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_")
+    }

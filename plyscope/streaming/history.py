@@ -1,7 +1,7 @@
 """What a stream has delivered so far, kept as a table.
 
-A move may be rescored or completed at any later time, so nothing about a game can ever be forgotten. Such state would
-grow without bound in the executors; in Parquet it costs only storage, and a batch reads back only what it touches.
+A game may be repeated, rescored or completed at any time, so nothing about it can ever be forgotten. Such state would
+grow without bound in a state store; in Parquet it costs only storage, and a batch reads back only what it touches.
 """
 
 from collections.abc import Sequence
@@ -34,9 +34,11 @@ def with_history(
     return narrow_to(nearby, touched, group, sum(span.groups for span in ranges))
 
 
-def touched_games(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """:func:`with_history` for silver rows by game. A batch file holds games that lie together in an archive."""
-    return with_history(spark, batch, batch_id, path, SILVER_GAME_KEY, "game_offset", unit=2**20)
+def touched_games(
+    spark: SparkSession, batch: DataFrame, batch_id: int, path: str, game: Sequence[str] = SILVER_GAME_KEY
+) -> DataFrame:
+    """:func:`with_history` by game. The games that arrive together mostly lie together in an archive."""
+    return with_history(spark, batch, batch_id, path, game, "game_offset", unit=2**20)
 
 
 def _covered_ranges(groups: DataFrame, position: str, unit: float) -> list[Row]:

@@ -28,14 +28,16 @@ HOURLY_PROGRESS = Table(
 
 
 def start_sharpness_counts(moves: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the counts of each judgement by sharpness. Rows are independent, so the state is one row per bin."""
+    """Keep the counts of each judgement by sharpness. Rows are independent, so the report itself is all the state."""
+    spark = moves.sparkSession
     sharpness = total_chance(F.col("winning_chance"), F.col("losing_chance"))
-    binned = add_up(tallies.with_counts(with_judgement(moves)), SHARPNESS_BINS.index(sharpness).alias("bin"))
+    binned = tallies.with_counts(with_judgement(moves)).select(SHARPNESS_BINS.index(sharpness).alias("bin"), *COUNTS)
 
-    def publish(counts: DataFrame, _: int) -> None:
-        BIN_COUNTS.replace(tallies.with_empty_bins(counts, SHARPNESS_BINS).coalesce(1), f"{output}/report")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counts = BIN_COUNTS.read_or_empty(spark, f"{output}/report").union(batch)
+        BIN_COUNTS.replace(tallies.with_empty_bins(counts, SHARPNESS_BINS), f"{output}/report", batch_id)
 
-    return feeds.start(binned, output, publish, interval, mode="complete")
+    return feeds.start(binned, output, update, interval)
 
 
 def start_think_time_counts(
