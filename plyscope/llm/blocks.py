@@ -15,54 +15,59 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyscope.operators.skew import lookup
+from plyscope.llm.staging import Stage, with_group_figures
 
 
 @dataclass(frozen=True)
 class Comparison:
-    """How to compare members, which are rows of ``group``, ``id`` and ``weight``.
+    """How to compare members, which are rows of ``group``, ``id``, ``weight`` and ``payload``.
 
-    ``payloads`` has an ``id`` and its ``payload``. ``unpack`` turns an Arrow array of payloads into a sequence, and
-    ``similar`` turns a slice of that into a symmetric boolean matrix. A block holds about ``capacity`` of weight.
+    ``unpack`` turns an Arrow array of payloads into a sequence, and ``similar`` turns a slice of that into a symmetric
+    boolean matrix. A block holds about ``capacity`` of weight.
     """
 
-    payloads: DataFrame
     unpack: Callable[[pa.Array], Sequence]
     similar: Callable[[Sequence], np.ndarray]
     capacity: int
+    stage: Stage
 
-    def within_blocks(self, members: DataFrame, hub: Column) -> DataFrame:
-        """Give each member its group's ``hub`` and number of ``blocks``, and a ``root`` that it is connected to.
+    def crowds(self, members: DataFrame, hub: Column) -> DataFrame:
+        """The groups that need several ``blocks``, with the ``hub`` that the given aggregate picks."""
+        groups = members.groupBy("group").agg(self._blocks(F.col("weight")).alias("blocks"), hub.alias("hub"))
+        return self.stage(groups.where("blocks > 1"))
 
-        The root is the hub if the block connects the two. ``hub`` is an aggregate that picks an id. Groups of one are
-        left out, and small groups with the same members are compared once.
+    def seated(self, members: DataFrame, crowds: DataFrame) -> DataFrame:
+        """Give each member its ``block``, and each hub all of its group. ``hub`` is null outside the crowds."""
+        blocks = F.coalesce("blocks", F.lit(1))
+        own = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+        return with_group_figures(members, crowds, "left").withColumn("block", F.explode(own))
+
+    def within_blocks(self, seats: DataFrame) -> DataFrame:
+        """Give each seated member a ``root`` that it is connected to, which is the hub if its block connects the two.
+
+        Only the members of crowds keep their payload.
         """
-        roster = F.bit_xor(F.xxhash64("id")).alias("roster")
-        figures = F.count("*").alias("size"), self._blocks(F.col("weight")).alias("blocks"), hub.alias("hub"), roster
-        groups = members.groupBy("group").agg(*figures).where("size > 1")
-        seated = lookup(members.select("group", "id"), groups, ["group"], "inner").select(
-            F.when(F.col("blocks") == 1, F.col("roster")).otherwise(F.col("group")).alias("group"),
-            _block(F.col("blocks")).alias("block"),
-            F.explode(F.array("id", "hub")).alias("id"),
-            "hub",
-            "blocks",
-        )
-        return self._connect(seated.distinct(), F.col("id") != F.col("hub")).where("id != hub or block = 0")
+        compared = self._connect(seats, F.col("id") != F.col("hub")).where("not id <=> hub or block = 0")
+        return self.stage(compared.withColumn("payload", F.when(F.col("hub").isNotNull(), F.col("payload"))))
 
-    def across_blocks(self, members: DataFrame) -> DataFrame:
-        """Links of ``id`` and ``root`` from comparing each member that is a ``stray`` with all of its group."""
-        stray, weight = F.col("stray"), F.col("weight")
-        groups = members.groupBy("group").agg(
+    def unresolved(self, compared: DataFrame) -> DataFrame:
+        """The crowds with strays, and how many ``stray_blocks`` these fill and how many ``hub_blocks`` the others."""
+        stray, weight = F.col("root") != F.col("hub"), F.col("weight")
+        figures = (
             self._blocks(F.when(stray, weight).otherwise(0)).alias("stray_blocks"),
             self._blocks(F.when(stray, 0).otherwise(weight)).alias("hub_blocks"),
         )
-        strays, settled = F.col("stray_blocks"), F.col("hub_blocks")
+        return self.stage(compared.where("hub is not null").groupBy("group").agg(*figures).where("stray_blocks > 0"))
+
+    def across_blocks(self, compared: DataFrame, unresolved: DataFrame) -> DataFrame:
+        """Links of ``id`` and ``root`` from comparing each block of strays with every block of its group."""
+        stray, strays, settled = F.col("root") != F.col("hub"), F.col("stray_blocks"), F.col("hub_blocks")
         own = F.when(stray, _block(strays)).otherwise(strays + _block(settled))
         others = F.explode(F.sequence(F.lit(0), F.when(stray, strays + settled).otherwise(strays) - 1))
-        seated = lookup(members, groups.where(strays > 0), ["group"], "inner")
-        seated = seated.select("group", "id", own.alias("own"), others.alias("other"))
-        meetings = seated.selectExpr("group", "shiftleft(least(own, other), 32) + greatest(own, other) as block", "id")
-        return self._connect(meetings).where("id != root").select("id", "root")
+        members = with_group_figures(compared, unresolved, "inner")
+        meetings = members.select("group", "id", "payload", own.alias("own"), others.alias("other"))
+        both = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
+        return self._connect(meetings.select("group", "id", "payload", both.alias("block"))).select("id", "root")
 
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(F.sum(F.least(weight, F.lit(self.capacity))) / self.capacity)
@@ -75,10 +80,9 @@ class Comparison:
             for rows, cuts in _whole_blocks(batches):
                 items = unpack(rows["payload"])
                 firsts = [start + _first_reachable(similar(items[start:end])) for start, end in pairwise(cuts)]
-                yield rows.drop_columns("payload").append_column("root", rows["id"].take(np.concatenate(firsts)))
+                yield rows.append_column("root", rows["id"].take(np.concatenate(firsts)))
 
-        loaded = lookup(seats, self.payloads, ["id"], "inner").select(*seats.columns, "payload")
-        ordered = loaded.repartition("group", "block").sortWithinPartitions("group", "block", *precedence, "id")
+        ordered = seats.repartition("group", "block").sortWithinPartitions("group", "block", *precedence, "id")
         return ordered.mapInArrow(connect_blocks, seats.withColumn("root", F.col("id")).schema)
 
 

@@ -9,17 +9,16 @@ independent trees make up for the pairs that one tree loses.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscope.llm.blocks import Comparison
-from plyscope.llm.components import Stage
+from plyscope.llm.staging import Stage, with_group_figures
 from plyscope.llm.words import ranges, raw_bytes, scramble
-from plyscope.operators.skew import lookup
 
 SKETCH_SIZE = 128
 
@@ -27,6 +26,8 @@ SKETCH_SIZE = 128
 LEVELS_PER_PASS = 4
 MAX_DEPTH = 12
 
+# The first pass sizes its large nodes from a sample in which a full leaf has about this many members.
+_SAMPLED_PER_LEAF = 16
 _ROWS_AT_ONCE = 2048
 
 
@@ -76,8 +77,8 @@ class Forest:
             trees += 1
         return trees, least_agreement
 
-    def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From rows of ``id``, sketch (``payload``) and ``nodes``, the nodes (``group``) reached in one pass."""
+    def descend(self, batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iterator[pa.RecordBatch]:
+        """From rows with a sketch (``payload``) and ``nodes``: their ``keep`` columns for each node one pass deeper."""
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 part = batch[start : start + _ROWS_AT_ONCE]
@@ -89,40 +90,60 @@ class Forest:
                     picks = scramble(np.repeat(draws, fanouts) + ranges(0, fanouts).view(np.uint64))
                     rows = np.repeat(rows, fanouts)
                     nodes = scramble(picks + sketches[rows, picks % SKETCH_SIZE])
-                yield pa.record_batch({"group": nodes.view(np.int64), "id": part["id"].take(rows)})
+                yield part.select(keep).take(rows).append_column("group", pa.array(nodes.view(np.int64)))
 
 
 def candidate_links(sketches: DataFrame, forest: Forest, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """From rows of ``id`` and sketch (``payload``), links of ``id`` and ``root`` that span the pairs with similar sketches.
+    """From rows of ``id`` and sketch (``payload``), links of ``id`` and ``root`` that span the similar sketches.
 
-    The second result gives sets in large nodes their ``company``, which is highest at the centre of a group.
+    The second result gives the sets in large nodes their ``company``, which is highest at the centre of a group.
     """
     trees, least_agreement = forest.calibrate()
-
-    def similar(block: np.ndarray) -> np.ndarray:
-        return _agreements(block) >= least_agreement
-
-    comparison = Comparison(sketches, _unpack, similar, forest.leaf_size)
-    frontier = sketches.withColumn("nodes", F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(t)) for t in range(trees))))
-    links, crowds, leftovers = [], [], []
-    for depth in range(LEVELS_PER_PASS, MAX_DEPTH + 1, LEVELS_PER_PASS):
-        members = frontier.mapInArrow(forest.descend, "group long, id long").withColumn("weight", F.lit(1))
-        compared = stage(comparison.within_blocks(members, F.min("id")))
+    comparison = Comparison(_unpack, lambda block: _agreements(block) >= least_agreement, forest.leaf_size, stage)
+    roots = sketches.withColumn("nodes", F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(t)) for t in range(trees))))
+    compared = comparison.within_blocks(_first_seats(roots, forest, comparison))
+    company = compared.where("hub is not null").groupBy("id").agg(F.sum("blocks").alias("company"))
+    links, depth = [], LEVELS_PER_PASS
+    while True:
         links.append(compared.select("id", "root"))
-        crowds.append(compared.where("blocks > 1").selectExpr("group", "id", "blocks", "root != hub as stray"))
-        unresolved = crowds[-1].where("stray").groupBy("group").count()
-        unresolved = unresolved.withColumn("branches", (F.col("count") > forest.leaf_size) & F.lit(depth < MAX_DEPTH))
-        branching, finishing = unresolved.agg(F.count_if("branches"), F.count_if(~F.col("branches"))).first()
-        members = lookup(crowds[-1], unresolved, ["group"], "inner")
+        unresolved = comparison.unresolved(compared)
+        branches = (F.col("stray_blocks") > 1) & F.lit(depth < MAX_DEPTH)
+        branching, finishing = unresolved.agg(F.count_if(branches), F.count_if(~branches)).first()
         if finishing:
-            leftovers.append(members.where("not branches").selectExpr("group", "id", "stray", "1 as weight"))
+            links.append(comparison.across_blocks(compared, unresolved.where(~branches)))
         if not branching:
-            break
-        nodes = members.where("branches").groupBy("id").agg(F.collect_list("group").alias("nodes"))
-        frontier = nodes.join(sketches, "id")
-    if leftovers:
-        links.append(comparison.across_blocks(stage(reduce(DataFrame.union, leftovers))))
-    return reduce(DataFrame.union, links), crowds[0].groupBy("id").agg(F.sum("blocks").alias("company"))
+            return reduce(DataFrame.union, links), company
+        parents = with_group_figures(compared, unresolved.where(branches), "inner")
+        members = _children(parents.withColumn("nodes", F.array("group")), forest, "id", "payload")
+        seats = comparison.seated(members, comparison.crowds(members, _any_member()))
+        compared, depth = comparison.within_blocks(seats), depth + LEVELS_PER_PASS
+
+
+def _first_seats(roots: DataFrame, forest: Forest, comparison: Comparison) -> DataFrame:
+    """Seat all sets in the nodes of the first pass.
+
+    Most are alone in their nodes, so they travel without their sketches until those are gone. A small group of near
+    copies fills the same leaf in many trees, which is then compared once. The sample decides only how nodes are cut.
+    """
+    stride = max(forest.leaf_size // _SAMPLED_PER_LEAF, 1)
+    sample = _children(roots.where(F.pmod(F.xxhash64("id"), stride) == 0), forest, "id")
+    crowds = comparison.crowds(sample.withColumn("weight", F.lit(stride)), _any_member())
+    block = Window.partitionBy("group", "block")
+    seats = comparison.seated(_children(roots, forest, "id").drop("weight"), crowds).withColumns(
+        {"size": F.count("*").over(block), "roster": F.bit_xor(F.xxhash64("id")).over(block)}
+    )
+    met = seats.where("size > 1").selectExpr("if(hub is null, roster, group) as group", "block", "id", "hub", "blocks")
+    return met.repartition("id").distinct().join(roots.drop("nodes"), "id").withColumn("weight", F.lit(1))
+
+
+def _children(parents: DataFrame, forest: Forest, *keep: str) -> DataFrame:
+    schema = parents.select(*keep, F.col("id").alias("group")).schema
+    children = parents.select("id", "payload", "nodes").mapInArrow(partial(forest.descend, keep=list(keep)), schema)
+    return children.withColumn("weight", F.lit(1))
+
+
+def _any_member() -> Column:
+    return F.min_by("id", F.xxhash64("group", "id"))
 
 
 def _unpack(sketches: pa.Array) -> np.ndarray:

@@ -5,19 +5,17 @@ Each round hooks every vertex to its smallest neighbour and shortcuts the result
 form stars; their number grows with the logarithm of the longest path.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyscope.operators.skew import lookup
+from plyscope.llm.staging import Stage, broadcast_if_small
 
 _EDGES_AT_ONCE = 1_000_000
 
-Stage = Callable[[DataFrame], DataFrame]
-
 
 def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     """From links between ``id`` and ``root``, one row per linked vertex with the smallest id it reaches as ``root``.
@@ -27,13 +25,14 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     while True:
         ordered = links.where("id != root").selectExpr("greatest(id, root) as id", "least(id, root) as root")
         edges = stage(ordered.distinct().mapInArrow(_contract, "id long, root long"))
-        ends = edges.selectExpr("inline(array(struct(id as vertex, root as lower), struct(root as vertex, null as lower)))")
-        degrees = ends.groupBy("vertex").agg(F.min("lower").alias("parent"), F.count("*").alias("degree"))
-        inner = degrees.where("parent is not null and degree > 1")
+        ends = edges.selectExpr("stack(2, id, root, root, null) as (vertex, lower)")
+        vertices = stage(ends.groupBy("vertex").agg(F.min("lower").alias("parent"), F.count("*").alias("degree")))
+        inner = vertices.where("parent is not null and degree > 1")
         if inner.isEmpty():
-            return degrees.selectExpr("vertex as id", "coalesce(parent, vertex) as root")
-        edges = lookup(edges, inner.selectExpr("vertex as id", "parent"), ["id"])
-        edges = lookup(edges, inner.selectExpr("vertex as root", "parent as grandparent"), ["root"])
+            return vertices.selectExpr("vertex as id", "coalesce(parent, vertex) as root")
+        inner = broadcast_if_small(inner)
+        edges = edges.join(inner.selectExpr("vertex as id", "parent"), "id", "left")
+        edges = edges.join(inner.selectExpr("vertex as root", "parent as grandparent"), "root", "left")
         links = edges.selectExpr("if(parent < root, parent, id) as id", "coalesce(grandparent, root) as root")
 
 

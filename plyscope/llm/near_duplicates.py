@@ -12,8 +12,8 @@ Only the texts of step 3 are shuffled. Shingles and rows are known by 64-bit has
 """
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from fractions import Fraction
+from functools import partial
 from hashlib import blake2b
 from itertools import pairwise
 
@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from plyscope.llm.blocks import Comparison
 from plyscope.llm.chosen_path import Forest, candidate_links
-from plyscope.llm.components import Stage, connected_components
+from plyscope.llm.components import connected_components
+from plyscope.llm.staging import Stage, broadcast_if_small, scratch_tables
 from plyscope.llm.tasks import per_text, slices, unused_name, whole_text
 from plyscope.llm.words import BETWEEN_SPACES, distinct, ngrams, split_words
-from plyscope.operators.skew import can_broadcast, lookup, narrow_to
-from plyscope.sources.scratch import materialized, staged
+from plyscope.operators.skew import lookup
+from plyscope.sources.scratch import materialized
 
 # A block of step 3 holds about this much text, and at most about this many leaves' worth of documents.
 _BLOCK_BYTES = 4 << 20
@@ -54,16 +55,14 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(0.8), width: i
     rows = _grouped(docs, forest, width).where("n_shingles > 0")
     verdicts = rows.groupBy("id").agg(F.bool_or(F.col("id") == F.col("leader.id")).alias("leads"), F.count("*").alias("n"))
     contested = materialized(verdicts.where("not leads or n > 1"), "duplicates")
-    n_contested, n_repeated = contested.agg(F.count("*"), F.count_if("leads")).first()
     key = unused_name(docs, "row_key")
 
-    def matching(ids: DataFrame, count: int, how: str) -> DataFrame:
-        ids = ids.select(F.col("id").alias(key))
-        return docs.withColumn(key, _row_id()).join(F.broadcast(ids) if can_broadcast(count) else ids, key, how)
+    def matching(ids: DataFrame, how: str) -> DataFrame:
+        return docs.withColumn(key, _row_id()).join(broadcast_if_small(ids.select(F.col("id").alias(key))), key, how)
 
-    kept = matching(contested, n_contested, "left_anti")
-    if n_repeated:
-        kept = kept.union(matching(contested.where("leads"), n_repeated, "left_semi").dropDuplicates([key]))
+    kept, repeated = matching(contested, "left_anti"), contested.where("leads")
+    if not repeated.isEmpty():
+        kept = kept.union(matching(repeated, "left_semi").dropDuplicates([key]))
     return kept.drop(key)
 
 
@@ -115,11 +114,7 @@ def _grouped(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
     size = F.octet_length(F.col("text").cast("string")).alias("bytes")
     summaries = docs.select(F.col("doc_id").cast("long"), _row_id().alias("id"), size, summary)
     itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id").alias("leader")
-    with ExitStack() as scratch:
-
-        def stage(table: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged(docs.sparkSession, table, "near-duplicates"))
-
+    with scratch_tables(docs.sparkSession, "near-duplicates") as stage:
         rows = stage(summaries.select("doc_id", "id", "bytes", "summary.*"))
         worded = rows.where("n_shingles > 0")
         firsts = worded.groupBy("fingerprint").agg(F.min(F.struct(itself, "bytes", "payload")).alias("first"))
@@ -127,7 +122,7 @@ def _grouped(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
         links, company = candidate_links(sets.select("id", "payload"), forest, stage)
         clusters = connected_components(links, stage).withColumnRenamed("root", "group")
         suspects = stage(clusters.join(sets.drop("payload"), "id").join(company, "id", "left"))
-        linked = suspects.join(_confirmed(docs, suspects, forest, width, stage), "id")
+        linked = suspects.join(broadcast_if_small(_confirmed(docs, suspects, forest, width, stage)), "id")
         leaders = linked.groupBy("root").agg(F.min("leader").alias("leader"))
         led = lookup(linked.select("fingerprint", "root"), leaders, ["root"], "inner").select("fingerprint", "leader")
         by_set = led.union(sets.select(*led.columns)).groupBy("fingerprint").agg(F.min("leader").alias("leader"))
@@ -138,20 +133,16 @@ def _grouped(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
 
 def _confirmed(docs: DataFrame, suspects: DataFrame, forest: Forest, width: int, stage: Stage) -> DataFrame:
     """Rows of ``id`` and ``root`` in which suspects share a root if their full sets connect them."""
-    threshold = Fraction(forest.threshold).limit_denominator(10_000)
-    texts = narrow_to(docs.select(_row_id().alias("id"), "text"), suspects, ["id"], suspects.count())
-    comparison = Comparison(
-        texts.dropDuplicates(["id"]).select("id", whole_text().alias("payload")),
-        lambda payloads: shingle_sets(payloads, width),
-        lambda sets: similar_sets(sets, threshold),
-        _BLOCK_BYTES,
-    )
-    weight = F.greatest("bytes", F.lit(_BLOCK_BYTES // (_LEAVES_PER_BLOCK * forest.leaf_size))).alias("weight")
-    most_central = F.max(F.struct("company", "id"))["id"]
-    compared = stage(comparison.within_blocks(suspects.select("group", "id", "company", weight), most_central))
-    if compared.where("blocks > 1 and root != hub").isEmpty():
+    similar = partial(similar_sets, threshold=Fraction(forest.threshold).limit_denominator(10_000))
+    comparison = Comparison(partial(shingle_sets, width=width), similar, _BLOCK_BYTES, stage)
+    lightest = _BLOCK_BYTES // (_LEAVES_PER_BLOCK * forest.leaf_size)
+    members = suspects.select("group", "id", "company", F.greatest("bytes", F.lit(lightest)).alias("weight"))
+    crowds = comparison.crowds(members, F.max(F.struct("company", "id"))["id"])
+    texts = docs.select(_row_id().alias("id"), "text").join(broadcast_if_small(members.drop("company")), "id")
+    loaded = texts.dropDuplicates(["id"]).select("group", "id", "weight", whole_text().alias("payload"))
+    compared = comparison.within_blocks(comparison.seated(loaded, crowds))
+    if compared.where("root != hub").isEmpty():
         return compared.select("id", "root")
-    crowded = compared.where("blocks > 1")
-    members = crowded.selectExpr("group", "id", "root != hub as stray").join(suspects.select("id", weight), "id")
-    links = crowded.select("id", "root").union(comparison.across_blocks(members))
-    return compared.where("blocks = 1").select("id", "root").union(connected_components(links, stage))
+    small, crowded = (compared.where(f"hub is {state}").select("id", "root") for state in ("null", "not null"))
+    links = crowded.union(comparison.across_blocks(compared, comparison.unresolved(compared)))
+    return small.union(connected_components(links, stage))
