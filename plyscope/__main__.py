@@ -10,13 +10,15 @@ from plyscope.models.pca import DEFAULT_COMPONENTS
 from plyscope.operators.offsets import first_games
 from plyscope.plans import archives, gold, ingest, models, reports, scoring, study, upkeep
 from plyscope.queries import by_name
+from plyscope.settings import RECOMMENDED
 from plyscope.sources import catalog
+from plyscope.sources.archives import Selection
 from plyscope.sources.checkpoints import read_checkpoint_files
 from plyscope.sources.engine import UciEngine
-from plyscope.sources.table import publish, read_published, superseded
+from plyscope.sources.table import Table, publish, superseded
 from plyscope.streaming import reports as streaming_reports
 from plyscope.streaming import tables as streaming_tables
-from plyscope.streaming.feeds import arrivals
+from plyscope.streaming.archives import follow_archives
 
 Options = argparse.Namespace
 
@@ -51,7 +53,11 @@ _ARGUMENTS = {
     "--checkpoints": {"help": "where progress is saved (default: OUTPUT/checkpoints)"},
     "--inherit": {"metavar": "ARCHIVES", "help": "a folder of PGN files with NAME.checkpoint.json files to start from"},
     "--resume": {"action": argparse.BooleanOptionalAction, "default": True, "help": "skip games below the checkpoints"},
-    "--batches": {"type": int, "default": 2, "help": "the number of steps after which progress is saved"},
+    "--games-per-step": {"type": int, "default": ingest.GAMES_PER_STEP, "help": "save progress after so many games"},
+    "--lowest": {"type": int, "default": 0, "help": "take only the games that start at this byte or later"},
+    "--highest": {"type": int, "help": "take only the games that start at this byte or earlier"},
+    "--compression": {"default": catalog.SILVER.compression, "help": "the Parquet codec of silver"},
+    "--row-group-rows": {"type": int, "default": catalog.SILVER.row_group_rows, "help": "the most rows in a row group"},
     "--engine": {"required": True, "type": shlex.split, "help": "the command that starts a UCI engine on an executor"},
     "--depth": {"type": int, "default": scoring.DEFAULT_DEPTH, "help": "search depth"},
     "--threads": {"type": int, "default": UciEngine.threads, "help": "threads of each engine process"},
@@ -64,23 +70,41 @@ _ARGUMENTS = {
         "help": "columns to make folders of",
     },
     "--loads": {"type": int, "default": 1, "help": "merge a backlog in this many steps"},
-    "--fold": {"action": "store_true", "help": "leave the table as a single snapshot"},
     "--components": {"type": int, "default": DEFAULT_COMPONENTS, "help": "the number of principal components"},
     "--edition": {"type": int, "default": 1, "help": "finished stages of the same edition are reused"},
     "--interval": {"help": "keep running, with a batch this often ('5 minutes'); by default stop when up to date"},
 }
 
+_ENGINE = "--engine", "--depth", "--threads", "--hash-mb", "--wdl"
+_LAYOUT = "--compression", "--row-group-rows"
+
 _JOBS: dict[Callable[[SparkSession, Options], object], Sequence[str]] = {}
 
 
 def _job(*arguments: str) -> Callable:
     def register(run: Callable) -> Callable:
-        _JOBS[run] = arguments
+        _JOBS[run] = (*arguments, *_JOBS.get(run, ()))
         return run
 
     return register
 
 
+@_job("archives", "log", "output", "--max-games", "--lowest", "--highest", "--checkpoints", "--games-per-step")
+@_job(*_ENGINE, *_LAYOUT)
+def _catch_up(spark: SparkSession, options: Options) -> None:
+    """Bring silver up to date with the archives, having an engine search whatever the log lacks."""
+    ingest.catch_up(
+        spark,
+        options.archives,
+        scoring.searching_log(options.log, _engine(options), options.depth),
+        options.output,
+        options.checkpoints,
+        Selection(options.max_games, options.lowest, options.highest),
+        options.games_per_step,
+        _layout(options),
+    )
+
+
 @_job("archives", "index")
 def _index(spark: SparkSession, options: Options) -> None:
     """Store the byte offset of every game."""
@@ -105,17 +129,16 @@ def _summarise(spark: SparkSession, options: Options) -> None:
     archives.summarise_archives(spark, options.archives, options.output)
 
 
-@_job("games", "log", "--max-games", "--engine", "--depth", "--threads", "--hash-mb", "--wdl")
+@_job("games", "log", "--max-games", *_ENGINE)
 def _score(spark: SparkSession, options: Options) -> None:
     """Have an engine search the positions that the log lacks."""
-    engine = UciEngine(options.engine, options.threads, options.hash_mb, options.wdl)
-    scoring.score_positions(spark, _games(spark, options), options.log, engine, options.depth)
+    scoring.score_positions(spark, _games(spark, options), options.log, _engine(options), options.depth)
 
 
-@_job("log", "output", "--loads", "--fold")
+@_job("log", "output", "--loads")
 def _merge_scores(spark: SparkSession, options: Options) -> None:
     """Merge the engine's log into a table with the best score of each position."""
-    upkeep.merge_scores(catalog.SCORE_LOG.read(spark, options.log), options.output, options.loads, options.fold)
+    upkeep.merge_scores(catalog.SCORE_LOG.read(spark, options.log), options.output, options.loads)
 
 
 @_job("games", "log", "output", "--max-games")
@@ -125,11 +148,11 @@ def _validate(spark: SparkSession, options: Options) -> None:
     ingest.validate_games(spark, _games(spark, options), log, options.output).groupBy("status").count().show()
 
 
-@_job("archives", "scores", "output", "--max-games", "--index")
+@_job("archives", "scores", "output", "--max-games", "--index", *_LAYOUT)
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Turn archives into silver, one scored row per move."""
-    scores = catalog.read_scores(spark, options.scores)
-    ingest.ingest_archives(spark, options.archives, scores, options.output, options.max_games, options.index)
+    scores, layout = catalog.read_scores(spark, options.scores), _layout(options)
+    ingest.ingest_archives(spark, options.archives, scores, options.output, options.max_games, options.index, layout)
 
 
 @_job("games", "output", "--max-games")
@@ -138,7 +161,8 @@ def _ingest_annotated(spark: SparkSession, options: Options) -> None:
     ingest.ingest_annotated(spark, _games(spark, options), options.output)
 
 
-@_job("games", "scores", "output", "--max-games", "--checkpoints", "--inherit", "--resume", "--batches")
+@_job("games", "scores", "output", "--max-games", "--checkpoints", "--inherit", "--resume", "--games-per-step")
+@_job(*_LAYOUT)
 def _resume(spark: SparkSession, options: Options) -> None:
     """Append the games that are not finished yet to silver, saving progress on the way."""
     ingest.resume_ingest(
@@ -149,7 +173,8 @@ def _resume(spark: SparkSession, options: Options) -> None:
         options.checkpoints or f"{options.output}/checkpoints",
         options.resume,
         read_checkpoint_files(spark, options.inherit) if options.inherit else None,
-        options.batches,
+        options.games_per_step,
+        _layout(options),
     ).show()
 
 
@@ -159,11 +184,11 @@ def _consolidate(spark: SparkSession, options: Options) -> None:
     upkeep.consolidate_silver(spark, options.inputs, options.output, options.partition_by)
 
 
-@_job("silver", "output", "--loads", "--fold")
+@_job("silver", "output", "--loads")
 def _merge_silver(spark: SparkSession, options: Options) -> None:
     """Merge batch files into a table with the latest copy of each move."""
     delivered = catalog.read_delivered(spark, options.silver)
-    upkeep.merge_silver(delivered, options.output, options.loads, options.fold)
+    upkeep.merge_silver(delivered, options.output, options.loads)
 
 
 @_job("silver", "gold")
@@ -182,7 +207,7 @@ def _reports(spark: SparkSession, options: Options) -> None:
 def _pca(spark: SparkSession, options: Options) -> None:
     """Fit principal components on gold and project every move."""
     models.run_pca(spark, options.gold, options.output, options.components)
-    read_published(spark, f"{options.output}/variance").show(options.components)
+    spark.read.parquet(f"{options.output}/variance").show(options.components)
 
 
 @_job("silver", "output")
@@ -195,7 +220,7 @@ def _embed(spark: SparkSession, options: Options) -> None:
 def _classify(spark: SparkSession, options: Options) -> None:
     """Give every move an out-of-sample probability of being an error."""
     models.classify_errors(catalog.read_delivered(spark, options.silver), options.output)
-    read_published(spark, f"{options.output}/quality").show()
+    spark.read.parquet(f"{options.output}/quality").show()
 
 
 @_job("silver", "output")
@@ -214,14 +239,27 @@ def _study(spark: SparkSession, options: Options) -> None:
 @_job("landing", "scores", "output", "--interval")
 def _stream_games(spark: SparkSession, options: Options) -> None:
     """Ingest games as they arrive."""
-    games, scores = arrivals(spark, options.landing, catalog.GAMES.schema), catalog.read_scores(spark, options.scores)
+    games, scores = catalog.GAMES.stream(spark, options.landing), catalog.read_scores(spark, options.scores)
     streaming_tables.start_ingest(games, scores, options.output, options.interval).awaitTermination()
 
 
+@_job("archives", "scores", "output")
+def _stream_archives(spark: SparkSession, options: Options) -> None:
+    """Ingest only the bytes that archives have gained, and keep their index current."""
+    follow_archives(spark, options.archives, catalog.read_scores(spark, options.scores), options.output)
+
+
+@_job("log", "games", "output", "--interval")
+def _stream_scores(spark: SparkSession, options: Options) -> None:
+    """Keep the silver of some games current as the engine's log grows."""
+    searches, games = catalog.SCORE_LOG.stream(spark, options.log), catalog.GAMES.read(spark, options.games)
+    streaming_tables.start_rescoring(searches, games, options.output, options.interval).awaitTermination()
+
+
 @_job("target", "landing", "output", "--interval")
 def _stream_silver(spark: SparkSession, options: Options) -> None:
     """Keep gold or a report current as silver batch files arrive."""
-    moves = arrivals(spark, options.landing, catalog.DELIVERED_SILVER.schema)
+    moves = catalog.stream_delivered(spark, options.landing)
     _SILVER_STREAMS[options.target](moves, options.output, options.interval).awaitTermination()
 
 
@@ -244,6 +282,24 @@ def _games(spark: SparkSession, options: Options) -> DataFrame:
     return games if options.max_games is None else first_games(games, options.max_games).drop("game_no")
 
 
+def _engine(options: Options) -> UciEngine:
+    return UciEngine(options.engine, options.threads, options.hash_mb, options.wdl)
+
+
+def _layout(options: Options) -> Table:
+    return catalog.silver_layout(options.compression, options.row_group_rows)
+
+
+def _session() -> SparkSession:
+    """The running session as it is, or a new one with those recommended settings that the user left open."""
+    if spark := SparkSession.getActiveSession():
+        return spark
+    spark = SparkSession.builder.appName("plyscope").getOrCreate()
+    for name, value in RECOMMENDED.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in the session that ``spark-submit`` configured, or in a local one."""
     parser = argparse.ArgumentParser(prog="plyscope", description="Move-quality analytics for chess archives.")
@@ -254,7 +310,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name in arguments:
             command.add_argument(name, **_ARGUMENTS[name])
     options = parser.parse_args(argv)
-    options.run(SparkSession.builder.appName("plyscope").getOrCreate(), options)
+    options.run(_session(), options)
 
 
 if __name__ == "__main__":

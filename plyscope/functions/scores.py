@@ -29,11 +29,12 @@ def mate_distance(mate: Column) -> Column:
 
 
 def wdl_chances(wins: Column, draws: Column, losses: Column) -> dict[str, Column]:
-    """Per mille figures as fractions, by column name. An engine that gives none is read as a certain draw."""
+    """Per mille figures as fractions, by column name. If any of the three is missing, they read as a certain draw."""
+    given = (wins + draws + losses).isNotNull()
     return {
-        "winning_chance": F.coalesce(wins / 1000, F.lit(0.0)),
-        "drawing_chance": F.coalesce(draws / 1000, F.lit(1.0)),
-        "losing_chance": F.coalesce(losses / 1000, F.lit(0.0)),
+        "winning_chance": F.when(given, wins / 1000).otherwise(0.0),
+        "drawing_chance": F.when(given, draws / 1000).otherwise(1.0),
+        "losing_chance": F.when(given, losses / 1000).otherwise(0.0),
     }
 
 

@@ -17,7 +17,7 @@ from plyscope.models import matrices
 from plyscope.models.features import FEATURES, encoded
 from plyscope.models.matrices import feature_matrix
 from plyscope.models.moments import Moments, merged_moments
-from plyscope.schemas import MOVE_KEY, SILVER
+from plyscope.schemas import move_key
 
 MOVE_FEATURES = (*FEATURES, "clock", "total_chance")
 BOARD_FEATURES = tuple(f"fen_{piece}_{square:02d}" for piece in PLANES for square in range(64))
@@ -29,7 +29,8 @@ DEFAULT_DIMENSIONS = 20
 def wide_rows(gold: DataFrame) -> DataFrame:
     """The move key, ``features`` and ``squares`` of the rows that have a clock and a piece. Needs ``board_fen``."""
     complete = encoded(gold.dropna(subset=["clock", "piece_type"]))
-    return complete.select(*MOVE_KEY, matrices.packed(MOVE_FEATURES), squares(F.col("board_fen")).alias("squares"))
+    board = squares(F.col("board_fen")).alias("squares")
+    return complete.select(*move_key(gold), matrices.packed(MOVE_FEATURES), board)
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class WideScaler:
 
     def transform(self, wide: DataFrame) -> DataFrame:
         """The move key of each row with the ``indices`` and scaled ``values`` of its non-zero features."""
-        scale = self.scale
+        scale, key = self.scale, move_key(wide)
 
         def sparsify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
@@ -71,9 +72,9 @@ class WideScaler:
                 values = np.ones(len(indices))
                 values[indices < len(MOVE_FEATURES)] = moves[moves != 0]
                 lists = [pa.ListArray.from_arrays(starts, entries) for entries in (indices, values / scale[indices])]
-                yield pa.record_batch([*batch.select(MOVE_KEY).columns, *lists], names=[*MOVE_KEY, "indices", "values"])
+                yield pa.record_batch([*batch.select(key).columns, *lists], names=[*key, "indices", "values"])
 
-        key_columns = ", ".join(f"{name} {SILVER[name]}" for name in MOVE_KEY)
+        key_columns = ", ".join(map(" ".join, wide.select(*key).dtypes))
         return wide.mapInArrow(sparsify, f"{key_columns}, indices array<int>, values array<double>")
 
 
@@ -108,7 +109,7 @@ class BoardEmbedding:
             return feature_matrix(batch) @ of_moves + tensor_matrix(batch["squares"]).astype(float) @ of_board
 
         names = [f"svd_{number + 1}" for number in range(len(self.singular_values))]
-        return matrices.project(wide, MOVE_KEY, names, coordinates)
+        return matrices.project(wide, move_key(wide), names, coordinates)
 
 
 def _wide_moments(batch: pa.RecordBatch) -> Moments:

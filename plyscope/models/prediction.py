@@ -3,8 +3,6 @@
 Games are split into folds by a hash of their key, so that no model is ever judged on a game it has seen.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -13,13 +11,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plyscope.functions import clocks
+from plyscope.functions.boards import squares, tensor_matrix
 from plyscope.functions.labels import PIECES, TIMED_CONTROLS
 from plyscope.functions.scores import win_chance
 from plyscope.models.features import one_hot
 from plyscope.models.logistic import fit_logistic
 from plyscope.models.matrices import feature_matrix, project
 from plyscope.operators.moves import latest_copies, with_labels
-from plyscope.schemas import MOVE_KEY, SILVER_GAME_KEY
+from plyscope.operators.skew import running_total
+from plyscope.schemas import SILVER_GAME_KEY, game_key, move_key
 
 # The first plies of a game are mostly played from memory.
 OPENING_PLIES = 8
@@ -34,13 +34,14 @@ PIECE_VALUES = {"P": 1, "N": 3, "B": 3, "R": 5, "Q": 9}
 HORIZONS = (1, 2, 6, 16)
 FORECASTS = (*(f"within_{plies}" for plies in HORIZONS), "later")
 
-# Scores are ranked at this resolution for the area under the ROC curve.
-_SCORE_STEPS = 100_000
+# Scores lie between 0 and 1; this unit cuts that range into some 30,000 stretches for exact ranking.
+_SCORE_UNIT = 1e-9
 
 
 def move_situations(moves: DataFrame, folds: int) -> DataFrame:
     """For each move: ``is_error``, ``fold`` and ``features`` that use none of its own scores and no later move."""
-    earlier = _in_order().rowsBetween(Window.unboundedPreceding, -1)
+    in_order = _in_order(moves)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     lead, sharpness = F.col("lead"), F.col("total_chance")
     features = _feature_array(
         sharpness,
@@ -64,8 +65,8 @@ def move_situations(moves: DataFrame, folds: int) -> DataFrame:
         *one_hot(F.col("time_control_type"), TIMED_CONTROLS).values(),
         *one_hot(F.col("piece_type"), PIECES).values(),
     )
-    situations = _timed_moves(moves).withColumn("lead", _for_mover(win_chance(F.lag("cp_score").over(_in_order()))))
-    return situations.select(*MOVE_KEY, F.col("is_error").cast("int"), sharpness, _fold(folds), features)
+    situations = _timed_moves(moves).withColumn("lead", _for_mover(win_chance(F.lag("cp_score").over(in_order))))
+    return situations.select(*move_key(moves), F.col("is_error").cast("int"), sharpness, _fold(folds), features)
 
 
 def cross_predict(situations: DataFrame, folds: int) -> DataFrame:
@@ -84,46 +85,55 @@ def cross_predict(situations: DataFrame, folds: int) -> DataFrame:
 
 def areas_under_roc(scored: DataFrame, *scores: str) -> DataFrame:
     """For each ``score`` column with values from 0 to 1, the chance that it ranks an error above another move."""
-    steps = (
-        scored.unpivot("is_error", list(scores), "score", "value")
-        .groupBy("score", F.floor(F.col("value") * _SCORE_STEPS).alias("step"))
-        .agg(
-            F.sum(F.col("is_error").cast("double")).alias("errors"), F.count_if(F.col("is_error") == 0).alias("others")
-        )
-    )
-    outranked = F.sum("others").over(Window.partitionBy("score").orderBy("step")) - F.col("others") / 2
-    area = F.try_divide(F.sum(F.col("errors") * F.col("outranked")), F.sum("errors") * F.sum("others"))
-    return steps.withColumn("outranked", outranked).groupBy("score").agg(area.alias("area_under_roc"))
+    values = scored.unpivot("is_error", list(scores), "score", "value").groupBy("score", "value")
+    counts = values.agg(F.sum("is_error").cast("double").alias("errors"), F.sum(1 - F.col("is_error")).alias("others"))
+    ranked = running_total(counts, ["score"], "value", F.col("others"), _SCORE_UNIT)
+    outranked = F.col("errors") * (F.col("before") + F.col("others") / 2)
+    area = F.try_divide(F.sum(outranked), F.sum("errors") * F.sum("others"))
+    return ranked.groupBy("score").agg(area.alias("area_under_roc"))
 
 
 def move_sequences(moves: DataFrame, folds: int, length: int = 4) -> DataFrame:
-    """For each move: the boards and clocks of the last ``length`` plies as ``features``, and when the next error came.
+    """For each move: the boards and clocks of its game so far as ``features``, and when the next error came.
 
-    ``plies_to_error`` is null if none follows; ``horizon`` is the index of its class among the ``FORECASTS``.
+    A ply is described by where both sides' pieces stand, by its scores and by its clock. The features hold the present
+    ply, the means over all plies so far, and those means with later plies weighing more; and but for the placement,
+    each of the last ``length`` plies. ``plies_to_error`` is null if no error follows; ``horizon`` is the index of its
+    class among the ``FORECASTS``.
     """
-    white, black = (_material(F.col("board_fen"), case) for case in (str.upper, str.lower))
+    in_order, weights = _in_order(moves), _placement_weights()
+    placement = [F.col("placement")[place] for place in range(weights.shape[1])]
+    white, black = sum(placement[:4]), sum(placement[len(placement) // 2 :][:4])
     state = {
         "material": white + black,
         "material_lead": _for_mover(white - black),
         "lead": _for_mover(win_chance(F.col("cp_score"))),
     }
-    per_ply = [*state, "total_chance", "swing", "time_spent", "time_left", "player_elo"]
-    recent = [
-        F.lag(name, back).over(_in_order()) if back else F.col(name) for back in range(length) for name in per_ply
-    ]
-    so_far = _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_ply = [*map(F.col, [*state, "total_chance", "swing", "time_spent", "time_left", "player_elo"])]
+    recent = [F.lag(figure, back).over(in_order) if back else figure for back in range(length) for figure in per_ply]
+    so_far, lateness = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.col("ply") ** 3
+    figures = [*per_ply, *placement, F.col("is_error").cast("double")]
+    means = [F.avg(figure).over(so_far) for figure in figures]
+    late_means = [F.try_divide(F.sum(f * lateness).over(so_far), F.sum(lateness).over(so_far)) for f in figures]
+    calm = F.col("ply") - F.coalesce(F.max(F.when(F.col("is_error"), F.col("ply"))).over(so_far), F.lit(0))
     strength = sum(
         F.when(F.col(side) > 0, F.col(side)).otherwise(TYPICAL_RATING) for side in ("white_elo", "black_elo")
     )
-    of_game = F.col("ply"), F.col("time_control"), strength, F.abs("lead"), F.avg("swing").over(so_far)
-    features = _feature_array(*of_game, *recent)
+    of_game = F.col("ply"), F.col("time_control"), strength, F.abs("lead"), calm
+    features = _feature_array(*of_game, *placement, *recent, *means, *late_means)
+
+    @F.arrow_udf("array<float>")
+    def placed(boards: pa.Array) -> pa.Array:
+        sums = tensor_matrix(boards).astype(np.float32) @ weights
+        return pa.FixedSizeListArray.from_arrays(sums.ravel(), weights.shape[1]).cast(pa.list_(pa.float32()))
 
     # Looking back along the reversed game is a running minimum; looking ahead would rescan the game for each move.
-    later = Window.partitionBy(*SILVER_GAME_KEY).orderBy(F.desc("ply")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*game_key(moves)).orderBy(F.desc("ply")).rowsBetween(Window.unboundedPreceding, -1)
     wait = F.min(F.when(F.col("is_error"), F.col("ply"))).over(later) - F.col("ply")
     horizon = F.coalesce(sum((F.col("plies_to_error") > plies).cast("int") for plies in HORIZONS), F.lit(len(HORIZONS)))
-    sequences = _timed_moves(moves).withColumns(state).withColumn("plies_to_error", wait)
-    return sequences.select(*MOVE_KEY, "plies_to_error", horizon.alias("horizon"), _fold(folds), features)
+    described = _timed_moves(moves).withColumn("placement", placed(squares(F.col("board_fen"))))
+    sequences = described.withColumns(state).withColumn("plies_to_error", wait)
+    return sequences.select(*move_key(moves), "plies_to_error", horizon.alias("horizon"), _fold(folds), features)
 
 
 def fit_forecaster(sequences: DataFrame, seed: int = 0) -> RandomForestClassificationModel:
@@ -158,8 +168,9 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
 
 def _timed_moves(moves: DataFrame) -> DataFrame:
     """Labelled latest copies with ``time_spent`` and ``time_left`` as shares from 0 to 1."""
+    in_order = _in_order(moves)
     # The side's previous move is two plies back, which the window that all other features use can see.
-    start_clock = F.when(F.lag("ply", 2).over(_in_order()) == F.col("ply") - 2, F.lag("clock", 2).over(_in_order()))
+    start_clock = F.when(F.lag("ply", 2).over(in_order) == F.col("ply") - 2, F.lag("clock", 2).over(in_order))
     shares = {
         "time_spent": clocks.time_ratio(F.col("start_clock"), F.col("increment"), F.col("clock")),
         "time_left": F.try_divide("start_clock", "game_time"),
@@ -168,8 +179,8 @@ def _timed_moves(moves: DataFrame) -> DataFrame:
     return with_labels(latest_copies(moves)).withColumn("start_clock", start_clock).withColumns(clamped)
 
 
-def _in_order() -> WindowSpec:
-    return Window.partitionBy(*SILVER_GAME_KEY).orderBy("ply")
+def _in_order(moves: DataFrame) -> WindowSpec:
+    return Window.partitionBy(*game_key(moves)).orderBy("ply")
 
 
 def _fold(folds: int) -> Column:
@@ -180,11 +191,13 @@ def _for_mover(for_white: Column) -> Column:
     return for_white * F.when(F.col("turn"), 1).otherwise(-1)
 
 
-def _material(board: Column, case: Callable[[str], str]) -> Column:
-    return sum(
-        value * (F.octet_length(board) - F.octet_length(F.replace(board, F.lit(case(piece)))))
-        for piece, value in PIECE_VALUES.items()
-    )
+def _placement_weights() -> np.ndarray:
+    """Takes a board tensor to, for each side: its material in each quarter, its pawns' advance and its king's place."""
+    black, piece, rank, file = np.indices((2, 6, 8, 8)).reshape(4, -1)
+    advance, worth = np.where(black, 7 - rank, rank), np.array([*PIECE_VALUES.values(), 0])[piece]
+    quarters = [worth * (advance // 4 == half) * (file // 4 == wing) for half in (0, 1) for wing in (0, 1)]
+    figures = [*quarters, advance * (piece == 0), file * (piece == 5), advance * (piece == 5)]
+    return np.column_stack([figure * (black == side) for side in (0, 1) for figure in figures]).astype(np.float32)
 
 
 def _feature_array(*features: Column) -> Column:

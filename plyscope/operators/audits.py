@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 from plyscope import schemas
 from plyscope.operators.moves import latest_copies, with_clock_use, with_judgement, with_ply, with_previous_ply
 from plyscope.operators.skew import route_hot_keys, running_total, value_at_rank
-from plyscope.schemas import MOVE_KEY, SILVER_GAME_KEY
+from plyscope.operators.validation import OK
+from plyscope.schemas import SILVER_GAME_KEY, game_key, move_key
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def totals(moves: DataFrame) -> DataFrame:
-    """One row with the exact numbers of rows, game ids, games and errors."""
-    by_game = with_judgement(moves).groupBy(*SILVER_GAME_KEY)
-    games = by_game.agg(F.count("*").alias("moves"), F.count_if("is_error").alias("errors"))
-    return games.agg(
-        _sum_or_zero("moves").alias("total_moves"),
+def game_sizes(moves: DataFrame) -> DataFrame:
+    """Each game's ``count`` of rows, and its ``errors``."""
+    by_game = with_judgement(moves).groupBy(*game_key(moves))
+    return by_game.agg(F.count("*").alias("count"), F.count_if("is_error").alias("errors"))
+
+
+def totals(sizes: DataFrame) -> DataFrame:
+    """One row with the exact numbers of rows, game ids, games and errors, from the :func:`game_sizes`."""
+    return sizes.agg(
+        _sum_or_zero("count").alias("total_moves"),
         F.count_distinct("game_id").alias("total_game_ids"),
         F.count("*").alias("total_games"),
         _sum_or_zero("errors").alias("error_moves"),
@@ -28,21 +33,22 @@ def totals(moves: DataFrame) -> DataFrame:
 
 def repeated_move_keys(moves: DataFrame) -> DataFrame:
     """The move keys that stand in more than one row, with their number of ``copies``."""
-    return moves.groupBy(*MOVE_KEY).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    return moves.groupBy(*move_key(moves)).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
-def duplicate_moves(moves: DataFrame) -> DataFrame:
+def duplicate_moves(moves: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """The repeated move keys, with the numbers of batch files and of different scores among their copies.
 
-    Few keys are repeated, so only their rows pay for the distinct counts. Hot games go to those counts directly.
+    Few keys are repeated, so only their rows pay for the distinct counts. Hot games go to those counts directly; pass
+    the :func:`game_sizes` if they are at hand.
     """
 
     def repeated(rows: DataFrame) -> DataFrame:
-        counted = rows.withColumn("copies", F.count("*").over(Window.partitionBy(*MOVE_KEY)))
+        counted = rows.withColumn("copies", F.count("*").over(Window.partitionBy(*move_key(moves))))
         return counted.where("copies > 1").drop("copies")
 
-    candidates = route_hot_keys(moves, SILVER_GAME_KEY, ordinary=repeated)
-    counts = candidates.groupBy(*MOVE_KEY).agg(
+    candidates = route_hot_keys(moves, game_key(moves), repeated, lambda rows: rows, sizes)
+    counts = candidates.groupBy(*move_key(moves)).agg(
         F.count("*").alias("copies"),
         F.count_distinct("batch_file").alias("batch_files"),
         F.count_distinct("cp_score", "eval_delta").alias("score_versions"),
@@ -76,7 +82,7 @@ def control_totals(moves: DataFrame) -> DataFrame:
     )
     return blocks.groupBy("time_control").agg(
         F.sum("moves").alias("moves"),
-        F.count_distinct(*SILVER_GAME_KEY).alias("games"),
+        F.count_distinct(*game_key(moves)).alias("games"),
         *(F.sum(name).alias(name) for name in ("move_keys", "null_clocks", "infinite_mates", "cp_sum")),
     )
 
@@ -120,7 +126,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def infinite_time_ratios(moves: DataFrame) -> DataFrame:
     """The moves whose clock changed although no time was available for them."""
     infinite = with_clock_use(moves).where(F.abs("time_ratio") == math.inf)
-    return infinite.select(*MOVE_KEY, "start_clock", "clock", "time_ratio")
+    return infinite.select(*move_key(moves), "start_clock", "clock", "time_ratio")
 
 
 def one_row_per_game_id(moves: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -128,12 +134,12 @@ def one_row_per_game_id(moves: DataFrame, columns: Sequence[str]) -> DataFrame:
     earliest_then_latest = F.struct(-F.col("ply"), *schemas.DELIVERY)
     games = (
         with_ply(moves)
-        .groupBy(*SILVER_GAME_KEY)
+        .groupBy(*game_key(moves))
         .agg(F.max_by(F.struct(*columns), earliest_then_latest).alias("first"), F.count("*").alias("moves"))
     )
     ids = games.groupBy("game_id").agg(
         F.min("game_offset").alias("game_offset"),
-        F.min_by("first", "game_offset").alias("first"),
+        F.min_by("first", F.struct(*reversed(game_key(moves)))).alias("first"),
         F.count("*").alias("games"),
         F.sum("moves").alias("moves"),
     )
@@ -143,7 +149,7 @@ def one_row_per_game_id(moves: DataFrame, columns: Sequence[str]) -> DataFrame:
 def game_continuity(moves: DataFrame) -> DataFrame:
     """The games that start late, lack plies, or hold a move whose score does not follow from the move before."""
     chained = with_previous_ply(with_ply(latest_copies(moves)), "cp_score")
-    games = chained.groupBy(*SILVER_GAME_KEY).agg(
+    games = chained.groupBy(*game_key(moves)).agg(
         F.min("ply").alias("first_ply"),
         F.max("ply").alias("last_ply"),
         (F.max("ply") - F.min("ply") + 1 - F.count("*")).alias("missing_plies"),
@@ -166,10 +172,20 @@ def ingested_games(silver: DataFrame) -> DataFrame:
     )
 
 
+def indexed_games(index: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """What became of each game of an index: its ``status``, and its :func:`ingested_games` figures if it has any."""
+    key = list(schemas.GAME_KEY)
+    games = index.join(ingested_games(silver), key, "left").join(quarantine.select(*key, "status"), key, "left")
+    status = F.when(F.col("moves").isNotNull(), OK).otherwise(F.col("status")).alias("status")
+    return games.select(*key, F.col("entry_no").alias("game_no"), status, "moves", "final_board", "delta_sum").fillna(
+        {"moves": 0}
+    )
+
+
 def _by_ply_block(moves: DataFrame, group: str, *figures: Column) -> DataFrame:
     """Rows and distinct ``move_keys`` per game and 64 plies. The plies are bits, so no move key is shuffled."""
     move_keys = F.expr("bit_count(bit_or(shiftleft(1L, int(ply & 63))))").alias("move_keys")
-    blocks = with_ply(moves).groupBy(group, *SILVER_GAME_KEY, F.shiftright("ply", 6))
+    blocks = with_ply(moves).groupBy(group, *game_key(moves), F.shiftright("ply", 6))
     return blocks.agg(F.count("*").alias("moves"), move_keys, *figures)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyscope.functions.clocks import utc_now
-from plyscope.operators.skew import lookup
+from plyscope.operators.skew import salted_lookup
 
 
 def max_offset(payload: Column) -> Column:
@@ -26,7 +26,7 @@ def pending_games(games: DataFrame, checkpoints: DataFrame) -> DataFrame:
     states = checkpoint_offsets(checkpoints).select(
         "archive_id", F.when(offset.isNull(), "corrupt").otherwise("valid").alias("checkpoint_state"), offset
     )
-    marked = lookup(games, states, ["archive_id"]).fillna("missing", ["checkpoint_state"])
+    marked = salted_lookup(games, states, "archive_id").fillna("missing", ["checkpoint_state"])
     return marked.where(offset.isNull() | (F.col("game_offset") > offset))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyscope.functions import boards, clocks, labels, movetext, tags
+from plyscope.operators.skew import lookup
 from plyscope.schemas import GAME_KEY
 
 # The silver columns that hold a whole number from a tag.
@@ -33,6 +34,9 @@ TAG_COLUMNS = {
 
 METADATA = ("game_id", "site", *RATING_TAGS, "eco", "time_control", "game_time", "increment", "result", "termination")
 
+# The tags that must agree, along with the moves, for two games to be the same one.
+IDENTIFYING_TAGS = ("Event", "Site", "Date", "Round", "White", "Black", "Result", "FEN")
+
 
 def distinct_games(games: DataFrame) -> DataFrame:
     """Each game once, however often it was delivered."""
@@ -147,6 +151,24 @@ def game_summaries(games: DataFrame) -> DataFrame:
     return parsed.select(*GAME_KEY, *columns, F.array_size("moves").cast("bigint").alias("moves"))
 
 
+def game_identities(games: DataFrame) -> DataFrame:
+    """Each row's number of ``moves``, and a SHA-256 ``identity`` of its main line and its ``IDENTIFYING_TAGS``."""
+    parsed = with_main_line(games).withColumn("header", tags.header(F.col("pgn")))
+    values = (tags.tag(F.col("header"), name).alias(name) for name in IDENTIFYING_TAGS)
+    described = F.to_json(F.struct("moves", *values))
+    moves = F.array_size("moves").cast("bigint").alias("moves")
+    return parsed.select(*GAME_KEY, moves, F.unhex(F.sha2(described, 256)).alias("identity"))
+
+
+def repeated_games(identities: DataFrame) -> DataFrame:
+    """From stored :func:`game_identities`, each game with moves that stands in several places, and the first place."""
+    played = distinct_games(identities.where("moves > 0"))
+    groups = played.groupBy("identity").agg(F.count("*").alias("copies"), F.min(F.struct(*GAME_KEY)).alias("first"))
+    firsts = (F.col("first")[name].alias(f"first_{name}") for name in GAME_KEY)
+    repeated = lookup(played, groups.where("copies > 1"), ["identity"], "inner")
+    return repeated.select(*GAME_KEY, "copies", *firsts, "moves")
+
+
 def event_counts(games: DataFrame) -> DataFrame:
     """The number of distinct games in each event, and of archives that hold one."""
     per_archive = tags_per_game(games, "event").groupBy("event", "archive_id").count()

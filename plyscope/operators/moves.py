@@ -11,27 +11,15 @@ from plyscope import schemas
 from plyscope.functions import boards, clocks, labels, scores, sharpness
 from plyscope.functions.bins import is_finite
 from plyscope.operators.skew import best_rows, lookup, route_hot_keys
-from plyscope.schemas import MOVE_KEY, SILVER_GAME_KEY
+from plyscope.schemas import game_key, move_key
 
 # The most distinct moves of hot games whose clocks are sent to every executor.
 _MAX_BROADCAST_MOVES = 500_000
 
 
-def latest_copies(moves: DataFrame, game: Sequence[str] = SILVER_GAME_KEY) -> DataFrame:
-    """One row per move, the copy written last, with its ``ply``.
-
-    The result is partitioned by game and sorted by ply, so windows and aggregates over games need no further shuffle.
-    The copies of a hot game are thinned out first, as they would all meet in one task.
-    """
-    move_key = [*game, "turn", "fullmove_number"]
-    thinned = route_hot_keys(moves, game, hot=partial(best_rows, key=move_key, precedence=list(schemas.DELIVERY)))
-    latest_first = Window.partitionBy(*game).orderBy("ply", *map(F.desc, schemas.DELIVERY))
-    return (
-        with_ply(thinned)
-        .withColumn("_superseded", F.lag("ply").over(latest_first).eqNullSafe(F.col("ply")))
-        .where(~F.col("_superseded"))
-        .drop("_superseded")
-    )
+def latest_copies(moves: DataFrame) -> DataFrame:
+    """One row per move, the copy written last, with its ``ply``. Each task sends on at most one copy of a move."""
+    return with_ply(best_rows(moves, move_key(moves), list(schemas.DELIVERY)))
 
 
 def with_ply(moves: DataFrame) -> DataFrame:
@@ -59,18 +47,22 @@ def with_labels(moves: DataFrame) -> DataFrame:
     )
 
 
-def with_clock_use(moves: DataFrame, game: Sequence[str] = SILVER_GAME_KEY, unique: bool = False) -> DataFrame:
+def with_clock_use(
+    moves: DataFrame, unique: bool = False, sizes: DataFrame | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``start_clock``, ``clock_delta`` and ``time_ratio``.
 
     ``start_clock`` is the same side's clock at the nearest lower move number, the largest if that move is repeated.
-    Pass ``unique`` if every move has a single row, which saves looking for games with very many copies.
+    Games with very many copies are looked for by a count. Pass ``unique`` if every move has a single row, or the
+    games' ``sizes`` if they are at hand, to save that. ``within`` names columns that set versions of a game apart.
     """
+    game = [*game_key(moves), *within]
     side = [*game, "turn"]
     if unique:
         timed = _with_previous_clock(moves, side)
     else:
         by_window, by_join = partial(_start_clock_by_window, side=side), partial(_start_clock_by_join, side=side)
-        timed = route_hot_keys(moves, game, ordinary=by_window, hot=by_join)
+        timed = route_hot_keys(moves, game, by_window, by_join, sizes)
     readings = F.col("start_clock"), F.col("increment"), F.col("clock")
     return timed.withColumns({"clock_delta": clocks.clock_delta(*readings), "time_ratio": clocks.time_ratio(*readings)})
 
@@ -103,19 +95,19 @@ def with_previous_ply(moves: DataFrame, *columns: str) -> DataFrame:
 
     ``moves`` holds each move once, with its ``ply``.
     """
-    in_order = Window.partitionBy(*SILVER_GAME_KEY).orderBy("ply")
+    in_order = Window.partitionBy(*game_key(moves)).orderBy("ply")
     follows = F.lag("ply").over(in_order) == F.col("ply") - 1
     return moves.withColumns({f"previous_{name}": F.when(follows, F.lag(name).over(in_order)) for name in columns})
 
 
-def gold_features(silver: DataFrame, game: Sequence[str] = SILVER_GAME_KEY, unique: bool = False) -> DataFrame:
-    """Add the gold columns, but for the tensor. ``game`` and ``unique`` are as in :func:`with_clock_use`."""
-    return with_labels(with_clock_use(silver, game, unique))
+def gold_features(silver: DataFrame, unique: bool = False, sizes: DataFrame | None = None) -> DataFrame:
+    """Add the gold columns, but for the tensor. ``unique`` and ``sizes`` are as in :func:`with_clock_use`."""
+    return with_labels(with_clock_use(silver, unique, sizes))
 
 
-def gold_rows(silver: DataFrame, game: Sequence[str] = SILVER_GAME_KEY, unique: bool = False) -> DataFrame:
+def gold_rows(silver: DataFrame, unique: bool = False, sizes: DataFrame | None = None) -> DataFrame:
     """Add all gold columns. Rows are put in the order of gold's folders before their tensors make them heavy."""
-    ordered = gold_features(silver, game, unique).sortWithinPartitions("time_control_type")
+    ordered = gold_features(silver, unique, sizes).sortWithinPartitions("time_control_type")
     return ordered.withColumn("fen_tensor", boards.board_tensor(F.col("board_fen")))
 
 
@@ -147,7 +139,7 @@ def finite_only(rows: DataFrame, column: str) -> DataFrame:
 def error_moves(moves: DataFrame) -> DataFrame:
     """Every error, with White's prospects before and after it."""
     return errors_only(with_labels(moves)).select(
-        *MOVE_KEY,
+        *move_key(moves),
         "move",
         scores.win_chance(F.col("cp_score") - F.col("eval_delta")).alias("chance_before"),
         scores.win_chance(F.col("cp_score")).alias("chance_after"),
@@ -161,14 +153,14 @@ def error_moves(moves: DataFrame) -> DataFrame:
 
 def think_times(moves: DataFrame) -> DataFrame:
     """The time that every move took, in seconds and as a share of the time available."""
-    return with_clock_use(moves).select(*MOVE_KEY, "clock", "start_clock", "clock_delta", "time_ratio")
+    return with_clock_use(moves).select(*move_key(moves), "clock", "start_clock", "clock_delta", "time_ratio")
 
 
 def wdl_timeline(moves: DataFrame) -> DataFrame:
     """Each game's win, draw and loss chances as a series, indexed from 0 without gaps."""
-    index = F.row_number().over(Window.partitionBy(*SILVER_GAME_KEY).orderBy("ply")) - 1
+    index = F.row_number().over(Window.partitionBy(*game_key(moves)).orderBy("ply")) - 1
     return with_labels(latest_copies(moves)).select(
-        *SILVER_GAME_KEY,
+        *game_key(moves),
         index.cast("bigint").alias("move_index"),
         "ply",
         "winning_chance",

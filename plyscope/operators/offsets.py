@@ -26,7 +26,7 @@ def first_games(games: DataFrame, limit: int) -> DataFrame:
     if limit <= int(games.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Up to this limit Spark discards the later games before the shuffle.
         rank = F.dense_rank().over(Window.partitionBy("archive_id").orderBy("game_offset"))
-        leading = distinct_games(games).withColumn("game_no", rank).where(F.col("game_no") <= limit)
+        leading = distinct_games(games.withColumn("game_no", rank).where(F.col("game_no") <= limit))
         return leading.withColumn("game_no", F.col("game_no").cast("bigint") - 1)
     ranked = running_total(distinct_games(games), ["archive_id"], "game_offset", F.lit(1), _GAME_BYTES)
     return ranked.withColumn("game_no", F.col("before")).where(F.col("game_no") < limit).drop("before", "total")

@@ -116,6 +116,20 @@ def severity_by_sharpness(move_tallies: DataFrame) -> DataFrame:
     return binned_severity(move_tallies, "total_chance", SHARPNESS_BINS)
 
 
+def condensed_moves(move_tallies: DataFrame) -> DataFrame:
+    """A few thousand tallies at most that give the same reports. One value of each bin stands for all in it."""
+    cell = "time_control_type", "breakpoint", "piece_type", SHARPNESS_BINS.index(F.col("total_chance")).alias("cell")
+    return move_tallies.groupBy(*cell).agg(F.min("total_chance").alias("total_chance"), *tallies.sums()).drop("cell")
+
+
+def condensed_clocks(clock_tallies: DataFrame) -> DataFrame:
+    """Like :func:`condensed_moves`, for the three clock reports."""
+    seconds, ratio = F.col("clock_delta"), F.col("time_ratio")
+    cell = THINK_TIME_BINS.index(seconds), TIME_RATIO_BINS.index(ratio), SEVERITY_RATIO_BINS.index(ratio)
+    values = F.min(seconds).alias("clock_delta"), F.min(ratio).alias("time_ratio")
+    return clock_tallies.groupBy(*cell).agg(*values, *tallies.sums()).select("clock_delta", "time_ratio", *COUNTS)
+
+
 def report_counts(move_tallies: DataFrame, clock_tallies: DataFrame) -> DataFrame:
     """The counts behind all seven reports in one table, by ``report`` and non-empty ``bucket``."""
 

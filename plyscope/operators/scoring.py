@@ -1,7 +1,7 @@
 """Giving positions their scores, and making silver rows of scored games.
 
-The standard start occurs in every game and common openings in many, so scores are attached by a join whose hot keys
-Spark can split.
+The standard start occurs in every game and common openings in many, so the joins that attach scores are salted for
+such positions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from plyscope import schemas
 from plyscope.functions import boards, scores
 from plyscope.operators.games import METADATA, with_move_traits
-from plyscope.operators.skew import best_rows, can_broadcast, lookup, narrow_to
-from plyscope.operators.validation import OK, explode_positions, with_last_move
+from plyscope.operators.skew import best_rows, can_broadcast, narrow_to, salted_lookup
+from plyscope.operators.validation import MISSING_SCORE, OK, explode_positions, with_last_move
 from plyscope.schemas import GAME_KEY
 
 CHANCES = ("winning_chance", "drawing_chance", "losing_chance")
 
+# The positions in which only pawns and White's knights have moved: few, but reached by a large share of all games.
+_EARLY_OPENING = r"\Arnbqkbnr/\S*/R[N1]BQKB[N1]R "
+
 
 def search_scores(log: DataFrame) -> DataFrame:
     """The searches of the engine's log that did not fail, with their scores as silver has them."""
@@ -38,10 +41,15 @@ def best_scores(known: DataFrame) -> DataFrame:
     return best_rows(search_scores(known), ["position_key"], schemas.SEARCH_PRECEDENCE)
 
 
+def scored_positions(known: DataFrame) -> DataFrame:
+    """The ``position_key`` of each position that has a score in the engine's log or in a score table."""
+    return (known if "cp_score" in known.columns else known.where(_succeeded())).select("position_key").distinct()
+
+
 def unscored_positions(positions: DataFrame, log: DataFrame) -> DataFrame:
     """The engine's work list: each position that no search has scored, with how often games reach it."""
     searches = log.groupBy("position_key").agg(F.max(_succeeded()).alias("scored"), F.count("*").alias("searches"))
-    unscored = lookup(positions, searches, ["position_key"]).where(~F.col("scored").eqNullSafe(True))
+    unscored = _by_position(positions, searches).where(~F.col("scored").eqNullSafe(True))
     return unscored.groupBy("position_key").agg(
         F.count("*").alias("occurrences"),
         F.count_distinct(*GAME_KEY).alias("games"),
@@ -61,25 +69,26 @@ def scored_moves(positions: DataFrame, position_scores: DataFrame) -> DataFrame:
         "eval_delta": F.col("cp_score") - F.lag("cp_score").over(in_order),
         "has_gap": F.max(F.col("cp_score").isNull()).over(whole_game),
     }
-    scored = lookup(positions, position_scores, ["position_key"]).withColumns(steps)
+    scored = _by_position(positions, position_scores).withColumns(steps)
     return scored.where(~F.col("has_gap") & F.col("eval_delta").isNotNull()).drop("has_gap")
 
 
 def silver_rows(checked: DataFrame, position_scores: DataFrame) -> DataFrame:
-    """``archive_id`` and the silver columns for every move of the accepted games.
+    """``archive_id``, the silver columns, ``score_id`` and ``search_depth`` for every move of the accepted games.
 
     ``checked`` comes from :func:`~plyscope.operators.validation.check_games` and is read twice, so store it first.
     The game-level columns are joined last, which keeps them out of both shuffles of the moves.
     """
     positions = with_last_move(explode_positions(checked)).select(*GAME_KEY, "ply", "position_key", "move", "clock")
     moves = scored_moves(positions, position_scores)
-    return as_silver(moves.join(checked.select(*GAME_KEY, *METADATA), list(GAME_KEY), "left"))
+    described = moves.join(checked.select(*GAME_KEY, *METADATA), list(GAME_KEY), "left")
+    return as_silver(described, "score_id", "search_depth")
 
 
-def as_silver(moves: DataFrame) -> DataFrame:
+def as_silver(moves: DataFrame, *keep: str) -> DataFrame:
     """Complete scored moves by what follows from their ``ply``, ``move`` and ``position_key``."""
     complete = with_move_traits(moves).withColumn("board_fen", boards.placement(F.col("position_key")))
-    return complete.select("archive_id", *schemas.SILVER)
+    return complete.select("archive_id", *schemas.SILVER, *keep)
 
 
 def scores_in_reach(checked: DataFrame, known: DataFrame) -> DataFrame:
@@ -93,11 +102,10 @@ def scores_in_reach(checked: DataFrame, known: DataFrame) -> DataFrame:
     return narrow_to(known, explode_positions(checked), ["position_key"], positions)
 
 
-def rejected_games(checked: DataFrame, log: DataFrame) -> DataFrame:
+def rejected_games(checked: DataFrame, known: DataFrame) -> DataFrame:
     """The checked games that an ingest turns down, with their text, final ``status`` and ``bad_ply``."""
-    scored = log.where(_succeeded()).select("position_key").distinct()
     positions = explode_positions(checked).select(*GAME_KEY, "ply", "position_key")
-    unscored = lookup(positions, scored, ["position_key"], "left_anti")
+    unscored = _by_position(positions, scored_positions(known), "left_anti")
     gaps = unscored.groupBy(*GAME_KEY).agg(F.min("ply").alias("first_gap"))
     rejected = checked.join(gaps, list(GAME_KEY), "left").where(
         (F.col("status") != OK) | F.col("first_gap").isNotNull()
@@ -113,8 +121,12 @@ def games_left_out(checked: DataFrame, silver: DataFrame) -> DataFrame:
     return _as_rejected(checked.join(silver.select(*GAME_KEY).distinct(), list(GAME_KEY), "left_anti"))
 
 
+def _by_position(positions: DataFrame, per_position: DataFrame, how: str = "left") -> DataFrame:
+    return salted_lookup(positions, per_position, "position_key", how, hot=F.col("position_key").rlike(_EARLY_OPENING))
+
+
 def _as_rejected(games: DataFrame) -> DataFrame:
-    return games.replace(OK, "missing_score", ["status"]).select(*schemas.REJECTED_GAMES)
+    return games.replace(OK, MISSING_SCORE, ["status"]).select(*schemas.REJECTED_GAMES)
 
 
 def _succeeded() -> Column:

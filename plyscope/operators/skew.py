@@ -9,9 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is hot if it has more rows than this. Only so many of the hottest are singled out, which bounds their list.
+# A key is hot if it has more rows than this.
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 10_000
+
+# The most whole keys that are sent to every executor.
+MAX_BROADCAST_KEYS = 100_000
+
+# The rows of a hot join key are spread over this many tasks.
+SALTS = 32
 
 # The most key hashes, of 8 bytes each, that are sent to every executor.
 MAX_BROADCAST_HASHES = 4_000_000
@@ -29,21 +34,24 @@ def best_rows(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) ->
 
 
 def route_hot_keys(
-    rows: DataFrame, key: Sequence[str], ordinary: Transform | None = None, hot: Transform | None = None
+    rows: DataFrame, key: Sequence[str], ordinary: Transform, hot: Transform, sizes: DataFrame | None = None
 ) -> DataFrame:
-    """Send the rows of hot keys through ``hot`` and all others through ``ordinary``, which may shuffle by ``key``.
+    """Send the rows of hot keys through ``hot``, and the others through ``ordinary``, which may shuffle by ``key``.
 
-    Copies of a row compress so well that Spark's own test for skew, which goes by bytes, can overlook them. This runs
-    a count over the key columns instead. A transform that is left out passes its rows on as they are.
+    Both give the same rows, but ``hot`` costs more. Copies of a row compress so well that Spark's own test for skew,
+    which goes by bytes, can overlook them. This counts the keys instead, unless the caller has their ``count`` in
+    ``sizes``. If the hot keys are too many to broadcast, all rows go through ``hot``.
     """
-    sizes = rows.groupBy(*key).count().where(f"count > {HOT_KEY_ROWS}")
-    hottest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count")
-    found = hottest.collect()
-    if not found:
-        return ordinary(rows) if ordinary else rows
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema))
-    most, rest = (rows.join(hot_keys, list(key), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
-    return (ordinary(most) if ordinary else most).unionByName(hot(rest) if hot else rest)
+    sizes = rows.groupBy(*key).count() if sizes is None else sizes
+    hot_keys = sizes.where(F.col("count") > HOT_KEY_ROWS).select(*key)
+    found = hot_keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if not len(found):
+        return ordinary(rows)
+    if len(found) > MAX_BROADCAST_KEYS:
+        return hot(rows)
+    listed = F.broadcast(rows.sparkSession.createDataFrame(found, hot_keys.schema))
+    most, rest = (rows.join(listed, list(key), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return ordinary(most).unionByName(hot(rest))
 
 
 def can_broadcast(keys: int) -> bool:
@@ -74,6 +82,18 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return joined.drop("_hash")
 
 
+def salted_lookup(
+    rows: DataFrame, per_key: DataFrame, key: str, how: str = "left", by: str = "game_offset", hot: Column | None = None
+) -> DataFrame:
+    """Like :func:`lookup`, but the rows of a key are always spread, ``by`` another column, over ``SALTS`` tasks.
+
+    That takes as many copies of ``per_key``. If it is large, ``hot`` limits this to the keys that meet a condition.
+    """
+    salts = F.lit(SALTS) if hot is None else F.when(hot, SALTS).otherwise(1)
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", F.pmod(F.hash(by), salts)).join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def stretch(position: Column, unit: float = 1.0) -> Column:
     """Cut an ordered group into consecutive stretches, for work in two levels: within stretches, then across them.
 
@@ -110,12 +130,3 @@ def running_total(rows: DataFrame, group: Sequence[str], order: str, weight: Col
 def value_at_rank(value: str, count: str, rank: Column) -> Column:
     """Aggregate over a :func:`running_total` of value counts: the value at a rank counted from 0."""
     return F.min(F.when(F.col("before") + F.col(count) > rank, F.col(value)))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that come from no more files than there are cores.
-
-    Spark sizes tasks by bytes, which leaves cores idle where the work per byte is high. Larger inputs pass unchanged.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) <= cores else rows

@@ -9,12 +9,15 @@ blocks are therefore grouped into consecutive *runs* and handled in three steps:
    it inherits. There is one outline per run, and the runs number about the square root of the blocks.
 3. Every run cuts its games, beginning with the inherited one.
 
-The bytes are shuffled once and stream through steps 1 and 3.
+The bytes stream through steps 1 and 3. They are shuffled once, or never if each task can fetch its own. A byte order
+mark before a tag counts as three bytes of that tag's line, and is left out of the text.
 """
 
 import re
+from codecs import BOM_UTF8
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby, islice, pairwise
 from operator import attrgetter
 
@@ -34,40 +37,44 @@ _BLANK_LINES = re.compile(rb"\n(?:[ \t\r]*+\n)++")
 _RUN_GRAIN = 16
 _ROWS_PER_BATCH = 1_000
 
+# Gives the bytes of a block, which is a named tuple of its columns.
+Fetch = Callable[[tuple], bytes]
 
-def split_games(blocks: DataFrame) -> DataFrame:
+
+def split_games(
+    blocks: DataFrame, text: bool = True, fetch: Fetch = attrgetter("content"), tasks: int | None = None
+) -> DataFrame:
     """One row per game of ``(archive_id, block_no, content)`` blocks, wherever the blocks were cut.
 
-    Gives ``archive_id``, ``game_no`` (from 0), ``game_offset`` (in bytes) and ``pgn``: the text with LF line ends,
-    U+FFFD for invalid UTF-8 and no trailing space. Damaged and cut-off games are included.
+    Gives ``archive_id``, ``game_no`` (from 0), ``game_offset`` (in bytes), ``is_last`` and, unless ``text`` is off,
+    ``pgn``: the text with LF line ends, U+FFFD for invalid UTF-8 and no trailing space. Damaged and cut-off games are
+    included. Blocks that hold no ``content`` need a way to ``fetch`` it, and a number of ``tasks`` that suits it.
     """
     run = ["archive_id", "run"]
+    by_run = [tasks, *run] if tasks else run
     run_no = stretch(F.floor(F.col("block_no") / _RUN_GRAIN), unit=1 / _RUN_GRAIN)
-    runs = blocks.select("archive_id", run_no.alias("run"), "block_no", "content")
+    runs = blocks.withColumn("run", run_no).repartition(*by_run)
     outlines = _map_ordered_groups(
         runs,
         run,
         "block_no",
-        _outline,
+        partial(_outline, fetch=fetch),
         "archive_id bigint, run bigint, first_block bigint, size bigint, lead binary, "
         "starts array<bigint>, tails array<binary>",
     )
     entries = _map_ordered_groups(
-        outlines,
+        outlines.repartition("archive_id"),
         ["archive_id"],
         "run",
         _chain_outlines,
         "archive_id bigint, run bigint, first_block bigint, inherited binary, "
         "offset bigint, game_no bigint, is_last boolean",
     )
-    entered = (
-        runs.repartition(*run)
-        .join(entries.hint("merge"), run, "left")
-        .withColumn("inherited", F.when(F.col("block_no") == F.col("first_block"), F.col("inherited")))
-    )
-    return _map_ordered_groups(
-        entered, run, "block_no", _cut_games, "archive_id bigint, game_no bigint, game_offset bigint, pgn string"
+    entered = runs.join(entries.repartition(*by_run).hint("merge"), run, "left").withColumn(
+        "inherited", F.when(F.col("block_no") == F.col("first_block"), F.col("inherited"))
     )
+    schema = "archive_id bigint, game_no bigint, game_offset bigint, is_last boolean" + ", pgn string" * text
+    return _map_ordered_groups(entered, run, "block_no", partial(_cut_games, fetch=fetch, text=text), schema)
 
 
 class _OpenGame:
@@ -104,15 +111,19 @@ def _paragraphs(chunks: Iterable[bytes]) -> Iterator[tuple[bytes, int]]:
 
 
 def _kind(paragraph: bytes) -> int:
-    lines = b"\n" + paragraph.rstrip(_BLANK)
+    lines = b"\n" + _unmarked(paragraph).rstrip(_BLANK)
     tag_lines = lines.count(b"\n[")
     return 0 if len(lines) == 1 else _TAGS * (tag_lines > 0) | _TEXT * (tag_lines < lines.count(b"\n"))
 
 
-def _outline(blocks: Iterator[tuple]) -> Iterator[tuple]:
+def _unmarked(text: bytes) -> bytes:
+    return text[len(BOM_UTF8) :] if text.startswith(BOM_UTF8 + b"[") else text
+
+
+def _outline(blocks: Iterator[tuple], fetch: Fetch) -> Iterator[tuple]:
     """Step 1. ``lead`` precedes the first sure paragraph; ``starts`` and ``tails`` cover the rest, per entry state."""
     first = next(blocks)
-    paragraphs = _paragraphs(block.content for block in chain([first], blocks))
+    paragraphs = _paragraphs(map(fetch, chain([first], blocks)))
     lead, _ = next(paragraphs)
     size, outcomes = len(lead), [_OpenGame(seen) for seen in (_TAGS, _TEXT, _COMPLETE)]
     for paragraph, kind in paragraphs:
@@ -137,22 +148,23 @@ def _chain_outlines(outlines: Iterator[tuple]) -> Iterator[tuple]:
         end += run.size
 
 
-def _cut_games(blocks: Iterator[tuple]) -> Iterator[tuple]:
+def _cut_games(blocks: Iterator[tuple], fetch: Fetch, text: bool) -> Iterator[tuple]:
     """Step 3. The game still open at the end belongs to the next run, if there is one."""
     first = next(blocks)
 
-    def pieces() -> Iterator[bytes]:
+    def pieces() -> Iterator[tuple[bytes, bool]]:
         game = _OpenGame()
-        for paragraph, kind in _paragraphs(chain([first.inherited, first.content], (b.content for b in blocks))):
+        for paragraph, kind in _paragraphs(chain([first.inherited, fetch(first)], map(fetch, blocks))):
             if closed := game.add(paragraph, kind):
-                yield closed
+                yield closed, False
         if first.is_last:
-            yield game.text
+            yield game.text, True
 
     offset, game_no = first.offset, first.game_no
-    for piece in pieces():
-        if text := piece.rstrip(_BLANK):
-            yield first.archive_id, game_no, offset, text.decode(errors="replace").replace("\r\n", "\n")
+    for piece, is_last in pieces():
+        if content := piece.rstrip(_BLANK):
+            place = first.archive_id, game_no, offset, is_last
+            yield (*place, _unmarked(content).decode(errors="replace").replace("\r\n", "\n")) if text else place
             game_no += 1
         offset += len(piece)
 
@@ -160,7 +172,7 @@ def _cut_games(blocks: Iterator[tuple]) -> Iterator[tuple]:
 def _map_ordered_groups(
     rows: DataFrame, group: Sequence[str], order: str, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each group through ``step`` in order. Unlike ``applyInArrow`` this has no fixed cost per group."""
+    """Stream the groups, by which ``rows`` is partitioned, through ``step``. This has no fixed cost per group."""
     names = [field.split()[0] for field in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,4 +184,4 @@ def _map_ordered_groups(
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.record_batch([pa.array(column) for column in zip(*chunk)], names=names)
 
-    return rows.repartition(*group).sortWithinPartitions(*group, order).mapInArrow(run, schema)
+    return rows.sortWithinPartitions(*group, order).mapInArrow(run, schema)

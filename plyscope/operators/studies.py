@@ -4,22 +4,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscope.functions.labels import time_control_type
+from plyscope.functions.scores import judgement, win_chance
 from plyscope.operators import tallies
 from plyscope.operators.moves import errors_only, latest_copies, with_clock_use, with_labels, with_previous_ply
 from plyscope.operators.reports import share_within
 from plyscope.operators.skew import running_total, value_at_rank
 from plyscope.operators.tallies import COUNTS, add_up, move_tallies
-from plyscope.schemas import SILVER_GAME_KEY
+from plyscope.schemas import game_key
 
 # Swings lie between 0 and 2; this unit cuts that range into some 1,400 stretches for exact ranking.
 _SWING_UNIT = 1e-6
 
+_FACTORS = ("time_control_type", "breakpoint", "piece_type")
+
 
 def game_scorecards(moves: DataFrame) -> DataFrame:
     """Errors, swings and the lowest clock of each side of each game."""
     return (
         move_tallies(latest_copies(moves))
-        .groupBy(*SILVER_GAME_KEY, "turn")
+        .groupBy(*game_key(moves), "turn")
         .agg(
             *tallies.sums(),
             F.avg("swing").alias("mean_swing"),
@@ -32,7 +35,7 @@ def game_scorecards(moves: DataFrame) -> DataFrame:
 
 def error_rates_by_opening(moves: DataFrame) -> DataFrame:
     """The share of each judgement over all moves of the games in each opening."""
-    games = add_up(move_tallies(latest_copies(moves)), "eco", *SILVER_GAME_KEY)
+    games = add_up(move_tallies(latest_copies(moves)), "eco", *game_key(moves))
     openings = games.groupBy("eco").agg(F.count("*").alias("games"), *tallies.sums())
     return openings.select("eco", "games", "moves", *tallies.judgement_rates())
 
@@ -41,7 +44,7 @@ def first_error_survival(moves: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of play without an error, by move number. A faultless side is censored at its end."""
     sides = (
         with_labels(latest_copies(moves))
-        .groupBy("time_control_type", *SILVER_GAME_KEY, "turn")
+        .groupBy("time_control_type", *game_key(moves), "turn")
         .agg(_first_error_move().alias("first_error"), F.max("fullmove_number").alias("last_move"))
     )
     endings = sides.groupBy("time_control_type", F.coalesce("first_error", "last_move").alias("fullmove_number")).agg(
@@ -104,13 +107,11 @@ def error_rate_cube(moves: DataFrame) -> DataFrame:
     Moves are added up per game first, so the cube multiplies a few rows per game and not every move.
     """
     dimensions = ["time_control_type", "category", "piece_type"]
-    per_game = add_up(
-        move_tallies(latest_copies(moves)), "time_control_type", "breakpoint", "piece_type", *SILVER_GAME_KEY
-    )
+    per_game = add_up(move_tallies(latest_copies(moves)), *_FACTORS, *game_key(moves))
     cube = (
         per_game.fillna("NONE", ["piece_type"])
-        .cube("time_control_type", "breakpoint", "piece_type")
-        .agg(F.count_distinct(*SILVER_GAME_KEY).alias("games"), *tallies.sums())
+        .cube(*_FACTORS)
+        .agg(F.count_distinct(*game_key(moves)).alias("games"), *tallies.sums())
         .withColumn("category", tallies.rating_category())
     )
     return cube.fillna("ALL", dimensions).select(*dimensions, "games", *COUNTS, *tallies.error_rate()).drop("errors")
@@ -133,7 +134,7 @@ def result_by_error_balance(moves: DataFrame) -> DataFrame:
     """How games end, by White's number of errors minus Black's."""
     games = (
         with_labels(latest_copies(moves))
-        .groupBy(*SILVER_GAME_KEY)
+        .groupBy(*game_key(moves))
         .agg(
             F.min_by("time_control", "ply").alias("time_control"),
             F.min_by("result", "ply").alias("result"),
@@ -199,6 +200,55 @@ def wdl_calibration(moves: DataFrame) -> DataFrame:
     )
 
 
+def error_rate_uncertainty(moves: DataFrame) -> DataFrame:
+    """The error rate by time control, by rating and by piece, each with a standard error that is clustered by game.
+
+    ``design_effect`` is how many times larger the variance is than it would be if all moves were independent.
+    """
+    levels = {
+        "time_control": F.col("time_control_type"),
+        "rating": tallies.rating_category(),
+        "piece": F.coalesce("piece_type", F.lit("NONE")),
+    }
+    cells = F.array(*(F.struct(F.lit(name).alias("factor"), level.alias("level")) for name, level in levels.items()))
+    game = game_key(moves)
+    fine = add_up(move_tallies(latest_copies(moves)).repartition(*game), *_FACTORS, *game)
+    per_game = add_up(fine.select(F.inline(cells), *game, *COUNTS), "factor", "level", *game)
+    # Games with equal counts are alike, so each level shrinks to a few rows before it needs its own totals.
+    shapes = per_game.groupBy("factor", "level", "moves", tallies.errors().alias("errors")).count()
+    games, n, e = F.col("count"), F.col("moves"), F.col("errors")
+    level_moves, level_errors = (F.sum(games * count).over(Window.partitionBy("factor", "level")) for count in (n, e))
+    residual = e.cast("decimal(19)") * level_moves - n.cast("decimal(19)") * level_errors
+    totals = shapes.withColumn("residual", residual.cast("double")).groupBy("factor", "level").agg(
+        F.sum(games).alias("games"),
+        F.sum(games * n).alias("moves"),
+        F.sum(games * e).alias("errors"),
+        F.sum(games * F.col("residual") ** 2).alias("scatter"),
+    )
+    rate = e / n
+    std_error = F.sqrt(F.try_divide("games", F.col("games") - 1) * F.col("scatter")) / n**2
+    design_effect = F.try_divide(std_error**2, rate * (1 - rate) / n)
+    figures = {"error_rate": rate, "std_error": std_error, "design_effect": design_effect}
+    return totals.withColumns(figures).drop("scatter")
+
+
+def judgement_definitions(moves: DataFrame) -> DataFrame:
+    """Moves by their judgement, which grades any swing, and by one that grades only a fall in the mover's chance.
+
+    That chance runs from 0 to 1, where a swing is measured from -1 to 1. ``None`` stands for no error.
+    """
+    for_mover, score, change = F.when(F.col("turn"), 1).otherwise(-1), F.col("cp_score"), F.col("eval_delta")
+    fall = for_mover * (win_chance(score - change) - win_chance(score)) / 2
+    return (
+        with_labels(latest_copies(moves))
+        .withColumns({"drop_judgement": judgement(fall), "mover_gained": for_mover * change > 0})
+        .fillna({"judgement": "None", "drop_judgement": "None", "mover_gained": False})
+        .groupBy("time_control_type", "judgement", "drop_judgement", "mover_gained")
+        .agg(F.count("*").alias("moves"))
+        .withColumn("share", share_within("moves", "time_control_type"))
+    )
+
+
 def _first_error_move() -> Column:
     return F.min(F.when(F.col("is_error"), F.col("fullmove_number")))
 

@@ -13,9 +13,6 @@ from plyscope.operators.moves import only_time_controls, with_clock_use, with_ju
 JUDGEMENT_COUNTS = {"Inaccuracy": "inaccuracies", "Mistake": "mistakes", "Blunder": "blunders"}
 COUNTS = ("moves", *JUDGEMENT_COUNTS.values())
 
-MOVE_DIMENSIONS = ("time_control_type", "breakpoint", "piece_type", "total_chance")
-CLOCK_DIMENSIONS = ("clock_delta", "time_ratio")
-
 
 def with_counts(judged: DataFrame) -> DataFrame:
     """Make each move with a ``judgement`` column a tally of one."""
@@ -24,13 +21,13 @@ def with_counts(judged: DataFrame) -> DataFrame:
 
 
 def move_tallies(silver: DataFrame) -> DataFrame:
-    """Silver rows as tallies with the ``MOVE_DIMENSIONS``. ``breakpoint`` is the upper edge of the rating bin."""
+    """Silver rows as labelled tallies. ``breakpoint`` is the upper edge of the rating bin."""
     return with_rating_bin(with_counts(with_labels(silver)))
 
 
-def clock_tallies(silver: DataFrame, time_control: str = "BULLET") -> DataFrame:
-    """The silver rows of one time control as tallies with the ``CLOCK_DIMENSIONS``."""
-    return with_counts(with_judgement(with_clock_use(only_time_controls(silver, time_control))))
+def clock_tallies(silver: DataFrame, time_control: str = "BULLET", sizes: DataFrame | None = None) -> DataFrame:
+    """The silver rows of one time control as tallies with their use of the clock. ``sizes`` is passed on."""
+    return with_counts(with_judgement(with_clock_use(only_time_controls(silver, time_control), sizes=sizes)))
 
 
 def with_rating_bin(moves: DataFrame) -> DataFrame:

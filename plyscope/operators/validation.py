@@ -12,7 +12,7 @@ from plyscope.functions.replay import position_keys
 from plyscope.operators.games import METADATA, RATING_TAGS, explode_plies, with_main_line, with_metadata
 from plyscope.schemas import GAME_KEY, REJECTED_GAMES
 
-OK = "ok"
+OK, MISSING_SCORE = "ok", "missing_score"
 
 CHECKED_COLUMNS = (*REJECTED_GAMES, *METADATA, "first_ply", "moves", "clocks", "positions")
 

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from plyscope.operators import annotations, offsets
 from plyscope.operators.games import distinct_games, game_summaries
-from plyscope.operators.skew import lookup, spread
-from plyscope.operators.splitting import split_games
+from plyscope.operators.skew import salted_lookup
 from plyscope.schemas import GAME_KEY
-from plyscope.sources.archives import read_blocks, read_games
+from plyscope.sources.archives import archive_ids, read_games
 from plyscope.sources.catalog import GAMES, OFFSET_INDEX
-from plyscope.sources.table import Table, publish
+from plyscope.sources.table import Table, is_stored, publish
 
 
 def index_entries(games: DataFrame) -> DataFrame:
@@ -23,10 +22,11 @@ def build_index(spark: SparkSession, archives_path: str, index_path: str) -> Dat
 
     The entries of the scanned archives are replaced and those of other archives are kept.
     """
-    blocks = read_blocks(spark, archives_path)
-    scanned = blocks.select("archive_id").distinct()
-    others = lookup(OFFSET_INDEX.read_or_empty(spark, index_path), scanned, ["archive_id"], "left_anti")
-    return OFFSET_INDEX.replace(index_entries(split_games(blocks)).unionByName(others), index_path)
+    entries = index_entries(read_games(spark, archives_path, text=False))
+    if is_stored(spark, index_path):
+        stored, scanned = OFFSET_INDEX.read(spark, index_path), archive_ids(spark, archives_path)
+        entries = entries.unionByName(salted_lookup(stored, scanned, "archive_id", "left_anti", by="entry_no"))
+    return OFFSET_INDEX.replace(entries, index_path)
 
 
 def repair_index(spark: SparkSession, index_path: str, repaired_path: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def repair_index(spark: SparkSession, index_path: str, repaired_path: str | None
 
 def split_archives(spark: SparkSession, archives_path: str, games_path: str) -> DataFrame:
     """Store the text of each game as a table. Files are ordered by offset, so a range of offsets reads little."""
-    return GAMES.replace(read_games(spark, archives_path), games_path)
+    return GAMES.overwrite(read_games(spark, archives_path), games_path, [archives_path])
 
 
 def summarise_archives(spark: SparkSession, archives_path: str, summaries_path: str) -> DataFrame:
@@ -51,9 +51,9 @@ def score_annotations(games: DataFrame, path: str) -> DataFrame:
 
     Games that cannot be judged are kept in the folder ``usable=false``, with the reason in ``set_aside``.
     """
-    evaluated = annotations.with_evaluations(spread(distinct_games(games))).select(
+    evaluated = annotations.with_evaluations(distinct_games(games)).select(
         *GAME_KEY, "first_ply", "moves", "evaluations", "set_aside", F.col("set_aside").isNull().alias("usable")
     )
-    stored = Table(dict(evaluated.dtypes), partition_by=["usable"]).replace(evaluated, path)
+    stored = Table(dict(evaluated.dtypes), partition_by=["usable"]).overwrite(evaluated, path)
     moves = annotations.annotated_moves(stored.where("usable"))
     return moves.select(*GAME_KEY, "ply", "move", "cp_score", "mate_in", "eval_delta", "judgement")

@@ -1,23 +1,22 @@
 """Silver to gold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plyscope.operators.audits import repeated_move_keys
 from plyscope.operators.moves import gold_rows
-from plyscope.plans.concurrency import together
+from plyscope.schemas import game_key
 from plyscope.sources.catalog import GOLD, read_silver
 from plyscope.sources.table import publish
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
-    """Replace the gold table by the labelled features of every silver row, and return it as stored.
+    """Overwrite the gold table with the labelled features of every silver row, and return it as stored.
 
-    Repeated moves are not dropped. Their keys are listed in the table ``<gold_path>/repeated_moves``.
+    Repeated moves are not dropped. Their keys are listed beside gold, in ``<gold_path>_repeated_moves``. Only repeats
+    can make a game large, so that list also tells which games need care.
     """
     silver = read_silver(spark, silver_path)
-    gold, _ = together(
-        spark,
-        lambda: GOLD.replace(gold_rows(silver), gold_path),
-        lambda: publish(repeated_move_keys(silver), f"{gold_path}/repeated_moves"),
-    )
-    return gold
+    repeats = publish(repeated_move_keys(silver), f"{gold_path.rstrip('/')}_repeated_moves")
+    sizes = repeats.groupBy(*game_key(silver)).agg(F.sum("copies").alias("count"))
+    return GOLD.overwrite(gold_rows(silver, sizes=sizes), gold_path, [silver_path])

@@ -2,119 +2,149 @@
 
 An ingest writes the tables ``silver`` and ``quarantine`` below its output folder. Every game ends up in exactly one of
 them; a bad game never stops a run. Games are parsed and replayed once, into a scratch table.
-
-``scores`` is the engine's log or, which saves a shuffle, the score table that
-:func:`~plyscope.plans.upkeep.merge_scores` keeps.
 """
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plyscope.operators import annotations, checkpoints, scoring
 from plyscope.operators.games import distinct_games
-from plyscope.operators.offsets import first_games
-from plyscope.operators.skew import lookup, spread
-from plyscope.operators.validation import OK, check_games
+from plyscope.operators.skew import running_total, salted_lookup
+from plyscope.operators.validation import MISSING_SCORE, OK, check_games
 from plyscope.plans.archives import index_entries
 from plyscope.schemas import GAME_KEY
-from plyscope.sources.archives import read_games
+from plyscope.sources.archives import Selection, read_games
 from plyscope.sources.catalog import CHECKPOINTS, GAMES, INGESTED_SILVER, OFFSET_INDEX, QUARANTINE
 from plyscope.sources.scratch import staged
 from plyscope.sources.table import Table, is_stored
 
+GAMES_PER_STEP = 1_000_000
+
+# The engine's log; or the table that ``merge_scores`` keeps, which saves a shuffle; or a function that is shown the
+# checked games of each step and returns either, such as ``searching_log``.
+Scores = DataFrame | Callable[[DataFrame], DataFrame]
+
+_KEY = list(GAME_KEY)
+
 
 def ingest_archives(
     spark: SparkSession,
     archives_path: str,
-    scores: DataFrame,
+    scores: Scores,
     output: str,
     max_games: int | None = None,
     index_path: str | None = None,
-    batch_id: int | None = None,
+    layout: Table = INGESTED_SILVER,
 ) -> DataFrame:
-    """Replace silver and the quarantine by the games of the archives, and return silver as stored.
+    """Overwrite silver and the quarantine with the games of the archives, and return silver as stored.
 
-    The offset index is built unless one is stored at ``index_path``, by default ``<output>/index``. ``max_games``
-    takes the first games of each archive by that index, before any is validated.
+    The offset index of whole archives is built unless one is stored at ``index_path``, by default ``<output>/index``.
+    ``max_games`` takes the first games of each archive, before any is validated; such a trial reads only their bytes,
+    and builds no index unless ``index_path`` is given.
     """
-    index_path = index_path or f"{output}/index"
-    games = read_games(spark, archives_path)
-    if max_games is not None:
-        if not is_stored(spark, index_path):
-            OFFSET_INDEX.replace(index_entries(games), index_path)
-        games = games.join(first_games(OFFSET_INDEX.read(spark, index_path), max_games), list(GAME_KEY), "left_semi")
-    with staged(spark, check_games(spread(games), "game_no"), "checked") as checked:
-        if not is_stored(spark, index_path):
-            OFFSET_INDEX.replace(index_entries(checked), index_path)
-        silver, _ = _store(checked, scores, output, Table.replace, batch_id)
+    if max_games is None:
+        index_path = index_path or f"{output}/index"
+    games = read_games(spark, archives_path, Selection(max_games))
+    with staged(spark, check_games(games, "game_no"), "checked") as checked:
+        if index_path and not is_stored(spark, index_path):
+            all_games = checked if max_games is None else read_games(spark, archives_path, text=False)
+            OFFSET_INDEX.replace(index_entries(all_games), index_path)
+        silver, _ = _store(checked, scores, output, layout, Table.overwrite)
     return silver
 
 
 def append_games(
-    spark: SparkSession, games: DataFrame, scores: DataFrame, output: str, batch_id: int | None = None
+    games: DataFrame, scores: Scores, output: str, batch_id: int | None = None, layout: Table = INGESTED_SILVER
 ) -> tuple[DataFrame, DataFrame]:
     """Append distinct, new games to silver and to the quarantine, and return the rows added to each."""
-    with staged(spark, check_games(spread(games)), "checked") as checked:
-        return _store(checked, scores, output, Table.append, batch_id)
+    with staged(games.sparkSession, check_games(games), "checked") as checked:
+        return _store(checked, scores, output, layout, partial(Table.append, batch_id=batch_id))
 
 
 def ingest_annotated(spark: SparkSession, games: DataFrame, output: str) -> DataFrame:
-    """Replace silver and the quarantine, scoring moves by their games' ``[%eval]`` notes, and return silver."""
-    with staged(spark, annotations.check_annotated_games(spread(distinct_games(games))), "checked") as checked:
-        QUARANTINE.replace(checked.where(F.col("status") != OK), f"{output}/quarantine")
-        return INGESTED_SILVER.replace(annotations.annotated_silver(checked), f"{output}/silver")
+    """Overwrite silver and the quarantine, scoring moves by their games' ``[%eval]`` notes, and return silver."""
+    with staged(spark, annotations.check_annotated_games(distinct_games(games)), "checked") as checked:
+        QUARANTINE.overwrite(checked.where(F.col("status") != OK), f"{output}/quarantine")
+        return INGESTED_SILVER.overwrite(annotations.annotated_silver(checked), f"{output}/silver")
 
 
 def validate_games(spark: SparkSession, games: DataFrame, log: DataFrame, output: str) -> DataFrame:
     """A dry run: sort the games into the tables ``accepted`` and ``quarantine``, and return the verdict on each."""
-    checks = check_games(spread(distinct_games(games))).select(*QUARANTINE.columns, "first_ply", "moves", "positions")
+    checks = check_games(distinct_games(games)).select(*QUARANTINE.columns, "first_ply", "moves", "positions")
     with staged(spark, checks, "checked") as checked:
-        turned_down = scoring.rejected_games(checked, scoring.scores_in_reach(checked, log))
-        rejected = QUARANTINE.replace(turned_down, f"{output}/quarantine")
-        accepted = GAMES.replace(checked.join(rejected, list(GAME_KEY), "left_anti"), f"{output}/accepted")
+        rejected = QUARANTINE.overwrite(scoring.rejected_games(checked, _known(checked, log)), f"{output}/quarantine")
+        accepted = GAMES.overwrite(checked.join(rejected, _KEY, "left_anti"), f"{output}/accepted")
     return rejected.unionByName(accepted.withColumn("status", F.lit(OK)), allowMissingColumns=True).drop("pgn")
 
 
 def resume_ingest(
     spark: SparkSession,
     games: DataFrame,
-    scores: DataFrame,
+    scores: Scores,
     output: str,
-    checkpoint_path: str,
+    checkpoint_path: str | None,
     resume: bool = True,
     inherited: DataFrame | None = None,
-    batches: int = 2,
+    games_per_step: int = GAMES_PER_STEP,
+    layout: Table = INGESTED_SILVER,
 ) -> DataFrame:
-    """Append the unfinished games to silver in ``batches`` steps, and return each archive's state afterwards.
+    """Append the unfinished games to silver, so many at a time, and return each archive's state afterwards.
 
-    Each step takes the next stretch of every archive and then moves the checkpoints, so none passes an unfinished
-    game. A stop between the two is harmless: games that are already stored are recognised and not written again.
-    ``inherited`` holds the checkpoints of an earlier ingest that wrote elsewhere. Without ``resume`` the checkpoints
-    skip nothing, which fills in the games below them.
+    Games are taken in file order and each step then moves the checkpoints, if any are kept, so none passes an
+    unfinished game. A stop between the two is harmless: games that are already stored are not written again.
+    Quarantined games that only lacked a score are admitted once they have it. ``inherited`` holds the checkpoints of an
+    earlier ingest that wrote elsewhere. Without ``resume`` the checkpoints skip nothing.
     """
-    if batches < 1:
-        raise ValueError(f"An ingest needs at least one batch, not {batches}.")
-    saved = CHECKPOINTS.read_or_empty(spark, checkpoint_path)
+    if games_per_step < 1:
+        raise ValueError(f"A step needs at least one game, not {games_per_step}.")
+    _admit_waiting(games, scores, output, layout)
+    saved = CHECKPOINTS.read_or_empty(spark, checkpoint_path) if checkpoint_path else CHECKPOINTS.scan(spark, [])
     saved = saved if inherited is None else saved.unionByName(inherited)
-    in_silver = INGESTED_SILVER.read_or_empty(spark, f"{output}/silver").select(*GAME_KEY, F.lit(True).alias("stored"))
-    unique = distinct_games(games.select(*GAMES.columns))
+    keys = games.select(*GAME_KEY).distinct()
     pending = (
-        (checkpoints.pending_games(unique, saved) if resume else unique)
-        .join(QUARANTINE.read_or_empty(spark, f"{output}/quarantine"), list(GAME_KEY), "left_anti")
-        .join(in_silver.distinct(), list(GAME_KEY), "left")
+        (checkpoints.pending_games(keys, saved) if resume else keys)
+        .join(QUARANTINE.read_or_empty(spark, f"{output}/quarantine"), _KEY, "left_anti")
+        .join(_games_in_silver(spark, output).withColumn("stored", F.lit(True)), _KEY, "left")
     )
-    numbered = _in_batches(pending, batches).select(*GAMES.columns, "stored", "batch")
-    with staged(spark, numbered, "pending", partition_by=["batch"]) as planned:
-        for (number,) in sorted(planned.select("batch").distinct().take(batches)):
-            batch = planned.where(F.col("batch") == number)
-            _, rejected = append_games(spark, batch.where(F.col("stored").isNull()), scores, output)
-            written = batch.join(rejected, list(GAME_KEY), "left_anti")
-            saved = CHECKPOINTS.replace(checkpoints.advanced(saved, written), checkpoint_path)
+    with staged(spark, pending.select(*GAME_KEY, "stored"), "pending") as pending:
+        steps = range(-(-pending.count() // games_per_step))
+        work = distinct_games(games.select(*GAMES.columns)).join(_in_steps(pending, games_per_step), _KEY)
+        with staged(spark, work if steps else work.limit(0), "steps", partition_by=["step"]) as planned:
+            for step in (planned.where(F.col("step") == number) for number in steps):
+                _, rejected = append_games(step.where(F.col("stored").isNull()), scores, output, layout=layout)
+                if checkpoint_path:
+                    written = step.join(rejected, _KEY, "left_anti")
+                    saved = CHECKPOINTS.replace(checkpoints.advanced(saved, written), checkpoint_path)
     return ingest_state(spark, games, output, saved)
 
 
+def catch_up(
+    spark: SparkSession,
+    archives_path: str,
+    scores: Scores,
+    output: str,
+    checkpoint_path: str | None = None,
+    selection: Selection = Selection(),
+    games_per_step: int = GAMES_PER_STEP,
+    layout: Table = INGESTED_SILVER,
+) -> DataFrame:
+    """Bring silver up to date with archives that may have appeared or grown since the last run, and return it.
+
+    With :func:`~plyscope.plans.scoring.searching_log` as ``scores``, this is the whole way from PGN files to scored
+    moves. Like :func:`resume_ingest`, it can be stopped and run again at any time. A ``selection`` that does not begin
+    at offset 0 neither uses nor moves the checkpoints, since games below it may be unfinished.
+    """
+    checkpoint_path = None if selection.lowest > 0 else checkpoint_path or f"{output}/checkpoints"
+    with staged(spark, read_games(spark, archives_path, selection), "games") as games:
+        _store_last_games(games, scores, output, layout)
+        whole = games.where("not is_last")
+        resume_ingest(spark, whole, scores, output, checkpoint_path, games_per_step=games_per_step, layout=layout)
+    return layout.read_or_empty(spark, f"{output}/silver")
+
+
 def ingest_state(spark: SparkSession, games: DataFrame, output: str, saved: DataFrame) -> DataFrame:
     """For each archive of ``games``: its skipped, written and rejected games, its silver rows and its checkpoint."""
     silver = INGESTED_SILVER.read_or_empty(spark, f"{output}/silver")
@@ -137,18 +167,65 @@ def ingest_state(spark: SparkSession, games: DataFrame, output: str, saved: Data
     return state.where(F.col("games") > 0).drop("games")
 
 
+def silver_of(checked: DataFrame, scores: Scores) -> DataFrame:
+    """The silver rows of stored, checked games."""
+    return scoring.silver_rows(checked, scoring.best_scores(_known(checked, scores)))
+
+
+def _known(checked: DataFrame, scores: Scores) -> DataFrame:
+    return scoring.scores_in_reach(checked, scores if isinstance(scores, DataFrame) else scores(checked))
+
+
 def _store(
-    checked: DataFrame, scores: DataFrame, output: str, write: Callable[..., DataFrame], batch_id: int | None
+    checked: DataFrame, scores: Scores, output: str, layout: Table, write: Callable[..., DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
     """The quarantine is written last, from the games that silver lacks, so its write marks the end of the step."""
-    rows = scoring.silver_rows(checked, scoring.best_scores(scoring.scores_in_reach(checked, scores)))
-    silver = write(INGESTED_SILVER, rows, f"{output}/silver", batch_id)
-    return silver, write(QUARANTINE, scoring.games_left_out(checked, silver), f"{output}/quarantine", batch_id)
+    silver = write(layout, silver_of(checked, scores), f"{output}/silver")
+    return silver, write(QUARANTINE, scoring.games_left_out(checked, silver), f"{output}/quarantine")
 
 
-def _in_batches(pending: DataFrame, batches: int) -> DataFrame:
-    """Number the games by which of ``batches`` equal byte ranges of their archive's pending part they start in."""
-    offset, low, high = F.col("game_offset"), F.col("low"), F.col("high")
-    spans = pending.groupBy("archive_id").agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
-    batch = F.least(F.floor((offset - low) / (high - low + 1) * batches), F.lit(batches - 1))
-    return lookup(pending, spans, ["archive_id"]).withColumn("batch", batch.cast("int"))
+def _admit_waiting(games: DataFrame, scores: Scores, output: str, layout: Table) -> None:
+    """Move those of the games that were quarantined for a score that now exists to silver."""
+    spark = games.sparkSession
+    quarantine = QUARANTINE.read_or_empty(spark, f"{output}/quarantine")
+    waiting = quarantine.where(F.col("status") == MISSING_SCORE).join(games, _KEY, "left_semi")
+    if waiting.isEmpty():
+        return
+    with staged(spark, check_games(waiting.select(*GAMES.columns)), "waiting") as checked:
+        with staged(spark, silver_of(checked, scores), "admitted") as admitted:
+            if not admitted.isEmpty():
+                layout.append(admitted.join(_games_in_silver(spark, output), _KEY, "left_anti"), f"{output}/silver")
+                QUARANTINE.replace(quarantine.join(admitted, _KEY, "left_anti"), f"{output}/quarantine")
+
+
+def _store_last_games(games: DataFrame, scores: Scores, output: str, layout: Table) -> None:
+    """An archive's last game may be only partly written, so the last games have a batch of silver to themselves.
+
+    It is redone whenever they differ from those noted in ``<output>/last_games``, or one of them waits for a score.
+    """
+    spark = games.sparkSession
+    noted = GAMES.read_or_empty(spark, f"{output}/last_games")
+    quarantine = QUARANTINE.read_or_empty(spark, f"{output}/quarantine")
+    last = games.where("is_last").select(*GAMES.columns).union(noted.join(games, _KEY, "left_anti"))
+    waiting = quarantine.where(F.col("status") == MISSING_SCORE).join(last, _KEY, "left_semi")
+    if last.union(noted).groupBy(*GAMES.columns).count().where("count = 1").isEmpty() and waiting.isEmpty():
+        return
+    versions = games.select(*GAME_KEY, F.octet_length("pgn").alias("length"))
+    outgrown = quarantine.join(versions, _KEY).where(F.octet_length("pgn") != F.col("length"))
+    with staged(spark, check_games(last), "last") as checked:
+        silver = layout.overwrite(silver_of(checked, scores), f"{output}/silver/batch=0")
+        others = quarantine.join(outgrown.select(_KEY).union(checked.select(_KEY)), _KEY, "left_anti")
+        QUARANTINE.replace(others.union(scoring.games_left_out(checked, silver)), f"{output}/quarantine")
+        GAMES.replace(checked, f"{output}/last_games")
+
+
+def _games_in_silver(spark: SparkSession, output: str) -> DataFrame:
+    return INGESTED_SILVER.read_or_empty(spark, f"{output}/silver").select(*GAME_KEY).distinct()
+
+
+def _in_steps(pending: DataFrame, games_per_step: int) -> DataFrame:
+    """Number the games by archive and offset, and add the ``step`` that each falls in."""
+    earlier = F.sum("count").over(Window.orderBy("archive_id")) - F.col("count")
+    archives = pending.groupBy("archive_id").count().select("archive_id", earlier.alias("earlier"))
+    ranked = salted_lookup(running_total(pending, ["archive_id"], "game_offset", F.lit(1)), archives, "archive_id")
+    return ranked.selectExpr(*pending.columns, f"(earlier + before) div {games_per_step} as step")

@@ -58,14 +58,14 @@ def classify_errors(delivered: DataFrame, output: str, folds: int = 3) -> DataFr
     return predictions
 
 
-def forecast_errors(delivered: DataFrame, output: str, folds: int = 5) -> DataFrame:
-    """After every move, forecast how soon the game's next error comes.
+def forecast_errors(delivered: DataFrame, output: str, folds: int = 5, length: int = 4) -> DataFrame:
+    """After every move, forecast how soon the game's next error comes, from the whole game so far.
 
-    One of the ``folds`` of games is ``held_out`` of training. Stores the returned ``forecasts``, their ``quality`` on
-    those games, and below ``models`` the forest that ``quality`` names.
+    The last ``length`` plies are also seen one by one. One of the ``folds`` of games is ``held_out`` of training.
+    Stores the returned ``forecasts``, their ``quality`` on those games, and below ``models`` the forest named there.
     """
     spark = delivered.sparkSession
-    split = prediction.move_sequences(delivered, folds).withColumn("held_out", F.col("fold") == 0).drop("fold")
+    split = prediction.move_sequences(delivered, folds, length).withColumn("held_out", F.col("fold") == 0).drop("fold")
     with staged(spark, split, "sequences") as sequences:
         training = sequences.where(~F.col("held_out"))
         if training.isEmpty():

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from plyscope.operators import audits, reports
-from plyscope.operators.tallies import CLOCK_DIMENSIONS, MOVE_DIMENSIONS, add_up, clock_tallies, move_tallies
+from plyscope.operators.tallies import clock_tallies, move_tallies
 from plyscope.plans.concurrency import together
 from plyscope.sources.catalog import read_delivered
+from plyscope.sources.scratch import staged
 from plyscope.sources.table import publish
 
 
@@ -16,28 +17,41 @@ def publish_reports(
 ) -> DataFrame:
     """Write two audits and the seven error reports as tables below ``reports_path``, replacing those of earlier runs.
 
-    The reports share two pre-aggregates, so silver is not scanned once for each. The clock reports cover the time
-    control ``clock_control``. Returns the counts behind all reports, which are stored as ``report_counts``.
+    Silver is condensed into two tables of bounded size, from which all reports are made. The clock reports cover the
+    time control ``clock_control``. Returns the counts behind all reports, which are stored as ``report_counts``.
     """
     silver = read_delivered(spark, silver_path)
-    cores = spark.sparkContext.defaultParallelism
-    by_move = add_up(move_tallies(silver), *MOVE_DIMENSIONS).coalesce(cores).persist()
-    by_clock = add_up(clock_tallies(silver, clock_control), *CLOCK_DIMENSIONS).coalesce(cores).persist()
-    tables = {
-        "report_counts": reports.report_counts(by_move, by_clock),
-        "silver_totals": audits.totals(silver),
-        "duplicate_moves": audits.duplicate_moves(silver),
-        "error_rates_by_rating": reports.error_rates_by_rating(by_move),
-        "error_rates_by_time_control": reports.error_rates_by_time_control(by_move),
-        "inaccuracy_rate_by_piece": reports.error_rates_by_piece(by_move, ["Inaccuracy"]),
-        "severity_by_sharpness": reports.severity_by_sharpness(by_move),
-        "error_rate_by_think_time": reports.error_rate_by_think_time(by_clock),
-        "error_rate_by_time_ratio": reports.error_rate_by_time_ratio(by_clock),
-        "severity_by_time_ratio": reports.severity_by_time_ratio(by_clock),
-    }
-    try:
-        stored = together(spark, *(partial(publish, rows, f"{reports_path}/{name}") for name, rows in tables.items()))
-    finally:
-        by_move.unpersist()
-        by_clock.unpersist()
-    return stored[0]
+
+    def store(**tables: DataFrame) -> None:
+        together(spark, *(partial(publish, rows, f"{reports_path}/{name}") for name, rows in tables.items()))
+
+    def fetch(condensed: DataFrame) -> DataFrame:
+        return spark.createDataFrame(condensed.toArrow(), condensed.schema).coalesce(1)
+
+    def move_reports() -> DataFrame:
+        by_move = fetch(reports.condensed_moves(move_tallies(silver)))
+        store(
+            error_rates_by_rating=reports.error_rates_by_rating(by_move),
+            error_rates_by_time_control=reports.error_rates_by_time_control(by_move),
+            inaccuracy_rate_by_piece=reports.error_rates_by_piece(by_move, ["Inaccuracy"]),
+            severity_by_sharpness=reports.severity_by_sharpness(by_move),
+        )
+        return by_move
+
+    def clock_reports(sizes: DataFrame) -> DataFrame:
+        by_clock = fetch(reports.condensed_clocks(clock_tallies(silver, clock_control, sizes)))
+        store(
+            error_rate_by_think_time=reports.error_rate_by_think_time(by_clock),
+            error_rate_by_time_ratio=reports.error_rate_by_time_ratio(by_clock),
+            severity_by_time_ratio=reports.severity_by_time_ratio(by_clock),
+        )
+        return by_clock
+
+    def audit(sizes: DataFrame) -> None:
+        store(silver_totals=audits.totals(sizes), duplicate_moves=audits.duplicate_moves(silver, sizes))
+
+    def by_game() -> DataFrame:
+        with staged(spark, audits.game_sizes(silver), "games") as sizes:
+            return together(spark, partial(clock_reports, sizes), partial(audit, sizes))[0]
+
+    return publish(reports.report_counts(*together(spark, move_reports, by_game)), f"{reports_path}/report_counts")

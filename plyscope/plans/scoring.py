@@ -1,7 +1,7 @@
 """Sending the positions that still lack a score to an engine."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice, tee
 
 import pyarrow as pa
@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 
 from plyscope.functions.clocks import utc_now
 from plyscope.operators.games import distinct_games
-from plyscope.operators.scoring import unscored_positions
-from plyscope.operators.skew import spread
-from plyscope.operators.validation import game_positions
+from plyscope.operators.scoring import scores_in_reach, unscored_positions
+from plyscope.operators.validation import explode_positions, game_positions
 from plyscope.sources.catalog import SCORE_LOG
 from plyscope.sources.engine import Scorer
 from plyscope.sources.scratch import staged
 
 DEFAULT_DEPTH = 14
 
-# A lost task repeats at most about this many searches.
-POSITIONS_PER_TASK = 10_000
+# A task makes about this many searches, which take a few minutes. By default a batch is one task for every core.
+POSITIONS_PER_TASK = 1_000
 
 _ANSWER = pa.schema(
-    {"position_key": pa.string(), "cp": pa.int64()} | dict.fromkeys(["mate", "wins", "draws", "losses"], pa.int32())
+    {"position_key": pa.string(), "cp": pa.int64()}
+    | dict.fromkeys(["mate", "wins", "draws", "losses", "search_depth"], pa.int32())
 )
 
 
@@ -34,31 +34,33 @@ def score_positions(
     scorer: Scorer,
     depth: int = DEFAULT_DEPTH,
     known: DataFrame | None = None,
-    positions_per_batch: int = 100_000_000,
+    positions_per_batch: int | None = None,
 ) -> DataFrame:
     """Search each position that ``games`` reach and the log lacks, once, and append the answers to the log.
 
     The log is its own checkpoint: it grows batch by batch, and a later run asks only for what is still unscored,
     which includes failed searches. ``known`` is a further log that is only read. Returns the log at ``log_path``.
     """
-    log = SCORE_LOG.read_or_empty(spark, log_path)
-    log = log if known is None else log.unionByName(known)
-    wanted = unscored_positions(game_positions(spread(distinct_games(games))), log).select("position_key")
-    with staged(spark, wanted, "unscored") as work_list:
-        positions = work_list.count()
-        batches = math.ceil(positions / positions_per_batch)
-        last_id = 0
-        for number in range(batches):
-            last_id = max(last_id, log.agg(F.max("score_id")).first()[0] or 0)
-            batch = work_list.where(F.pmod(F.xxhash64("position_key"), batches) == number)
-            tasks = max(spark.sparkContext.defaultParallelism, math.ceil(positions / batches / POSITIONS_PER_TASK))
-            answers = search_positions(batch.repartition(tasks, "position_key"), scorer, depth)
-            # Positions go to tasks by hash, so a repeated task hands out the same range of ids.
-            numbered = answers.withColumn("score_id", F.monotonically_increasing_id() + last_id + 1)
-            log = SCORE_LOG.append(numbered, log_path)
+    log = _whole_log(spark, log_path, known)
+    wanted = unscored_positions(game_positions(distinct_games(games)), log)
+    _search_and_log(wanted, log, log_path, scorer, depth, positions_per_batch)
     return SCORE_LOG.read_or_empty(spark, log_path)
 
 
+def searching_log(
+    log_path: str, scorer: Scorer, depth: int = DEFAULT_DEPTH, known: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """Scores for an ingest: the log, whose gaps are filled as in :func:`score_positions` when a step meets them."""
+
+    def filled_for(checked: DataFrame) -> DataFrame:
+        log = _whole_log(checked.sparkSession, log_path, known)
+        wanted = unscored_positions(explode_positions(checked), scores_in_reach(checked, log))
+        _search_and_log(wanted, log, log_path, scorer, depth)
+        return _whole_log(checked.sparkSession, log_path, known)
+
+    return filled_for
+
+
 def search_positions(positions: DataFrame, scorer: Scorer, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """A row of the score log, short of its id, for each ``position_key``. The scorer is called once per task."""
 
@@ -72,4 +74,29 @@ def search_positions(positions: DataFrame, scorer: Scorer, depth: int = DEFAULT_
 
     schema = ", ".join(f"{name} {SCORE_LOG.columns[name]}" for name in _ANSWER.names)
     searched = positions.select("position_key").mapInArrow(search, schema)
-    return searched.withColumns({"search_depth": F.lit(depth), "scored_at": utc_now()})
+    return searched.fillna({"search_depth": depth}).withColumn("scored_at", utc_now())
+
+
+def _whole_log(spark: SparkSession, log_path: str, known: DataFrame | None) -> DataFrame:
+    log = SCORE_LOG.read_or_empty(spark, log_path)
+    return log if known is None else log.unionByName(known)
+
+
+def _search_and_log(
+    wanted: DataFrame, log: DataFrame, log_path: str, scorer: Scorer, depth: int, per_batch: int | None = None
+) -> None:
+    spark = wanted.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # Each batch is a range of hashes. The work list is sorted by them, so a batch reads only its own part.
+    hashed = wanted.selectExpr("position_key", "shiftrightunsigned(xxhash64(position_key), 11) / pow(2, 53) as share")
+    with staged(spark, hashed.sortWithinPartitions("share"), "unscored") as work_list:
+        positions, last_id = work_list.count(), 0
+        batches = math.ceil(positions / (per_batch or cores * POSITIONS_PER_TASK))
+        for number in range(batches):
+            last_id = max(last_id, log.agg(F.max("score_id")).first()[0] or 0)
+            batch = work_list.where((F.col("share") >= number / batches) & (F.col("share") < (number + 1) / batches))
+            tasks = max(cores, math.ceil(positions / batches / POSITIONS_PER_TASK))
+            answers = search_positions(batch.repartition(tasks, "position_key"), scorer, depth)
+            # Positions go to tasks by hash, so a repeated task hands out the same range of ids.
+            numbered = answers.withColumn("score_id", F.monotonically_increasing_id() + last_id + 1)
+            log = SCORE_LOG.append(numbered, log_path)

@@ -1,30 +1,41 @@
 """The whole study in one run: archives to silver to gold to the rating report."""
 
-from dataclasses import replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plyscope.operators.moves import gold_rows
 from plyscope.operators.reports import rating_report_with_games
-from plyscope.plans.ingest import ingest_archives
+from plyscope.plans.ingest import Scores, ingest_archives
 from plyscope.schemas import GAME_KEY
 from plyscope.sources.catalog import GOLD, INGESTED_SILVER
-from plyscope.sources.table import holds_batch, publish
+from plyscope.sources.table import Table, publish
 
-# The same game may stand in two archives, so the study's gold keeps the archive of each move.
-_STUDY_GOLD = replace(GOLD, columns={"archive_id": "bigint"} | GOLD.columns)
+# How many stages of which edition are finished.
+_PROGRESS = Table({"edition": "int", "stages": "int"})
 
 
-def run_study(spark: SparkSession, archives_path: str, scores: DataFrame, output: str, edition: int = 1) -> DataFrame:
+def run_study(spark: SparkSession, archives_path: str, scores: Scores, output: str, edition: int = 1) -> DataFrame:
     """Write ``silver``, ``quarantine``, ``gold`` and ``rating_report`` below ``output``, and return the report.
 
-    Running the same ``edition`` again reuses every stage that was finished. Raise it when the inputs have changed.
+    Running the last ``edition`` again reuses every stage that was finished. Change it when the inputs have changed.
     """
-    if not holds_batch(spark, f"{output}/quarantine", edition):
-        ingest_archives(spark, archives_path, scores, output, batch_id=edition)
+    finished = dict(_PROGRESS.read_or_empty(spark, f"{output}/progress").take(1)).get(edition, -1)
+
+    def stage(number: int, run: Callable[[], object] = lambda: None) -> None:
+        if number > finished:
+            run()
+            progress = spark.range(0, 1, 1, 1).select(F.lit(edition).alias("edition"), F.lit(number).alias("stages"))
+            _PROGRESS.replace(progress, f"{output}/progress")
+
+    stage(0)
+    stage(1, lambda: ingest_archives(spark, archives_path, scores, output))
     silver = INGESTED_SILVER.read(spark, f"{output}/silver")
-    gold = _STUDY_GOLD.replace(gold_rows(silver, GAME_KEY, unique=True), f"{output}/gold", edition)
+    stage(2, lambda: GOLD.overwrite(gold_rows(silver, unique=True), f"{output}/gold"))
+    gold = GOLD.having(silver.columns).read(spark, f"{output}/gold")
     in_silver, in_gold = silver.count(), gold.count()
     if in_silver != in_gold:
         raise RuntimeError(f"Silver has {in_silver} rows but gold has {in_gold}; run a new edition.")
-    return publish(rating_report_with_games(gold, GAME_KEY), f"{output}/rating_report", edition)
+    stage(3, lambda: publish(rating_report_with_games(gold, GAME_KEY), f"{output}/rating_report"))
+    return spark.read.parquet(f"{output}/rating_report")

@@ -1,13 +1,15 @@
 """Keeping the silver and score tables compact and free of superseded rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyscope.operators.scoring import search_scores
-from plyscope.sources.catalog import DELIVERED_SILVER, POSITION_SCORES, SILVER, read_silver
+from plyscope.operators.skew import best_rows
+from plyscope.schemas import DELIVERY, SEARCH_PRECEDENCE, move_key
+from plyscope.sources.catalog import DELIVERED_SILVER, POSITION_SCORES, SILVER, read_silver, union_moves
 from plyscope.sources.table import Table
 
 
@@ -19,28 +21,30 @@ def consolidate_silver(
     Rebalancing merges small partitions and splits large ones, so a dominant time control gets many writers.
     """
     silver = read_silver(spark, *input_paths).hint("rebalance", *partition_by)
-    return replace(SILVER, partition_by=partition_by).replace(silver, output_path)
+    return replace(SILVER, partition_by=partition_by).overwrite(silver, output_path, input_paths)
 
 
-def merge_silver(delivered: DataFrame, path: str, loads: int = 1, fold: bool = False) -> DataFrame:
+def merge_silver(delivered: DataFrame, path: str, loads: int = 1) -> DataFrame:
     """Merge batch files into a table that holds the latest copy of each move, and return that table.
 
-    Files may come in any order and any number of times. A large backlog can be taken in several ``loads``, each
-    committed by itself. ``fold`` leaves the table as a single snapshot.
+    Files may come in any order and any number of times. A large backlog can be taken in several ``loads``, each of
+    which ends in a whole new snapshot.
     """
-    return _merge(DELIVERED_SILVER, _loads_by_time(delivered, "written_at", loads), path, fold)
+    return _merge(DELIVERED_SILVER, _loads_by_time(delivered, "written_at", loads), path, move_key, list(DELIVERY))
 
 
-def merge_scores(log: DataFrame, path: str, loads: int = 1, fold: bool = False) -> DataFrame:
+def merge_scores(log: DataFrame, path: str, loads: int = 1) -> DataFrame:
     """Like :func:`merge_silver`, from the engine's log into a table with the best search of each position."""
     parts = [search_scores(part) for part in _loads_by_time(log, "scored_at", loads)]
-    return _merge(POSITION_SCORES, parts, path, fold)
+    return _merge(POSITION_SCORES, parts, path, lambda rows: ["position_key"], SEARCH_PRECEDENCE)
 
 
-def _merge(table: Table, loads: list[DataFrame], path: str, fold: bool) -> DataFrame:
+def _merge(table: Table, loads: list[DataFrame], path: str, key_of: Callable, precedence: Sequence[str]) -> DataFrame:
+    merged = table.read_or_empty(loads[0].sparkSession, path)
     for load in loads:
-        table.merge(load, path, fold=fold and load is loads[-1])
-    return table.read(loads[0].sparkSession, path)
+        rows = union_moves(load.select(*table.having(load.columns).columns), merged)
+        merged = table.replace(best_rows(rows, key_of(rows), precedence), path)
+    return merged
 
 
 def _loads_by_time(backlog: DataFrame, time: str, loads: int) -> list[DataFrame]:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyscope.operators import checkpoints, offsets
-from plyscope.operators.games import with_tags
+from plyscope.operators.games import game_identities, repeated_games, with_tags
 from plyscope.plans import archives, ingest, study
 from plyscope.schemas import GAME_KEY
 from plyscope.sources.catalog import load, location
-from plyscope.sources.scratch import scratch_path
+from plyscope.sources.scratch import materialized, scratch_path
 
 
 def archive_offset_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,11 @@ def first_games(spark: SparkSession, data_dir: str, limit: int = 64) -> DataFram
     return offsets.first_games(sites, limit).select(*GAME_KEY, "game_no", "site")
 
 
+def archive_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that stand in more than one place in the archives, and that reports would thus count twice."""
+    return repeated_games(materialized(game_identities(load(spark, data_dir, "pgn_games")), "identities"))
+
+
 def index_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each stored index back to its valid beginning, and return how much of each was kept."""
     return archives.repair_index(spark, location(data_dir, "offset_index"), scratch_path(spark, "index"))

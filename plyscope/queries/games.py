@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plyscope.operators import annotations, games, scoring, validation
-from plyscope.operators.skew import spread
 from plyscope.plans import archives, ingest, upkeep
 from plyscope.sources.catalog import load
 from plyscope.sources.scratch import scratch_path
@@ -84,8 +83,8 @@ def unscored_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the engine's log, load by load, into a table with the best score of each position."""
     log = load(spark, data_dir, "engine_scores")
-    return upkeep.merge_scores(log, scratch_path(spark, "scores"), loads=2, fold=True)
+    return upkeep.merge_scores(log, scratch_path(spark, "scores"), loads=2)
 
 
 def _distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(games.distinct_games(load(spark, data_dir, "pgn_games")))
+    return games.distinct_games(load(spark, data_dir, "pgn_games"))

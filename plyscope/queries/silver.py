@@ -14,7 +14,7 @@ from plyscope.sources.scratch import scratch_path
 
 def silver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of moves, games and errors."""
-    return audits.totals(load(spark, data_dir, "silver_moves"))
+    return audits.totals(audits.game_sizes(load(spark, data_dir, "silver_moves")))
 
 
 def duplicate_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def silver_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batch files, load by load, into a table that holds each move once."""
     delivered = load(spark, data_dir, "silver_moves")
-    merged = upkeep.merge_silver(delivered, scratch_path(spark, "silver"), loads=2, fold=True)
+    merged = upkeep.merge_silver(delivered, scratch_path(spark, "silver"), loads=2)
     return merged.select(*MOVE_KEY, "move", "cp_score", "eval_delta", "winning_chance", "clock", "batch_file")
 
 

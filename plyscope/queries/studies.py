@@ -69,3 +69,13 @@ def error_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def trap_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred recurring positions in which players go wrong most often."""
     return studies.trap_positions(load(spark, data_dir, "silver_moves"), top=100)
+
+
+def error_rate_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard errors of the error rates by time control, rating and piece, to tell real differences from noise."""
+    return studies.error_rate_uncertainty(load(spark, data_dir, "silver_moves"))
+
+
+def judgement_definition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the judgements, which grade any swing, differ from grading only a fall in the mover's winning chance."""
+    return studies.judgement_definitions(load(spark, data_dir, "silver_moves"))

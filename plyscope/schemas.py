@@ -4,6 +4,8 @@ Schemas are declared and never inferred: a batch of games without clocks must no
 Scores and chances are always from White's view.
 """
 
+from pyspark.sql import DataFrame
+
 # A game in an archive.
 GAME_KEY = ("archive_id", "game_offset")
 
@@ -11,6 +13,9 @@ GAME_KEY = ("archive_id", "game_offset")
 SILVER_GAME_KEY = ("game_id", "game_offset")
 MOVE_KEY = (*SILVER_GAME_KEY, "turn", "fullmove_number")
 
+# Silver that an ingest wrote also names each move's archive, as does every table made from it.
+ORIGIN = {"archive_id": "bigint"}
+
 ARCHIVE_BLOCKS = {"archive_id": "bigint", "block_no": "bigint", "content": "binary"}
 
 GAMES = {"archive_id": "bigint", "game_offset": "bigint", "pgn": "string"}
@@ -107,3 +112,13 @@ GOLD = {
     "total_chance": "double",
     "fen_tensor": "array<tinyint>",
 }
+
+
+def game_key(moves: DataFrame) -> tuple[str, ...]:
+    """What identifies a game in these rows. Games of different archives can share both their id and their offset."""
+    return (*(name for name in ORIGIN if name in moves.columns), *SILVER_GAME_KEY)
+
+
+def move_key(moves: DataFrame) -> tuple[str, ...]:
+    """What identifies a move in these rows."""
+    return (*game_key(moves), "turn", "fullmove_number")

@@ -1,14 +1,22 @@
-"""PGN archives, either as files or as a table of raw blocks."""
+"""PGN archives, either as files or as a table of raw blocks.
 
+Spark lists the files, and each task fetches its own byte ranges with PyArrow, so both must be able to reach them.
+"""
+
+from codecs import BOM_UTF8
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyscope.operators.skew import salted_lookup
 from plyscope.operators.splitting import split_games
 from plyscope.sources import filesystem
 from plyscope.sources.catalog import ARCHIVE_BLOCKS
@@ -16,35 +24,160 @@ from plyscope.sources.catalog import ARCHIVE_BLOCKS
 # Plain and bzip2 files are read in parallel. The other codecs cannot be split, so one task unpacks each such file.
 PGN_SUFFIXES = (".pgn", ".pgn.bz2", ".pgn.gz", ".pgn.zst")
 
-_PGN_FILES = "*{" + ",".join(PGN_SUFFIXES) + "}"
+BLOCK_BYTES = 1 << 20
+
+_TASK_BYTES = 128 << 20
+
+# A generous size for a game, from which to guess how far a file must be read for so many of them.
+_GAME_BYTES = 4096
 
 
-def read_games(spark: SparkSession, path: str) -> DataFrame:
-    """``archive_id``, ``game_no``, ``game_offset`` and ``pgn`` of every game in the archives at ``path``."""
-    return split_games(read_blocks(spark, path))
+@dataclass(frozen=True)
+class Selection:
+    """The games of each archive that are among its first ``max_games`` and start from ``lowest`` to ``highest``."""
 
+    max_games: int | None = None
+    lowest: int = 0
+    highest: int | None = None
 
-def read_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of a PGN file, of a folder of them, or of a table of blocks, as ``(archive_id, block_no, content)``.
+    def passed(self) -> Column:
+        """Whether a split game comes after all selected ones."""
+        limits = F.col("game_no") >= F.lit(self.max_games), F.col("game_offset") > F.lit(self.highest)
+        return F.coalesce(limits[0] | limits[1], F.lit(False))
 
-    Spark's text reader drops a byte order mark, so offsets in a file that has one count from after it.
+
+def read_games(spark: SparkSession, path: str, selection: Selection = Selection(), text: bool = True) -> DataFrame:
+    """The :func:`~plyscope.operators.splitting.split_games` of a PGN file, a folder of them, or a table of blocks.
+
+    Of a plain file, little more than the part up to the last selected game is read.
     """
-    if not (path.endswith(PGN_SUFFIXES) or filesystem.exists(spark, f"{path}/{_PGN_FILES}")):
-        return ARCHIVE_BLOCKS.read(spark, path)
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=_PGN_FILES).select(
-        _archive_id(), F.col("_metadata.file_block_start"), F.col("value").cast("binary")
-    )
-    return lines.mapInArrow(_join_lines, ARCHIVE_BLOCKS.schema)
+    if not holds_files(spark, path):
+        games = split_games(ARCHIVE_BLOCKS.read(spark, path), text)
+    else:
+        files = archive_files(spark, path)
+        plain = _far_enough(files.where(_is_plain()), selection)
+        games = _split_files(plain, text)
+        if not files.where(~_is_plain()).isEmpty():
+            games = games.union(split_games(_unpacked(spark, path, files), text))
+    return games.where(~selection.passed() & (F.col("game_offset") >= selection.lowest))
+
+
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether the archives at ``path`` are files, and not a table of blocks."""
+    return path.endswith(PGN_SUFFIXES) or filesystem.exists(spark, f"{path}/{_named(*PGN_SUFFIXES)}")
+
+
+def archive_ids(spark: SparkSession, path: str) -> DataFrame:
+    """The ``archive_id`` of every archive at ``path``, empty ones included."""
+    archives = archive_files(spark, path) if holds_files(spark, path) else ARCHIVE_BLOCKS.read(spark, path)
+    return archives.select("archive_id").distinct()
 
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``archive_id`` of each PGN file at ``path``, which is a hash of its full ``path``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _PGN_FILES).load(path)
-    return files.select(_archive_id(), "path")
+    """The ``archive_id``, ``uri`` and ``size`` of each PGN file. The id hashes its name, so the folder can move."""
+    files = spark.read.format("binaryFile").load(path, pathGlobFilter=_named(*PGN_SUFFIXES))
+    return files.select(_archive_id(), F.col("_metadata.file_path").alias("uri"), F.col("length").alias("size"))
 
 
-def _archive_id() -> Column:
-    return F.xxhash64("_metadata.file_path").alias("archive_id")
+def new_blocks(spark: SparkSession, path: str, taken: DataFrame) -> DataFrame:
+    """The blocks, with their ``bytes``, that the PGN files hold beyond those already ``taken``.
+
+    A plain file may have grown at its end. A compressed one is taken once, whole.
+    """
+    ends = taken.groupBy("archive_id").agg(F.sum("bytes").alias("end"), (F.max("block_no") + 1).alias("next_block"))
+    files = archive_files(spark, path).join(ends, "archive_id", "left").fillna(0)
+    blocks = _fetched(_byte_ranges(files.where(_is_plain()), F.col("end"), F.col("next_block")))
+    packed = files.where(~_is_plain() & (F.col("end") == 0))
+    if packed.isEmpty():
+        return blocks
+    unpacked = salted_lookup(_unpacked(spark, path, packed), packed, "archive_id", "left_semi", by="block_no")
+    return blocks.unionByName(unpacked.withColumn("bytes", F.octet_length("content")))
+
+
+def _is_plain() -> Column:
+    return F.col("uri").endswith(".pgn")
+
+
+def _byte_ranges(files: DataFrame, start: Column | int = 0, first_block: Column | int = 0) -> DataFrame:
+    """Plain files from byte ``start`` on, as blocks that only say where their bytes are."""
+    wanted = files.where(F.col("size") > start)
+    starts = F.posexplode(F.sequence(F.lit(start).cast("bigint"), F.col("size") - 1, F.lit(BLOCK_BYTES)))
+    return wanted.select("*", starts.alias("place", "byte")).select(
+        "archive_id",
+        (F.col("place") + first_block).cast("bigint").alias("block_no"),
+        "uri",
+        "byte",
+        F.least(F.col("size") - F.col("byte"), F.lit(BLOCK_BYTES)).alias("bytes"),
+    )
+
+
+def _fetched(ranges: DataFrame) -> DataFrame:
+    """Byte ranges as ``archive_id``, ``block_no``, ``bytes`` and ``content``."""
+
+    def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            content = _read_range(block.pop("uri"), block.pop("byte"), block["bytes"])
+            yield pa.RecordBatch.from_pylist([block | {"content": content}])
+
+    schema = "archive_id bigint, block_no bigint, bytes bigint, content binary"
+    return ranges.repartitionByRange(_tasks(ranges), "archive_id", "block_no").mapInArrow(fetch_all, schema)
+
+
+def _far_enough(files: DataFrame, selection: Selection) -> DataFrame:
+    """Shorten the files to a length at which each has either ended or shown a game beyond the selection."""
+    by_count = None if selection.max_games is None else selection.max_games * _GAME_BYTES
+    guesses = [max(guess, 0) for guess in (selection.highest, by_count) if guess is not None]
+    if not guesses:
+        return files
+    reach = min(guesses) + 4 * _GAME_BYTES
+    while True:
+        cut = files.where(F.col("size") > reach).withColumn("size", F.lit(reach))
+        passed = _split_files(cut, text=False).where(selection.passed())
+        if cut.select("archive_id").subtract(passed.select("archive_id").distinct()).isEmpty():
+            return files.withColumn("size", F.least("size", F.lit(reach)))
+        reach *= 4
+
+
+def _split_files(files: DataFrame, text: bool) -> DataFrame:
+    ranges = _byte_ranges(files)
+    return split_games(ranges, text, lambda block: _read_range(block.uri, block.byte, block.bytes), _tasks(ranges))
+
+
+def _tasks(ranges: DataFrame) -> int:
+    """Spark would size the tasks by the rows that describe the ranges, which weigh next to nothing."""
+    total = ranges.agg(F.sum("bytes")).first()[0] or 0
+    return max(total // _TASK_BYTES, min(total // BLOCK_BYTES, ranges.sparkSession.sparkContext.defaultParallelism)) + 1
+
+
+def _read_range(uri: str, start: int, size: int) -> bytes:
+    store, path = _locate(uri)
+    with store.open_input_file(path) as file:
+        return file.read_at(size, start)
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _unpacked(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
+    """The blocks of the compressed files."""
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=_named(".pgn.bz2")).select(
+        _archive_id(), F.col("_metadata.file_block_start"), F.col("value").cast("binary")
+    )
+    streamed = files.where(~_is_plain()).mapInArrow(_stream_files, ARCHIVE_BLOCKS.schema)
+    return streamed.union(lines.mapInArrow(_join_lines, ARCHIVE_BLOCKS.schema))
+
+
+def _stream_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a bzip2 file this gives only the byte order mark, if it has one, which Spark's text reader drops."""
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        store, path = _locate(file["uri"])
+        with store.open_input_stream(path) as stream:
+            contents = iter(partial(stream.read, BLOCK_BYTES), b"")
+            if path.endswith(".bz2"):
+                contents = {stream.read(len(BOM_UTF8))} & {BOM_UTF8}
+            for block_no, content in enumerate(contents, -1):
+                yield _block(file["archive_id"], block_no, content)
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +186,17 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for split, lines in groupby(zip(*batch.to_pydict().values()), itemgetter(0, 1)):
             archive_id, start = split
-            content = b"\n".join(map(itemgetter(2), lines)) + b"\n"
-            block_no = 2 * start + blocks_of_split[split]
+            yield _block(archive_id, 2 * start + blocks_of_split[split], b"\n".join(map(itemgetter(2), lines)) + b"\n")
             blocks_of_split[split] += 1
-            yield pa.record_batch({"archive_id": [archive_id], "block_no": [block_no], "content": [content]})
+
+
+def _block(archive_id: int, block_no: int, content: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"archive_id": [archive_id], "block_no": [block_no], "content": [content]})
+
+
+def _named(*suffixes: str) -> str:
+    return "*{" + ",".join(suffixes) + "}"
+
+
+def _archive_id() -> Column:
+    return F.xxhash64("_metadata.file_name").alias("archive_id")

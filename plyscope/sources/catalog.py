@@ -1,7 +1,7 @@
 """The kinds of table that the jobs read and write."""
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,23 +14,25 @@ QUARANTINE = Table(schemas.REJECTED_GAMES)
 OFFSET_INDEX = Table(schemas.OFFSET_INDEX)
 CHECKPOINTS = Table(schemas.CHECKPOINTS)
 SCORE_LOG = Table(schemas.SCORE_LOG)
-POSITION_SCORES = Table(schemas.POSITION_SCORES, key=["position_key"], precedence=schemas.SEARCH_PRECEDENCE)
+POSITION_SCORES = Table(schemas.POSITION_SCORES)
 
-SILVER = Table(schemas.SILVER, row_group_rows=100_000)
+SILVER = Table(schemas.SILVER, row_group_rows=100_000, optional=schemas.ORIGIN)
 
 # Silver as an ingest writes it, with the archive that each game came from.
-INGESTED_SILVER = replace(SILVER, columns={"archive_id": "bigint"} | schemas.SILVER)
+INGESTED_SILVER = SILVER.having(schemas.ORIGIN)
+
+# The same with the search that gave the score after each move.
+TRACED_SILVER = replace(SILVER, columns=INGESTED_SILVER.columns | {"score_id": "bigint", "search_depth": "int"})
 
 # Silver as it arrives in batch files, where a rerun may repeat a move.
-DELIVERED_SILVER = replace(
-    SILVER, columns=schemas.SILVER | schemas.DELIVERY, key=schemas.MOVE_KEY, precedence=list(schemas.DELIVERY)
-)
+DELIVERED_SILVER = replace(SILVER, columns=schemas.SILVER | schemas.DELIVERY)
 
 # Silver of any origin. Older files call the game's offset just "offset", and most do not say how they were delivered.
 _ANY_SILVER = replace(
     DELIVERED_SILVER,
     columns=DELIVERED_SILVER.columns | {"offset": "bigint"},
     fallbacks={
+        "archive_id": "0",
         "game_offset": "`offset`",
         "batch_file": "_metadata.file_name",
         "written_at": "convert_timezone('UTC', _metadata.file_modification_time)",
@@ -38,14 +40,7 @@ _ANY_SILVER = replace(
 )
 
 # Row groups are small because each row carries a board tensor. Other readers know LZ4 only in its raw form.
-GOLD = Table(
-    schemas.GOLD, partition_by=["time_control_type"], compression="lz4_raw", row_group_rows=5_000, flat_lists=True
-)
-
-# Gold as a stream maintains it: a game is rebuilt whenever a batch touches it, and its last revision counts.
-REVISED_GOLD = replace(
-    GOLD, columns=schemas.GOLD | {"revision": "bigint"}, key=schemas.MOVE_KEY, precedence=["revision"]
-)
+GOLD = Table(schemas.GOLD, ["time_control_type"], compression="lz4_raw", row_group_rows=5_000, optional=schemas.ORIGIN)
 
 _DATA_FOLDER = {
     "archive_blocks": ARCHIVE_BLOCKS,
@@ -53,10 +48,15 @@ _DATA_FOLDER = {
     "offset_index": OFFSET_INDEX,
     "ingest_checkpoints": CHECKPOINTS,
     "engine_scores": SCORE_LOG,
-    "silver_moves": DELIVERED_SILVER,
+    "silver_moves": DELIVERED_SILVER.having(()),
 }
 
 
+def silver_layout(compression: str = SILVER.compression, row_group_rows: int = SILVER.row_group_rows) -> Table:
+    """Ingested silver with another Parquet codec or size of row group, to pass to an ingest as its ``layout``."""
+    return replace(INGESTED_SILVER, compression=compression, row_group_rows=row_group_rows)
+
+
 def location(data_dir: str, name: str) -> str:
     """Where a data folder keeps the input table of this name."""
     return f"{data_dir}/{name}.parquet"
@@ -72,11 +72,22 @@ def read_delivered(spark: SparkSession, *paths: str) -> DataFrame:
 
     A column that a file lacks or stores without a type reads as null.
     """
-    return reduce(DataFrame.union, (_ANY_SILVER.read(spark, path).drop("offset") for path in paths))
+    return union_moves(*(_ANY_SILVER.read(spark, path).drop("offset") for path in paths))
+
+
+def union_moves(*tables: DataFrame) -> DataFrame:
+    """All rows of tables of one kind. ``archive_id`` is kept if any of them has it, and is 0 for the others."""
+    moves = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return moves.fillna(0, ["archive_id"]) if "archive_id" in moves.columns else moves
+
+
+def stream_delivered(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Like :func:`read_delivered`, as a stream that also brings the files that are added later."""
+    return _ANY_SILVER.stream(spark, path, files_per_batch).drop("offset")
 
 
 def read_silver(spark: SparkSession, *paths: str) -> DataFrame:
-    """Like :func:`read_delivered`, with only the 26 silver columns."""
+    """Like :func:`read_delivered`, without the delivery columns."""
     return read_delivered(spark, *paths).drop(*schemas.DELIVERY)
 
 
@@ -86,5 +97,5 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    """The 25 gold columns, whichever job wrote them. A filter on ``time_control_type`` skips whole folders."""
-    return REVISED_GOLD.read(spark, path).select(*schemas.GOLD)
+    """The gold columns, whichever job wrote them. A filter on ``time_control_type`` skips whole folders."""
+    return GOLD.read(spark, path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def read_checkpoint_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``NAME.checkpoint.json`` in a folder as the checkpoint of the archive ``NAME.pgn`` beside it."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.checkpoint.json").load(folder)
-    archive = F.regexp_replace("_metadata.file_path", r"\.checkpoint\.json\z", ".pgn")
+    archive = F.regexp_replace("_metadata.file_name", r"\.checkpoint\.json\z", ".pgn")
     return files.select(
         F.xxhash64(archive).alias("archive_id"),
         F.col("content").cast("string").alias("payload"),

@@ -3,26 +3,33 @@
 import re
 import subprocess
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from queue import Empty, SimpleQueue
 from typing import NamedTuple
 
 
 class Search(NamedTuple):
-    """The outcome of a search, from White's view. One with neither ``cp`` nor ``mate`` has failed."""
+    """The outcome of a search, from White's view. One with neither ``cp`` nor ``mate`` has failed.
+
+    ``search_depth`` is the depth that was reached, if the scorer tells.
+    """
 
     cp: int | None = None
     mate: int | None = None
     wins: int | None = None
     draws: int | None = None
     losses: int | None = None
+    search_depth: int | None = None
 
 
 # Takes position keys and a depth, and yields one search per key, in order. Write your own to use another evaluator.
 Scorer = Callable[[Iterator[str], int], Iterator[Search]]
 
 _SCORE = re.compile(r"info (?!string).*\bscore (cp|mate) (-?\d+)(?!\d| lowerbound| upperbound)")
+_DEPTH = re.compile(r"\bdepth (\d+)")
 _WDL = re.compile(r"\bwdl (\d+) (\d+) (\d+)")
 
 
@@ -30,6 +37,7 @@ _WDL = re.compile(r"\bwdl (\d+) (\d+) (\d+)")
 class UciEngine:
     """A :data:`Scorer` that runs ``command``, which must be installed on every executor.
 
+    Each search starts a new game, so that its score does not depend on what the engine has searched before.
     A search that crashes the engine or outlasts ``timeout_seconds`` has failed; the engine is then started anew.
     An engine that cannot be started at all fails the job. Set ``spark.task.cpus`` to ``threads``.
     """
@@ -41,49 +49,59 @@ class UciEngine:
     timeout_seconds: float = 600
 
     def __call__(self, keys: Iterator[str], depth: int) -> Iterator[Search]:
-        process = None
+        engine = None
         try:
             for key in keys:
-                process = process or self._start()
-                reply = self._ask(process, f"position fen {key} 0 1\ngo depth {depth}", "bestmove")
+                engine = engine or self._start()
+                ready = engine.ask("ucinewgame\nisready", "readyok") is not None
+                reply = engine.ask(f"position fen {key} 0 1\ngo depth {depth}", "bestmove") if ready else None
                 if reply is None:
-                    process = _stop(process)
+                    engine = engine.stop()
                 yield _read_search(reply or [], white_to_move=" w " in key)
         finally:
-            _stop(process)
+            if engine:
+                engine.stop()
 
-    def _start(self) -> subprocess.Popen:
-        process = subprocess.Popen(
-            self.command, stdin=subprocess.PIPE, stdout=subprocess.PIPE, text=True, errors="replace"
-        )
+    def _start(self) -> "_Process":
+        engine = _Process(self.command, self.timeout_seconds)
         options = {"Threads": self.threads, "Hash": self.hash_mb, "UCI_ShowWDL": str(self.show_wdl).lower()}
         setup = "".join(f"setoption name {name} value {value}\n" for name, value in options.items())
-        if self._ask(process, "uci", "uciok") is None or self._ask(process, setup + "isready", "readyok") is None:
-            _stop(process)
+        if engine.ask("uci", "uciok") is None or engine.ask(setup + "isready", "readyok") is None:
+            engine.stop()
             raise RuntimeError(f"{self.command} does not answer as a UCI engine.")
-        return process
+        return engine
 
-    def _ask(self, process: subprocess.Popen, request: str, last_word: str) -> list[str] | None:
-        """The lines of the reply before ``last_word``, or None if the engine ended first."""
-        watchdog = threading.Timer(self.timeout_seconds, process.kill)
-        watchdog.start()
-        reply = []
-        try:
-            with suppress(BrokenPipeError):
-                print(request, file=process.stdin, flush=True)
-            for line in process.stdout:
+
+class _Process:
+    """A running program. One thread reads its output, so that a reply can be awaited with a time limit."""
+
+    def __init__(self, command: Sequence[str], timeout_seconds: float):
+        self._process = subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE, errors="replace")
+        self._timeout_seconds, self._lines = timeout_seconds, SimpleQueue()
+        threading.Thread(target=self._read, daemon=True).start()
+
+    def ask(self, request: str, last_word: str) -> list[str] | None:
+        """The lines of the reply before ``last_word``, or None if the program ends or takes too long."""
+        deadline, reply = time.monotonic() + self._timeout_seconds, []
+        with suppress(BrokenPipeError, Empty):
+            print(request, file=self._process.stdin, flush=True)
+            while (left := deadline - time.monotonic()) > 0 and (line := self._lines.get(timeout=left)):
                 if line.startswith(last_word):
                     return reply
                 reply.append(line)
-            return None
-        finally:
-            watchdog.cancel()
+        return None
 
+    def stop(self) -> None:
+        self._process.kill()
+        self._process.wait()
+        with suppress(BrokenPipeError):
+            self._process.stdin.close()
 
-def _stop(process: subprocess.Popen | None) -> None:
-    if process:
-        with suppress(BrokenPipeError), process:
-            process.kill()
+    def _read(self) -> None:
+        with self._process.stdout as output:
+            for line in output:
+                self._lines.put(line)
+        self._lines.put(None)
 
 
 def _read_search(reply: list[str], white_to_move: bool) -> Search:
@@ -93,5 +111,6 @@ def _read_search(reply: list[str], white_to_move: bool) -> Search:
             view = 1 if white_to_move else -1
             wdl = _WDL.search(line)
             wins, draws, losses = map(int, wdl.groups()[::view]) if wdl else (None, None, None)
-            return Search(**{score[1]: view * int(score[2])}, wins=wins, draws=draws, losses=losses)
+            depth = int(reached[1]) if (reached := _DEPTH.search(line)) else None
+            return Search(**{score[1]: view * int(score[2])}, wins=wins, draws=draws, losses=losses, search_depth=depth)
     return Search()

@@ -1,5 +1,9 @@
 """The file system calls that Spark has no DataFrame API for. They work on any path that Spark can read."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -33,7 +37,31 @@ def is_file(spark: SparkSession, pattern: str) -> bool:
     return bool(matches) and matches[0].isFile()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    filesystem, location = resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+def first_file(spark: SparkSession, pattern: str) -> str | None:
+    """The first file that matches a pattern or lies below a match, hidden ones aside."""
+    filesystem, location = resolve(spark, pattern)
+    for status in filesystem.globStatus(location) or ():
+        path = status.getPath().toString()
+        if file := path if status.isFile() else first_file(spark, f"{path}/[!_.]*"):
+            return file
+    return None
+
+
+def overlap(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two locations are the same, or one lies within the other."""
+    resolved = resolve(spark, path), resolve(spark, other)
+    first, second = sorted(f"{filesystem.makeQualified(location).toString()}/" for filesystem, location in resolved)
+    return second.startswith(first)
+
+
+@contextmanager
+def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new hidden path for the block to write to, which becomes ``path`` if the block succeeds."""
+    unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
+    filesystem, own_folder = resolve(spark, unfinished)
+    try:
+        yield unfinished
+        if not filesystem.rename(own_folder, resolve(spark, path)[1]):
+            raise OSError(f"{path} could not be created.")
+    finally:
+        filesystem.delete(own_folder, True)

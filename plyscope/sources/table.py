@@ -1,61 +1,42 @@
-"""Parquet tables that can be replaced, appended to and merged into without a reader ever seeing half a write.
+"""Parquet tables with declared columns, and the three ways to write one.
 
-Every write goes to a new numbered subfolder and counts once Spark has marked it with ``_SUCCESS``::
+- :meth:`Table.overwrite` gives a plain Parquet folder. It is for results that a rerun can make again.
+- :meth:`Table.append` adds a partition ``batch=N``, so the table stays a plain Parquet folder.
+- :meth:`Table.replace` is for tables that a stop must not damage. It adds a folder ``N-snapshot`` that supersedes all
+  earlier ones, and leaves those for :func:`superseded` to list.
 
-    gold/000001-snapshot-5f0c1a2b/time_control_type=BLITZ/part-....parquet
-    gold/000002-changes-91d7e3c4/...
-
-A table is its newest snapshot and the writes after it. Nothing is overwritten or deleted, so a job that stops leaves
-the previous table intact; :func:`superseded` lists what may be expired. A table has one writer at a time. A plain
-Parquet file or folder reads as a table too.
+The last two write into a hidden folder and rename it when it is complete. A table has one writer at a time.
 """
 
+import dataclasses
 import re
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from plyscope.operators.skew import best_rows
 from plyscope.sources import filesystem
 
-# Merged changes are folded into a new snapshot once they exceed both this size and this share of the table.
-MAX_PENDING_BYTES = 256 * 2**20
-MAX_PENDING_SHARE = 0.25
-
-_WRITE = re.compile(r"(?P<folder>.*/(?P<number>\d+)-(?P<kind>snapshot|rows|changes)-\w+(?:-batch(?P<batch>\d+))?)/\w+")
-
-
-class Write(NamedTuple):
-    """A finished write to a table."""
+_WRITE = re.compile(r".*/(?:batch=(\d+)|(\d+)-snapshot)")
 
-    number: int
-    kind: str
-    batch_id: int | None
-    folder: str
+# The names of everything that a table's folder can hold.
+_TABLE_ENTRIES = "{part-*,*=*,*-snapshot,_SUCCESS,_temporary,_unfinished-*,.*.crc,.spark-staging-*}"
 
 
 @dataclass(frozen=True)
 class Table:
     """The columns and file layout of a kind of table. Its location is an argument of each call.
 
-    ``key`` and ``precedence`` are for :meth:`merge`: of rows with one key, the greatest by ``precedence`` counts.
-    ``flat_lists`` stores lists in Parquet's two-level form, which Spark writes in less than half the time.
-    ``fallbacks`` gives an SQL expression for each column that some files lack.
-    All writing methods take the ``batch_id`` of a stream, and skip a batch that the table already holds.
+    The ``optional`` columns are written if the rows have them, and read if the files do. ``fallbacks`` gives an SQL
+    expression for each column that some files lack.
     """
 
     columns: Mapping[str, str]
     partition_by: Sequence[str] = ()
     compression: str = "zstd"
     row_group_rows: int | None = None
-    flat_lists: bool = False
-    key: Sequence[str] = ()
-    precedence: Sequence[str] = ()
+    optional: Mapping[str, str] = field(default_factory=dict)
     fallbacks: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -63,6 +44,11 @@ class Table:
         """The columns in Spark's DDL form."""
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
+    def having(self, present: Collection[str]) -> "Table":
+        """This kind of table with those of its optional columns that are ``present``."""
+        kept = {name: data_type for name, data_type in self.optional.items() if name in present}
+        return dataclasses.replace(self, columns=kept | self.columns, optional={})
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The current rows. A path that does not exist is an error."""
         if not filesystem.exists(spark, path):
@@ -71,145 +57,103 @@ class Table:
 
     def read_or_empty(self, spark: SparkSession, path: str) -> DataFrame:
         """The current rows, or none if nothing has been written yet."""
-        return self._resolve(spark, *_current_folders(spark, path))
+        return self._as_stored(spark, path).scan(spark, _current_folders(spark, path))
 
-    def replace(self, rows: DataFrame, path: str, batch_id: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, path, "snapshot", batch_id)
+    def scan(self, spark: SparkSession, folders: Sequence[str], base: str | None = None) -> DataFrame:
+        """The rows in these folders, which may be partitions of the table at ``base``."""
+        if not folders:
+            return spark.createDataFrame([], self.schema).where(F.lit(False))
+        options = {"basePath": base} if base else self._lookup(spark, folders[0])
+        return self._filled(spark.read.schema(self.schema).options(**options).parquet(*folders))
+
+    def stream(self, spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+        """The current rows, and those of all files that are added later, as a stream."""
+        if filesystem.exists(spark, f"{path}/*-snapshot"):
+            path = _current_folders(spark, path)[0]
+        table = self._as_stored(spark, path)
+        options = {"maxFilesPerTrigger": files_per_batch} | self._lookup(spark, path)
+        return table._filled(spark.readStream.schema(table.schema).options(**options).parquet(path))
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of the table's columns in the table's layout."""
+        writer = rows.select(*self.having(rows.columns).columns).write.format("parquet").partitionBy(*self.partition_by)
+        limit = {"parquet.block.row.count.limit": self.row_group_rows} if self.row_group_rows else {}
+        return writer.options(compression=self.compression, **limit)
+
+    def overwrite(self, rows: DataFrame, path: str, read_from: Sequence[str] = ()) -> DataFrame:
+        """Have Spark write ``rows`` over the table, and return them as stored.
+
+        A path that holds anything but a table, or overlaps one that the rows are ``read_from``, is refused.
+        """
+        spark = rows.sparkSession
+        others = filesystem.count(spark, f"{path}/*") - filesystem.count(spark, f"{path}/{_TABLE_ENTRIES}")
+        if others > 0 or filesystem.is_file(spark, path):
+            raise FileExistsError(f"{path} holds files that no job wrote; choose another output.")
+        if any(filesystem.overlap(spark, path, source) for source in read_from):
+            raise ValueError(f"{path} cannot be both input and output.")
+        self.writer(rows).option("partitionOverwriteMode", "static").save(path, mode="overwrite")
+        return self.having(rows.columns).scan(spark, [path])
 
     def append(self, rows: DataFrame, path: str, batch_id: int | None = None) -> DataFrame:
-        """Add ``rows`` to the table, and return them as stored."""
-        return self._write(rows, path, "rows", batch_id)
+        """Add ``rows`` to the table, and return them as stored. A stream's batch that is already there is skipped."""
+        number = _next_number(rows.sparkSession, path) if batch_id is None else batch_id
+        return self._commit(rows, path, f"batch={number}")
 
-    def merge(
-        self, rows: DataFrame, path: str, batch_id: int | None = None, fold: bool = False, unique: bool = False
-    ) -> None:
-        """Insert the rows with new keys and update those that take precedence.
+    def replace(self, rows: DataFrame, path: str) -> DataFrame:
+        """Make ``rows``, which may be read from the table itself, the whole table, and return them as stored."""
+        return self._commit(rows, path, f"{_next_number(rows.sparkSession, path):06d}-snapshot")
 
-        The rows are stored beside the table and applied when it is read, so a merge costs what its load costs. They
-        are folded into a new snapshot, which any Parquet reader can use, when they have piled up or on ``fold``.
-        Pass ``unique`` if ``rows`` holds each key once, which saves a shuffle.
-        """
-        spark = rows.sparkSession
-        settled, changes = _current_folders(spark, path)
-        folding = bool(settled) and (fold or _worth_folding(spark, settled, changes))
-        if folding:
-            rows = rows.select(*self.columns).union(self._scan(spark, settled + changes))
-        if folding or not unique:
-            rows = best_rows(rows, self.key, self.precedence)
-        self._write(rows, path, "changes" if settled and not folding else "snapshot", batch_id)
-
-    def _write(self, rows: DataFrame, path: str, kind: str, batch_id: int | None) -> DataFrame:
-        spark = rows.sparkSession
-        earlier = writes(spark, path)
-        repeated = [write.folder for write in earlier if batch_id is not None and write.batch_id == batch_id]
-        if repeated:
-            return self._scan(spark, repeated)
-        number = earlier[-1].number + 1 if earlier else 1
-        label = "" if batch_id is None else f"-batch{batch_id}"
-        folder = f"{path}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}{label}"
-        writer = rows.select(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        if self.row_group_rows:
-            writer = writer.option("parquet.block.row.count.limit", self.row_group_rows)
-        with _setting(spark, "spark.sql.parquet.writeLegacyFormat", "true") if self.flat_lists else nullcontext():
-            writer.partitionBy(*self.partition_by).parquet(folder, compression=self.compression)
-        return self._scan(spark, [folder])
-
-    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        if not folders:
-            return spark.createDataFrame([], self.schema).where(F.lit(False))
-        # The option lets one scan discover partitions below several roots.
-        reader = spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", len(folders) > 1)
-        filled = {name: f"coalesce({name}, {fallback}) AS {name}" for name, fallback in self.fallbacks.items()}
-        return reader.parquet(*folders).selectExpr(*(filled.get(name, f"`{name}`") for name in self.columns))
+    def _commit(self, rows: DataFrame, path: str, name: str) -> DataFrame:
+        spark, folder = rows.sparkSession, f"{path}/{name}"
+        if not filesystem.exists(spark, folder):
+            with filesystem.appearing_whole(spark, folder) as unfinished:
+                self.writer(rows).save(unfinished)
+        return self.having(rows.columns).scan(spark, [folder])
 
-    def _resolve(self, spark: SparkSession, settled: list[str], changes: list[str]) -> DataFrame:
-        rows = self._scan(spark, settled)
-        if not changes:
-            return rows
-        changed = self._scan(spark, changes)
-        contested = rows.join(changed, list(self.key), "left_semi").unionByName(changed)
-        untouched = rows.join(changed, list(self.key), "left_anti")
-        return untouched.unionByName(best_rows(contested, self.key, self.precedence)).select(*self.columns)
+    def _as_stored(self, spark: SparkSession, path: str) -> "Table":
+        return self.having(stored_columns(spark, path)) if self.optional else self
 
+    def _lookup(self, spark: SparkSession, folder: str) -> dict[str, bool]:
+        """Subfolders are partitions only if they are named after one of the columns."""
+        return {"recursiveFileLookup": not filesystem.exists(spark, f"{folder}/{{{','.join(self.columns)}}}=*")}
 
-def publish(rows: DataFrame, path: str, batch_id: int | None = None) -> DataFrame:
-    """Replace the table at ``path`` by ``rows`` with the columns they have, and return them as stored."""
-    return Table(dict(rows.dtypes)).replace(rows, path, batch_id)
+    def _filled(self, rows: DataFrame) -> DataFrame:
+        filled = {name: f"coalesce({name}, {fallback}) AS {name}" for name, fallback in self.fallbacks.items()}
+        return rows.selectExpr(*(filled.get(name, f"`{name}`") for name in self.columns))
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table with the columns found in its files, such as one that :func:`publish` wrote."""
-    settled, changes = _current_folders(spark, path)
-    if changes:
-        raise ValueError(f"{path} has merged changes, which only its Table can apply.")
-    return spark.read.parquet(*settled or [path])
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite the table at ``path`` by ``rows`` with the columns they have, and return them as stored."""
+    return Table(dict(rows.dtypes)).overwrite(rows, path)
 
 
 def stored_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns found in a table's files."""
-    settled, _ = _current_folders(spark, path)
-    return spark.read.parquet(settled[0] if settled else path).columns
-
-
-def writes(spark: SparkSession, path: str) -> list[Write]:
-    """The finished writes to a table, oldest first."""
-    matches = filter(None, map(_WRITE.fullmatch, filesystem.glob(spark, f"{path}/[0-9]*-*/_SUCCESS")))
-    found = (Write(int(m["number"]), m["kind"], int(m["batch"]) if m["batch"] else None, m["folder"]) for m in matches)
-    return sorted(found, key=lambda write: write.number)
+    """The columns found in one of a table's files; none if it has no file."""
+    file = next(filter(None, (filesystem.first_file(spark, folder) for folder in _current_folders(spark, path))), None)
+    return spark.read.parquet(file).columns if file else []
 
 
 def is_stored(spark: SparkSession, path: str) -> bool:
     """Whether there is a table at ``path``. Unfinished writes make none."""
-    return any(_current_folders(spark, path))
-
-
-def holds_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether a write with this ``batch_id`` has finished."""
-    return any(write.batch_id == batch_id for write in writes(spark, path))
+    return bool(_current_folders(spark, path))
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
     """The folders that a newer snapshot has replaced. They can be expired once no running job reads them."""
-    history = writes(spark, path)
-    return [write.folder for write in history[: _last_snapshot(history)]]
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """For settings that Spark takes only from the session and not as an option of the write."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before != value:
-            spark.conf.set(name, before)
-
-
-def _last_snapshot(history: list[Write]) -> int:
-    return max((place for place, write in enumerate(history) if write.kind == "snapshot"), default=0)
-
+    folders = [folder for _, folder in _writes(spark, path)]
+    return folders[: max((place for place, name in enumerate(folders) if name.endswith("-snapshot")), default=0)]
 
-def _current_folders(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
-    """The folders that make up the table: those that count as they are, and the changes still to be applied."""
-    history = writes(spark, path)
-    current = history[_last_snapshot(history) :]
-    settled = [write.folder for write in current if write.kind != "changes"]
-    if not (current and current[0].kind == "snapshot") and _holds_plain_files(spark, path):
-        settled.insert(0, path)
-    return settled, [write.folder for write in current if write.kind == "changes"]
 
+def _writes(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    matches = filter(None, map(_WRITE.fullmatch, filesystem.glob(spark, f"{path}/{{batch=*,*-snapshot}}")))
+    return sorted((int(match[1] or match[2]), match[0]) for match in matches)
 
-def _holds_plain_files(spark: SparkSession, path: str) -> bool:
-    if filesystem.exists(spark, f"{path}/[0-9]*-{{snapshot,rows,changes}}-*"):
-        return filesystem.exists(spark, f"{path}/*.parquet")
-    return filesystem.is_file(spark, path) or filesystem.exists(spark, f"{path}/[!_.]*")
 
+def _next_number(spark: SparkSession, path: str) -> int:
+    return max((number for number, _ in _writes(spark, path)), default=0) + 1
 
-def _worth_folding(spark: SparkSession, settled: list[str], changes: list[str]) -> bool:
-    def size(folders: list[str]) -> int:
-        return sum(filesystem.size_in_bytes(spark, folder) for folder in folders)
 
-    pending = size(changes)
-    return pending > MAX_PENDING_BYTES and pending > MAX_PENDING_SHARE * size(settled)
+def _current_folders(spark: SparkSession, path: str) -> list[str]:
+    if filesystem.exists(spark, f"{path}/*-snapshot"):
+        return [folder for _, folder in _writes(spark, path)][len(superseded(spark, path)) :]
+    return [path] if filesystem.is_file(spark, path) or filesystem.exists(spark, f"{path}/[!_.]*") else []

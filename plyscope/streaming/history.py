@@ -1,47 +1,35 @@
 """What a stream has delivered so far, kept as a table.
 
 A game may be repeated, rescored or completed at any time, so nothing about it can ever be forgotten. Such state would
-grow without bound in a state store; in Parquet it costs only storage, and a batch reads back only what it touches.
+grow without bound in a state store; in Parquet it costs only storage. A directory of eight bytes per game tells which
+earlier batches hold it, and a new batch reads back only those.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyscope.operators.skew import narrow_to, stretch
-from plyscope.schemas import SILVER_GAME_KEY
+from plyscope.operators.skew import narrow_to
 from plyscope.sources.table import Table
+from plyscope.streaming.state import advance
 
-# The most ranges that are worth pushing into a scan.
-_MAX_RANGES = 128
+_DIRECTORY = Table({"key": "bigint", "batch_id": "bigint"})
 
 
-def with_history(
-    spark: SparkSession, batch: DataFrame, batch_id: int, path: str, group: Sequence[str], position: str, unit: float
-) -> DataFrame:
-    """Record a batch, and return all rows so far of the groups that it touches, each with its ``batch_id``.
-
-    ``position`` is a whole-number column of the group by which a batch's rows cluster. Files are sorted by it, and the
-    ranges that the batch covers, at a grain of ``unit``, let the scan skip the other row groups.
-    """
-    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def with_history(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, group: Sequence[str]) -> DataFrame:
+    """Record a batch below ``output``, and return all rows so far of the groups it touches, with their ``batch_id``."""
+    rows, key = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), F.xxhash64(*group).alias("key")
     history = Table(dict(rows.dtypes))
-    touched = history.append(rows.sortWithinPartitions(position), path, batch_id).select(*group).distinct()
-    ranges = _covered_ranges(touched, position, unit)
-    in_range = " OR ".join(f"{position} BETWEEN {span.low} AND {span.high}" for span in ranges)
-    nearby = history.read(spark, path).where(in_range or "false")
-    return narrow_to(nearby, touched, group, sum(span.groups for span in ranges))
-
-
-def touched_games(
-    spark: SparkSession, batch: DataFrame, batch_id: int, path: str, game: Sequence[str] = SILVER_GAME_KEY
-) -> DataFrame:
-    """:func:`with_history` by game. The games that arrive together mostly lie together in an archive."""
-    return with_history(spark, batch, batch_id, path, game, "game_offset", unit=2**20)
-
-
-def _covered_ranges(groups: DataFrame, position: str, unit: float) -> list[Row]:
-    figures = F.min(position).alias("low"), F.max(position).alias("high"), F.count("*").alias("groups")
-    ranges = groups.groupBy(stretch(F.col(position), unit)).agg(*figures).take(_MAX_RANGES + 1)
-    return ranges if len(ranges) <= _MAX_RANGES else groups.agg(*figures).take(1)
+    entries = history.append(rows, f"{output}/history", batch_id).select(key, "batch_id").distinct()
+    directory = advance(spark, _DIRECTORY, f"{output}/directory", batch_id, lambda before: before.union(entries))
+    touched = directory.where(F.col("batch_id") == batch_id)
+    count = touched.count()
+    earlier = read_batches(history, f"{output}/history", narrow_to(directory, touched, ["key"], count))
+    return narrow_to(earlier.select("*", key), touched, ["key"], count).drop("key")
+
+
+def read_batches(table: Table, path: str, wanted: DataFrame) -> DataFrame:
+    """The rows that were appended to a table under any ``batch_id`` in ``wanted``. No other folder is even listed."""
+    folders = [f"{path}/batch={row.batch_id}" for row in wanted.select("batch_id").distinct().collect()]
+    return table.scan(wanted.sparkSession, folders)

@@ -10,6 +10,7 @@ from plyscope.models.moments import Moments, column_moments
 from plyscope.models.pca import DEFAULT_COMPONENTS, PrincipalComponents
 from plyscope.sources.table import Table
 from plyscope.streaming import feeds
+from plyscope.streaming.state import advance
 
 # The saved model is the moments of all rows so far, a row per feature. The components follow from them exactly.
 _MODEL = Table({"feature": "string", "moments": "array<double>"})
@@ -20,20 +21,22 @@ def start_pca(matrix: DataFrame, output: str, interval: str | None = None) -> St
     spark = matrix.sparkSession
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merged = _saved_moments(spark, output).merge(column_moments(batch, FEATURES))
-        model = pa.table({"feature": FEATURES, "moments": merged.to_array().T.tolist()})
-        _MODEL.replace(spark.createDataFrame(model).coalesce(1), f"{output}/model", batch_id)
+        def merged(saved: DataFrame) -> DataFrame:
+            moments = _moments(saved).merge(column_moments(batch, FEATURES)).to_array()
+            return spark.createDataFrame(pa.table({"feature": FEATURES, "moments": moments.T.tolist()})).coalesce(1)
+
+        _MODEL.overwrite(advance(spark, _MODEL, f"{output}/state", batch_id, merged), f"{output}/model")
 
     return feeds.start(matrix.select(*FEATURES), output, update, interval)
 
 
 def read_pca(spark: SparkSession, output: str, components: int = DEFAULT_COMPONENTS) -> PrincipalComponents:
     """The principal components of all rows that the stream has seen so far."""
-    return PrincipalComponents.of(_saved_moments(spark, output), components)
+    return PrincipalComponents.of(_moments(_MODEL.read_or_empty(spark, f"{output}/model")), components)
 
 
-def _saved_moments(spark: SparkSession, output: str) -> Moments:
-    saved = dict(_MODEL.read_or_empty(spark, f"{output}/model").take(len(FEATURES)))
+def _moments(model: DataFrame) -> Moments:
+    saved = dict(model.take(len(FEATURES)))
     if not saved:
         return Moments.empty(len(FEATURES))
     return Moments.from_array(np.transpose([saved[name] for name in FEATURES]))

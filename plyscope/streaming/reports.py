@@ -1,6 +1,7 @@
 """Reports that stay current as silver batch files arrive. Every batch publishes ``<output>/report`` anew."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from plyscope.operators.moves import only_time_controls, with_clock_use, with_ju
 from plyscope.operators.reports import SHARPNESS_BINS, THINK_TIME_BINS
 from plyscope.operators.skew import best_rows
 from plyscope.operators.tallies import COUNTS, add_up
-from plyscope.schemas import DELIVERY, MOVE_KEY, SILVER_GAME_KEY
+from plyscope.schemas import DELIVERY, game_key, move_key
 from plyscope.sources.table import Table
 from plyscope.streaming import feeds
-from plyscope.streaming.history import touched_games, with_history
+from plyscope.streaming.history import with_history
+from plyscope.streaming.state import advance
 
 _COUNT_COLUMNS = dict.fromkeys(COUNTS, "bigint")
 BIN_COUNTS = Table({"bin": "int"} | _COUNT_COLUMNS)
@@ -34,8 +36,8 @@ def start_sharpness_counts(moves: DataFrame, output: str, interval: str | None =
     binned = tallies.with_counts(with_judgement(moves)).select(SHARPNESS_BINS.index(sharpness).alias("bin"), *COUNTS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counts = BIN_COUNTS.read_or_empty(spark, f"{output}/report").union(batch)
-        BIN_COUNTS.replace(tallies.with_empty_bins(counts, SHARPNESS_BINS), f"{output}/report", batch_id)
+        total = partial(tallies.with_empty_bins, bins=SHARPNESS_BINS)
+        _report(spark, BIN_COUNTS, output, batch_id, lambda old: total(old.union(batch)))
 
     return feeds.start(binned, output, update, interval)
 
@@ -45,11 +47,11 @@ def start_think_time_counts(
 ) -> StreamingQuery:
     """Keep the counts of each judgement by seconds spent. A late move also corrects the move after it."""
     judged = with_judgement(only_time_controls(moves, time_control)).select(
-        *MOVE_KEY, "clock", "increment", "judgement"
+        *move_key(moves), "clock", "increment", "judgement"
     )
 
     def binned(games: DataFrame) -> DataFrame:
-        timed = with_clock_use(games, game=[*SILVER_GAME_KEY, "sign"])
+        timed = with_clock_use(games, within=["sign"])
         return timed.withColumn("bin", THINK_TIME_BINS.index(F.col("clock_delta")))
 
     def total(counts: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def start_think_time_counts(
 def start_rating_counts(moves: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the counts of each judgement by time control and rating. A rescored move replaces its earlier copy."""
     judged = with_judgement(moves).select(
-        *MOVE_KEY,
+        *move_key(moves),
         *DELIVERY,
         time_control_type(F.col("time_control")).alias("time_control_type"),
         RATING_BINS.breakpoint(player_elo(F.col("turn"), F.col("white_elo"), F.col("black_elo"))).alias("breakpoint"),
@@ -69,7 +71,8 @@ def start_rating_counts(moves: DataFrame, output: str, interval: str | None = No
     )
 
     def latest(games: DataFrame) -> DataFrame:
-        return best_rows(games, [*MOVE_KEY, "sign"], list(DELIVERY)).withColumn("category", tallies.rating_category())
+        copies = best_rows(games, [*move_key(moves), "sign"], list(DELIVERY))
+        return copies.withColumn("category", tallies.rating_category())
 
     def total(counts: DataFrame) -> DataFrame:
         return add_up(counts, "time_control_type", "category").where(F.col("moves") > 0)
@@ -84,22 +87,22 @@ def start_ingest_progress(moves: DataFrame, output: str, interval: str | None =
 
     def update(batch: DataFrame, batch_id: int) -> None:
         written = (
-            batch.groupBy(F.window("written_at", "1 hour")["start"].alias("hour_start"), "batch_file", *SILVER_GAME_KEY)
+            batch.groupBy(F.window("written_at", "1 hour")["start"].alias("hour_start"), "batch_file", *game_key(moves))
             .agg(F.count("*").alias("moves"))
             .withColumn("hour", hour)
         )
-        hours = with_history(spark, written, batch_id, f"{output}/history", ["hour"], "hour", unit=1e-4)
+        hours = with_history(spark, written, batch_id, output, ["hour"])
         recounted = hours.groupBy("hour_start").agg(
             F.count_distinct("batch_file").alias("batch_files"),
-            F.count_distinct(*SILVER_GAME_KEY).alias("games"),
+            F.count_distinct(*game_key(moves)).alias("games"),
             F.sum("moves").alias("moves"),
             F.max("game_offset").alias("max_offset"),
         )
         # An hour only gains moves, so its row with the most is its newest.
-        both = HOURLY_PROGRESS.read_or_empty(spark, f"{output}/report").unionByName(recounted)
-        HOURLY_PROGRESS.replace(best_rows(both, ["hour_start"], ["moves"]), f"{output}/report", batch_id)
+        newest = partial(best_rows, key=["hour_start"], precedence=["moves"])
+        _report(spark, HOURLY_PROGRESS, output, batch_id, lambda old: newest(old.unionByName(recounted)))
 
-    return feeds.start(moves.select(*SILVER_GAME_KEY, *DELIVERY), output, update, interval)
+    return feeds.start(moves.select(*game_key(moves), *DELIVERY), output, update, interval)
 
 
 def read_bin_counts(spark: SparkSession, output: str, bins: EqualBins) -> DataFrame:
@@ -124,11 +127,14 @@ def _start_corrected_counts(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         signs = F.when(F.col("batch_id") < batch_id, F.lit([-1, 1])).otherwise(F.lit([1]))
-        games = touched_games(spark, batch, batch_id, f"{output}/history").withColumn("sign", F.explode(signs))
+        games = with_history(spark, batch, batch_id, output, game_key(batch)).withColumn("sign", F.explode(signs))
         change = tallies.with_counts(place(games)).withColumns(
             {count: F.col(count) * F.col("sign") for count in COUNTS}
         )
-        counts = report.read_or_empty(spark, f"{output}/report").union(change.select(*report.columns))
-        report.replace(total(counts), f"{output}/report", batch_id)
+        _report(spark, report, output, batch_id, lambda old: total(old.union(change.select(*report.columns))))
 
     return feeds.start(judged, output, update, interval)
+
+
+def _report(spark: SparkSession, table: Table, output: str, batch_id: int, step: Callable) -> None:
+    table.overwrite(advance(spark, table, f"{output}/state", batch_id, step), f"{output}/report")

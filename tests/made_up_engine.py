@@ -1,18 +1,23 @@
-"""A made-up UCI engine. It likes the side to move by the search depth, and misbehaves on some boards."""
+"""A made-up UCI engine. It likes the side to move by the search depth, and more with every search of one game.
+
+It misbehaves on some boards.
+"""
 
 import sys
 import time
 
-CRASHES, HANGS, MATES, IS_MATED = "crashes", "hangs", "mates", "mated"
+CRASHES, HANGS, MATES, IS_MATED, STOPS_EARLY = "crashes", "hangs", "mates", "mated", "early"
 
 
 def main() -> None:
-    board, wdl = "", ""
+    board, wdl, searches = "", "", 0
     for command, *words in map(str.split, sys.stdin):
         if command in ("uci", "isready"):
             print("uciok" if command == "uci" else "readyok", flush=True)
         elif words == ["name", "UCI_ShowWDL", "value", "true"]:
             wdl = "wdl 300 600 100"
+        elif command == "ucinewgame":
+            searches = 0
         elif command == "position":
             board = words[1]
         elif command == "go":
@@ -20,8 +25,9 @@ def main() -> None:
             if board == CRASHES:
                 return
             time.sleep(60 * (board == HANGS))
-            score = {MATES: "mate 2", IS_MATED: "mate 0"}.get(board, f"cp {words[1]}")
-            print(f"info depth {words[1]} score {score} {wdl} pv e2e4")
+            score = {MATES: "mate 2", IS_MATED: "mate 0"}.get(board, f"cp {int(words[1]) + searches}")
+            searches += 1
+            print(f"info depth {9 if board == STOPS_EARLY else words[1]} score {score} {wdl} pv e2e4")
             print("info depth 99 score cp 777 lowerbound\ninfo string score cp 888\nbestmove e2e4", flush=True)
 
 

@@ -213,12 +213,14 @@ def position_scores(data_dir: str) -> dict[str, dict]:
         if cp is None and mate is not None:
             cp = _mate_score(mate) if mate else -100000 if " w " in key else 100000
         if cp is not None:
+            per_mille = search["wins"], search["draws"], search["losses"]
+            wins, draws, losses = (0, 1000, 0) if None in per_mille else per_mille
             scores[key] = {
                 "cp_score": cp,
                 "mate_in": float(mate or math.inf),
-                "winning_chance": (search["wins"] or 0) / 1000,
-                "drawing_chance": 1.0 if search["draws"] is None else search["draws"] / 1000,
-                "losing_chance": (search["losses"] or 0) / 1000,
+                "winning_chance": wins / 1000,
+                "drawing_chance": draws / 1000,
+                "losing_chance": losses / 1000,
             }
     return scores
 

@@ -72,15 +72,19 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_write(table_name: str, occurrence: int = 1) -> Iterator[None]:
     """Kill the job in the block when it is about to make its n-th write to the table of this name."""
-    write, seen = Table._write, []
+    seen = []
 
-    def write_or_stop(table, rows, path, *rest):
-        seen.append(Path(path).name)
-        if seen[-1] == table_name and seen.count(table_name) == occurrence:
-            raise Stopped("stopped for the test")
-        return write(table, rows, path, *rest)
+    def stopping(write):
+        def write_or_stop(table, rows, path, *args, **kwargs):
+            seen.append(path.endswith(f"/{table_name}"))
+            if seen[-1] and sum(seen) == occurrence:
+                raise Stopped("stopped for the test")
+            return write(table, rows, path, *args, **kwargs)
 
-    with patch.object(Table, "_write", write_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        return write_or_stop
+
+    writes = {name: stopping(getattr(Table, name)) for name in ("overwrite", "append", "replace")}
+    with patch.multiple(Table, **writes), pytest.raises(Exception, match="stopped for the test"):
         yield
 
 
@@ -94,6 +98,20 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the physical plan of everything that ran in the block."""
+
+    def executions() -> dict[int, object]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return {run.executionId(): run for run in map(recent.apply, range(recent.size()))}
+
+    last, plans = max(executions(), default=-1), []
+    yield plans
+    plans += [run.physicalPlanDescription() for number, run in executions().items() if number > last]
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(found) and math.isnan(wanted))

@@ -1,19 +1,32 @@
 """The ingest jobs under reruns, limits and stops."""
 
 import json
+import shutil
+import sys
 from collections import defaultdict
 
 import pytest
 
 from plyscope.operators import offsets, skew
-from plyscope.plans import archives, ingest, study
+from plyscope.plans import archives, gold, ingest, reports, study, upkeep
+from plyscope.plans.scoring import searching_log
 from plyscope.queries import archives as queries
+from plyscope.sources import catalog
+from plyscope.sources.archives import Selection
 from plyscope.sources.catalog import CHECKPOINTS, GAMES, INGESTED_SILVER, OFFSET_INDEX, QUARANTINE, load, location
+from plyscope.sources.engine import UciEngine
+from tests import made_up_engine
 from tests.plain_ingest import archived_games, delivered_games, position_scores
 from tests.samples import write_data_folder
 from tests.support import assert_same_rows, files_below, rows_of, settings, stop_before_write
 
 REASON = ["archive_id", "game_offset", "pgn", "status"]
+ENGINE = UciEngine([sys.executable, made_up_engine.__file__])
+
+
+def club_game(moves: str) -> str:
+    """A made-up game from a server that gives all its games one id."""
+    return f'[Site "club"]\n[TimeControl "60+0"]\n\n{moves} *\n\n'
 
 
 def assert_ingested(spark, output, games, scores):
@@ -59,23 +72,26 @@ def test_a_limit_too_large_for_sparks_rank_pushdown_picks_the_same_games(spark,
         assert_same_rows(offsets.first_games(games, 20), expected)
 
 
-def test_a_trial_ingest_is_replaced_by_the_full_one_and_its_index_is_kept(spark, awkward_data, tmp_path, monkeypatch):
+def test_a_trial_ingest_and_a_full_one_replace_each_other(spark, awkward_data, tmp_path, monkeypatch):
     blocks, log = location(awkward_data, "archive_blocks"), load(spark, awkward_data, "engine_scores")
     by_archive = defaultdict(list)
     for game in archived_games(awkward_data):
         by_archive[game.archive_id].append(game)
 
+    ingest.ingest_archives(spark, blocks, log, str(tmp_path))
+    assert_ingested(spark, tmp_path, archived_games(awkward_data), position_scores(awkward_data))
+    index = OFFSET_INDEX.read(spark, f"{tmp_path}/index")
+    assert index.count() == len(archived_games(awkward_data))
+
+    # An index from before the archives grew must not decide which games the limit takes.
+    OFFSET_INDEX.replace(index.limit(1), f"{tmp_path}/index")
+    outdated = files_below(tmp_path / "index")
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 0)
     ingest.ingest_archives(spark, blocks, log, str(tmp_path), max_games=6)
     assert_ingested(
         spark, tmp_path, [game for games in by_archive.values() for game in games[:6]], position_scores(awkward_data)
     )
-    index = files_below(tmp_path / "index")
-
-    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 0)
-    ingest.ingest_archives(spark, blocks, log, str(tmp_path))
-    assert_ingested(spark, tmp_path, archived_games(awkward_data), position_scores(awkward_data))
-    assert files_below(tmp_path / "index") == index
-    assert OFFSET_INDEX.read(spark, f"{tmp_path}/index").count() == len(archived_games(awkward_data))
+    assert files_below(tmp_path / "index") == outdated
 
 
 def test_validation_stores_the_text_of_accepted_and_rejected_games(spark, awkward_data, tmp_path):
@@ -83,7 +99,8 @@ def test_validation_stores_the_text_of_accepted_and_rejected_games(spark, awkwar
         spark, load(spark, awkward_data, "pgn_games"), load(spark, awkward_data, "engine_scores"), str(tmp_path)
     )
     verdicts = [game.verdict(position_scores(awkward_data)) for game in delivered_games(awkward_data)]
-    assert_same_rows(GAMES.read(spark, f"{tmp_path}/accepted"), [row for row in verdicts if row["status"] == "ok"])
+    accepted = [row for row in verdicts if row["status"] == "ok"]
+    assert_same_rows(GAMES.read(spark, f"{tmp_path}/accepted"), accepted, list(GAMES.columns))
     assert_same_rows(
         QUARANTINE.read(spark, f"{tmp_path}/quarantine"), [row for row in verdicts if row["status"] != "ok"]
     )
@@ -96,7 +113,8 @@ def test_an_ingest_stopped_at_every_kind_of_write_loses_and_repeats_nothing(spar
     pending = {(row.archive_id, row.game_offset) for row in queries.pending_games(spark, awkward_data).collect()}
 
     def run(resume: bool = True):
-        return ingest.resume_ingest(spark, games, log, str(tmp_path), f"{tmp_path}/checkpoints", resume, inherited)
+        output, per_step = str(tmp_path), len(pending) // 3 + 1
+        return ingest.resume_ingest(spark, games, log, output, f"{output}/checkpoints", resume, inherited, per_step)
 
     def finished() -> set[tuple]:
         written = INGESTED_SILVER.read_or_empty(spark, f"{tmp_path}/silver").collect()
@@ -126,10 +144,66 @@ def test_an_ingest_stopped_at_every_kind_of_write_loses_and_repeats_nothing(spar
     assert saved_offsets(spark, tmp_path / "checkpoints") == reached
 
 
-def test_an_ingest_in_no_batches_is_refused(spark, awkward_data, tmp_path):
+def test_an_ingest_in_empty_steps_is_refused(spark, awkward_data, tmp_path):
     games, log = load(spark, awkward_data, "pgn_games"), load(spark, awkward_data, "engine_scores")
-    with pytest.raises(ValueError, match="at least one batch"):
-        ingest.resume_ingest(spark, games, log, str(tmp_path), f"{tmp_path}/checkpoints", batches=0)
+    with pytest.raises(ValueError, match="at least one game"):
+        ingest.resume_ingest(spark, games, log, str(tmp_path), f"{tmp_path}/checkpoints", games_per_step=0)
+
+
+def test_a_game_that_lacked_a_score_is_admitted_once_it_has_one(spark, awkward_data, tmp_path):
+    games, log = (load(spark, awkward_data, name) for name in ("pgn_games", "engine_scores"))
+
+    def run(scores):
+        ingest.resume_ingest(spark, games, scores, str(tmp_path), f"{tmp_path}/checkpoints")
+        return INGESTED_SILVER.read(spark, f"{tmp_path}/silver").count()
+
+    at_first = run(log.where("pmod(hash(position_key), 20) > 0"))
+    with stop_before_write("quarantine"):
+        run(log)
+    assert run(log) > at_first
+    assert_ingested(spark, tmp_path, delivered_games(awkward_data), position_scores(awkward_data))
+
+
+def test_catching_up_with_archives_that_grow_appear_and_move(spark, tmp_path):
+    folder, output = tmp_path / "pgn", tmp_path / "lake"
+    folder.mkdir()
+    lines = ["1. e4 e5", "1. Ke2", "1. d4 d5 2. c4", "1. c4 c5 2. Nc3 Nc6", "1. f4"]
+    whole = "".join(map(club_game, lines))
+
+    def run(path=folder, **options) -> list[str]:
+        silver = ingest.catch_up(spark, str(path), searching_log(f"{output}/log", ENGINE), str(output), **options)
+        return sorted(row.move for row in silver.collect())
+
+    (folder / "a.pgn").write_text(whole[: whole.index("Nc6") + 2])
+    assert run(selection=Selection(lowest=2 * len(club_game("1. e4")))) == ["c4", "d4", "d5"]
+    assert [row.status for row in QUARANTINE.read(spark, f"{output}/quarantine").collect()] == ["malformed"]
+
+    (folder / "a.pgn").write_text(whole)
+    (folder / "b.pgn").write_text(club_game("1. e4"))
+    with stop_before_write("silver", occurrence=2):
+        run(games_per_step=2)
+    moves = run()
+    assert moves == sorted("e4 e5 d4 d5 c4 c4 c5 Nc3 Nc6 f4 e4".split())
+    assert [row.status for row in QUARANTINE.read(spark, f"{output}/quarantine").collect()] == ["illegal_move"]
+    searched = [row.position_key for row in spark.read.parquet(f"{output}/log").collect()]
+    assert len(searched) == len(set(searched)) == 11
+
+    written = files_below(output)
+    assert run(shutil.copytree(folder, tmp_path / "moved")) == moves and files_below(output) == written
+
+
+def test_games_of_two_archives_with_one_id_and_offset_stay_apart(spark, tmp_path):
+    (tmp_path / "a.pgn").write_text(club_game("1. e4 {[%clk 0:01:00]} e5 2. d4 {[%clk 0:00:45]}"))
+    (tmp_path / "b.pgn").write_text(club_game("1. c4 {[%clk 0:00:20]} c5 2. d3 {[%clk 0:00:10]}"))
+    ingest.ingest_archives(spark, str(tmp_path), searching_log(f"{tmp_path}/log", ENGINE), f"{tmp_path}/ingest")
+    delivered = catalog.read_delivered(spark, f"{tmp_path}/ingest/silver")
+    assert upkeep.merge_silver(delivered, f"{tmp_path}/merged").count() == 6
+    features = gold.build_gold(spark, f"{tmp_path}/merged", f"{tmp_path}/gold")
+    ratios = dict(features.select("move", "time_ratio").collect())
+    assert (len(ratios), ratios["d4"], ratios["d3"]) == (6, 0.25, 0.5)
+    reports.publish_reports(spark, f"{tmp_path}/merged", f"{tmp_path}/reports")
+    assert spark.read.parquet(f"{tmp_path}/reports/silver_totals").first()[:3] == (6, 1, 2)
+    assert spark.read.parquet(f"{tmp_path}/reports/duplicate_moves").isEmpty()
 
 
 def test_a_restarted_study_reuses_its_finished_stages(spark, awkward_data, tmp_path):
@@ -138,12 +212,14 @@ def test_a_restarted_study_reuses_its_finished_stages(spark, awkward_data, tmp_p
         study.run_study(spark, blocks, log, str(tmp_path))
     finished = files_below(tmp_path)
 
-    report = study.run_study(spark, f"{tmp_path}/archives-no-longer-there", log, str(tmp_path))
-    assert files_below(tmp_path) - files_below(tmp_path / "rating_report") == finished
+    report = rows_of(study.run_study(spark, f"{tmp_path}/archives-no-longer-there", log, str(tmp_path)))
+    assert finished <= files_below(tmp_path)
+    added = {path.relative_to(tmp_path).parts[0] for path in files_below(tmp_path) - finished}
+    assert added == {"rating_report", "progress"}
     silver = INGESTED_SILVER.read(spark, f"{tmp_path}/silver")
-    assert sum(row.moves for row in report.collect()) == silver.count() > 0
+    assert sum(row["moves"] for row in report) == silver.count() > 0
 
     INGESTED_SILVER.append(silver.limit(1), f"{tmp_path}/silver")
     with pytest.raises(RuntimeError, match="but gold has"):
         study.run_study(spark, blocks, log, str(tmp_path))
-    assert_same_rows(study.run_study(spark, blocks, log, str(tmp_path), edition=2), rows_of(report))
+    assert_same_rows(study.run_study(spark, blocks, log, str(tmp_path), edition=2), report)

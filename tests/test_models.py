@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from plyscope.models import embedding, prediction
-from plyscope.models.features import FEATURES, ROW_LABELS
+from plyscope.models.features import FEATURES
 from plyscope.models.logistic import fit_logistic
 from plyscope.models.moments import Moments
 from plyscope.models.pca import PrincipalComponents
@@ -20,10 +20,11 @@ from plyscope.plans.concurrency import together
 from plyscope.queries import models, sql, streams
 from plyscope.schemas import MOVE_KEY
 from plyscope.sources.catalog import load
-from plyscope.sources.table import read_published
 from tests.samples import frame_of, silver_row, write_data_folder
 from tests.support import assert_same_rows, rows_of, run_sql
 
+ROW_LABELS = (*MOVE_KEY, "is_error")
+
 
 @cache
 def expected_frame(data_dir: str, name: str) -> pd.DataFrame:
@@ -128,7 +129,7 @@ def test_design_matrix_is_scaled_but_not_centred(spark, data, tmp_path):
     profile = jobs.build_design_matrix(load(spark, data, "silver_moves"), str(tmp_path))
     assert_same_rows(profile, pd.DataFrame({"feature": embedding.WIDE_FEATURES} | figures).to_dict("records"))
 
-    stored = read_published(spark, f"{tmp_path}/matrix").toArrow().to_pandas()
+    stored = spark.read.parquet(f"{tmp_path}/matrix").toArrow().to_pandas()
     rebuilt = np.zeros_like(matrix)
     for row, indices, values in zip(rebuilt, stored["indices"], stored["values"], strict=True):
         row[indices] = values
@@ -146,7 +147,7 @@ def test_board_embedding_is_the_truncated_svd(spark, data, tmp_path):
     profile = jobs.embed_boards(load(spark, data, "silver_moves"), str(tmp_path))
     assert_same_rows(profile, pd.DataFrame({"component": range(1, 21)} | figures).to_dict("records"))
 
-    stored = read_published(spark, f"{tmp_path}/coordinates").toArrow().to_pandas()
+    stored = spark.read.parquet(f"{tmp_path}/coordinates").toArrow().to_pandas()
     found = sums_by_move(stored, stored.filter(like="svd_").to_numpy())
     np.testing.assert_allclose(np.abs(found), np.abs(sums_by_move(gold, coordinates)), atol=1e-7)
 
@@ -205,7 +206,7 @@ def test_classifier_beats_sharpness_on_unseen_games(spark, sample_data, tmp_path
     assert abs(scored.probability.mean() - scored.is_error.mean()) < 0.01
     areas = {name: area_under_roc(scored.is_error, scored[name]) for name in ("probability", "total_chance")}
     assert areas["probability"] > areas["total_chance"] + 0.03
-    assert dict(read_published(spark, f"{tmp_path}/quality").collect()) == pytest.approx(areas, abs=1e-3)
+    assert dict(spark.read.parquet(f"{tmp_path}/quality").collect()) == pytest.approx(areas, abs=1e-9)
 
 
 def test_a_probability_depends_on_neither_the_moves_score_nor_what_follows(spark, awkward_data, tmp_path):
@@ -237,10 +238,22 @@ def test_forecaster_learns_a_pattern_that_no_linear_model_could(spark, tmp_path)
     assert ((unseen.within_1 > 0.5) == (unseen.plies_to_error == 1)).mean() > 0.9
 
 
+def test_forecaster_remembers_where_a_piece_stood_long_ago(spark, tmp_path):
+    """In these made-up games plies 20 to 24 are errors exactly if the queen stood on h1 for the first three."""
+    rows = []
+    for game in range(400):
+        for ply in range(1, 25):
+            board = "k7/8/8/8/8/8/8/K6Q" if game % 2 and ply <= 3 else "k7/8/8/8/8/8/8/KQ6"
+            rows.append(silver_row(ply, game_offset=game, board_fen=board, eval_delta=200 * (game % 2) * (ply >= 20)))
+    forecasts = jobs.forecast_errors(frame_of(spark, "silver_moves", rows), str(tmp_path)).toPandas()
+    late = forecasts[forecasts.held_out & forecasts.fullmove_number.between(10, 11)]
+    assert ((late.within_1 > 0.5) == (late.plies_to_error == 1)).mean() > 0.95
+
+
 @pytest.mark.parametrize(("scale", "least_gain"), [("sf0.01", 0.0), ("sf0.1", 0.05)])
 def test_forecaster_beats_the_base_rates_on_unseen_games(spark, tmp_path, scale, least_gain):
     jobs.forecast_errors(load(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale), "silver_moves"), str(tmp_path))
-    (quality,) = rows_of(read_published(spark, f"{tmp_path}/quality"))
+    (quality,) = rows_of(spark.read.parquet(f"{tmp_path}/quality"))
     assert quality["log_loss"] < (1 - least_gain) * quality["constant_log_loss"]
 
 

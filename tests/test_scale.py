@@ -6,11 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from plyscope.functions.boards import STANDARD_START
 from plyscope.operators import audits, moves, scoring, skew
 from plyscope.operators.skew import running_total, stretch
-from plyscope.queries import archives, games, models, reports, silver, sql, studies
+from plyscope.queries import archives, games, models, reports, silver, sql
+from plyscope.sources.catalog import load
+from plyscope.sources.scratch import materialized
 from tests.samples import frame_of, silver_row
-from tests.support import assert_matches_sql, final_plan, settings
+from tests.support import assert_matches_sql, final_plan, plans_run, settings
 
 # Adaptive execution at the scale of a test: nothing is broadcast, and a few kilobytes count as a large partition.
 CLUSTER_IN_MINIATURE = {
@@ -71,17 +74,44 @@ def test_a_game_with_a_third_of_all_rows_stays_spread_over_tasks(spark):
     assert Counter(row[1:] for row in found) == {(False, None): 9_000, (True, 2.0): 81_000}
 
 
-@pytest.mark.parametrize("query", [reports.move_think_times, silver.duplicate_moves, studies.game_scorecards])
-def test_the_route_of_hot_games_gives_the_same_rows(spark, awkward_data, monkeypatch, query):
+@pytest.mark.parametrize("query", [reports.move_think_times, silver.duplicate_moves])
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_the_route_of_hot_games_gives_the_same_rows(spark, awkward_data, monkeypatch, query, broadcast_keys):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
     result = query(spark, awkward_data)
-    assert "LeftSemi" in final_plan(result)
+    assert ("LeftSemi" in final_plan(result)) == (broadcast_keys > 0)
     assert_matches_sql(result, awkward_data, sql.statement(query.__name__))
 
 
-def test_a_study_of_games_shuffles_the_moves_once(spark, sample_data):
-    assert final_plan(silver.game_continuity_audit(spark, sample_data)).count("- Exchange") == 1
+def test_latest_copies_are_thinned_before_their_shuffle_and_need_no_count(spark, sample_data):
+    delivered = load(spark, sample_data, "silver_moves")
+    with plans_run(spark) as plans:
+        latest = moves.latest_copies(delivered)
+    plan = final_plan(latest)
+    assert not plans and (plan.count("FileScan"), plan.count("- Exchange")) == (1, 1)
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_first_games_are_limited_before_any_shuffle(spark, sample_data):
+    plan = final_plan(archives.first_games(spark, sample_data))
+    assert plan.count("- Exchange") == 1 and re.search(r"(?s)- Exchange.*WindowGroupLimit [^\n]* Partial", plan)
+
+
+@pytest.mark.parametrize("job, scans", [(silver.silver_to_gold, 2), (reports.silver_report_bundle, 4)])
+def test_how_often_a_job_scans_silver(spark, awkward_data, job, scans):
+    with plans_run(spark) as plans:
+        job(spark, awkward_data)
+    assert sum(len(re.findall(r"Location: .*silver_moves", plan)) for plan in plans) == scans
+
+
+def test_the_standard_start_is_spread_over_tasks_without_adaptive_execution(spark):
+    start = F.lit(STANDARD_START.rsplit(" ", 2)[0]).alias("position_key")
+    positions = spark.range(3200).select(F.col("id").alias("game_offset"), start)
+    with settings(spark, CLUSTER_IN_MINIATURE | {"adaptive.enabled": False}):
+        stored = (materialized(rows, "rows") for rows in (positions, spark.range(1).select("id", start)))
+        tasks = Counter(scoring._by_position(*stored, "inner").select(F.spark_partition_id()).collect())
+    assert tasks.total() == 3200 and max(tasks.values()) < 600
 
 
 def test_a_position_in_a_third_of_all_moves_is_split_over_tasks(spark):

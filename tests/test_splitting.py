@@ -3,11 +3,14 @@
 import bz2
 import gzip
 import random
+from codecs import BOM_UTF8
+from urllib.parse import unquote
 
 import pytest
 
 from plyscope.operators.splitting import split_games
-from plyscope.sources.archives import archive_files, read_games
+from plyscope.sources import archives as source
+from plyscope.sources.archives import Selection, archive_files, read_games
 from tests.plain_ingest import archive_bytes, split_archive
 from tests.samples import cut_into_blocks, frame_of
 from tests.support import assert_same_rows, final_plan, settings
@@ -31,9 +34,9 @@ SCRAPS = [
 
 def expected_games(archives: dict[int, bytes]) -> list[dict]:
     return [
-        {"archive_id": archive, "game_no": number, "game_offset": offset, "pgn": text}
-        for archive, content in archives.items()
-        for number, (offset, text) in enumerate(split_archive(content))
+        dict(archive_id=archive, game_no=number, game_offset=offset, is_last=number == len(games) - 1, pgn=text)
+        for archive, games in ((archive, list(split_archive(content))) for archive, content in archives.items())
+        for number, (offset, text) in enumerate(games)
     ]
 
 
@@ -61,7 +64,8 @@ def test_a_stray_first_line_shifts_every_later_cut(spark):
     assert_same_rows(split_games(blocks_of(spark, archives, 50)), expected)
 
 
-def test_pgn_files_read_in_many_small_splits(spark, awkward_data, tmp_path):
+def test_pgn_files_read_in_many_small_splits(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(source, "BLOCK_BYTES", 997)
     contents = archive_bytes(awkward_data)
     files = {f"archive {number}.pgn": (content, content) for number, content in contents.items()}
     files["packed.pgn.gz"] = contents[1], gzip.compress(contents[1])
@@ -70,7 +74,7 @@ def test_pgn_files_read_in_many_small_splits(spark, awkward_data, tmp_path):
         (tmp_path / name).write_bytes(stored)
     (tmp_path / "notes.txt").write_text("not an archive")
 
-    ids = {row.path.split("/")[-1]: row.archive_id for row in archive_files(spark, str(tmp_path)).collect()}
+    ids = {unquote(row.uri.split("/")[-1]): row.archive_id for row in archive_files(spark, str(tmp_path)).collect()}
     with settings(
         spark, {"files.maxPartitionBytes": 997, "files.openCostInBytes": 1, "execution.arrow.maxRecordsPerBatch": 9}
     ):
@@ -80,6 +84,38 @@ def test_pgn_files_read_in_many_small_splits(spark, awkward_data, tmp_path):
     )
 
 
+def test_files_and_blocks_agree_on_a_byte_order_mark(spark, tmp_path):
+    game = '[Event "x"]\n\n1. e4 *'
+    content = BOM_UTF8 + f"{game}\n\n{game}".encode()
+    files = {"a.pgn": content, "a.pgn.gz": gzip.compress(content), "a.pgn.bz2": bz2.compress(content)}
+    for name, stored in files.items():
+        (tmp_path / name).write_bytes(stored)
+    games = read_games(spark, str(tmp_path)).union(split_games(blocks_of(spark, {1: content}, 2)))
+    assert sorted(games.select("game_offset", "pgn").collect()) == [(0, game)] * 4 + [(25, game)] * 4
+
+
+@pytest.mark.parametrize("selection, wanted", [(Selection(3), [0, 1, 2]), (Selection(None, 1, 25_000), [1, 2])])
+def test_a_selection_reads_only_the_beginning_of_a_file(spark, tmp_path, monkeypatch, selection, wanted):
+    game = '[Event "x"]\n\n1. e4 {' + "long " * 2000 + "} *"
+    (tmp_path / "large.pgn").write_text(f"{game}\n\n" * 200)
+    read_range = source._read_range
+
+    def read_only_the_beginning(uri: str, start: int, size: int) -> bytes:
+        if start + size > 200_000:
+            raise OSError("read too far")
+        return read_range(uri, start, size)
+
+    monkeypatch.setattr(source, "_read_range", read_only_the_beginning)
+    games = read_games(spark, str(tmp_path), selection).select("game_no", "is_last", "pgn")
+    assert sorted(games.collect()) == [(number, False, game) for number in wanted]
+
+
+def test_indexing_files_moves_neither_their_bytes_nor_any_text(spark, tmp_path):
+    (tmp_path / "a.pgn").write_text('[Event "x"]\n\n1. e4 *')
+    plan = final_plan(read_games(spark, str(tmp_path), text=False))
+    assert "pgn#" not in plan and "content#" not in plan
+
+
 def test_the_bytes_are_scanned_and_shuffled_once(spark, sample_data):
     plan = final_plan(read_games(spark, f"{sample_data}/archive_blocks.parquet"))
     assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1

@@ -1,6 +1,8 @@
 """Streams end with the batch result although rows come late, twice and in pieces, and the job is killed on the way."""
 
+import gzip
 import random
+import shutil
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,14 +14,17 @@ from pyspark.sql import DataFrame
 from plyscope.models.pca import PrincipalComponents
 from plyscope.operators import skew, tallies
 from plyscope.operators.moves import gold_rows, latest_copies
+from plyscope.plans import ingest, upkeep
+from plyscope.plans.scoring import searching_log
 from plyscope.queries import models, sql
-from plyscope.sources.catalog import DELIVERED_SILVER, load, read_gold
-from plyscope.sources.table import read_published, writes
-from plyscope.streaming import feeds, history, pca, reports, tables
-from tests.plain_ingest import delivered_games, position_scores
+from plyscope.sources import catalog
+from plyscope.sources.catalog import GOLD, INGESTED_SILVER, OFFSET_INDEX, load, location, read_gold
+from plyscope.sources.table import Table
+from plyscope.streaming import archives, feeds, history, pca, reports, state, tables
+from tests.plain_ingest import archived_games, delivered_games, position_scores
 from tests.samples import arrow_table, silver_row
-from tests.support import assert_matches_sql, assert_same_rows, files_below, final_plan, rows_of, stop_before_write
-from tests.test_ingest_jobs import assert_ingested
+from tests.support import assert_matches_sql, assert_same_rows, files_below, rows_of, stop_before_write
+from tests.test_ingest_jobs import ENGINE, assert_ingested, club_game
 
 
 def deliver_roughly(table: DataFrame, start: Callable, folder: Path, last_write: str) -> str:
@@ -32,17 +37,16 @@ def deliver_roughly(table: DataFrame, start: Callable, folder: Path, last_write:
     def run(part: int | None = None) -> None:
         if part is not None:
             pq.write_table(rows.take(order[part::3]), landing / f"{part}.parquet")
-        start(feeds.arrivals(spark, str(landing), table.schema, files_per_batch=1), output).awaitTermination()
+        start(Table(dict(table.dtypes)).stream(spark, str(landing), files_per_batch=1), output).awaitTermination()
 
     run(0)
     with stop_before_write(last_write):
         run(1)
     run(2)
-    written = files_below(output)
     for commit in Path(output, "progress", "commits").glob("*2*"):
         commit.unlink()
     run()
-    assert written <= (written := files_below(output))
+    written = files_below(output)
     run()
     assert files_below(output) == written
     return output
@@ -59,8 +63,7 @@ def deliver_roughly(table: DataFrame, start: Callable, folder: Path, last_write:
 )
 def test_reports(spark, awkward_data, tmp_path, start, query):
     output = deliver_roughly(load(spark, awkward_data, "silver_moves"), start, tmp_path, "report")
-    assert len(writes(spark, f"{output}/report")) >= 3
-    report = read_published(spark, f"{output}/report")
+    report = spark.read.parquet(f"{output}/report")
     if query == "stream_think_time_bins":
         report = report.select("bin", "moves", tallies.errors().alias("errors"))
     assert_matches_sql(report, awkward_data, sql.statement(query))
@@ -68,22 +71,93 @@ def test_reports(spark, awkward_data, tmp_path, start, query):
 
 def test_gold_refresh(spark, awkward_data, tmp_path):
     moves = load(spark, awkward_data, "silver_moves")
-    output = deliver_roughly(moves, tables.start_gold_refresh, tmp_path, "gold")
-    assert_same_rows(read_gold(spark, f"{output}/gold"), rows_of(gold_rows(latest_copies(moves))))
-    assert all(path.parent.name.startswith("time_control_type=") for path in files_below(f"{output}/gold"))
+    output = deliver_roughly(moves, tables.start_gold_refresh, tmp_path, "gold_journal/buckets")
+    expected = rows_of(gold_rows(latest_copies(moves)).select(*GOLD.columns))
+    assert_same_rows(read_gold(spark, f"{output}/gold"), expected)
+    assert len(pq.read_table(f"{output}/gold")) == spark.read.parquet(f"{output}/gold").count() == len(expected)
+    folders = {path.name for path in Path(output, "gold").glob("[!_.]*")}
+    assert folders == {f"time_control_type={row['time_control_type']}" for row in expected}
 
 
-def test_gold_refresh_rebuilds_only_the_games_of_a_batch(spark, tmp_path):
+def test_gold_refresh_rewrites_only_the_buckets_of_a_batch(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
-    first = [silver_row(ply, game_offset=game, clock=50.0) for game in range(5) for ply in (3, 4)]
-    for name, rows in {"first": first, "late": [silver_row(1, game_offset=2, clock=100.0)]}.items():
-        pq.write_table(arrow_table("silver_moves", rows), landing / f"{name}.parquet")
-        tables.start_gold_refresh(
-            feeds.arrivals(spark, str(landing), DELIVERED_SILVER.schema), output
-        ).awaitTermination()
-    rebuilt = spark.read.parquet(writes(spark, f"{output}/gold")[-1].folder)
-    assert sorted((row.game_offset, row.time_ratio) for row in rebuilt.collect()) == [(2, 0.0), (2, 0.0), (2, 0.5)]
+    first, second = ([silver_row(ply, game_offset=game, clock=50.0) for ply in (3, 4)] for game in (1, 2))
+    files = []
+    for number, rows in enumerate([first, second, [silver_row(1, game_offset=2, clock=100.0)]]):
+        pq.write_table(arrow_table("silver_moves", rows), landing / f"{number}.parquet")
+        tables.start_gold_refresh(catalog.stream_delivered(spark, str(landing)), output).awaitTermination()
+        files.append(files_below(f"{output}/gold"))
+    assert files[0] == files[1] & files[2]
+    ratios = read_gold(spark, f"{output}/gold").select("game_offset", "time_ratio")
+    assert sorted(ratios.collect()) == [(1, 0.0), (1, 0.0), (2, 0.0), (2, 0.0), (2, 0.5)]
+
+
+def test_a_repeated_upsert_restores_a_bucket_that_a_stop_tore(spark, tmp_path):
+    table, path = state.bucketed(Table({"id": "bigint"})), f"{tmp_path}/table"
+    rows = spark.range(6).selectExpr("id", "if(id < 4, 'a', 'b') as bucket")
+    state.upsert(table, path, 0, rows, rows)
+    state.upsert(table, path, 1, rows.where("id > 1"), rows.where("id = 3"))
+    shutil.rmtree(f"{path}/bucket=a")
+    state.upsert(table, path, 1, rows.where("id > 1"), rows.where("id = 3"))
+    assert sorted(pq.read_table(path)["id"].to_pylist()) == [0, 1, 3]
+
+
+def test_archive_ingest(spark, awkward_data, tmp_path):
+    def start(blocks: DataFrame, output: str):
+        return archives.start_archive_ingest(blocks, load(spark, awkward_data, "engine_scores"), output)
+
+    blocks, games = load(spark, awkward_data, "archive_blocks"), archived_games(awkward_data)
+    output = deliver_roughly(blocks.union(blocks.limit(20)), start, tmp_path, "index_journal/buckets")
+    assert_ingested(spark, output, games, position_scores(awkward_data))
+    index = sorted(OFFSET_INDEX.read(spark, f"{output}/index").collect())
+    assert [(row.archive_id, row.game_offset) for row in index] == sorted((g.archive_id, g.game_offset) for g in games)
+    assert all(row.entry_no == sum(other[0] == row[0] for other in index[:at]) for at, row in enumerate(index))
+
+
+def test_growing_files_are_followed_by_their_new_bytes(spark, tmp_path):
+    folder, output = tmp_path / "pgn", str(tmp_path / "lake")
+    folder.mkdir()
+    whole, packed = club_game("1. e4 e5") + club_game("1. d4 d5 2. c4"), club_game("1. f4")
+
+    def run() -> list[str]:
+        archives.follow_archives(spark, str(folder), searching_log(f"{output}/log", ENGINE), output)
+        return sorted(row.move for row in INGESTED_SILVER.read(spark, f"{output}/silver").collect())
+
+    (folder / "a.pgn").write_text(whole[: whole.index(" d5")])
+    assert run() == ["d4", "e4", "e5"]
+    (folder / "a.pgn").write_text(whole)
+    (folder / "b.pgn.gz").write_bytes(gzip.compress(packed.encode()))
+    assert run() == ["c4", "d4", "d5", "e4", "e5", "f4"]
+    assert sum(pq.read_table(f"{output}/landing")["bytes"].to_pylist()) == len(whole + packed)
+    written = files_below(output)
+    run()
+    assert files_below(output) == written
+
+
+def test_rescoring(spark, awkward_data, tmp_path):
+    def start(searches: DataFrame, output: str):
+        return tables.start_rescoring(searches, load(spark, awkward_data, "pgn_games"), output)
+
+    output = deliver_roughly(load(spark, awkward_data, "engine_scores"), start, tmp_path, "quarantine_journal/rows")
+    assert_ingested(spark, output, delivered_games(awkward_data), position_scores(awkward_data))
+
+
+def test_streams_read_the_current_rows_of_the_tables_that_the_jobs_write(spark, awkward_data, tmp_path):
+    blocks, log = location(awkward_data, "archive_blocks"), load(spark, awkward_data, "engine_scores")
+    for _ in range(2):
+        moves = ingest.ingest_archives(spark, blocks, log, str(tmp_path)).count()
+        upkeep.merge_silver(catalog.read_delivered(spark, f"{tmp_path}/silver"), f"{tmp_path}/merged")
+    silver = upkeep.consolidate_silver(spark, [f"{tmp_path}/silver"], f"{tmp_path}/consolidated")
+
+    def report(start: Callable, name: str) -> DataFrame:
+        start(catalog.stream_delivered(spark, f"{tmp_path}/{name}"), f"{tmp_path}/of_{name}").awaitTermination()
+        return spark.read.parquet(f"{tmp_path}/of_{name}/report")
+
+    for name in ("silver", "merged"):
+        assert sum(row.moves for row in report(reports.start_ingest_progress, name).collect()) == moves
+    in_batch = tallies.add_up(tallies.move_tallies(silver), "time_control_type", tallies.rating_category())
+    assert_same_rows(report(reports.start_rating_counts, "consolidated"), rows_of(in_batch))
 
 
 def test_game_ingest(spark, awkward_data, tmp_path):
@@ -103,7 +177,7 @@ def test_principal_components(spark, awkward_data, tmp_path):
 
 def test_a_backfill_reads_a_folder_of_many_files_in_place(spark, tmp_path):
     folder = str(tmp_path / "table")
-    spark.range(0, 60, 1, 6).write.parquet(folder)
+    spark.range(0, 60, 1, 3).selectExpr("id", "id % 2 as odd").write.partitionBy("odd").parquet(folder)
     batches = []
 
     def note(batch: DataFrame, _: int) -> None:
@@ -117,17 +191,11 @@ def test_a_backfill_reads_a_folder_of_many_files_in_place(spark, tmp_path):
     assert folder in query.lastProgress["sources"][0]["description"]
 
 
-@pytest.mark.parametrize("limit", [1, 128])
-def test_history_is_searched_only_around_the_offsets_of_a_batch(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(history, "_MAX_RANGES", limit)
+@pytest.mark.parametrize("limit", [0, 128])
+def test_the_history_files_read_do_not_grow_with_the_history(spark, tmp_path, monkeypatch, limit):
     monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", limit)
-    for batch_id, offsets in enumerate([(0, 5, 10**10, 10**12), (5, 10**12)]):
-        batch = spark.createDataFrame([("g", offset) for offset in offsets], "game_id string, game_offset bigint")
-        touched = history.touched_games(spark, batch, batch_id, str(tmp_path))
-    assert sorted((row.game_offset, row.batch_id) for row in touched.collect()) == [
-        (5, 0),
-        (5, 1),
-        (10**12, 0),
-        (10**12, 1),
-    ]
-    assert "GreaterThanOrEqual(game_offset,5)" in final_plan(touched)
+    for batch_id, games in enumerate(["ab", "cd", "ef", "gh", "ci"]):
+        batch = spark.createDataFrame([(game, 0) for game in games], "game_id string, game_offset bigint").coalesce(1)
+        touched = history.with_history(spark, batch, batch_id, str(tmp_path), batch.columns)
+        assert sum("/history/" in file for file in touched.inputFiles()) == 1 + (games == "ci")
+    assert sorted(touched.select("game_id", "batch_id").collect()) == [("c", 1), ("c", 4), ("i", 4)]

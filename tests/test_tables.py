@@ -18,7 +18,7 @@ from plyscope.queries import sql
 from plyscope.sources import table
 from plyscope.sources.catalog import DELIVERED_SILVER, load, location, read_delivered, read_gold, read_silver
 from plyscope.sources.scratch import scratch_path, staged
-from plyscope.sources.table import Table, read_published
+from plyscope.sources.table import Table
 from tests.samples import arrow_table, frame_of, silver_row
 from tests.support import assert_matches_sql, assert_same_rows, files_below, final_plan, settings, table_rows
 
@@ -45,16 +45,33 @@ def test_a_table_is_its_last_snapshot_and_what_followed(spark, tmp_path):
     assert numbers(spark, path) == [0, 1, 2]
     earlier = files_below(path)
     NUMBERS.replace(spark.range(5, 6), path)
-    NUMBERS.append(spark.range(6, 7), path, batch_id=0)
-    NUMBERS.append(spark.range(7, 8), path, batch_id=0)
+    NUMBERS.append(spark.range(6, 7), path)
     assert numbers(spark, path) == [5, 6]
     assert earlier < files_below(path)
-    assert [Path(folder).name[:11] for folder in table.superseded(spark, path)] == ["000001-rows"]
+    assert [Path(folder).name for folder in table.superseded(spark, path)] == ["batch=1"]
+
+
+def test_an_appended_table_is_plain_parquet_and_takes_a_batch_once(spark, tmp_path):
+    for batch_id, first in [(0, 0), (1, 2), (1, 4)]:
+        NUMBERS.append(spark.range(first, first + 2), str(tmp_path), batch_id)
+    assert sorted(pq.read_table(tmp_path)["id"].to_pylist()) == numbers(spark, tmp_path) == [0, 1, 2, 3]
+    assert spark.read.parquet(str(tmp_path)).count() == 4
+
+
+def test_nothing_but_a_table_is_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            NUMBERS.overwrite(spark.range(1), str(path))
+    stored = NUMBERS.overwrite(spark.range(2), f"{tmp_path}/numbers")
+    with pytest.raises(ValueError, match="both input and output"):
+        NUMBERS.overwrite(stored, f"{tmp_path}/numbers", read_from=[f"file://{tmp_path}/numbers/"])
+    assert (tmp_path / "notes.txt").read_text() == "mine" and stored.count() == 2
 
 
 def test_an_unfinished_write_is_never_read(spark, tmp_path):
     assert not table.is_stored(spark, str(tmp_path))
-    torn = tmp_path / "000009-snapshot-0000aaaa"
+    torn = tmp_path / "_unfinished-0000aaaa"
     torn.mkdir()
     pq.write_table(pa.table({"id": [99]}), torn / "part-0.parquet")
     assert numbers(spark, tmp_path) == [] and not table.is_stored(spark, str(tmp_path))
@@ -104,7 +121,9 @@ def test_consolidation_keeps_every_row_and_can_be_repeated(spark, awkward_data,
     assert_same_rows(
         read_silver(spark, str(tmp_path)), table_rows(awkward_data, "silver_moves") * 2, list(schemas.SILVER)
     )
-    folders = sorted(path.parent.name for path in tmp_path.glob("000002-*/*/*.parquet"))
+    rows = read_silver(spark, *inputs).count()
+    assert spark.read.parquet(str(tmp_path)).count() == len(pq.read_table(tmp_path)) == rows
+    folders = sorted(path.parent.name for path in tmp_path.glob("**/*.parquet"))
     assert folders == [f"time_control={code}" for code in range(6)]
     assert {group.column(0).compression for group in row_groups(tmp_path, "**/*.parquet")} == {"ZSTD"}
 
@@ -116,25 +135,24 @@ def test_silver_row_groups_are_limited(spark, tmp_path):
 
 
 def test_gold_layout(spark, sample_data, tmp_path):
-    before = spark.conf.get("spark.sql.parquet.writeLegacyFormat")
     with settings(spark, {"shuffle.partitions": 1}):
         for _ in range(2):
             gold.build_gold(spark, location(sample_data, "silver_moves"), str(tmp_path))
-    assert spark.conf.get("spark.sql.parquet.writeLegacyFormat") == before
 
     stored = read_gold(spark, str(tmp_path))
     assert stored.dtypes == list(schemas.GOLD.items()) and len(stored.columns) == 25
     assert stored.count() == load(spark, sample_data, "silver_moves").count()
     rapid = stored.where("time_control_type = 'RAPID'").select("eco")
     assert "PartitionFilters: [isnotnull(time_control_type" in final_plan(rapid)
-    groups = row_groups(tmp_path, "000002-*/time_control_type=*/*.parquet")
+    groups = row_groups(tmp_path, "time_control_type=*/*.parquet")
     assert max(group.num_rows for group in groups) == 5_000
     assert {group.column(0).compression for group in groups} <= {"LZ4", "LZ4_RAW"}
-    tensors = pq.read_table(next(tmp_path.glob("000002-*")), columns=["fen_tensor"])["fen_tensor"]
+    tensors = pq.read_table(tmp_path, columns=["fen_tensor"])["fen_tensor"]
+    assert len(tensors) == spark.read.parquet(str(tmp_path)).count() == stored.count()
     assert tensors.type.value_type == pa.int8() and set(tensors.combine_chunks().value_lengths().to_pylist()) == {768}
 
     repeated = f"SELECT * EXCLUDE (batch_files, score_versions) FROM ({sql.statement('duplicate_moves')})"
-    assert_matches_sql(read_published(spark, f"{tmp_path}/repeated_moves"), sample_data, repeated)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}_repeated_moves"), sample_data, repeated)
 
 
 def test_every_published_report_equals_its_query(spark, awkward_data, sample_data, tmp_path):
@@ -143,7 +161,7 @@ def test_every_published_report_equals_its_query(spark, awkward_data, sample_dat
     names = {folder.name for folder in tmp_path.iterdir()} - {"report_counts"}
     assert len(names) == 9
     for name in names:
-        assert_matches_sql(read_published(spark, f"{tmp_path}/{name}"), awkward_data, sql.statement(name))
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward_data, sql.statement(name))
 
 
 @pytest.mark.parametrize(
@@ -153,14 +171,11 @@ def test_every_published_report_equals_its_query(spark, awkward_data, sample_dat
         ("engine_scores", upkeep.merge_scores, "score_table_upsert"),
     ],
 )
-def test_merges_in_any_order_and_repeated(spark, awkward_data, tmp_path, monkeypatch, source, merge, query):
-    monkeypatch.setattr(table, "MAX_PENDING_BYTES", 0)
+def test_merges_in_any_order_and_repeated(spark, awkward_data, tmp_path, source, merge, query):
     rows = table_rows(awkward_data, source)
     random.Random(2).shuffle(rows)
     for part in (0, 1, 2, 1):
         merged = merge(frame_of(spark, source, rows[part::3]), str(tmp_path))
-    assert [write.kind for write in table.writes(spark, str(tmp_path))] == ["snapshot", "changes"] * 2
+    assert len(pq.read_table(max(tmp_path.glob("*-snapshot")))) == merged.count()
     shown = [*schemas.MOVE_KEY, "move", "cp_score", "eval_delta", "winning_chance", "clock", "batch_file"]
     assert_matches_sql(merged.select(shown) if source == "silver_moves" else merged, awkward_data, sql.statement(query))
-    with pytest.raises(ValueError, match="merged changes"):
-        read_published(spark, str(tmp_path))
