@@ -145,7 +145,8 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int, c
             hits = docs.select(digest.alias(key), report_of(part).alias("report")).where("report.n_hit > 0")
             hits.write.parquet(path, mode="append")
         distinct_hits = spark.read.schema(hits.schema).parquet(path).distinct()
-        by_text = materialized(distinct_hits.groupBy(key).agg(F.collect_list("report").alias(earlier)), "benchmark-hits")
+        reports = distinct_hits.groupBy(key).agg(F.collect_list("report").alias(earlier))
+        by_text = materialized(reports, "benchmark-hits")
     joined = docs.withColumn(key, digest).join(by_text, key, "left")
     return joined.withColumn(report, report_of(0, F.col(earlier), cut=cut)).drop(key, earlier), report
 

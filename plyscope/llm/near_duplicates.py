@@ -44,7 +44,8 @@ def duplicate_groups(docs: DataFrame, forest: Forest = Forest(0.8), width: int =
     even if it shares its ``doc_id``. A null id counts as the greatest.
     """
     kept = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")).alias("kept")
-    return _grouped(docs, forest, width).select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), kept)
+    component_id = F.col("leader.doc_id").alias("component_id")
+    return _grouped(docs, forest, width).select("doc_id", "n_shingles", component_id, kept)
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(0.8), width: int = 5) -> DataFrame:
@@ -53,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(0.8), width: i
     Of rows that repeat both id and text, one stays. All rows without words stay.
     """
     rows = _grouped(docs, forest, width).where("n_shingles > 0")
-    verdicts = rows.groupBy("id").agg(F.bool_or(F.col("id") == F.col("leader.id")).alias("leads"), F.count("*").alias("n"))
+    verdicts = rows.groupBy("id").agg(F.expr("bool_or(id = leader.id) as leads"), F.count("*").alias("n"))
     contested = materialized(verdicts.where("not leads or n > 1"), "duplicates")
     key = unused_name(docs, "row_key")
 

@@ -37,7 +37,7 @@ class Quantizer:
         return cls(centre, (basis * np.sign(np.diag(triangle))).T)
 
     def encode(self, vectors: np.ndarray) -> pa.StructArray:
-        """The packed signs, and the ``scale``, ``offset`` and ``error`` per unit of query that correct their product."""
+        """The packed signs, the ``scale`` and ``offset`` that correct their products, and the ``error`` of these."""
         residuals = vectors - self.centre
         rotated = residuals @ self.rotation
         bits, squared, spread = rotated.shape[1], (rotated**2).sum(axis=1), np.abs(rotated).sum(axis=1)

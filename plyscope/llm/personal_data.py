@@ -160,8 +160,10 @@ _NAME = "|".join(_DIGITS)
 _SPELLED = rf"(?:(?:double|triple) )?(?:{_NAME})\b"
 
 _TRANSDUCERS = (
-    Transducer(re.compile(r"[^\x00-\x7f\xc0-ɏ]"), _plain_character),
-    Transducer(re.compile(rf"(?=[ \[({{<_-])(?:(?P<at>{_AT})|{_DOT})", re.I), lambda match: "@" if match["at"] else "."),
+    Transducer(re.compile(r"[^\x00-\x7f\xc0-\u024f]"), _plain_character),
+    Transducer(
+        re.compile(rf"(?=[ \[({{<_-])(?:(?P<at>{_AT})|{_DOT})", re.I), lambda match: "@" if match["at"] else "."
+    ),
     Transducer(
         re.compile(
             rf"\b(?=\w{{2,6}}\b)(?:plus (?=[0-9]|{_SPELLED})"

@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the plainly written identifiers counted by kind and as a digest, and all spans with the disguised."""
+    """Per document: the plain identifiers counted by kind and as a digest, and all spans, disguised ones included."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     return _span_summary(found, personal_data.KINDS, F.filter("spans", lambda span: ~span.disguised), "n_disguised")
 

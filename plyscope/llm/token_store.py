@@ -42,7 +42,7 @@ def write_token_store(
 ) -> None:
     """Encode each text without special tokens, append ``end_id``, and store the documents by ascending ``doc_id``.
 
-    The dictionary is trained on at most ``sample_rows`` texts and ``sample_bytes`` of text. The texts are shuffled once,
+    The dictionary is trained on at most ``sample_rows`` texts and ``sample_bytes``. The texts are shuffled once,
     into ranges of ids. ``folder`` must not hold a store yet.
 
     Every row is stored, so a repeated one is stored repeatedly. A null or empty text is just ``end_id``. Rows that

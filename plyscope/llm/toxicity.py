@@ -78,7 +78,7 @@ def fit_severity(
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Report each document's expected grade (``severity``), median ``grade`` and chance of a grade above 0 (``p_toxic``).
+    """Report each document's expected grade (``severity``), median ``grade`` and chance of one above 0 (``p_toxic``).
 
     A null or empty text has no terms, and so gets the lowest scores that the model can give.
     """

@@ -12,7 +12,7 @@ from plyscope.llm.tasks import per_text, whole_text
 from plyscope.llm.words import distinct
 from plyscope.sources.scratch import staged
 
-# The sample is first narrowed by a threshold on the hash that lets through this multiple of what fits, or this many rows.
+# A threshold on the hash first lets through this multiple of what fits, but no fewer than this many rows.
 _HEADROOM = 2
 _LEAST_CANDIDATES = 1000
 

@@ -16,7 +16,7 @@ def _classes(rule) -> bytes:
 # Ways to cut text. Each gives every byte a class; a word is a run of one class other than 0.
 BETWEEN_SPACES = _classes(lambda char: char not in string.whitespace)
 ALPHANUMERIC = _classes(str.isalnum)
-WITH_PUNCTUATION = _classes(lambda char: 1 if char.isalnum() else 2 if char in string.punctuation else 3 * (char == "\n"))
+WITH_PUNCTUATION = _classes(lambda char: char.isalnum() + 2 * (char in string.punctuation) + 3 * (char == "\n"))
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def ngrams(tokens: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all runs of ``width`` tokens, and their bounds per text. A shorter text is one run, if not empty."""
+    """The hashes of all runs of ``width`` tokens, and their bounds per text. A shorter, non-empty text is one run."""
     lengths = np.diff(bounds)
     counts = np.maximum(lengths - width + 1, lengths > 0)
     padded = np.insert(tokens, np.repeat(bounds[1:], width - 1), 0)

@@ -30,7 +30,8 @@ def by_id(frame: DataFrame) -> dict[int, dict]:
 
 
 def prose(rng: random.Random, length: int, vocabulary: int = 5000) -> list[str]:
-    return ["w" + "".join(chr(ord("g") + int(digit)) for digit in str(rng.randrange(vocabulary))) for _ in range(length)]
+    letters = str.maketrans(string.digits, "ghijklmnop")
+    return [f"w{rng.randrange(vocabulary)}".translate(letters) for _ in range(length)]
 
 
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
@@ -119,5 +120,9 @@ def plain_secrets(text: str) -> list[tuple[str, int, int]]:
 
 
 def _matches(text: str, **kinds: tuple) -> list[tuple[str, int, int]]:
-    spans = [(kind, *m.span()) for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m)]
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, valid) in kinds.items()
+        for match in filter(valid, re.finditer(pattern, text))
+    ]
     return sorted(spans, key=lambda span: span[1])

@@ -53,7 +53,8 @@ def test_flags_are_split_into_grades_by_their_evidence(spark):
 def test_log_count_ratios_favour_the_class_in_which_a_feature_is_commoner():
     rows = [np.array(row) for row in ([0, 2], [0, 2], [0, 2], [1, 2])]
     ratios = log_count_ratios(rows, np.array([True, True, True, False]))
-    assert ratios[:4] == pytest.approx(np.log([(3 / 7 + 0.2) / 0.2, 0.2 / (1 / 3 + 0.2), (3 / 7 + 0.2) / (1 / 3 + 0.2), 1]))
+    in_good, in_poor = np.array([3, 0, 3, 0]) / 7, np.array([0, 1, 1, 0]) / 3
+    assert ratios[:4] == pytest.approx(np.log((in_good + 0.2) / (in_poor + 0.2)))
 
 
 def test_dual_coordinate_descent_reaches_the_least_hinge_loss():
@@ -70,14 +71,16 @@ def test_dual_coordinate_descent_reaches_the_least_hinge_loss():
 
 def test_quality_carries_over_to_unseen_words(spark):
     rng = random.Random(4)
-    spoilers = [" ".join, " ".join, " | ".join, lambda words: "!! ".join(words).upper(), lambda words: f"{words[0]} " * 40]
+    spoilers = [" ".join, " ".join, " | ".join, lambda w: "!! ".join(w).upper(), lambda w: f"{w[0]} " * 40]
     kinds = [rng.randrange(len(spoilers)) for _ in range(500)]
     docs = documents(spark, (spoilers[kind](prose(rng, 40, vocabulary=10**9)) for kind in kinds))
     model = fit_quality(docs, labelled(spark, [int(kind < 2) for kind in kinds[:300]], "quality"))
     assert sorted(by_id(keep_good(docs, model))) == [n for n, kind in enumerate(kinds) if kind < 2]
 
 
-@pytest.mark.parametrize("values, quality, severity", [([], 0.5, 0), ([None, None], 0.5, 0), ([1, 1], 0.75, 1), ([0], 1 / 3, 0)])
+@pytest.mark.parametrize(
+    "values, quality, severity", [([], 0.5, 0), ([None, None], 0.5, 0), ([1, 1], 0.75, 1), ([0], 1 / 3, 0)]
+)
 def test_labels_that_teach_nothing_give_a_constant(spark, values, quality, severity):
     docs = documents(spark, ["a b", "c d", None])
     scores = score_quality(docs, fit_quality(docs, labelled(spark, values, "quality")))
@@ -89,7 +92,8 @@ def test_labels_that_teach_nothing_give_a_constant(spark, values, quality, sever
 def test_the_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     docs = documents(spark, (f"text {number % 3000:05d}" for number in range(6000)))
     sample = {row.text for row in sample_texts(docs, max_rows=100, max_bytes=10**6).collect()}
-    assert len(sample) == 100 and sample == {row.text for row in sample_texts(docs.repartition(7), 100, 10**6).collect()}
+    assert len(sample) == 100
+    assert sample == {row.text for row in sample_texts(docs.repartition(7), 100, 10**6).collect()}
     assert sample_texts(docs, max_rows=100, max_bytes=255).count() == 25
 
 

@@ -32,7 +32,8 @@ def test_a_twentieth_drops_the_document_and_less_is_cut_out(spark):
     texts = [f"{ITEM}{' é' * 247}", f"É, {ITEM.upper()}!{' é' * 247}", ITEM.rpartition(" ")[0], None]
     docs, items = documents(spark, texts, n_chars=[0, 0, 0, 0]), benchmark(spark, [(1, ITEM)])
     found = by_id(benchmark_overlap(docs, items))
-    assert [(found[n]["n_hit"], found[n]["contaminated"]) for n in range(4)] == [(13, True), (13, False), *[(0, False)] * 2]
+    assert [found[n]["n_hit"] for n in range(4)] == [13, 13, 0, 0]
+    assert [found[n]["contaminated"] for n in range(4)] == [True, False, False, False]
     kept, cut = decontaminate(docs, items), f"É, {GAP}!{' é' * 247}"
     assert sorted(kept.collect()) == [(1, cut, len(cut)), (2, texts[2], 0), (3, None, 0)]
     plan = final_plan(kept)

@@ -26,7 +26,8 @@ def assert_exact_groups(spark, texts: list[str], forest: Forest) -> dict[int, in
     found = by_id(duplicate_groups(documents(spark, texts), forest))
     wanted = duplicate_components(dict(enumerate(texts)), str(forest.threshold))
     assert {doc_id: row["component_id"] for doc_id, row in found.items()} == wanted
-    assert all(row["n_shingles"] == len(shingles(texts[n])) and row["kept"] == (wanted[n] == n) for n, row in found.items())
+    for doc_id, row in found.items():
+        assert (row["n_shingles"], row["kept"]) == (len(shingles(texts[doc_id])), wanted[doc_id] == doc_id)
     return wanted
 
 
@@ -90,14 +91,16 @@ def test_components_of_long_paths_and_large_stars(spark):
     path = rng.sample(range(-1000, 1000), 2000)
     links = [*zip(path, path[1:]), *((9999, leaf) for leaf in range(5000, 7000)), (7, 7), (8000, 8001), (8001, 8000)]
     with settings(spark, SPREAD_OUT):
-        found = connected_components(spark.createDataFrame(links, "id long, root long"), lambda t: materialized(t, "edges"))
+        table = spark.createDataFrame(rng.sample(links, len(links)), "id long, root long")
+        found = connected_components(table, lambda rows: materialized(rows, "edges"))
     assert dict(found.collect()) == smallest_reachable({vertex for link in links for vertex in link}, links)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     rng = random.Random(5)
     first, second = prose(rng, 200), " ".join(prose(rng, 200))
-    texts = [" ".join(first), " ".join(edited(rng, first, 1)), " ".join(first), second, second, "other", "alone", "", ""]
+    first, near = " ".join(first), " ".join(edited(rng, first, 1))
+    texts = [first, near, first, second, second, "other", "alone", "", ""]
     docs = documents(spark, texts, doc_id=[7, 3, None, 5, 5, 7, None, 1, 1])
     wanted = [(3, texts[1]), (5, second), (7, "other"), (None, "alone"), (1, ""), (1, "")]
     assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter(wanted)

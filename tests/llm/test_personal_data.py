@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 from plyscope.llm.personal_data import find_personal_data, identifiers, redact_personal_data
 from tests.llm.support import by_id, documents, plain_identifiers
 
-PIECES = ["a", "Z", "@", ".", "-", "_", " ", "+", "(", ")", "1", "0", "25", "256", "4111", "1111", "b.c", "é", "1.2.", "+44 20"]
+PIECES = [*"aZ@.-_ +()10é", "25", "256", "4111", "1111", "b.c", "1.2.", "+44 20"]
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from([*PIECES, "4111111111111111", " dot ", " one ", "о", "​"]), max_size=30).map("".join))
+@given(st.lists(st.sampled_from([*PIECES, "4" + "1" * 15, " dot ", " one ", "о", "\u200b"]), max_size=30).map("".join))
 def test_plain_identifiers_are_those_of_the_plain_patterns(text):
     found = identifiers(text)
     assert [span[:3] for span in found if not span.disguised] == plain_identifiers(text)
@@ -30,7 +30,7 @@ def test_plain_identifiers_are_those_of_the_plain_patterns(text):
         ("kim_at_example_dot_com", "email", "kim@example.com"),
         ("ｋｉｍ＠ｅｘａｍｐｌｅ．ｃｏｍ", "email", "kim@example.com"),
         ("kіm@ехаmрlе.соm", "email", "kim@example.com"),
-        ("k​im@‍example.com", "email", "kim@example.com"),
+        ("k\u200bim@\u200dexample.com", "email", "kim@example.com"),
         ("kіm ［at］ example dоt com", "email", "kim@example.com"),
         ("192[.]0[.]2[.]7", "ip", "192.0.2.7"),
         ("one nine two dot zero dot two dot Seven", "ip", "192.0.2.7"),
@@ -41,7 +41,7 @@ def test_plain_identifiers_are_those_of_the_plain_patterns(text):
     ],
 )
 def test_a_disguise_is_seen_through_and_mapped_back(written, kind, value):
-    before = "😀 ﬁrst­, seven［dot］: "
+    before = "😀 ﬁrst\u00ad, seven［dot］: "
     assert identifiers(f"{before}{written}; thanks") == [(kind, len(before), len(before + written), value, True)]
 
 
@@ -82,4 +82,5 @@ def test_spans_are_reported_and_redacted(spark):
         ("email", 2, 22, "kim@example.com", True),
         ("ip", 24, 33, "192.0.2.7", False),
     ]
-    assert sorted(redact_personal_data(docs).collect()) == [(0, "é [EMAIL], [IP].", 16), (1, texts[1], 99), (2, None, None)]
+    redacted = sorted(redact_personal_data(docs).collect())
+    assert redacted == [(0, "é [EMAIL], [IP].", 16), (1, texts[1], 99), (2, None, None)]

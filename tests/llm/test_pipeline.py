@@ -20,7 +20,8 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
         "near_dedup": [edited(rng, words, number % 3) for number, words in enumerate(clean[:30])],
         "decontamination": [prose(rng, 100) + item[number : number + 15] for number in range(10)],
     }
-    kinds, texts = zip(*((kind, " ".join(words)) for kind, group in ({"clean": clean} | planted).items() for words in group))
+    groups = {"clean": clean} | planted
+    kinds, texts = zip(*((kind, " ".join(words)) for kind, group in groups.items() for words in group))
     ids = range(len(texts))
     tables = {
         "documents": {"doc_id": ids, "text": texts, "source": ["abc"[doc_id % 3] for doc_id in ids]},

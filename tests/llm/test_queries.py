@@ -66,7 +66,8 @@ def test_license_labels(spark, sample_data, texts):
     found = by_id(queries.license_labels(spark, sample_data))
     for doc_id, text in texts.items():
         words, row = tuple(alphanumeric_words(text)), found[doc_id]
-        places = {at: label for at in range(len(words)) for name, label in names.items() if words[at : at + len(name)] == name}
+        phrases = ((at, words[at : at + size]) for at in range(len(words)) for size in (2, 3))
+        places = {at: names[phrase] for at, phrase in phrases if phrase in names}
         wanted = len(words), len(places), min(places, default=None), max(places, default=None)
         assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == wanted
         assert row["base_labels"] == ",".join(sorted(set(places.values())))
@@ -79,7 +80,8 @@ def test_embedding_neighbours_against_brute_force(spark, larger_data):
     ids, vectors = np.array([row["vec_id"] for row in rows]), np.array([row["embedding"] for row in rows])
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
-    wanted = {(query, other) for query, row in zip(ids, products) if query % 20 == 0 for other in ids[np.argsort(-row)[:20]]}
+    nearest = {query: ids[np.argsort(-row)[:20]] for query, row in zip(ids, products) if query % 20 == 0}
+    wanted = {(query, other) for query, others in nearest.items() for other in others}
     result = queries.embedding_neighbours(spark, larger_data)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     found = {(row.query_id, row.vec_id) for row in result.collect()}
@@ -91,13 +93,17 @@ def test_stored_tokens_against_the_library(spark, sample_data, texts):
     found, start = by_id(queries.stored_tokens(spark, sample_data)), 0
     for doc_id, text in sorted(texts.items()):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
-        assert [found[doc_id][name] for name in ("start", "n_tokens", "ids_crc32")] == [start, len(ids), zlib.crc32(ids)]
+        row = found[doc_id]
+        assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
 
 
 @pytest.mark.parametrize(
     "query, label, verdict, least_recalls",
-    [(queries.quality_scores, "quality", "predicted", (0.95, 0.99)), (queries.toxicity_severity, "toxic", "toxic", (0.99, 0.8))],
+    [
+        (queries.quality_scores, "quality", "predicted", (0.95, 0.99)),
+        (queries.toxicity_severity, "toxic", "toxic", (0.99, 0.8)),
+    ],
 )
 def test_held_out_accuracy_in_each_class(spark, larger_data, query, label, verdict, least_recalls):
     found = by_id(query(spark, larger_data))
@@ -112,7 +118,8 @@ def test_scores_depend_on_neither_held_out_labels_nor_other_columns(spark, sampl
     labels = table_rows(sample_data, "labels")
     changed = [row | {"quality": 0, "toxic": 1} if is_held_out(row["doc_id"]) else row for row in labels]
     pq.write_table(pa.Table.from_pylist(changed), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{sample_data}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    docs = pq.read_table(f"{sample_data}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(docs, tmp_path / "documents.parquet")
     assert by_id(query(spark, str(tmp_path))) == by_id(query(spark, sample_data))
 
 

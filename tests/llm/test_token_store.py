@@ -18,9 +18,10 @@ from plyscope.llm.tokenizing import Encoder
 from tests import support
 from tests.llm.support import documents, prose
 
-WORD_LEVEL, BYTE_LEVEL = (os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json") for name in ("word_bpe_49k", "byte_bpe_50k"))
+WORD_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ENCODER, LIBRARY = Encoder(Path(WORD_LEVEL).read_text(), end_id=1), Tokenizer.from_file(WORD_LEVEL)
-PIECES = ["it", "IT", "'s", "'", "S", ".", "=", "̸", "e", "́", "Σ", "İ", "42", " ", "\n", "\x1c", "\x85", "\xa0", "\0"]
+PIECES = ["it", "IT", "'s", "42", *"'S.=\u0338e\u0301Σİ \n\x1c\x85\xa0\0"]
 
 
 def ids_of(text: str | None, tokenizer: Tokenizer = LIBRARY, end_id: int = 1) -> list[int]:
@@ -54,7 +55,8 @@ def test_round_trip_in_id_order_over_many_shards(spark, tmp_path, vocabulary, en
     rng, folder, tokenizer = random.Random(1), str(tmp_path / "a store é"), Tokenizer.from_file(vocabulary)
     texts = {doc_id: " ".join(prose(rng, rng.randrange(60))) for doc_id in rng.sample(range(-500, 10**6, 2), 400)}
     with support.settings(spark, {"adaptive.coalescePartitions.enabled": False}):
-        write_token_store(documents(spark, texts.values(), doc_id=list(texts)), folder, vocabulary, end_id, shard_bytes=2000)
+        docs = documents(spark, texts.values(), doc_id=list(texts))
+        write_token_store(docs, folder, vocabulary, end_id, shard_bytes=2000)
     assert len(list(Path(folder).glob("shards/*"))) > 16
     wanted, start = [], 0
     for doc_id in sorted(texts):
