@@ -129,11 +129,10 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int, c
         raise ValueError("A window needs at least one word.")
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / part_bytes)
+    parts = _enough_parts(items, part_bytes)
 
     def report_of(part: int, *earlier: Column, cut: bool = False) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        matcher = shared(spark, ItemMatcher(chosen.toArrow(), window))
+        matcher = shared(spark, ItemMatcher(items.where(_part(parts) == part).toArrow(), window))
         return per_text(lambda *columns: matcher().scan(*columns, cut=cut), _REPORT, *earlier, once=True)
 
     report = unused_name(docs, "report")
@@ -151,6 +150,21 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int, c
     return joined.withColumn(report, report_of(0, F.col(earlier), cut=cut)).drop(key, earlier), report
 
 
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+
+
+def _enough_parts(items: DataFrame, part_bytes: int) -> int:
+    """A number of parts such that each, measured, holds no more than ``part_bytes`` and one item."""
+    parts, size = 1, F.octet_length("text") + 1
+    while True:
+        sizes = items.groupBy(_part(parts)).agg((F.sum(size) - F.max(size)).alias("bytes"))
+        fullest = sizes.agg(F.max("bytes")).first()[0] or 0
+        if fullest <= part_bytes:
+            return parts
+        parts = math.ceil(parts * fullest / part_bytes)
+
+
 def _contaminated(report: Column, max_coverage: float) -> Column:
     share = Fraction(max_coverage).limit_denominator(1_000_000)
     return (report["n_hit"] > 0) & (report["n_hit"] * share.denominator >= report["n_words"] * share.numerator)
