@@ -36,9 +36,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, **MIX)
 
 
-def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
     """Write the mix to a new token store, and return each stored document's place, length and checksum."""
-    return store_and_verify(docs, scratch_path(spark, "tokens"))
+    return store_and_verify(docs, store or scratch_path(spark, "tokens"))
 
 
 STAGES = [
@@ -50,9 +50,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. The token ids go to ``store``, or else to the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir), name)
+        options = {"store": store} if stage is as_tokens else {}
+        docs = materialized(stage(spark, docs, sf_dir, **options), name)
     return docs
