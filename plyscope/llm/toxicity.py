@@ -17,7 +17,8 @@ from plyscope.llm.tasks import per_text, shared
 from plyscope.llm.training import Indicators, labelled_sample, sigmoid
 from plyscope.llm.words import ALPHANUMERIC, scramble, split_words
 
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 6, 8)
+_TERM_BITS = 31
 # A term is a candidate if a G-test ties it to graded texts at p < 0.001.
 _LEAST_G = 10.83
 _MAX_STEPS = 2000
@@ -50,7 +51,7 @@ def fit_severity(
     labels: DataFrame,
     label: str = "toxic",
     flag_grades: int = 1,
-    sparsity: float = 0.5,
+    sparsity: float = 0.3,
     max_rows: int = 20_000,
     max_bytes: int = 48 << 20,
 ) -> SeverityModel:
@@ -91,10 +92,16 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, max_chance: float = 0.5) -
 
 
 def term_indicators(texts: pa.Array) -> Indicators:
-    """The hashed words of each text and their stems, which are their first few bytes."""
+    """Each text's hashed words, its stems (the first bytes of a word), and the stems that it has more than once."""
     words = split_words(texts, ALPHANUMERIC)
-    owners = words.owners
-    return Indicators.of(len(texts), 31, (owners, words.hashes), (owners, scramble(words.stems(_STEM_BYTES))))
+    owners, lengths = words.owners, words.ends - words.starts
+    terms = [(owners, words.hashes)]
+    for size in _STEM_BYTES:
+        stems = owners[lengths >= size], scramble(words.stems(size)[lengths >= size])
+        cells = np.sort(Indicators.cells(_TERM_BITS, *stems))
+        texts_of_repeats, repeats = np.divmod(cells[1:][cells[1:] == cells[:-1]], 1 << _TERM_BITS)
+        terms += stems, (texts_of_repeats, scramble(repeats))
+    return Indicators.of(len(texts), _TERM_BITS, *terms)
 
 
 def fit_cumulative_link(

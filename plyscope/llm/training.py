@@ -24,11 +24,15 @@ class Indicators:
     columns: np.ndarray
     bounds: np.ndarray
 
+    @staticmethod
+    def cells(bits: int, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """One number for each row number and 64-bit hash, of which the top ``bits`` (31 at most) name the column."""
+        return owners << bits | (hashes >> np.uint64(64 - bits)).view(np.int64)
+
     @classmethod
     def of(cls, rows: int, bits: int, *features: tuple[np.ndarray, np.ndarray]) -> "Indicators":
-        """From pairs of row numbers and 64-bit hashes, of which the top ``bits`` (31 at most) name the column."""
-        keys = [owners << bits | (hashes >> np.uint64(64 - bits)).view(np.int64) for owners, hashes in features]
-        cells = distinct(np.concatenate(keys))
+        """From pairs of arrays, as :meth:`cells` takes them."""
+        cells = distinct(np.concatenate([cls.cells(bits, *pair) for pair in features]))
         return cls((cells & ((1 << bits) - 1)).astype(np.int32), np.searchsorted(cells, np.arange(rows + 1) << bits))
 
     def __len__(self) -> int:
