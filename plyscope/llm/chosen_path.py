@@ -103,20 +103,25 @@ def candidate_links(sketches: DataFrame, forest: Forest, stage: Stage) -> tuple[
     roots = sketches.withColumn("nodes", F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(t)) for t in range(trees))))
     compared = comparison.within_blocks(_first_seats(roots, forest, comparison))
     company = compared.where("hub is not null").groupBy("id").agg(F.sum("blocks").alias("company"))
-    links, depth = [], LEVELS_PER_PASS
+    passes, leftovers, depth = [], [], LEVELS_PER_PASS
     while True:
-        links.append(compared.select("id", "root"))
+        passes.append(compared)
         unresolved = comparison.unresolved(compared)
         branches = (F.col("stray_blocks") > 1) & F.lit(depth < MAX_DEPTH)
         branching, finishing = unresolved.agg(F.count_if(branches), F.count_if(~branches)).first()
         if finishing:
-            links.append(comparison.across_blocks(compared, unresolved.where(~branches)))
+            leftovers.append(unresolved.where(~branches))
         if not branching:
-            return reduce(DataFrame.union, links), company
+            break
         parents = with_group_figures(compared, unresolved.where(branches), "inner")
         members = _children(parents.withColumn("nodes", F.array("group")), forest, "id", "payload")
         seats = comparison.seated(members, comparison.crowds(members, _any_member()))
         compared, depth = comparison.within_blocks(seats), depth + LEVELS_PER_PASS
+    compared = reduce(DataFrame.unionByName, passes)
+    links = compared.select("id", "root")
+    if leftovers:
+        links = links.union(comparison.across_blocks(compared, reduce(DataFrame.union, leftovers)))
+    return links, company
 
 
 def _first_seats(roots: DataFrame, forest: Forest, comparison: Comparison) -> DataFrame:

@@ -22,18 +22,29 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
 
     Links of a vertex with itself are ignored. ``stage`` stores a table and returns it read back.
     """
+
+    def contracted(rows: DataFrame) -> DataFrame:
+        return stage(rows.mapInArrow(_contract, "id long, root long"))
+
+    # Most links repeat what others say. Thinning them out first lets a task of the first round see far more vertices.
+    edges = contracted(stage(_downwards(links)))
     while True:
-        ordered = links.where("id != root").selectExpr("greatest(id, root) as id", "least(id, root) as root")
-        edges = stage(ordered.distinct().mapInArrow(_contract, "id long, root long"))
-        ends = edges.selectExpr("stack(2, id, root, root, null) as (vertex, lower)")
-        vertices = stage(ends.groupBy("vertex").agg(F.min("lower").alias("parent"), F.count("*").alias("degree")))
-        inner = vertices.where("parent is not null and degree > 1")
+        edges = contracted(edges)
+        ends = edges.selectExpr("stack(2, id, root, root, root) as (vertex, lower)")
+        vertices = ends.groupBy("vertex").agg(F.min("lower").alias("parent"), F.max("lower").alias("highest"))
+        # In a star, a vertex is either the root or linked with nothing but the root.
+        inner = stage(vertices.where("parent < highest"))
         if inner.isEmpty():
-            return vertices.selectExpr("vertex as id", "coalesce(parent, vertex) as root")
+            return vertices.selectExpr("vertex as id", "parent as root")
         inner = broadcast_if_small(inner)
         edges = edges.join(inner.selectExpr("vertex as id", "parent"), "id", "left")
         edges = edges.join(inner.selectExpr("vertex as root", "parent as grandparent"), "root", "left")
-        links = edges.selectExpr("if(parent < root, parent, id) as id", "coalesce(grandparent, root) as root")
+        hooked = edges.selectExpr("if(parent < root, parent, id) as id", "coalesce(grandparent, root) as root")
+        edges = _downwards(hooked)
+
+
+def _downwards(links: DataFrame) -> DataFrame:
+    return links.where("id != root").selectExpr("greatest(id, root) as id", "least(id, root) as root")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
