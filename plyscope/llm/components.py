@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyscope.llm.staging import Stage, broadcast_if_small
+from plyscope.llm.staging import Stage, broadcast_if_small, each_salt, salt, salts_met
 
 _EDGES_AT_ONCE = 1_000_000
 
@@ -30,15 +30,18 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     edges = contracted(stage(_downwards(links)))
     while True:
         edges = contracted(edges)
-        ends = edges.selectExpr("stack(2, id, root, root, root) as (vertex, lower)")
-        vertices = ends.groupBy("vertex").agg(F.min("lower").alias("parent"), F.max("lower").alias("highest"))
+        ends = edges.selectExpr("id", "stack(2, id, root, root, root) as (vertex, lower)")
+        vertices = ends.groupBy("vertex").agg(
+            F.min("lower").alias("parent"), F.max("lower").alias("highest"), salts_met("id").alias("salts")
+        )
         # In a star, a vertex is either the root or linked with nothing but the root.
         inner = stage(vertices.where("parent < highest"))
         if inner.isEmpty():
             return vertices.selectExpr("vertex as id", "parent as root")
-        inner = broadcast_if_small(inner)
-        edges = edges.join(inner.selectExpr("vertex as id", "parent"), "id", "left")
-        edges = edges.join(inner.selectExpr("vertex as root", "parent as grandparent"), "root", "left")
+        parents = inner.selectExpr("vertex as id", "parent")
+        grandparents = inner.select("vertex", "parent", each_salt("salts")).toDF("root", "grandparent", "salt")
+        edges = edges.join(broadcast_if_small(parents), "id", "left").withColumn("salt", salt("id"))
+        edges = edges.join(broadcast_if_small(grandparents), ["root", "salt"], "left")
         hooked = edges.selectExpr("if(parent < root, parent, id) as id", "coalesce(grandparent, root) as root")
         edges = _downwards(hooked)
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyscope.llm.automaton import SuffixAutomaton
+from plyscope.llm.staging import each_salt, salt, salts_met
 from plyscope.llm.tasks import per_text, shared, unused_name, whole_text, with_text
 from plyscope.llm.words import ALPHANUMERIC, split_words
 from plyscope.sources.scratch import materialized, temporary_path
@@ -138,16 +139,17 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int, c
     report = unused_name(docs, "report")
     if parts == 1:
         return docs.withColumn(report, report_of(0, cut=cut)), report
-    digest, key, earlier = F.unhex(F.sha2(whole_text(), 256)), unused_name(docs, "key"), unused_name(docs, "earlier")
+    key, task, earlier = (unused_name(docs, name) for name in ("key", "task", "earlier"))
+    keyed = docs.withColumns({key: F.unhex(F.sha2(whole_text(), 256)), task: salt("doc_id")})
     with temporary_path(spark, "benchmark-hits") as path:
         for part in range(1, parts):
-            hits = docs.select(digest.alias(key), report_of(part).alias("report")).where("report.n_hit > 0")
+            hits = keyed.select("doc_id", key, report_of(part).alias("report")).where("report.n_hit > 0")
             hits.write.parquet(path, mode="append")
-        distinct_hits = spark.read.schema(hits.schema).parquet(path).distinct()
-        reports = distinct_hits.groupBy(key).agg(F.collect_list("report").alias(earlier))
-        by_text = materialized(reports, "benchmark-hits")
-    joined = docs.withColumn(key, digest).join(by_text, key, "left")
-    return joined.withColumn(report, report_of(0, F.col(earlier), cut=cut)).drop(key, earlier), report
+        hits = spark.read.schema(hits.schema).parquet(path).groupBy(key, "report").agg(salts_met("doc_id").alias("met"))
+        reports = hits.groupBy(key, "met").agg(F.collect_list("report").alias(earlier))
+        by_text = materialized(reports.select(key, each_salt("met").alias(task), earlier), "benchmark-hits")
+    joined = keyed.join(by_text, [key, task], "left")
+    return joined.withColumn(report, report_of(0, F.col(earlier), cut=cut)).drop(key, task, earlier), report
 
 
 def _part(parts: int) -> Column:

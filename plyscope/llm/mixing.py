@@ -10,13 +10,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plyscope.llm.staging import every_salt, salt
 from plyscope.llm.tasks import unused_name
 from plyscope.sources.scratch import materialized
 
 # The rates are sent to every executor if they take no more than this. Beyond it they are joined by a shuffle.
 MAX_BROADCAST_BYTES = 32 << 20
 _RATE_BYTES = 64
-_SALTS = 64
 
 Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
@@ -92,15 +92,14 @@ def _with_shares(
     limit = F.col("size") * float(max_repeats)
     target = F.least(limit, F.col("weight") * _tokens_per_weight(sources, volume * total, limit))
     rate = F.coalesce(F.try_divide(target, "size"), F.lit(0.0))
-    share, key, salt = (unused_name(docs, name) for name in ("share", "source_key", "salt"))
+    share, key, task = (unused_name(docs, name) for name in ("share", "source_key", "task"))
     figures = F.struct(F.col("size").alias("source_size"), target.alias("target"), rate.alias("rate"))
     shares = sources.select(F.col("source").alias(key), figures.alias(share))
     same_source = source.eqNullSafe(F.col(key))
     if table_bytes <= MAX_BROADCAST_BYTES:
         return docs.join(F.broadcast(shares), same_source).drop(key), share
-    salted = shares.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    same_salt = F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)) == F.col(salt)
-    return docs.join(salted, same_source & same_salt).drop(key, salt), share
+    copies = shares.withColumn(task, every_salt())
+    return docs.join(copies, same_source & (salt("doc_id") == F.col(task))).drop(key, task), share
 
 
 def _tokens_per_weight(sources: DataFrame, budget: float, limit: Column) -> float:

@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 from plyscope.llm.blocks import Comparison
 from plyscope.llm.chosen_path import Forest, candidate_links
 from plyscope.llm.components import connected_components
-from plyscope.llm.staging import Stage, broadcast_if_small, scratch_tables
+from plyscope.llm.staging import Stage, broadcast_if_small, each_salt, salt, salts_met, scratch_tables
 from plyscope.llm.tasks import per_text, slices, unused_name, whole_text
 from plyscope.llm.words import BETWEEN_SPACES, distinct, ngrams, split_words
-from plyscope.operators.skew import lookup
 from plyscope.sources.scratch import materialized
 
 # A block of step 3 holds about this much text, and at most about this many leaves' worth of documents.
@@ -116,20 +115,30 @@ def _grouped(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
     summaries = docs.select(F.col("doc_id").cast("long"), _row_id().alias("id"), size, summary)
     itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id").alias("leader")
     with scratch_tables(docs.sparkSession, "near-duplicates") as stage:
-        rows = stage(summaries.select("doc_id", "id", "bytes", "summary.*"))
+        place = F.monotonically_increasing_id().alias("place")
+        rows = stage(summaries.select("doc_id", "id", "bytes", "summary.*", place))
         worded = rows.where("n_shingles > 0")
-        firsts = worded.groupBy("fingerprint").agg(F.min(F.struct(itself, "bytes", "payload")).alias("first"))
-        sets = stage(firsts.select("fingerprint", "first.leader.id", "first.*"))
+        first = F.min(F.struct(itself, "bytes", "payload")).alias("first")
+        firsts = worded.groupBy("fingerprint").agg(first, salts_met("place").alias("salts"))
+        sets = stage(firsts.select("fingerprint", "salts", "first.leader.id", "first.*"))
         links, company = candidate_links(sets.select("id", "payload"), forest, stage)
         clusters = connected_components(links, stage).withColumnRenamed("root", "group")
         suspects = stage(clusters.join(sets.drop("payload"), "id").join(company, "id", "left"))
         linked = suspects.join(broadcast_if_small(_confirmed(docs, suspects, forest, width, stage)), "id")
-        leaders = linked.groupBy("root").agg(F.min("leader").alias("leader"))
-        led = lookup(linked.select("fingerprint", "root"), leaders, ["root"], "inner").select("fingerprint", "leader")
-        by_set = led.union(sets.select(*led.columns)).groupBy("fingerprint").agg(F.min("leader").alias("leader"))
-        grouped = lookup(worded, by_set, ["fingerprint"], "inner").select("doc_id", "id", "n_shingles", "leader")
+        leaders = _leaders(sets, linked).withColumn("salt", each_salt("salts"))
+        grouped = worded.withColumn("salt", salt("place")).join(leaders, ["fingerprint", "salt"])
         wordless = rows.where("n_shingles = 0").select("doc_id", "id", "n_shingles", itself)
-        return materialized(grouped.union(wordless), "duplicate-groups")
+        return materialized(wordless.union(grouped.select(*wordless.columns)), "duplicate-groups")
+
+
+def _leaders(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each set's ``fingerprint`` and ``salts``, with the first ``leader`` of all the sets that share its ``root``."""
+    groups = linked.groupBy("root").agg(F.min("leader").alias("leader"), salts_met("id").alias("met"))
+    led = linked.select("fingerprint", "salts", "root", salt("id").alias("salt")).join(
+        groups.withColumn("salt", each_salt("met")), ["root", "salt"]
+    )
+    candidates = sets.unionByName(led, allowMissingColumns=True)
+    return candidates.groupBy("fingerprint", "salts").agg(F.min("leader").alias("leader"))
 
 
 def _confirmed(docs: DataFrame, suspects: DataFrame, forest: Forest, width: int, stage: Stage) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Intermediate tables of jobs with many steps. They lie in the shared folder, so a lost executor loses none."""
+"""Intermediate tables of jobs with many steps, and joins with them that spread a hot key over many tasks.
+
+The tables lie in the shared folder, so a lost executor loses none.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyscope.sources.scratch import temporary_path
@@ -35,9 +38,29 @@ def broadcast_if_small(staged: DataFrame) -> DataFrame:
     return F.broadcast(staged) if staged.count() <= MAX_BROADCAST_ROWS else staged
 
 
+def salt(by: str) -> Column:
+    """Which of the tasks that share a join key gets this row."""
+    return F.pmod(F.hash(by), _SALTS)
+
+
+def every_salt() -> Column:
+    """A row for each :func:`salt`."""
+    return F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+
+
+def salts_met(by: str) -> Column:
+    """An aggregate: the set of the rows' salts, as bits."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), salt(by)))
+
+
+def each_salt(met: str) -> Column:
+    """A row for each of the :func:`salts_met`. So only keys with many rows are copied many times."""
+    return F.explode(F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda place: F.bit_get(met, place) == 1))
+
+
 def with_group_figures(members: DataFrame, figures: DataFrame, how: str) -> DataFrame:
     """Join rows of ``group`` and ``id`` to a stored table of large groups, without gathering any group in one task."""
     if figures.count() <= MAX_BROADCAST_ROWS:
         return members.join(F.broadcast(figures), "group", how)
-    salted = figures.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return members.withColumn("salt", F.pmod(F.hash("id"), _SALTS)).join(salted, ["group", "salt"], how).drop("salt")
+    copies = figures.withColumn("salt", every_salt())
+    return members.withColumn("salt", salt("id")).join(copies, ["group", "salt"], how).drop("salt")

@@ -76,7 +76,7 @@ def sample_texts(docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFra
     if labels is None:
         candidates = sizes.drop("doc_id").distinct()
     else:
-        votes = sizes.join(labels.where("label is not null"), "doc_id").groupBy("key", "bytes")
+        votes = sizes.distinct().join(labels.where("label is not null").distinct(), "doc_id").groupBy("key", "bytes")
         candidates = votes.agg(F.mode("label", deterministic=True).alias("label"))
     with staged(spark, candidates.where(F.col("bytes") <= max_bytes), "sample") as candidates:
         rows, size = candidates.agg(F.count("*"), F.sum("bytes")).first()
