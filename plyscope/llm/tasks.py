@@ -37,6 +37,12 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn(new, text).withColumns(changes).drop(new)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts with about ``SLICE_BYTES`` each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -45,6 +51,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         stop = int(np.searchsorted(ends, ends[start] + SLICE_BYTES))
         yield slice(start, stop)
         start = stop
+    release_memory()
 
 
 def per_text(compute: Callable, returns: str, *others: Column, once: bool = False) -> Column:
@@ -66,6 +73,7 @@ def per_text(compute: Callable, returns: str, *others: Column, once: bool = Fals
 def shared(spark: SparkSession, value: object) -> Callable:
     """Broadcast an object of bounded size. The function returned gives it, unpacked once per Python worker."""
     parcel = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+    release_memory()
 
     def get():
         contents = parcel.value

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyscope.llm.tasks import per_text, whole_text
+from plyscope.llm.tasks import per_text, release_memory, whole_text
 from plyscope.llm.words import distinct
 from plyscope.sources.scratch import staged
 
@@ -96,7 +96,13 @@ def labelled_sample(
         return pa.ListArray.from_arrays(features.bounds.astype(np.int32), features.columns)
 
     sample = sample_texts(docs, max_rows, max_bytes, labels)
-    table = sample.select("key", "label", per_text(as_lists, "array<int>").alias("features")).toArrow()
+    featurised = sample.select("key", "label", per_text(as_lists, "array<int>").alias("features"))
+    examples = _in_key_order(featurised.toArrow())
+    release_memory()
+    return examples
+
+
+def _in_key_order(table: pa.Table) -> tuple[Indicators, np.ndarray]:
     order = np.argsort(table["key"].to_numpy())
     rows = [row.values.to_numpy() for row in table["features"]]
     columns = np.concatenate([np.empty(0, np.int32), *(rows[row] for row in order)])
