@@ -202,11 +202,15 @@ def _store_last_games(games: DataFrame, scores: Scores, output: str, layout: Tab
     """An archive's last game may be only partly written, so the last games have a batch of silver to themselves.
 
     It is redone whenever they differ from those noted in ``<output>/last_games``, or one of them waits for a score.
+    A last game that another kind of ingest has already stored is left as it is.
     """
     spark = games.sparkSession
     noted = GAMES.read_or_empty(spark, f"{output}/last_games")
     quarantine = QUARANTINE.read_or_empty(spark, f"{output}/quarantine")
+    stored = INGESTED_SILVER.read_or_empty(spark, f"{output}/silver")
+    elsewhere = stored.where(~F.input_file_name().contains("/batch=0/"))
     last = games.where("is_last").select(*GAMES.columns).union(noted.join(games, _KEY, "left_anti"))
+    last = last.join(elsewhere.select(_KEY).distinct(), _KEY, "left_anti")
     waiting = quarantine.where(F.col("status") == MISSING_SCORE).join(last, _KEY, "left_semi")
     if last.union(noted).groupBy(*GAMES.columns).count().where("count = 1").isEmpty() and waiting.isEmpty():
         return

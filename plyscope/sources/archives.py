@@ -64,7 +64,7 @@ def read_games(spark: SparkSession, path: str, selection: Selection = Selection(
 
 def holds_files(spark: SparkSession, path: str) -> bool:
     """Whether the archives at ``path`` are files, and not a table of blocks."""
-    return path.endswith(PGN_SUFFIXES) or filesystem.exists(spark, f"{path}/{_named(*PGN_SUFFIXES)}")
+    return path.endswith(PGN_SUFFIXES) or filesystem.exists(spark, _pattern(path))
 
 
 def archive_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -75,7 +75,7 @@ def archive_ids(spark: SparkSession, path: str) -> DataFrame:
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``archive_id``, ``uri`` and ``size`` of each PGN file. The id hashes its name, so the folder can move."""
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter=_named(*PGN_SUFFIXES))
+    files = spark.read.format("binaryFile").load(_pattern(path))
     return files.select(_archive_id(), F.col("_metadata.file_path").alias("uri"), F.col("length").alias("size"))
 
 
@@ -161,7 +161,7 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 
 def _unpacked(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
     """The blocks of the compressed files."""
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=_named(".pgn.bz2")).select(
+    lines = spark.read.text(_pattern(path), lineSep="\n", pathGlobFilter="*.bz2").select(
         _archive_id(), F.col("_metadata.file_block_start"), F.col("value").cast("binary")
     )
     streamed = files.where(~_is_plain()).mapInArrow(_stream_files, ARCHIVE_BLOCKS.schema)
@@ -194,8 +194,9 @@ def _block(archive_id: int, block_no: int, content: bytes) -> pa.RecordBatch:
     return pa.record_batch({"archive_id": [archive_id], "block_no": [block_no], "content": [content]})
 
 
-def _named(*suffixes: str) -> str:
-    return "*{" + ",".join(suffixes) + "}"
+def _pattern(path: str) -> str:
+    """The PGN files at a path. Subfolders are not looked into, so the output may lie in one."""
+    return path if path.endswith(PGN_SUFFIXES) else f"{path}/*{{{','.join(PGN_SUFFIXES)}}}"
 
 
 def _archive_id() -> Column:

@@ -173,6 +173,32 @@ def test_stream_game_ingest(spark, data):
     assert_same_rows(streams.stream_game_ingest(spark, data), expected)
 
 
+def test_stream_archive_ingest(spark, sample_data):
+    scores, earlier, expected = position_scores(sample_data), Counter(), []
+    for game in archived_games(sample_data):
+        rows = game.silver(scores)
+        figures = {
+            "game_no": earlier[game.archive_id],
+            "moves": len(rows),
+            "final_board": rows[-1]["board_fen"] if rows else None,
+            "delta_sum": sum(row["eval_delta"] for row in rows) if rows else None,
+        }
+        expected.append(game.verdict(scores) | figures)
+        earlier[game.archive_id] += 1
+    assert_same_rows(streams.stream_archive_ingest(spark, sample_data), expected)
+
+
+def test_stream_silver_rescore(spark, sample_data):
+    searches = sorted(table_rows(sample_data, "engine_scores"), key=lambda row: (row["search_depth"], row["score_id"]))
+    best = {row["position_key"]: row for row in searches if (row["cp"], row["mate"]) != (None, None)}
+    expected = [
+        best[game.positions[number]] | row
+        for game in delivered_games(sample_data)
+        for number, row in enumerate(game.silver(position_scores(sample_data)), 1)
+    ]
+    assert_same_rows(streams.stream_silver_rescore(spark, sample_data), expected)
+
+
 def test_empty_tables_give_no_rows(spark, empty_data):
     for query in (
         archives.archive_offset_index,

@@ -192,6 +192,14 @@ def test_catching_up_with_archives_that_grow_appear_and_move(spark, tmp_path):
     assert run(shutil.copytree(folder, tmp_path / "moved")) == moves and files_below(output) == written
 
 
+def test_catching_up_after_a_plain_ingest_repeats_no_game(spark, tmp_path):
+    (tmp_path / "a.pgn").write_text(club_game("1. e4") + club_game("1. d4"))
+    arguments = spark, str(tmp_path), searching_log(f"{tmp_path}/log", ENGINE), f"{tmp_path}/lake"
+    ingest.ingest_archives(*arguments)
+    (tmp_path / "b.pgn").write_text(club_game("1. c4"))
+    assert sorted(row.move for row in ingest.catch_up(*arguments).collect()) == ["c4", "d4", "e4"]
+
+
 def test_games_of_two_archives_with_one_id_and_offset_stay_apart(spark, tmp_path):
     (tmp_path / "a.pgn").write_text(club_game("1. e4 {[%clk 0:01:00]} e5 2. d4 {[%clk 0:00:45]}"))
     (tmp_path / "b.pgn").write_text(club_game("1. c4 {[%clk 0:00:20]} c5 2. d3 {[%clk 0:00:10]}"))
