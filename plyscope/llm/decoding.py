@@ -32,7 +32,11 @@ _FEED_BYTES = 128
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]++)*+={0,2}")
 _BASE64_PLAIN = str.maketrans("-_", "+/", "=")
 _UNWRAP_LINES = Transducer(re.compile(r"\r?\n"), lambda match: "")
-_MEANINGFUL = re.compile(rf"[\t\n\r -~]{{12}}|{_MAGIC.pattern}")
+_PRINTABLE = r"[\t\n\r -~]"
+# ASCII text in UTF-16, of either byte order, has a zero byte between any two characters.
+_WIDE = rf"(?:{_PRINTABLE}\x00)"
+_WIDE_FILLER = re.compile(rf"\x00(?<={_WIDE})(?:(?={_WIDE}{{3}})|(?<={_WIDE}{{4}})(?={_PRINTABLE}))")
+_MEANINGFUL = re.compile(rf"{_PRINTABLE}{{12}}|{_WIDE}{{11}}|{_MAGIC.pattern}")
 
 
 class Decoded(NamedTuple):
@@ -88,6 +92,10 @@ def _decompressed(text: str, magic: re.Match, limit: int) -> Iterator[Decoded]:
         yield Decoded(encoding, output.decode("latin-1"), lambda *span: stream)
 
 
+def _unquoted(match: re.Match) -> str:
+    return " " * len(match[0]) if match[0].startswith("+") else chr(int(match[0][1:], 16))
+
+
 def _unescaped(match: re.Match) -> str:
     if match[0].startswith("&"):
         return html.unescape(match[0])
@@ -100,7 +108,13 @@ _UNICODE_ESCAPE = re.compile(
     rf"[\\%]u{_HEX}{{4}}|\\U{_HEX}{{8}}|\\x{_HEX}{{2}}|\\u\{{{_HEX}{{1,6}}\}}"
     rf"|&(?:#[0-9]{{1,7}}|#[xX]{_HEX}{{1,6}}|[a-z]{{2,8}});"
 )
+# Forms write a space as "+". That is also a base64 digit, so it is read as a space only beside an escaped ":" or "=".
+_URL_ESCAPE = re.compile(rf"%{_HEX}{{2}}|\+(?<!\+\+)\+*+(?=%3[ADad])|\+(?<=%3[ADad]\+)\+*")
+# A string inside a string, as in logged JSON, has backslashes before its quotes and often before its slashes.
+_QUOTED_MARK = re.compile(r"""\\(?<!\\\\)\\*+["'/]""")
 _ESCAPES = (
-    ("url", "%", Transducer(re.compile(f"%{_HEX}{{2}}"), lambda match: chr(int(match[0][1:], 16)))),
+    ("url", "%", Transducer(_URL_ESCAPE, _unquoted)),
     ("unicode", "\\%&", Transducer(_UNICODE_ESCAPE, _unescaped)),
+    ("backslash", "\\", Transducer(_QUOTED_MARK, lambda match: match[0][-1])),
+    ("utf-16", "\0", Transducer(_WIDE_FILLER, lambda match: "")),
 )
