@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from plyscope.llm.blocks import Comparison
 from plyscope.llm.chosen_path import Forest, candidate_links
 from plyscope.llm.components import connected_components
-from plyscope.llm.staging import Stage, broadcast_if_small, each_salt, salt, salts_met, scratch_tables
+from plyscope.llm.staging import Stage, broadcast_if_small, each_salt, join_listed, salt, salts_met, scratch_tables
 from plyscope.llm.tasks import per_text, slices, unused_name, whole_text
 from plyscope.llm.words import BETWEEN_SPACES, distinct, ngrams, split_words
 from plyscope.sources.scratch import materialized
@@ -58,7 +58,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(0.8), width: i
     key = unused_name(docs, "row_key")
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
-        return docs.withColumn(key, _row_id()).join(broadcast_if_small(ids.select(F.col("id").alias(key))), key, how)
+        return join_listed(docs.withColumn(key, _row_id()), ids.select(F.col("id").alias(key)), key, how)
 
     kept, repeated = matching(contested, "left_anti"), contested.where("leads")
     if not repeated.isEmpty():
@@ -148,7 +148,7 @@ def _confirmed(docs: DataFrame, suspects: DataFrame, forest: Forest, width: int,
     lightest = _BLOCK_BYTES // (_LEAVES_PER_BLOCK * forest.leaf_size)
     members = suspects.select("group", "id", "company", F.greatest("bytes", F.lit(lightest)).alias("weight"))
     crowds = comparison.crowds(members, F.max(F.struct("company", "id"))["id"])
-    texts = docs.select(_row_id().alias("id"), "text").join(broadcast_if_small(members.drop("company")), "id")
+    texts = join_listed(docs.select(_row_id().alias("id"), "text"), members.drop("company"), "id")
     loaded = texts.dropDuplicates(["id"]).select("group", "id", "weight", whole_text().alias("payload"))
     compared = comparison.within_blocks(comparison.seated(loaded, crowds))
     if compared.where("root != hub").isEmpty():

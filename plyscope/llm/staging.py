@@ -5,16 +5,20 @@ The tables lie in the shared folder, so a lost executor loses none.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyscope.llm.tasks import unused_name
 from plyscope.sources.scratch import temporary_path
 
 # The most rows, of a few numbers each, that are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 _SALTS = 64
+# A Bloom filter has at most this many rows of 64 bits. Of the keys that ten million others lack, it stops over 90%.
+_FILTER_ROWS = 1 << 20
 
 # Computes a table once, and returns it read back.
 Stage = Callable[[DataFrame], DataFrame]
@@ -38,6 +42,23 @@ def broadcast_if_small(staged: DataFrame) -> DataFrame:
     return F.broadcast(staged) if staged.count() <= MAX_BROADCAST_ROWS else staged
 
 
+def join_listed(heavy: DataFrame, listed: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, semi or anti join of heavy rows with a narrow, stored table, which shuffles as few of them as it can.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is. Only rows that pass it meet the table.
+    """
+    if listed.count() <= MAX_BROADCAST_ROWS:
+        return heavy.join(F.broadcast(listed), key, how)
+    row, bits = (unused_name(heavy, name) for name in ("filter_row", "filter_bits"))
+    digest = F.xxhash64(key)
+    own_row = F.pmod(digest, _FILTER_ROWS)
+    own_bits = reduce(Column.bitwiseOR, (_bit(F.pmod(F.shiftright(digest, shift), 64)) for shift in (40, 46, 52)))
+    bloom = F.broadcast(listed.groupBy(own_row.alias(row)).agg(F.bit_or(own_bits).alias(bits)))
+    passes = (F.col(row) == own_row) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
+    joined = heavy.join(bloom, passes, "left_semi").join(listed, key, how)
+    return joined.unionByName(heavy.join(bloom, passes, "left_anti")) if how == "left_anti" else joined
+
+
 def salt(by: str) -> Column:
     """Which of the tasks that share a join key gets this row."""
     return F.pmod(F.hash(by), _SALTS)
@@ -50,7 +71,7 @@ def every_salt() -> Column:
 
 def salts_met(by: str) -> Column:
     """An aggregate: the set of the rows' salts, as bits."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), salt(by)))
+    return F.bit_or(_bit(salt(by)))
 
 
 def each_salt(met: str) -> Column:
@@ -64,3 +85,7 @@ def with_group_figures(members: DataFrame, figures: DataFrame, how: str) -> Data
         return members.join(F.broadcast(figures), "group", how)
     copies = figures.withColumn("salt", every_salt())
     return members.withColumn("salt", salt("id")).join(copies, ["group", "salt"], how).drop("salt")
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from unittest.mock import patch
@@ -16,7 +17,7 @@ from plyscope.llm.components import connected_components
 from plyscope.llm.near_duplicates import drop_near_duplicates, duplicate_groups, similar_sets
 from plyscope.sources.scratch import materialized
 from tests.llm.support import by_id, documents, duplicate_components, edited, prose, shingles, smallest_reachable
-from tests.support import settings
+from tests.support import final_plan, settings
 
 # Keeps the few rows of a test in several tasks and batches, as a large input would be.
 SPREAD_OUT = {"adaptive.coalescePartitions.enabled": False, "execution.arrow.maxRecordsPerBatch": 97}
@@ -96,7 +97,21 @@ def test_components_of_long_paths_and_large_stars(spark):
     assert dict(found.collect()) == smallest_reachable({vertex for link in links for vertex in link}, links)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("filter_rows", [1, 1000])
+def test_a_list_too_long_to_broadcast_filters_before_the_shuffle(spark, monkeypatch, how, filter_rows):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(staging, "_FILTER_ROWS", filter_rows)
+    heavy, listed = spark.range(-2000, 2000).selectExpr("id", "-id as filter_row"), spark.range(-2000, 2000, 10)
+    with settings(spark, {"autoBroadcastJoinThreshold": -1}):
+        joined = staging.join_listed(heavy, listed, "id", how)
+        assert re.search(r"Exchange hashpartitioning\(id.*\n.*BroadcastHashJoin.*LeftSemi", final_plan(joined))
+    assert sorted(joined.collect()) == [(n, -n) for n in range(-2000, 2000) if (n % 10 == 0) != (how == "left_anti")]
+
+
+@pytest.mark.parametrize("broadcast_rows", [staging.MAX_BROADCAST_ROWS, 0])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(5)
     first, second = prose(rng, 200), " ".join(prose(rng, 200))
     first, near = " ".join(first), " ".join(edited(rng, first, 1))
