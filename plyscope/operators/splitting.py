@@ -11,6 +11,9 @@ blocks are therefore grouped into consecutive *runs* and handled in three steps:
 
 The bytes stream through steps 1 and 3. They are shuffled once, or never if each task can fetch its own. A byte order
 mark before a tag counts as three bytes of that tag's line, and is left out of the text.
+
+If only offsets are wanted, the outlines abridge unfinished games to a few bytes. So even an archive that has no game
+boundary at all, and is one huge game, is indexed without coming together anywhere.
 """
 
 import re
@@ -50,7 +53,7 @@ def split_games(
     ``pgn``: the text with LF line ends, U+FFFD for invalid UTF-8 and no trailing space. Damaged and cut-off games are
     included. Blocks that hold no ``content`` need a way to ``fetch`` it, and a number of ``tasks`` that suits it.
     """
-    run = ["archive_id", "run"]
+    run, keep = ["archive_id", "run"], bytes if text else _abridged
     by_run = [tasks, *run] if tasks else run
     run_no = stretch(F.floor(F.col("block_no") / _RUN_GRAIN), unit=1 / _RUN_GRAIN)
     runs = blocks.withColumn("run", run_no).repartition(*by_run)
@@ -58,16 +61,16 @@ def split_games(
         runs,
         run,
         "block_no",
-        partial(_outline, fetch=fetch),
+        partial(_outline, fetch=fetch, keep=keep),
         "archive_id bigint, run bigint, first_block bigint, size bigint, lead binary, "
-        "starts array<bigint>, tails array<binary>",
+        "starts array<bigint>, tails array<binary>, tail_sizes array<bigint>",
     )
     entries = _map_ordered_groups(
         outlines.repartition("archive_id"),
         ["archive_id"],
         "run",
-        _chain_outlines,
-        "archive_id bigint, run bigint, first_block bigint, inherited binary, "
+        partial(_chain_outlines, keep=keep),
+        "archive_id bigint, run bigint, first_block bigint, inherited binary, omitted bigint, "
         "offset bigint, game_no bigint, is_last boolean",
     )
     entered = runs.join(entries.repartition(*by_run).hint("merge"), run, "left").withColumn(
@@ -120,7 +123,23 @@ def _unmarked(text: bytes) -> bytes:
     return text[len(BOM_UTF8) :] if text.startswith(BOM_UTF8 + b"[") else text
 
 
-def _outline(blocks: Iterator[tuple], fetch: Fetch) -> Iterator[tuple]:
+def _abridged(part_of_game: bytes) -> bytes:
+    """A few bytes with the same blanks at both ends, before and after which the same cuts are made."""
+    *earlier, last = (_abridged_paragraph(paragraph) for paragraph, _ in _paragraphs([part_of_game]))
+    return b"".join({_kind(paragraph): paragraph for paragraph in earlier}.values()) + last
+
+
+def _abridged_paragraph(paragraph: bytes) -> bytes:
+    """The beginning of the first line, and one later line of each kind that occurs."""
+    start, end = len(paragraph) - len(paragraph.lstrip(_BLANK)), len(paragraph.rstrip(_BLANK))
+    if not end:
+        return paragraph
+    beginning = paragraph[start : min(start + len(BOM_UTF8) + 1, end)].partition(b"\n")[0]
+    lines, tag_lines = paragraph.count(b"\n", start, end), paragraph.count(b"\n[", start, end)
+    return paragraph[:start] + beginning + b"\n[" * (tag_lines > 0) + b"\n*" * (tag_lines < lines) + paragraph[end:]
+
+
+def _outline(blocks: Iterator[tuple], fetch: Fetch, keep: Callable[[bytes], bytes]) -> Iterator[tuple]:
     """Step 1. ``lead`` precedes the first sure paragraph; ``starts`` and ``tails`` cover the rest, per entry state."""
     first = next(blocks)
     paragraphs = _paragraphs(map(fetch, chain([first], blocks)))
@@ -131,19 +150,22 @@ def _outline(blocks: Iterator[tuple], fetch: Fetch) -> Iterator[tuple]:
         for outcome in outcomes:
             outcome.add(paragraph, kind)
     starts, tails = [outcome.starts for outcome in outcomes], [outcome.text for outcome in outcomes]
-    yield first.archive_id, first.run, first.block_no, size, lead, starts, tails
+    yield first.archive_id, first.run, first.block_no, size, keep(lead), starts, [*map(keep, tails)], [*map(len, tails)]
 
 
-def _chain_outlines(outlines: Iterator[tuple]) -> Iterator[tuple]:
-    """Step 2. An archive is read as if a blank line came before it."""
-    inherited, end, game_no = b"\n\n", 0, 0
+def _chain_outlines(outlines: Iterator[tuple], keep: Callable[[bytes], bytes]) -> Iterator[tuple]:
+    """Step 2. An archive is read as if a blank line came before it. A run in which no game ends inherits nothing."""
+    inherited, offset, end, game_no = b"\n\n", -2, 0, 0
     for run, following in pairwise(chain(outlines, [None])):
-        yield run.archive_id, run.run, run.first_block, inherited, end - len(inherited), game_no, following is None
-        game = _OpenGame()
-        for paragraph, kind in _paragraphs([inherited + run.lead]):
-            game.add(paragraph, kind)
-        starts, tail = run.starts[game.seen - 1], run.tails[game.seen - 1]
-        inherited = tail if starts else game.text + tail
+        game, is_last = _OpenGame(), following is None
+        cut = sum(len(game.add(paragraph, kind) or b"") for paragraph, kind in _paragraphs([inherited + run.lead]))
+        starts, tail, tail_size = (outcomes[game.seen - 1] for outcomes in (run.starts, run.tails, run.tail_sizes))
+        handed = inherited if cut or starts or is_last else b""
+        yield run.archive_id, run.run, run.first_block, handed, end - offset - len(handed), offset, game_no, is_last
+        if starts:
+            inherited, offset = tail, end + run.size - tail_size
+        else:
+            inherited, offset = keep(game.text + tail), end - len(inherited) + cut if cut else offset
         game_no += max(game.starts + starts - 1, 0)
         end += run.size
 
@@ -151,6 +173,8 @@ def _chain_outlines(outlines: Iterator[tuple]) -> Iterator[tuple]:
 def _cut_games(blocks: Iterator[tuple], fetch: Fetch, text: bool) -> Iterator[tuple]:
     """Step 3. The game still open at the end belongs to the next run, if there is one."""
     first = next(blocks)
+    if not first.inherited:
+        return
 
     def pieces() -> Iterator[tuple[bytes, bool]]:
         game = _OpenGame()
@@ -160,13 +184,13 @@ def _cut_games(blocks: Iterator[tuple], fetch: Fetch, text: bool) -> Iterator[tu
         if first.is_last:
             yield game.text, True
 
-    offset, game_no = first.offset, first.game_no
+    offset, omitted, game_no = first.offset, first.omitted, first.game_no
     for piece, is_last in pieces():
         if content := piece.rstrip(_BLANK):
             place = first.archive_id, game_no, offset, is_last
             yield (*place, _unmarked(content).decode(errors="replace").replace("\r\n", "\n")) if text else place
             game_no += 1
-        offset += len(piece)
+        offset, omitted = offset + omitted + len(piece), 0
 
 
 def _map_ordered_groups(

@@ -8,12 +8,13 @@ from urllib.parse import unquote
 
 import pytest
 
+from plyscope.operators import splitting
 from plyscope.operators.splitting import split_games
 from plyscope.sources import archives as source
 from plyscope.sources.archives import Selection, archive_files, read_games
 from tests.plain_ingest import archive_bytes, split_archive
 from tests.samples import cut_into_blocks, frame_of
-from tests.support import assert_same_rows, final_plan, settings
+from tests.support import assert_same_rows, final_plan, rows_of, settings
 
 # Made-up scraps of archives, invalid UTF-8 among them.
 SCRAPS = [
@@ -49,11 +50,37 @@ def blocks_of(spark, archives: dict[int, bytes], longest: int):
     return frame_of(spark, "archive_blocks", blocks)
 
 
+@pytest.mark.parametrize("text", [True, False])
 @pytest.mark.parametrize("longest", [1, 7, 60, 5000])
-def test_random_bytes_cut_at_random(spark, longest):
+def test_random_bytes_cut_at_random(spark, longest, text):
     dice = random.Random(5)
     archives = {number: b"".join(dice.choices(SCRAPS, k=dice.randint(0, 120))) for number in range(200)}
-    assert_same_rows(split_games(blocks_of(spark, archives, longest)), expected_games(archives))
+    assert_same_rows(split_games(blocks_of(spark, archives, longest), text), expected_games(archives))
+
+
+@pytest.mark.parametrize("longest", [1, 3])
+def test_offsets_do_not_depend_on_whether_the_text_is_kept(spark, longest):
+    dice = random.Random(6)
+    scraps = [*SCRAPS, BOM_UTF8, b"\n\n" + BOM_UTF8 + b"["]
+    archives = {number: b"".join(dice.choices(dice.sample(scraps, 6), k=150)) for number in range(150)}
+    blocks = blocks_of(spark, archives, longest)
+    assert_same_rows(split_games(blocks, text=False), rows_of(split_games(blocks)))
+
+
+@pytest.mark.parametrize("unit", [b"no tags\n\n", b'[Event "x"]\n1. e4 *\n', b"one line "])
+def test_an_archive_without_a_game_boundary_is_indexed_from_short_outlines(spark, monkeypatch, unit):
+    chain_outlines = splitting._chain_outlines
+
+    def chain_short_outlines(outlines, keep):
+        outlines = list(outlines)
+        entries = list(chain_outlines(outlines, keep))
+        if max(len(repr(tuple(row))) for row in outlines + entries) > 300:
+            raise MemoryError("the archive came together in one task")
+        return entries
+
+    monkeypatch.setattr(splitting, "_chain_outlines", chain_short_outlines)
+    archives = {1: unit * 5000, 2: unit * 5000 + b'\n[Event "x"]\n\n[Event "y"]\n\n1. d4 *'}
+    assert_same_rows(split_games(blocks_of(spark, archives, 200), text=False), expected_games(archives))
 
 
 def test_a_stray_first_line_shifts_every_later_cut(spark):
