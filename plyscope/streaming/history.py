@@ -7,22 +7,22 @@ earlier batches hold it, and a new batch reads back only those.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyscope.operators.skew import narrow_to
 from plyscope.sources.table import Table
-from plyscope.streaming.state import advance
+from plyscope.streaming.state import accumulate
 
 _DIRECTORY = Table({"key": "bigint", "batch_id": "bigint"})
 
 
-def with_history(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, group: Sequence[str]) -> DataFrame:
+def with_history(batch: DataFrame, batch_id: int, output: str, group: Sequence[str]) -> DataFrame:
     """Record a batch below ``output``, and return all rows so far of the groups it touches, with their ``batch_id``."""
     rows, key = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), F.xxhash64(*group).alias("key")
     history = Table(dict(rows.dtypes))
     entries = history.append(rows, f"{output}/history", batch_id).select(key, "batch_id").distinct()
-    directory = advance(spark, _DIRECTORY, f"{output}/directory", batch_id, lambda before: before.union(entries))
+    directory = accumulate(_DIRECTORY, f"{output}/directory", batch_id, entries)
     touched = directory.where(F.col("batch_id") == batch_id)
     count = touched.count()
     earlier = read_batches(history, f"{output}/history", narrow_to(directory, touched, ["key"], count))

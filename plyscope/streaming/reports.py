@@ -91,7 +91,7 @@ def start_ingest_progress(moves: DataFrame, output: str, interval: str | None =
             .agg(F.count("*").alias("moves"))
             .withColumn("hour", hour)
         )
-        hours = with_history(spark, written, batch_id, output, ["hour"])
+        hours = with_history(written, batch_id, output, ["hour"])
         recounted = hours.groupBy("hour_start").agg(
             F.count_distinct("batch_file").alias("batch_files"),
             F.count_distinct(*game_key(moves)).alias("games"),
@@ -127,7 +127,7 @@ def _start_corrected_counts(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         signs = F.when(F.col("batch_id") < batch_id, F.lit([-1, 1])).otherwise(F.lit([1]))
-        games = with_history(spark, batch, batch_id, output, game_key(batch)).withColumn("sign", F.explode(signs))
+        games = with_history(batch, batch_id, output, game_key(batch)).withColumn("sign", F.explode(signs))
         change = tallies.with_counts(place(games)).withColumns(
             {count: F.col(count) * F.col("sign") for count in COUNTS}
         )

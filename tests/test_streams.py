@@ -196,6 +196,16 @@ def test_the_history_files_read_do_not_grow_with_the_history(spark, tmp_path, mo
     monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", limit)
     for batch_id, games in enumerate(["ab", "cd", "ef", "gh", "ci"]):
         batch = spark.createDataFrame([(game, 0) for game in games], "game_id string, game_offset bigint").coalesce(1)
-        touched = history.with_history(spark, batch, batch_id, str(tmp_path), batch.columns)
+        touched = history.with_history(batch, batch_id, str(tmp_path), batch.columns)
         assert sum("/history/" in file for file in touched.inputFiles()) == 1 + (games == "ci")
     assert sorted(touched.select("game_id", "batch_id").collect()) == [("c", 1), ("c", 4), ("i", 4)]
+
+
+def test_accumulated_rows_survive_repeated_batches_and_are_seldom_rewritten(spark, tmp_path):
+    table, written = Table({"id": "bigint"}), []
+    for batch_id in [0, 1, 1, 2, 3, 3, 4, 5, 6]:
+        before = files_below(tmp_path)
+        rows = state.accumulate(table, str(tmp_path), batch_id, spark.range(batch_id, batch_id + 1, 1, 1))
+        assert sorted(row.id for row in rows.collect()) == list(range(batch_id + 1))
+        written.append(sum(pq.read_metadata(file).num_rows for file in files_below(tmp_path) - before))
+    assert written == [1, 2, 2, 1, 4, 4, 1, 2, 1]
