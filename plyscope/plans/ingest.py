@@ -5,6 +5,7 @@ them; a bad game never stops a run. Games are parsed and replayed once, into a s
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from plyscope.operators.skew import running_total, salted_lookup
 from plyscope.operators.validation import MISSING_SCORE, OK, check_games
 from plyscope.plans.archives import index_entries
 from plyscope.schemas import GAME_KEY
-from plyscope.sources.archives import Selection, read_games
+from plyscope.sources.archives import Selection, read_games, read_games_from
 from plyscope.sources.catalog import CHECKPOINTS, GAMES, INGESTED_SILVER, OFFSET_INDEX, QUARANTINE
 from plyscope.sources.scratch import staged
 from plyscope.sources.table import Table, is_stored
@@ -135,10 +136,17 @@ def catch_up(
 
     With :func:`~plyscope.plans.scoring.searching_log` as ``scores``, this is the whole way from PGN files to scored
     moves. Like :func:`resume_ingest`, it can be stopped and run again at any time. A ``selection`` that does not begin
-    at offset 0 neither uses nor moves the checkpoints, since games below it may be unfinished.
+    at offset 0 neither uses nor moves the checkpoints, since games below it may be unfinished. Without a selection,
+    the finished part of a plain file is not even read.
     """
     checkpoint_path = None if selection.lowest > 0 else checkpoint_path or f"{output}/checkpoints"
-    with staged(spark, read_games(spark, archives_path, selection), "games") as games:
+    with ExitStack() as scratch:
+        if selection == Selection() and is_stored(spark, checkpoint_path):
+            starts = scratch.enter_context(staged(spark, _restart_points(spark, output, checkpoint_path), "starts"))
+            unfinished = read_games_from(spark, archives_path, starts)
+        else:
+            unfinished = read_games(spark, archives_path, selection)
+        games = scratch.enter_context(staged(spark, unfinished, "games"))
         _store_last_games(games, scores, output, layout)
         whole = games.where("not is_last")
         resume_ingest(spark, whole, scores, output, checkpoint_path, games_per_step=games_per_step, layout=layout)
@@ -223,6 +231,16 @@ def _store_last_games(games: DataFrame, scores: Scores, output: str, layout: Tab
         GAMES.replace(checked, f"{output}/last_games")
 
 
+def _restart_points(spark: SparkSession, output: str, checkpoint_path: str) -> DataFrame:
+    """The ``start`` of each archive whose checkpoint is a stored game: that game, or an earlier one that waits."""
+    saved = checkpoints.checkpoint_offsets(CHECKPOINTS.read(spark, checkpoint_path)).toDF(*GAME_KEY)
+    reached = saved.join(_games_in_silver(spark, output), _KEY, "left_semi")
+    waiting = QUARANTINE.read_or_empty(spark, f"{output}/quarantine").where(F.col("status") == MISSING_SCORE)
+    first_waiting = waiting.groupBy("archive_id").agg(F.min("game_offset").alias("waiting"))
+    start = F.least("game_offset", "waiting").alias("start")
+    return reached.join(first_waiting, "archive_id", "left").select("archive_id", start)
+
+
 def _games_in_silver(spark: SparkSession, output: str) -> DataFrame:
     return INGESTED_SILVER.read_or_empty(spark, f"{output}/silver").select(*GAME_KEY).distinct()
 

@@ -55,13 +55,24 @@ def read_games(spark: SparkSession, path: str, selection: Selection = Selection(
         games = split_games(ARCHIVE_BLOCKS.read(spark, path), text)
     else:
         files = archive_files(spark, path)
-        plain = _far_enough(files.where(_is_plain()), selection)
-        games = _split_files(plain, text)
-        if not files.where(~_is_plain()).isEmpty():
-            games = games.union(split_games(_unpacked(spark, path, files), text))
+        games = _with_packed(_split_files(_far_enough(files.where(_is_plain()), selection), text), path, files, text)
     return games.where(~selection.passed() & (F.col("game_offset") >= selection.lowest))
 
 
+def read_games_from(spark: SparkSession, path: str, starts: DataFrame) -> DataFrame:
+    """Like :func:`read_games`, but without ``game_no``, and a plain file is read only from its ``start`` on.
+
+    ``starts`` is a stored table with at most one row per ``archive_id``, whose ``start`` is the offset of a game.
+    """
+    if not holds_files(spark, path) or starts.isEmpty():
+        return read_games(spark, path).drop("game_no")
+    files = archive_files(spark, path)
+    plain = files.where(_is_plain()).join(starts, "archive_id", "left").fillna(0, ["start"])
+    games = salted_lookup(_split_files(plain, True, F.col("start")), plain.select("archive_id", "start"), "archive_id")
+    placed = games.withColumn("game_offset", F.col("game_offset") + F.col("start")).drop("start")
+    return _with_packed(placed, path, files, True).drop("game_no")
+
+
 def holds_files(spark: SparkSession, path: str) -> bool:
     """Whether the archives at ``path`` are files, and not a table of blocks."""
     return path.endswith(PGN_SUFFIXES) or filesystem.exists(spark, _pattern(path))
@@ -138,8 +149,15 @@ def _far_enough(files: DataFrame, selection: Selection) -> DataFrame:
         reach *= 4
 
 
-def _split_files(files: DataFrame, text: bool) -> DataFrame:
-    ranges = _byte_ranges(files)
+def _with_packed(games: DataFrame, path: str, files: DataFrame, text: bool) -> DataFrame:
+    """Add the games of the compressed files."""
+    if files.where(~_is_plain()).isEmpty():
+        return games
+    return games.unionByName(split_games(_unpacked(files.sparkSession, path, files), text))
+
+
+def _split_files(files: DataFrame, text: bool, start: Column | int = 0) -> DataFrame:
+    ranges = _byte_ranges(files, start)
     return split_games(ranges, text, lambda block: _read_range(block.uri, block.byte, block.bytes), _tasks(ranges))
 
 

@@ -11,6 +11,7 @@ from plyscope.operators import offsets, skew
 from plyscope.plans import archives, gold, ingest, reports, study, upkeep
 from plyscope.plans.scoring import searching_log
 from plyscope.queries import archives as queries
+from plyscope.sources import archives as source
 from plyscope.sources import catalog
 from plyscope.sources.archives import Selection
 from plyscope.sources.catalog import CHECKPOINTS, GAMES, INGESTED_SILVER, OFFSET_INDEX, QUARANTINE, load, location
@@ -192,6 +193,24 @@ def test_catching_up_with_archives_that_grow_appear_and_move(spark, tmp_path):
     assert run(shutil.copytree(folder, tmp_path / "moved")) == moves and files_below(output) == written
 
 
+def test_catching_up_does_not_read_the_finished_part_of_a_file(spark, tmp_path, monkeypatch):
+    games = [club_game(f"1. {file}4") for file in "abcde"]
+    arguments = spark, str(tmp_path), searching_log(f"{tmp_path}/log", ENGINE), f"{tmp_path}/lake"
+    (tmp_path / "a.pgn").write_text("".join(games[:3]) + games[3][:20])
+    ingest.catch_up(*arguments)
+    read_range, size = source._read_range, len(games[0])
+
+    def read_only_the_rest(uri: str, start: int, length: int) -> bytes:
+        if start < 2 * size:
+            raise OSError("read finished games")
+        return read_range(uri, start, length)
+
+    monkeypatch.setattr(source, "_read_range", read_only_the_rest)
+    (tmp_path / "a.pgn").write_text("".join(games))
+    stored = ingest.catch_up(*arguments).select("game_offset", "move")
+    assert sorted(stored.collect()) == [(number * size, f"{file}4") for number, file in enumerate("abcde")]
+
+
 def test_catching_up_after_a_plain_ingest_repeats_no_game(spark, tmp_path):
     (tmp_path / "a.pgn").write_text(club_game("1. e4") + club_game("1. d4"))
     arguments = spark, str(tmp_path), searching_log(f"{tmp_path}/log", ENGINE), f"{tmp_path}/lake"
