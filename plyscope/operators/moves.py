@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from plyscope import schemas
 from plyscope.functions import boards, clocks, labels, scores, sharpness
 from plyscope.functions.bins import is_finite
-from plyscope.operators.skew import best_rows, lookup, route_hot_keys
+from plyscope.operators.skew import best_rows, route_hot_keys, salted_lookup
 from plyscope.schemas import game_key, move_key
 
-# The most distinct moves of hot games whose clocks are sent to every executor.
-_MAX_BROADCAST_MOVES = 500_000
-
 
 def latest_copies(moves: DataFrame) -> DataFrame:
     """One row per move, the copy written last, with its ``ply``. Each task sends on at most one copy of a move."""
@@ -83,11 +80,14 @@ def _start_clock_by_window(moves: DataFrame, side: list[str]) -> DataFrame:
 
 
 def _start_clock_by_join(moves: DataFrame, side: list[str]) -> DataFrame:
-    """Copies collapse before the window and are joined back to its few rows, so they never gather in one task."""
+    """Copies collapse before the window and are joined back to its few rows, so they never gather in one task.
+
+    They may be equal in every column, so they are salted by the task that reads them.
+    """
     key = [*side, "fullmove_number"]
     per_move = moves.groupBy(key).agg(F.max("clock").alias("clock"))
     start_clocks = _with_previous_clock(per_move, side).drop("clock")
-    return lookup(moves, F.broadcast(start_clocks) if per_move.count() <= _MAX_BROADCAST_MOVES else start_clocks, key)
+    return salted_lookup(moves, start_clocks, key, by=F.spark_partition_id())
 
 
 def with_previous_ply(moves: DataFrame, *columns: str) -> DataFrame:

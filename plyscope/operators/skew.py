@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 # A key is hot if it has more rows than this.
 HOT_KEY_ROWS = 10_000
 
-# The most whole keys that are sent to every executor.
-MAX_BROADCAST_KEYS = 100_000
+# Keys are hashed to this many slots, which bounds the list of hot slots that is sent to every executor.
+KEY_SLOTS = 1 << 20
 
 # The rows of a hot join key are spread over this many tasks.
 SALTS = 32
@@ -39,18 +39,17 @@ def route_hot_keys(
     """Send the rows of hot keys through ``hot``, and the others through ``ordinary``, which may shuffle by ``key``.
 
     Both give the same rows, but ``hot`` costs more. Copies of a row compress so well that Spark's own test for skew,
-    which goes by bytes, can overlook them. This counts the keys instead, unless the caller has their ``count`` in
-    ``sizes``. If the hot keys are too many to broadcast, all rows go through ``hot``.
+    which goes by bytes, can overlook them. The plan counts the keys instead, and adaptive execution drops the second
+    route if none is hot. A key that shares its slot with a hot one goes the same way, so any number may be hot.
+
+    Nothing runs during this call, unless the caller passes a stored table of ``sizes`` with each key's ``count``.
     """
-    sizes = rows.groupBy(*key).count() if sizes is None else sizes
-    hot_keys = sizes.where(F.col("count") > HOT_KEY_ROWS).select(*key)
-    found = hot_keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if not len(found):
+    hot_keys = (rows.groupBy(*key).count() if sizes is None else sizes).where(F.col("count") > HOT_KEY_ROWS)
+    if sizes is not None and hot_keys.isEmpty():
         return ordinary(rows)
-    if len(found) > MAX_BROADCAST_KEYS:
-        return hot(rows)
-    listed = F.broadcast(rows.sparkSession.createDataFrame(found, hot_keys.schema))
-    most, rest = (rows.join(listed, list(key), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    slot = F.pmod(F.xxhash64(*key), KEY_SLOTS)
+    hot_slots = F.broadcast(hot_keys.select(slot.alias("_slot")).distinct())
+    most, rest = (rows.join(hot_slots, slot == F.col("_slot"), how) for how in ("left_anti", "left_semi"))
     return ordinary(most).unionByName(hot(rest))
 
 
@@ -83,7 +82,12 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
 
 
 def salted_lookup(
-    rows: DataFrame, per_key: DataFrame, key: str, how: str = "left", by: str = "game_offset", hot: Column | None = None
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    by: Column | str = "game_offset",
+    hot: Column | None = None,
 ) -> DataFrame:
     """Like :func:`lookup`, but the rows of a key are always spread, ``by`` another column, over ``SALTS`` tasks.
 
@@ -91,7 +95,8 @@ def salted_lookup(
     """
     salts = F.lit(SALTS) if hot is None else F.when(hot, SALTS).otherwise(1)
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", F.pmod(F.hash(by), salts)).join(copies, [key, "_salt"], how).drop("_salt")
+    columns = [key] if isinstance(key, str) else key
+    return rows.withColumn("_salt", F.pmod(F.hash(by), salts)).join(copies, [*columns, "_salt"], how).drop("_salt")
 
 
 def stretch(position: Column, unit: float = 1.0) -> Column:

@@ -75,15 +75,24 @@ def test_a_game_with_a_third_of_all_rows_stays_spread_over_tasks(spark):
 
 
 @pytest.mark.parametrize("query", [reports.move_think_times, silver.duplicate_moves])
-@pytest.mark.parametrize("broadcast_keys", [0, 1000])
-def test_the_route_of_hot_games_gives_the_same_rows(spark, awkward_data, monkeypatch, query, broadcast_keys):
+@pytest.mark.parametrize("slots", [1, 5, skew.KEY_SLOTS])
+def test_the_route_of_hot_games_gives_the_same_rows(spark, awkward_data, monkeypatch, query, slots):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(skew, "KEY_SLOTS", slots)
     result = query(spark, awkward_data)
-    assert ("LeftSemi" in final_plan(result)) == (broadcast_keys > 0)
+    assert "LeftSemi" in final_plan(result)
     assert_matches_sql(result, awkward_data, sql.statement(query.__name__))
 
 
+@pytest.mark.parametrize("operator", [moves.with_clock_use, audits.duplicate_moves])
+def test_routing_starts_no_job_and_leaves_no_join_without_hot_games(spark, sample_data, operator):
+    delivered = load(spark, sample_data, "silver_moves")
+    with plans_run(spark) as plans:
+        result = operator(delivered)
+    plan = final_plan(result)
+    assert not plans and plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_latest_copies_are_thinned_before_their_shuffle_and_need_no_count(spark, sample_data):
     delivered = load(spark, sample_data, "silver_moves")
     with plans_run(spark) as plans:
