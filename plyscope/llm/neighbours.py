@@ -4,10 +4,12 @@ Vectors are centred and rotated at random, and only the sign of each component i
 give an unbiased estimate of any inner product, and a bound on its error. A vector is scored exactly only if its upper
 bound reaches the k-th best exact score so far, so there is no shortlist size to tune.
 
-The index and the queries are cut into blocks, and each pair of blocks is searched by one call in one task.
+The index and the queries are cut into blocks, and each pair of blocks is searched by one call in one task. Each side
+is shuffled once per block of the other, so blocks are as large as memory and the number of cores allow.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,8 @@ from plyscope.sources.scratch import materialized
 # A query is rounded to this many bits per component, so that its product with a code takes as many bit counts.
 _QUERY_BITS = 4
 _BLOCK_BYTES = 32 << 20
+# Fewer pairs of a query and a vector are not worth a task of their own.
+_LEAST_PAIRS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -89,16 +93,15 @@ def build_index(embeddings: DataFrame, seed: int = 0) -> VectorIndex:
     """
     vectors = _usable(embeddings)
     length = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-    vectors = _one_per_id(vectors, length)
-    means = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"), F.count("*")).collect()
-    quantizer = Quantizer.around(np.array([mean for _, mean, _ in sorted(means)] or [0.0]), seed)
+    means = vectors.where(F.size("vector") == length).select(F.posexplode("vector")).groupBy("pos").avg("col").collect()
+    quantizer = Quantizer.around(np.array([mean for _, mean in sorted(means)] or [0.0]), seed)
 
     @F.arrow_udf("struct<signs: binary, scale: double, offset: double, error: double>")
     def encode(column: pa.Array) -> pa.Array:
         return quantizer.encode(_matrix(column, length))
 
-    rows = materialized(vectors.withColumn("code", encode("vector")), "vector-index")
-    return VectorIndex(quantizer, rows, means[0][2] if means else 0)
+    rows = materialized(_one_per_id(vectors, length).withColumn("code", encode("vector")), "vector-index")
+    return VectorIndex(quantizer, rows, rows.count())
 
 
 def nearest_neighbours(
@@ -107,8 +110,8 @@ def nearest_neighbours(
     k: int,
     confidence: float = 2.5,
     exclude_self: bool = True,
-    index_block: int = 16_384,
-    query_block: int = 1024,
+    index_block: int = 65_536,
+    query_block: int = 32_768,
 ) -> DataFrame:
     """For each query its ``k`` largest inner products, or all there are: ``query_id, rank, vec_id, score``.
 
@@ -121,10 +124,9 @@ def nearest_neighbours(
         raise ValueError("k must be at least 1.")
     quantizer, length = index.quantizer, len(index.quantizer.centre)
     asked = _one_per_id(_usable(queries), length)
-    index_blocks, query_blocks = (
-        max(1, math.ceil(rows / block), math.ceil(rows * length * 8 / _BLOCK_BYTES))
-        for rows, block in ((index.size, index_block), (asked.count(), query_block))
-    )
+    limits = [max(min(block, _BLOCK_BYTES // (8 * length)), 1) for block in (index_block, query_block)]
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    index_blocks, query_blocks = block_counts((index.size, asked.count()), limits, cores)
     stored = index.rows.select("*", _own_block(index_blocks, "index_block"), _every_block(query_blocks, "query_block"))
     asked = asked.select("*", _every_block(index_blocks, "index_block"), _own_block(query_blocks, "query_block"))
 
@@ -137,6 +139,17 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def block_counts(sizes: Sequence[int], limits: Sequence[int], cores: int) -> list[int]:
+    """Into how many blocks to cut two sides, so that none exceeds its limit and every core gets a pair of blocks.
+
+    Further cuts go to the side with the larger blocks, which copies the fewest rows of the other.
+    """
+    counts = [max(math.ceil(size / limit), 1) for size, limit in zip(sizes, limits)]
+    while math.prod(counts) < min(cores, math.prod(sizes) // _LEAST_PAIRS):
+        counts[max((0, 1), key=lambda side: sizes[side] / counts[side])] += 1
+    return counts
+
+
 _FOUND = "query_id long, vec_id long, score double"
 
 
