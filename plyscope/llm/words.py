@@ -16,6 +16,7 @@ def _classes(rule) -> bytes:
 # Ways to cut text. Each gives every byte a class; a word is a run of one class other than 0.
 BETWEEN_SPACES = _classes(lambda char: char not in string.whitespace)
 ALPHANUMERIC = _classes(str.isalnum)
+LETTERS = _classes(str.isalpha)
 WITH_PUNCTUATION = _classes(lambda char: char.isalnum() + 2 * (char in string.punctuation) + 3 * (char == "\n"))
 
 
@@ -43,6 +44,13 @@ class Words:
         """The hash of each word's first ``size`` bytes."""
         return _hash_spans(self.data.lower(), self.starts, np.minimum(self.ends, self.starts + size))
 
+    def spaced(self, order: np.ndarray | slice = slice(None)) -> tuple[bytes, np.ndarray]:
+        """The lower-cased words in this order, each followed by one space, and the offsets that separate them."""
+        starts, sizes = self.starts[order], (self.ends - self.starts)[order] + 1
+        joined, ends = np.frombuffer(self.data.lower() + b" ", np.uint8)[ranges(starts, sizes)], np.cumsum(sizes)
+        joined[ends - 1] = ord(" ")
+        return joined.tobytes(), np.append(0, ends)
+
     def sequences(self) -> list[list[int]]:
         """The word hashes of each text."""
         return [self.hashes[start:end].tolist() for start, end in zip(self.bounds, self.bounds[1:])]
