@@ -56,13 +56,13 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append(np.stack([column.to_numpy() for column in batch.columns]))
         count += len(batch)
         if count >= _EDGES_AT_ONCE:
-            yield _stars(np.hstack(held))
+            yield stars(np.hstack(held))
             held, count = [], 0
     if count:
-        yield _stars(np.hstack(held))
+        yield stars(np.hstack(held))
 
 
-def _stars(edges: np.ndarray) -> pa.RecordBatch:
+def stars(edges: np.ndarray) -> pa.RecordBatch:
     """Edges from each vertex to the smallest one that the given edges let it reach."""
     vertices, ends = np.unique(edges, return_inverse=True)
     parents = np.arange(len(vertices))

@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, as queries of a session and a data folder.
 
-The folder holds these tables, each as ``NAME.parquet``: ``documents`` (``doc_id``, ``text``, ``source``), ``labels``
-(``doc_id`` and the 0/1 columns ``quality`` and ``toxic``), ``benchmark`` (``item_id``, ``text``) and ``embeddings``
-(``vec_id``, ``embedding``).
+The folder holds these tables, each as ``NAME.parquet``: ``documents`` (``doc_id``, ``text``, ``lang``, ``source``),
+``labels`` (``doc_id`` and the 0/1 columns ``quality`` and ``toxic``), ``benchmark`` (``item_id``, ``text``) and
+``embeddings`` (``vec_id``, ``embedding``).
 """
 
 import os
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from plyscope.llm import personal_data, secret_scan
 from plyscope.llm.chosen_path import Forest
 from plyscope.llm.decontamination import benchmark_overlap
+from plyscope.llm.divergence import audit_sources
+from plyscope.llm.infill import Infill, infill_examples
 from plyscope.llm.licenses import scan_licenses
 from plyscope.llm.mixing import cycling_weights, plan_mix
 from plyscope.llm.near_duplicates import duplicate_groups
 from plyscope.llm.neighbours import build_index, nearest_neighbours
 from plyscope.llm.quality import fit_quality, score_quality
+from plyscope.llm.simhash import fingerprint_groups
 from plyscope.llm.token_store import read_token_store, write_token_store
 from plyscope.llm.toxicity import SeverityModel, fit_severity, score_toxicity
 from plyscope.sources.scratch import scratch_path
@@ -109,6 +112,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its distance from every other source, and the 50 terms that it overuses most."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=30, prior=5, top_terms=50)
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its fill-in-the-middle form and cuts, and digests of the example and of the text restored."""
+    infill = Infill(seed=42, percent=50, suffix_first_percent=80)
+    return infill_examples(read_table(spark, data_dir, "documents"), infill).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the SimHash of its four-word shingles, and its group of those connected within four bits."""
+    groups = fingerprint_groups(read_table(spark, data_dir, "documents"), max_distance=4, width=4, seed=42)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and describe each as it reads back."""
     return store_and_verify(read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens"))

@@ -61,3 +61,60 @@ tossed AS (
 )
 SELECT doc_id, size, source_size, target, size * copies AS taken, copies FROM tossed
 """
+
+SOURCE_DIVERGENCE_SQL = rf"""
+WITH docs AS (
+    SELECT coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+kept AS (
+    SELECT lang, term FROM (SELECT lang, unnest(list_distinct(terms)) AS term FROM docs)
+    GROUP BY ALL HAVING count(*) >= 30
+),
+uses AS (SELECT *, count(*) AS n FROM (SELECT lang, source, unnest(terms) AS term FROM docs) GROUP BY ALL),
+dense AS (
+    SELECT lang, source, term, coalesce(n, 0)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) LEFT JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p,
+        1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 5)
+            // (sum(n) OVER (PARTITION BY lang) + 5 * count(*) OVER (PARTITION BY lang, source)) AS q
+    FROM dense
+),
+findings AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, sum(abs(a.p - b.p))::BIGINT AS value
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 50
+"""
+
+INFILL_DIGESTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS tokens, len(tokens) AS n,
+        [('0x' || sha256('42:' || doc_id)[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+),
+pieces AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm'
+        END AS form,
+        coalesce(array_to_string(tokens[1:a], ''), '') AS head,
+        coalesce(array_to_string(tokens[a + 1:b], ''), '') AS middle,
+        coalesce(array_to_string(tokens[b + 1:], ''), '') AS tail
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(head)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle) ELSE whole
+    END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM pieces
+"""

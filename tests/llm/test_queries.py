@@ -36,6 +36,8 @@ def is_held_out(doc_id: int) -> bool:
         (queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS_SQL),
         (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION_SQL),
         (queries.source_mix, statements.SOURCE_MIX_SQL),
+        (queries.source_divergence, statements.SOURCE_DIVERGENCE_SQL),
+        (queries.infill_digests, statements.INFILL_DIGESTS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -132,6 +134,7 @@ def test_scores_depend_on_neither_held_out_labels_nor_other_columns(spark, sampl
         queries.benchmark_contamination,
         queries.quality_scores,
         queries.toxicity_severity,
+        queries.infill_digests,
     ],
 )
 def test_a_scan_reads_two_columns_once_and_shuffles_nothing(spark, sample_data, query):
