@@ -9,10 +9,11 @@ A vectorizer keeps its vocabulary on Spark's driver and broadcasts it. Its size
 a language with too many terms gets several vectorizers, each for the terms that hash to its *part*.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyscope.llm.tasks import per_text, slices, whole_text
+from plyscope.llm.tasks import release_memory, slices, whole_text
 from plyscope.llm.words import LETTERS, split_words
 from plyscope.plans.concurrency import together
 from plyscope.sources.scratch import materialized, scratch_path, staged
@@ -33,9 +34,11 @@ MAX_PART_TERMS = 500_000
 
 _UNLIMITED_VOCABULARY = 2**31 - 1
 _FITS_AT_ONCE = 4
+_ENTRIES_AT_ONCE = 1_500_000
 # The size of a full part is estimated from this many of its terms, which is good to a few percent.
 _PROBED_TERMS = 2_000
 
+_TERMS = "lang string, source string, part int, text string, probes array<long>"
 _COUNTS = Table({"lang": "string", "source": "string", "term_id": "bigint", "term": "string", "count": "bigint"})
 
 
@@ -46,78 +49,110 @@ def count_terms(docs: DataFrame, min_documents: int, part_terms: int = MAX_PART_
     A null text, language or source counts as empty, and a repeated row as a further document. ``part_terms`` changes
     no count.
     """
-    spark = docs.sparkSession
+    spark, stride = docs.sparkSession, max(part_terms // _PROBED_TERMS, 1)
     docs = docs.select(*map(_label, GROUP), whole_text().alias("text"))
-    groups, split = together(
-        spark,
-        lambda: materialized(docs.groupBy(GROUP).agg(F.count("*").alias("documents")), "sources"),
-        lambda: _split_languages(docs, min_documents, part_terms),
-    )
+    groups = materialized(docs.groupBy(GROUP).agg(F.count("*").alias("documents")), "sources")
     totals = groups.groupBy("lang").agg(F.sum("documents").alias("documents"))
     languages = totals.where(F.col("documents") >= min_documents)
-    parts = ((row.lang, part) for row in languages.toLocalIterator() for part in range(split.get(row.lang, 1)))
-    folders, path = 16 * (languages.count() + sum(split.values())) + 1, scratch_path(spark, "term-counts")
-
-    def folder(lang: Column, part: Column) -> Column:
-        return F.pmod(F.hash(lang, part), folders)
-
-    cut = docs.mapInArrow(partial(_terms_by_part, split=split), "lang string, source string, part int, terms string")
-    with staged(spark, cut.withColumn("folder", folder(cut.lang, cut.part)), "terms", ["folder"]) as terms:
-
-        def count_part(number: int, lang: str, part: int) -> None:
-            here = (terms.folder == folder(F.lit(lang), F.lit(part))) & (terms.lang == lang) & (terms.part == part)
-            placed = {"lang": F.lit(lang), "term_id": F.col("index").cast("bigint") * split.get(lang, 1) + part}
-            _COUNTS.append(_summed_vectors(terms.where(here), min_documents).withColumns(placed), path, number)
-
-        fits = (partial(count_part, number, *part) for number, part in enumerate(parts))
+    path, numbers = scratch_path(spark, "term-counts"), count()
+
+    def count_part(terms: DataFrame, lang: str, part: int, parts: int, number: int) -> None:
+        placed = {"lang": F.lit(lang), "term_id": F.col("index") * parts + part}
+        _COUNTS.append(_summed_vectors(terms, min_documents).withColumns(placed), path, number)
+
+    def count_parts(stored: _StoredTerms, wanted: Iterable[tuple[str, int]]) -> None:
+        fits = (
+            partial(count_part, stored.of(lang, part), lang, part, parts, next(numbers))
+            for lang, parts in wanted
+            for part in range(parts)
+        )
         while some := list(islice(fits, _FITS_AT_ONCE)):
             together(spark, *some)
+
+    with _stored_terms(docs, {}, languages.count(), stride) as whole:
+        held = whole.rows.select("lang", F.explode(F.array_distinct("probes")).alias("term"))
+        kept = held.groupBy("lang", "term").count().where(F.col("count") >= min_documents).groupBy("lang").count()
+        parts = kept.select("lang", F.ceil(F.col("count") * stride / part_terms).alias("parts"))
+        split = dict(parts.where("parts > 1").collect())
+        count_parts(whole, ((row.lang, 1) for row in languages.toLocalIterator() if row.lang not in split))
+        if split:
+            with _stored_terms(whole.rows.where(F.col("lang").isin(*split)), split, sum(split.values()), stride) as cut:
+                count_parts(cut, split.items())
     return groups, _COUNTS.read_or_empty(spark, path)
 
 
-def _summed_vectors(docs: DataFrame, min_documents: int) -> DataFrame:
-    """Fit a vectorizer, and give the non-zero entries of each source's summed vectors with their ``index`` and term."""
-    listed = docs.select("source", F.split(F.rtrim("terms"), " ").alias("terms"))
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="vector")
-    model = vectorizer.setMinDF(min_documents).setVocabSize(_UNLIMITED_VOCABULARY).fit(listed)
-    vectors = model.transform(listed).select("source", F.unwrap_udt("vector").alias("vector"))
-    # An inner explode would make Spark compute each vector a second time, to test it for emptiness.
-    entries = vectors.select("source", F.inline_outer(F.arrays_zip("vector.indices", "vector.values")))
-    sums = entries.toDF("source", "index", "count").groupBy("source", "index").agg(F.expr("sum(bigint(count)) count"))
-    terms = pa.array(model.vocabulary, pa.string())
-    vocabulary = docs.sparkSession.createDataFrame(pa.table({"index": np.arange(len(terms)), "term": terms}))
-    return sums.join(F.broadcast(vocabulary), "index")
+@dataclass(frozen=True)
+class _StoredTerms:
+    """Rows of :func:`_terms_by_part`, hashed to so many ``folders`` that most parts have one to themselves."""
+
+    rows: DataFrame
+    folders: int
 
+    def of(self, lang: str, part: int) -> DataFrame:
+        folder = F.pmod(F.hash(F.lit(lang), F.lit(part)), self.folders)
+        return self.rows.where((F.col("folder") == folder) & (F.col("lang") == lang) & (F.col("part") == part))
 
-def _split_languages(docs: DataFrame, min_documents: int, part_terms: int) -> dict[str, int]:
-    """The languages that need several parts, and how many. Terms with certain hashes are counted in all documents."""
-    stride = max(part_terms // _PROBED_TERMS, 1)
 
-    def probed(texts: pa.Array) -> pa.Array:
-        words = split_words(texts, LETTERS)
-        places = np.flatnonzero(words.hashes <= (2**64 - 1) // stride)
-        bounds = np.searchsorted(places, words.bounds).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, words.hashes[places].view(np.int64))
+@contextmanager
+def _stored_terms(docs: DataFrame, split: dict[str, int], parts: int, stride: int) -> Iterator[_StoredTerms]:
+    terms = docs.mapInArrow(partial(_terms_by_part, split=split, stride=stride), _TERMS)
+    folders = 16 * parts + 1
+    terms = terms.withColumn("folder", F.pmod(F.hash("lang", "part"), folders))
+    with staged(docs.sparkSession, terms, "terms", ["folder"]) as rows:
+        yield _StoredTerms(rows, folders)
 
-    held = docs.select("lang", F.explode(F.array_distinct(per_text(probed, "array<long>", once=True))).alias("term"))
-    kept = held.groupBy("lang", "term").count().where(F.col("count") >= min_documents).groupBy("lang").count()
-    large = kept.where(F.col("count") * stride > part_terms).collect()
-    return {lang: math.ceil(terms * stride / part_terms) for lang, terms in large}
 
+def _terms_by_part(batches: Iterator[pa.RecordBatch], split: dict[str, int], stride: int) -> Iterator[pa.RecordBatch]:
+    """One row per document and ``part`` of which it holds any term. In ``text``, a space follows each of those terms.
 
-def _terms_by_part(batches: Iterator[pa.RecordBatch], split: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """One row per document and part of which it holds any term, with those terms each followed by a space."""
+    ``probes`` are the hashes of one in ``stride`` of all distinct terms, from which a vocabulary's size is estimated.
+    """
     for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         words = split_words(docs["text"], LETTERS)
         owners, parts = words.owners, np.array([split.get(lang, 1) for lang in docs["lang"].to_pylist()], np.uint64)
         cells = owners << 32 | (words.hashes % parts[owners]).view(np.int64)
         order = np.argsort(cells, kind="stable")
-        cells, (text, offsets) = cells[order], words.spaced(order)
-        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-        bounds = np.append(offsets[firsts], len(text)).astype(np.int32)
-        rows = docs.select(GROUP).take(cells[firsts] >> 32)
-        rows = rows.append_column("part", pa.array(cells[firsts] & 0xFFFFFFFF, pa.int32()))
-        yield rows.append_column("terms", pa.StringArray.from_buffers(len(rows), *map(pa.py_buffer, (bounds, text))))
+        cells, hashes, (text, offsets) = cells[order], words.hashes[order], words.spaced(order)
+        bounds = np.append(np.flatnonzero(np.diff(cells, prepend=-1)), len(cells))
+        cells, probes = cells[bounds[:-1]], np.flatnonzero(hashes <= (2**64 - 1) // stride)
+        columns = [
+            *docs.select(GROUP).take(cells >> 32).columns,
+            pa.array(cells & 0xFFFFFFFF, pa.int32()),
+            pa.StringArray.from_buffers(len(cells), pa.py_buffer(offsets[bounds].astype(np.int32)), pa.py_buffer(text)),
+            pa.ListArray.from_arrays(np.searchsorted(probes, bounds).astype(np.int32), hashes[probes].view(np.int64)),
+        ]
+        yield pa.record_batch(columns, names=[*GROUP, "part", "text", "probes"])
+
+
+def _summed_vectors(docs: DataFrame, min_documents: int) -> DataFrame:
+    """Fit a vectorizer, and give the non-zero entries of each source's summed vectors with their ``index`` and term."""
+    listed = docs.select("source", F.split(F.rtrim("text"), " ").alias("terms"))
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="vector")
+    model = vectorizer.setMinDF(min_documents).setVocabSize(_UNLIMITED_VOCABULARY).fit(listed)
+    vectors = model.transform(listed).select("source", F.unwrap_udt("vector").alias("vector"))
+    by_task = vectors.mapInArrow(_sum_by_source, "source string, index long, count long")
+    sums = by_task.repartition("source", "index").groupBy("source", "index").agg(F.sum("count").alias("count"))
+    terms = pa.array(model.vocabulary, pa.string())
+    vocabulary = docs.sparkSession.createDataFrame(pa.table({"index": np.arange(len(terms)), "term": terms}))
+    return sums.join(F.broadcast(vocabulary), "index")
+
+
+def _sum_by_source(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a task's sparse vectors per source. The sums are passed on whenever they have grown too many to hold."""
+    sources, cells, counts = {}, [], []
+    for batch, following in pairwise(chain(batches, [None])):
+        indices, values = (batch["vector"].field(name) for name in ("indices", "values"))
+        owners = np.array([sources.setdefault(name, len(sources)) for name in batch["source"].to_pylist()], np.int64)
+        cells.append(np.repeat(owners << 32, indices.value_lengths()) | indices.flatten().to_numpy())
+        counts.append(values.flatten().to_numpy())
+        if following is None or sum(map(len, cells)) > _ENTRIES_AT_ONCE:
+            distinct, places = np.unique(np.concatenate(cells), return_inverse=True)
+            cells, counts = [distinct], [np.bincount(places, np.concatenate(counts))]
+            if following is None or len(distinct) > _ENTRIES_AT_ONCE // 2:
+                names = pa.array(list(sources), pa.string()).take(distinct >> 32)
+                yield pa.record_batch({"source": names, "index": distinct & 0xFFFFFFFF, "count": counts[0].astype(int)})
+                sources, cells, counts = {}, [], []
+    release_memory()
 
 
 def _label(name: str) -> Column:

@@ -17,7 +17,7 @@ from plyscope.llm.rank_index import boundary_index, fit_indexes, offset_at, toke
 from tests.llm.support import documents, prose
 from tests.support import final_plan
 
-PIECES = ["a", "word", "x" * 300, " ", " ", "\n\t", " " * 200, "é", "\U0001f600", "\xa0", "\x1c", "\0", "<", "S>", "<M"]
+PIECES = ["a", "be", "x" * 300, " ", " ", "\n\t", " " * 200, "é", "\U0001f600", "\xa0", "\x1c", "\0", "<", "S>", "<M"]
 
 
 def tokens_of(text: str) -> list[str]:
