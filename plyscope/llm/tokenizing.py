@@ -55,7 +55,7 @@ class Encoder:
         size, suffix = max(end_id, *vocabulary.values()) + 1, setup["model"].get("end_of_word_suffix")
         self.id_type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
-        self._added = [token["content"].encode().lower() for token in setup["added_tokens"]]
+        self._added = [token["content"].encode() for token in setup["added_tokens"]]
         unusual = setup["model"].get("dropout") or any(token["normalized"] for token in setup["added_tokens"])
         self._by_words = suffix and not unusual and all(setup[part] == wanted for part, wanted in _WORD_LEVEL.items())
         self._ends_word = np.zeros(size, bool)
@@ -65,7 +65,6 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The serialised ids of each text."""
         data, origins = raw_bytes(texts)
-        data = data.lower()
         if not self._by_words or any(token in data for token in self._added):
             return [np.array(ids, self.id_type).tobytes() + self._end for ids in self._ids(texts.to_pylist())]
         words = _words(data, origins)
@@ -111,9 +110,13 @@ class Encoder:
 
 
 def _words(data: bytes, origins: np.ndarray) -> Words:
-    """Cut at white space, and wherever punctuation follows a letter."""
+    """Cut at white space, and wherever punctuation follows a letter.
+
+    Case is left to the tokenizer, which composes accents first: some join a small letter but not its capital.
+    """
     kinds = np.frombuffer(data.translate(_BYTE_KINDS), np.uint8)
     cuts = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
     spaced = np.insert(np.frombuffer(data, np.uint8), cuts, ord(" "))
     buffers = [None, pa.py_buffer(origins + np.searchsorted(cuts, origins)), pa.py_buffer(spaced)]
-    return split_words(pa.Array.from_buffers(pa.large_binary(), len(origins) - 1, buffers), BETWEEN_SPACES)
+    texts = pa.Array.from_buffers(pa.large_binary(), len(origins) - 1, buffers)
+    return split_words(texts, BETWEEN_SPACES, keep_case=True)

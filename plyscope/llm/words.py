@@ -75,8 +75,8 @@ def raw_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, classes: bytes) -> Words:
-    """Cut texts into words in one of the ways above."""
+def split_words(texts: pa.Array, classes: bytes, keep_case: bool = False) -> Words:
+    """Cut texts into words in one of the ways above. With ``keep_case``, words are hashed as they are written."""
     data, origins = raw_bytes(texts)
     kinds = np.frombuffer(data.translate(classes), np.uint8)
     edges = np.ones(len(data) + 1, bool)
@@ -84,7 +84,8 @@ def split_words(texts: pa.Array, classes: bytes) -> Words:
     edges[origins] = True
     inside = kinds != 0
     starts, ends = np.flatnonzero(edges[:-1] & inside), np.flatnonzero(edges[1:] & inside) + 1
-    return Words(data, origins, np.searchsorted(starts, origins), starts, ends, _hash_spans(data.lower(), starts, ends))
+    hashes = _hash_spans(data if keep_case else data.lower(), starts, ends)
+    return Words(data, origins, np.searchsorted(starts, origins), starts, ends, hashes)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

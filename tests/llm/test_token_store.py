@@ -1,5 +1,6 @@
 import os
 import random
+import string
 from pathlib import Path
 from unittest.mock import patch
 
@@ -39,6 +40,12 @@ def test_encoding_word_by_word_changes_no_id(texts):
     assert_encodes_like_the_library(ENCODER, texts)
 
 
+@pytest.mark.parametrize("neighbour", ["plain", "<|endoftext|>"])
+def test_every_letter_with_every_accent_is_encoded_like_the_library(neighbour):
+    texts = [f"{letter}{chr(mark)}olon" for letter in string.ascii_letters for mark in range(0x300, 0x370)]
+    assert_encodes_like_the_library(ENCODER, [*texts, neighbour])
+
+
 def test_special_tokens_in_a_text_are_left_to_the_library():
     assert_encodes_like_the_library(ENCODER, ["a<|endoftext|>b", "<|ENDOFTEXT|>", "plain"])
 
