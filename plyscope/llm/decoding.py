@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import zstandard
 
-from plyscope.llm.rewriting import Transducer
+from plyscope.llm.rewriting import Rewritten, Transducer
 
 # Compressed streams by their first bytes, with the name of the format and its decompressor.
 _COMPRESSED = {
@@ -25,6 +25,7 @@ _COMPRESSED = {
     "\xfd7zXZ\x00": ("xz", partial(lzma.LZMADecompressor, memlimit=1 << 27)),
     "\x28\xb5\x2f\xfd": ("zstd", lambda: zstandard.ZstdDecompressor().decompressobj()),
 }
+COMPRESSIONS = {name for name, _ in _COMPRESSED.values()}
 _MAGIC = re.compile("|".join(map(re.escape, _COMPRESSED)))
 # The zstd decompressor takes no limit on its output, but so few bytes of input expand to a few MB at most.
 _FEED_BYTES = 128
@@ -38,6 +39,11 @@ _WIDE = rf"(?:{_PRINTABLE}\x00)"
 _WIDE_FILLER = re.compile(rf"\x00(?<={_WIDE})(?:(?={_WIDE}{{3}})|(?<={_WIDE}{{4}})(?={_PRINTABLE}))")
 _MEANINGFUL = re.compile(rf"{_PRINTABLE}{{12}}|{_WIDE}{{11}}|{_MAGIC.pattern}")
 
+# What no secret and no encoding reaches across, however its neighbours decode: a character that none of them uses, or
+# the space between two plain words. Only escaped binary data holds anything, and it has escapes within every margin.
+_BARRIER = re.compile(r"""[^\w\s+/.=:"'%\\&#;{}\x00-]|\s[^\W_]{1,59}+\s(?=[^\W_])""", re.ASCII)
+_MARGIN = 64
+
 
 class Decoded(NamedTuple):
     """The ``text`` under one layer of ``encoding``, and a function from its spans to spans of the encoded text."""
@@ -48,16 +54,47 @@ class Decoded(NamedTuple):
 
 
 def decode_once(text: str, limit: int) -> Iterator[Decoded]:
-    """Every way to take one layer off a part of the text. Decompression stops soon after ``limit`` bytes."""
+    """Every way to take one layer off a part of the text. Decompression stops soon after ``limit`` bytes.
+
+    Escapes are handed on with just the context that a secret could reach into, so the rest of a text is never copied.
+    """
     for encoding, markers, transducer in _ESCAPES:
         if any(marker in text for marker in markers) and (rewritten := transducer(text)).edits:
-            yield Decoded(encoding, rewritten.text, rewritten.source_span)
+            offsets = Rewritten("", rewritten.edits)
+            for start, end in _edited_regions(rewritten):
+                yield Decoded(encoding, rewritten.text[start:end], partial(_shifted_span, offsets, start))
     for run in _BASE64.finditer(text):
         yield from _base64_readings(run)
     for magic in _MAGIC.finditer(text):
         yield from _decompressed(text, magic, limit)
 
 
+def _edited_regions(rewritten: Rewritten) -> Iterator[tuple[int, int]]:
+    """Stretches from barrier to barrier that hold all edits with their margins."""
+    text, start, end = rewritten.text, 0, 0
+    for first, last, *_ in rewritten.edits:
+        if barrier := _barrier_before(text, first - _MARGIN, end):
+            if end:
+                yield start, end
+            start = barrier.end()
+        if end < min(last + _MARGIN, len(text)):
+            end = barrier.end() if (barrier := _BARRIER.search(text, last + _MARGIN)) else len(text)
+    yield start, end
+
+
+def _barrier_before(text: str, position: int, lowest: int) -> re.Match | None:
+    reach = _MARGIN
+    while position - reach > lowest:
+        if barrier := _BARRIER.search(text, position - reach, position):
+            return barrier
+        reach *= 2
+    return None
+
+
+def _shifted_span(offsets: Rewritten, shift: int, start: int, end: int) -> tuple[int, int]:
+    return offsets.source_span(start + shift, end + shift)
+
+
 def _base64_readings(run: re.Match) -> Iterator[Decoded]:
     """Decode a run at each of its four alignments, since it may begin with a path or a word that is not base64."""
     joined = _UNWRAP_LINES(run[0])
@@ -93,23 +130,25 @@ def _decompressed(text: str, magic: re.Match, limit: int) -> Iterator[Decoded]:
 
 
 def _unquoted(match: re.Match) -> str:
-    return " " * len(match[0]) if match[0].startswith("+") else chr(int(match[0][1:], 16))
+    return " " * len(match[0]) if match[0].startswith("+") else chr(int(match[0][-2:], 16))
 
 
 def _unescaped(match: re.Match) -> str:
     if match[0].startswith("&"):
-        return html.unescape(match[0])
+        return html.unescape(match[0][: match[0].index(";") + 1])
     code = int(match[0][2:].strip("{}"), 16)
     return chr(code) if code <= 0x10FFFF else match[0]
 
 
 _HEX = "[0-9A-Fa-f]"
+# A loop in some program can escape "%" or "&" thousands of times over. Such a run comes off as a single layer.
+_LOOPED = "{500,}+"
 _UNICODE_ESCAPE = re.compile(
     rf"[\\%]u{_HEX}{{4}}|\\U{_HEX}{{8}}|\\x{_HEX}{{2}}|\\u\{{{_HEX}{{1,6}}\}}"
-    rf"|&(?:#[0-9]{{1,7}}|#[xX]{_HEX}{{1,6}}|[a-z]{{2,8}});"
+    rf"|&(?:amp;){_LOOPED}|&(?:#[0-9]{{1,7}}|#[xX]{_HEX}{{1,6}}|[a-z]{{2,8}});"
 )
 # Forms write a space as "+". That is also a base64 digit, so it is read as a space only beside an escaped ":" or "=".
-_URL_ESCAPE = re.compile(rf"%{_HEX}{{2}}|\+(?<!\+\+)\+*+(?=%3[ADad])|\+(?<=%3[ADad]\+)\+*")
+_URL_ESCAPE = re.compile(rf"%(?:25){_LOOPED}|%{_HEX}{{2}}|\+(?<!\+\+)\+*+(?=%3[ADad])|\+(?<=%3[ADad]\+)\+*")
 # A string inside a string, as in logged JSON, has backslashes before its quotes and often before its slashes.
 _QUOTED_MARK = re.compile(r"""\\(?<!\\\\)\\*+["'/]""")
 _ESCAPES = (

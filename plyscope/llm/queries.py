@@ -43,10 +43,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the secrets in plain sight counted by kind and as a digest, and all spans with the encoded."""
-    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    """Per document: the secrets in plain sight counted by kind and as a digest, and all spans with the encoded.
+
+    ``n_unscanned`` counts decompression bombs, which are no secrets but may hide some.
+    """
+    secrets = F.filter("spans", lambda span: span.kind != secret_scan.UNSCANNED)
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents")).withColumns(
+        {"spans": secrets, "n_unscanned": (F.size("spans") - F.size(secrets)).cast("long")}
+    )
     plain = F.filter("spans", lambda span: F.size(span.encodings) == 0)
-    return _span_summary(found, secret_scan.KINDS, plain, "n_encoded")
+    return _span_summary(found, secret_scan.KINDS, plain, "n_encoded", "n_unscanned")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +160,7 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def _span_summary(found: DataFrame, kinds: tuple[str, ...], plain: Column, others: str) -> DataFrame:
+def _span_summary(found: DataFrame, kinds: tuple[str, ...], plain: Column, others: str, *keep: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
@@ -167,4 +173,5 @@ def _span_summary(found: DataFrame, kinds: tuple[str, ...], plain: Column, other
         F.sha2(listed("plain"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
         (F.size("spans") - F.size("plain")).cast("long").alias(others),
+        *keep,
     )

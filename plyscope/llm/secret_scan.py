@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from plyscope.llm.decoding import Decoded, decode_once
+from plyscope.llm.decoding import COMPRESSIONS, Decoded, decode_once
 from plyscope.llm.rewriting import masked
 from plyscope.llm.tasks import per_text, with_text
 
@@ -29,7 +29,7 @@ _PATTERNS = {
 KINDS = tuple(_PATTERNS)
 UNSCANNED = "unscanned"
 
-# What all layers of a text may decode to together: this many characters, and so many times the text on top.
+# What the compressed parts of a text may unpack to together: this many characters, and so many times the text on top.
 DECODING_BUDGET = 1 << 25
 _BUDGET_PER_CHARACTER = 64
 
@@ -46,8 +46,9 @@ class Secret(NamedTuple):
 def find_secrets(docs: DataFrame, budget: int = DECODING_BUDGET) -> DataFrame:
     """Report each document's ``spans``: its :class:`Secret` structs, by start and then in the order of ``KINDS``.
 
-    A null or empty text has none. Nesting has no depth limit. To survive decompression bombs, a part that decodes
-    to more than is left of the text's ``budget`` is reported with the kind ``unscanned``; it never passes as clean.
+    A null or empty text has none. Nesting has no depth limit, and what is found does not depend on how much text
+    surrounds it. To survive decompression bombs, a compressed part that unpacks to more than is left of the text's
+    ``budget`` is reported with the kind ``unscanned``; it never passes as clean.
     """
     spans = per_text(
         lambda texts: [secrets(text, budget) for text in texts.to_pylist()],
@@ -78,16 +79,17 @@ def secrets(source: str, budget: int = DECODING_BUDGET) -> list[Secret]:
         for layer in decode_once(text, budget):
             if not layer.text:
                 continue
-            deeper = (*layers, layer)
+            deeper = (*layers, layer._replace(text=""))
             digest = blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
             identity = digest, _source_span(deeper, 0, len(layer.text))
             if identity in seen:
                 continue
             seen.add(identity)
-            if len(layer.text) > budget:
+            unpacked = len(layer.text) if layer.encoding in COMPRESSIONS else 0
+            if unpacked > budget:
                 note(UNSCANNED, 0, len(layer.text), deeper)
             else:
-                budget -= len(layer.text)
+                budget -= unpacked
                 worklist.append((layer.text, deeper))
     order = (*KINDS, UNSCANNED)
     spans = (Secret(*span, encodings) for span, encodings in found.items())
