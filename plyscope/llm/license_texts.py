@@ -1,5 +1,8 @@
 """The wording of common public licences and of the notices that apply them, each with its label."""
 
+from importlib.resources import files
+from operator import attrgetter
+
 # Names that identify a licence by themselves.
 NAMES = (("mit", "MIT License"), ("apache", "Apache License"), ("gpl", "General Public License"))
 
@@ -55,7 +58,14 @@ UNLICENSE_GRANT = """This is free and unencumbered software released into the pu
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
 for any purpose, commercial or non-commercial, and by any means."""
 
+# Whole licences as their stewards publish them, from the files LABEL_VERSION.txt.
+WHOLE_TEXTS = tuple(
+    (file.name.partition("_")[0], file.read_text(encoding="utf-8"))
+    for file in sorted((files(__package__) / "license_files").iterdir(), key=attrgetter("name"))
+)
+
 TEMPLATES = (
+    *WHOLE_TEXTS,
     ("mit", MIT),
     ("mit", "Released under the MIT License"),
     ("apache", APACHE_HEADER),

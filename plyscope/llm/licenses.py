@@ -20,6 +20,9 @@ from plyscope.llm.words import ALPHANUMERIC, split_words
 # The catalogue is sent to every executor. A larger one has to be scanned for in parts.
 MAX_CATALOGUE_WORDS = 2_000_000
 
+# A template of up to this many words is a notice. Each of its words matters, and it says little about a whole text.
+NOTICE_WORDS = 20
+
 _REPORT = """struct<n_words: long, mentions: array<struct<label: string, word: long>>,
     spans: array<struct<label: string, start: int, end: int, coverage: double>>, score: double>"""
 
@@ -38,10 +41,10 @@ def scan_licenses(
 
     - ``n_words``.
     - ``mentions``: every place where a name stands, with the number of its first word from 0.
-    - ``spans``: chains that cover ``min_coverage`` of a template, in code points. Their matches have ``min_match``
-      words or more, and at most ``max_gap`` words between them. Of overlapping chains the one with the most matched
-      words stays, then the one with the higher coverage, then the earlier template.
-    - ``score``: the highest coverage of any chain, from 0 to 1.
+    - ``spans``: chains that cover ``min_coverage`` of a template, and notices that stand word for word, in code points.
+      Matches have ``min_match`` words or more, and at most ``max_gap`` words between them. Of overlapping chains the
+      one with the most matched words stays, then the one with the higher coverage, then the earlier template.
+    - ``score``: the highest coverage of any template that is longer than a notice, from 0 to 1.
 
     A null or empty text has no words, mentions or spans, and scores 0.
     """
@@ -88,12 +91,12 @@ class LicenseScanner:
             chains = [
                 (chain, template, chain.matched / self._lengths[template])
                 for template, matches in self._matches(statistics).items()
-                for chain in self._chains(matches)
+                for chain in self._chains(matches, self._lengths[template])
             ]
             chosen = self._choose(chains, count)
             extents = words.character_spans(text, [(chain.start, chain.end) for chain, _, _ in chosen])
             spans = [(self._labels[template], *at, coverage) for (_, template, coverage), at in zip(chosen, extents)]
-            score = max((coverage for _, _, coverage in chains), default=0.0)
+            score = max((share for _, which, share in chains if self._lengths[which] > NOTICE_WORDS), default=0.0)
             reports[text] = count, list(self._mentions(statistics)), spans, score
         return reports
 
@@ -119,8 +122,10 @@ class LicenseScanner:
             matches[template].append(_Chain(length, end - length, end, place))
         return matches
 
-    def _chains(self, matches: list[_Chain]) -> list[_Chain]:
+    def _chains(self, matches: list[_Chain], template_words: int) -> list[_Chain]:
         """The best chain that ends in each match. Words in which two matches overlap count once."""
+        if template_words <= NOTICE_WORDS:
+            return [match for match in matches if match.matched == template_words]
         chains = []
         for match in matches:
             best = match
