@@ -2,11 +2,12 @@
 
 A text is the set of its words and word stems. All grades share one weight per term and differ only in a threshold:
 ``P(grade above k) = sigmoid(weights · terms - thresholds[k])``, with the thresholds in ascending order. Weights are
-sparse and never negative, so padding an insult with harmless text does not lower its grade. Scoring is one pass
+sparse and never negative, so padding an insult with harmless text does not lower its grade. Nor do the chance
+terms of a long, harmless text add up: it is read in overlapping windows, and graded by the worst. Scoring is one pass
 without a shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 
 from plyscope.llm.tasks import per_text, shared
 from plyscope.llm.training import Indicators, labelled_sample, sigmoid
-from plyscope.llm.words import ALPHANUMERIC, scramble, split_words
+from plyscope.llm.words import ALPHANUMERIC, Words, ranges, scramble, split_words
+
+# Windows overlap by half, so any passage of half this length lies wholly in one.
+WINDOW_WORDS = 1_000
 
 _STEM_BYTES = (4, 6, 8)
 _TERM_BITS = 31
@@ -32,10 +36,12 @@ class SeverityModel:
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
+    window_words: int = WINDOW_WORDS
 
     def assess(self, texts: pa.Array) -> pa.Array:
         """The columns of :func:`score_toxicity`."""
-        evidence = term_indicators(texts).within(self.terms).dot(self.weights)
+        windows, firsts = _windows(split_words(texts, ALPHANUMERIC), self.window_words)
+        evidence = np.maximum.reduceat(_indicators(windows).within(self.terms).dot(self.weights), firsts)
         above = sigmoid(evidence[:, None] - self.thresholds)
         chances = -np.diff(above, prepend=1.0, append=0.0)
         columns = {
@@ -93,7 +99,20 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, max_chance: float = 0.5) -
 
 def term_indicators(texts: pa.Array) -> Indicators:
     """Each text's hashed words, its stems (the first bytes of a word), and the stems that it has more than once."""
-    words = split_words(texts, ALPHANUMERIC)
+    return _indicators(split_words(texts, ALPHANUMERIC))
+
+
+def _windows(words: Words, size: int) -> tuple[Words, np.ndarray]:
+    """Windows that cover all words, as if each were a text, and the number of each text's first one."""
+    counts = np.maximum(-((size - words.counts) // (size // 2)), 0) + 1
+    firsts = np.repeat(words.bounds[:-1], counts) + ranges(0, counts) * (size // 2)
+    sizes = np.minimum(np.repeat(words.bounds[1:], counts) - firsts, size)
+    chosen = ranges(firsts, sizes)
+    columns = {name: getattr(words, name)[chosen] for name in ("starts", "ends", "hashes")}
+    return replace(words, bounds=np.append(0, np.cumsum(sizes)), **columns), np.cumsum(counts) - counts
+
+
+def _indicators(words: Words) -> Indicators:
     owners, lengths = words.owners, words.ends - words.starts
     terms = [(owners, words.hashes)]
     for size in _STEM_BYTES:
@@ -101,7 +120,7 @@ def term_indicators(texts: pa.Array) -> Indicators:
         cells = np.sort(Indicators.cells(_TERM_BITS, *stems))
         texts_of_repeats, repeats = np.divmod(cells[1:][cells[1:] == cells[:-1]], 1 << _TERM_BITS)
         terms += stems, (texts_of_repeats, scramble(repeats))
-    return Indicators.of(len(texts), _TERM_BITS, *terms)
+    return Indicators.of(len(words.counts), _TERM_BITS, *terms)
 
 
 def fit_cumulative_link(

@@ -1,13 +1,22 @@
 """The insults and the junk here are made up for the tests."""
 
+import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from plyscope.llm.quality import dual_coordinate_descent, fit_quality, keep_good, log_count_ratios, score_quality
-from plyscope.llm.toxicity import drop_toxic, fit_cumulative_link, fit_severity, score_toxicity
+from plyscope.llm.toxicity import (
+    SeverityModel,
+    drop_toxic,
+    fit_cumulative_link,
+    fit_severity,
+    score_toxicity,
+    term_indicators,
+)
 from plyscope.llm.training import Indicators, sample_texts
 from tests.llm.support import by_id, documents, prose
 
@@ -50,6 +59,34 @@ def test_flags_are_split_into_grades_by_their_evidence(spark):
     assert [row["grade"] for row in assessed] == [0, 1, 2, 3]
 
 
+def model_of(weights: dict[str, float], thresholds: list[float]) -> SeverityModel:
+    """For words too short to have a stem."""
+    terms = term_indicators(pa.array(list(weights))).columns
+    order, grades = np.argsort(terms), np.arange(len(thresholds) + 1, dtype=np.int32)
+    return SeverityModel(terms[order], np.array(list(weights.values()))[order], np.array(thresholds), grades)
+
+
+def test_severity_is_that_of_the_worst_window_by_a_plain_count():
+    rng = random.Random(5)
+    weights, thresholds = {f"w{number}": rng.random() for number in range(20)}, [2.0, 3.5]
+    texts = [rng.choices([*weights, "ok", "so"], k=length) for length in range(40)]
+    assessed = replace(model_of(weights, thresholds), window_words=8).assess(pa.array(map(" ".join, texts)))
+    for words, found in zip(texts, assessed.to_pylist()):
+        windows = (set(words[start : start + 8]) for start in range(0, len(words) + 1, 4))
+        evidence = max(sum(weights.get(word, 0) for word in window) for window in windows)
+        above = [1 / (1 + math.exp(threshold - evidence)) for threshold in thresholds]
+        assert (found["severity"], found["p_toxic"]) == pytest.approx((sum(above), above[0]))
+        assert found["grade"] == sum(chance >= 0.5 for chance in above)
+
+
+def test_weak_terms_far_apart_do_not_add_up_but_a_passage_counts_anywhere():
+    weak = [f"w{number}" for number in range(40)]
+    scattered = " ".join(f"{word}{' ok' * 999}" for word in weak)
+    texts = [scattered, f"{scattered} {' '.join(weak[:9])}", f"{'ok ' * 1996}{' '.join(weak[:9])} {scattered}"]
+    assessed = model_of(dict.fromkeys(weak, 0.5), [4.0]).assess(pa.array(texts))
+    assert assessed.field("grade").to_pylist() == [0, 1, 1]
+
+
 def test_log_count_ratios_favour_the_class_in_which_a_feature_is_commoner():
     rows = [np.array(row) for row in ([0, 2], [0, 2], [0, 2], [1, 2])]
     ratios = log_count_ratios(rows, np.array([True, True, True, False]))
