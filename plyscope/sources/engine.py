@@ -4,9 +4,9 @@ import re
 import subprocess
 import threading
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from queue import Empty, SimpleQueue
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ class Search(NamedTuple):
 # Takes position keys and a depth, and yields one search per key, in order. Write your own to use another evaluator.
 Scorer = Callable[[Iterator[str], int], Iterator[Search]]
 
-_SCORE = re.compile(r"info (?!string).*\bscore (cp|mate) (-?\d+)(?!\d| lowerbound| upperbound)")
+_SCORE = re.compile(r"info (?!string|.*\bmultipv (?!1\b)).*\bscore (cp|mate) (-?\d+)(?!\d| lowerbound| upperbound)")
 _DEPTH = re.compile(r"\bdepth (\d+)")
 _WDL = re.compile(r"\bwdl (\d+) (\d+) (\d+)")
 
@@ -40,6 +40,7 @@ class UciEngine:
     Each search starts a new game, so that its score does not depend on what the engine has searched before.
     A search that crashes the engine or outlasts ``timeout_seconds`` has failed; the engine is then started anew.
     An engine that cannot be started at all fails the job. Set ``spark.task.cpus`` to ``threads``.
+    ``options`` are further UCI options by name. With ``MultiPV``, the best line's score is the one kept.
     """
 
     command: Sequence[str]
@@ -47,6 +48,7 @@ class UciEngine:
     hash_mb: int = 512
     show_wdl: bool = True
     timeout_seconds: float = 600
+    options: Mapping[str, object] = field(default_factory=dict)
 
     def __call__(self, keys: Iterator[str], depth: int) -> Iterator[Search]:
         engine = None
@@ -64,8 +66,9 @@ class UciEngine:
 
     def _start(self) -> "_Process":
         engine = _Process(self.command, self.timeout_seconds)
-        options = {"Threads": self.threads, "Hash": self.hash_mb, "UCI_ShowWDL": str(self.show_wdl).lower()}
-        setup = "".join(f"setoption name {name} value {value}\n" for name, value in options.items())
+        options = {"Threads": self.threads, "Hash": self.hash_mb, "UCI_ShowWDL": self.show_wdl, **self.options}
+        spelt = {name: str(value).lower() if isinstance(value, bool) else value for name, value in options.items()}
+        setup = "".join(f"setoption name {name} value {value}\n" for name, value in spelt.items())
         if engine.ask("uci", "uciok") is None or engine.ask(setup + "isready", "readyok") is None:
             engine.stop()
             raise RuntimeError(f"{self.command} does not answer as a UCI engine.")

@@ -10,12 +10,14 @@ CRASHES, HANGS, MATES, IS_MATED, STOPS_EARLY = "crashes", "hangs", "mates", "mat
 
 
 def main() -> None:
-    board, wdl, searches = "", "", 0
+    board, wdl, searches, lines = "", "", 0, 1
     for command, *words in map(str.split, sys.stdin):
         if command in ("uci", "isready"):
             print("uciok" if command == "uci" else "readyok", flush=True)
         elif words == ["name", "UCI_ShowWDL", "value", "true"]:
             wdl = "wdl 300 600 100"
+        elif words[:2] == ["name", "MultiPV"]:
+            lines = int(words[-1])
         elif command == "ucinewgame":
             searches = 0
         elif command == "position":
@@ -28,6 +30,8 @@ def main() -> None:
             score = {MATES: "mate 2", IS_MATED: "mate 0"}.get(board, f"cp {int(words[1]) + searches}")
             searches += 1
             print(f"info depth {9 if board == STOPS_EARLY else words[1]} score {score} {wdl} pv e2e4")
+            for line in range(2, lines + 1):
+                print(f"info depth {words[1]} multipv {line} score cp -666 pv a2a3")
             print("info depth 99 score cp 777 lowerbound\ninfo string score cp 888\nbestmove e2e4", flush=True)
 
 
