@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyscope.functions import boards, clocks, labels, movetext, tags
-from plyscope.operators.skew import lookup
+from plyscope.operators.skew import counted_lookup
 from plyscope.schemas import GAME_KEY
 
 # The silver columns that hold a whole number from a tag.
@@ -165,7 +165,7 @@ def repeated_games(identities: DataFrame) -> DataFrame:
     played = distinct_games(identities.where("moves > 0"))
     groups = played.groupBy("identity").agg(F.count("*").alias("copies"), F.min(F.struct(*GAME_KEY)).alias("first"))
     firsts = (F.col("first")[name].alias(f"first_{name}") for name in GAME_KEY)
-    repeated = lookup(played, groups.where("copies > 1"), ["identity"], "inner")
+    repeated = counted_lookup(played, groups.where("copies > 1"), "identity", "inner", by=F.xxhash64(*GAME_KEY))
     return repeated.select(*GAME_KEY, "copies", *firsts, "moves")
 
 

@@ -18,6 +18,12 @@ KEY_SLOTS = 1 << 20
 # The rows of a hot join key are spread over this many tasks.
 SALTS = 32
 
+# A join spreads at most this many of its keys, the most frequent. No other key can hold more than its share of that.
+MAX_SALTED_KEYS = 100_000
+
+# A key is known to be hot from this many of its rows.
+_WITNESSES = 100
+
 # The most key hashes, of 8 bytes each, that are sent to every executor.
 MAX_BROADCAST_HASHES = 4_000_000
 
@@ -33,6 +39,11 @@ def best_rows(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) ->
     return rows.withColumn("_rank", F.row_number().over(ranking)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def with_size_bound(rows: DataFrame, key: Sequence[str], most_rows: int) -> DataFrame:
+    """Tell :func:`route_hot_keys`, through the metadata of a column, that no ``key`` has more than so many rows."""
+    return rows.withMetadata(key[-1], {"key": list(key), "most_rows": most_rows})
+
+
 def route_hot_keys(
     rows: DataFrame, key: Sequence[str], ordinary: Transform, hot: Transform, sizes: DataFrame | None = None
 ) -> DataFrame:
@@ -43,7 +54,11 @@ def route_hot_keys(
     route if none is hot. A key that shares its slot with a hot one goes the same way, so any number may be hot.
 
     Nothing runs during this call, unless the caller passes a stored table of ``sizes`` with each key's ``count``.
+    Nothing is counted at all if the rows come :func:`with_size_bound` and that rules out a hot key.
     """
+    bounds = [field.metadata for field in rows.schema if "most_rows" in field.metadata]
+    if any(bound["most_rows"] <= HOT_KEY_ROWS and set(bound["key"]) <= set(key) for bound in bounds):
+        return ordinary(rows)
     hot_keys = (rows.groupBy(*key).count() if sizes is None else sizes).where(F.col("count") > HOT_KEY_ROWS)
     if sizes is not None and hot_keys.isEmpty():
         return ordinary(rows)
@@ -99,6 +114,19 @@ def salted_lookup(
     return rows.withColumn("_salt", F.pmod(F.hash(by), salts)).join(copies, [*columns, "_salt"], how).drop("_salt")
 
 
+def counted_lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str, by: Column) -> DataFrame:
+    """A :func:`salted_lookup` in a large ``per_key``, for which the hot keys are found by counting.
+
+    ``by`` is a hash that also picks the rows to be counted, which decide nothing but the plan.
+    """
+    stride, key_hash = max(HOT_KEY_ROWS // _WITNESSES, 1), F.xxhash64(key)
+    counts = rows.where(F.pmod(by, stride) == 0).groupBy(key_hash.alias("_hot")).count()
+    frequent = counts.where(F.col("count") * stride > HOT_KEY_ROWS).orderBy(F.desc("count"), "_hot")
+    hot = F.broadcast(frequent.limit(MAX_SALTED_KEYS).select("_hot"))
+    marked = (side.join(hot, key_hash == F.col("_hot"), "left") for side in (rows, per_key))
+    return salted_lookup(*marked, key, how, by, F.col("_hot").isNotNull()).drop("_hot")
+
+
 def stretch(position: Column, unit: float = 1.0) -> Column:
     """Cut an ordered group into consecutive stretches, for work in two levels: within stretches, then across them.
 

@@ -49,11 +49,22 @@ def first_file(spark: SparkSession, pattern: str) -> str | None:
 
 def overlap(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two locations are the same, or one lies within the other."""
-    resolved = resolve(spark, path), resolve(spark, other)
-    first, second = sorted(f"{filesystem.makeQualified(location).toString()}/" for filesystem, location in resolved)
+    first, second = sorted(f"{qualified(spark, location)}/" for location in (path, other))
     return second.startswith(first)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The location as an absolute path with its scheme."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    filesystem, location = resolve(spark, path)
+    filesystem.createNewFile(location)
+
+
 @contextmanager
 def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
     """A new hidden path for the block to write to, which becomes ``path`` if the block succeeds."""
