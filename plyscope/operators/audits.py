@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscope import schemas
+from plyscope.functions import labels
 from plyscope.operators.moves import latest_copies, with_clock_use, with_judgement, with_ply, with_previous_ply
 from plyscope.operators.skew import route_hot_keys, running_total, value_at_rank
 from plyscope.operators.validation import OK
@@ -31,6 +32,18 @@ def totals(sizes: DataFrame) -> DataFrame:
     )
 
 
+def game_repeats(moves: DataFrame) -> DataFrame:
+    """The games in which some move stands more than once, with their ``count`` of rows.
+
+    A bit marks each move that a game has, so a task passes on one short row for every 64 plies of it.
+    """
+    place = labels.ply(F.col("turn"), F.col("fullmove_number"))
+    seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, 64).cast("int")))
+    words = moves.groupBy(*game_key(moves), F.shiftright(place, 6)).agg(F.count("*").alias("rows"), seen.alias("seen"))
+    games = words.groupBy(*game_key(moves)).agg(F.sum("rows").alias("count"), F.sum(F.bit_count("seen")).alias("moves"))
+    return games.where(F.col("count") > F.col("moves")).drop("moves")
+
+
 def repeated_move_keys(moves: DataFrame) -> DataFrame:
     """The move keys that stand in more than one row, with their number of ``copies``."""
     return moves.groupBy(*move_key(moves)).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

@@ -1,22 +1,26 @@
 """Silver to gold."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plyscope.operators.audits import repeated_move_keys
+from plyscope.operators.audits import game_repeats, repeated_move_keys
 from plyscope.operators.moves import gold_rows
+from plyscope.operators.skew import narrow_to
 from plyscope.schemas import game_key
 from plyscope.sources.catalog import GOLD, read_silver
+from plyscope.sources.scratch import staged
 from plyscope.sources.table import publish
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
     """Overwrite the gold table with the labelled features of every silver row, and return it as stored.
 
-    Repeated moves are not dropped. Their keys are listed beside gold, in ``<gold_path>_repeated_moves``. Only repeats
-    can make a game large, so that list also tells which games need care.
+    Repeated moves are not dropped. Their keys are listed beside gold, in ``<gold_path>_repeated_moves``. The moves are
+    shuffled once. Before that, a few bytes per game tell which games have repeats: only those can be large and need
+    care, and only their moves are compared for the list.
     """
     silver = read_silver(spark, silver_path)
-    repeats = publish(repeated_move_keys(silver), f"{gold_path.rstrip('/')}_repeated_moves")
-    sizes = repeats.groupBy(*game_key(silver)).agg(F.sum("copies").alias("count"))
-    return GOLD.overwrite(gold_rows(silver, sizes=sizes), gold_path, [silver_path])
+    with staged(spark, game_repeats(silver), "repeats") as games:
+        gold = GOLD.overwrite(gold_rows(silver, sizes=games), gold_path, [silver_path])
+        repeats = repeated_move_keys(narrow_to(gold, games, game_key(silver), games.count()))
+        publish(repeats, f"{gold_path.rstrip('/')}_repeated_moves")
+    return gold
