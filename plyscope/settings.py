@@ -1,8 +1,20 @@
-"""Spark settings that make the jobs faster. No result depends on them, and no operator or job sets them."""
+"""Spark settings that suit the jobs. No result depends on them, and no job leaves one changed."""
 
+# The command line applies these to a session that it starts.
 RECOMMENDED = {
     # Stores lists in Parquet's two-level form, in which Spark writes gold's board tensors in half the time.
     "spark.sql.parquet.writeLegacyFormat": "true",
     # Parsing and replaying games takes long per byte, so even a small input is worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
+
+# A streaming job starts its query with those of these that the session leaves open.
+STATE_STORE = {
+    # State per game never expires, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark distrusts an aggregate after keyed state, as a watermark could drop rows between the two. No job has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
