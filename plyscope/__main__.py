@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plyscope.models.pca import DEFAULT_COMPONENTS
 from plyscope.operators.offsets import first_games
-from plyscope.plans import archives, gold, ingest, models, reports, scoring, study, upkeep
+from plyscope.plans import archives, batches, gold, ingest, models, reports, scoring, study, upkeep
 from plyscope.queries import by_name
 from plyscope.settings import RECOMMENDED
 from plyscope.sources import catalog
 from plyscope.sources.archives import Selection
 from plyscope.sources.checkpoints import read_checkpoint_files
 from plyscope.sources.engine import UciEngine
+from plyscope.sources.indexed import IndexedArchives
 from plyscope.sources.table import Table, publish, superseded
 from plyscope.streaming import reports as streaming_reports
 from plyscope.streaming import tables as streaming_tables
 from plyscope.streaming.archives import follow_archives
+from plyscope.streaming.feeds import follow_silver
 
 Options = argparse.Namespace
 
@@ -59,10 +61,22 @@ _ARGUMENTS = {
     "--compression": {"default": catalog.SILVER.compression, "help": "the Parquet codec of silver"},
     "--row-group-rows": {"type": int, "default": catalog.SILVER.row_group_rows, "help": "the most rows in a row group"},
     "--engine": {"required": True, "type": shlex.split, "help": "the command that starts a UCI engine on an executor"},
+    "--search-with": {"dest": "engine", "type": shlex.split, "help": "a UCI engine to fill the gaps of the log"},
     "--depth": {"type": int, "default": scoring.DEFAULT_DEPTH, "help": "search depth"},
     "--threads": {"type": int, "default": UciEngine.threads, "help": "threads of each engine process"},
     "--hash-mb": {"type": int, "default": UciEngine.hash_mb, "help": "hash table of each engine process"},
     "--wdl": {"action": argparse.BooleanOptionalAction, "default": True, "help": "ask for win/draw/loss chances"},
+    "--option": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "VALUE"),
+        "help": "a further UCI option of the engine",
+    },
+    "--batch-games": {"type": int, "default": batches.BATCH_GAMES, "help": "account for so many games at a time"},
+    "--extend": {"action": "store_true", "help": "scan only what the archives have gained since they were indexed"},
+    "--feed": {"help": "where every change is published (default: OUTPUT_changes)"},
+    "--with-feed": {"action": "store_true", "help": "publish the changes to silver, for 'stream-silver' to follow"},
     "--partition-by": {
         "nargs": "*",
         "default": ["time_control"],
@@ -75,7 +89,9 @@ _ARGUMENTS = {
     "--interval": {"help": "keep running, with a batch this often ('5 minutes'); by default stop when up to date"},
 }
 
-_ENGINE = "--engine", "--depth", "--threads", "--hash-mb", "--wdl"
+_SEARCH = "--depth", "--threads", "--hash-mb", "--wdl", "--option"
+_ENGINE = "--engine", *_SEARCH
+_SELECTION = "--max-games", "--lowest", "--highest"
 _LAYOUT = "--compression", "--row-group-rows"
 
 _JOBS: dict[Callable[[SparkSession, Options], object], Sequence[str]] = {}
@@ -89,8 +105,8 @@ def _job(*arguments: str) -> Callable:
     return register
 
 
-@_job("archives", "log", "output", "--max-games", "--lowest", "--highest", "--checkpoints", "--games-per-step")
-@_job(*_ENGINE, *_LAYOUT)
+@_job("archives", "log", "output", *_SELECTION, "--checkpoints", "--games-per-step")
+@_job("--index", *_ENGINE, *_LAYOUT)
 def _catch_up(spark: SparkSession, options: Options) -> None:
     """Bring silver up to date with the archives, having an engine search whatever the log lacks."""
     ingest.catch_up(
@@ -99,16 +115,38 @@ def _catch_up(spark: SparkSession, options: Options) -> None:
         scoring.searching_log(options.log, _engine(options), options.depth),
         options.output,
         options.checkpoints,
-        Selection(options.max_games, options.lowest, options.highest),
+        _selection(options),
         options.games_per_step,
         _layout(options),
+        options.index,
     )
 
 
-@_job("archives", "index")
+@_job("archives", "index", "--extend")
 def _index(spark: SparkSession, options: Options) -> None:
     """Store the byte offset of every game."""
-    archives.build_index(spark, options.archives, options.index)
+    if options.extend:
+        IndexedArchives(spark, options.archives, options.index).update()
+    else:
+        archives.build_index(spark, options.archives, options.index)
+
+
+@_job("archives", "index", "scores", "output", *_SELECTION, "--batch-games", "--games-per-step", *_LAYOUT)
+@_job("--search-with", *_SEARCH)
+def _ingest_indexed(spark: SparkSession, options: Options) -> None:
+    """Ingest games at their offsets in the index, in resumable batches, and account for every batch."""
+    if options.engine:
+        scores = scoring.searching_log(options.scores, _engine(options), options.depth)
+    else:
+        scores = catalog.read_scores(spark, options.scores)
+    how = options.batch_games, _selection(options), options.games_per_step, _layout(options)
+    batches.ingest_indexed(spark, options.archives, options.index, scores, options.output, *how).show()
+
+
+@_job("archives", "index", "output", *_SELECTION)
+def _fetch(spark: SparkSession, options: Options) -> None:
+    """Store the text of some games, which are read at their offsets in the index."""
+    archives.fetch_games(spark, options.archives, options.index, options.output, _selection(options))
 
 
 @_job("index")
@@ -184,11 +222,11 @@ def _consolidate(spark: SparkSession, options: Options) -> None:
     upkeep.consolidate_silver(spark, options.inputs, options.output, options.partition_by)
 
 
-@_job("silver", "output", "--loads")
+@_job("silver", "output", "--loads", "--feed")
 def _merge_silver(spark: SparkSession, options: Options) -> None:
-    """Merge batch files into a table with the latest copy of each move."""
+    """Merge batch files into a table with the latest copy of each move, and publish the changes."""
     delivered = catalog.read_delivered(spark, options.silver)
-    upkeep.merge_silver(delivered, options.output, options.loads)
+    upkeep.merge_silver(delivered, options.output, options.loads, options.feed)
 
 
 @_job("silver", "gold")
@@ -243,24 +281,26 @@ def _stream_games(spark: SparkSession, options: Options) -> None:
     streaming_tables.start_ingest(games, scores, options.output, options.interval).awaitTermination()
 
 
-@_job("archives", "scores", "output")
+@_job("archives", "scores", "output", "--with-feed")
 def _stream_archives(spark: SparkSession, options: Options) -> None:
     """Ingest only the bytes that archives have gained, and keep their index current."""
-    follow_archives(spark, options.archives, catalog.read_scores(spark, options.scores), options.output)
+    scores = catalog.read_scores(spark, options.scores)
+    follow_archives(spark, options.archives, scores, options.output, options.with_feed)
 
 
-@_job("log", "games", "output", "--interval")
+@_job("log", "games", "output", "--interval", "--with-feed")
 def _stream_scores(spark: SparkSession, options: Options) -> None:
     """Keep the silver of some games current as the engine's log grows."""
     searches, games = catalog.SCORE_LOG.stream(spark, options.log), catalog.GAMES.read(spark, options.games)
-    streaming_tables.start_rescoring(searches, games, options.output, options.interval).awaitTermination()
+    query = streaming_tables.start_rescoring(searches, games, options.output, options.interval, options.with_feed)
+    query.awaitTermination()
 
 
 @_job("target", "landing", "output", "--interval")
 def _stream_silver(spark: SparkSession, options: Options) -> None:
-    """Keep gold or a report current as silver batch files arrive."""
-    moves = catalog.stream_delivered(spark, options.landing)
-    _SILVER_STREAMS[options.target](moves, options.output, options.interval).awaitTermination()
+    """Keep gold or a report current as batch files arrive, or as another job changes its silver."""
+    job = _SILVER_STREAMS[options.target]
+    follow_silver(spark, options.landing, job, options.output, options.interval).awaitTermination()
 
 
 @_job("name", "data_dir", "--save")
@@ -283,7 +323,11 @@ def _games(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _engine(options: Options) -> UciEngine:
-    return UciEngine(options.engine, options.threads, options.hash_mb, options.wdl)
+    return UciEngine(options.engine, options.threads, options.hash_mb, options.wdl, options=dict(options.option))
+
+
+def _selection(options: Options) -> Selection:
+    return Selection(options.max_games, options.lowest, options.highest)
 
 
 def _layout(options: Options) -> Table:

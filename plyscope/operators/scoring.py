@@ -1,23 +1,28 @@
 """Giving positions their scores, and making silver rows of scored games.
 
-The standard start occurs in every game and common openings in many, so the joins that attach scores are salted for
-such positions.
+The standard start occurs in every game and common openings in many, so the joins that attach scores count the
+positions first, and are salted for the frequent ones.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscope import schemas
-from plyscope.functions import boards, scores
+from plyscope.functions import boards, labels, scores
 from plyscope.operators.games import METADATA, with_move_traits
-from plyscope.operators.skew import best_rows, can_broadcast, narrow_to, salted_lookup
+from plyscope.operators.skew import best_rows, can_broadcast, counted_lookup, narrow_to
 from plyscope.operators.validation import MISSING_SCORE, OK, explode_positions, with_last_move
 from plyscope.schemas import GAME_KEY
 
 CHANCES = ("winning_chance", "drawing_chance", "losing_chance")
 
-# The positions in which only pawns and White's knights have moved: few, but reached by a large share of all games.
-_EARLY_OPENING = r"\Arnbqkbnr/\S*/R[N1]BQKB[N1]R "
+# About the most positions that one task holds in a hash table.
+_HASHED_POSITIONS = 1_000_000
+
+
+def is_score_table(known: DataFrame) -> bool:
+    """Whether these are scores as silver has them, and not rows of the engine's log."""
+    return "cp_score" in known.columns
 
 
 def search_scores(log: DataFrame) -> DataFrame:
@@ -36,14 +41,14 @@ def best_scores(known: DataFrame) -> DataFrame:
 
     A score table, which has that form already, is returned as it is.
     """
-    if "cp_score" in known.columns:
+    if is_score_table(known):
         return known
     return best_rows(search_scores(known), ["position_key"], schemas.SEARCH_PRECEDENCE)
 
 
 def scored_positions(known: DataFrame) -> DataFrame:
     """The ``position_key`` of each position that has a score in the engine's log or in a score table."""
-    return (known if "cp_score" in known.columns else known.where(_succeeded())).select("position_key").distinct()
+    return (known if is_score_table(known) else known.where(_succeeded())).select("position_key").distinct()
 
 
 def unscored_positions(positions: DataFrame, log: DataFrame) -> DataFrame:
@@ -57,6 +62,26 @@ def unscored_positions(positions: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def depth_agreement(log: DataFrame) -> DataFrame:
+    """For each pair of depths, how far the winning chances of the positions searched at both lie apart.
+
+    A position's score at a depth is its last search there that did not fail. Gaps are graded like a move's swing, so
+    ``unstable_share`` is how often the choice of depth alone would pass for an error.
+    """
+    chance = scores.win_chance(F.max_by("cp_score", "score_id")).alias("chance")
+    at_depth = search_scores(log).groupBy("position_key", F.col("search_depth").alias("depth")).agg(chance)
+    ladders = at_depth.groupBy("position_key").agg(F.collect_list(F.struct("depth", "chance")).alias("ladder"))
+    pairs = ladders.withColumn("shallow", F.explode("ladder")).withColumn("deep", F.explode("ladder"))
+    gap = F.abs(F.col("deep.chance") - F.col("shallow.chance"))
+    graded = (F.count_if(scores.judgement(gap) == name).alias(f"{name.lower()}_gaps") for name in labels.JUDGEMENTS)
+    return (
+        pairs.where("shallow.depth < deep.depth")
+        .groupBy(F.col("shallow.depth").alias("shallow_depth"), F.col("deep.depth").alias("deep_depth"))
+        .agg(F.count("*").alias("positions"), F.avg(gap).alias("mean_gap"), F.max(gap).alias("max_gap"), *graded)
+        .withColumn("unstable_share", F.expr("(inaccuracy_gaps + mistake_gaps + blunder_gaps) / positions"))
+    )
+
+
 def scored_moves(positions: DataFrame, position_scores: DataFrame) -> DataFrame:
     """One row per move of the games whose positions all have a score.
 
@@ -91,15 +116,28 @@ def as_silver(moves: DataFrame, *keep: str) -> DataFrame:
     return complete.select("archive_id", *schemas.SILVER, *keep)
 
 
-def scores_in_reach(checked: DataFrame, known: DataFrame) -> DataFrame:
-    """Narrow the engine's log or a score table to what a small batch of stored, checked games can need.
+def count_positions(checked: DataFrame) -> int:
+    """How many positions stored, checked games pass through."""
+    return checked.agg(F.sum(F.array_size("moves") + 1)).first()[0] or 0
+
+
+def scores_in_reach(checked: DataFrame, known: DataFrame, positions: int | None = None) -> DataFrame:
+    """Narrow the engine's log or a score table to what stored, checked games can need, without shuffling it.
 
-    Without this every micro-batch would shuffle all scores. It runs a count, and leaves them whole for a large batch.
+    The games' ``positions`` are counted unless given. Few are broadcast. Many are sent to the buckets of a score table,
+    whose rows stream past them. A log has no buckets, and is then left whole.
     """
-    positions = checked.agg(F.sum(F.array_size("moves") + 1)).first()[0] or 0
-    if not can_broadcast(positions):
+    positions = count_positions(checked) if positions is None else positions
+    reached = explode_positions(checked).select("position_key")
+    if can_broadcast(positions):
+        return narrow_to(known, reached, ["position_key"], positions)
+    if not is_score_table(known):
         return known
-    return narrow_to(known, explode_positions(checked), ["position_key"], positions)
+    # Were the positions partitioned by their key alone, Spark might move the scores to them instead.
+    wanted = reached.withColumn("hash", F.xxhash64("position_key")).distinct()
+    tasks = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if positions <= _HASHED_POSITIONS * min(tasks, len(known.inputFiles())) else "merge"
+    return known.join(wanted.hint(strategy), "position_key", "left_semi")
 
 
 def rejected_games(checked: DataFrame, known: DataFrame) -> DataFrame:
@@ -122,7 +160,7 @@ def games_left_out(checked: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def _by_position(positions: DataFrame, per_position: DataFrame, how: str = "left") -> DataFrame:
-    return salted_lookup(positions, per_position, "position_key", how, hot=F.col("position_key").rlike(_EARLY_OPENING))
+    return counted_lookup(positions, per_position, "position_key", how, by=F.xxhash64(*GAME_KEY))
 
 
 def _as_rejected(games: DataFrame) -> DataFrame:

@@ -49,9 +49,10 @@ def split_games(
 ) -> DataFrame:
     """One row per game of ``(archive_id, block_no, content)`` blocks, wherever the blocks were cut.
 
-    Gives ``archive_id``, ``game_no`` (from 0), ``game_offset`` (in bytes), ``is_last`` and, unless ``text`` is off,
-    ``pgn``: the text with LF line ends, U+FFFD for invalid UTF-8 and no trailing space. Damaged and cut-off games are
-    included. Blocks that hold no ``content`` need a way to ``fetch`` it, and a number of ``tasks`` that suits it.
+    Gives ``archive_id``, ``game_no`` (from 0), ``game_offset``, the ``game_bytes`` up to the next game, ``is_last``,
+    ``is_open`` (further bytes could still belong to it) and, unless ``text`` is off, its :func:`game_text` as ``pgn``.
+    Damaged and cut-off games are included. Blocks that hold no ``content`` need a way to ``fetch`` it, and a number of
+    ``tasks`` that suits it.
     """
     run, keep = ["archive_id", "run"], bytes if text else _abridged
     by_run = [tasks, *run] if tasks else run
@@ -76,8 +77,31 @@ def split_games(
     entered = runs.join(entries.repartition(*by_run).hint("merge"), run, "left").withColumn(
         "inherited", F.when(F.col("block_no") == F.col("first_block"), F.col("inherited"))
     )
-    schema = "archive_id bigint, game_no bigint, game_offset bigint, is_last boolean" + ", pgn string" * text
-    return _map_ordered_groups(entered, run, "block_no", partial(_cut_games, fetch=fetch, text=text), schema)
+    place = "archive_id bigint, game_no bigint, game_offset bigint, game_bytes bigint, is_last boolean, is_open boolean"
+    cut = partial(_cut_games, fetch=fetch, text=text)
+    return _map_ordered_groups(entered, run, "block_no", cut, place + ", pgn string" * text)
+
+
+def game_text(content: bytes) -> str:
+    """The bytes of a game as text with LF line ends, U+FFFD for invalid UTF-8 and no trailing space."""
+    return _unmarked(content.rstrip(_BLANK)).decode(errors="replace").replace("\r\n", "\n")
+
+
+def leading_chunks(chunks: Iterable[bytes], games: float, highest: float) -> Iterator[bytes]:
+    """Pass on an archive's bytes until a game has begun after so many ``games``, or after the byte ``highest``."""
+    taken, game, offset = [], _OpenGame(), 0
+
+    def noted() -> Iterator[bytes]:
+        for chunk in chunks:
+            taken.append(chunk)
+            yield chunk
+
+    for paragraph, kind in _paragraphs(noted()):
+        yield from taken
+        taken.clear()
+        if game.add(paragraph, kind) is not None and (game.starts > games or offset > highest):
+            return
+        offset += len(paragraph)
 
 
 class _OpenGame:
@@ -175,9 +199,9 @@ def _cut_games(blocks: Iterator[tuple], fetch: Fetch, text: bool) -> Iterator[tu
     first = next(blocks)
     if not first.inherited:
         return
+    game = _OpenGame()
 
     def pieces() -> Iterator[tuple[bytes, bool]]:
-        game = _OpenGame()
         for paragraph, kind in _paragraphs(chain([first.inherited, fetch(first)], map(fetch, blocks))):
             if closed := game.add(paragraph, kind):
                 yield closed, False
@@ -187,8 +211,9 @@ def _cut_games(blocks: Iterator[tuple], fetch: Fetch, text: bool) -> Iterator[tu
     offset, omitted, game_no = first.offset, first.omitted, first.game_no
     for piece, is_last in pieces():
         if content := piece.rstrip(_BLANK):
-            place = first.archive_id, game_no, offset, is_last
-            yield (*place, _unmarked(content).decode(errors="replace").replace("\r\n", "\n")) if text else place
+            is_open = is_last and not (game.seen == _COMPLETE and _BLANK_LINES.search(piece, len(content)))
+            place = first.archive_id, game_no, offset, omitted + len(piece), is_last, is_open
+            yield (*place, game_text(content)) if text else place
             game_no += 1
         offset, omitted = offset + omitted + len(piece), 0
 

@@ -6,27 +6,27 @@ from pyspark.sql import functions as F
 from plyscope.operators import annotations, offsets
 from plyscope.operators.games import distinct_games, game_summaries
 from plyscope.operators.skew import salted_lookup
+from plyscope.plans.concurrency import together
 from plyscope.schemas import GAME_KEY
-from plyscope.sources.archives import archive_ids, read_games
+from plyscope.sources.archives import Selection, archive_ids, read_games
 from plyscope.sources.catalog import GAMES, OFFSET_INDEX
+from plyscope.sources.indexed import IndexedArchives, index_entries
+from plyscope.sources.scratch import staged
 from plyscope.sources.table import Table, is_stored, publish
 
 
-def index_entries(games: DataFrame) -> DataFrame:
-    """Split games as rows of an offset index."""
-    return games.select("archive_id", F.col("game_no").alias("entry_no"), "game_offset")
-
-
 def build_index(spark: SparkSession, archives_path: str, index_path: str) -> DataFrame:
     """Store the byte offset of every game, and return the whole index.
 
     The entries of the scanned archives are replaced and those of other archives are kept.
     """
+    archives = IndexedArchives(spark, archives_path, index_path)
     entries = index_entries(read_games(spark, archives_path, text=False))
     if is_stored(spark, index_path):
         stored, scanned = OFFSET_INDEX.read(spark, index_path), archive_ids(spark, archives_path)
         entries = entries.unionByName(salted_lookup(stored, scanned, "archive_id", "left_anti", by="entry_no"))
-    return OFFSET_INDEX.replace(entries, index_path)
+        archives.forget()
+    return together(spark, lambda: OFFSET_INDEX.replace(entries, index_path), archives.place_blocks)[0]
 
 
 def repair_index(spark: SparkSession, index_path: str, repaired_path: str | None = None) -> DataFrame:
@@ -41,6 +41,16 @@ def split_archives(spark: SparkSession, archives_path: str, games_path: str) ->
     return GAMES.overwrite(read_games(spark, archives_path), games_path, [archives_path])
 
 
+def fetch_games(
+    spark: SparkSession, archives_path: str, index_path: str, games_path: str, selection: Selection
+) -> DataFrame:
+    """Store the text of just the selected games, which are read at their offsets in the index."""
+    archives = IndexedArchives(spark, archives_path, index_path)
+    archives.update(selection)
+    with staged(spark, archives.spans(selection), "spans") as spans:
+        return GAMES.overwrite(archives.with_text(spans), games_path, [archives_path, index_path])
+
+
 def summarise_archives(spark: SparkSession, archives_path: str, summaries_path: str) -> DataFrame:
     """Store the event, players, result and length of each game, damaged ones included."""
     return publish(game_summaries(read_games(spark, archives_path)), summaries_path)

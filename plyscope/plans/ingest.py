@@ -4,33 +4,43 @@ An ingest writes the tables ``silver`` and ``quarantine`` below its output folde
 them; a bad game never stops a run. Games are parsed and replayed once, into a scratch table.
 """
 
-from collections.abc import Callable
-from contextlib import ExitStack
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyscope.operators import annotations, checkpoints, scoring
 from plyscope.operators.games import distinct_games
-from plyscope.operators.skew import running_total, salted_lookup
-from plyscope.operators.validation import MISSING_SCORE, OK, check_games
-from plyscope.plans.archives import index_entries
+from plyscope.operators.validation import OK, check_games
+from plyscope.plans.lake import Lake, open_lake, reset_records
+from plyscope.plans.scoring import Scores, scores_for, silver_of
 from plyscope.schemas import GAME_KEY
-from plyscope.sources.archives import Selection, read_games, read_games_from
+from plyscope.sources.archives import Selection, read_games
 from plyscope.sources.catalog import CHECKPOINTS, GAMES, INGESTED_SILVER, OFFSET_INDEX, QUARANTINE
+from plyscope.sources.indexed import IndexedArchives, index_entries
 from plyscope.sources.scratch import staged
+from plyscope.sources.sizes import note_game_sizes
 from plyscope.sources.table import Table, is_stored
 
 GAMES_PER_STEP = 1_000_000
 
-# The engine's log; or the table that ``merge_scores`` keeps, which saves a shuffle; or a function that is shown the
-# checked games of each step and returns either, such as ``searching_log``.
-Scores = DataFrame | Callable[[DataFrame], DataFrame]
-
 _KEY = list(GAME_KEY)
 
 
+class _Checkpoints:
+    """The checkpoints of a run, which are stored at ``path`` unless that is None."""
+
+    def __init__(self, spark: SparkSession, path: str | None, inherited: DataFrame | None = None):
+        stored = CHECKPOINTS.read_or_empty(spark, path) if path else CHECKPOINTS.scan(spark, [])
+        self.saved, self._path = stored if inherited is None else stored.unionByName(inherited), path
+
+    def pending(self, games: DataFrame) -> DataFrame:
+        return checkpoints.pending_games(games, self.saved).select(games.columns)
+
+    def advance(self, step: DataFrame) -> None:
+        written = step.where(F.col("moves").isNotNull())
+        if self._path and not self.pending(written).isEmpty():
+            self.saved = CHECKPOINTS.replace(checkpoints.advanced(self.saved, written), self._path)
+
+
 def ingest_archives(
     spark: SparkSession,
     archives_path: str,
@@ -53,18 +63,13 @@ def ingest_archives(
         if index_path and not is_stored(spark, index_path):
             all_games = checked if max_games is None else read_games(spark, archives_path, text=False)
             OFFSET_INDEX.replace(index_entries(all_games), index_path)
-        silver, _ = _store(checked, scores, output, layout, Table.overwrite)
+        silver = layout.overwrite(silver_of(checked, scores), f"{output}/silver")
+        note_game_sizes(checked, F.array_size("moves"), f"{output}/silver")
+        reset_records(silver, output)
+        QUARANTINE.overwrite(scoring.games_left_out(checked, silver), f"{output}/quarantine")
     return silver
 
 
-def append_games(
-    games: DataFrame, scores: Scores, output: str, batch_id: int | None = None, layout: Table = INGESTED_SILVER
-) -> tuple[DataFrame, DataFrame]:
-    """Append distinct, new games to silver and to the quarantine, and return the rows added to each."""
-    with staged(games.sparkSession, check_games(games), "checked") as checked:
-        return _store(checked, scores, output, layout, partial(Table.append, batch_id=batch_id))
-
-
 def ingest_annotated(spark: SparkSession, games: DataFrame, output: str) -> DataFrame:
     """Overwrite silver and the quarantine, scoring moves by their games' ``[%eval]`` notes, and return silver."""
     with staged(spark, annotations.check_annotated_games(distinct_games(games)), "checked") as checked:
@@ -76,7 +81,8 @@ def validate_games(spark: SparkSession, games: DataFrame, log: DataFrame, output
     """A dry run: sort the games into the tables ``accepted`` and ``quarantine``, and return the verdict on each."""
     checks = check_games(distinct_games(games)).select(*QUARANTINE.columns, "first_ply", "moves", "positions")
     with staged(spark, checks, "checked") as checked:
-        rejected = QUARANTINE.overwrite(scoring.rejected_games(checked, _known(checked, log)), f"{output}/quarantine")
+        rejected = scoring.rejected_games(checked, scores_for(checked, log))
+        rejected = QUARANTINE.overwrite(rejected, f"{output}/quarantine")
         accepted = GAMES.overwrite(checked.join(rejected, _KEY, "left_anti"), f"{output}/accepted")
     return rejected.unionByName(accepted.withColumn("status", F.lit(OK)), allowMissingColumns=True).drop("pgn")
 
@@ -95,31 +101,22 @@ def resume_ingest(
     """Append the unfinished games to silver, so many at a time, and return each archive's state afterwards.
 
     Games are taken in file order and each step then moves the checkpoints, if any are kept, so none passes an
-    unfinished game. A stop between the two is harmless: games that are already stored are not written again.
+    unfinished game. A stop between the two is harmless: the games in the ledger are not written again.
     Quarantined games that only lacked a score are admitted once they have it. ``inherited`` holds the checkpoints of an
     earlier ingest that wrote elsewhere. Without ``resume`` the checkpoints skip nothing.
     """
-    if games_per_step < 1:
-        raise ValueError(f"A step needs at least one game, not {games_per_step}.")
-    _admit_waiting(games, scores, output, layout)
-    saved = CHECKPOINTS.read_or_empty(spark, checkpoint_path) if checkpoint_path else CHECKPOINTS.scan(spark, [])
-    saved = saved if inherited is None else saved.unionByName(inherited)
-    keys = games.select(*GAME_KEY).distinct()
-    pending = (
-        (checkpoints.pending_games(keys, saved) if resume else keys)
-        .join(QUARANTINE.read_or_empty(spark, f"{output}/quarantine"), _KEY, "left_anti")
-        .join(_games_in_silver(spark, output).withColumn("stored", F.lit(True)), _KEY, "left")
-    )
-    with staged(spark, pending.select(*GAME_KEY, "stored"), "pending") as pending:
-        steps = range(-(-pending.count() // games_per_step))
-        work = distinct_games(games.select(*GAMES.columns)).join(_in_steps(pending, games_per_step), _KEY)
-        with staged(spark, work if steps else work.limit(0), "steps", partition_by=["step"]) as planned:
-            for step in (planned.where(F.col("step") == number) for number in steps):
-                _, rejected = append_games(step.where(F.col("stored").isNull()), scores, output, layout=layout)
-                if checkpoint_path:
-                    written = step.join(rejected, _KEY, "left_anti")
-                    saved = CHECKPOINTS.replace(checkpoints.advanced(saved, written), checkpoint_path)
-    return ingest_state(spark, games, output, saved)
+    progress, keys = _Checkpoints(spark, checkpoint_path, inherited), games.select(_KEY).distinct()
+
+    def with_text(wanted: DataFrame) -> DataFrame:
+        return distinct_games(games.select(*GAMES.columns).join(wanted, _KEY))
+
+    with (
+        open_lake(spark, output, scores, layout) as lake,
+        staged(spark, progress.pending(keys) if resume else keys, "pending") as pending,
+    ):
+        lake.admit_waiting(keys)
+        lake.ingest(pending, with_text, games_per_step, progress.advance)
+    return _ingest_state(keys, lake, progress.saved)
 
 
 def catch_up(
@@ -131,37 +128,33 @@ def catch_up(
     selection: Selection = Selection(),
     games_per_step: int = GAMES_PER_STEP,
     layout: Table = INGESTED_SILVER,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Bring silver up to date with archives that may have appeared or grown since the last run, and return it.
 
     With :func:`~plyscope.plans.scoring.searching_log` as ``scores``, this is the whole way from PGN files to scored
-    moves. Like :func:`resume_ingest`, it can be stopped and run again at any time. A ``selection`` that does not begin
-    at offset 0 neither uses nor moves the checkpoints, since games below it may be unfinished. Without a selection,
-    the finished part of a plain file is not even read.
+    moves. Like :func:`resume_ingest`, it can be stopped and run again at any time. The offset index, by default
+    ``<output>/index``, is extended over the new bytes, and the unfinished games are then read at their offsets.
+    A ``selection`` that does not begin at offset 0 neither uses nor moves the checkpoints, since games below it may be
+    unfinished.
     """
-    checkpoint_path = None if selection.lowest > 0 else checkpoint_path or f"{output}/checkpoints"
-    with ExitStack() as scratch:
-        if selection == Selection() and is_stored(spark, checkpoint_path):
-            starts = scratch.enter_context(staged(spark, _restart_points(spark, output, checkpoint_path), "starts"))
-            unfinished = read_games_from(spark, archives_path, starts)
-        else:
-            unfinished = read_games(spark, archives_path, selection)
-        games = scratch.enter_context(staged(spark, unfinished, "games"))
-        _store_last_games(games, scores, output, layout)
-        whole = games.where("not is_last")
-        resume_ingest(spark, whole, scores, output, checkpoint_path, games_per_step=games_per_step, layout=layout)
+    archives = IndexedArchives(spark, archives_path, index_path or f"{output}/index")
+    archives.update(selection)
+    spans = archives.spans(selection)
+    progress = _Checkpoints(spark, None if selection.lowest > 0 else checkpoint_path or f"{output}/checkpoints")
+    with open_lake(spark, output, scores, layout) as lake, staged(spark, progress.pending(spans), "spans") as pending:
+        lake.store_open_games(pending, archives.with_text)
+        lake.admit_waiting(spans.where("not is_open"))
+        lake.ingest(pending.where("not is_open"), archives.with_text, games_per_step, progress.advance, archives.seeks)
     return layout.read_or_empty(spark, f"{output}/silver")
 
 
-def ingest_state(spark: SparkSession, games: DataFrame, output: str, saved: DataFrame) -> DataFrame:
-    """For each archive of ``games``: its skipped, written and rejected games, its silver rows and its checkpoint."""
-    silver = INGESTED_SILVER.read_or_empty(spark, f"{output}/silver")
-    quarantine = QUARANTINE.read_or_empty(spark, f"{output}/quarantine")
+def _ingest_state(keys: DataFrame, lake: Lake, saved: DataFrame) -> DataFrame:
+    """For each archive of some games: its skipped, written and rejected games, its silver rows and its checkpoint."""
     facts = (
-        games.select(*GAME_KEY, F.lit(1).alias("delivered"))
-        .distinct()
-        .unionByName(silver.groupBy(*GAME_KEY).agg(F.count("*").alias("moves")), allowMissingColumns=True)
-        .unionByName(quarantine.select(*GAME_KEY, "status"), allowMissingColumns=True)
+        keys.withColumn("delivered", F.lit(1))
+        .unionByName(lake.ledger(), allowMissingColumns=True)
+        .unionByName(lake.quarantine().select(*GAME_KEY, "status"), allowMissingColumns=True)
         .unionByName(checkpoints.checkpoint_offsets(saved), allowMissingColumns=True)
     )
     state = facts.groupBy("archive_id").agg(
@@ -173,81 +166,3 @@ def ingest_state(spark: SparkSession, games: DataFrame, output: str, saved: Data
         F.max("checkpoint_offset").alias("max_offset"),
     )
     return state.where(F.col("games") > 0).drop("games")
-
-
-def silver_of(checked: DataFrame, scores: Scores) -> DataFrame:
-    """The silver rows of stored, checked games."""
-    return scoring.silver_rows(checked, scoring.best_scores(_known(checked, scores)))
-
-
-def _known(checked: DataFrame, scores: Scores) -> DataFrame:
-    return scoring.scores_in_reach(checked, scores if isinstance(scores, DataFrame) else scores(checked))
-
-
-def _store(
-    checked: DataFrame, scores: Scores, output: str, layout: Table, write: Callable[..., DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The quarantine is written last, from the games that silver lacks, so its write marks the end of the step."""
-    silver = write(layout, silver_of(checked, scores), f"{output}/silver")
-    return silver, write(QUARANTINE, scoring.games_left_out(checked, silver), f"{output}/quarantine")
-
-
-def _admit_waiting(games: DataFrame, scores: Scores, output: str, layout: Table) -> None:
-    """Move those of the games that were quarantined for a score that now exists to silver."""
-    spark = games.sparkSession
-    quarantine = QUARANTINE.read_or_empty(spark, f"{output}/quarantine")
-    waiting = quarantine.where(F.col("status") == MISSING_SCORE).join(games, _KEY, "left_semi")
-    if waiting.isEmpty():
-        return
-    with staged(spark, check_games(waiting.select(*GAMES.columns)), "waiting") as checked:
-        with staged(spark, silver_of(checked, scores), "admitted") as admitted:
-            if not admitted.isEmpty():
-                layout.append(admitted.join(_games_in_silver(spark, output), _KEY, "left_anti"), f"{output}/silver")
-                QUARANTINE.replace(quarantine.join(admitted, _KEY, "left_anti"), f"{output}/quarantine")
-
-
-def _store_last_games(games: DataFrame, scores: Scores, output: str, layout: Table) -> None:
-    """An archive's last game may be only partly written, so the last games have a batch of silver to themselves.
-
-    It is redone whenever they differ from those noted in ``<output>/last_games``, or one of them waits for a score.
-    A last game that another kind of ingest has already stored is left as it is.
-    """
-    spark = games.sparkSession
-    noted = GAMES.read_or_empty(spark, f"{output}/last_games")
-    quarantine = QUARANTINE.read_or_empty(spark, f"{output}/quarantine")
-    stored = INGESTED_SILVER.read_or_empty(spark, f"{output}/silver")
-    elsewhere = stored.where(~F.input_file_name().contains("/batch=0/"))
-    last = games.where("is_last").select(*GAMES.columns).union(noted.join(games, _KEY, "left_anti"))
-    last = last.join(elsewhere.select(_KEY).distinct(), _KEY, "left_anti")
-    waiting = quarantine.where(F.col("status") == MISSING_SCORE).join(last, _KEY, "left_semi")
-    if last.union(noted).groupBy(*GAMES.columns).count().where("count = 1").isEmpty() and waiting.isEmpty():
-        return
-    versions = games.select(*GAME_KEY, F.octet_length("pgn").alias("length"))
-    outgrown = quarantine.join(versions, _KEY).where(F.octet_length("pgn") != F.col("length"))
-    with staged(spark, check_games(last), "last") as checked:
-        silver = layout.overwrite(silver_of(checked, scores), f"{output}/silver/batch=0")
-        others = quarantine.join(outgrown.select(_KEY).union(checked.select(_KEY)), _KEY, "left_anti")
-        QUARANTINE.replace(others.union(scoring.games_left_out(checked, silver)), f"{output}/quarantine")
-        GAMES.replace(checked, f"{output}/last_games")
-
-
-def _restart_points(spark: SparkSession, output: str, checkpoint_path: str) -> DataFrame:
-    """The ``start`` of each archive whose checkpoint is a stored game: that game, or an earlier one that waits."""
-    saved = checkpoints.checkpoint_offsets(CHECKPOINTS.read(spark, checkpoint_path)).toDF(*GAME_KEY)
-    reached = saved.join(_games_in_silver(spark, output), _KEY, "left_semi")
-    waiting = QUARANTINE.read_or_empty(spark, f"{output}/quarantine").where(F.col("status") == MISSING_SCORE)
-    first_waiting = waiting.groupBy("archive_id").agg(F.min("game_offset").alias("waiting"))
-    start = F.least("game_offset", "waiting").alias("start")
-    return reached.join(first_waiting, "archive_id", "left").select("archive_id", start)
-
-
-def _games_in_silver(spark: SparkSession, output: str) -> DataFrame:
-    return INGESTED_SILVER.read_or_empty(spark, f"{output}/silver").select(*GAME_KEY).distinct()
-
-
-def _in_steps(pending: DataFrame, games_per_step: int) -> DataFrame:
-    """Number the games by archive and offset, and add the ``step`` that each falls in."""
-    earlier = F.sum("count").over(Window.orderBy("archive_id")) - F.col("count")
-    archives = pending.groupBy("archive_id").count().select("archive_id", earlier.alias("earlier"))
-    ranked = salted_lookup(running_total(pending, ["archive_id"], "game_offset", F.lit(1)), archives, "archive_id")
-    return ranked.selectExpr(*pending.columns, f"(earlier + before) div {games_per_step} as step")

@@ -1,7 +1,8 @@
-"""Sending the positions that still lack a score to an engine."""
+"""Finding the scores that games need: in the log, in a table bucketed by position, or by asking an engine."""
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from itertools import islice, tee
 
 import pyarrow as pa
@@ -9,23 +10,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyscope.functions.clocks import utc_now
+from plyscope.operators import scoring
 from plyscope.operators.games import distinct_games
-from plyscope.operators.scoring import scores_in_reach, unscored_positions
+from plyscope.operators.skew import can_broadcast
 from plyscope.operators.validation import explode_positions, game_positions
-from plyscope.sources.catalog import SCORE_LOG
+from plyscope.sources.catalog import POSITION_SCORES, SCORE_LOG
 from plyscope.sources.engine import Scorer
 from plyscope.sources.scratch import staged
+from plyscope.sources.table import last_write
 
 DEFAULT_DEPTH = 14
 
-# A task makes about this many searches, which take a few minutes. By default a batch is one task for every core.
-POSITIONS_PER_TASK = 1_000
+# A task makes about this many searches, which take some minutes.
+POSITIONS_PER_TASK = 5_000
+
+# More tasks than this would overload Spark's scheduler, and are run as several jobs.
+_TASKS_PER_JOB = 100_000
 
 _ANSWER = pa.schema(
     {"position_key": pa.string(), "cp": pa.int64()}
     | dict.fromkeys(["mate", "wins", "draws", "losses", "search_depth"], pa.int32())
 )
 
+# The engine's log; or the table that ``merge_scores`` keeps, which is never shuffled; or a function that is shown the
+# stored, checked games of each step and returns the rows of either that they need, such as ``searching_log``.
+Scores = DataFrame | Callable[[DataFrame], DataFrame]
+
+
+class ScoreLookup:
+    """Finds the scores for one step after another, at the cost of one shuffle of the log for all of them.
+
+    A small step broadcasts its positions. The first large one copies the log's best scores to a new table below
+    ``folder``, bucketed by position, and from then on only the steps' own positions are shuffled.
+    """
+
+    def __init__(self, folder: str):
+        self._folder, self._path = folder, None
+
+    def in_reach(self, checked: DataFrame, log: DataFrame) -> DataFrame:
+        """Like :func:`~plyscope.operators.scoring.scores_in_reach`."""
+        spark, positions = checked.sparkSession, scoring.count_positions(checked)
+        if self._path is None and not can_broadcast(positions):
+            self._path = f"{self._folder}/{last_write(spark, self._folder) + 1:06d}-snapshot"
+            self.add(log)
+        known = POSITION_SCORES.read(spark, self._path) if self._path else log
+        return scoring.scores_in_reach(checked, known, positions)
+
+    def add(self, searches: DataFrame) -> None:
+        """Take in what the log has gained, which must be searches of positions that had no score."""
+        if self._path:
+            POSITION_SCORES.append(scoring.best_scores(searches), self._path)
+
+
+@dataclass(frozen=True)
+class _SearchingLog:
+    log_path: str
+    scorer: Scorer
+    depth: int
+    known: DataFrame | None
+    lookup: ScoreLookup | None = None
+
+    def __call__(self, checked: DataFrame) -> DataFrame:
+        in_reach = self.lookup.in_reach if self.lookup else scoring.scores_in_reach
+        log = _whole_log(checked.sparkSession, self.log_path, self.known)
+        found, reached = in_reach(checked, log), explode_positions(checked).select("position_key").distinct()
+        wanted = reached.join(scoring.scored_positions(found), "position_key", "left_anti")
+        batches = _search_and_log(wanted, log, self.log_path, self.scorer, self.depth, POSITIONS_PER_TASK)
+        for batch in batches if self.lookup else ():
+            self.lookup.add(batch)
+        return in_reach(checked, _whole_log(checked.sparkSession, self.log_path, self.known)) if batches else found
+
 
 def score_positions(
     spark: SparkSession,
@@ -34,16 +88,18 @@ def score_positions(
     scorer: Scorer,
     depth: int = DEFAULT_DEPTH,
     known: DataFrame | None = None,
-    positions_per_batch: int | None = None,
+    positions_per_task: int = POSITIONS_PER_TASK,
 ) -> DataFrame:
     """Search each position that ``games`` reach and the log lacks, once, and append the answers to the log.
 
-    The log is its own checkpoint: it grows batch by batch, and a later run asks only for what is still unscored,
-    which includes failed searches. ``known`` is a further log that is only read. Returns the log at ``log_path``.
+    The log is its own checkpoint. Each task adds its answers as it ends and waits for no other, so a stop loses only
+    the running tasks. A later run asks only for what is still unscored, which includes failed searches. ``known`` is a
+    further log that is only read. Returns the log at ``log_path``.
     """
     log = _whole_log(spark, log_path, known)
-    wanted = unscored_positions(game_positions(distinct_games(games)), log)
-    _search_and_log(wanted, log, log_path, scorer, depth, positions_per_batch)
+    reached = game_positions(distinct_games(games)).select("position_key").distinct()
+    wanted = reached.join(scoring.scored_positions(log), "position_key", "left_anti")
+    _search_and_log(wanted, log, log_path, scorer, depth, positions_per_task)
     return SCORE_LOG.read_or_empty(spark, log_path)
 
 
@@ -51,14 +107,27 @@ def searching_log(
     log_path: str, scorer: Scorer, depth: int = DEFAULT_DEPTH, known: DataFrame | None = None
 ) -> Callable[[DataFrame], DataFrame]:
     """Scores for an ingest: the log, whose gaps are filled as in :func:`score_positions` when a step meets them."""
+    return _SearchingLog(log_path, scorer, depth, known)
+
+
+def for_many_steps(scores: Scores, folder: str) -> Scores:
+    """The same scores, but a log is read through a :class:`ScoreLookup` that may write below ``folder``."""
+    if isinstance(scores, _SearchingLog):
+        return replace(scores, lookup=ScoreLookup(folder))
+    if not isinstance(scores, DataFrame) or scoring.is_score_table(scores):
+        return scores
+    lookup = ScoreLookup(folder)
+    return lambda checked: lookup.in_reach(checked, scores)
+
+
+def scores_for(checked: DataFrame, scores: Scores) -> DataFrame:
+    """The rows of the log or the score table that stored, checked games can need."""
+    return scoring.scores_in_reach(checked, scores) if isinstance(scores, DataFrame) else scores(checked)
 
-    def filled_for(checked: DataFrame) -> DataFrame:
-        log = _whole_log(checked.sparkSession, log_path, known)
-        wanted = unscored_positions(explode_positions(checked), scores_in_reach(checked, log))
-        _search_and_log(wanted, log, log_path, scorer, depth)
-        return _whole_log(checked.sparkSession, log_path, known)
 
-    return filled_for
+def silver_of(checked: DataFrame, scores: Scores) -> DataFrame:
+    """The silver rows of stored, checked games."""
+    return scoring.silver_rows(checked, scoring.best_scores(scores_for(checked, scores)))
 
 
 def search_positions(positions: DataFrame, scorer: Scorer, depth: int = DEFAULT_DEPTH) -> DataFrame:
@@ -83,20 +152,22 @@ def _whole_log(spark: SparkSession, log_path: str, known: DataFrame | None) -> D
 
 
 def _search_and_log(
-    wanted: DataFrame, log: DataFrame, log_path: str, scorer: Scorer, depth: int, per_batch: int | None = None
-) -> None:
-    spark = wanted.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # Each batch is a range of hashes. The work list is sorted by them, so a batch reads only its own part.
+    wanted: DataFrame, log: DataFrame, log_path: str, scorer: Scorer, depth: int, per_task: int
+) -> list[DataFrame]:
+    """Returns the batches that were added to the log."""
+    spark, batches, last_id = wanted.sparkSession, [], 0
+    # Each job has a range of hashes. The work list is sorted by them, so a job reads only its own part.
     hashed = wanted.selectExpr("position_key", "shiftrightunsigned(xxhash64(position_key), 11) / pow(2, 53) as share")
     with staged(spark, hashed.sortWithinPartitions("share"), "unscored") as work_list:
-        positions, last_id = work_list.count(), 0
-        batches = math.ceil(positions / (per_batch or cores * POSITIONS_PER_TASK))
-        for number in range(batches):
-            last_id = max(last_id, log.agg(F.max("score_id")).first()[0] or 0)
-            batch = work_list.where((F.col("share") >= number / batches) & (F.col("share") < (number + 1) / batches))
-            tasks = max(cores, math.ceil(positions / batches / POSITIONS_PER_TASK))
-            answers = search_positions(batch.repartition(tasks, "position_key"), scorer, depth)
-            # Positions go to tasks by hash, so a repeated task hands out the same range of ids.
-            numbered = answers.withColumn("score_id", F.monotonically_increasing_id() + last_id + 1)
-            log = SCORE_LOG.append(numbered, log_path)
+        positions = work_list.count()
+        jobs = math.ceil(positions / per_task / _TASKS_PER_JOB)
+        for number in range(jobs):
+            last_id = max(last_id, (batches[-1] if batches else log).agg(F.max("score_id")).first()[0] or 0)
+            part = work_list.where((F.col("share") >= number / jobs) & (F.col("share") < (number + 1) / jobs))
+            tasks = max(min(spark.sparkContext.defaultParallelism, positions), math.ceil(positions / jobs / per_task))
+            answers = search_positions(part.repartition(tasks, "position_key"), scorer, depth)
+            # Tasks take ids in turn. Positions go to tasks by hash, so a repeated task hands out the same ids.
+            turn = F.monotonically_increasing_id() % (1 << 33)
+            numbered = answers.withColumn("score_id", turn * tasks + F.spark_partition_id() + last_id + 1)
+            batches.append(SCORE_LOG.append_by_task(numbered, log_path))
+    return batches

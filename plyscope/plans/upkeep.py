@@ -1,16 +1,28 @@
 """Keeping the silver and score tables compact and free of superseded rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyscope.operators.changes import newer_copies, signed_changes
 from plyscope.operators.scoring import search_scores
-from plyscope.operators.skew import best_rows
-from plyscope.schemas import DELIVERY, SEARCH_PRECEDENCE, move_key
-from plyscope.sources.catalog import DELIVERED_SILVER, POSITION_SCORES, SILVER, read_silver, union_moves
-from plyscope.sources.table import Table
+from plyscope.operators.skew import best_rows, narrow_to
+from plyscope.schemas import DELIVERY, SEARCH_PRECEDENCE, game_key, move_key
+from plyscope.sources.catalog import (
+    DELIVERED_SILVER,
+    MERGED_SILVER,
+    POSITION_SCORES,
+    SILVER,
+    SILVER_FEED,
+    feed_location,
+    read_silver,
+    union_moves,
+)
+from plyscope.sources.scratch import staged
+from plyscope.sources.sizes import note_game_sizes
+from plyscope.sources.table import is_stored, last_write, writes_after
 
 
 def consolidate_silver(
@@ -21,33 +33,37 @@ def consolidate_silver(
     Rebalancing merges small partitions and splits large ones, so a dominant time control gets many writers.
     """
     silver = read_silver(spark, *input_paths).hint("rebalance", *partition_by)
-    return replace(SILVER, partition_by=partition_by).overwrite(silver, output_path, input_paths)
+    stored = replace(SILVER, partition_by=partition_by).overwrite(silver, output_path, input_paths)
+    return _measured(stored, output_path)
 
 
-def merge_silver(delivered: DataFrame, path: str, loads: int = 1) -> DataFrame:
+def merge_silver(delivered: DataFrame, path: str, loads: int = 1, feed_path: str | None = None) -> DataFrame:
     """Merge batch files into a table that holds the latest copy of each move, and return that table.
 
-    Files may come in any order and any number of times. A large backlog can be taken in several ``loads``, each of
-    which ends in a whole new snapshot.
+    Every change is first appended to a feed, by default ``<path>_changes``, which streams follow in the table's place:
+    a move's first copy is added, and a later one that differs withdraws the one before. Published rows never change.
+
+    Files may come in any order and any number of times; a copy that is no newer than the merged one changes nothing.
+    A large backlog can be taken in several ``loads``, each of which ends in a whole new snapshot.
     """
-    return _merge(DELIVERED_SILVER, _loads_by_time(delivered, "written_at", loads), path, move_key, list(DELIVERY))
+    for load in loads_by_time(delivered, "written_at", loads):
+        _merge_load(load.select(*DELIVERED_SILVER.having(load.columns).columns), path, feed_path or feed_location(path))
+    return _measured(DELIVERED_SILVER.read(delivered.sparkSession, path), path)
 
 
 def merge_scores(log: DataFrame, path: str, loads: int = 1) -> DataFrame:
-    """Like :func:`merge_silver`, from the engine's log into a table with the best search of each position."""
-    parts = [search_scores(part) for part in _loads_by_time(log, "scored_at", loads)]
-    return _merge(POSITION_SCORES, parts, path, lambda rows: ["position_key"], SEARCH_PRECEDENCE)
-
+    """Merge the engine's log, in so many ``loads``, into a table with the best search of each position.
 
-def _merge(table: Table, loads: list[DataFrame], path: str, key_of: Callable, precedence: Sequence[str]) -> DataFrame:
-    merged = table.read_or_empty(loads[0].sparkSession, path)
-    for load in loads:
-        rows = union_moves(load.select(*table.having(load.columns).columns), merged)
-        merged = table.replace(best_rows(rows, key_of(rows), precedence), path)
+    The table is bucketed by position, so an ingest that looks scores up in it never shuffles it.
+    """
+    merged = POSITION_SCORES.read_or_empty(log.sparkSession, path)
+    for load in loads_by_time(log, "scored_at", loads):
+        searches = search_scores(load).unionByName(merged)
+        merged = POSITION_SCORES.replace(best_rows(searches, ["position_key"], SEARCH_PRECEDENCE), path)
     return merged
 
 
-def _loads_by_time(backlog: DataFrame, time: str, loads: int) -> list[DataFrame]:
+def loads_by_time(backlog: DataFrame, time: str, loads: int) -> list[DataFrame]:
     """Cut a backlog into consecutive periods of equal length. Every row is in exactly one."""
     first, last = backlog.agg(F.min(time), F.max(time)).first() if loads > 1 else (None, None)
     if first == last:
@@ -56,3 +72,33 @@ def _loads_by_time(backlog: DataFrame, time: str, loads: int) -> list[DataFrame]
     started = [F.lit(True), *(F.col(time) >= cut for cut in cuts)]
     not_ended = [*(F.col(time) < cut for cut in cuts), F.lit(True)]
     return [backlog.where(after & before) for after, before in zip(started, not_ended)]
+
+
+def _measured(silver: DataFrame, path: str) -> DataFrame:
+    note_game_sizes(silver.groupBy(*game_key(silver)).count(), "count", path)
+    return silver
+
+
+def _merge_load(load: DataFrame, path: str, feed_path: str) -> None:
+    """The feed's batch N leads to the table's snapshot N. If a stop came between the two, that is made up for first."""
+    spark = load.sparkSession
+    merged, feed = MERGED_SILVER.read_or_empty(spark, path), SILVER_FEED.as_stored(spark, feed_path)
+    for batch in writes_after(spark, feed_path, last_write(spark, path)):
+        merged = _with_latest(merged, feed.scan(spark, [batch]).where("sign = 1"), path)
+    if not is_stored(spark, feed_path):
+        # A new feed begins with what the table already holds.
+        load, merged = union_moves(load, merged.drop("change_no")), merged.limit(0)
+    load, merged = union_moves(load, merged.drop("change_no").limit(0)), union_moves(merged, load.limit(0))
+    games = load.select(*game_key(load)).distinct()
+    with staged(spark, newer_copies(load, narrow_to(merged, games, games.columns, games.count())), "copies") as newer:
+        if not newer.where("changes > 0").isEmpty() or not is_stored(spark, feed_path):
+            SILVER_FEED.append(signed_changes(newer), feed_path, last_write(spark, path) + 1)
+        elif newer.isEmpty():
+            return
+        _with_latest(merged, newer, path)
+
+
+def _with_latest(merged: DataFrame, newer: DataFrame, path: str) -> DataFrame:
+    newer, key = newer.select(*MERGED_SILVER.having(newer.columns).columns), list(move_key(newer))
+    kept = union_moves(merged, newer.limit(0)).join(newer, key, "left_anti")
+    return MERGED_SILVER.replace(kept.unionByName(best_rows(newer, key, list(DELIVERY))), path)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from plyscope.operators import checkpoints, offsets
 from plyscope.operators.games import game_identities, repeated_games, with_tags
-from plyscope.plans import archives, ingest, study
+from plyscope.plans import archives, batches, ingest, study
 from plyscope.schemas import GAME_KEY
 from plyscope.sources.catalog import load, location
+from plyscope.sources.indexed import IndexedArchives
 from plyscope.sources.scratch import materialized, scratch_path
 
 
@@ -33,6 +34,14 @@ def archive_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_archives(spark, location(data_dir, "archive_blocks"), scores, scratch_path(spark, "ingest"))
 
 
+def indexed_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the offset index, then ingest the archives through it, and return the account of every batch of games."""
+    blocks, index = location(data_dir, "archive_blocks"), f"{scratch_path(spark, 'index')}/index"
+    IndexedArchives(spark, blocks, index).update()
+    scores = load(spark, data_dir, "engine_scores")
+    return batches.ingest_indexed(spark, blocks, index, scores, scratch_path(spark, "ingest")).drop("waiting_games")
+
+
 def archive_to_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study: from archives through silver and gold to error counts by time control and rating."""
     scores = load(spark, data_dir, "engine_scores")

@@ -86,5 +86,10 @@ def score_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.merge_scores(log, scratch_path(spark, "scores"), loads=2)
 
 
+def search_depth_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the engine's verdict on a position moves with search depth, to choose a depth that is steady enough."""
+    return scoring.depth_agreement(load(spark, data_dir, "engine_scores"))
+
+
 def _distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.distinct_games(load(spark, data_dir, "pgn_games"))

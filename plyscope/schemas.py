@@ -26,6 +26,8 @@ OFFSET_INDEX = {"archive_id": "bigint", "entry_no": "bigint", "game_offset": "bi
 
 CHECKPOINTS = {"archive_id": "bigint", "payload": "string", "saved_at": "timestamp_ntz"}
 
+LEDGER = {"archive_id": "bigint", "game_offset": "bigint", "moves": "bigint", "cp_sum": "bigint"}
+
 SCORE_LOG = {
     "score_id": "bigint",
     "position_key": "string",

@@ -3,6 +3,7 @@
 Spark lists the files, and each task fetches its own byte ranges with PyArrow, so both must be able to reach them.
 """
 
+import math
 from codecs import BOM_UTF8
 from collections import Counter
 from collections.abc import Iterator
@@ -16,19 +17,27 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyscope.operators.skew import salted_lookup
-from plyscope.operators.splitting import split_games
+from plyscope.operators.blocks import BLOCK_KEY, only_blocks
+from plyscope.operators.skew import running_total, salted_lookup
+from plyscope.operators.splitting import leading_chunks, split_games
 from plyscope.sources import filesystem
 from plyscope.sources.catalog import ARCHIVE_BLOCKS
+from plyscope.sources.packed import Boundary, last_bzip2_block, unpack
+from plyscope.sources.table import Table
 
 # Plain and bzip2 files are read in parallel. The other codecs cannot be split, so one task unpacks each such file.
 PGN_SUFFIXES = (".pgn", ".pgn.bz2", ".pgn.gz", ".pgn.zst")
 
 BLOCK_BYTES = 1 << 20
 
+# Blocks taken from files. One of a compressed file notes the size that the file had, and the last boundary passed.
+TAKEN_BLOCKS = Table(
+    ARCHIVE_BLOCKS.columns | dict.fromkeys(["bytes", "packed_size", "packed_boundary", "plain_boundary"], "bigint")
+)
+
 _TASK_BYTES = 128 << 20
 
-# A generous size for a game, from which to guess how far a file must be read for so many of them.
+# A generous size for a game, from which to guess how far an archive must be read for so many of them.
 _GAME_BYTES = 4096
 
 
@@ -40,37 +49,71 @@ class Selection:
     lowest: int = 0
     highest: int | None = None
 
+    def contains(self) -> Column:
+        """Whether a game is selected, by its ``game_no`` and ``game_offset``."""
+        within = F.col("game_offset") >= self.lowest
+        if self.max_games is not None:
+            within &= F.col("game_no") < self.max_games
+        return within if self.highest is None else within & (F.col("game_offset") <= self.highest)
+
     def passed(self) -> Column:
-        """Whether a split game comes after all selected ones."""
+        """Whether a game comes after all selected ones."""
         limits = F.col("game_no") >= F.lit(self.max_games), F.col("game_offset") > F.lit(self.highest)
         return F.coalesce(limits[0] | limits[1], F.lit(False))
 
+    def reach(self) -> float:
+        """A guess at how many bytes of an archive hold the selected games."""
+        by_count = None if self.max_games is None else self.max_games * _GAME_BYTES
+        guesses = [max(guess, 0) for guess in (self.highest, by_count) if guess is not None]
+        return min(guesses, default=math.inf) + 4 * _GAME_BYTES
+
 
 def read_games(spark: SparkSession, path: str, selection: Selection = Selection(), text: bool = True) -> DataFrame:
     """The :func:`~plyscope.operators.splitting.split_games` of a PGN file, a folder of them, or a table of blocks.
 
-    Of a plain file, little more than the part up to the last selected game is read.
+    Of each archive, little more than the part up to the last selected game is read. To skip the part before the first
+    as well, use :class:`~plyscope.sources.indexed.IndexedArchives`.
     """
-    if not holds_files(spark, path):
-        games = split_games(ARCHIVE_BLOCKS.read(spark, path), text)
+    if holds_files(spark, path):
+        games = split_files(path, archive_files(spark, path), selection, text)
     else:
-        files = archive_files(spark, path)
-        games = _with_packed(_split_files(_far_enough(files.where(_is_plain()), selection), text), path, files, text)
-    return games.where(~selection.passed() & (F.col("game_offset") >= selection.lowest))
+        games = split_games(leading_blocks(ARCHIVE_BLOCKS.read(spark, path), selection), text)
+    return games.where(selection.contains())
 
 
-def read_games_from(spark: SparkSession, path: str, starts: DataFrame) -> DataFrame:
-    """Like :func:`read_games`, but without ``game_no``, and a plain file is read only from its ``start`` on.
+def split_files(path: str, files: DataFrame, selection: Selection, text: bool) -> DataFrame:
+    """The games of some of the :func:`archive_files`, at least up to the first one beyond the selection.
 
-    ``starts`` is a stored table with at most one row per ``archive_id``, whose ``start`` is the offset of a game.
+    If the files have a ``start`` and a ``first_game``, they are cut from the game of that offset and number on.
     """
-    if not holds_files(spark, path) or starts.isEmpty():
-        return read_games(spark, path).drop("game_no")
-    files = archive_files(spark, path)
-    plain = files.where(_is_plain()).join(starts, "archive_id", "left").fillna(0, ["start"])
-    games = salted_lookup(_split_files(plain, True, F.col("start")), plain.select("archive_id", "start"), "archive_id")
-    placed = games.withColumn("game_offset", F.col("game_offset") + F.col("start")).drop("start")
-    return _with_packed(placed, path, files, True).drop("game_no")
+    resumed = "start" in files.columns
+    starts = files if resumed else files.selectExpr("*", "0L as start", "0L as first_game")
+    games, packed = _split_plain(_far_enough(starts.where(is_plain()), selection), text), starts.where(~is_plain())
+    if not packed.isEmpty():
+        games = games.unionByName(split_games(_unpacked(path, packed, selection), text))
+    return placed(games, starts) if resumed else games
+
+
+def placed(games: DataFrame, starts: DataFrame) -> DataFrame:
+    """Games that were cut from each archive's byte ``start`` and ``first_game`` on, with their true places."""
+    places = {"game_offset": F.expr("game_offset + start"), "game_no": F.expr("game_no + first_game")}
+    starts = starts.select("archive_id", "start", "first_game")
+    return salted_lookup(games, starts, "archive_id").withColumns(places).select(*games.columns)
+
+
+def leading_blocks(blocks: DataFrame, selection: Selection) -> DataFrame:
+    """The first blocks of each archive, so many that each has either ended or shown a game beyond the selection."""
+    if selection.reach() == math.inf:
+        return blocks
+    ranked = running_total(blocks.select(*BLOCK_KEY), ["archive_id"], "block_no", F.lit(1))
+    firsts = only_blocks(blocks, ranked.where("before = 0 and total > 1"))
+    count = math.ceil(selection.reach() / (firsts.agg(F.avg(F.octet_length("content"))).first()[0] or 1))
+    while True:
+        leading = ranked.where(F.col("before") < count)
+        cut = leading.where(F.col("total") > count)
+        if _all_passed(cut, split_games(only_blocks(blocks, cut), text=False), selection):
+            return only_blocks(blocks, leading)
+        count *= 4
 
 
 def holds_files(spark: SparkSession, path: str) -> bool:
@@ -78,6 +121,12 @@ def holds_files(spark: SparkSession, path: str) -> bool:
     return path.endswith(PGN_SUFFIXES) or filesystem.exists(spark, _pattern(path))
 
 
+def holds_plain_files(spark: SparkSession, path: str) -> bool:
+    """Whether the archives at ``path`` are all uncompressed files."""
+    plain = filesystem.count(spark, path if path.endswith(".pgn") else f"{path}/*.pgn")
+    return 0 < plain == filesystem.count(spark, _pattern(path))
+
+
 def archive_ids(spark: SparkSession, path: str) -> DataFrame:
     """The ``archive_id`` of every archive at ``path``, empty ones included."""
     archives = archive_files(spark, path) if holds_files(spark, path) else ARCHIVE_BLOCKS.read(spark, path)
@@ -91,28 +140,49 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def new_blocks(spark: SparkSession, path: str, taken: DataFrame) -> DataFrame:
-    """The blocks, with their ``bytes``, that the PGN files hold beyond those already ``taken``.
+    """The ``TAKEN_BLOCKS`` that the PGN files, plain or compressed, hold beyond those already ``taken``.
 
-    A plain file may have grown at its end. A compressed one is taken once, whole.
+    Files may have grown at their ends. One that has shrunk is an error.
     """
-    ends = taken.groupBy("archive_id").agg(F.sum("bytes").alias("end"), (F.max("block_no") + 1).alias("next_block"))
+    ends = taken.groupBy("archive_id").agg(
+        F.sum("bytes").alias("start"),
+        (F.max("block_no") + 1).alias("next_block"),
+        *(F.max_by(name, "block_no").alias(name) for name in ("packed_size", "packed_boundary", "plain_boundary")),
+    )
     files = archive_files(spark, path).join(ends, "archive_id", "left").fillna(0)
-    blocks = _fetched(_byte_ranges(files.where(_is_plain()), F.col("end"), F.col("next_block")))
-    packed = files.where(~_is_plain() & (F.col("end") == 0))
-    if packed.isEmpty():
-        return blocks
-    unpacked = salted_lookup(_unpacked(spark, path, packed), packed, "archive_id", "left_semi", by="block_no")
-    return blocks.unionByName(unpacked.withColumn("bytes", F.octet_length("content")))
+    if shrunk := files.where(is_plain() & (F.col("size") < F.col("start"))).first():
+        raise ValueError(f"{shrunk.uri} is shorter than the {shrunk.start} bytes that were read from it before.")
+    unpacked = _by_file(files.where(~is_plain() & (F.col("size") != F.col("packed_size"))))
+    fetched = _fetched(_byte_ranges(files.where(is_plain()), F.col("next_block")))
+    return unpacked.mapInArrow(_unpack_rest, TAKEN_BLOCKS.schema).unionByName(fetched, allowMissingColumns=True)
 
 
-def _is_plain() -> Column:
+def is_plain() -> Column:
+    """Whether one of the :func:`archive_files` is uncompressed."""
     return F.col("uri").endswith(".pgn")
 
 
-def _byte_ranges(files: DataFrame, start: Column | int = 0, first_block: Column | int = 0) -> DataFrame:
-    """Plain files from byte ``start`` on, as blocks that only say where their bytes are."""
-    wanted = files.where(F.col("size") > start)
-    starts = F.posexplode(F.sequence(F.lit(start).cast("bigint"), F.col("size") - 1, F.lit(BLOCK_BYTES)))
+def tasks_for(ranges: DataFrame) -> int:
+    """A number of tasks for so many ``bytes``. Spark would go by the rows that describe them, which weigh nothing."""
+    total = ranges.agg(F.sum("bytes")).first()[0] or 0
+    return max(total // _TASK_BYTES, min(total // BLOCK_BYTES, ranges.sparkSession.sparkContext.defaultParallelism)) + 1
+
+
+def read_range(uri: str, start: int, size: int) -> bytes:
+    """For use inside tasks: so many bytes of a file."""
+    with _open(uri) as file:
+        return file.read_at(size, start)
+
+
+def _open(uri: str) -> pa.NativeFile:
+    store, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return store.open_input_file(path)
+
+
+def _byte_ranges(files: DataFrame, first_block: Column | int = 0) -> DataFrame:
+    """Plain files from their byte ``start`` on, as blocks that only say where their bytes are."""
+    wanted = files.where("size > start")
+    starts = F.posexplode(F.sequence("start", F.col("size") - 1, F.lit(BLOCK_BYTES)))
     return wanted.select("*", starts.alias("place", "byte")).select(
         "archive_id",
         (F.col("place") + first_block).cast("bigint").alias("block_no"),
@@ -126,76 +196,81 @@ def _fetched(ranges: DataFrame) -> DataFrame:
     """Byte ranges as ``archive_id``, ``block_no``, ``bytes`` and ``content``."""
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            content = _read_range(block.pop("uri"), block.pop("byte"), block["bytes"])
+        for block in _rows(batches):
+            content = read_range(block.pop("uri"), block.pop("byte"), block["bytes"])
             yield pa.RecordBatch.from_pylist([block | {"content": content}])
 
     schema = "archive_id bigint, block_no bigint, bytes bigint, content binary"
-    return ranges.repartitionByRange(_tasks(ranges), "archive_id", "block_no").mapInArrow(fetch_all, schema)
+    return ranges.repartitionByRange(tasks_for(ranges), *BLOCK_KEY).mapInArrow(fetch_all, schema)
 
 
 def _far_enough(files: DataFrame, selection: Selection) -> DataFrame:
     """Shorten the files to a length at which each has either ended or shown a game beyond the selection."""
-    by_count = None if selection.max_games is None else selection.max_games * _GAME_BYTES
-    guesses = [max(guess, 0) for guess in (selection.highest, by_count) if guess is not None]
-    if not guesses:
-        return files
-    reach = min(guesses) + 4 * _GAME_BYTES
-    while True:
+    reach = selection.reach()
+    while reach < math.inf:
         cut = files.where(F.col("size") > reach).withColumn("size", F.lit(reach))
-        passed = _split_files(cut, text=False).where(selection.passed())
-        if cut.select("archive_id").subtract(passed.select("archive_id").distinct()).isEmpty():
+        if _all_passed(cut, placed(_split_plain(cut, text=False), cut), selection):
             return files.withColumn("size", F.least("size", F.lit(reach)))
         reach *= 4
+    return files
 
 
-def _with_packed(games: DataFrame, path: str, files: DataFrame, text: bool) -> DataFrame:
-    """Add the games of the compressed files."""
-    if files.where(~_is_plain()).isEmpty():
-        return games
-    return games.unionByName(split_games(_unpacked(files.sparkSession, path, files), text))
+def _all_passed(archives: DataFrame, games: DataFrame, selection: Selection) -> bool:
+    passed = games.where(selection.passed()).select("archive_id").distinct()
+    return archives.select("archive_id").distinct().subtract(passed).isEmpty()
 
 
-def _split_files(files: DataFrame, text: bool, start: Column | int = 0) -> DataFrame:
-    ranges = _byte_ranges(files, start)
-    return split_games(ranges, text, lambda block: _read_range(block.uri, block.byte, block.bytes), _tasks(ranges))
+def _split_plain(files: DataFrame, text: bool) -> DataFrame:
+    ranges = _byte_ranges(files)
+    return split_games(ranges, text, lambda block: read_range(block.uri, block.byte, block.bytes), tasks_for(ranges))
 
 
-def _tasks(ranges: DataFrame) -> int:
-    """Spark would size the tasks by the rows that describe the ranges, which weigh next to nothing."""
-    total = ranges.agg(F.sum("bytes")).first()[0] or 0
-    return max(total // _TASK_BYTES, min(total // BLOCK_BYTES, ranges.sparkSession.sparkContext.defaultParallelism)) + 1
+def _unpacked(path: str, files: DataFrame, selection: Selection) -> DataFrame:
+    """The blocks of compressed files from their ``start`` on. Many tasks share a bzip2 file of which much is wanted."""
+    shared = F.col("uri").endswith(".bz2") & (F.col("start") == 0) & F.lit(selection.reach() > _TASK_BYTES)
+    unpack_all = partial(_unpack_selected, selection=selection)
+    blocks = _by_file(files.withColumn("shared", shared)).mapInArrow(unpack_all, ARCHIVE_BLOCKS.schema)
+    # These are among the files that Spark's driver has just listed.
+    if uris := [row.uri for row in files.where(shared).select("uri").collect()]:
+        lines = files.sparkSession.read.text(_pattern(path), lineSep="\n", pathGlobFilter="*.bz2")
+        lines = lines.where(F.col("_metadata.file_path").isin(uris)).select(
+            _archive_id(), F.col("_metadata.file_block_start"), F.col("value").cast("binary")
+        )
+        blocks = blocks.union(lines.mapInArrow(_join_lines, ARCHIVE_BLOCKS.schema))
+    return blocks
 
 
-def _read_range(uri: str, start: int, size: int) -> bytes:
-    store, path = _locate(uri)
-    with store.open_input_file(path) as file:
-        return file.read_at(size, start)
+def _by_file(files: DataFrame) -> DataFrame:
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "archive_id")
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _unpack_selected(batches: Iterator[pa.RecordBatch], selection: Selection) -> Iterator[pa.RecordBatch]:
+    """Of a ``shared`` file this gives only what Spark's text reader drops: a byte order mark, and a last line end."""
+    games, highest = (math.inf if limit is None else limit for limit in (selection.max_games, selection.highest))
+    for file in _rows(batches):
+        contents = (content for content, _ in _unpack(file))
+        if file["shared"]:
+            contents = {next(contents)[: len(BOM_UTF8)]} & {BOM_UTF8}
+            with _open(file["uri"]) as opened:
+                if last_bzip2_block(opened, file["size"]).endswith(b"\n"):
+                    yield _block(file["archive_id"], 2 * file["size"] + BLOCK_BYTES, b"\n")
+        elif selection.reach() < math.inf:
+            contents = leading_chunks(contents, games - file["first_game"], highest - file["start"])
+        for block_no, content in enumerate(contents, -1):
+            yield _block(file["archive_id"], block_no, content)
 
 
-def _unpacked(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
-    """The blocks of the compressed files."""
-    lines = spark.read.text(_pattern(path), lineSep="\n", pathGlobFilter="*.bz2").select(
-        _archive_id(), F.col("_metadata.file_block_start"), F.col("value").cast("binary")
-    )
-    streamed = files.where(~_is_plain()).mapInArrow(_stream_files, ARCHIVE_BLOCKS.schema)
-    return streamed.union(lines.mapInArrow(_join_lines, ARCHIVE_BLOCKS.schema))
+def _unpack_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in _rows(batches):
+        blocks = _unpack(file, Boundary(file["packed_boundary"], file["plain_boundary"]))
+        for block_no, (content, boundary) in enumerate(blocks, file["next_block"]):
+            values = file["archive_id"], block_no, content, len(content), file["size"], *boundary
+            yield pa.RecordBatch.from_pylist([dict(zip(TAKEN_BLOCKS.columns, values))])
 
 
-def _stream_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a bzip2 file this gives only the byte order mark, if it has one, which Spark's text reader drops."""
-    for file in (row for batch in batches for row in batch.to_pylist()):
-        store, path = _locate(file["uri"])
-        with store.open_input_stream(path) as stream:
-            contents = iter(partial(stream.read, BLOCK_BYTES), b"")
-            if path.endswith(".bz2"):
-                contents = {stream.read(len(BOM_UTF8))} & {BOM_UTF8}
-            for block_no, content in enumerate(contents, -1):
-                yield _block(file["archive_id"], block_no, content)
+def _unpack(file: dict, boundary: Boundary = Boundary()) -> Iterator[tuple[bytes, Boundary]]:
+    with _open(file["uri"]) as opened:
+        yield from unpack(opened, file["uri"].rpartition(".")[2], file["size"], BLOCK_BYTES, file["start"], boundary)
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,10 +279,15 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for split, lines in groupby(zip(*batch.to_pydict().values()), itemgetter(0, 1)):
             archive_id, start = split
-            yield _block(archive_id, 2 * start + blocks_of_split[split], b"\n".join(map(itemgetter(2), lines)) + b"\n")
+            block_no = 2 * start + blocks_of_split[split]
+            yield _block(archive_id, block_no, b"\n" * (block_no > 0) + b"\n".join(map(itemgetter(2), lines)))
             blocks_of_split[split] += 1
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def _block(archive_id: int, block_no: int, content: bytes) -> pa.RecordBatch:
     return pa.record_batch({"archive_id": [archive_id], "block_no": [block_no], "content": [content]})
 

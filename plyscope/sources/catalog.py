@@ -6,7 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from plyscope import schemas
-from plyscope.sources.table import Table, stored_columns
+from plyscope.operators.skew import with_size_bound
+from plyscope.sources.sizes import largest_game
+from plyscope.sources.table import Table, is_stored, stored_columns
 
 ARCHIVE_BLOCKS = Table(schemas.ARCHIVE_BLOCKS)
 GAMES = Table(schemas.GAMES)
@@ -14,7 +16,8 @@ QUARANTINE = Table(schemas.REJECTED_GAMES)
 OFFSET_INDEX = Table(schemas.OFFSET_INDEX)
 CHECKPOINTS = Table(schemas.CHECKPOINTS)
 SCORE_LOG = Table(schemas.SCORE_LOG)
-POSITION_SCORES = Table(schemas.POSITION_SCORES)
+POSITION_SCORES = Table(schemas.POSITION_SCORES, bucket_by="position_key")
+LEDGER = Table(schemas.LEDGER)
 
 SILVER = Table(schemas.SILVER, row_group_rows=100_000, optional=schemas.ORIGIN)
 
@@ -27,6 +30,14 @@ TRACED_SILVER = replace(SILVER, columns=INGESTED_SILVER.columns | {"score_id": "
 # Silver as it arrives in batch files, where a rerun may repeat a move.
 DELIVERED_SILVER = replace(SILVER, columns=schemas.SILVER | schemas.DELIVERY)
 
+# The latest copy of each move with the number of its last change, and the feed of those changes.
+MERGED_SILVER = replace(DELIVERED_SILVER, columns=DELIVERED_SILVER.columns | {"change_no": "bigint"})
+SILVER_FEED = replace(MERGED_SILVER, columns=MERGED_SILVER.columns | {"sign": "int"})
+
+# The files of ingested silver that never change, and the feed of changes to the rest.
+FINAL_FILES = "{batch=[1-9]*,part-*}"
+INGEST_FEED = replace(INGESTED_SILVER, columns=INGESTED_SILVER.columns | {"sign": "int"})
+
 # Silver of any origin. Older files call the game's offset just "offset", and most do not say how they were delivered.
 _ANY_SILVER = replace(
     DELIVERED_SILVER,
@@ -39,6 +50,8 @@ _ANY_SILVER = replace(
     },
 )
 
+_ANY_FEED = replace(_ANY_SILVER, columns=_ANY_SILVER.columns | {"sign": "int"})
+
 # Row groups are small because each row carries a board tensor. Other readers know LZ4 only in its raw form.
 GOLD = Table(schemas.GOLD, ["time_control_type"], compression="lz4_raw", row_group_rows=5_000, optional=schemas.ORIGIN)
 
@@ -62,6 +75,11 @@ def location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def feed_location(path: str) -> str:
+    """Where the changes to a silver table are published, unless its job is told otherwise."""
+    return f"{path.rstrip('/')}_changes"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables of a data folder with its declared schema."""
     return _DATA_FOLDER[name].read(spark, location(data_dir, name))
@@ -72,7 +90,9 @@ def read_delivered(spark: SparkSession, *paths: str) -> DataFrame:
 
     A column that a file lacks or stores without a type reads as null.
     """
-    return union_moves(*(_ANY_SILVER.read(spark, path).drop("offset") for path in paths))
+    moves = union_moves(*(_ANY_SILVER.read(spark, path).drop("offset") for path in paths))
+    sizes = [largest_game(spark, path) for path in paths]
+    return moves if None in sizes else with_size_bound(moves, schemas.game_key(moves), sum(sizes))
 
 
 def union_moves(*tables: DataFrame) -> DataFrame:
@@ -82,8 +102,19 @@ def union_moves(*tables: DataFrame) -> DataFrame:
 
 
 def stream_delivered(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Like :func:`read_delivered`, as a stream that also brings the files that are added later."""
-    return _ANY_SILVER.stream(spark, path, files_per_batch).drop("offset")
+    """Like :func:`read_delivered`, as a stream that also brings the files that are added later.
+
+    A table that has a feed of changes beside it, or such a feed itself, gives each move once, with a ``sign`` that is
+    -1 where an earlier row is withdrawn. A table whose job rewrites it without a feed is refused.
+    """
+    feed = path if "sign" in stored_columns(spark, path) else feed_location(path)
+    if not is_stored(spark, feed):
+        return _ANY_SILVER.stream(spark, path, files_per_batch).drop("offset")
+    changes = _ANY_FEED.stream(spark, feed, files_per_batch)
+    if "change_no" not in stored_columns(spark, feed) and feed != path:
+        final = _ANY_SILVER.having(changes.columns).stream(spark, f"{path}/{FINAL_FILES}", files_per_batch)
+        changes = changes.unionByName(final.selectExpr("*", "1 as sign"))
+    return changes.drop("offset")
 
 
 def read_silver(spark: SparkSession, *paths: str) -> DataFrame:

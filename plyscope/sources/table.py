@@ -10,18 +10,20 @@ The last two write into a hidden folder and rename it when it is complete. A tab
 
 import dataclasses
 import re
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from plyscope.sources import filesystem
+from plyscope.sources import bucketing, filesystem
 
 _WRITE = re.compile(r".*/(?:batch=(\d+)|(\d+)-snapshot)")
 
 # The names of everything that a table's folder can hold.
-_TABLE_ENTRIES = "{part-*,*=*,*-snapshot,_SUCCESS,_temporary,_unfinished-*,.*.crc,.spark-staging-*}"
+_MARKERS = "_SUCCESS,_EDITION-*,_LARGEST_GAME-*"
+_TABLE_ENTRIES = f"{{part-*,*=*,*-snapshot,{_MARKERS},_temporary,_unfinished-*,.*.crc,.spark-staging-*}}"
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,8 @@ class Table:
     """The columns and file layout of a kind of table. Its location is an argument of each call.
 
     The ``optional`` columns are written if the rows have them, and read if the files do. ``fallbacks`` gives an SQL
-    expression for each column that some files lack.
+    expression for each column that some files lack. What is appended or replaced has its files bucketed by the
+    column ``bucket_by``, into as many buckets as the session has shuffle partitions.
     """
 
     columns: Mapping[str, str]
@@ -38,6 +41,7 @@ class Table:
     row_group_rows: int | None = None
     optional: Mapping[str, str] = field(default_factory=dict)
     fallbacks: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -49,6 +53,10 @@ class Table:
         kept = {name: data_type for name, data_type in self.optional.items() if name in present}
         return dataclasses.replace(self, columns=kept | self.columns, optional={})
 
+    def as_stored(self, spark: SparkSession, path: str) -> "Table":
+        """This kind of table with the optional columns that the files at ``path`` have."""
+        return self.having(stored_columns(spark, path)) if self.optional else self
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The current rows. A path that does not exist is an error."""
         if not filesystem.exists(spark, path):
@@ -57,20 +65,25 @@ class Table:
 
     def read_or_empty(self, spark: SparkSession, path: str) -> DataFrame:
         """The current rows, or none if nothing has been written yet."""
-        return self._as_stored(spark, path).scan(spark, _current_folders(spark, path))
+        return self.as_stored(spark, path).scan(spark, _current_folders(spark, path))
 
     def scan(self, spark: SparkSession, folders: Sequence[str], base: str | None = None) -> DataFrame:
         """The rows in these folders, which may be partitions of the table at ``base``."""
         if not folders:
             return spark.createDataFrame([], self.schema).where(F.lit(False))
+        if self.bucket_by and len(folders) == 1 and (buckets := bucketing.stored_buckets(spark, folders[0])):
+            return bucketing.read_buckets(spark, self.schema, folders[0], self.bucket_by, buckets)
         options = {"basePath": base} if base else self._lookup(spark, folders[0])
         return self._filled(spark.read.schema(self.schema).options(**options).parquet(*folders))
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-        """The current rows, and those of all files that are added later, as a stream."""
-        if filesystem.exists(spark, f"{path}/*-snapshot"):
-            path = _current_folders(spark, path)[0]
-        table = self._as_stored(spark, path)
+        """The current rows, and those of all files that are added later, as a stream.
+
+        A table whose job replaces its files is refused, since their rows would come again.
+        """
+        if has_snapshots(spark, path) or filesystem.exists(spark, journal_location(path)):
+            raise ValueError(f"{path} cannot be followed as a stream, because its job rewrites its files.")
+        table = self.as_stored(spark, path)
         options = {"maxFilesPerTrigger": files_per_batch} | self._lookup(spark, path)
         return table._filled(spark.readStream.schema(table.schema).options(**options).parquet(path))
 
@@ -92,27 +105,36 @@ class Table:
         if any(filesystem.overlap(spark, path, source) for source in read_from):
             raise ValueError(f"{path} cannot be both input and output.")
         self.writer(rows).option("partitionOverwriteMode", "static").save(path, mode="overwrite")
+        filesystem.touch(spark, f"{path}/_EDITION-{uuid.uuid4().hex}")
         return self.having(rows.columns).scan(spark, [path])
 
     def append(self, rows: DataFrame, path: str, batch_id: int | None = None) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored. A stream's batch that is already there is skipped."""
-        number = _next_number(rows.sparkSession, path) if batch_id is None else batch_id
+        number = last_write(rows.sparkSession, path) + 1 if batch_id is None else batch_id
         return self._commit(rows, path, f"batch={number}")
 
+    def append_by_task(self, rows: DataFrame, path: str) -> DataFrame:
+        """Like :meth:`append`, but each task's file appears as the task ends, and stays if others fail."""
+        folder = f"{path}/batch={last_write(rows.sparkSession, path) + 1}"
+        self.writer(rows).option("mapreduce.fileoutputcommitter.algorithm.version", 2).save(folder)
+        return self.having(rows.columns).scan(rows.sparkSession, [folder])
+
     def replace(self, rows: DataFrame, path: str) -> DataFrame:
         """Make ``rows``, which may be read from the table itself, the whole table, and return them as stored."""
-        return self._commit(rows, path, f"{_next_number(rows.sparkSession, path):06d}-snapshot")
+        return self._commit(rows, path, f"{last_write(rows.sparkSession, path) + 1:06d}-snapshot")
 
     def _commit(self, rows: DataFrame, path: str, name: str) -> DataFrame:
         spark, folder = rows.sparkSession, f"{path}/{name}"
         if not filesystem.exists(spark, folder):
             with filesystem.appearing_whole(spark, folder) as unfinished:
-                self.writer(rows).save(unfinished)
+                if self.bucket_by:
+                    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+                    writer = self.writer(rows.repartition(buckets, self.bucket_by))
+                    bucketing.write_buckets(spark, writer, unfinished, self.bucket_by, buckets)
+                else:
+                    self.writer(rows).save(unfinished)
         return self.having(rows.columns).scan(spark, [folder])
 
-    def _as_stored(self, spark: SparkSession, path: str) -> "Table":
-        return self.having(stored_columns(spark, path)) if self.optional else self
-
     def _lookup(self, spark: SparkSession, folder: str) -> dict[str, bool]:
         """Subfolders are partitions only if they are named after one of the columns."""
         return {"recursiveFileLookup": not filesystem.exists(spark, f"{folder}/{{{','.join(self.columns)}}}=*")}
@@ -144,16 +166,37 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
     return folders[: max((place for place, name in enumerate(folders) if name.endswith("-snapshot")), default=0)]
 
 
+def has_snapshots(spark: SparkSession, path: str) -> bool:
+    """Whether the table has been written by :meth:`Table.replace`."""
+    return filesystem.exists(spark, f"{path}/*-snapshot")
+
+
+def last_write(spark: SparkSession, path: str) -> int:
+    """The number of the newest batch or snapshot, 0 if there is none."""
+    return max((number for number, _ in _writes(spark, path)), default=0)
+
+
+def writes_after(spark: SparkSession, path: str, last: int) -> list[str]:
+    """The folders of the batches and snapshots with a higher number, in order."""
+    return [folder for number, folder in _writes(spark, path) if number > last]
+
+
+def edition(spark: SparkSession, path: str) -> str:
+    """A text that changes with every :meth:`Table.overwrite`, and with no other write."""
+    return "".join(marker.rpartition("-")[2] for marker in filesystem.glob(spark, f"{path}/_EDITION-*"))
+
+
+def journal_location(path: str) -> str:
+    """Where a stream that rewrites parts of a table keeps their new contents first."""
+    return f"{path.rstrip('/')}_journal"
+
+
 def _writes(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     matches = filter(None, map(_WRITE.fullmatch, filesystem.glob(spark, f"{path}/{{batch=*,*-snapshot}}")))
     return sorted((int(match[1] or match[2]), match[0]) for match in matches)
 
 
-def _next_number(spark: SparkSession, path: str) -> int:
-    return max((number for number, _ in _writes(spark, path)), default=0) + 1
-
-
 def _current_folders(spark: SparkSession, path: str) -> list[str]:
-    if filesystem.exists(spark, f"{path}/*-snapshot"):
+    if has_snapshots(spark, path):
         return [folder for _, folder in _writes(spark, path)][len(superseded(spark, path)) :]
     return [path] if filesystem.is_file(spark, path) or filesystem.exists(spark, f"{path}/[!_.]*") else []

@@ -10,55 +10,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plyscope.operators.blocks import BLOCK_KEY
 from plyscope.operators.scoring import games_left_out
 from plyscope.operators.skew import narrow_to, running_total, salted_lookup
 from plyscope.operators.splitting import split_games
 from plyscope.operators.validation import check_games
-from plyscope.plans.archives import index_entries
 from plyscope.plans.concurrency import together
-from plyscope.plans.ingest import Scores, silver_of
+from plyscope.plans.scoring import Scores, for_many_steps, silver_of
 from plyscope.schemas import GAME_KEY
-from plyscope.sources.archives import holds_files, new_blocks
+from plyscope.sources.archives import TAKEN_BLOCKS, holds_files, new_blocks, placed
 from plyscope.sources.catalog import ARCHIVE_BLOCKS, INGESTED_SILVER, OFFSET_INDEX, QUARANTINE
+from plyscope.sources.indexed import index_entries
 from plyscope.sources.scratch import staged
+from plyscope.sources.sizes import note_game_sizes
 from plyscope.sources.table import Table, is_stored
 from plyscope.streaming import feeds
-from plyscope.streaming.history import read_batches
-from plyscope.streaming.state import bucket, bucketed, upsert
+from plyscope.streaming.state import bucketed, even_bucket, upsert
 
-_SIZED_BLOCKS = Table(ARCHIVE_BLOCKS.columns | {"bytes": "bigint"})
-_RECEIVED = Table(_SIZED_BLOCKS.columns | {"batch_id": "bigint"})
-_BLOCK_KEY = ["archive_id", "block_no"]
+_RECEIVED = Table(ARCHIVE_BLOCKS.columns | {"bytes": "bigint", "batch_id": "bigint"})
 
 
-def follow_archives(spark: SparkSession, archives_path: str, scores: Scores, output: str) -> None:
+def follow_archives(spark: SparkSession, archives_path: str, scores: Scores, output: str, feed: bool = False) -> None:
     """Take in what is new in a folder of PGN files or a table of blocks, and return when up to date.
 
     Spark's file streams do not see a file grow, so the new bytes of files are first added to ``<output>/landing``.
+    A compressed file is unpacked by one task, from the last member that an earlier run had not seen whole.
     """
     if holds_files(spark, archives_path):
         landing = f"{output}/landing"
-        blocks = new_blocks(spark, archives_path, _SIZED_BLOCKS.read_or_empty(spark, landing))
+        blocks = new_blocks(spark, archives_path, TAKEN_BLOCKS.read_or_empty(spark, landing))
         if not is_stored(spark, landing) or not blocks.isEmpty():
-            _SIZED_BLOCKS.append(blocks, landing)
+            TAKEN_BLOCKS.append(blocks, landing)
         archives_path = landing
-    start_archive_ingest(ARCHIVE_BLOCKS.stream(spark, archives_path), scores, output).awaitTermination()
+    start_archive_ingest(ARCHIVE_BLOCKS.stream(spark, archives_path), scores, output, feed=feed).awaitTermination()
 
 
 def start_archive_ingest(
-    blocks: DataFrame, scores: Scores, output: str, interval: str | None = None, archive_groups: int = 8
+    blocks: DataFrame, scores: Scores, output: str, interval: str | None = None, feed: bool = False
 ) -> StreamingQuery:
     """Keep the three tables current with a stream of blocks, which may come in any order and more than once.
 
-    Raise ``archive_groups`` until a group's small archives fit a bucket.
+    Each batch puts its games in new buckets of bounded size, so it rewrites only those that hold an outdated game.
+    With ``feed``, the changes to silver are published too, so that gold and reports can follow it.
     """
-    spark = blocks.sparkSession
-    games_bucket = bucket(F.pmod("archive_id", archive_groups))
+    spark, scores = blocks.sparkSession, for_many_steps(scores, f"{output}/scores")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         sized = batch.selectExpr("*", "bigint(octet_length(content)) as bytes", f"{batch_id}L as batch_id")
         received = _RECEIVED.append(sized.where("bytes > 0"), f"{output}/blocks", batch_id)
-        index = OFFSET_INDEX.read_or_empty(spark, f"{output}/index")
+        index = bucketed(OFFSET_INDEX).read_or_empty(spark, f"{output}/index")
         with ExitStack() as scratch:
 
             def stage(rows: DataFrame) -> DataFrame:
@@ -70,16 +70,18 @@ def start_archive_ingest(
             checked = stage(check_games(_games_from(restarts, places, f"{output}/blocks"), "game_no"))
             moves = stage(silver_of(checked, scores))
             outdated = salted_lookup(index, restarts, "archive_id", "inner").where("game_offset >= start")
-            games = stage(outdated.select(*GAME_KEY).union(checked.select(*GAME_KEY)).select("*", games_bucket))
+            games_bucket = even_bucket(batch_id, checked.count())
+            games = stage(outdated.select(*GAME_KEY, "bucket").union(checked.select(*GAME_KEY, games_bucket)))
 
-            def store(table: Table, name: str, rows: DataFrame) -> None:
-                upsert(bucketed(table), f"{output}/{name}", batch_id, games, rows.select("*", games_bucket))
+            def store(table: Table, name: str, rows: DataFrame, publish: bool = False) -> None:
+                upsert(bucketed(table), f"{output}/{name}", batch_id, games, rows.select("*", games_bucket), publish)
 
             together(
                 spark,
-                lambda: store(INGESTED_SILVER, "silver", moves),
+                lambda: store(INGESTED_SILVER, "silver", moves, feed),
                 lambda: store(QUARANTINE, "quarantine", games_left_out(checked, moves)),
             )
+            note_game_sizes(checked, F.array_size("moves"), f"{output}/silver")
             # The index tells a repeated batch which games are outdated, so it changes last.
             store(OFFSET_INDEX, "index", index_entries(checked))
 
@@ -89,7 +91,7 @@ def start_archive_ingest(
 def _places(received: DataFrame) -> DataFrame:
     """Each distinct block with the batch that first brought it, and the bytes ``before`` it in its archive."""
     firsts = F.min("batch_id").alias("batch_id"), F.min_by("bytes", "batch_id").alias("bytes")
-    return running_total(received.groupBy(_BLOCK_KEY).agg(*firsts), ["archive_id"], "block_no", F.col("bytes"))
+    return running_total(received.groupBy(BLOCK_KEY).agg(*firsts), ["archive_id"], "block_no", F.col("bytes"))
 
 
 def _restarts(new_places: DataFrame, index: DataFrame) -> DataFrame:
@@ -102,8 +104,8 @@ def _restarts(new_places: DataFrame, index: DataFrame) -> DataFrame:
 
 def _games_from(restarts: DataFrame, places: DataFrame, received_path: str) -> DataFrame:
     needed = salted_lookup(places, restarts, "archive_id", "inner", by="block_no").where("before + bytes > start")
-    stored = narrow_to(read_batches(_RECEIVED, received_path, needed), needed, _BLOCK_KEY, needed.count())
-    blocks = stored.join(needed, [*_BLOCK_KEY, "batch_id", "bytes"]).dropDuplicates(_BLOCK_KEY)
-    rest = blocks.selectExpr(*_BLOCK_KEY, "substring(content, int(greatest(start - before, 0)) + 1) as content")
-    games = salted_lookup(split_games(rest), restarts, "archive_id")
-    return games.withColumns({"game_offset": F.expr("game_offset + start"), "game_no": F.expr("game_no + first_game")})
+    folders = [f"{received_path}/batch={row.batch_id}" for row in needed.select("batch_id").distinct().collect()]
+    stored = narrow_to(_RECEIVED.scan(places.sparkSession, folders), needed, BLOCK_KEY, needed.count())
+    blocks = stored.join(needed, [*BLOCK_KEY, "batch_id", "bytes"]).dropDuplicates(BLOCK_KEY)
+    rest = blocks.selectExpr(*BLOCK_KEY, "substring(content, int(greatest(start - before, 0)) + 1) as content")
+    return placed(split_games(rest), restarts)

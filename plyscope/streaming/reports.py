@@ -1,25 +1,31 @@
-"""Reports that stay current as silver batch files arrive. Every batch publishes ``<output>/report`` anew."""
+"""Reports that stay current as silver arrives. Every batch publishes ``<output>/report`` anew.
 
+Each report is a streaming aggregate in complete mode, with one row of state per row of the report. Its input is either
+batch files, or the changes of a table with their ``sign`` (see :func:`~plyscope.sources.catalog.stream_delivered`).
+"""
+
+import json
+from collections import Counter
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plyscope.functions.bins import RATING_BINS, EqualBins
-from plyscope.functions.labels import player_elo, time_control_type
+from plyscope.functions.bins import EqualBins
+from plyscope.functions.clocks import clock_delta
 from plyscope.functions.sharpness import total_chance
 from plyscope.operators import tallies
-from plyscope.operators.moves import only_time_controls, with_clock_use, with_judgement
+from plyscope.operators.changes import with_sign
+from plyscope.operators.moves import only_time_controls, with_judgement, with_labels
 from plyscope.operators.reports import SHARPNESS_BINS, THINK_TIME_BINS
-from plyscope.operators.skew import best_rows
 from plyscope.operators.tallies import COUNTS, add_up
-from plyscope.schemas import DELIVERY, game_key, move_key
+from plyscope.schemas import game_key
 from plyscope.sources.table import Table
 from plyscope.streaming import feeds
-from plyscope.streaming.history import with_history
-from plyscope.streaming.state import advance
+from plyscope.streaming.keyed import counted_moves, difference, latest_moves, reduced_by_task
 
 _COUNT_COLUMNS = dict.fromkeys(COUNTS, "bigint")
 BIN_COUNTS = Table({"bin": "int"} | _COUNT_COLUMNS)
@@ -29,80 +35,59 @@ HOURLY_PROGRESS = Table(
 )
 
 
-def start_sharpness_counts(moves: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the counts of each judgement by sharpness. Rows are independent, so the report itself is all the state."""
-    spark = moves.sparkSession
-    sharpness = total_chance(F.col("winning_chance"), F.col("losing_chance"))
-    binned = tallies.with_counts(with_judgement(moves)).select(SHARPNESS_BINS.index(sharpness).alias("bin"), *COUNTS)
+def start_bin_counts(
+    judged: DataFrame, value: Column, bins: EqualBins, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the counts of each ``judgement`` by the bin of any value of a move. Empty bins are published too."""
+    counts = add_up(_signed_tallies(judged), bins.index(value).alias("bin"))
+    return _start_report(counts, BIN_COUNTS, output, interval, partial(tallies.with_empty_bins, bins=bins))
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        total = partial(tallies.with_empty_bins, bins=SHARPNESS_BINS)
-        _report(spark, BIN_COUNTS, output, batch_id, lambda old: total(old.union(batch)))
 
-    return feeds.start(binned, output, update, interval)
+def start_sharpness_counts(moves: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the counts of each judgement by sharpness."""
+    sharpness = total_chance(F.col("winning_chance"), F.col("losing_chance"))
+    return start_bin_counts(with_judgement(moves), sharpness, SHARPNESS_BINS, output, interval)
 
 
 def start_think_time_counts(
     moves: DataFrame, output: str, interval: str | None = None, time_control: str = "BULLET"
 ) -> StreamingQuery:
     """Keep the counts of each judgement by seconds spent. A late move also corrects the move after it."""
-    judged = with_judgement(only_time_controls(moves, time_control)).select(
-        *move_key(moves), "clock", "increment", "judgement"
-    )
-
-    def binned(games: DataFrame) -> DataFrame:
-        timed = with_clock_use(games, within=["sign"])
-        return timed.withColumn("bin", THINK_TIME_BINS.index(F.col("clock_delta")))
-
-    def total(counts: DataFrame) -> DataFrame:
-        return tallies.with_empty_bins(counts, THINK_TIME_BINS)
-
-    return _start_corrected_counts(judged, output, interval, BIN_COUNTS, binned, total)
+    readings = ["start_clock", "increment", "clock"]
+    judged = with_judgement(only_time_controls(moves, time_control)).selectExpr("*", "double(null) as start_clock")
+    timed = counted_moves(judged, ["turn", "fullmove_number", "judgement", *readings], _timed_difference)
+    return start_bin_counts(timed, clock_delta(*map(F.col, readings)), THINK_TIME_BINS, output, interval)
 
 
 def start_rating_counts(moves: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the counts of each judgement by time control and rating. A rescored move replaces its earlier copy."""
-    judged = with_judgement(moves).select(
-        *move_key(moves),
-        *DELIVERY,
-        time_control_type(F.col("time_control")).alias("time_control_type"),
-        RATING_BINS.breakpoint(player_elo(F.col("turn"), F.col("white_elo"), F.col("black_elo"))).alias("breakpoint"),
-        "judgement",
-    )
+    """Keep the counts of each judgement by time control and rating. A rescored move replaces its earlier copy.
 
-    def latest(games: DataFrame) -> DataFrame:
-        copies = best_rows(games, [*move_key(moves), "sign"], list(DELIVERY))
-        return copies.withColumn("category", tallies.rating_category())
+    The changes of a table say themselves what they replace, so following them takes no state per game.
+    """
+    labelled = tallies.with_rating_bin(with_labels(moves)).select("*", tallies.rating_category())
+    if "sign" not in moves.columns:
+        labelled = latest_moves(labelled, ["time_control_type", "category", "judgement"], difference)
+    counts = add_up(_signed_tallies(labelled), "time_control_type", "category")
+    return _start_report(counts.where(F.col("moves") > 0), RATING_COUNTS, output, interval)
 
-    def total(counts: DataFrame) -> DataFrame:
-        return add_up(counts, "time_control_type", "category").where(F.col("moves") > 0)
 
-    return _start_corrected_counts(judged, output, interval, RATING_COUNTS, latest, total)
+def start_ingest_progress(moves: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the exact numbers of batch files, games and moves written in each hour. A late row corrects its hour.
 
+    A withdrawn move counts against the hour in which it was withdrawn.
+    """
+    hour = F.window("written_at", "1 hour")["start"].alias("hour_start")
+    written = with_sign(moves).select(hour, "batch_file", *game_key(moves), F.col("sign").alias("moves"))
 
-def start_ingest_progress(moves: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the exact numbers of batch files, games and moves written in each hour. A late row corrects its hour."""
-    spark = moves.sparkSession
-    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), "hour_start")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        written = (
-            batch.groupBy(F.window("written_at", "1 hour")["start"].alias("hour_start"), "batch_file", *game_key(moves))
-            .agg(F.count("*").alias("moves"))
-            .withColumn("hour", hour)
-        )
-        hours = with_history(written, batch_id, output, ["hour"])
-        recounted = hours.groupBy("hour_start").agg(
-            F.count_distinct("batch_file").alias("batch_files"),
-            F.count_distinct(*game_key(moves)).alias("games"),
-            F.sum("moves").alias("moves"),
-            F.max("game_offset").alias("max_offset"),
-        )
-        # An hour only gains moves, so its row with the most is its newest.
-        newest = partial(best_rows, key=["hour_start"], precedence=["moves"])
-        _report(spark, HOURLY_PROGRESS, output, batch_id, lambda old: newest(old.unionByName(recounted)))
-
-    return feeds.start(moves.select(*game_key(moves), *DELIVERY), output, update, interval)
+    def first_sightings(name: str, *key: str) -> DataFrame:
+        sightings = written.select("hour_start", *key)
+        return reduced_by_task(sightings, sightings.columns).dropDuplicates().select("hour_start", F.lit(1).alias(name))
+
+    parts = written, first_sightings("batch_files", "batch_file"), first_sightings("games", *game_key(moves))
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    sums = (F.sum(name).alias(name) for name in ("batch_files", "games", "moves"))
+    hours = facts.groupBy("hour_start").agg(*sums, F.max("game_offset").alias("max_offset"))
+    return _start_report(hours, HOURLY_PROGRESS, output, interval)
 
 
 def read_bin_counts(spark: SparkSession, output: str, bins: EqualBins) -> DataFrame:
@@ -110,31 +95,38 @@ def read_bin_counts(spark: SparkSession, output: str, bins: EqualBins) -> DataFr
     return tallies.with_empty_bins(BIN_COUNTS.read_or_empty(spark, f"{output}/report"), bins)
 
 
-def _start_corrected_counts(
-    judged: DataFrame,
+def _start_report(
+    totals: DataFrame,
+    table: Table,
     output: str,
     interval: str | None,
-    report: Table,
-    place: Callable[[DataFrame], DataFrame],
-    total: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame] = lambda report: report.repartition(1),
 ) -> StreamingQuery:
-    """Keep counts in which a new row can change how the other rows of its game count.
+    def publish(report: DataFrame, _: int) -> None:
+        table.overwrite(finish(report), f"{output}/report")
 
-    The games that a batch touches are counted twice: as they were, with ``sign`` -1, and as they are, with ``sign`` 1.
-    ``place`` gives such rows the dimensions of the report, and ``total`` adds them up with the stored counts.
-    """
-    spark = judged.sparkSession
+    return feeds.start(totals, output, publish, interval, "complete")
+
+
+def _signed_tallies(judged: DataFrame) -> DataFrame:
+    counted = tallies.with_counts(with_sign(judged))
+    return counted.withColumns({count: F.col(count) * F.col("sign") for count in COUNTS})
+
+
+def _timed_difference(before: Counter[str], after: Counter[str]) -> dict[str, int]:
+    return difference(_with_start_clocks(before), _with_start_clocks(after))
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        signs = F.when(F.col("batch_id") < batch_id, F.lit([-1, 1])).otherwise(F.lit([1]))
-        games = with_history(batch, batch_id, output, game_key(batch)).withColumn("sign", F.explode(signs))
-        change = tallies.with_counts(place(games)).withColumns(
-            {count: F.col(count) * F.col("sign") for count in COUNTS}
-        )
-        _report(spark, report, output, batch_id, lambda old: total(old.union(change.select(*report.columns))))
 
-    return feeds.start(judged, output, update, interval)
+def _with_start_clocks(game: Counter[str]) -> Counter[str]:
+    """Give each move of a game the largest clock at the same side's nearest lower move number."""
 
+    def place(entry: tuple[dict, int]) -> tuple[int, bool]:
+        return entry[0]["fullmove_number"], entry[0]["turn"]
 
-def _report(spark: SparkSession, table: Table, output: str, batch_id: int, step: Callable) -> None:
-    table.overwrite(advance(spark, table, f"{output}/state", batch_id, step), f"{output}/report")
+    timed, last_clocks = Counter(), {}
+    entries = sorted(((json.loads(move), copies) for move, copies in game.items() if copies > 0), key=place)
+    for (_, turn), (*versions,) in groupby(entries, place):
+        for move, copies in versions:
+            timed[json.dumps(move | {"start_clock": last_clocks.get(turn)})] = copies
+        last_clocks[turn] = max((move["clock"] for move, _ in versions if move.get("clock") is not None), default=None)
+    return timed

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 
+CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +20,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "10000")
         .config("spark.sql.maxMetadataStringLength", "1000")
+        # Without its native library, Hadoop starts a process for each local file that it creates or renames.
+        .config("spark.driver.extraJavaOptions", "-Djdk.lang.Process.launchMechanism=VFORK")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
+        .config("spark.sql.streaming.checkpointFileManagerClass", CHECKPOINT_FILES)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving shows up any use of local time.
         .config("spark.sql.session.timeZone", "America/St_Johns")

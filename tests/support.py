@@ -104,7 +104,7 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
 
     def executions() -> dict[int, object]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(200)
         return {run.executionId(): run for run in map(recent.apply, range(recent.size()))}
 
     last, plans = max(executions(), default=-1), []

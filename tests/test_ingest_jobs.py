@@ -1,6 +1,7 @@
 """The ingest jobs under reruns, limits and stops."""
 
 import json
+import re
 import shutil
 import sys
 from collections import defaultdict
@@ -12,14 +13,14 @@ from plyscope.plans import archives, gold, ingest, reports, study, upkeep
 from plyscope.plans.scoring import searching_log
 from plyscope.queries import archives as queries
 from plyscope.sources import archives as source
-from plyscope.sources import catalog
+from plyscope.sources import catalog, indexed
 from plyscope.sources.archives import Selection
 from plyscope.sources.catalog import CHECKPOINTS, GAMES, INGESTED_SILVER, OFFSET_INDEX, QUARANTINE, load, location
 from plyscope.sources.engine import UciEngine
 from tests import made_up_engine
 from tests.plain_ingest import archived_games, delivered_games, position_scores
 from tests.samples import write_data_folder
-from tests.support import assert_same_rows, files_below, rows_of, settings, stop_before_write
+from tests.support import assert_same_rows, files_below, plans_run, rows_of, settings, stop_before_write
 
 REASON = ["archive_id", "game_offset", "pgn", "status"]
 ENGINE = UciEngine([sys.executable, made_up_engine.__file__])
@@ -123,7 +124,7 @@ def test_an_ingest_stopped_at_every_kind_of_write_loses_and_repeats_nothing(spar
         return {(row.archive_id, row.game_offset) for row in written + rejected}
 
     reached = {}
-    for table_name, occurrence in [("quarantine", 1), ("checkpoints", 1), ("silver", 2)]:
+    for table_name, occurrence in [("ledger", 1), ("quarantine", 1), ("checkpoints", 1), ("silver", 2)]:
         with stop_before_write(table_name, occurrence):
             run()
         before, reached = reached, saved_offsets(spark, tmp_path / "checkpoints")
@@ -145,6 +146,40 @@ def test_an_ingest_stopped_at_every_kind_of_write_loses_and_repeats_nothing(spar
     assert saved_offsets(spark, tmp_path / "checkpoints") == reached
 
 
+def test_large_steps_share_one_shuffle_of_the_log_and_one_copy_of_the_text(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 0)
+    games, log = (load(spark, awkward_data, name) for name in ("pgn_games", "engine_scores"))
+    per_step = len(delivered_games(awkward_data)) // 3 + 1
+    with plans_run(spark) as plans:
+        ingest.resume_ingest(spark, games, log, str(tmp_path), None, games_per_step=per_step)
+    assert len(list(tmp_path.glob("silver/batch=*"))) == 3
+    assert sum(bool(re.search("Location: .*engine_scores", plan)) for plan in plans) == 1
+    writes = re.findall(r"Arguments: (file:\S+), .*\bpgn\b", "".join(plans))
+    assert len({folder for folder in writes if "/quarantine/" not in folder}) == 1
+    assert_ingested(spark, tmp_path, delivered_games(awkward_data), position_scores(awkward_data))
+
+
+def test_an_engine_searches_a_position_once_for_all_large_steps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 0)
+    (tmp_path / "a.pgn").write_text(club_game("1. e4") + club_game("1. e4 e5"))
+    scores = searching_log(f"{tmp_path}/log", ENGINE)
+    silver = ingest.catch_up(spark, str(tmp_path), scores, f"{tmp_path}/lake", games_per_step=1)
+    assert sorted(row.move for row in silver.collect()) == ["e4", "e4", "e5"]
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 3
+
+
+def test_an_open_game_that_waits_for_a_score_causes_no_write_until_it_has_one(spark, empty_data, tmp_path):
+    (tmp_path / "a.pgn").write_text(club_game("1. e4") + club_game("1. d4").rstrip())
+    output, nothing = f"{tmp_path}/lake", load(spark, empty_data, "engine_scores")
+    assert ingest.catch_up(spark, str(tmp_path), nothing, output).isEmpty()
+    written = set(tmp_path.rglob("*"))
+    ingest.catch_up(spark, str(tmp_path), nothing, output)
+    assert set(tmp_path.rglob("*")) == written
+    silver = ingest.catch_up(spark, str(tmp_path), searching_log(f"{tmp_path}/log", ENGINE), output)
+    assert sorted(row.move for row in silver.collect()) == ["d4", "e4"]
+    assert QUARANTINE.read(spark, f"{output}/quarantine").isEmpty()
+
+
 def test_an_ingest_in_empty_steps_is_refused(spark, awkward_data, tmp_path):
     games, log = load(spark, awkward_data, "pgn_games"), load(spark, awkward_data, "engine_scores")
     with pytest.raises(ValueError, match="at least one game"):
@@ -193,21 +228,28 @@ def test_catching_up_with_archives_that_grow_appear_and_move(spark, tmp_path):
     assert run(shutil.copytree(folder, tmp_path / "moved")) == moves and files_below(output) == written
 
 
-def test_catching_up_does_not_read_the_finished_part_of_a_file(spark, tmp_path, monkeypatch):
+def test_catching_up_reads_neither_finished_games_nor_their_silver(spark, tmp_path, monkeypatch):
     games = [club_game(f"1. {file}4") for file in "abcde"]
     arguments = spark, str(tmp_path), searching_log(f"{tmp_path}/log", ENGINE), f"{tmp_path}/lake"
     (tmp_path / "a.pgn").write_text("".join(games[:3]) + games[3][:20])
     ingest.catch_up(*arguments)
-    read_range, size = source._read_range, len(games[0])
+    read_range, size = source.read_range, len(games[0])
 
     def read_only_the_rest(uri: str, start: int, length: int) -> bytes:
         if start < 2 * size:
             raise OSError("read finished games")
         return read_range(uri, start, length)
 
-    monkeypatch.setattr(source, "_read_range", read_only_the_rest)
+    monkeypatch.setattr(source, "read_range", read_only_the_rest)
+    monkeypatch.setattr(indexed, "read_range", read_only_the_rest)
     (tmp_path / "a.pgn").write_text("".join(games))
+    earlier = {file: file.read_bytes() for file in files_below(tmp_path / "lake/silver/batch=1")}
+    for file, content in earlier.items():
+        file.write_bytes(bytes(len(content)))
     stored = ingest.catch_up(*arguments).select("game_offset", "move")
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    assert earlier
     assert sorted(stored.collect()) == [(number * size, f"{file}4") for number, file in enumerate("abcde")]
 
 

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from plyscope.functions.boards import STANDARD_START
 from plyscope.operators import audits, moves, scoring, skew
 from plyscope.operators.skew import running_total, stretch
+from plyscope.operators.tallies import clock_tallies
+from plyscope.operators.validation import check_games, explode_positions
+from plyscope.plans import ingest, upkeep
 from plyscope.queries import archives, games, models, reports, silver, sql
-from plyscope.sources.catalog import load
+from plyscope.sources.catalog import load, location, read_delivered, read_scores
 from plyscope.sources.scratch import materialized
+from tests.plain_ingest import position_scores
 from tests.samples import frame_of, silver_row
 from tests.support import assert_matches_sql, final_plan, plans_run, settings
 
@@ -114,16 +118,18 @@ def test_how_often_a_job_scans_silver(spark, awkward_data, job, scans):
     assert sum(len(re.findall(r"Location: .*silver_moves", plan)) for plan in plans) == scans
 
 
-def test_the_standard_start_is_spread_over_tasks_without_adaptive_execution(spark):
-    start = F.lit(STANDARD_START.rsplit(" ", 2)[0]).alias("position_key")
-    positions = spark.range(3200).select(F.col("id").alias("game_offset"), start)
+def test_any_frequent_position_is_spread_over_tasks_without_adaptive_execution(spark):
+    two_knights_out = "r1bqkbnr/pppp1ppp/2n5/4p3/4P3/5N2/PPPP1PPP/RNBQKB1R w KQkq -"
+    frequent = F.lit([STANDARD_START.rsplit(" ", 2)[0], two_knights_out])
+    key = F.coalesce(F.get(frequent, (F.col("id") % 3).cast("int")), F.col("id").cast("string")).alias("position_key")
+    positions = spark.range(90_000).select(F.lit(0).alias("archive_id"), F.col("id").alias("game_offset"), key)
     with settings(spark, CLUSTER_IN_MINIATURE | {"adaptive.enabled": False}):
-        stored = (materialized(rows, "rows") for rows in (positions, spark.range(1).select("id", start)))
+        stored = (materialized(rows, "rows") for rows in (positions, positions.select("position_key").distinct()))
         tasks = Counter(scoring._by_position(*stored, "inner").select(F.spark_partition_id()).collect())
-    assert tasks.total() == 3200 and max(tasks.values()) < 600
+    assert tasks.total() == 90_000 and max(tasks.values()) < 9_000
 
 
-def test_a_position_in_a_third_of_all_moves_is_split_over_tasks(spark):
+def test_a_position_in_a_third_of_all_moves_gets_its_score_everywhere(spark):
     positions = with_hot_key(spark).selectExpr(
         "0L AS archive_id", "id div 3 AS game_offset", "id % 3 AS ply", "string(key) AS position_key", "noise"
     )
@@ -136,10 +142,45 @@ def test_a_position_in_a_third_of_all_moves_is_split_over_tasks(spark):
     )
     with settings(spark, CLUSTER_IN_MINIATURE):
         scored = scoring.scored_moves(positions, scoring.best_scores(log))
-        assert "skew=true" in final_plan(scored)
+        assert "skew=true" not in final_plan(scored)
     assert scored.where("cp_score = bigint(position_key)").count() == 60_000
 
 
+@pytest.mark.parametrize("partitions", [4, 8, 32])
+def test_a_large_step_does_not_shuffle_the_score_table(spark, awkward_data, tmp_path, monkeypatch, partitions):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 0)
+    upkeep.merge_scores(load(spark, awkward_data, "engine_scores"), str(tmp_path))
+    checked = materialized(check_games(load(spark, awkward_data, "pgn_games").limit(30)), "checked")
+    with settings(spark, CLUSTER_IN_MINIATURE | {"shuffle.partitions": partitions}):
+        found = scoring.scores_in_reach(checked, read_scores(spark, str(tmp_path)))
+        above_scores, scores_scan, _ = final_plan(found).partition("Bucketed: true")
+    assert scores_scan and "Exchange" not in above_scores and "Sort" not in above_scores
+    reached = {row.position_key for row in explode_positions(checked).collect()}
+    assert sorted(row.position_key for row in found.collect()) == sorted(reached & position_scores(awkward_data).keys())
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("plyscope")]
+
+
+def test_a_clock_report_scans_the_silver_of_any_job_once(spark, awkward_data, tmp_path, monkeypatch):
+    log, delivered = (load(spark, awkward_data, name) for name in ("engine_scores", "silver_moves"))
+    ingest.ingest_archives(spark, location(awkward_data, "archive_blocks"), log, str(tmp_path))
+    upkeep.merge_silver(delivered, f"{tmp_path}/merged")
+    upkeep.consolidate_silver(spark, [location(awkward_data, "silver_moves")], f"{tmp_path}/consolidated")
+
+    def scans(*names: str) -> int:
+        timed = clock_tallies(read_delivered(spark, *(f"{tmp_path}/{name}" for name in names)))
+        return timed._jdf.queryExecution().sparkPlan().toString().count("FileScan")
+
+    assert [scans("silver"), scans("merged"), scans("consolidated"), scans("merged", "consolidated")] == [1, 1, 1, 2]
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    assert scans("consolidated") > 1
+
+
+def test_games_with_repeats_are_found_from_a_few_rows_each(spark):
+    plies = {1: [1, 2, 65, 129], 2: [1, 64, 64], 3: [-63, 1, 65], 4: [200] * 5}
+    rows = [silver_row(ply, game_offset=game) for game in plies for ply in plies[game]]
+    assert sorted(audits.game_repeats(frame_of(spark, "silver_moves", rows)).collect()) == [("g", 2, 3), ("g", 4, 5)]
+
+
 def test_stretches_are_short_and_few_however_large_the_group(spark):
     sizes = spark.range(4_000_000).groupBy(stretch(F.col("id"))).count()
     assert tuple(sizes.agg(F.count("*"), F.max("count")).first()) == (2_000, 3_999)

@@ -34,11 +34,16 @@ SCRAPS = [
 
 
 def expected_games(archives: dict[int, bytes]) -> list[dict]:
-    return [
-        dict(archive_id=archive, game_no=number, game_offset=offset, is_last=number == len(games) - 1, pgn=text)
-        for archive, games in ((archive, list(split_archive(content))) for archive, content in archives.items())
-        for number, (offset, text) in enumerate(games)
-    ]
+    rows = []
+    for archive, content in archives.items():
+        games = split_archive(content)
+        ends = [offset for offset, _ in games[1:]] + [len(content)]
+        goes_on = len(split_archive(content + b"x")) == len(games)
+        for number, ((offset, text), end) in enumerate(zip(games, ends)):
+            is_last = number == len(games) - 1
+            place = dict(archive_id=archive, game_no=number, game_offset=offset, game_bytes=end - offset)
+            rows.append(place | dict(is_last=is_last, is_open=is_last and goes_on, pgn=text))
+    return rows
 
 
 def blocks_of(spark, archives: dict[int, bytes], longest: int):
@@ -125,14 +130,14 @@ def test_files_and_blocks_agree_on_a_byte_order_mark(spark, tmp_path):
 def test_a_selection_reads_only_the_beginning_of_a_file(spark, tmp_path, monkeypatch, selection, wanted):
     game = '[Event "x"]\n\n1. e4 {' + "long " * 2000 + "} *"
     (tmp_path / "large.pgn").write_text(f"{game}\n\n" * 200)
-    read_range = source._read_range
+    read_range = source.read_range
 
     def read_only_the_beginning(uri: str, start: int, size: int) -> bytes:
         if start + size > 200_000:
             raise OSError("read too far")
         return read_range(uri, start, size)
 
-    monkeypatch.setattr(source, "_read_range", read_only_the_beginning)
+    monkeypatch.setattr(source, "read_range", read_only_the_beginning)
     games = read_games(spark, str(tmp_path), selection).select("game_no", "is_last", "pgn")
     assert sorted(games.collect()) == [(number, False, game) for number in wanted]
 

@@ -1,5 +1,6 @@
 """Streams end with the batch result although rows come late, twice and in pieces, and the job is killed on the way."""
 
+import bz2
 import gzip
 import random
 import shutil
@@ -9,18 +10,20 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 from pyspark.sql import DataFrame
 
 from plyscope.models.pca import PrincipalComponents
-from plyscope.operators import skew, tallies
+from plyscope.operators import tallies
 from plyscope.operators.moves import gold_rows, latest_copies
 from plyscope.plans import ingest, upkeep
 from plyscope.plans.scoring import searching_log
 from plyscope.queries import models, sql
+from plyscope.settings import STATE_STORE
 from plyscope.sources import catalog
 from plyscope.sources.catalog import GOLD, INGESTED_SILVER, OFFSET_INDEX, load, location, read_gold
 from plyscope.sources.table import Table
-from plyscope.streaming import archives, feeds, history, pca, reports, state, tables
+from plyscope.streaming import archives, feeds, keyed, pca, reports, state, tables
 from tests.plain_ingest import archived_games, delivered_games, position_scores
 from tests.samples import arrow_table, silver_row
 from tests.support import assert_matches_sql, assert_same_rows, files_below, rows_of, stop_before_write
@@ -121,8 +124,11 @@ def test_growing_files_are_followed_by_their_new_bytes(spark, tmp_path):
     whole, packed = club_game("1. e4 e5") + club_game("1. d4 d5 2. c4"), club_game("1. f4")
 
     def run() -> list[str]:
-        archives.follow_archives(spark, str(folder), searching_log(f"{output}/log", ENGINE), output)
-        return sorted(row.move for row in INGESTED_SILVER.read(spark, f"{output}/silver").collect())
+        archives.follow_archives(spark, str(folder), searching_log(f"{output}/log", ENGINE), output, feed=True)
+        feeds.follow_silver(spark, f"{output}/silver", reports.start_rating_counts, f"{output}/elo").awaitTermination()
+        moves = sorted(row.move for row in INGESTED_SILVER.read(spark, f"{output}/silver").collect())
+        assert pq.read_table(f"{output}/elo/report")["moves"].to_pylist() == [len(moves)]
+        return moves
 
     (folder / "a.pgn").write_text(whole[: whole.index(" d5")])
     assert run() == ["d4", "e4", "e5"]
@@ -135,6 +141,34 @@ def test_growing_files_are_followed_by_their_new_bytes(spark, tmp_path):
     assert files_below(output) == written
 
 
+def test_growing_compressed_files_reach_index_and_silver_once(spark, tmp_path):
+    folder, output = tmp_path / "pgn", str(tmp_path / "lake")
+    folder.mkdir()
+    text = "".join(club_game(f"1. {file}4 {file}5") for file in "abcde").encode()
+    codecs = {"gz": gzip.compress, "bz2": bz2.compress, "zst": zstandard.compress}
+    # The first member ends inside a game, and the second is only partly written when it is first seen.
+    members = {suffix: (pack(text[:95]), pack(text[95:])) for suffix, pack in codecs.items()}
+
+    def run(written: slice) -> list[tuple]:
+        for suffix, (first, second) in members.items():
+            (folder / f"a.pgn.{suffix}").write_bytes(first + second[written])
+        archives.follow_archives(spark, str(folder), searching_log(f"{output}/log", ENGINE), output)
+        return sorted(row.move for row in INGESTED_SILVER.read(spark, f"{output}/silver").collect())
+
+    assert run(slice(-12)).count("a4") == 3
+    assert run(slice(None)) == sorted(f"{file}{rank}" for file in "abcde" * 3 for rank in "45")
+    offsets = sorted(row.game_offset for row in OFFSET_INDEX.read(spark, f"{output}/index").collect())
+    assert offsets == sorted([*range(0, len(text), len(text) // 5)] * 3)
+    assert sum(pq.read_table(f"{output}/landing")["bytes"].to_pylist()) == 3 * len(text)
+
+    written = files_below(output)
+    run(slice(None))
+    assert files_below(output) == written
+    stored = files_below(f"{output}/silver") | files_below(f"{output}/index")
+    (folder / "b.pgn").write_text(club_game("1. h4"))
+    assert "h4" in run(slice(None)) and stored <= files_below(output)
+
+
 def test_rescoring(spark, awkward_data, tmp_path):
     def start(searches: DataFrame, output: str):
         return tables.start_rescoring(searches, load(spark, awkward_data, "pgn_games"), output)
@@ -166,6 +200,12 @@ def test_game_ingest(spark, awkward_data, tmp_path):
 
     output = deliver_roughly(load(spark, awkward_data, "pgn_games"), start, tmp_path, "quarantine")
     assert_ingested(spark, output, delivered_games(awkward_data), position_scores(awkward_data))
+    assert {path.name for path in Path(output).iterdir()} == {"silver", "quarantine", "progress"}
+
+    written = files_below(output)
+    shutil.copy(tmp_path / "landing/0.parquet", tmp_path / "landing/again.parquet")
+    start(catalog.GAMES.stream(spark, f"{tmp_path}/landing"), output).awaitTermination()
+    assert files_below(output) == written
 
 
 def test_principal_components(spark, awkward_data, tmp_path):
@@ -191,21 +231,19 @@ def test_a_backfill_reads_a_folder_of_many_files_in_place(spark, tmp_path):
     assert folder in query.lastProgress["sources"][0]["description"]
 
 
-@pytest.mark.parametrize("limit", [0, 128])
-def test_the_history_files_read_do_not_grow_with_the_history(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", limit)
-    for batch_id, games in enumerate(["ab", "cd", "ef", "gh", "ci"]):
-        batch = spark.createDataFrame([(game, 0) for game in games], "game_id string, game_offset bigint").coalesce(1)
-        touched = history.with_history(batch, batch_id, str(tmp_path), batch.columns)
-        assert sum("/history/" in file for file in touched.inputFiles()) == 1 + (games == "ci")
-    assert sorted(touched.select("game_id", "batch_id").collect()) == [("c", 1), ("c", 4), ("i", 4)]
-
-
-def test_accumulated_rows_survive_repeated_batches_and_are_seldom_rewritten(spark, tmp_path):
-    table, written = Table({"id": "bigint"}), []
-    for batch_id in [0, 1, 1, 2, 3, 3, 4, 5, 6]:
-        before = files_below(tmp_path)
-        rows = state.accumulate(table, str(tmp_path), batch_id, spark.range(batch_id, batch_id + 1, 1, 1))
-        assert sorted(row.id for row in rows.collect()) == list(range(batch_id + 1))
-        written.append(sum(pq.read_metadata(file).num_rows for file in files_below(tmp_path) - before))
-    assert written == [1, 2, 2, 1, 4, 4, 1, 2, 1]
+def test_a_game_with_very_many_copies_is_thinned_before_it_reaches_its_state(spark):
+    copies = spark.range(0, 30_000, 1, 3).selectExpr("'g' as game", "id % 2 as ply", "-id as written_at")
+    reduced = keyed.reduced_by_task(copies, ["game", "ply"], order=["written_at"])
+    assert sorted(row.written_at for row in reduced.collect()) == [-20_001, -20_000, -10_001, -10_000, -1, 0]
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_data, tmp_path):
+    moves = load(spark, awkward_data, "silver_moves")
+    with feeds.backfill(moves, "batch_file", stored_at=location(awkward_data, "silver_moves")) as stream:
+        query = reports.start_rating_counts(stream, str(tmp_path))
+        query.awaitTermination()
+    report, games = query.lastProgress["stateOperators"]
+    assert games["numRowsTotal"] == moves.select("game_id", "game_offset").distinct().count()
+    assert any(name.startswith("rocksdb") for name in games["customMetrics"])
+    assert report["numRowsTotal"] == spark.read.parquet(f"{tmp_path}/report").count()
+    assert not any(spark.conf.get(name, None) for name in STATE_STORE)
