@@ -4,21 +4,23 @@ Vectors are centred and rotated at random, and only the sign of each component i
 give an unbiased estimate of any inner product, and a bound on its error. A vector is scored exactly only if its upper
 bound reaches the k-th best exact score so far, so there is no shortlist size to tune.
 
-The index and the queries are cut into blocks, and each pair of blocks is searched by one call in one task. Each side
-is shuffled once per block of the other, so blocks are as large as memory and the number of cores allow.
+The index is dealt to tasks once, in blocks that fit their memory, and stays put. The queries are stored in the shared
+folder, which PyArrow must be able to reach, and each task streams them past its block. No vector is ever copied.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscope.llm.words import raw_bytes
-from plyscope.sources.scratch import materialized
+from plyscope.sources import filesystem
+from plyscope.sources.scratch import materialized, scratch_path
 
 # A query is rounded to this many bits per component, so that its product with a code takes as many bit counts.
 _QUERY_BITS = 4
@@ -111,7 +113,7 @@ def nearest_neighbours(
     confidence: float = 2.5,
     exclude_self: bool = True,
     index_block: int = 65_536,
-    query_block: int = 32_768,
+    query_block: int = 4_096,
 ) -> DataFrame:
     """For each query its ``k`` largest inner products, or all there are: ``query_id, rank, vec_id, score``.
 
@@ -122,47 +124,37 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    quantizer, length = index.quantizer, len(index.quantizer.centre)
-    asked = _one_per_id(_usable(queries), length)
-    limits = [max(min(block, _BLOCK_BYTES // (8 * length)), 1) for block in (index_block, query_block)]
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    index_blocks, query_blocks = block_counts((index.size, asked.count()), limits, cores)
-    stored = index.rows.select("*", _own_block(index_blocks, "index_block"), _every_block(query_blocks, "query_block"))
-    asked = asked.select("*", _every_block(index_blocks, "index_block"), _own_block(query_blocks, "query_block"))
-
-    def search(block: pa.Table, wanted: pa.Table) -> pa.Table:
-        return _search_block(quantizer, block, wanted, k, confidence, exclude_self)
-
-    tile = "index_block", "query_block"
-    found = stored.groupBy(*tile).cogroup(asked.groupBy(*tile)).applyInArrow(search, _FOUND)
+    spark, quantizer, length = queries.sparkSession, index.quantizer, len(index.quantizer.centre)
+    folder, asked = scratch_path(spark, "queries"), _one_per_id(_usable(queries), length)
+    asked.write.parquet(folder)
+    pairs = index.size * spark.read.schema(asked.schema).parquet(folder).count()
+    uri = filesystem.qualified(spark, folder).replace("s3a://", "s3://", 1).removeprefix("file:")
+    index_rows, query_rows = (max(min(block, _BLOCK_BYTES // (8 * length)), 1) for block in (index_block, query_block))
+    blocks = max(math.ceil(index.size / index_rows), min(spark.sparkContext.defaultParallelism, pairs // _LEAST_PAIRS))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            block = _Block(quantizer, pa.concat_batches(rows))
+            for wanted in _stored_batches(uri, query_rows):
+                yield block.search(wanted, k, confidence, exclude_self)
+
+    found = index.rows.repartition(max(blocks, 1), "id").mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def block_counts(sizes: Sequence[int], limits: Sequence[int], cores: int) -> list[int]:
-    """Into how many blocks to cut two sides, so that none exceeds its limit and every core gets a pair of blocks.
+class _Block:
+    """The part of an index that one task holds."""
 
-    Further cuts go to the side with the larger blocks, which copies the fewest rows of the other.
-    """
-    counts = [max(math.ceil(size / limit), 1) for size, limit in zip(sizes, limits)]
-    while math.prod(counts) < min(cores, math.prod(sizes) // _LEAST_PAIRS):
-        counts[max((0, 1), key=lambda side: sizes[side] / counts[side])] += 1
-    return counts
-
-
-_FOUND = "query_id long, vec_id long, score double"
+    def __init__(self, quantizer: Quantizer, rows: pa.RecordBatch):
+        self._ids, self._vectors = rows["id"].to_numpy(), _matrix(rows["vector"], len(quantizer.centre))
+        self._codes = Codes(quantizer, rows["code"])
 
-
-def _search_block(
-    quantizer: Quantizer, block: pa.Table, queries: pa.Table, k: int, confidence: float, exclude_self: bool
-) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(block) and len(queries):
-        length = len(quantizer.centre)
-        ids, vectors = block["id"].to_numpy(), _matrix(block["vector"].combine_chunks(), length)
-        codes = Codes(quantizer, block["code"].combine_chunks())
-        for query_id, query in zip(queries["id"].to_numpy(), _matrix(queries["vector"].combine_chunks(), length)):
-            estimates, errors = codes.estimate(query)
+    def search(self, queries: pa.RecordBatch, k: int, confidence: float, exclude_self: bool) -> pa.RecordBatch:
+        ids, vectors = self._ids, self._vectors
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for query_id, query in zip(queries["id"].to_numpy(), _matrix(queries["vector"], vectors.shape[1])):
+            estimates, errors = self._codes.estimate(query)
             allowed = ids != query_id if exclude_self else np.ones(len(ids), bool)
             # The exact scores of the best estimates set the bar that the upper bounds of all others must reach.
             likely = np.argpartition(-estimates, min(8 * k, len(ids) - 1))[: 8 * k + 1]
@@ -173,7 +165,15 @@ def _search_block(
             scores = (vectors[chosen] * query).sum(axis=1)
             best = np.lexsort((ids[chosen], -scores))[:k]
             found.append((np.full(len(best), query_id), ids[chosen[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+        return pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+
+def _stored_batches(uri: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """A Parquet folder a few rows at a time, without reading ahead."""
+    stored = pq.ParquetDataset(uri)
+    for path in stored.files:
+        with pq.ParquetFile(path, filesystem=stored.filesystem) as file:
+            yield from file.iter_batches(rows, use_threads=False)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -186,13 +186,5 @@ def _one_per_id(vectors: DataFrame, length: int) -> DataFrame:
     return vectors.where(F.size("vector") == length).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _own_block(blocks: int, name: str) -> Column:
-    return F.pmod(F.hash("id"), F.lit(blocks)).alias(name)
-
-
-def _every_block(blocks: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
-
-
 def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, length)

@@ -1,10 +1,12 @@
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from plyscope.llm.neighbours import Codes, Quantizer, block_counts, build_index, nearest_neighbours
+from plyscope.llm.neighbours import Codes, Quantizer, build_index, nearest_neighbours
+from tests.support import final_plan
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -34,12 +36,11 @@ def test_recall_against_brute_force_over_many_blocks(spark):
     assert np.mean([row.vec_id in np.argsort(-products[row.query_id])[:10] for row in rows]) >= 0.98
 
 
-@pytest.mark.parametrize(
-    "sizes, cores, wanted",
-    [((0, 0), 8, [1, 1]), ((2000, 100), 8, [1, 1]), ((50_000, 2500), 6, [6, 1]), ((10**6, 50_000), 8, [20, 2])],
-)
-def test_blocks_are_cut_only_for_memory_or_idle_cores(sizes, cores, wanted):
-    assert block_counts(sizes, (50_000, 25_000), cores) == wanted
+def test_the_index_is_shuffled_once_however_many_blocks_the_queries_fill(spark):
+    table = spark.range(900).selectExpr("id as vec_id", "array(sin(id), cos(id)) as embedding")
+    plan = final_plan(nearest_neighbours(build_index(table), table, 1, index_block=200, query_block=10))
+    assert re.findall(r"- Exchange hashpartitioning\((\w+)#\w+, (\d+)", plan) == [("query_id", "8"), ("id", "5")]
+    assert "Generate" not in plan and plan.count("FileScan") == 1
 
 
 def test_ties_among_very_many_copies_go_to_the_smaller_id(spark):
