@@ -5,14 +5,16 @@ The items go into a suffix automaton, through which each document is streamed. W
 and non-ASCII characters, with A-Z lower-cased.
 
 An automaton is sent to every executor, so a benchmark is split into parts of about ``part_bytes``. With one part the
-corpus is read once and not shuffled. Each further part costs a scan, and the hits of these are joined to the corpus.
+corpus is read once and not shuffled. With more, one scan through a Bloom filter of all windows first sets aside the
+documents that may hold any, and only those meet each part's automaton.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +22,17 @@ from pyspark.sql import functions as F
 from plyscope.llm.automaton import SuffixAutomaton
 from plyscope.llm.staging import each_salt, salt, salts_met
 from plyscope.llm.tasks import per_text, shared, unused_name, whole_text, with_text
-from plyscope.llm.words import ALPHANUMERIC, split_words
+from plyscope.llm.words import ALPHANUMERIC, ngrams, scramble, split_words
 from plyscope.sources.scratch import materialized, temporary_path
 
 WINDOW = 13
 MAX_COVERAGE = 0.05
 PART_BYTES = 4 << 20
 
+# The Bloom filter takes twice the bytes of the benchmark, but no more than this. A fuller one only sets more aside.
+MAX_FILTER_BYTES = 64 << 20
+_FILTER_PROBES = 8
+
 # What stands for a removed passage. It counts as a word, so the words around it cannot join into a new match.
 GAP = "…"
 
@@ -120,8 +126,42 @@ class ItemMatcher:
                 state = self._automaton.link[state]
 
 
+class WindowFilter:
+    """A Bloom filter of the items' windows, which tells of nearly every text without a hit that it has none."""
+
+    def __init__(self, window: int, size: int):
+        self._window, self._widths, self._bits = window, set(), np.zeros(size, np.uint8)
+
+    def add(self, items: pa.Array) -> None:
+        words = split_words(items, ALPHANUMERIC)
+        widths = np.minimum(words.counts, self._window)
+        for width in set(widths.tolist()) - {0}:
+            self._widths.add(width)
+            hashes, bounds = ngrams(words.hashes, words.bounds, width)
+            hashes = hashes[np.repeat(widths == width, np.diff(bounds))]
+            for _ in range(_FILTER_PROBES):
+                np.bitwise_or.at(self._bits, *self._places(hashes := scramble(hashes)))
+
+    def sift(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``n_words``, and whether it is a ``suspect``."""
+        words, suspect = split_words(texts, ALPHANUMERIC), np.zeros(len(texts), bool)
+        for width in self._widths:
+            hashes, bounds = ngrams(words.hashes, words.bounds, width)
+            runs = np.arange(len(hashes))
+            for _ in range(_FILTER_PROBES):
+                place, bit = self._places(hashes := scramble(hashes))
+                present = self._bits[place] & bit > 0
+                hashes, runs = hashes[present], runs[present]
+            suspect[np.searchsorted(bounds, runs, "right") - 1] = True
+        return pa.StructArray.from_arrays([words.counts, suspect], ["n_words", "suspect"])
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (hashes >> 3) % len(self._bits), (1 << (hashes & 7)).astype(np.uint8)
+
+
 _REPORT = """struct<n_words: long, n_hit: long, longest_match: long, item_ids: array<string>,
     spans: array<struct<first_word: int, end_word: int, start: int, end: int>>, remainder: string>"""
+_SIFTED = "struct<n_words: long, suspect: boolean>"
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int, cut: bool) -> tuple[DataFrame, str]:
@@ -139,6 +179,22 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int, c
     report = unused_name(docs, "report")
     if parts == 1:
         return docs.withColumn(report, report_of(0, cut=cut)), report
+    windows = WindowFilter(window, min(2 * parts * part_bytes, MAX_FILTER_BYTES))
+    for part in range(parts):
+        windows.add(items.where(_part(parts) == part).toArrow()["text"].combine_chunks())
+    sieve, is_suspect = shared(spark, windows), F.col(report)["suspect"]
+    sifted = docs.withColumn(report, per_text(lambda texts: sieve().sift(texts), _SIFTED, once=True))
+    if not cut:
+        sifted = materialized(sifted.withColumn("text", F.when(is_suspect, F.col("text"))), "sifted")
+    suspects = materialized(sifted.where(is_suspect).drop(report), "suspects")
+    no_hits = F.expr(f"struct({report}.n_words, 0, 0, array(), array(), null)").cast(_REPORT)
+    clean = sifted.where(~is_suspect).withColumn(report, no_hits)
+    return _scan_in_parts(suspects, report, report_of, parts, cut).union(clean), report
+
+
+def _scan_in_parts(docs: DataFrame, report: str, report_of: Callable[..., Column], parts: int, cut: bool) -> DataFrame:
+    """The hits of all parts but the first are stored by text, and merged into that part's ``report``."""
+    spark = docs.sparkSession
     key, task, earlier = (unused_name(docs, name) for name in ("key", "task", "earlier"))
     keyed = docs.withColumns({key: F.unhex(F.sha2(whole_text(), 256)), task: salt("doc_id")})
     with temporary_path(spark, "benchmark-hits") as path:
@@ -149,7 +205,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int, c
         reports = hits.groupBy(key, "met").agg(F.collect_list("report").alias(earlier))
         by_text = materialized(reports.select(key, each_salt("met").alias(task), earlier), "benchmark-hits")
     joined = keyed.join(by_text, [key, task], "left")
-    return joined.withColumn(report, report_of(0, F.col(earlier), cut=cut)).drop(key, task, earlier), report
+    return joined.withColumn(report, report_of(0, F.col(earlier), cut=cut)).drop(key, task, earlier)
 
 
 def _part(parts: int) -> Column:

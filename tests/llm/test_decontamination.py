@@ -5,9 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plyscope.llm.decontamination import GAP, ItemMatcher, benchmark_overlap, decontaminate
+from plyscope.llm.decontamination import GAP, ItemMatcher, WindowFilter, benchmark_overlap, decontaminate
 from tests.llm.support import benchmark_hits, by_id, documents, prose
-from tests.support import final_plan
+from tests.support import final_plan, plans_run
 
 SENTENCES = st.lists(st.lists(st.sampled_from("abc"), max_size=12).map(" ".join), max_size=6)
 ITEM = " ".join(f"q{number}" for number in range(13))
@@ -28,6 +28,27 @@ def test_hits_equal_those_of_trying_every_window(items, texts, window):
         assert {word for start, end, _, _ in spans for word in range(start, end)} == hit
 
 
+@settings(max_examples=300, deadline=None)
+@given(SENTENCES, SENTENCES.filter(len), st.integers(1, 6), st.sampled_from([1, 1 << 16]))
+def test_the_filter_never_passes_a_hit_and_when_roomy_nothing_else(items, texts, window, size):
+    windows = WindowFilter(window, size)
+    windows.add(pa.array(items, pa.string()))
+    for text, sifted in zip(texts, windows.sift(pa.array(texts, pa.string())).to_pylist(), strict=True):
+        is_hit = bool(benchmark_hits(text, list(enumerate(items)), window)[0])
+        assert sifted["suspect"] == is_hit or (size == 1 and not is_hit)
+
+
+def test_a_benchmark_of_many_parts_takes_one_scan_of_the_corpus(spark, tmp_path):
+    rng = random.Random(2)
+    items = [(number, " ".join(prose(rng, 20))) for number in range(30)]
+    documents(spark, [items[7][1], "nothing of the kind"]).write.parquet(f"{tmp_path}/corpus")
+    docs = spark.read.parquet(f"{tmp_path}/corpus")
+    with plans_run(spark) as plans:
+        found = by_id(benchmark_overlap(docs, benchmark(spark, items), part_bytes=999))
+    assert [(found[n]["n_words"], found[n]["item_ids"]) for n in (0, 1)] == [(20, ["7"]), (4, [])]
+    assert sum(f"{tmp_path}/corpus" in plan for plan in plans) == 1
+
+
 def test_a_twentieth_drops_the_document_and_less_is_cut_out(spark):
     texts = [f"{ITEM}{' é' * 247}", f"É, {ITEM.upper()}!{' é' * 247}", ITEM.rpartition(" ")[0], None]
     docs, items = documents(spark, texts, n_chars=[0, 0, 0, 0]), benchmark(spark, [(1, ITEM)])
