@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from plyscope.llm.rewriting import Transducer, masked
+from plyscope.llm.rewriting import Rewritten, Transducer, masked
 from plyscope.llm.tasks import per_text, with_text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -39,6 +39,7 @@ _DIGIT_NAMES = (
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 _REPEATS = {"": 1, "double": 2, "triple": 3}
 
+_UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _NUMERIC_RUN = re.compile(r"[+0-9][ ().0-9-]{6,}")
@@ -81,7 +82,7 @@ def identifiers(text: str) -> list[Identifier]:
     applied = []
     for transducer in _TRANSDUCERS:
         rewritten = transducer(text)
-        if not rewritten.edits:
+        if rewritten.text == text:
             continue
         applied.insert(0, rewritten)
         text, known = rewritten.text, sorted(found)
@@ -126,8 +127,17 @@ def _is_phone(candidate: str) -> bool:
     return 10 <= len(candidate.translate(_NOT_DIGITS)) <= 15
 
 
-def _plain_character(match: re.Match) -> str:
-    char = match[0]
+def _plain_characters(text: str) -> Rewritten:
+    """A character that becomes one other moves no offset, so only the rest need an edit each."""
+    unusual = _UNUSUAL.findall("".join(sorted(set(text)))) if _UNUSUAL.search(text) else ()
+    plain = {char: _plain_character(char) for char in unusual}
+    if swaps := {ord(char): written for char, written in plain.items() if len(written) == 1}:
+        text = text.translate(swaps)
+    others = "".join(char for char, written in plain.items() if len(written) != 1)
+    return Transducer(re.compile(f"[{others}]"), lambda match: plain[match[0]])(text) if others else Rewritten(text, [])
+
+
+def _plain_character(char: str) -> str:
     category = unicodedata.category(char)
     if category in ("Cf", "Mn", "Me"):
         return ""
@@ -160,7 +170,7 @@ _NAME = "|".join(_DIGITS)
 _SPELLED = rf"(?:(?:double|triple) )?(?:{_NAME})\b"
 
 _TRANSDUCERS = (
-    Transducer(re.compile(r"[^\x00-\x7f\xc0-\u024f]"), _plain_character),
+    _plain_characters,
     Transducer(
         re.compile(rf"(?=[ \[({{<_-])(?:(?P<at>{_AT})|{_DOT})", re.I), lambda match: "@" if match["at"] else "."
     ),

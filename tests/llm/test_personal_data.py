@@ -1,6 +1,7 @@
 """All addresses and numbers here are made up for the tests."""
 
 import time
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -84,3 +85,12 @@ def test_spans_are_reported_and_redacted(spark):
     ]
     redacted = sorted(redact_personal_data(docs).collect())
     assert redacted == [(0, "é [EMAIL], [IP].", 16), (1, texts[1], 99), (2, None, None)]
+
+
+def test_a_long_text_full_of_look_alikes_takes_little_memory():
+    text = "\N{CYRILLIC SMALL LETTER O}\N{CYRILLIC SMALL LETTER ES}\N{CYRILLIC SMALL LETTER A} " * 100_000
+    tracemalloc.start()
+    found = identifiers(f"{text}j\N{CYRILLIC SMALL LETTER O}\N{ZERO WIDTH SPACE}@example.org")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [("email", len(text), len(text) + 15, "jo@example.org", True)] and peak < 20 * len(text)
