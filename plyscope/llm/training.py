@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def sample_texts(docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFrame | None = None) -> DataFrame:
-    """Distinct whole texts in the order of their hash ``key``, for as long as both bounds hold.
+    """Distinct whole texts in the order of their hash ``key``. One that would exceed ``max_bytes`` is passed over.
 
     With ``labels`` (``doc_id`` and an integer ``label``), only labelled texts are drawn. A text with several labels
     takes the most frequent one, and of equally frequent ones the lowest. The sample does not depend on partitioning.
@@ -82,7 +83,8 @@ def sample_texts(docs: DataFrame, max_rows: int, max_bytes: int, labels: DataFra
         rows, size = candidates.agg(F.count("*"), F.sum("bytes")).first()
         share = max(_HEADROOM * min(max_rows / (rows or 1), max_bytes / (size or 1)), _LEAST_CANDIDATES / (rows or 1))
         drawn = candidates.where(F.col("key") / 2.0**64 + 0.5 <= share).orderBy("key").limit(max_rows).toArrow()
-    drawn = drawn.filter(np.cumsum(drawn["bytes"].to_numpy(), dtype=np.int64) <= max_bytes)
+    room = accumulate(drawn["bytes"].to_pylist(), lambda left, size: left - size * (size <= left), initial=max_bytes)
+    drawn = drawn.filter(drawn["bytes"].to_numpy() <= np.fromiter(room, np.int64)[:-1])
     return keyed.drop("doc_id").join(F.broadcast(spark.createDataFrame(drawn)), "key").dropDuplicates(["key"])
 
 

@@ -134,6 +134,12 @@ def test_the_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     assert sample_texts(docs, max_rows=100, max_bytes=255).count() == 25
 
 
+def test_a_huge_text_does_not_evict_the_texts_after_it(spark):
+    short = [f"text {number:05d}" for number in range(200)]
+    docs = documents(spark, [*short, *(letter * 2995 for letter in "abc")])
+    assert sorted(row.text for row in sample_texts(docs, max_rows=1000, max_bytes=3000).collect()) == short
+
+
 def test_copies_of_a_text_vote_on_its_label(spark):
     docs, labels = documents(spark, ["a", "a", "a", "b", "b", "c"]), labelled(spark, [1, 0, 1, 2, 1, None], "label")
     assert sorted(sample_texts(docs, 10, 100, labels).select("text", "label").collect()) == [("a", 1), ("b", 1)]
