@@ -5,6 +5,9 @@ stored by language. For each language a ``CountVectorizer`` without a limit on i
 enough documents hold, and turns every document into an exact sparse vector. The vectors are summed per source entry by
 entry, so the sums stay sparse and every task adds up its own share of a large source first.
 
+To be kept, a term needs only so many *witnesses*: documents that hold it. Once a task has seen that many, it no longer
+shows the term to the fit, which spares the fit most occurrences of common terms. The vectors count every occurrence.
+
 A vectorizer keeps its vocabulary on Spark's driver and broadcasts it. Its size is therefore estimated beforehand, and
 a language with too many terms gets several vectorizers, each for the terms that hash to its *part*.
 """
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyscope.llm.tasks import release_memory, slices, whole_text
-from plyscope.llm.words import LETTERS, split_words
+from plyscope.llm.words import LETTERS, Words, scramble, split_words
 from plyscope.plans.concurrency import together
 from plyscope.sources.scratch import materialized, scratch_path, staged
 from plyscope.sources.table import Table
@@ -35,10 +38,11 @@ MAX_PART_TERMS = 500_000
 _UNLIMITED_VOCABULARY = 2**31 - 1
 _FITS_AT_ONCE = 4
 _ENTRIES_AT_ONCE = 1_500_000
+_WITNESS_SLOTS = 1 << 20
 # The size of a full part is estimated from this many of its terms, which is good to a few percent.
 _PROBED_TERMS = 2_000
 
-_TERMS = "lang string, source string, part int, text string, probes array<long>"
+_TERMS = "lang string, source string, part int, witnessed string, others string, probes array<long>"
 _COUNTS = Table({"lang": "string", "source": "string", "term_id": "bigint", "term": "string", "count": "bigint"})
 
 
@@ -69,14 +73,16 @@ def count_terms(docs: DataFrame, min_documents: int, part_terms: int = MAX_PART_
         while some := list(islice(fits, _FITS_AT_ONCE)):
             together(spark, *some)
 
-    with _stored_terms(docs, {}, languages.count(), stride) as whole:
-        held = whole.rows.select("lang", F.explode(F.array_distinct("probes")).alias("term"))
+    stored_terms = partial(_stored_terms, stride=stride, min_documents=min_documents)
+    with stored_terms(docs, {}, languages.count()) as whole:
+        held = whole.rows.select("lang", F.explode("probes").alias("term"))
         kept = held.groupBy("lang", "term").count().where(F.col("count") >= min_documents).groupBy("lang").count()
         parts = kept.select("lang", F.ceil(F.col("count") * stride / part_terms).alias("parts"))
         split = dict(parts.where("parts > 1").collect())
         count_parts(whole, ((row.lang, 1) for row in languages.toLocalIterator() if row.lang not in split))
         if split:
-            with _stored_terms(whole.rows.where(F.col("lang").isin(*split)), split, sum(split.values()), stride) as cut:
+            large = whole.rows.where(F.col("lang").isin(*split)).select(*GROUP, _all_terms().alias("text"))
+            with stored_terms(large, split, sum(split.values())) as cut:
                 count_parts(cut, split.items())
     return groups, _COUNTS.read_or_empty(spark, path)
 
@@ -94,41 +100,84 @@ class _StoredTerms:
 
 
 @contextmanager
-def _stored_terms(docs: DataFrame, split: dict[str, int], parts: int, stride: int) -> Iterator[_StoredTerms]:
-    terms = docs.mapInArrow(partial(_terms_by_part, split=split, stride=stride), _TERMS)
+def _stored_terms(
+    docs: DataFrame, split: dict[str, int], parts: int, stride: int, min_documents: int
+) -> Iterator[_StoredTerms]:
+    terms = docs.mapInArrow(partial(_terms_by_part, split=split, stride=stride, min_documents=min_documents), _TERMS)
     folders = 16 * parts + 1
     terms = terms.withColumn("folder", F.pmod(F.hash("lang", "part"), folders))
     with staged(docs.sparkSession, terms, "terms", ["folder"]) as rows:
         yield _StoredTerms(rows, folders)
 
 
-def _terms_by_part(batches: Iterator[pa.RecordBatch], split: dict[str, int], stride: int) -> Iterator[pa.RecordBatch]:
-    """One row per document and ``part`` of which it holds any term. In ``text``, a space follows each of those terms.
+class _Witnesses:
+    """In how many documents a task has seen each term. One that loses its slot to another counts from 0 again."""
+
+    def __init__(self, enough: int):
+        self._enough, self._slots = enough, np.zeros((_WITNESS_SLOTS, 2), np.int64)
+
+    def mark(self, terms: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Of hashed terms in document order, which are the first in their document and may still lack witnesses."""
+        holders, counts = self._slots.take(terms & (_WITNESS_SLOTS - 1), axis=0).T
+        counts = np.where(holders == terms, counts, 0)
+        lacking = np.flatnonzero(counts < self._enough)
+        lacking = lacking[np.argsort(terms[lacking], kind="stable")]
+        firsts = lacking[_changes(terms[lacking]) | _changes(owners[lacking])]
+        starts = np.flatnonzero(_changes(terms[firsts]))
+        seen, totals = terms[firsts[starts]], counts[firsts[starts]] + np.diff(starts, append=len(firsts))
+        self._slots[seen & (_WITNESS_SLOTS - 1)] = np.column_stack([seen, totals])
+        marked = np.zeros(len(terms), bool)
+        marked[firsts] = True
+        return marked
+
 
-    ``probes`` are the hashes of one in ``stride`` of all distinct terms, from which a vocabulary's size is estimated.
+def _terms_by_part(
+    batches: Iterator[pa.RecordBatch], split: dict[str, int], stride: int, min_documents: int
+) -> Iterator[pa.RecordBatch]:
+    """One row per document and ``part`` of which it holds any term.
+
+    Each occurrence of such a term stands, followed by a space, either in ``witnessed`` or in ``others``. ``probes`` are
+    the witnessed hashes of one in ``stride`` of all distinct terms, from which a vocabulary's size is estimated.
     """
+    witnesses, numbers = _Witnesses(min_documents), {}
     for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        words = split_words(docs["text"], LETTERS)
-        owners, parts = words.owners, np.array([split.get(lang, 1) for lang in docs["lang"].to_pylist()], np.uint64)
+        words, langs = split_words(docs["text"], LETTERS), docs["lang"].to_pylist()
+        owners, parts = words.owners, np.array([split.get(lang, 1) for lang in langs], np.uint64)
+        salts = scramble(np.array([numbers.setdefault(lang, len(numbers)) for lang in langs], np.int64))
+        marked = witnesses.mark((words.hashes ^ salts[owners]).view(np.int64), owners)
         cells = owners << 32 | (words.hashes % parts[owners]).view(np.int64)
         order = np.argsort(cells, kind="stable")
-        cells, hashes, (text, offsets) = cells[order], words.hashes[order], words.spaced(order)
-        bounds = np.append(np.flatnonzero(np.diff(cells, prepend=-1)), len(cells))
-        cells, probes = cells[bounds[:-1]], np.flatnonzero(hashes <= (2**64 - 1) // stride)
+        rows, witnessed, others = cells[order][_changes(cells[order])], order[marked[order]], order[~marked[order]]
+        probes = witnessed[words.hashes[witnessed] <= (2**64 - 1) // stride]
         columns = [
-            *docs.select(GROUP).take(cells >> 32).columns,
-            pa.array(cells & 0xFFFFFFFF, pa.int32()),
-            pa.StringArray.from_buffers(len(cells), pa.py_buffer(offsets[bounds].astype(np.int32)), pa.py_buffer(text)),
-            pa.ListArray.from_arrays(np.searchsorted(probes, bounds).astype(np.int32), hashes[probes].view(np.int64)),
+            *docs.select(GROUP).take(rows >> 32).columns,
+            pa.array(rows & 0xFFFFFFFF, pa.int32()),
+            *(_joined(words, chosen, _bounds(cells[chosen], rows)) for chosen in (witnessed, others)),
+            pa.ListArray.from_arrays(_bounds(cells[probes], rows), words.hashes[probes].view(np.int64)),
         ]
-        yield pa.record_batch(columns, names=[*GROUP, "part", "text", "probes"])
+        yield pa.record_batch(columns, names=[*GROUP, "part", "witnessed", "others", "probes"])
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
+def _bounds(cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.append(np.searchsorted(cells, rows), len(cells)).astype(np.int32)
+
+
+def _joined(words: Words, chosen: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    text, offsets = words.spaced(chosen)
+    buffers = pa.py_buffer(offsets[bounds].astype(np.int32)), pa.py_buffer(text)
+    return pa.StringArray.from_buffers(len(bounds) - 1, *buffers)
 
 
 def _summed_vectors(docs: DataFrame, min_documents: int) -> DataFrame:
     """Fit a vectorizer, and give the non-zero entries of each source's summed vectors with their ``index`` and term."""
-    listed = docs.select("source", F.split(F.rtrim("text"), " ").alias("terms"))
+    witnessed = docs.where("witnessed != ''").select(F.split(F.rtrim("witnessed"), " ").alias("terms"))
+    listed = docs.select("source", F.split(F.rtrim(_all_terms()), " ").alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector")
-    model = vectorizer.setMinDF(min_documents).setVocabSize(_UNLIMITED_VOCABULARY).fit(listed)
+    model = vectorizer.setMinDF(min_documents).setVocabSize(_UNLIMITED_VOCABULARY).fit(witnessed)
     vectors = model.transform(listed).select("source", F.unwrap_udt("vector").alias("vector"))
     by_task = vectors.mapInArrow(_sum_by_source, "source string, index long, count long")
     sums = by_task.repartition("source", "index").groupBy("source", "index").agg(F.sum("count").alias("count"))
@@ -155,5 +204,9 @@ def _sum_by_source(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     release_memory()
 
 
+def _all_terms() -> Column:
+    return F.concat("witnessed", "others")
+
+
 def _label(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.feature import CountVectorizer
 
-from plyscope.llm import divergence
+from plyscope.llm import divergence, term_counts
 from plyscope.llm.divergence import audit_sources
 from tests.llm.support import documents, prose
 
@@ -76,6 +76,19 @@ def test_small_vocabularies_blocks_and_tiles_change_no_figure(spark, corpus):
     assert sum(sizes) > 600 and max(sizes) < 160
 
 
+@pytest.mark.parametrize("slots", [4, 1 << 16])
+def test_the_fit_is_shown_enough_documents_of_every_term_and_no_occurrence_is_lost(corpus, slots):
+    batches = pa.table(list(zip(*corpus)), ["text", "lang", "source"]).to_batches(1)
+    with patch.object(term_counts, "_WITNESS_SLOTS", slots):
+        rows = pa.Table.from_batches(term_counts._terms_by_part(iter(batches), {"de": 3}, 1, 5)).to_pylist()
+    held = Counter((lang, term) for text, lang, _ in corpus for term in set(re.findall("[a-z]+", text.lower())))
+    shown = Counter((row["lang"], term) for row in rows for term in row["witnessed"].split())
+    assert all(min(documents, 5) <= shown[term] <= documents for term, documents in held.items())
+    assert slots < len(held) or shown.total() < 1.1 * sum(min(documents, 5) for documents in held.values())
+    shown.update((row["lang"], term) for row in rows for term in row["others"].split())
+    assert shown == Counter((lang, term) for text, lang, _ in corpus for term in re.findall("[a-z]+", text.lower()))
+
+
 def test_odd_rows(spark):
     rows = [
         (None, None, None),
