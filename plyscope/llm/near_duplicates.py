@@ -7,6 +7,7 @@ similarity of their sets reaches the threshold, and a group is whatever links co
 1. One pass sketches all texts, and documents with equal sets collapse into one.
 2. The chosen-path join links similar sketches, erring on the generous side. These links form *clusters*.
 3. Each cluster's texts are brought together and compared on their full sets, which splits it into the true groups.
+   A large cluster that hangs together only by common wording is first split by its members' rarest shingles.
 
 Only the texts of step 3 are shuffled. Shingles and rows are known by 64-bit hashes, and whole sets by 128-bit ones.
 """
@@ -19,13 +20,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyscope.llm.blocks import Comparison
 from plyscope.llm.chosen_path import Forest, candidate_links
 from plyscope.llm.components import connected_components
-from plyscope.llm.staging import Stage, broadcast_if_small, each_salt, join_listed, salt, salts_met, scratch_tables
+from plyscope.llm.staging import (
+    Stage,
+    broadcast_if_small,
+    each_salt,
+    join_listed,
+    salt,
+    salts_met,
+    scratch_tables,
+    with_group_figures,
+)
 from plyscope.llm.tasks import per_text, slices, unused_name, whole_text
 from plyscope.llm.words import BETWEEN_SPACES, distinct, ngrams, split_words
 from plyscope.sources.scratch import materialized
@@ -34,6 +44,8 @@ from plyscope.sources.scratch import materialized
 _BLOCK_BYTES = 4 << 20
 _LEAVES_PER_BLOCK = 4
 _COLUMNS_AT_ONCE = 2048
+# Texts are copied once for each block of their cluster's strays. Beyond this many, splitting the cluster is cheaper.
+_MOST_STRAY_BLOCKS = 4
 
 
 def duplicate_groups(docs: DataFrame, forest: Forest = Forest(0.8), width: int = 5) -> DataFrame:
@@ -143,7 +155,8 @@ def _leaders(sets: DataFrame, linked: DataFrame) -> DataFrame:
 
 def _confirmed(docs: DataFrame, suspects: DataFrame, forest: Forest, width: int, stage: Stage) -> DataFrame:
     """Rows of ``id`` and ``root`` in which suspects share a root if their full sets connect them."""
-    similar = partial(similar_sets, threshold=Fraction(forest.threshold).limit_denominator(10_000))
+    threshold = Fraction(forest.threshold).limit_denominator(10_000)
+    similar = partial(similar_sets, threshold=threshold)
     comparison = Comparison(partial(shingle_sets, width=width), similar, _BLOCK_BYTES, stage)
     lightest = _BLOCK_BYTES // (_LEAVES_PER_BLOCK * forest.leaf_size)
     members = suspects.select("group", "id", "company", F.greatest("bytes", F.lit(lightest)).alias("weight"))
@@ -153,6 +166,46 @@ def _confirmed(docs: DataFrame, suspects: DataFrame, forest: Forest, width: int,
     compared = comparison.within_blocks(comparison.seated(loaded, crowds))
     if compared.where("root != hub").isEmpty():
         return compared.select("id", "root")
+    unresolved = comparison.unresolved(compared)
+    loose = unresolved.where(F.col("stray_blocks") > _MOST_STRAY_BLOCKS)
+    if loose.isEmpty():
+        return _resolved(comparison, compared, unresolved)
+    tight, scattered = (with_group_figures(compared, loose, how) for how in ("left_anti", "left_semi"))
+    regrouped = stage(scattered.drop("group").join(_prefix_groups(scattered, threshold, width, stage), "id"))
+    crowds = comparison.crowds(regrouped, F.expr("max(struct(id = hub, root = hub, id)).id"))
+    again = comparison.within_blocks(comparison.seated(regrouped.select(loaded.columns), crowds))
+    return _resolved(comparison, tight, unresolved).union(_resolved(comparison, again, comparison.unresolved(again)))
+
+
+def _resolved(comparison: Comparison, compared: DataFrame, unresolved: DataFrame) -> DataFrame:
     small, crowded = (compared.where(f"hub is {state}").select("id", "root") for state in ("null", "not null"))
-    links = crowded.union(comparison.across_blocks(compared, comparison.unresolved(compared)))
-    return small.union(connected_components(links, stage))
+    links = crowded.union(comparison.across_blocks(compared, unresolved))
+    return small.union(connected_components(links, comparison.stage))
+
+
+def _prefix_groups(members: DataFrame, threshold: Fraction, width: int, stage: Stage) -> DataFrame:
+    """A new ``group`` for each ``id`` that may have a partner, by prefix and position filters (Xiao et al., 2008).
+
+    With shingles in order of rarity, two sets overlap by no more than the *rest* of each from the first one that they
+    share. So a shingle connects only those of its holders whose rest is long enough, and no link runs between groups.
+    """
+    shingles = per_text(partial(_signed_sets, width=width), "array<long>", once=True).alias("shingles")
+    sets = members.withColumnRenamed("payload", "text").select("group", "id", shingles)
+    held = sets.withColumn("size", F.size("shingles").cast("long")).withColumn("shingle", F.explode("shingles"))
+    held = stage(held.select("id", "size", F.xxhash64("group", "shingle").alias("root"), salt("id").alias("salt")))
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "root")
+    ranked = _per_shingle(held, F.count("*").alias("holders")).withColumn("rest", F.row_number().over(commonest_first))
+    (part, whole), rest, size = threshold.as_integer_ratio(), F.col("rest").cast("long"), F.col("size")
+    prefixes = stage(ranked.where((F.col("holders") > 1) & (rest * whole >= size * part)))
+    enough = rest * (whole + part) >= (size + F.col("smallest")) * part
+    links = _per_shingle(prefixes, F.min("size").alias("smallest")).where(enough).select("id", "root")
+    return connected_components(links, stage).withColumnRenamed("root", "group")
+
+
+def _per_shingle(held: DataFrame, figure: Column) -> DataFrame:
+    figures = held.groupBy("root").agg(figure, salts_met("id").alias("met"))
+    return held.join(figures.withColumn("salt", each_salt("met")).drop("met"), ["root", "salt"])
+
+
+def _signed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    return [shingles.view(np.int64) for shingles in shingle_sets(texts, width)]

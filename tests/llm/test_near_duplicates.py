@@ -70,6 +70,24 @@ def test_hot_groups_are_exact_and_never_meet_in_one_block(spark, monkeypatch, br
     assert len(largest) >= MAX_DEPTH // LEVELS_PER_PASS + 3 and max(largest) < 120
 
 
+def test_texts_that_share_only_a_template_do_not_all_meet(spark):
+    rng = random.Random(6)
+    template = prose(rng, 165, vocabulary=10**9)
+    filled = [template + prose(rng, 35, vocabulary=10**9) for _ in range(600)]
+    # Each twin lacks exactly a fifth of the longer one's shingles, which are that one's rarest.
+    twins = [words + prose(rng, 49, vocabulary=10**9) for words in filled[:30]]
+    connect, texts_seated = Comparison._connect, []
+
+    def counted(comparison, seats, *precedence):
+        texts_seated.append(seats.count() if dict(seats.dtypes)["payload"] == "string" else 0)
+        return connect(comparison, seats, *precedence)
+
+    with patch.object(Comparison, "_connect", counted):
+        groups = assert_exact_groups(spark, [*map(" ".join, filled + twins)], Forest(0.8, leaf_size=10))
+    assert [groups[600 + number] for number in range(30)] == list(range(30))
+    assert 600 < sum(texts_seated) < 800
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.99])
 def test_the_forest_reaches_its_recall_at_the_threshold_and_the_last_depth(recall):
     forest, pairs = Forest(0.8, recall), 3000
