@@ -16,10 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plyscope.functions.bins import EqualBins
 from plyscope.functions.clocks import clock_delta
+from plyscope.functions.labels import player_elo, time_control_type
 from plyscope.functions.sharpness import total_chance
 from plyscope.operators import tallies
 from plyscope.operators.changes import with_sign
-from plyscope.operators.moves import only_time_controls, with_judgement, with_labels
+from plyscope.operators.moves import only_time_controls, with_judgement
 from plyscope.operators.reports import SHARPNESS_BINS, THINK_TIME_BINS
 from plyscope.operators.tallies import COUNTS, add_up
 from plyscope.schemas import game_key
@@ -64,7 +65,11 @@ def start_rating_counts(moves: DataFrame, output: str, interval: str | None = No
 
     The changes of a table say themselves what they replace, so following them takes no state per game.
     """
-    labelled = tallies.with_rating_bin(with_labels(moves)).select("*", tallies.rating_category())
+    labels = {
+        "time_control_type": time_control_type(F.col("time_control")),
+        "player_elo": player_elo(F.col("turn"), F.col("white_elo"), F.col("black_elo")),
+    }
+    labelled = tallies.with_rating_bin(with_judgement(moves).withColumns(labels)).select("*", tallies.rating_category())
     if "sign" not in moves.columns:
         labelled = latest_moves(labelled, ["time_control_type", "category", "judgement"], difference)
     counts = add_up(_signed_tallies(labelled), "time_control_type", "category")
