@@ -109,8 +109,11 @@ class IndexedArchives:
         extents = best_rows(self._beside(_EXTENTS, "extents"), ["archive_id"], ["end", "size"]).drop("size")
         ends = index.selectExpr("archive_id", "game_no - 1 as game_no", "game_offset as `end`", "false as is_open")
         present = salted_lookup(index, archive_ids(self.spark, self.path), "archive_id", "left_semi")
-        ends, end = ends.unionByName(extents), F.col("end")
-        spans = present.where(selection.contains()).join(ends.where(end >= selection.lowest), ["archive_id", "game_no"])
+        game, end = ["archive_id", "game_no"], F.col("end")
+        # A stop can have left an extent behind the index, which then knows better.
+        ends = ends.unionByName(extents).where(end >= selection.lowest).groupBy(game)
+        ends = ends.agg(F.max(end).alias("end"), F.min("is_open").alias("is_open"))
+        spans = present.where(selection.contains()).join(ends, game)
         damaged = F.raise_error(f"The offsets in {self.index_path} do not rise; repair the index first.")
         return spans.withColumn("end", F.when(end > F.col("game_offset"), end).otherwise(damaged))
 

@@ -207,3 +207,22 @@ def test_an_index_that_was_cut_back_is_completed(spark, tmp_path):
     indexed.update()
     spans = sorted(indexed.spans().select("game_no", "game_offset", "end", "is_open").collect())
     assert spans == [(number, number * GAME_BYTES, (number + 1) * GAME_BYTES, False) for number in range(9)]
+
+
+def test_a_stop_between_the_index_and_its_extents_repeats_no_game(spark, tmp_path):
+    indexed = IndexedArchives(spark, str(tmp_path), f"{tmp_path}/index")
+    (tmp_path / "a.pgn").write_text(GAMES[0][:100])
+    indexed.update()
+    (tmp_path / "a.pgn").write_text("".join(GAMES[:3]))
+    with stop_before_write("index_extents"):
+        indexed.update()
+    indexed.update(Selection(1))
+    assert indexed.spans(Selection(1)).select("game_no", "end", "is_open").collect() == [(0, GAME_BYTES, False)]
+
+
+def test_an_index_whose_offsets_fall_is_refused(spark, tmp_path):
+    (tmp_path / "a.pgn").write_text("".join(GAMES[:4]))
+    index = archives.build_index(spark, str(tmp_path), f"{tmp_path}/index")
+    OFFSET_INDEX.replace(index.replace(2 * GAME_BYTES, 0, ["game_offset"]), f"{tmp_path}/index")
+    with pytest.raises(Exception, match="repair the index"):
+        IndexedArchives(spark, str(tmp_path), f"{tmp_path}/index").spans().collect()
