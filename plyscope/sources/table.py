@@ -5,7 +5,8 @@
 - :meth:`Table.replace` is for tables that a stop must not damage. It adds a folder ``N-snapshot`` that supersedes all
   earlier ones, and leaves those for :func:`superseded` to list.
 
-The last two write into a hidden folder and rename it when it is complete. A table has one writer at a time.
+The last two write into a hidden folder and rename it when it is complete. A table has one writer at a time. What a
+writer has to say about a table stands in the names of empty files such as ``_EDITION-...``, which readers pass over.
 """
 
 import dataclasses

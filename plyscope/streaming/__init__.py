@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Each ``start_*`` function takes a streaming DataFrame and an output folder and returns the running query. Without an
-``interval`` it works off what has arrived and stops; with one, such as ``"5 minutes"``, it keeps running. Progress is
-saved below the output folder, and a batch that is repeated after a failure changes nothing. No row is too late.
+``interval`` it works off what has arrived and stops; with one, such as ``"5 minutes"``, it keeps running. Progress and
+state are saved below the output folder, and a batch that is repeated after a failure changes nothing. No row is too
+late.
 """
