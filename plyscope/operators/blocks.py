@@ -29,8 +29,9 @@ def only_blocks(blocks: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def new_sizes(blocks: DataFrame, places: DataFrame) -> DataFrame:
     """The key and ``bytes`` of each block that has no place yet."""
-    unplaced = blocks.select(*BLOCK_KEY).join(places, BLOCK_KEY, "left_anti")
-    return only_blocks(blocks, unplaced).selectExpr(*BLOCK_KEY, "bigint(octet_length(content)) as bytes")
+    if places.inputFiles():
+        blocks = only_blocks(blocks, blocks.select(*BLOCK_KEY).join(places, BLOCK_KEY, "left_anti"))
+    return blocks.selectExpr(*BLOCK_KEY, "bigint(octet_length(content)) as bytes")
 
 
 def new_places(sizes: DataFrame, places: DataFrame) -> DataFrame:

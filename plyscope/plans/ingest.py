@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plyscope.operators import annotations, checkpoints, scoring
 from plyscope.operators.games import distinct_games
 from plyscope.operators.validation import OK, check_games
+from plyscope.plans.concurrency import together
 from plyscope.plans.lake import Lake, open_lake, reset_records
 from plyscope.plans.scoring import Scores, scores_for, silver_of
 from plyscope.schemas import GAME_KEY
@@ -60,13 +61,22 @@ def ingest_archives(
         index_path = index_path or f"{output}/index"
     games = read_games(spark, archives_path, Selection(max_games))
     with staged(spark, check_games(games, "game_no"), "checked") as checked:
-        if index_path and not is_stored(spark, index_path):
-            all_games = checked if max_games is None else read_games(spark, archives_path, text=False)
-            OFFSET_INDEX.replace(index_entries(all_games), index_path)
-        silver = layout.overwrite(silver_of(checked, scores), f"{output}/silver")
-        note_game_sizes(checked, F.array_size("moves"), f"{output}/silver")
-        reset_records(silver, output)
-        QUARANTINE.overwrite(scoring.games_left_out(checked, silver), f"{output}/quarantine")
+
+        def store_index() -> None:
+            if index_path and not is_stored(spark, index_path):
+                all_games = checked if max_games is None else read_games(spark, archives_path, text=False)
+                OFFSET_INDEX.replace(index_entries(all_games), index_path)
+
+        def store_silver() -> DataFrame:
+            return layout.overwrite(silver_of(checked, scores), f"{output}/silver")
+
+        silver, _ = together(spark, store_silver, store_index)
+        together(
+            spark,
+            lambda: QUARANTINE.overwrite(scoring.games_left_out(checked, silver), f"{output}/quarantine"),
+            lambda: note_game_sizes(checked, F.array_size("moves"), f"{output}/silver"),
+            lambda: reset_records(silver, output),
+        )
     return silver
 
 
