@@ -21,11 +21,12 @@ def build_index(spark: SparkSession, archives_path: str, index_path: str) -> Dat
     The entries of the scanned archives are replaced and those of other archives are kept.
     """
     archives = IndexedArchives(spark, archives_path, index_path)
-    entries = index_entries(read_games(spark, archives_path, text=False))
-    if is_stored(spark, index_path):
+    if rebuilt := is_stored(spark, index_path):
+        archives.forget()
+    entries = index_entries(read_games(spark, archives_path, text=False, segments=archives.place_segments()))
+    if rebuilt:
         stored, scanned = OFFSET_INDEX.read(spark, index_path), archive_ids(spark, archives_path)
         entries = entries.unionByName(salted_lookup(stored, scanned, "archive_id", "left_anti", by="entry_no"))
-        archives.forget()
     return together(spark, lambda: OFFSET_INDEX.replace(entries, index_path), archives.place_blocks)[0]
 
 

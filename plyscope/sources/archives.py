@@ -23,9 +23,10 @@ from plyscope.operators.splitting import leading_chunks, split_games
 from plyscope.sources import filesystem
 from plyscope.sources.catalog import ARCHIVE_BLOCKS
 from plyscope.sources.packed import Boundary, last_bzip2_block, unpack
+from plyscope.sources.segments import SEGMENTS, compressed_anew, find_segments, in_parts, with_last_boundary
 from plyscope.sources.table import Table
 
-# Plain and bzip2 files are read in parallel. The other codecs cannot be split, so one task unpacks each such file.
+# Plain and bzip2 files are read in parallel, and so are the members of the others. One task unpacks each such member.
 PGN_SUFFIXES = (".pgn", ".pgn.bz2", ".pgn.gz", ".pgn.zst")
 
 BLOCK_BYTES = 1 << 20
@@ -68,29 +69,39 @@ class Selection:
         return min(guesses, default=math.inf) + 4 * _GAME_BYTES
 
 
-def read_games(spark: SparkSession, path: str, selection: Selection = Selection(), text: bool = True) -> DataFrame:
+def read_games(
+    spark: SparkSession,
+    path: str,
+    selection: Selection = Selection(),
+    text: bool = True,
+    segments: DataFrame | None = None,
+) -> DataFrame:
     """The :func:`~plyscope.operators.splitting.split_games` of a PGN file, a folder of them, or a table of blocks.
 
     Of each archive, little more than the part up to the last selected game is read. To skip the part before the first
-    as well, use :class:`~plyscope.sources.indexed.IndexedArchives`.
+    as well, use :class:`~plyscope.sources.indexed.IndexedArchives`. ``segments`` are as in :func:`split_files`.
     """
     if holds_files(spark, path):
-        games = split_files(path, archive_files(spark, path), selection, text)
+        games = split_files(path, archive_files(spark, path), selection, text, segments)
     else:
         games = split_games(leading_blocks(ARCHIVE_BLOCKS.read(spark, path), selection), text)
     return games.where(selection.contains())
 
 
-def split_files(path: str, files: DataFrame, selection: Selection, text: bool) -> DataFrame:
+def split_files(
+    path: str, files: DataFrame, selection: Selection, text: bool, segments: DataFrame | None = None
+) -> DataFrame:
     """The games of some of the :func:`archive_files`, at least up to the first one beyond the selection.
 
     If the files have a ``start`` and a ``first_game``, they are cut from the game of that offset and number on.
+    Compressed files may also have an ``end``, beyond which no game is wanted. They are entered through their
+    :mod:`~plyscope.sources.segments`, which are looked for here if whole files are wanted and the caller has none.
     """
     resumed = "start" in files.columns
     starts = files if resumed else files.selectExpr("*", "0L as start", "0L as first_game")
     games, packed = _split_plain(_far_enough(starts.where(is_plain()), selection), text), starts.where(~is_plain())
     if not packed.isEmpty():
-        games = games.unionByName(split_games(_unpacked(path, packed, selection), text))
+        games = games.unionByName(split_games(_unpacked(path, packed, selection, segments), text))
     return placed(games, starts) if resumed else games
 
 
@@ -152,11 +163,22 @@ def new_blocks(spark: SparkSession, path: str, taken: DataFrame) -> DataFrame:
     files = archive_files(spark, path).join(ends, "archive_id", "left").fillna(0)
     if shrunk := files.where(is_plain() & (F.col("size") < F.col("start"))).first():
         raise ValueError(f"{shrunk.uri} is shorter than the {shrunk.start} bytes that were read from it before.")
-    unpacked = _by_file(files.where(~is_plain() & (F.col("size") != F.col("packed_size"))))
+    grown = files.where(~is_plain() & (F.col("size") != F.col("packed_size"))).selectExpr("*", "bigint(null) as `end`")
+    unpacked = _spread(in_parts(grown, find_segments(grown, _open), BLOCK_BYTES))
     fetched = _fetched(_byte_ranges(files.where(is_plain()), F.col("next_block")))
     return unpacked.mapInArrow(_unpack_rest, TAKEN_BLOCKS.schema).unionByName(fetched, allowMissingColumns=True)
 
 
+def further_segments(files: DataFrame, segments: DataFrame) -> DataFrame:
+    """The :mod:`~plyscope.sources.segments` that some of the :func:`archive_files` have beyond the known ones."""
+    return find_segments(with_last_boundary(files.where(~is_plain()), segments), _open)
+
+
+def repacked_files(files: DataFrame, segments: DataFrame) -> DataFrame:
+    """The ``archive_id`` of those of the :func:`archive_files` that their known segments no longer fit."""
+    return compressed_anew(files, segments, _open)
+
+
 def is_plain() -> Column:
     """Whether one of the :func:`archive_files` is uncompressed."""
     return F.col("uri").endswith(".pgn")
@@ -225,11 +247,22 @@ def _split_plain(files: DataFrame, text: bool) -> DataFrame:
     return split_games(ranges, text, lambda block: read_range(block.uri, block.byte, block.bytes), tasks_for(ranges))
 
 
-def _unpacked(path: str, files: DataFrame, selection: Selection) -> DataFrame:
-    """The blocks of compressed files from their ``start`` on. Many tasks share a bzip2 file of which much is wanted."""
-    shared = F.col("uri").endswith(".bz2") & (F.col("start") == 0) & F.lit(selection.reach() > _TASK_BYTES)
-    unpack_all = partial(_unpack_selected, selection=selection)
-    blocks = _by_file(files.withColumn("shared", shared)).mapInArrow(unpack_all, ARCHIVE_BLOCKS.schema)
+def _unpacked(path: str, files: DataFrame, selection: Selection, segments: DataFrame | None) -> DataFrame:
+    """The blocks of compressed files from their ``start`` on. Spark itself splits a bzip2 file of which much is wanted.
+
+    Where a selection ends shows only while a file is unpacked, so one task goes on from the first part until it does.
+    """
+    whole, end = selection.reach() == math.inf, F.col("end") if "end" in files.columns else F.lit(None).cast("bigint")
+    much = F.coalesce(end > _TASK_BYTES, F.lit(selection.reach() > _TASK_BYTES))
+    shared = F.col("uri").endswith(".bz2") & (F.col("start") == 0) & much
+    origin = dict.fromkeys(["packed_boundary", "plain_boundary", "next_block"], F.lit(0).cast("bigint"))
+    files = files.withColumns(origin | {"end": end, "shared": shared})
+    if segments is None:
+        segments = find_segments(files.where(~shared), _open) if whole else SEGMENTS.scan(files.sparkSession, [])
+    parts = in_parts(files.where(~shared), segments, BLOCK_BYTES)
+    parts = parts if whole else parts.where("is_first").drop("end")
+    parts = _spread(parts.unionByName(files.where(shared), allowMissingColumns=True))
+    blocks = parts.mapInArrow(partial(_unpack_selected, selection=selection), ARCHIVE_BLOCKS.schema)
     # These are among the files that Spark's driver has just listed.
     if uris := [row.uri for row in files.where(shared).select("uri").collect()]:
         lines = files.sparkSession.read.text(_pattern(path), lineSep="\n", pathGlobFilter="*.bz2")
@@ -240,8 +273,9 @@ def _unpacked(path: str, files: DataFrame, selection: Selection) -> DataFrame:
     return blocks
 
 
-def _by_file(files: DataFrame) -> DataFrame:
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "archive_id")
+def _spread(parts: DataFrame) -> DataFrame:
+    tasks = tasks_for(parts.selectExpr("coalesce(`end` - start, size - packed_boundary) as bytes"))
+    return parts.repartition(max(tasks, parts.sparkSession.sparkContext.defaultParallelism), "archive_id", "next_block")
 
 
 def _unpack_selected(batches: Iterator[pa.RecordBatch], selection: Selection) -> Iterator[pa.RecordBatch]:
@@ -256,21 +290,21 @@ def _unpack_selected(batches: Iterator[pa.RecordBatch], selection: Selection) ->
                     yield _block(file["archive_id"], 2 * file["size"] + BLOCK_BYTES, b"\n")
         elif selection.reach() < math.inf:
             contents = leading_chunks(contents, games - file["first_game"], highest - file["start"])
-        for block_no, content in enumerate(contents, -1):
+        for block_no, content in enumerate(contents, file["next_block"] - 1):
             yield _block(file["archive_id"], block_no, content)
 
 
 def _unpack_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file in _rows(batches):
-        blocks = _unpack(file, Boundary(file["packed_boundary"], file["plain_boundary"]))
-        for block_no, (content, boundary) in enumerate(blocks, file["next_block"]):
+        for block_no, (content, boundary) in enumerate(_unpack(file), file["next_block"]):
             values = file["archive_id"], block_no, content, len(content), file["size"], *boundary
             yield pa.RecordBatch.from_pylist([dict(zip(TAKEN_BLOCKS.columns, values))])
 
 
-def _unpack(file: dict, boundary: Boundary = Boundary()) -> Iterator[tuple[bytes, Boundary]]:
+def _unpack(file: dict) -> Iterator[tuple[bytes, Boundary]]:
+    suffix, boundary = file["uri"].rpartition(".")[2], Boundary(file["packed_boundary"], file["plain_boundary"])
     with _open(file["uri"]) as opened:
-        yield from unpack(opened, file["uri"].rpartition(".")[2], file["size"], BLOCK_BYTES, file["start"], boundary)
+        yield from unpack(opened, suffix, file["size"], BLOCK_BYTES, file["start"], boundary, file["end"])
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,11 @@
 """Archives together with their stored offset index, through which any game is reached without a scan.
 
-Two small tables lie beside an index. ``<index>_extents`` says how far each archive has been scanned, so that one that
-has not changed is not opened. ``<index>_blocks`` says at which byte each block of a table of blocks begins.
+Small tables lie beside an index. ``<index>_extents`` says how far each archive has been scanned, so that one that
+has not changed is not opened. ``<index>_blocks`` says at which byte each block of a table of blocks begins, and
+``<index>_segments`` where a compressed file can be entered.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -21,17 +23,20 @@ from plyscope.sources.archives import (
     Selection,
     archive_files,
     archive_ids,
+    further_segments,
     holds_files,
     holds_plain_files,
     is_plain,
     leading_blocks,
     placed,
     read_range,
+    repacked_files,
     split_files,
     tasks_for,
 )
 from plyscope.sources.catalog import ARCHIVE_BLOCKS, OFFSET_INDEX
 from plyscope.sources.scratch import staged
+from plyscope.sources.segments import SEGMENTS
 from plyscope.sources.table import Table, is_stored
 
 # The last game that a scan found (-1 if none), where it ended and whether it may go on. ``size`` is the bytes of the
@@ -92,13 +97,25 @@ class IndexedArchives:
             with staged(self.spark, new_sizes(self._blocks() if blocks is None else blocks, places), "sizes") as sizes:
                 _PLACES.append(new_places(sizes, places), self._path_of("blocks"))
 
+    def place_segments(self, files: DataFrame | None = None, extend: bool = True) -> DataFrame:
+        """Bring the :mod:`~plyscope.sources.segments` of these files, or else of all, up to date, and return all known.
+
+        Those of a file that was compressed anew are dropped. Unless they are to ``extend``, none are looked for.
+        """
+        if holds_files(self.spark, self.path) and not self.seeks:
+            files = archive_files(self.spark, self.path) if files is None else files
+            if not (repacked := repacked_files(files, self._segments())).isEmpty():
+                self._drop(repacked, SEGMENTS, "segments", "packed_start")
+            if extend and not (found := further_segments(files, self._segments())).isEmpty():
+                SEGMENTS.append(found, self._path_of("segments"))
+        return self._segments()
+
     def forget(self) -> None:
-        """Drop what the tables beside the index say of these archives, for when they have been indexed anew."""
+        """Drop what the tables beside the index say of these archives, for when they are indexed anew."""
         ids = archive_ids(self.spark, self.path)
-        for table, name, spread in ((_EXTENTS, "extents", "end"), (_PLACES, "blocks", "block_no")):
-            if is_stored(self.spark, self._path_of(name)):
-                others = salted_lookup(self._beside(table, name), ids, "archive_id", "left_anti", by=spread)
-                table.replace(others, self._path_of(name))
+        self._drop(ids, _EXTENTS, "extents", "end")
+        self._drop(ids, _PLACES, "blocks", "block_no")
+        self._drop(ids, SEGMENTS, "segments", "packed_start")
 
     def spans(self, selection: Selection = Selection()) -> DataFrame:
         """Each selected game's key and ``game_no``, the byte at which it ``end``s, and whether it ``is_open``.
@@ -120,8 +137,8 @@ class IndexedArchives:
     def with_text(self, spans: DataFrame) -> DataFrame:
         """Add ``pgn`` to some of the :meth:`spans`, which are read several times and so should be stored.
 
-        Of plain files and blocks, little but those games is read. A compressed file cannot be entered at an offset, so
-        it is unpacked up to the last of them.
+        Of plain files and blocks, little but those games is read. Of a compressed file, the segments from the first
+        of them to the last are unpacked side by side.
         """
         if not holds_files(self.spark, self.path):
             return games_in_blocks(self._blocks(), self._beside(_PLACES, "blocks"), spans)
@@ -130,10 +147,10 @@ class IndexedArchives:
         return games if self.seeks else games.unionByName(self._unpacked_games(files.where(~is_plain()), spans))
 
     def _unpacked_games(self, files: DataFrame, spans: DataFrame) -> DataFrame:
-        stretches = spans.groupBy("archive_id").agg(F.expr("min(game_offset) start"), F.expr("max(game_offset) last"))
+        stretches = spans.groupBy("archive_id").agg(F.min("game_offset").alias("start"), F.max("end").alias("end"))
         wanted = files.join(stretches, "archive_id").withColumn("first_game", F.lit(0))
-        selection = Selection(highest=wanted.agg(F.max("last")).first()[0] or 0)
-        return spans.join(split_files(self.path, wanted, selection, True).select(*GAME_KEY, "pgn"), list(GAME_KEY))
+        games = split_files(self.path, wanted, Selection(), True, self._segments())
+        return spans.join(games.select(*GAME_KEY, "pgn"), list(GAME_KEY))
 
     def _sizes(self) -> DataFrame:
         """Each archive's ``size`` as its extent would have it, and how many of its bytes are ``reachable``."""
@@ -145,7 +162,8 @@ class IndexedArchives:
 
     def _scan(self, due: DataFrame, selection: Selection) -> DataFrame:
         if holds_files(self.spark, self.path):
-            return split_files(self.path, due, selection, text=False)
+            segments = self.place_segments(due, extend=selection.reach() == math.inf)
+            return split_files(self.path, due, selection, False, segments)
         blocks = self._blocks()
         keys = salted_lookup(blocks.select(*BLOCK_KEY), due, "archive_id", "left_semi", by="block_no")
         blocks = only_blocks(blocks, keys)
@@ -158,6 +176,14 @@ class IndexedArchives:
     def _blocks(self) -> DataFrame:
         return ARCHIVE_BLOCKS.read(self.spark, self.path)
 
+    def _segments(self) -> DataFrame:
+        return self._beside(SEGMENTS, "segments")
+
+    def _drop(self, ids: DataFrame, table: Table, name: str, spread: str) -> None:
+        if is_stored(self.spark, self._path_of(name)):
+            others = salted_lookup(self._beside(table, name), ids, "archive_id", "left_anti", by=spread)
+            table.replace(others, self._path_of(name))
+
     def _beside(self, table: Table, name: str) -> DataFrame:
         return table.read_or_empty(self.spark, self._path_of(name))
 

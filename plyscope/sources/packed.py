@@ -8,6 +8,7 @@ import bz2
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,16 +16,20 @@ import zstandard
 
 # For each suffix: how a member can begin, and its decompressor. Parallel zstandard writers add frames to be skipped.
 _FORMATS = {
-    "gz": (b"\x1f\x8b\x08", lambda: zlib.decompressobj(zlib.MAX_WBITS | 16)),
-    "bz2": (b"BZh", bz2.BZ2Decompressor),
+    "gz": (re.compile(rb"\x1f\x8b\x08"), lambda: zlib.decompressobj(zlib.MAX_WBITS | 16)),
+    "bz2": (re.compile(rb"BZh"), bz2.BZ2Decompressor),
     "zst": (
-        (b"\x28\xb5\x2f\xfd", b"\x50\x2a\x4d\x18"),
+        re.compile(rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18"),
         lambda: zstandard.ZstdDecompressor(max_window_size=1 << 31).decompressobj(),
     ),
 }
 
+_MARK_BYTES = 4
 _FEED_BYTES = 1 << 17
 
+# Bytes that begin like a member by chance fail long before they have unpacked to so many.
+_TRIAL_BYTES = 1 << 19
+
 # A bzip2 block begins with this mark, at any bit, and takes less than a megabyte. A member may have no block at all.
 _BLOCK_MARK, _BLOCK_BYTES = b"1AY&SY", 1 << 20
 _EMPTY_MEMBERS = re.compile(rb"(BZh.\x17rE8P\x90\x00{4})+\Z")
@@ -37,33 +42,61 @@ class Boundary(NamedTuple):
     plain: int = 0
 
 
+class DamagedMember(ValueError):
+    """Bytes of a compressed file do not unpack."""
+
+
 def unpack(
-    file: pa.NativeFile, suffix: str, size: int, block_bytes: int, skip: int = 0, boundary: Boundary = Boundary()
+    file: pa.NativeFile,
+    suffix: str,
+    size: int,
+    block_bytes: int,
+    skip: int = 0,
+    boundary: Boundary = Boundary(),
+    stop: int | None = None,
 ) -> Iterator[tuple[bytes, Boundary]]:
-    """What the first ``size`` bytes of a file unpack to after ``skip`` bytes, in blocks, with the last boundary passed.
+    """What the first ``size`` bytes of a file unpack to from ``skip`` to ``stop``, in blocks with the last boundary.
 
     A member that is still being written is read as far as it goes. If none begins at ``boundary``, as when the file was
-    compressed anew, it is read from its start. The last block may be empty.
+    compressed anew, it is read from its start. Only the last block is shorter than ``block_bytes``, and may be empty.
     """
-    beginnings, new_decompressor = _FORMATS[suffix]
-    if not file.read_at(4, boundary.packed).startswith(beginnings):
+    if not begins_member(file, suffix, size, boundary.packed):
         boundary = Boundary()
-    (position, plain), decompressor, block = boundary, new_decompressor(), bytearray()
-    while packed := file.read_at(min(_FEED_BYTES, size - position), position):
-        position += len(packed)
-        while packed:
-            piece, packed = decompressor.decompress(packed), b""
-            block += piece[max(skip - plain, 0) :]
-            plain += len(piece)
-            if decompressor.eof:
-                packed, decompressor = decompressor.unused_data, new_decompressor()
-                boundary = Boundary(position - len(packed), plain)
+    plain, block = boundary.plain, bytearray()
+    for piece, boundary in _pieces(file, suffix, size, boundary):
+        block += piece[max(skip - plain, 0) : None if stop is None else stop - plain]
+        plain += len(piece)
+        if stop is not None and plain >= stop:
+            break
         if len(block) >= block_bytes:
             yield bytes(block), boundary
             block.clear()
     yield bytes(block), boundary
 
 
+def begins_member(file: pa.NativeFile, suffix: str, size: int, place: int) -> bool:
+    """Whether the mark with which a member begins stands at this byte."""
+    return place < size and bool(_FORMATS[suffix][0].match(file.read_at(_MARK_BYTES, place)))
+
+
+def find_member(file: pa.NativeFile, suffix: str, size: int, start: int, stop: int) -> int | None:
+    """The first byte from ``start`` to before ``stop`` at which, by its mark and a trial, a member seems to begin."""
+    window = file.read_at(min(stop + _MARK_BYTES, size) - start, start)
+    for mark in _FORMATS[suffix][0].finditer(window):
+        place = start + mark.start()
+        with suppress(DamagedMember):
+            if place < stop and next(unpack(file, suffix, size, _TRIAL_BYTES, boundary=Boundary(place)))[0]:
+                return place
+    return None
+
+
+def measure_members(file: pa.NativeFile, suffix: str, size: int, start: int, stop: int) -> Boundary | None:
+    """The first boundary from byte ``stop`` on, counting what is unpacked since ``start``. None if none is reached."""
+    with suppress(DamagedMember):
+        return next((end for _, end in _pieces(file, suffix, size, Boundary(start)) if end.packed >= stop), None)
+    return None
+
+
 def last_bzip2_block(file: pa.NativeFile, size: int) -> bytes:
     """What the last block of a bzip2 file of this size unpacks to."""
     tail = _EMPTY_MEMBERS.sub(b"", file.read_at(min(size, _BLOCK_BYTES), max(size - _BLOCK_BYTES, 0)))
@@ -71,3 +104,21 @@ def last_bzip2_block(file: pa.NativeFile, size: int) -> bytes:
     block = min((data[data.rindex(_BLOCK_MARK) :] for data in shifted if _BLOCK_MARK in data), key=len, default=b"")
     # The checksum at the end covers the earlier blocks too, and is left out.
     return bz2.BZ2Decompressor().decompress(b"BZh9" + block[:-4])
+
+
+def _pieces(file: pa.NativeFile, suffix: str, size: int, boundary: Boundary) -> Iterator[tuple[bytes, Boundary]]:
+    """What a file unpacks to from a boundary on, in pieces that end where members do, with the last boundary passed."""
+    new_decompressor = _FORMATS[suffix][1]
+    (position, plain), decompressor = boundary, new_decompressor()
+    while position < size and (packed := file.read_at(min(_FEED_BYTES, size - position), position)):
+        position += len(packed)
+        while packed:
+            try:
+                piece, packed = decompressor.decompress(packed), b""
+            except (OSError, zlib.error, zstandard.ZstdError) as error:
+                raise DamagedMember(f"The {suffix} member at byte {boundary.packed} is damaged: {error}") from error
+            plain += len(piece)
+            if decompressor.eof:
+                packed, decompressor = decompressor.unused_data, new_decompressor()
+                boundary = Boundary(position - len(packed), plain)
+            yield piece, boundary

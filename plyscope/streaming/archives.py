@@ -34,7 +34,7 @@ def follow_archives(spark: SparkSession, archives_path: str, scores: Scores, out
     """Take in what is new in a folder of PGN files or a table of blocks, and return when up to date.
 
     Spark's file streams do not see a file grow, so the new bytes of files are first added to ``<output>/landing``.
-    A compressed file is unpacked by one task, from the last member that an earlier run had not seen whole.
+    Of a compressed file, the members that no earlier run has seen whole are unpacked side by side.
     """
     if holds_files(spark, archives_path):
         landing = f"{output}/landing"

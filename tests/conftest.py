@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from plyscope.sources import archives
 from tests import samples
 
 CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -56,3 +57,34 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_data", "awkward_data"])
 def data(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def bytes_read(tmp_path, monkeypatch):
+    """A function that tells how many bytes tasks have read from PGN files since it was last called."""
+    log, open_file = tmp_path / "reads.log", archives._open
+    log.touch()
+
+    class Counted:
+        def __init__(self, uri):
+            self.file = open_file(uri)
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *failure):
+            self.file.close()
+
+        def read_at(self, size, start):
+            content = self.file.read_at(size, start)
+            with log.open("a") as noted:
+                print(len(content), file=noted)
+            return content
+
+    def since_last_call() -> int:
+        total = sum(map(int, log.read_text().split()))
+        log.write_text("")
+        return total
+
+    monkeypatch.setattr(archives, "_open", Counted)
+    return since_last_call

@@ -35,37 +35,6 @@ LARGE, GAME_BYTES = "".join(GAMES).encode(), len(GAMES[0])
 LATE = Selection(lowest=3900 * GAME_BYTES, highest=3909 * GAME_BYTES)
 
 
-@pytest.fixture
-def bytes_read(tmp_path, monkeypatch):
-    """A function that tells how many bytes tasks have read from PGN files since it was last called."""
-    log, open_file = tmp_path / "reads.log", source._open
-    log.touch()
-
-    class Counted:
-        def __init__(self, uri):
-            self.file = open_file(uri)
-
-        def __enter__(self):
-            return self
-
-        def __exit__(self, *failure):
-            self.file.close()
-
-        def read_at(self, size, start):
-            content = self.file.read_at(size, start)
-            with log.open("a") as noted:
-                print(len(content), file=noted)
-            return content
-
-    def since_last_call() -> int:
-        total = sum(map(int, log.read_text().split()))
-        log.write_text("")
-        return total
-
-    monkeypatch.setattr(source, "_open", Counted)
-    return since_last_call
-
-
 def write_blocks(path: Path, content: bytes, readable: range = range(1 << 40), size: int = 50_000) -> None:
     """One archive with a row group for each block. Blocks wholly outside the ``readable`` bytes are damaged."""
     starts = range(0, len(content), size)
