@@ -46,6 +46,19 @@ def best_scores(known: DataFrame) -> DataFrame:
     return best_rows(search_scores(known), ["position_key"], schemas.SEARCH_PRECEDENCE)
 
 
+def better_scores(arrived: DataFrame, table: DataFrame) -> DataFrame:
+    """The :func:`best_scores` that change a score table, and whether each ``replaces`` a score or adds a position.
+
+    Their positions are sent to the table's buckets, and only the scores found there are shuffled.
+    """
+    search = F.struct(*schemas.SEARCH_PRECEDENCE)
+    # Unlike an outer join, a semi join is pushed down to each of the table's folders.
+    rivals = table.join(arrived.select("position_key").hint("merge"), "position_key", "left_semi")
+    held = rivals.select("position_key", search.alias("held"))
+    compared = arrived.join(held, "position_key", "left").withColumn("replaces", F.isnotnull("held"))
+    return compared.where(~F.col("replaces") | (search > F.col("held"))).drop("held")
+
+
 def scored_positions(known: DataFrame) -> DataFrame:
     """The ``position_key`` of each position that has a score in the engine's log or in a score table."""
     return (known if is_score_table(known) else known.where(_succeeded())).select("position_key").distinct()

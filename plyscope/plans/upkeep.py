@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyscope.operators.changes import newer_copies, signed_changes
-from plyscope.operators.scoring import search_scores
+from plyscope.operators.scoring import best_scores, better_scores
 from plyscope.operators.skew import best_rows, narrow_to
-from plyscope.schemas import DELIVERY, SEARCH_PRECEDENCE, game_key, move_key
+from plyscope.schemas import DELIVERY, game_key, move_key
+from plyscope.sources.bucketing import session_buckets, stored_buckets
 from plyscope.sources.catalog import (
     DELIVERED_SILVER,
     MERGED_SILVER,
@@ -22,7 +23,10 @@ from plyscope.sources.catalog import (
 )
 from plyscope.sources.scratch import staged
 from plyscope.sources.sizes import note_game_sizes
-from plyscope.sources.table import is_stored, last_write, writes_after
+from plyscope.sources.table import current_folders, is_stored, last_write, writes_after
+
+# A score table consists of at most this many folders, each with a file per bucket.
+MAX_SCORE_FOLDERS = 8
 
 
 def consolidate_silver(
@@ -54,13 +58,14 @@ def merge_silver(delivered: DataFrame, path: str, loads: int = 1, feed_path: str
 def merge_scores(log: DataFrame, path: str, loads: int = 1) -> DataFrame:
     """Merge the engine's log, in so many ``loads``, into a table with the best search of each position.
 
-    The table is bucketed by position, so an ingest that looks scores up in it never shuffles it.
+    The table is bucketed by position, so neither a merge nor an ingest that looks scores up in it shuffles it. A load
+    that only adds positions is appended, and one that changes nothing writes nothing. The table is written anew,
+    bucket by bucket, when a score is replaced or it has ``MAX_SCORE_FOLDERS``. To change its number of buckets, which
+    does shuffle it, merge new searches in a session with that many shuffle partitions.
     """
-    merged = POSITION_SCORES.read_or_empty(log.sparkSession, path)
     for load in loads_by_time(log, "scored_at", loads):
-        searches = search_scores(load).unionByName(merged)
-        merged = POSITION_SCORES.replace(best_rows(searches, ["position_key"], SEARCH_PRECEDENCE), path)
-    return merged
+        _merge_searches(best_scores(load), path)
+    return POSITION_SCORES.read(log.sparkSession, path)
 
 
 def loads_by_time(backlog: DataFrame, time: str, loads: int) -> list[DataFrame]:
@@ -79,6 +84,26 @@ def _measured(silver: DataFrame, path: str) -> DataFrame:
     return silver
 
 
+def _merge_searches(arrived: DataFrame, path: str) -> None:
+    spark = arrived.sparkSession
+    folders, buckets = current_folders(spark, path), session_buckets(spark)
+    if not folders:
+        POSITION_SCORES.replace(arrived, path)
+        return
+    merged = POSITION_SCORES.scan(spark, folders)
+    has_room = len(folders) < MAX_SCORE_FOLDERS and stored_buckets(spark, folders[0]) == buckets
+    with staged(spark, better_scores(arrived, merged), "scores") as better:
+        if better.isEmpty():
+            return
+        if has_room and better.where("replaces").isEmpty():
+            POSITION_SCORES.append(better, path)
+        else:
+            # Both halves are partitioned like the buckets, which a union preserves, so the write needs no shuffle.
+            kept = merged.join(better.hint("merge"), "position_key", "left_anti")
+            added = better.drop("replaces").repartition(buckets, "position_key")
+            POSITION_SCORES.replace(kept.unionByName(added), path)
+
+
 def _merge_load(load: DataFrame, path: str, feed_path: str) -> None:
     """The feed's batch N leads to the table's snapshot N. If a stop came between the two, that is made up for first."""
     spark = load.sparkSession

@@ -15,6 +15,11 @@ from plyscope.sources import filesystem
 _MARKER = "_BUCKETS-"
 
 
+def session_buckets(spark: SparkSession) -> int:
+    """How many buckets a new folder gets."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_buckets(spark: SparkSession, writer: DataFrameWriter, folder: str, key: str, buckets: int) -> None:
     """Write a new folder. Rows that are partitioned like the buckets give one file for each."""
     with _table_name(spark) as name:

@@ -14,6 +14,7 @@ import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -66,14 +67,16 @@ class Table:
 
     def read_or_empty(self, spark: SparkSession, path: str) -> DataFrame:
         """The current rows, or none if nothing has been written yet."""
-        return self.as_stored(spark, path).scan(spark, _current_folders(spark, path))
+        return self.as_stored(spark, path).scan(spark, current_folders(spark, path))
 
     def scan(self, spark: SparkSession, folders: Sequence[str], base: str | None = None) -> DataFrame:
         """The rows in these folders, which may be partitions of the table at ``base``."""
         if not folders:
             return spark.createDataFrame([], self.schema).where(F.lit(False))
-        if self.bucket_by and len(folders) == 1 and (buckets := bucketing.stored_buckets(spark, folders[0])):
-            return bucketing.read_buckets(spark, self.schema, folders[0], self.bucket_by, buckets)
+        buckets = {folder: bucketing.stored_buckets(spark, folder) for folder in folders if self.bucket_by}
+        if buckets and all(buckets.values()):
+            parts = (bucketing.read_buckets(spark, self.schema, one, self.bucket_by, buckets[one]) for one in folders)
+            return reduce(DataFrame.union, parts)
         options = {"basePath": base} if base else self._lookup(spark, folders[0])
         return self._filled(spark.read.schema(self.schema).options(**options).parquet(*folders))
 
@@ -129,7 +132,7 @@ class Table:
         if not filesystem.exists(spark, folder):
             with filesystem.appearing_whole(spark, folder) as unfinished:
                 if self.bucket_by:
-                    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+                    buckets = bucketing.session_buckets(spark)
                     writer = self.writer(rows.repartition(buckets, self.bucket_by))
                     bucketing.write_buckets(spark, writer, unfinished, self.bucket_by, buckets)
                 else:
@@ -152,13 +155,20 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def stored_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns found in one of a table's files; none if it has no file."""
-    file = next(filter(None, (filesystem.first_file(spark, folder) for folder in _current_folders(spark, path))), None)
+    file = next(filter(None, (filesystem.first_file(spark, folder) for folder in current_folders(spark, path))), None)
     return spark.read.parquet(file).columns if file else []
 
 
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The newest snapshot and the batches after it, or else the table's own folder. A missing table has none."""
+    if has_snapshots(spark, path):
+        return [folder for _, folder in _writes(spark, path)][len(superseded(spark, path)) :]
+    return [path] if filesystem.is_file(spark, path) or filesystem.exists(spark, f"{path}/[!_.]*") else []
+
+
 def is_stored(spark: SparkSession, path: str) -> bool:
     """Whether there is a table at ``path``. Unfinished writes make none."""
-    return bool(_current_folders(spark, path))
+    return bool(current_folders(spark, path))
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
@@ -195,9 +205,3 @@ def journal_location(path: str) -> str:
 def _writes(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     matches = filter(None, map(_WRITE.fullmatch, filesystem.glob(spark, f"{path}/{{batch=*,*-snapshot}}")))
     return sorted((int(match[1] or match[2]), match[0]) for match in matches)
-
-
-def _current_folders(spark: SparkSession, path: str) -> list[str]:
-    if has_snapshots(spark, path):
-        return [folder for _, folder in _writes(spark, path)][len(superseded(spark, path)) :]
-    return [path] if filesystem.is_file(spark, path) or filesystem.exists(spark, f"{path}/[!_.]*") else []
