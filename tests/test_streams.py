@@ -106,6 +106,26 @@ def test_a_repeated_upsert_restores_a_bucket_that_a_stop_tore(spark, tmp_path):
     assert sorted(pq.read_table(path)["id"].to_pylist()) == [0, 1, 3]
 
 
+def test_new_buckets_are_written_once_and_survive_a_stop(spark, tmp_path):
+    table, path = state.bucketed(Table({"id": "bigint"})), f"{tmp_path}/table"
+    rows = spark.range(6).selectExpr("id", "string(id div 2) as bucket")
+    first, second = rows.where("id < 2"), rows.where("id >= 2")
+    state.upsert(table, path, 0, first, first, feed=True)
+    written = files_below(tmp_path)
+    state.upsert(table, path, 0, first, first, feed=True)
+    assert files_below(tmp_path) == written and not files_below(f"{path}_journal/rows")
+    with pytest.raises(ValueError, match="rewrites its files"):
+        table.stream(spark, path)
+
+    with stop_before_write("table_journal/buckets"):
+        state.upsert(table, path, 1, second, second)
+    shutil.rmtree(f"{path}/bucket=2")
+    state.upsert(table, path, 1, second, second)
+    assert sorted(pq.read_table(path)["id"].to_pylist()) == list(range(6))
+    feed = spark.read.parquet(f"{path}_changes").select("id", "sign")
+    assert sorted(feed.collect()) == [(number, 1) for number in range(6)]
+
+
 def test_archive_ingest(spark, awkward_data, tmp_path):
     def start(blocks: DataFrame, output: str):
         return archives.start_archive_ingest(blocks, load(spark, awkward_data, "engine_scores"), output)
