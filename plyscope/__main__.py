@@ -21,6 +21,7 @@ from plyscope.streaming import reports as streaming_reports
 from plyscope.streaming import tables as streaming_tables
 from plyscope.streaming.archives import follow_archives
 from plyscope.streaming.feeds import follow_silver
+from plyscope.streaming.scores import follow_log, searching_table
 
 Options = argparse.Namespace
 
@@ -62,6 +63,7 @@ _ARGUMENTS = {
     "--row-group-rows": {"type": int, "default": catalog.SILVER.row_group_rows, "help": "the most rows in a row group"},
     "--engine": {"required": True, "type": shlex.split, "help": "the command that starts a UCI engine on an executor"},
     "--search-with": {"dest": "engine", "type": shlex.split, "help": "a UCI engine to fill the gaps of the log"},
+    "--score-table": {"help": "where to keep the best scores of the log between the runs of an engine"},
     "--depth": {"type": int, "default": scoring.DEFAULT_DEPTH, "help": "search depth"},
     "--threads": {"type": int, "default": UciEngine.threads, "help": "threads of each engine process"},
     "--hash-mb": {"type": int, "default": UciEngine.hash_mb, "help": "hash table of each engine process"},
@@ -106,13 +108,13 @@ def _job(*arguments: str) -> Callable:
 
 
 @_job("archives", "log", "output", *_SELECTION, "--checkpoints", "--games-per-step")
-@_job("--index", *_ENGINE, *_LAYOUT)
+@_job("--index", "--score-table", *_ENGINE, *_LAYOUT)
 def _catch_up(spark: SparkSession, options: Options) -> None:
     """Bring silver up to date with the archives, having an engine search whatever the log lacks."""
     ingest.catch_up(
         spark,
         options.archives,
-        scoring.searching_log(options.log, _engine(options), options.depth),
+        _searching(options.log, options),
         options.output,
         options.checkpoints,
         _selection(options),
@@ -132,11 +134,11 @@ def _index(spark: SparkSession, options: Options) -> None:
 
 
 @_job("archives", "index", "scores", "output", *_SELECTION, "--batch-games", "--games-per-step", *_LAYOUT)
-@_job("--search-with", *_SEARCH)
+@_job("--search-with", "--score-table", *_SEARCH)
 def _ingest_indexed(spark: SparkSession, options: Options) -> None:
     """Ingest games at their offsets in the index, in resumable batches, and account for every batch."""
     if options.engine:
-        scores = scoring.searching_log(options.scores, _engine(options), options.depth)
+        scores = _searching(options.scores, options)
     else:
         scores = catalog.read_scores(spark, options.scores)
     how = options.batch_games, _selection(options), options.games_per_step, _layout(options)
@@ -296,6 +298,12 @@ def _stream_scores(spark: SparkSession, options: Options) -> None:
     query.awaitTermination()
 
 
+@_job("log", "output", "--interval")
+def _stream_score_table(spark: SparkSession, options: Options) -> None:
+    """Keep the table of best scores current, reading only the files that the engine's log has gained."""
+    follow_log(spark, options.log, options.output, options.interval).awaitTermination()
+
+
 @_job("target", "landing", "output", "--interval")
 def _stream_silver(spark: SparkSession, options: Options) -> None:
     """Keep gold or a report current as batch files arrive, or as another job changes its silver."""
@@ -322,6 +330,12 @@ def _games(spark: SparkSession, options: Options) -> DataFrame:
     return games if options.max_games is None else first_games(games, options.max_games).drop("game_no")
 
 
+def _searching(log: str, options: Options) -> scoring.Scores:
+    if options.score_table:
+        return searching_table(log, options.score_table, _engine(options), options.depth)
+    return scoring.searching_log(log, _engine(options), options.depth)
+
+
 def _engine(options: Options) -> UciEngine:
     return UciEngine(options.engine, options.threads, options.hash_mb, options.wdl, options=dict(options.option))
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import islice, tee
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,16 @@ _ANSWER = pa.schema(
 Scores = DataFrame | Callable[[DataFrame], DataFrame]
 
 
+class Lookup(Protocol):
+    """A way to find the scores of one step after another in a growing log."""
+
+    def in_reach(self, checked: DataFrame, log: DataFrame) -> DataFrame:
+        """The searches or best scores that stored, checked games can need."""
+
+    def add(self, searches: DataFrame) -> None:
+        """Learn of searches that have just been logged."""
+
+
 class ScoreLookup:
     """Finds the scores for one step after another, at the cost of one shuffle of the log for all of them.
 
@@ -68,7 +79,7 @@ class _SearchingLog:
     scorer: Scorer
     depth: int
     known: DataFrame | None
-    lookup: ScoreLookup | None = None
+    lookup: Lookup | None
 
     def __call__(self, checked: DataFrame) -> DataFrame:
         in_reach = self.lookup.in_reach if self.lookup else scoring.scores_in_reach
@@ -104,16 +115,20 @@ def score_positions(
 
 
 def searching_log(
-    log_path: str, scorer: Scorer, depth: int = DEFAULT_DEPTH, known: DataFrame | None = None
+    log_path: str,
+    scorer: Scorer,
+    depth: int = DEFAULT_DEPTH,
+    known: DataFrame | None = None,
+    lookup: Lookup | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """Scores for an ingest: the log, whose gaps are filled as in :func:`score_positions` when a step meets them."""
-    return _SearchingLog(log_path, scorer, depth, known)
+    return _SearchingLog(log_path, scorer, depth, known, lookup)
 
 
 def for_many_steps(scores: Scores, folder: str) -> Scores:
     """The same scores, but a log is read through a :class:`ScoreLookup` that may write below ``folder``."""
     if isinstance(scores, _SearchingLog):
-        return replace(scores, lookup=ScoreLookup(folder))
+        return replace(scores, lookup=scores.lookup or ScoreLookup(folder))
     if not isinstance(scores, DataFrame) or scoring.is_score_table(scores):
         return scores
     lookup = ScoreLookup(folder)

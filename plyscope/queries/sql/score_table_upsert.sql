@@ -1,11 +1 @@
-SELECT position_key, score_id, search_depth,
-    CASE WHEN cp IS NOT NULL THEN cp WHEN mate > 0 THEN 100000 - mate WHEN mate < 0 THEN -100000 - mate
-        WHEN split_part(position_key, ' ', 2) = 'w' THEN -100000 ELSE 100000
-    END AS cp_score,
-    coalesce(nullif(mate, 0), 'Infinity'::DOUBLE) AS mate_in,
-    if(wins + draws + losses IS NULL, 0, wins) / 1000 AS winning_chance,
-    if(wins + draws + losses IS NULL, 1000, draws) / 1000 AS drawing_chance,
-    if(wins + draws + losses IS NULL, 0, losses) / 1000 AS losing_chance
-FROM engine_scores
-WHERE cp IS NOT NULL OR mate IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY position_key ORDER BY search_depth DESC, score_id DESC) = 1
+SELECT * FROM score_table

@@ -5,16 +5,19 @@ from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from plyscope.operators import scoring, skew
 from plyscope.operators.validation import check_games, explode_positions
-from plyscope.plans import upkeep
+from plyscope.plans import ingest, upkeep
 from plyscope.sources.catalog import load, read_scores
 from plyscope.sources.scratch import materialized
 from plyscope.sources.table import current_folders
+from plyscope.streaming.scores import follow_log, searching_table
 from tests.plain_ingest import position_scores
 from tests.support import files_below, final_plan, plans_run, settings, stop_before_write
+from tests.test_ingest_jobs import ENGINE, club_game
 
 
 def searches(spark, first: int, last: int, depth: int = 14) -> DataFrame:
@@ -88,3 +91,34 @@ def test_a_large_step_does_not_shuffle_a_table_with_appended_positions(spark, aw
     assert first_met_by_stored_scores(final_plan(found)) == {"Join"}
     reached = {row.position_key for row in explode_positions(checked).select("position_key").collect()}
     assert sorted(row.position_key for row in found.collect()) == sorted(reached & position_scores(awkward_data).keys())
+
+
+def test_a_followed_log_is_read_only_where_it_grew_and_a_stop_loses_nothing(spark, tmp_path):
+    log, path = str(tmp_path / "log"), str(tmp_path / "scores")
+    searches(spark, 0, 100).write.parquet(log)
+    follow_log(spark, log, path).awaitTermination()
+    for merged in files_below(log):
+        merged.write_bytes(bytes(merged.stat().st_size))
+    searches(spark, 90, 120, depth=20).write.parquet(log, mode="append")
+    with stop_before_write("scores"):
+        follow_log(spark, log, path).awaitTermination()
+    follow_log(spark, log, path).awaitTermination()
+    assert scores_of(read_scores(spark, path)) == [(key, 14 if key < 90 else 20) for key in range(120)]
+
+    written = set(tmp_path.rglob("*"))
+    follow_log(spark, log, path).awaitTermination()
+    assert set(tmp_path.rglob("*")) == written
+    with pytest.raises(ValueError, match="both input and output"):
+        follow_log(spark, log, f"{log}/scores")
+
+
+def test_catch_ups_keep_one_score_table_and_search_no_position_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 0)
+    archive, path = tmp_path / "a.pgn", tmp_path / "scores"
+    for text in club_game("1. e4"), club_game("1. e4") + club_game("1. e4 e5"):
+        archive.write_text(text)
+        scores = searching_table(f"{tmp_path}/log", str(path), ENGINE)
+        silver = ingest.catch_up(spark, str(archive), scores, f"{tmp_path}/lake")
+    assert sorted(row.move for row in silver.collect()) == ["e4", "e4", "e5"]
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 3
+    assert folder_names(spark, path) == ["000001-snapshot", "batch=2"] and len(pq.read_table(path / "batch=2")) == 1
