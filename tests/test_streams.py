@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
@@ -96,6 +97,19 @@ def test_gold_refresh_rewrites_only_the_buckets_of_a_batch(spark, tmp_path):
     assert sorted(ratios.collect()) == [(1, 0.0), (1, 0.0), (2, 0.0), (2, 0.0), (2, 0.5)]
 
 
+def test_gold_refresh_writes_tensors_to_the_table_alone(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    fens = ["rnbqkbnr/pppppppp/8/8/4P3/8/PPPP1PPP/RNBQKBNR", None, "8/8/8/8/8/8/8/8", "k7/8/8/8/8/8/8/K6Q"]
+    first = [silver_row(ply, game_offset=game, board_fen=fen) for game in (1, 2) for ply, fen in enumerate(fens, 1)]
+    for number, rows in enumerate([first, [silver_row(5, game_offset=2)]]):
+        pq.write_table(arrow_table("silver_moves", rows), landing / f"{number}.parquet")
+        tables.start_gold_refresh(catalog.stream_delivered(spark, str(landing)), output).awaitTermination()
+    assert dict(spark.read.parquet(f"{output}/gold_journal/rows").dtypes)["fen_tensor"] == "string"
+    expected = gold_rows(catalog.read_delivered(spark, str(landing)))
+    assert_same_rows(read_gold(spark, f"{output}/gold"), rows_of(expected), list(GOLD.columns))
+
+
 def test_a_repeated_upsert_restores_a_bucket_that_a_stop_tore(spark, tmp_path):
     table, path = state.bucketed(Table({"id": "bigint"})), f"{tmp_path}/table"
     rows = spark.range(6).selectExpr("id", "if(id < 4, 'a', 'b') as bucket")
@@ -257,6 +271,15 @@ def test_a_game_with_very_many_copies_is_thinned_before_it_reaches_its_state(spa
     assert sorted(row.written_at for row in reduced.collect()) == [-20_001, -20_000, -10_001, -10_000, -1, 0]
 
 
+def test_a_task_answers_only_after_it_has_read_all_its_rows():
+    batches = [pa.record_batch({"game": [name]}) for name in "abc"]
+    arriving = iter(batches)
+    answers = keyed._held_back(arriving)
+    first = next(answers)
+    assert not list(arriving) and [first, *answers] == batches
+    assert not list(keyed._held_back(iter([])))
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward_data, tmp_path):
     moves = load(spark, awkward_data, "silver_moves")
     with feeds.backfill(moves, "batch_file", stored_at=location(awkward_data, "silver_moves")) as stream:
