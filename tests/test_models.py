@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from plyscope.models import embedding, prediction
+from plyscope.models import clusters, embedding, prediction
 from plyscope.models.features import FEATURES
 from plyscope.models.logistic import fit_logistic
 from plyscope.models.moments import Moments
@@ -21,7 +21,7 @@ from plyscope.queries import models, sql, streams
 from plyscope.schemas import MOVE_KEY
 from plyscope.sources.catalog import load
 from tests.samples import frame_of, silver_row, write_data_folder
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 ROW_LABELS = (*MOVE_KEY, "is_error")
 
@@ -200,6 +200,21 @@ def test_clusters_are_a_good_fixed_point_of_k_means(spark, sample_data):
     assert distances[np.arange(len(own)), own].sum() <= 0.8 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_the_tasks_of_k_means_grow_in_number_and_not_in_size(spark, sample_data, monkeypatch):
+    fit, sizes = clusters.KMeans.fit, []
+
+    def measured_fit(k_means, points):
+        sizes.extend(row["count"] for row in points.selectExpr("spark_partition_id() t").groupBy("t").count().collect())
+        return fit(k_means.setMaxIter(1), points)
+
+    monkeypatch.setattr(clusters.KMeans, "fit", measured_fit)
+    monkeypatch.setattr(clusters, "ROWS_PER_TASK", 1_000, raising=False)
+    with settings(spark, {"files.openCostInBytes": 1}):
+        clustered = clusters.cluster_moves(models.model_matrix(spark, sample_data), starts=1)
+    assert sum(sizes) == clustered.count() and max(sizes) <= 2_000
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_classifier_beats_sharpness_on_unseen_games(spark, sample_data, tmp_path):
     scored = jobs.classify_errors(load(spark, sample_data, "silver_moves"), str(tmp_path)).toPandas()
     assert len(scored) == len(expected_frame(sample_data, "silver_upsert")) and scored.probability.between(0, 1).all()
