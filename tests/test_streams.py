@@ -15,14 +15,16 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from plyscope.models.pca import PrincipalComponents
-from plyscope.operators import tallies
+from plyscope.operators import scoring, skew, tallies
 from plyscope.operators.moves import gold_rows, latest_copies
+from plyscope.operators.validation import check_games
 from plyscope.plans import ingest, upkeep
 from plyscope.plans.scoring import searching_log
 from plyscope.queries import models, sql
 from plyscope.settings import STATE_STORE
 from plyscope.sources import catalog
 from plyscope.sources.catalog import GOLD, INGESTED_SILVER, OFFSET_INDEX, load, location, read_gold
+from plyscope.sources.scratch import materialized
 from plyscope.sources.table import Table
 from plyscope.streaming import archives, feeds, keyed, pca, reports, state, tables
 from tests.plain_ingest import archived_games, delivered_games, position_scores
@@ -211,6 +213,24 @@ def test_rescoring(spark, awkward_data, tmp_path):
     assert_ingested(spark, output, delivered_games(awkward_data), position_scores(awkward_data))
 
 
+@pytest.mark.parametrize("broadcast", [skew.MAX_BROADCAST_HASHES, 0])
+def test_rescoring_joins_no_game_that_still_lacks_a_score(spark, awkward_data, monkeypatch, broadcast):
+    checked = materialized(check_games(load(spark, awkward_data, "pgn_games").distinct()), "checked")
+    log, silver_rows, joined = load(spark, awkward_data, "engine_scores"), scoring.silver_rows, []
+    expected = rows_of(silver_rows(checked, scoring.best_scores(log)))
+
+    def counted_silver_rows(games: DataFrame, scores: DataFrame) -> DataFrame:
+        joined.append(games.where("status = 'ok'").count())
+        return silver_rows(games, scores)
+
+    monkeypatch.setattr(scoring, "silver_rows", counted_silver_rows)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", broadcast)
+    with tables._rescored(checked, scoring.search_scores(log).selectExpr("*", "0L as batch_id")) as moves:
+        assert_same_rows(moves, expected)
+    admitted = len({(row["archive_id"], row["game_offset"]) for row in expected})
+    assert joined == [admitted] and admitted < checked.where("status = 'ok'").count()
+
+
 def test_streams_read_the_current_rows_of_the_tables_that_the_jobs_write(spark, awkward_data, tmp_path):
     blocks, log = location(awkward_data, "archive_blocks"), load(spark, awkward_data, "engine_scores")
     for _ in range(2):
