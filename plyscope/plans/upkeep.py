@@ -6,9 +6,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyscope.operators.changes import newer_copies, signed_changes
+from plyscope.operators.audits import game_repeats
+from plyscope.operators.changes import newer_copies, signed_changes, with_sign
 from plyscope.operators.scoring import best_scores, better_scores
-from plyscope.operators.skew import best_rows, narrow_to
+from plyscope.operators.skew import best_rows, split_off
 from plyscope.schemas import DELIVERY, game_key, move_key
 from plyscope.sources.bucketing import session_buckets, stored_buckets
 from plyscope.sources.catalog import (
@@ -105,25 +106,34 @@ def _merge_searches(arrived: DataFrame, path: str) -> None:
 
 
 def _merge_load(load: DataFrame, path: str, feed_path: str) -> None:
-    """The feed's batch N leads to the table's snapshot N. If a stop came between the two, that is made up for first."""
+    """The feed's batch N leads to the table's snapshot N. If a stop came between the two, that is made up for first.
+
+    A few bytes per game tell which games have a move more than once. Only their rows are shuffled and compared.
+    """
     spark = load.sparkSession
     merged, feed = MERGED_SILVER.read_or_empty(spark, path), SILVER_FEED.as_stored(spark, feed_path)
     for batch in writes_after(spark, feed_path, last_write(spark, path)):
-        merged = _with_latest(merged, feed.scan(spark, [batch]).where("sign = 1"), path)
+        merged = MERGED_SILVER.replace(_with_latest(merged, feed.scan(spark, [batch]).where("sign = 1")), path)
     if not is_stored(spark, feed_path):
         # A new feed begins with what the table already holds.
         load, merged = union_moves(load, merged.drop("change_no")), merged.limit(0)
     load, merged = union_moves(load, merged.drop("change_no").limit(0)), union_moves(merged, load.limit(0))
-    games = load.select(*game_key(load)).distinct()
-    with staged(spark, newer_copies(load, narrow_to(merged, games, games.columns, games.count())), "copies") as newer:
-        if not newer.where("changes > 0").isEmpty() or not is_stored(spark, feed_path):
-            SILVER_FEED.append(signed_changes(newer), feed_path, last_write(spark, path) + 1)
-        elif newer.isEmpty():
-            return
-        _with_latest(merged, newer, path)
-
-
-def _with_latest(merged: DataFrame, newer: DataFrame, path: str) -> DataFrame:
+    keys = union_moves(load, merged).select(*move_key(load)).fillna({"turn": False, "fullmove_number": 0})
+    with staged(spark, game_repeats(keys), "repeats") as games:
+        repeated = games.count()
+        rivals, firsts = split_off(load, games, game_key(load), repeated)
+        contested, settled = split_off(merged, games, game_key(load), repeated)
+        added = firsts.withColumn("change_no", F.lit(0).cast("bigint"))
+        with staged(spark, newer_copies(rivals, contested), "copies") as newer:
+            changes = with_sign(added).unionByName(signed_changes(newer))
+            if not is_stored(spark, feed_path) or not changes.isEmpty():
+                SILVER_FEED.append(changes, feed_path, last_write(spark, path) + 1)
+            elif newer.isEmpty():
+                return
+            MERGED_SILVER.replace(union_moves(settled, added, _with_latest(contested, newer)), path)
+
+
+def _with_latest(merged: DataFrame, newer: DataFrame) -> DataFrame:
     newer, key = newer.select(*MERGED_SILVER.having(newer.columns).columns), list(move_key(newer))
     kept = union_moves(merged, newer.limit(0)).join(newer, key, "left_anti")
-    return MERGED_SILVER.replace(kept.unionByName(best_rows(newer, key, list(DELIVERY))), path)
+    return kept.unionByName(best_rows(newer, key, list(DELIVERY)))
