@@ -12,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from plyscope import schemas
+from plyscope.operators import skew
 from plyscope.operators.audits import column_profile
 from plyscope.plans import gold, reports, upkeep
 from plyscope.queries import sql
@@ -179,3 +180,20 @@ def test_merges_in_any_order_and_repeated(spark, awkward_data, tmp_path, source,
     assert len(pq.read_table(max(tmp_path.glob("*-snapshot")))) == merged.count()
     shown = [*schemas.MOVE_KEY, "move", "cp_score", "eval_delta", "winning_chance", "clock", "batch_file"]
     assert_matches_sql(merged.select(shown) if source == "silver_moves" else merged, awkward_data, sql.statement(query))
+
+
+@pytest.mark.parametrize(("broadcast", "ranked_rows"), [(skew.MAX_BROADCAST_HASHES, 2), (0, 22)])
+def test_an_upsert_ranks_only_rival_copies_while_they_are_few(spark, tmp_path, monkeypatch, broadcast, ranked_rows):
+    ranked = []
+
+    def counted_best_rows(rows, *order):
+        ranked.append(rows.count())
+        return skew.best_rows(rows, *order)
+
+    monkeypatch.setattr(upkeep, "best_rows", counted_best_rows)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", broadcast)
+    once = [silver_row(game_offset=game) for game in range(20)]
+    rivals = [silver_row(game_offset=99, batch_file=name) | {"fullmove_number": None} for name in "ab"]
+    merged = upkeep.merge_silver(frame_of(spark, "silver_moves", once + rivals), f"{tmp_path}/silver")
+    assert_same_rows(merged, [*once, rivals[1]])
+    assert ranked == [ranked_rows]
