@@ -6,6 +6,7 @@ from plyscope.operators.audits import game_repeats, repeated_move_keys
 from plyscope.operators.moves import gold_rows
 from plyscope.operators.skew import narrow_to
 from plyscope.schemas import game_key
+from plyscope.settings import FLAT_LISTS, session_defaults
 from plyscope.sources.catalog import GOLD, read_silver
 from plyscope.sources.scratch import staged
 from plyscope.sources.table import publish
@@ -20,7 +21,8 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> DataFra
     """
     silver = read_silver(spark, silver_path)
     with staged(spark, game_repeats(silver), "repeats") as games:
-        gold = GOLD.overwrite(gold_rows(silver, sizes=games), gold_path, [silver_path])
+        with session_defaults(spark, FLAT_LISTS):
+            gold = GOLD.overwrite(gold_rows(silver, sizes=games), gold_path, [silver_path])
         repeats = repeated_move_keys(narrow_to(gold, games, game_key(silver), games.count()))
         publish(repeats, f"{gold_path.rstrip('/')}_repeated_moves")
     return gold

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +12,13 @@ from plyscope.operators import audits, moves, scoring, skew
 from plyscope.operators.skew import running_total, stretch
 from plyscope.operators.tallies import clock_tallies
 from plyscope.operators.validation import check_games, explode_positions
-from plyscope.plans import ingest, upkeep
+from plyscope.plans import gold, ingest, upkeep
 from plyscope.queries import archives, games, models, reports, silver, sql
 from plyscope.sources.catalog import load, location, read_delivered, read_scores
 from plyscope.sources.scratch import materialized
 from tests.plain_ingest import position_scores
 from tests.samples import frame_of, silver_row
-from tests.support import assert_matches_sql, final_plan, plans_run, settings
+from tests.support import assert_matches_sql, files_below, final_plan, plans_run, settings
 
 # Adaptive execution at the scale of a test: nothing is broadcast, and a few kilobytes count as a large partition.
 CLUSTER_IN_MINIATURE = {
@@ -118,6 +119,13 @@ def test_how_often_a_job_scans_silver(spark, awkward_data, job, scans):
     assert sum(len(re.findall(r"Location: .*silver_moves", plan)) for plan in plans) == scans
 
 
+def test_gold_stores_tensors_without_a_group_around_each_entry(spark, awkward_data, tmp_path):
+    gold.build_gold(spark, location(awkward_data, "silver_moves"), f"{tmp_path}/gold")
+    stored = {column.path for file in files_below(tmp_path / "gold") for column in pq.ParquetFile(file).schema}
+    assert {path for path in stored if path.startswith("fen_tensor")} == {"fen_tensor.array"}
+    assert spark.conf.get("spark.sql.parquet.writeLegacyFormat") == "false"
+
+
 def test_any_frequent_position_is_spread_over_tasks_without_adaptive_execution(spark):
     two_knights_out = "r1bqkbnr/pppp1ppp/2n5/4p3/4P3/5N2/PPPP1PPP/RNBQKB1R w KQkq -"
     frequent = F.lit([STANDARD_START.rsplit(" ", 2)[0], two_knights_out])
