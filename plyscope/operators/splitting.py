@@ -39,6 +39,7 @@ _BLANK_LINES = re.compile(rb"\n(?:[ \t\r]*+\n)++")
 # Runs are cut only at multiples of this block number, so a small archive is a single run.
 _RUN_GRAIN = 16
 _ROWS_PER_BATCH = 1_000
+_ROWS_PER_SLICE = 500
 
 # Gives the bytes of a block, which is a named tuple of its columns.
 Fetch = Callable[[tuple], bytes]
@@ -87,6 +88,13 @@ def game_text(content: bytes) -> str:
     return _unmarked(content.rstrip(_BLANK)).decode(errors="replace").replace("\r\n", "\n")
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in short views of their batches, so that only a few at a time are copied into Python objects."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_SLICE):
+            yield batch.slice(start, _ROWS_PER_SLICE)
+
+
 def leading_chunks(chunks: Iterable[bytes], games: float, highest: float) -> Iterator[bytes]:
     """Pass on an archive's bytes until a game has begun after so many ``games``, or after the byte ``highest``."""
     taken, game, offset = [], _OpenGame(), 0
@@ -218,6 +226,11 @@ def _cut_games(blocks: Iterator[tuple], fetch: Fetch, text: bool) -> Iterator[tu
         offset, omitted = offset + omitted + len(piece), 0
 
 
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in in_slices(batches):
+        yield from map(namedtuple("Record", batch.schema.names), *batch.to_pydict().values())
+
+
 def _map_ordered_groups(
     rows: DataFrame, group: Sequence[str], order: str, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:
@@ -225,10 +238,7 @@ def _map_ordered_groups(
     names = [field.split()[0] for field in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def records(batch: pa.RecordBatch) -> Iterator[tuple]:
-            return map(namedtuple("Record", batch.schema.names), *batch.to_pydict().values())
-
-        groups = groupby(chain.from_iterable(map(records, batches)), attrgetter(*group))
+        groups = groupby(_records(batches), attrgetter(*group))
         results = chain.from_iterable(step(members) for _, members in groups)
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.record_batch([pa.array(column) for column in zip(*chunk)], names=names)

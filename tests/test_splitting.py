@@ -3,9 +3,11 @@
 import bz2
 import gzip
 import random
+import tracemalloc
 from codecs import BOM_UTF8
 from urllib.parse import unquote
 
+import pyarrow as pa
 import pytest
 
 from plyscope.operators import splitting
@@ -152,3 +154,15 @@ def test_the_bytes_are_scanned_and_shuffled_once(spark, sample_data):
     plan = final_plan(read_games(spark, f"{sample_data}/archive_blocks.parquet"))
     assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
     assert plan.count("- Exchange") == 3
+
+
+def test_a_batch_of_blocks_is_not_copied_whole():
+    batch = pa.record_batch({"block_no": range(10_001), "content": [b"1. e4 *\n" * 250] * 10_001})
+    tracemalloc.start()
+    try:
+        numbers = [block.block_no for block in splitting._records([batch, batch.slice(0, 0)])]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert numbers == list(range(10_001))
+    assert peak < batch.nbytes / 4
