@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyscope.operators.skew import can_broadcast, running_total, salted_lookup
-from plyscope.operators.splitting import game_text
+from plyscope.operators.splitting import game_text, in_slices
 
 BLOCK_KEY = ["archive_id", "block_no"]
 
@@ -64,14 +64,14 @@ def games_in_blocks(blocks: DataFrame, places: DataFrame, spans: DataFrame) -> D
     pieces = only_blocks(blocks, by_block).join(by_block, BLOCK_KEY).select("block_no", "content", F.inline("pieces"))
     part = F.struct("block_no", F.expr("substring(content, int(skip) + 1, int(take))").alias("content"))
     games = pieces.select(*columns, part.alias("part")).groupBy(columns)
+    in_order = games.agg(F.sort_array(F.collect_list("part"))["content"].alias("parts"))
+    return in_order.mapInArrow(_decode, spans.schema.toNullable().add("pgn", "string"))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [game_text(b"".join(parts)) for parts in batch["parts"].to_pylist()]
-            yield batch.select(columns).append_column("pgn", pa.array(texts, pa.string()))
 
-    in_order = games.agg(F.sort_array(F.collect_list("part"))["content"].alias("parts"))
-    return in_order.mapInArrow(decode, spans.schema.toNullable().add("pgn", "string"))
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        texts = [game_text(b"".join(parts)) for parts in batch["parts"].to_pylist()]
+        yield batch.drop_columns("parts").append_column("pgn", pa.array(texts, pa.string()))
 
 
 def _cells(start: Column, end: Column) -> Column:
