@@ -3,8 +3,12 @@
 Games are split into folds by a hash of their key, so that no model is ever judged on a game it has seen.
 """
 
+import math
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -34,6 +38,9 @@ PIECE_VALUES = {"P": 1, "N": 3, "B": 3, "R": 5, "Q": 9}
 HORIZONS = (1, 2, 6, 16)
 FORECASTS = (*(f"within_{plies}" for plies in HORIZONS), "later")
 
+# Each task sends on the histograms of all the forest's open nodes, however few rows it has. So it gets this many.
+ROWS_PER_TASK = 250_000
+
 # Scores lie between 0 and 1; this unit cuts that range into some 30,000 stretches for exact ranking.
 _SCORE_UNIT = 1e-9
 
@@ -94,64 +101,63 @@ def areas_under_roc(scored: DataFrame, *scores: str) -> DataFrame:
 
 
 def move_sequences(moves: DataFrame, folds: int, length: int = 4) -> DataFrame:
-    """For each move: the boards and clocks of its game so far as ``features``, and when the next error came.
+    """For each move: the boards and clocks of its game so far as a ``features`` vector, and when the next error came.
 
     A ply is described by where both sides' pieces stand, by its scores and by its clock. The features hold the present
     ply, the means over all plies so far, and those means with later plies weighing more; and but for the placement,
     each of the last ``length`` plies. ``plies_to_error`` is null if no error follows; ``horizon`` is the index of its
     class among the ``FORECASTS``.
     """
-    in_order, weights = _in_order(moves), _placement_weights()
-    placement = [F.col("placement")[place] for place in range(weights.shape[1])]
-    white, black = sum(placement[:4]), sum(placement[len(placement) // 2 :][:4])
-    state = {
-        "material": white + black,
-        "material_lead": _for_mover(white - black),
-        "lead": _for_mover(win_chance(F.col("cp_score"))),
-    }
-    per_ply = [*map(F.col, [*state, "total_chance", "swing", "time_spent", "time_left", "player_elo"])]
-    recent = [F.lag(figure, back).over(in_order) if back else figure for back in range(length) for figure in per_ply]
-    so_far, lateness = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.col("ply") ** 3
-    figures = [*per_ply, *placement, F.col("is_error").cast("double")]
-    means = [F.avg(figure).over(so_far) for figure in figures]
-    late_means = [F.try_divide(F.sum(f * lateness).over(so_far), F.sum(lateness).over(so_far)) for f in figures]
-    calm = F.col("ply") - F.coalesce(F.max(F.when(F.col("is_error"), F.col("ply"))).over(so_far), F.lit(0))
+    in_order, key = _in_order(moves), list(move_key(moves))
+    so_far, ply = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.col("ply")
+    lead = _for_mover(win_chance(F.col("cp_score")))
+    calm = ply - F.coalesce(F.max(F.when(F.col("is_error"), ply)).over(so_far), F.lit(0))
     strength = sum(
         F.when(F.col(side) > 0, F.col(side)).otherwise(TYPICAL_RATING) for side in ("white_elo", "black_elo")
     )
-    of_game = F.col("ply"), F.col("time_control"), strength, F.abs("lead"), calm
-    features = _feature_array(*of_game, *placement, *recent, *means, *late_means)
+    readings = lead, *map(F.col, ["total_chance", "swing", "time_spent", "time_left", "player_elo", "is_error"])
+    plies = _timed_moves(moves).select(
+        *key,
+        "ply",
+        (F.row_number().over(in_order) == 1).alias("starts_game"),
+        squares(F.col("board_fen")).alias("board"),
+        _for_mover(F.lit(1.0)).alias("side"),
+        F.coalesce(ply**3, F.lit(0.0)).alias("lateness"),
+        F.coalesce(F.col("is_error") & ply.isNotNull(), F.lit(False)).alias("errs"),
+        F.array(*(reading.cast("double") for reading in readings)).alias("readings"),
+        _feature_array(ply, F.col("time_control"), strength, F.abs(lead), calm),
+    )
 
-    @F.arrow_udf("array<float>")
-    def placed(boards: pa.Array) -> pa.Array:
-        sums = tensor_matrix(boards).astype(np.float32) @ weights
-        return pa.FixedSizeListArray.from_arrays(sums.ravel(), weights.shape[1]).cast(pa.list_(pa.float32()))
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for games in _whole_games(batches):
+            columns = [*games.select(key).columns, _plies_to_error(games), _sequence_features(games, length)]
+            yield pa.record_batch(columns, names=[*key, "plies_to_error", "features"])
 
-    # Looking back along the reversed game is a running minimum; looking ahead would rescan the game for each move.
-    later = Window.partitionBy(*game_key(moves)).orderBy(F.desc("ply")).rowsBetween(Window.unboundedPreceding, -1)
-    wait = F.min(F.when(F.col("is_error"), F.col("ply"))).over(later) - F.col("ply")
-    horizon = F.coalesce(sum((F.col("plies_to_error") > plies).cast("int") for plies in HORIZONS), F.lit(len(HORIZONS)))
-    described = _timed_moves(moves).withColumn("placement", placed(squares(F.col("board_fen"))))
-    sequences = described.withColumns(state).withColumn("plies_to_error", wait)
-    return sequences.select(*move_key(moves), "plies_to_error", horizon.alias("horizon"), _fold(folds), features)
+    # The windows leave each game in one partition. Its running means take one NumPy call, and no further shuffle.
+    schema = f"{plies.select(key).schema.toNullable().toDDL()}, plies_to_error bigint, features array<double>"
+    sequences = plies.sortWithinPartitions(*game_key(moves), "ply").mapInArrow(describe, schema)
+    horizon = F.coalesce(sum((F.col("plies_to_error") > most).cast("int") for most in HORIZONS), F.lit(len(HORIZONS)))
+    vector = array_to_vector(F.col("features")).alias("features")
+    return sequences.select(*key, "plies_to_error", horizon.alias("horizon"), _fold(folds), vector)
 
 
 def fit_forecaster(sequences: DataFrame, seed: int = 0) -> RandomForestClassificationModel:
-    """A random forest from :func:`move_sequences` to the horizon of the next error."""
+    """A random forest from stored :func:`move_sequences` to the horizon of the next error."""
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(FORECASTS)}}
     label = F.col("horizon").cast("double").alias("label", metadata=classes)
     forest = RandomForestClassifier(
         numTrees=12, maxDepth=7, minInstancesPerNode=100, featureSubsetStrategy="onethird", seed=seed
     )
-    return forest.fit(sequences.select(label, array_to_vector(F.col("features")).alias("features")))
+    cores = sequences.sparkSession.sparkContext.defaultParallelism
+    waves = max(math.ceil(sequences.count() / cores / ROWS_PER_TASK), 1)
+    return forest.fit(sequences.select(label, "features").coalesce(cores * waves))
 
 
 def forecast(model: RandomForestClassificationModel, sequences: DataFrame) -> DataFrame:
     """Replace ``features`` by the ``FORECASTS``: the chances, adding up to 1, of the first horizon with an error."""
-    scored = model.transform(sequences.withColumn("features", array_to_vector(F.col("features"))))
     chances = {name: F.col("chances")[place] for place, name in enumerate(FORECASTS)}
-    forecasts = scored.withColumn("chances", vector_to_array(F.col("probability"))).withColumns(chances)
-    return forecasts.select(*sequences.columns, *FORECASTS).drop("features")
+    scored = model.transform(sequences).withColumn("chances", vector_to_array(F.col("probability")))
+    return scored.withColumns(chances).select(*sequences.columns, *FORECASTS).drop("features")
 
 
 def forecast_quality(forecasts: DataFrame) -> DataFrame:
@@ -179,6 +185,56 @@ def _timed_moves(moves: DataFrame) -> DataFrame:
     return with_labels(latest_copies(moves)).withColumn("start_clock", start_clock).withColumns(clamped)
 
 
+def _whole_games(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same plies, in batches that each begin with the start of a game and end with the end of one."""
+
+    def joined(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        return pa.Table.from_batches(parts).combine_chunks().to_batches() if any(map(len, parts)) else []
+
+    held = []
+    for batch in batches:
+        if starts := _game_bounds(batch)[:-1]:
+            yield from joined([*held, batch[: starts[-1]]])
+            held, batch = [], batch[starts[-1] :]
+        held.append(batch)
+    yield from joined(held)
+
+
+def _game_bounds(plies: pa.RecordBatch) -> list[int]:
+    return [*np.flatnonzero(plies["starts_game"]).tolist(), len(plies)]
+
+
+def _plies_to_error(games: pa.RecordBatch) -> pa.Array:
+    bounds, errors = _game_bounds(games), np.append(np.flatnonzero(games["errs"]), len(games))
+    following = errors[np.searchsorted(errors, np.arange(len(games)), "right")]
+    in_other_game = following >= np.repeat(bounds[1:], np.diff(bounds))
+    return pc.subtract(games["ply"].take(pa.array(following, mask=in_other_game)), games["ply"])
+
+
+def _sequence_features(games: pa.RecordBatch, length: int) -> pa.Array:
+    """Extend the ``features`` of whole games. A missing reading counts as 0, and is left out of the plain means."""
+    rows, bounds, readings = len(games), _game_bounds(games), games["readings"].flatten()
+    values, given = (np.asarray(part).reshape(rows, -1) for part in (readings.fill_null(0), readings.is_valid()))
+    placement = tensor_matrix(games["board"]).astype(np.float32) @ _placement_weights()
+    white, black = (side[:, :4].sum(axis=1) for side in np.hsplit(placement, 2))
+    per_ply = np.column_stack([white + black, (white - black) * games["side"].to_numpy(), values[:, :-1]])
+    played = (np.arange(rows) - np.repeat(bounds[:-1], np.diff(bounds)))[:, None]
+    recent = [np.where(played >= back, np.roll(per_ply, back, axis=0), 0) for back in range(length)]
+
+    def running(terms: np.ndarray) -> np.ndarray:
+        return np.concatenate([game.cumsum(axis=0) for game in np.split(terms, bounds[1:-1])])
+
+    def mean(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        total = running(weights)
+        return np.divide(running(terms), total, out=np.zeros_like(terms), where=total != 0)
+
+    figures, lateness = np.hstack([per_ply, placement, values[:, -1:]]), games["lateness"].to_numpy()[:, None]
+    counted = np.hstack([np.ones((rows, 2)), given[:, :-1], np.ones_like(placement), given[:, -1:]])
+    means = mean(figures, counted), mean(figures * lateness, lateness)
+    features = np.hstack([feature_matrix(games), placement, *recent, *means])
+    return pa.FixedSizeListArray.from_arrays(features.ravel(), features.shape[1]).cast(pa.list_(pa.float64()))
+
+
 def _in_order(moves: DataFrame) -> WindowSpec:
     return Window.partitionBy(*game_key(moves)).orderBy("ply")
 

@@ -21,7 +21,7 @@ from plyscope.queries import models, sql, streams
 from plyscope.schemas import MOVE_KEY
 from plyscope.sources.catalog import load
 from tests.samples import frame_of, silver_row, write_data_folder
-from tests.support import assert_same_rows, rows_of, run_sql, settings
+from tests.support import assert_same_rows, final_plan, rows_of, run_sql, settings
 
 ROW_LABELS = (*MOVE_KEY, "is_error")
 
@@ -237,6 +237,40 @@ def test_a_probability_depends_on_neither_the_moves_score_nor_what_follows(spark
     assert len(calm) == 4 and calm == pytest.approx(wild, abs=1e-12)
 
 
+def test_sequences_shuffle_the_moves_only_to_drop_copies_and_to_gather_games(spark):
+    moves = frame_of(spark, "silver_moves", [silver_row(ply) for ply in range(1, 4)]).repartition(2)
+    assert final_plan(prediction.move_sequences(moves, 5)).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("batch_rows", [1, 4, 100])
+def test_sequences_follow_each_game_wherever_batches_end(spark, batch_rows):
+    errors = {1: {2, 7}, 2: set(), 3: {1, 3}}
+    plies = {1: [1, 2, 3, 6, 7, 8], 2: [1], 3: [1, 2, 3]}
+    rows = [
+        silver_row(ply, game_offset=game, eval_delta=200 * (ply in errors[game]), white_elo=1000 * game, black_elo=None)
+        for game in plies
+        for ply in plies[game]
+    ]
+    with settings(spark, {"execution.arrow.maxRecordsPerBatch": batch_rows, "shuffle.partitions": 1}):
+        found = prediction.move_sequences(frame_of(spark, "silver_moves", rows), 5).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        game, ply = row.game_offset, 2 * row.fullmove_number - row.turn
+        assert row.plies_to_error == min((later - ply for later in errors[game] if later > ply), default=None)
+        so_far = np.array([earlier for earlier in plies[game] if earlier <= ply])
+        errs, ratings = np.isin(so_far, list(errors[game])), 1000 * game * (so_far % 2)
+        _, recent, means, late_means = np.split(row.features.toArray(), [19, 51, 74])
+        assert recent[7::8].tolist() == [*ratings[::-1], 0, 0, 0][:4]
+        assert [means[7], means[-1]] == pytest.approx([1000 * game, errs.mean()])
+        assert [late_means[7], late_means[-1]] == pytest.approx(np.average([ratings, errs], 1, so_far**3))
+
+
+def test_the_forest_does_not_get_a_task_for_every_small_file(spark, monkeypatch):
+    monkeypatch.setattr(prediction.RandomForestClassifier, "fit", lambda _, rows: rows.rdd.getNumPartitions())
+    cores, moves = spark.sparkContext.defaultParallelism, frame_of(spark, "silver_moves", [silver_row()])
+    assert prediction.fit_forecaster(prediction.move_sequences(moves, 5).repartition(3 * cores)) == cores
+
+
 def test_forecaster_learns_a_pattern_that_no_linear_model_could(spark, tmp_path):
     """In these made-up games an error follows exactly when one, but not both, of the last two boards had a queen."""
     dice, rows = random.Random(3), []
