@@ -14,6 +14,7 @@ from plyscope.plans.concurrency import together
 from plyscope.plans.lake import Lake, open_lake, reset_records
 from plyscope.plans.scoring import Scores, scores_for, silver_of
 from plyscope.schemas import GAME_KEY
+from plyscope.settings import SMALL_BATCHES, session_defaults
 from plyscope.sources.archives import Selection, read_games
 from plyscope.sources.catalog import CHECKPOINTS, GAMES, INGESTED_SILVER, OFFSET_INDEX, QUARANTINE
 from plyscope.sources.indexed import IndexedArchives, index_entries
@@ -60,7 +61,7 @@ def ingest_archives(
     if max_games is None:
         index_path = index_path or f"{output}/index"
     games = read_games(spark, archives_path, Selection(max_games))
-    with staged(spark, check_games(games, "game_no"), "checked") as checked:
+    with session_defaults(spark, SMALL_BATCHES), staged(spark, check_games(games, "game_no"), "checked") as checked:
 
         def store_index() -> None:
             if index_path and not is_stored(spark, index_path):

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Stores lists in Parquet's two-level form, in which Spark writes gold's board tensors in half the time.
 FLAT_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true"}
 
+# A Python worker holds a batch or two of its input. Left to Spark, one of archive blocks may have 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 # The command line applies these to a session that it starts.
 RECOMMENDED = FLAT_LISTS | {
     # Parsing and replaying games takes long per byte, so even a small input is worth spreading over all cores.
